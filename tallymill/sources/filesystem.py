@@ -1,0 +1,122 @@
+"""Folder and small-file operations on any storage that Spark can reach."""
+
+from typing import NamedTuple
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+_GLOB_CHARACTERS = "\\*?[]{}"
+
+
+class Entry(NamedTuple):
+    """A file or folder inside a folder."""
+
+    name: str
+    path: str
+    is_folder: bool
+
+
+def join(folder: str, *names: str) -> str:
+    """Extend a path or URI."""
+    return "/".join([folder.rstrip("/"), *names])
+
+
+def literal_path(path: str) -> str:
+    """Escape a path so that Spark's readers do not treat it as a glob pattern."""
+    return "".join(f"\\{c}" if c in _GLOB_CHARACTERS else c for c in path)
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves ``path``, and the path as a Hadoop object."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme and without ``..``."""
+    fs, target = resolve(spark, path)
+    return fs.makeQualified(target).toString()
+
+
+def same_storage(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether a rename from one path to the other is possible."""
+    return resolve(spark, first)[0].getUri().equals(resolve(spark, second)[0].getUri())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    fs, target = resolve(spark, path)
+    return fs.exists(target)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at ``path``."""
+    fs, target = resolve(spark, path)
+    return fs.exists(target) and fs.getFileStatus(target).isFile()
+
+
+def require_input(spark: SparkSession, pattern: str) -> None:
+    """Raise ``FileNotFoundError`` unless the path or glob pattern matches something."""
+    fs, target = resolve(spark, pattern)
+    if not fs.globStatus(target):
+        raise FileNotFoundError(f"input path does not exist: {pattern}")
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
+    """A folder's entries by name, without those that Spark hides. Empty if it is missing."""
+    fs, target = resolve(spark, folder)
+    if not fs.exists(target):
+        return []
+    entries = []
+    for status in fs.listStatus(target):
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            entries.append(Entry(name, join(folder, name), status.isDirectory()))
+    return sorted(entries)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    fs, target = resolve(spark, folder)
+    if not fs.mkdirs(target):
+        raise OSError(f"could not create {folder}")
+
+
+def publish(spark: SparkSession, staged: str, destination: str) -> None:
+    """Give a finished file or folder its final name, which must still be free."""
+    fs, target = resolve(spark, destination)
+    if fs.exists(target):
+        raise FileExistsError(destination)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(resolve(spark, staged)[1], target):
+        raise OSError(f"could not rename {staged} to {destination}")
+
+
+def copy_file(spark: SparkSession, source: str, destination: str) -> None:
+    """Write the content of one file to another, which is created if need be."""
+    source_fs, source_path = resolve(spark, source)
+    target_fs, target_path = resolve(spark, destination)
+    io_utils = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils")
+    io_utils.copyBytes(
+        source_fs.open(source_path), target_fs.create(target_path, True), target_fs.getConf(), True
+    )
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a metadata file."""
+    fs, target = resolve(spark, path)
+    stream = fs.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a metadata file, which must not exist yet."""
+    fs, target = resolve(spark, path)
+    stream = fs.create(target, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()

@@ -1,0 +1,87 @@
+"""Declared schemas of the input files, as column names with their Spark types."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+Schema = Mapping[str, str]
+
+SALES: Schema = {
+    "product_name": "string",
+    "quantity": "bigint",
+    "price": "decimal(18,2)",
+    "sale_date": "date",
+}
+BOOKS: Schema = {
+    "book_id": "bigint",
+    "title": "string",
+    "author_id": "bigint",
+    "genre": "string",
+    "price": "decimal(18,2)",
+    "publish_date": "date",
+}
+AUTHORS: Schema = {"author_id": "bigint", "name": "string"}
+MOVIES: Schema = {
+    "movie_id": "bigint",
+    "title": "string",
+    "genre": "string",
+    "release_date": "date",
+    "budget": "decimal(18,2)",
+}
+ACTORS: Schema = {"actor_id": "bigint", "name": "string", "birth_date": "date", "country": "string"}
+ROLES: Schema = {"movie_id": "bigint", "actor_id": "bigint"}
+WEATHER: Schema = {
+    "station_id": "bigint",
+    "obs_date": "date",
+    "temperature": "double",
+    "precipitation": "double",
+}
+TRAFFIC: Schema = {
+    "ip": "string",
+    "ts": "timestamp_ntz",
+    "method": "string",
+    "url": "string",
+    "response_code": "int",
+    "response_size": "bigint",
+}
+USERS: Schema = {
+    "id": "bigint",
+    "name": "string",
+    "email": "string",
+    "city": "string",
+    "age": "int",
+    "salary": "int",
+    "registration_date": "date",
+}
+USER_CELLS: Schema = dict.fromkeys(USERS, "string")
+EXPORT_RECORDS: Schema = {"record_id": "bigint", "file_name": "string", **USER_CELLS}
+
+# Other header names under which files may deliver a column.
+HEADER_ALIASES = {"sale_date": "date", "obs_date": "date", "ts": "timestamp"}
+
+
+def delivered(schema: Schema) -> Schema:
+    """The schema of daily files, whose rows also carry the day of their delivery."""
+    return {**schema, "file_date": "date"}
+
+
+def quoted(name: str) -> str:
+    """A column name that may hold dots or backticks, as Spark's parser wants it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def ddl(schema: Schema) -> str:
+    """The schema as Spark's readers take it."""
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in schema.items())
+
+
+def conform(rows: DataFrame, schema: Schema) -> DataFrame:
+    """The schema's columns, in its order and with its types."""
+    return rows.select(*(F.col(quoted(name)).cast(kind) for name, kind in schema.items()))
+
+
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty table that the optimiser can recognise as empty."""
+    columns = [F.lit(None).cast(kind).alias(name) for name, kind in schema.items()]
+    return spark.range(1).select(*columns).limit(0)

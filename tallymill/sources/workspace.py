@@ -1,0 +1,95 @@
+"""Scratch space on shared storage, so that intermediate results outlive lost executors."""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallymill.sources import filesystem
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session in local mode may leave it unset; it then gets a new temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = Workspace(spark, "tallymill", parent=Path(tempfile.gettempdir()).as_uri()).root
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a reliable checkpoint, keeping partitions and their order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that are costly to parse for several passes. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+class Workspace:
+    """A new, uniquely named folder that belongs to this run and goes when the run ends.
+
+    This class holds the only code in the library that removes anything, and it removes nothing
+    outside the folder that it created.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
+        self.spark = spark
+        folder = filesystem.join(parent or shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+        self.root = filesystem.qualify(spark, folder)
+        filesystem.make_folder(spark, self.root)
+        fs, root = filesystem.resolve(spark, self.root)
+        fs.deleteOnExit(root)
+        self._tables: dict[str, str] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.discard(self.root)
+
+    def path(self, *names: str) -> str:
+        """A path inside the workspace."""
+        return filesystem.join(self.root, *names)
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as a table and read them back, dropping an earlier table of that name.
+
+        Loops use this instead of ``materialize``: it also resets the planner's size estimates,
+        which otherwise multiply with every join of every iteration.
+        """
+        folder = self.path(f"{name}-{uuid.uuid4().hex}")
+        rows.write.parquet(folder)
+        if name in self._tables:
+            self.discard(self._tables[name])
+        self._tables[name] = folder
+        return self.spark.read.schema(rows.schema).parquet(filesystem.literal_path(folder))
+
+    def discard(self, path: str) -> None:
+        """Remove a file or folder of this workspace."""
+        qualified = filesystem.qualify(self.spark, path)
+        if qualified != self.root and not qualified.startswith(f"{self.root}/"):
+            raise PermissionError(f"{path} is not part of the workspace {self.root}")
+        fs, target = filesystem.resolve(self.spark, qualified)
+        if not fs.delete(target, True) and fs.exists(target):
+            raise OSError(f"could not remove {path}")
