@@ -30,6 +30,8 @@ _AES_BLOCK_BYTES = 16
 _SIGNATURE_BYTES = 32
 _SHORTEST_TOKEN_BYTES = _HEADER_BYTES + 2 * _AES_BLOCK_BYTES + _SIGNATURE_BYTES
 _SHA256_BLOCK_BYTES = 64
+# The unused bits before the padding must be zero, so that a token has only one spelling.
+_BASE64URL = "[A-Za-z0-9_-]++(?:(?<=[AQgw])==|(?<=[AEIMQUYcgkosw048])=)?"
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,10 @@ class FernetKey:
     def encrypt(self, content: Column) -> Column:
         """A token for text or bytes under a fresh random IV. Null stays null."""
         issued = F.unhex(F.lpad(F.hex(F.unix_seconds(F.current_timestamp())), 16, "0"))
-        iv_and_ciphertext = F.aes_encrypt(content.cast("binary"), *self._cipher())
+        # Spark takes aes_encrypt for deterministic and would encrypt a constant once for all rows.
+        # A condition that always holds but is not deterministic prevents that.
+        plaintext = F.when(F.spark_partition_id() >= 0, content.cast("binary"))
+        iv_and_ciphertext = F.aes_encrypt(plaintext, *self._cipher())
         body = F.concat(F.lit(_VERSION), issued, iv_and_ciphertext)
         return _to_base64url(bind(body, lambda once: F.concat(once, self._signature(once))))
 
@@ -117,6 +122,6 @@ def _to_base64url(raw: Column) -> Column:
 
 
 def _from_base64url(text: Column) -> Column:
-    well_formed = (F.octet_length(text) % 4 == 0) & matches(text, "[A-Za-z0-9_-]++={0,2}")
+    well_formed = (F.octet_length(text) % 4 == 0) & matches(text, _BASE64URL)
     standard = F.replace(F.replace(text, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
     return F.unbase64(F.when(well_formed, standard))

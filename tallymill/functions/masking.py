@@ -4,9 +4,10 @@ Masking is obfuscation, not encryption: equal texts get equal masks, which keeps
 and joinable, and anyone who has the codebook can read them.
 """
 
+import random
+import string
 from collections.abc import Iterable, Mapping
-from itertools import groupby, pairwise
-from string import digits
+from itertools import groupby, pairwise, product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.parsing import matches
 from tallymill.functions.text import lower_case, replace_pieces, substitute
 
+CYRILLIC_LETTERS = "абвгдеёжзийклмнопрстуфхцчшщъыьэюя"
+ALPHABET = string.ascii_lowercase + CYRILLIC_LETTERS + string.digits + string.punctuation + " "
+
 
 class Codebook:
     """Maps lower-case characters to codes, none of which begins another."""
@@ -24,20 +28,27 @@ class Codebook:
             raise ValueError("a codebook needs at least one code, and no code may be empty")
         if any(longer.startswith(shorter) for shorter, longer in pairwise(ordered)):
             raise ValueError("no code of a codebook may begin another")
-        self._codes = dict(codes)
+        self.codes = dict(codes)
+
+    @classmethod
+    def generate(cls, alphabet: str = ALPHABET) -> "Codebook":
+        """A new codebook with random codes of three letters or digits."""
+        triples = ["".join(code) for code in product(string.ascii_letters + string.digits, repeat=3)]
+        codes = random.SystemRandom().sample(triples, len(alphabet))
+        return cls(dict(zip(alphabet, codes, strict=True)))
 
     def mask(self, text: Column) -> Column:
         """Lower-case the text and replace every known character by its code."""
-        return substitute(lower_case(text), self._codes)
+        return substitute(lower_case(text), self.codes)
 
     def unmask(self, masked: Column) -> Column:
         """Decode from left to right, keeping characters at which no code starts."""
-        pieces = F.regexp_extract_all(masked, F.lit(f"(?s){_any_of(self._codes.values())}|."), 0)
-        return replace_pieces(pieces, {code: character for character, code in self._codes.items()})
+        pieces = F.regexp_extract_all(masked, F.lit(f"(?s){_any_of(self.codes.values())}|."), 0)
+        return replace_pieces(pieces, {code: character for character, code in self.codes.items()})
 
     def is_masked_number(self, text: Column) -> Column:
         """Whether the text consists of the codes of one or more digits."""
-        codes = [self._codes[digit] for digit in digits if digit in self._codes]
+        codes = [self.codes[digit] for digit in string.digits if digit in self.codes]
         # The possessive quantifier keeps the regex engine from recursing on long cells.
         return matches(text, f"(?:{_any_of(codes)})++") if codes else F.lit(False)
 

@@ -2,28 +2,34 @@
 
 Movies and actors vote in turns. A movie takes the commonest label of its cast. An actor takes
 the label that their movies back most, each movie counting by how united its cast is, so that a
-crowd scene with hundreds of strangers has almost no say.
+crowd scene with hundreds of strangers has almost no say. Voting alone leaves many a circle split
+in two, so between votes a whole circle may join a larger one that it is closely tied to.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.graph.cast_graph import CastGraph
-from tallymill.operators.joins import balanced_join
+from tallymill.operators.joins import HotKeys, balanced_join
 
 # An actor with more movies than this votes with less weight, so stars do not merge all circles.
 FULL_VOTE_MOVIES = 20
+# A circle joins another if their ties exceed chance by this share of its own roles.
+MERGE_SHARE = 0.08
 # Votes are whole numbers, which makes ties and results independent of the order of summation.
 _FULL_VOTE = 10_000
 
 
-def circle_labels(graph: CastGraph, max_turns: int = 20, settled: float = 0.01) -> DataFrame:
-    """Each actor's ``movies`` and ``label``, once at most ``settled`` of the labels still move."""
-    labels = graph.movie_counts().withColumn("label", F.col("actor_id"))
+def circle_labels(graph: CastGraph, max_turns: int = 10, settled: float = 0.05) -> DataFrame:
+    """Each actor's ``movies`` and ``label``, once a turn moves at most ``settled`` of them."""
+    store = graph.workspace.store
+    alone = graph.movie_counts().withColumn("label", F.col("actor_id"))
+    labels = store("labels", _move_actors(graph, alone))
     for _ in range(max_turns):
-        labels = graph.workspace.store("labels", _vote(graph, labels))
-        (moving,) = labels.agg(F.avg(F.col("moved").cast("int"))).first()
-        if not moving or moving <= settled:
+        merged = store("labels", _merge_circles(graph, labels.withColumn("before", F.col("label"))))
+        labels = store("labels", _move_actors(graph, merged))
+        (moved,) = labels.agg(F.avg(F.expr("int(label != before)"))).first()
+        if not moved or moved <= settled:
             break
     return labels.select("actor_id", "movies", "label")
 
@@ -47,29 +53,67 @@ def communities(graph: CastGraph) -> DataFrame:
     return members.join(shares.agg(inside_share.alias("inside_share")), "actor_id")
 
 
-def _vote(graph: CastGraph, labels: DataFrame) -> DataFrame:
-    vote = F.ceil(_FULL_VOTE * F.least(F.lit(1.0), FULL_VOTE_MOVIES / F.col("movies")))
-    cast_votes = graph.join_actors(graph.roles, labels.select("actor_id", "label", vote.alias("vote")))
-    unity = F.ceil(_FULL_VOTE * (F.col("winning_votes") / F.col("all_votes")))
-    movies = _elect(cast_votes, "movie_id").where(F.col("voters") > 1)
-    movie_votes = movies.select("movie_id", F.col("winner").alias("label"), unity.alias("vote"))
-    chosen = _elect(graph.join_movies(graph.roles, movie_votes), "actor_id")
-    label = F.coalesce("winner", "label")
-    return labels.join(chosen, "actor_id", "left").select(
-        "actor_id", "movies", label.alias("label"), (label != F.col("label")).alias("moved")
+def _move_actors(graph: CastGraph, labels: DataFrame) -> DataFrame:
+    movies = _elect(_cast_votes(graph, labels), "movie_id").where(F.col("voters") > 1)
+    backing = movies.select(
+        "movie_id", F.col("winner").alias("label"), F.ceil(_FULL_VOTE * F.col("unity")).alias("vote")
     )
+    chosen = _elect(_tally(graph.join_movies(graph.roles, backing), "actor_id"), "actor_id")
+    moved = labels.join(chosen, "actor_id", "left").withColumn("label", F.coalesce("winner", "label"))
+    return moved.select(*labels.columns)
 
 
-def _elect(votes: DataFrame, key: str) -> DataFrame:
-    """The label with the most votes per key. A hash breaks ties without favouring small ids."""
-    return (
-        votes.groupBy(key, "label")
-        .agg(F.sum("vote").alias("votes"), F.count("*").alias("voters"))
-        .groupBy(key)
+def _merge_circles(graph: CastGraph, labels: DataFrame) -> DataFrame:
+    """Two circles are tied by the roles that either has in movies that the other one wins."""
+    votes = _cast_votes(graph, labels)
+    movies = _elect(votes, "movie_id").where(F.col("voters") > 1).drop("voters")
+    pairs = (
+        graph.join_movies(votes, movies)
+        .groupBy("label", "winner")
         .agg(
-            F.max(F.struct("votes", F.xxhash64("label"), "label"))["label"].alias("winner"),
-            F.max("votes").alias("winning_votes"),
-            F.sum("votes").alias("all_votes"),
-            F.sum("voters").alias("voters"),
+            F.sum("votes").alias("votes"),
+            F.sum("voters").alias("roles"),
+            F.sum(F.ceil(F.col("votes") * F.col("unity"))).alias("ties"),
         )
     )
+    pairs = graph.workspace.store("circle-pairs", pairs)
+    (total,) = pairs.agg(F.sum("votes")).first()
+    circles = pairs.groupBy("label").agg(F.sum("votes").alias("volume"), F.sum("roles").alias("roles"))
+    hot = HotKeys.from_counts(circles, "label", "roles")
+    volumes = circles.drop("roles")
+
+    guests = hot.join(pairs.where("label != winner"), volumes).select(
+        F.struct("volume", "label").alias("guest"), F.col("winner").alias("label"), "ties"
+    )
+    host = F.struct("volume", "label")
+    by_chance = F.col("large.volume") / (total or 1)
+    merges = (
+        hot.join(guests, volumes)
+        .groupBy(F.least("guest", host).alias("small"), F.greatest("guest", host).alias("large"))
+        .agg((F.sum("ties") / F.col("small.volume") - by_chance).alias("excess"))
+        .where(F.col("excess") >= MERGE_SHARE)
+        .groupBy(F.col("small.label").alias("label"))
+        .agg(F.max(F.struct("excess", "large.label"))["label"].alias("joins"))
+    )
+    merged = hot.join(labels, merges, "left").withColumn("label", F.coalesce("joins", "label"))
+    return merged.select(*labels.columns)
+
+
+def _cast_votes(graph: CastGraph, labels: DataFrame) -> DataFrame:
+    vote = F.ceil(_FULL_VOTE * F.least(F.lit(1.0), FULL_VOTE_MOVIES / F.col("movies")))
+    ballots = labels.select("actor_id", "label", vote.alias("vote"))
+    return _tally(graph.join_actors(graph.roles, ballots), "movie_id")
+
+
+def _tally(ballots: DataFrame, key: str) -> DataFrame:
+    counts = [F.sum("vote").alias("votes"), F.count("*").alias("voters")]
+    return ballots.groupBy(key, "label").agg(*counts)
+
+
+def _elect(tally: DataFrame, key: str) -> DataFrame:
+    """Each key's ``winner`` and its share of the votes. A hash breaks ties impartially."""
+    return tally.groupBy(key).agg(
+        F.max(F.struct("votes", F.xxhash64("label"), "label"))["label"].alias("winner"),
+        (F.max("votes") / F.sum("votes")).alias("unity"),
+        F.sum("voters").alias("voters"),
+    )

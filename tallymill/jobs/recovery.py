@@ -8,6 +8,7 @@ from tallymill.functions.fernet import FernetKey, unwrap
 from tallymill.jobs.sweep import UnverifiedCopy
 from tallymill.operators.exports import CELLS, decrypt_records, type_records
 from tallymill.operators.protection import rotate_columns
+from tallymill.sources.archive import Archive
 from tallymill.sources.editions import Edition
 from tallymill.sources.workspace import cached
 
@@ -35,8 +36,9 @@ def ingest_exports(records: DataFrame, output: str) -> Edition:
 def rotate_key(records: DataFrame, old_key: FernetKey, new_key: FernetKey, output: str) -> Edition:
     """Write the protected ``records`` again with the old key's tokens under the new key.
 
-    Cells are decrypted only in memory. The edition is published only if, read back, it holds
-    the same contents as the input and no token of the old key.
+    They are written as a table and, under ``archive``, as CSV exports. Cells are decrypted only
+    in memory. The edition is published only if the table, read back, holds the same contents as
+    the input and no token of the old key.
     """
     if old_key == new_key:
         raise ValueError("the new key must differ from the old one")
@@ -45,6 +47,7 @@ def rotate_key(records: DataFrame, old_key: FernetKey, new_key: FernetKey, outpu
         rotated = edition.write("records", rotate_columns(protected, CELLS, old_key, new_key))
         if _digest(protected, old_key, new_key) != _digest(rotated, new_key):
             raise UnverifiedCopy(f"{edition.folder} does not hold the contents of its source")
+        Archive(records.sparkSession, edition.path("archive")).restore(rotated)
     return edition
 
 

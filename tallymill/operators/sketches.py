@@ -62,12 +62,15 @@ def heavy_urls(log: DataFrame, min_share: float = 0.005) -> DataFrame:
         raise ValueError(f"the sketch cannot resolve a share of {min_share}")
     cut = min_share - slack
     # Merging in two levels keeps a single task from receiving the sketch of every other.
+    # Spark cannot merge zero sketches, so a null URL that counts for nothing ensures there is one.
     partial = (
-        log.select("url", F.floor(F.spark_partition_id() / _MERGE_FAN_IN).alias("batch"))
+        log.select("url")
+        .union(log.sparkSession.sql("SELECT NULL"))
+        .withColumn("batch", F.floor(F.spark_partition_id() / _MERGE_FAN_IN))
         .groupBy("batch")
         .agg(
             F.expr(f"approx_top_k_accumulate(url, {TRACKED_URLS})").alias("sketch"),
-            F.count("*").alias("lines"),
+            F.count("url").alias("lines"),
         )
     )
     merged = partial.agg(
@@ -78,7 +81,7 @@ def heavy_urls(log: DataFrame, min_share: float = 0.005) -> DataFrame:
     return (
         merged.select(F.inline(leaders), "total_lines")
         .toDF("url", "requests", "total_lines")
-        .where(F.col("requests") >= cut * F.col("total_lines"))
+        .where(F.isnotnull("url") & (F.col("requests") >= cut * F.col("total_lines")))
     )
 
 

@@ -11,7 +11,7 @@ another tool left as a single CSV file counts as one run; further runs go to a f
 import re
 import uuid
 from collections.abc import Collection, Iterable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.export_names import CSV_SUFFIX, export_name, is_header
+from tallymill.operators.ranking import number_rows
 from tallymill.sources import filesystem
 from tallymill.sources.csv_files import READ_OPTIONS, write_csv, write_csv_folders
-from tallymill.sources.schemas import USER_CELLS, ddl, no_rows
+from tallymill.sources.schemas import EXPORT_RECORDS, USER_CELLS, ddl, no_rows
 from tallymill.sources.workspace import Workspace, shared_folder
 
 # Ends the name of the folder that takes further runs of an export that is a single file.
@@ -91,7 +92,7 @@ class Archive:
         return [folder for folder in folders if not filesystem.list_folder(self.spark, folder)]
 
     def read(self, runs: Sequence[Run] | None = None) -> DataFrame:
-        """The data records of some or all runs: ``file_name``, ``run`` and the cells as text."""
+        """The data records of some or all runs: ``file_name``, ``run``, ``path`` and the cells."""
         runs = self.runs() if runs is None else runs
         records = read_records(self.spark, [run.path for run in runs])
         depth = len([step for step in self.root.split("/") if step])
@@ -101,9 +102,15 @@ class Archive:
         return records.select(
             export.alias("file_name"),
             F.coalesce(_unquote(F.get(steps, depth + 1)), folder).alias("run"),
+            "path",
             *USER_CELLS,
         )
 
+    def records(self) -> DataFrame:
+        """All data records with a ``record_id`` that ascends in the order of their writing."""
+        placed = self.read().withColumn("place_in_file", F.monotonically_increasing_id())
+        return number_rows(placed, ["path", "place_in_file"], "record_id").select(*EXPORT_RECORDS)
+
     def append(self, users: DataFrame, day: date, protected: bool) -> Run:
         """Add a run to the day's plain or protected export. A run without rows is refused."""
         if users.isEmpty():
@@ -111,16 +118,16 @@ class Archive:
         with self.staging() as staging:
             folder = write_csv(users.select(*USER_CELLS), staging.path("run"))
             export = export_name(day, protected, self.suffix)
-            return self.add_run(folder, export, f"run-{uuid.uuid4().hex}")
+            return self.add_run(folder, export, _new_run_name())
 
     def restore(self, records: DataFrame) -> None:
         """Write a table of records back as files, adding one run per ``file_name``."""
         filesystem.make_folder(self.spark, self.root)
         with self.staging() as staging:
-            by_export = records.select("file_name", *USER_CELLS).hint("rebalance", "file_name")
-            folders = write_csv_folders(by_export, "file_name", staging.path("runs"))
+            in_order = records.orderBy("file_name", "record_id").select("file_name", *USER_CELLS)
+            folders = write_csv_folders(in_order, "file_name", staging.path("runs"))
             for export, folder in folders.items():
-                self.add_run(folder, export, f"run-{uuid.uuid4().hex}")
+                self.add_run(folder, export, _new_run_name())
 
     def add_run(self, staged: str, export: str, name: str) -> Run:
         """Move a finished folder of CSV files from ``staging`` into an export."""
@@ -144,6 +151,11 @@ class Archive:
         return filesystem.list_folder(self.spark, self.root)
 
 
+def _new_run_name() -> str:
+    """A unique name that sorts after those of earlier runs."""
+    return f"run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+
+
 def _folder_of(export: str) -> str:
     return _UNSAFE_IN_FOLDER_NAME.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", export)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.ranking import number_rows
 from tallymill.sources import filesystem
 from tallymill.sources.workspace import Workspace
 
@@ -22,6 +23,13 @@ def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
     return _text_files(spark, path).select(position.alias("position"), F.col("value").alias("line"))
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with their ``file_name`` and a unique ``line_id`` that ascends within a file."""
+    return number_rows(read_lines_in_order(spark, path), ["position"], "line_id").select(
+        "line_id", F.substring_index("position.file_path", "/", -1).alias("file_name"), "line"
+    )
+
+
 def write_lines_by_file(log: DataFrame, folder: str) -> None:
     """Write each ``file_name``'s lines to a folder whose part files follow ``line_id``."""
     in_order = log.orderBy("file_name", "line_id").select("file_name", "line")
