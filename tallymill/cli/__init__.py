@@ -34,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _show(result: Edition | DataFrame | str) -> None:
     if isinstance(result, Edition):
-        print(f"Wrote {', '.join(result.tables)} to {result.folder}")
+        print(f"Wrote {', '.join(sorted(result.tables))} to {result.folder}")
     elif isinstance(result, DataFrame):
         result.show(PREVIEW_ROWS, truncate=60)
     else:

@@ -140,7 +140,7 @@ def query(args: Namespace) -> Edition | DataFrame:
 
 
 def _previewed(edition: Edition) -> Edition:
-    for name, table in edition.tables.items():
+    for name in sorted(edition.tables):
         print(name)
-        table.show(truncate=60)
+        edition[name].show(truncate=60)
     return edition

@@ -61,12 +61,10 @@ class FernetKey:
         return base64.urlsafe_b64encode(self.secret).decode()
 
     def encrypt(self, content: Column) -> Column:
-        """A token for text or bytes under a fresh random IV. Null stays null."""
+        """A token for text or bytes under an IV of its own. Null stays null."""
         issued = F.unhex(F.lpad(F.hex(F.unix_seconds(F.current_timestamp())), 16, "0"))
-        # Spark takes aes_encrypt for deterministic and would encrypt a constant once for all rows.
-        # A condition that always holds but is not deterministic prevents that.
-        plaintext = F.when(F.spark_partition_id() >= 0, content.cast("binary"))
-        iv_and_ciphertext = F.aes_encrypt(plaintext, *self._cipher())
+        plaintext = content.cast("binary")
+        iv_and_ciphertext = F.aes_encrypt(plaintext, *self._cipher(), _new_iv(plaintext))
         body = F.concat(F.lit(_VERSION), issued, iv_and_ciphertext)
         return _to_base64url(bind(body, lambda once: F.concat(once, self._signature(once))))
 
@@ -114,6 +112,17 @@ def looks_like_token(cell: Column) -> Column:
     return cell.startswith(TOKEN_PREFIX) | cell.startswith(f"b'{TOKEN_PREFIX}")
 
 
+def _new_iv(plaintext: Column) -> Column:
+    """An unpredictable IV: the hash of a new secret, a value unique to the row, and the content.
+
+    The IVs that Spark would draw itself come from one generator per JVM, whose lock halves the
+    throughput, and Spark would encrypt a constant only once for all rows.
+    """
+    secret = F.lit(secrets.token_bytes(_AES_BLOCK_BYTES))
+    digest = F.sha2(F.concat(secret, F.uuid().cast("binary"), plaintext), 256)
+    return F.unhex(F.substring(digest, 1, 2 * _AES_BLOCK_BYTES))
+
+
 def _to_base64url(raw: Column) -> Column:
     text = F.base64(raw)
     for old, new in (("\r\n", ""), ("+", "-"), ("/", "_")):

@@ -7,7 +7,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.binding import bind
 from tallymill.functions.parsing import matches
 from tallymill.functions.times import minutes
 
@@ -23,7 +22,8 @@ _TIME_PATTERN = (
 
 def split_fields(line: Column) -> Column:
     """The runs of characters other than space and tab. Quotes and brackets mean nothing."""
-    return F.regexp_extract_all(line, F.lit(r"[^ \t]+"), 0)
+    # Splitting at one plain character bypasses the regex engine.
+    return F.array_remove(F.split(F.replace(line, F.lit("\t"), F.lit(" ")), " "), "")
 
 
 def field(fields: Column, position: int) -> Column:
@@ -36,19 +36,21 @@ def request_method(fields: Column) -> Column:
     return F.substr(field(fields, METHOD), F.lit(2))
 
 
-def request_time_utc(fields: Column) -> Column:
-    """The line's time in UTC, or null unless it is a real time with an offset within 18 hours."""
+def time_stamp(fields: Column) -> Column:
+    """The two fields that hold the time, as one text."""
+    return F.concat_ws(" ", field(fields, LOCAL_TIME), field(fields, ZONE_OFFSET))
 
-    def parse(stamp: Column) -> Column:
-        def number(start: int, length: int = 2) -> Column:
-            return F.substring(stamp, start, length).cast("int")
 
-        month = F.array_position(F.lit(_MONTHS), F.substring(stamp, 5, 3)).cast("int")
-        local = F.try_make_timestamp_ntz(
-            number(9, 4), month, number(2), number(14), number(17), number(20)
-        )
-        sign = F.when(F.substring(stamp, 23, 1) == "-", -1).otherwise(1)
-        offset = minutes(sign * (number(24) * 60 + number(26)))
-        return F.when(matches(stamp, _TIME_PATTERN), local - offset)
+def utc_time(stamp: Column) -> Column:
+    """A time stamp in UTC, or null unless it is a real time with an offset within 18 hours."""
 
-    return bind(F.concat_ws(" ", field(fields, LOCAL_TIME), field(fields, ZONE_OFFSET)), parse)
+    def number(start: int, length: int = 2) -> Column:
+        return F.substring(stamp, start, length).try_cast("int")
+
+    month = F.array_position(F.lit(_MONTHS), F.substring(stamp, 5, 3)).cast("int")
+    local = F.try_make_timestamp_ntz(
+        number(9, 4), month, number(2), number(14), number(17), number(20)
+    )
+    sign = F.when(F.substring(stamp, 23, 1) == "-", -1).otherwise(1)
+    offset = minutes(sign * (number(24) * 60 + number(26)))
+    return F.when(matches(stamp, _TIME_PATTERN), local - offset)

@@ -1,14 +1,24 @@
 """The co-star network in the form that all its algorithms share."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import HotKeys
+from tallymill.operators.joins import HotKeys, repeated_joins
 from tallymill.sources.workspace import Workspace
 
 
+class Relay(NamedTuple):
+    """Functions that attach a table with one row per actor, or per movie, to all roles."""
+
+    from_actors: Callable[[DataFrame], DataFrame]
+    from_movies: Callable[[DataFrame], DataFrame]
+
+
 class CastGraph:
     """Distinct ``roles(movie_id, actor_id)``, stored once, with their hot keys known.
 
@@ -37,6 +47,15 @@ class CastGraph:
         """Join rows at the grain of roles on ``actor_id``, spreading stars over tasks."""
         return self._hot_actors.join(roles, per_actor, how)
 
+    @contextmanager
+    def relay(self) -> Iterator[Relay]:
+        """Arrange the roles for a loop that passes values over them again and again."""
+        with (
+            repeated_joins(self.roles, self._hot_actors) as from_actors,
+            repeated_joins(self.roles, self._hot_movies) as from_movies,
+        ):
+            yield Relay(from_actors, from_movies)
+
     @cached_property
     def _hot_movies(self) -> HotKeys:
         return HotKeys.find(self.roles, "movie_id")

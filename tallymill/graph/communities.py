@@ -9,7 +9,7 @@ in two, so between votes a whole circle may join a larger one that it is closely
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.graph.cast_graph import CastGraph
+from tallymill.graph.cast_graph import CastGraph, Relay
 from tallymill.operators.joins import HotKeys, balanced_join
 
 # An actor with more movies than this votes with less weight, so stars do not merge all circles.
@@ -24,13 +24,14 @@ def circle_labels(graph: CastGraph, max_turns: int = 10, settled: float = 0.05)
     """Each actor's ``movies`` and ``label``, once a turn moves at most ``settled`` of them."""
     store = graph.workspace.store
     alone = graph.movie_counts().withColumn("label", F.col("actor_id"))
-    labels = store("labels", _move_actors(graph, alone))
-    for _ in range(max_turns):
-        merged = store("labels", _merge_circles(graph, labels.withColumn("before", F.col("label"))))
-        labels = store("labels", _move_actors(graph, merged))
-        (moved,) = labels.agg(F.avg(F.expr("int(label != before)"))).first()
-        if not moved or moved <= settled:
-            break
+    with graph.relay() as relay:
+        labels = store("labels", _move_actors(relay, alone))
+        for _ in range(max_turns):
+            merged = _merge_circles(graph, relay, labels.withColumn("before", F.col("label")))
+            labels = store("labels", _move_actors(relay, store("labels", merged)))
+            (moved,) = labels.agg(F.avg(F.expr("int(label != before)"))).first()
+            if not moved or moved <= settled:
+                break
     return labels.select("actor_id", "movies", "label")
 
 
@@ -53,19 +54,19 @@ def communities(graph: CastGraph) -> DataFrame:
     return members.join(shares.agg(inside_share.alias("inside_share")), "actor_id")
 
 
-def _move_actors(graph: CastGraph, labels: DataFrame) -> DataFrame:
-    movies = _elect(_cast_votes(graph, labels), "movie_id").where(F.col("voters") > 1)
+def _move_actors(relay: Relay, labels: DataFrame) -> DataFrame:
+    movies = _elect(_cast_votes(relay, labels), "movie_id").where(F.col("voters") > 1)
     backing = movies.select(
         "movie_id", F.col("winner").alias("label"), F.ceil(_FULL_VOTE * F.col("unity")).alias("vote")
     )
-    chosen = _elect(_tally(graph.join_movies(graph.roles, backing), "actor_id"), "actor_id")
+    chosen = _elect(_tally(relay.from_movies(backing), "actor_id"), "actor_id")
     moved = labels.join(chosen, "actor_id", "left").withColumn("label", F.coalesce("winner", "label"))
     return moved.select(*labels.columns)
 
 
-def _merge_circles(graph: CastGraph, labels: DataFrame) -> DataFrame:
+def _merge_circles(graph: CastGraph, relay: Relay, labels: DataFrame) -> DataFrame:
     """Two circles are tied by the roles that either has in movies that the other one wins."""
-    votes = _cast_votes(graph, labels)
+    votes = _cast_votes(relay, labels)
     movies = _elect(votes, "movie_id").where(F.col("voters") > 1).drop("voters")
     pairs = (
         graph.join_movies(votes, movies)
@@ -99,10 +100,10 @@ def _merge_circles(graph: CastGraph, labels: DataFrame) -> DataFrame:
     return merged.select(*labels.columns)
 
 
-def _cast_votes(graph: CastGraph, labels: DataFrame) -> DataFrame:
+def _cast_votes(relay: Relay, labels: DataFrame) -> DataFrame:
     vote = F.ceil(_FULL_VOTE * F.least(F.lit(1.0), FULL_VOTE_MOVIES / F.col("movies")))
     ballots = labels.select("actor_id", "label", vote.alias("vote"))
-    return _tally(graph.join_actors(graph.roles, ballots), "movie_id")
+    return _tally(relay.from_actors(ballots), "movie_id")
 
 
 def _tally(ballots: DataFrame, key: str) -> DataFrame:
@@ -112,8 +113,10 @@ def _tally(ballots: DataFrame, key: str) -> DataFrame:
 
 def _elect(tally: DataFrame, key: str) -> DataFrame:
     """Each key's ``winner`` and its share of the votes. A hash breaks ties impartially."""
+    # The hash is worth less than half a vote. One number, unlike a struct, needs no sorting.
+    standing = F.col("votes") + F.xxhash64("label") / 2.0**65
     return tally.groupBy(key).agg(
-        F.max(F.struct("votes", F.xxhash64("label"), "label"))["label"].alias("winner"),
+        F.max_by("label", standing).alias("winner"),
         (F.max("votes") / F.sum("votes")).alias("unity"),
         F.sum("voters").alias("voters"),
     )

@@ -5,16 +5,16 @@ where ``P`` spreads an actor's rank over their co-stars. ``P`` belongs to an und
 its eigenvalues are real, and Chebyshev iteration needs a third of the steps of power iteration.
 """
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import sum_or_zero
-from tallymill.graph.cast_graph import CastGraph
+from tallymill.graph.cast_graph import CastGraph, Relay
 
 MAX_STEPS = 500
-_STEPS_PER_CHECK = 4
 
 
 def influence(graph: CastGraph, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
@@ -35,11 +35,15 @@ def influence(graph: CastGraph, damping: float = 0.85, tolerance: float = 9e-4)
     passed_on = linked * damping / (1 - damping)
     start = 1 + F.col("links") * (passed_on / max(links, 1))
     state = actors.withColumns({"rank": start, "previous": start})
-    for step, weight in enumerate(_chebyshev_weights(damping), start=1):
-        state = graph.workspace.store("ranks", _step(graph, state, damping, weight))
-        if step % _STEPS_PER_CHECK == 0 and _error_bound(state, damping) <= tolerance:
-            score = F.col("improved") / (everyone + passed_on)
-            return state.select("actor_id", score.alias("score"))
+    # Checks cost a pass each, so they start when the known rate of convergence makes them likely.
+    shrinkage = damping / (1 + math.sqrt(1 - damping**2))
+    first_check = math.log(tolerance / 4, shrinkage) if links else 0
+    with graph.relay() as relay:
+        for step, weight in enumerate(_chebyshev_weights(damping), start=1):
+            state = graph.workspace.store("ranks", _step(relay, state, damping, weight))
+            if step >= first_check and _error_bound(state, damping) <= tolerance:
+                score = F.col("improved") / (everyone + passed_on)
+                return state.select("actor_id", score.alias("score"))
     raise RuntimeError(f"the ranks did not come within {tolerance} in {MAX_STEPS} steps")
 
 
@@ -51,12 +55,12 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _step(graph: CastGraph, state: DataFrame, damping: float, weight: float) -> DataFrame:
+def _step(relay: Relay, state: DataFrame, damping: float, weight: float) -> DataFrame:
     """Actors pay one share into each of their movies and get back everyone's but their own."""
     share = F.coalesce(F.try_divide("rank", "links"), F.lit(0.0))
-    paid = graph.join_actors(graph.roles, state.select("actor_id", share.alias("share")))
+    paid = relay.from_actors(state.select("actor_id", share.alias("share")))
     pots = paid.groupBy("movie_id").agg(F.sum("share").alias("pot"))
-    received = graph.join_movies(graph.roles, pots).groupBy("actor_id").agg(F.sum("pot").alias("got"))
+    received = relay.from_movies(pots).groupBy("actor_id").agg(F.sum("pot").alias("got"))
     improved = 1 + damping * (F.col("got") - F.col("movies") * share)
     return state.join(received, "actor_id").select(
         "actor_id",

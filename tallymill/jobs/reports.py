@@ -18,9 +18,8 @@ def sales_report(spark: SparkSession, sales_csv: str, output: str) -> Edition:
     """Total the revenue per product and per day, and name the best product and the best day."""
     rows = csv_scan(spark, sales_csv, schemas.SALES)
     with Edition(spark, output) as report:
-        products = report.write("products", sales.sales_by_product(rows))
-        dates = report.write("dates", sales.sales_by_date(rows))
-        report.write("best", sales.sales_best_product_and_day(products, dates))
+        report.write_all(products=sales.sales_by_product(rows), dates=sales.sales_by_date(rows))
+        report.write("best", sales.sales_best_product_and_day(report["products"], report["dates"]))
     return report
 
 
@@ -33,12 +32,14 @@ def books_report(
         cached(csv_scan(spark, authors_csv, schemas.AUTHORS)) as authors,
         Edition(spark, output) as report,
     ):
-        report.write("schemas", _schemas(books=titles, authors=authors))
-        report.write("catalogue", books.books_with_authors(titles, authors))
-        report.write("top_authors", books.books_top_authors(titles, authors))
-        report.write("genres", books.books_per_genre(titles, authors))
-        report.write("author_means", books.books_author_avg_price(titles, authors))
-        report.write("recent_books", books.books_published_after(titles, authors, after_year))
+        report.write_all(
+            schemas=_schemas(books=titles, authors=authors),
+            catalogue=books.books_with_authors(titles, authors),
+            top_authors=books.books_top_authors(titles, authors),
+            genres=books.books_per_genre(titles, authors),
+            author_means=books.books_author_avg_price(titles, authors),
+            recent_books=books.books_published_after(titles, authors, after_year),
+        )
     return report
 
 
@@ -56,14 +57,19 @@ def movies_report(
         cached(csv_scan(spark, roles_csv, schemas.ROLES)) as roles,
         Edition(spark, output) as report,
     ):
-        for name, table in {"movies": films, "actors": actors, "movie_actors": roles}.items():
-            report.write(f"{name}_preview", view_preview(table, name))
-        cast = report.write("cast", movies.movie_cast(films, roles, actors))
-        cast.createOrReplaceTempView("movie_cast")
-        report.write("genre_counts", movies.movies_per_genre(films))
-        report.write("busiest_actor", movies.movies_busiest_actor(cast))
-        report.write("genre_budgets", movies.movies_genre_avg_budget(cast))
-        report.write("same_country", movies.movies_same_country_cast(cast))
+        report.write_all(
+            movies_preview=view_preview(films, "movies"),
+            actors_preview=view_preview(actors, "actors"),
+            movie_actors_preview=view_preview(roles, "movie_actors"),
+            genre_counts=movies.movies_per_genre(films),
+            cast=movies.movie_cast(films, roles, actors),
+        )
+        report["cast"].createOrReplaceTempView("movie_cast")
+        report.write_all(
+            busiest_actor=movies.movies_busiest_actor(report["cast"]),
+            genre_budgets=movies.movies_genre_avg_budget(report["cast"]),
+            same_country=movies.movies_same_country_cast(report["cast"]),
+        )
     return report
 
 
@@ -77,11 +83,13 @@ def weather_report(
         cached(csv_scan(spark, readings_csv, schemas.WEATHER)) as readings,
         Edition(spark, output) as report,
     ):
-        report.write("schemas", _schemas(readings=readings))
-        report.write("rows", readings.agg(F.count("*").alias("row_count")))
-        report.write("hottest", weather.weather_hottest(readings))
-        report.write("wettest", weather.weather_wettest_station(readings, start, end))
-        report.write("months", weather.weather_monthly_avg(readings))
+        report.write_all(
+            schemas=_schemas(readings=readings),
+            rows=readings.agg(F.count("*").alias("row_count")),
+            hottest=weather.weather_hottest(readings),
+            wettest=weather.weather_wettest_station(readings, start, end),
+            months=weather.weather_monthly_avg(readings),
+        )
     return report
 
 
@@ -109,11 +117,13 @@ def traffic_report(spark: SparkSession, traffic_csv: str, output: str) -> Editio
     method_count = F.when(F.isnull("method"), 0).otherwise(F.col("rows"))
     daily_bytes = by_day.select("request_date", "total_response_size")
     with Edition(spark, output) as report:
-        report.write("schemas", _schemas(traffic=requests))
-        report.write("top_ips", traffic.busiest_ips(by_ip.select("ip", "request_count")))
-        report.write("methods", by_method.select("method", method_count.alias("method_count")))
-        report.write("not_found", by_day.agg(sum_or_zero("not_found").alias("response_count")))
-        report.write("daily_bytes", daily_bytes.orderBy(F.asc_nulls_last("request_date")))
+        report.write_all(
+            schemas=_schemas(traffic=requests),
+            top_ips=traffic.busiest_ips(by_ip.select("ip", "request_count")),
+            methods=by_method.select("method", method_count.alias("method_count")),
+            not_found=by_day.agg(sum_or_zero("not_found").alias("response_count")),
+            daily_bytes=daily_bytes.orderBy(F.asc_nulls_last("request_date")),
+        )
     return report
 
 

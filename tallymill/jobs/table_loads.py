@@ -6,6 +6,7 @@ An insert has a unique ``insert_no``, which gives the order of arrival, and a ``
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.concurrency import map_concurrently
 from tallymill.operators.constraints import (
     NAME_TABLES,
     SCORES,
@@ -84,8 +85,7 @@ def load_names(inserts: DataFrame, database: str, load: Load, output: str) -> Ed
     """Fill the three keyed name tables and publish the ordered list of full names."""
     spark = inserts.sparkSession
     tables = [ConstrainedTable(spark, database, rules) for rules in NAME_TABLES]
-    for table in tables:
-        table.insert(inserts, load)
+    map_concurrently(spark, lambda table: table.insert(inserts, load), tables)
     with Edition(spark, output) as edition:
         edition.write("full_names", full_names(*(table.rows.read() for table in tables)))
     return edition

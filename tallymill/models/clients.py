@@ -17,6 +17,7 @@ PRIOR_REQUESTS = 10
 # Traits are measured in standard deviations above the median; the score is their Euclidean sum.
 SUSPICIOUS_SCORE = 5.0
 MARKED_TRAIT = 3.0
+WRITE_METHODS = ["POST", "PUT", "PATCH", "DELETE"]
 _DEVIATIONS_TO_90TH_PERCENTILE = 1.2816
 
 
@@ -29,7 +30,7 @@ def client_activity(traffic: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("requests"),
             F.count_if(F.col("response_code").between(400, 499)).alias("client_errors"),
-            F.count_if(~F.col("method").rlike("(?i)^(GET|HEAD)$")).alias("writes"),
+            F.count_if(F.col("method").isin(WRITE_METHODS)).alias("writes"),
         )
         .groupBy("ip")
         .agg(

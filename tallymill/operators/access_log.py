@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import log_lines
-from tallymill.functions.log_lines import field, request_method, request_time_utc, split_fields
+from tallymill.functions.log_lines import field, request_method, split_fields
 from tallymill.functions.masking import Codebook
 from tallymill.functions.numbers import sum_or_zero
 from tallymill.functions.parsing import matches
@@ -27,8 +27,8 @@ class ReportLabels:
 
 def log_fields(lines: DataFrame) -> DataFrame:
     """Add ``ip``, ``method`` and ``url`` by position. Nothing is validated; missing ones are ''."""
-    fields = F.col("_fields")
-    return lines.withColumn("_fields", split_fields(F.col("line"))).select(
+    fields = F.col("fields")
+    return lines.withColumn("fields", split_fields(F.col("line"))).select(
         *lines.columns,
         field(fields, log_lines.IP).alias("ip"),
         request_method(fields).alias("method"),
@@ -94,12 +94,21 @@ def log_report(log: DataFrame, labels: ReportLabels | None = None) -> DataFrame:
     return numbered.select(F.col("line_no").cast("int"), "line")
 
 
+def split_and_time(lines: DataFrame) -> DataFrame:
+    """Add each line's ``fields``, and its ``utc_time`` if it has a valid one."""
+    return (
+        lines.withColumn("fields", split_fields(F.col("line")))
+        .withColumn("utc_time", log_lines.time_stamp(F.col("fields")))
+        .withColumn("utc_time", log_lines.utc_time(F.col("utc_time")))
+    )
+
+
 def parse_requests(lines: DataFrame) -> DataFrame:
     """Add ``is_valid`` and the traffic columns, with times in UTC; null for malformed lines."""
-    fields, size = F.col("_fields"), field(F.col("_fields"), log_lines.BYTES)
+    fields, size = F.col("fields"), field(F.col("fields"), log_lines.BYTES)
     protocol, status = field(fields, log_lines.PROTOCOL), field(fields, log_lines.STATUS)
     well_formed = (
-        F.col("_time").isNotNull()
+        F.col("utc_time").isNotNull()
         & matches(field(fields, log_lines.METHOD), '"[A-Za-z]+')
         & protocol.startswith("HTTP/")
         & protocol.endswith('"')
@@ -108,18 +117,17 @@ def parse_requests(lines: DataFrame) -> DataFrame:
     )
     request = {
         "ip": field(fields, log_lines.IP),
-        "ts": F.col("_time"),
+        "ts": F.col("utc_time"),
         "method": request_method(fields),
         "url": field(fields, log_lines.URL),
         "response_code": status.try_cast("int"),
         "response_size": F.when(size != "-", size.try_cast("bigint")),
     }
     return (
-        lines.withColumn("_fields", split_fields(F.col("line")))
-        .withColumn("_time", request_time_utc(fields))
+        split_and_time(lines)
         .withColumn("is_valid", well_formed)
         .withColumns({name: F.when(F.col("is_valid"), value) for name, value in request.items()})
-        .drop("_fields", "_time")
+        .drop("fields", "utc_time")
     )
 
 

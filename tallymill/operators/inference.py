@@ -15,8 +15,10 @@ KIND_TYPES = {
     "text": "string",
 }
 _BIT = {kind: 1 << place for place, kind in enumerate(KIND_TYPES)}
+_SAFE_DIGITS = 18
 _INTEGER = "[+-]?[0-9]++"
-_NUMBER = r"[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf|infinity))|(?i:nan)"
+_FINITE = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_NUMBER = rf"[+-]?(?:{_FINITE}|(?i:inf|infinity))|(?i:nan)"
 _TIME = rf"{ISO_DATE}[T ][0-9]{{2}}:[0-9]{{2}}(?::[0-9]{{2}}(?:\.[0-9]{{1,9}})?)?"
 
 
@@ -51,18 +53,23 @@ def apply_inferred_types(cells: DataFrame) -> DataFrame:
 
 
 def _fitting_kinds(cell: Column) -> Column:
-    """One bit for each kind that the cell fits; null for an empty cell."""
+    """One bit for each kind that the cell fits; null for an empty cell.
 
-    def converts(pattern: str, data_type: str) -> Column:
-        return matches(cell, pattern) & cell.try_cast(data_type).isNotNull()
-
-    return (
-        F.when(converts(_INTEGER, "bigint"), _BIT["integer"] | _BIT["fraction"])
-        .when(matches(cell, _NUMBER), _BIT["fraction"])
-        .when(parse_date(cell).isNotNull(), _BIT["date"] | _BIT["timestamp"])
-        .when(converts(_TIME, "timestamp_ntz"), _BIT["timestamp"])
-        .when(cell != "", _BIT["text"])
+    Cheap tests on the cell's shape come first, so that most cells meet a single pattern.
+    """
+    size = F.octet_length(cell)
+    on_calendar = F.when(
+        (size == len("yyyy-mm-dd")) & parse_date(cell).isNotNull(), _BIT["date"] | _BIT["timestamp"]
+    ).when(matches(cell, _TIME) & cell.try_cast("timestamp_ntz").isNotNull(), _BIT["timestamp"])
+    fits_64_bits = (size <= _SAFE_DIGITS) | cell.try_cast("bigint").isNotNull()
+    is_integer = ~cell.contains(".") & matches(cell, _INTEGER) & fits_64_bits
+    kinds = F.coalesce(
+        F.when(F.substring(cell, len("yyyy-mm-"), 1) == "-", on_calendar),
+        F.when(is_integer, _BIT["integer"] | _BIT["fraction"]),
+        F.when(matches(cell, _NUMBER), _BIT["fraction"]),
+        F.lit(_BIT["text"]),
     )
+    return F.when(size > 0, kinds)
 
 
 def _preferred_kind(bits: Column) -> Column:

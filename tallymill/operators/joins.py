@@ -1,12 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.sources.workspace import cached
+
 ROWS_PER_TASK = 100_000
 FAN_OUT_ROWS_PER_TASK = 1_000
 # A key outside this many largest ones holds under a thousandth of the rows. It is joined unsalted.
@@ -72,9 +75,37 @@ class HotKeys:
         return F.when(is_hot, self.parts).otherwise(1)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, going by its size estimate and threshold, would broadcast these rows."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def balanced_join(facts: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join after one pass over the facts' key column has found the keys that need salting."""
-    return HotKeys.find(facts, on).join(facts, lookup, how)
+    """Join to a lookup table of any size without overloading the task of a hot key.
+
+    A small lookup is broadcast, so keys do not matter. Otherwise one pass over the facts' key
+    column finds the keys to salt.
+    """
+    hot = HotKeys(on) if fits_broadcast(lookup) else HotKeys.find(facts, on)
+    return hot.join(facts, lookup, how)
+
+
+@contextmanager
+def repeated_joins(facts: DataFrame, hot: HotKeys) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that inner-joins ``facts`` to a lookup, for loops that join to many.
+
+    Large facts are salted, partitioned and sorted once, so each join shuffles only the lookup.
+    """
+    if fits_broadcast(facts):
+        yield lambda lookup: facts.join(lookup, hot.column)
+        return
+    keys = [hot.column, _SALT]
+    arranged = hot.deal(facts).repartition(task_count(facts), *keys).sortWithinPartitions(*keys)
+    with cached(arranged):
+        # The planner relies on a cached table's partitioning only once it has been computed.
+        arranged.count()
+        yield lambda lookup: arranged.join(hot.copy(lookup), keys).drop(_SALT)
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:

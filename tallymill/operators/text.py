@@ -25,7 +25,8 @@ def full_names(last: DataFrame, first: DataFrame, patronymic: DataFrame) -> Data
 
 def long_words_upper(rows: DataFrame, words: str, longer_than: int = 3) -> DataFrame:
     """One row per long word of the array column ``words``: its ``pos`` and its upper case."""
-    exploded = rows.select("*", F.posexplode(words).alias("pos", "word")).drop(words)
+    # The inner form makes Spark add a filter for empty lists, which computes each list again.
+    exploded = rows.select("*", F.posexplode_outer(words).alias("pos", "word")).drop(words)
     long_words = exploded.where(F.length("word") > longer_than)
     return long_words.withColumn("word", upper_case(F.col("word")))
 

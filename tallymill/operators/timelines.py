@@ -108,14 +108,19 @@ def match_recoveries(failures: DataFrame, successes: DataFrame) -> DataFrame:
     served_blocks = F.sequence(
         time_block(ts - minutes(RECOVERY_MINUTES), _RECOVERY_BLOCK_MINUTES), own_block
     )
+    lane = ["ip", "url", "block"]
+    failed = failures.withColumn("block", own_block).select(*lane, "ts")
+    offered = successes.withColumn("block", F.explode(served_blocks)).select(*lane, "ts")
+    # Few successes follow a failure; the others need not be sorted.
+    relevant = offered.join(failed.select(*lane).distinct(), lane, "semi")
     timeline = (
-        failures.select("ip", "url", "ts", own_block.alias("block"), F.lit(True).alias("failed"))
-        .union(successes.select("ip", "url", "ts", F.explode(served_blocks), F.lit(False)))
+        failed.withColumn("failed", F.lit(True))
+        .unionByName(relevant.withColumn("failed", F.lit(False)))
         .distinct()
     )
     # At equal times the failure comes first, so it sees only strictly later successes.
     later = (
-        Window.partitionBy("ip", "url", "block")
+        Window.partitionBy(*lane)
         .orderBy(ts.desc(), F.desc("failed"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.jobs import estimates, reports
 from tallymill.operators import books
 from tallymill.operators.inspection import stack
-from tallymill.plans.staging import stage_csv
+from tallymill.plans.staging import stage_csvs
 from tallymill.sources.tables import read_table, read_tables
 from tallymill.sources.workspace import Workspace
 
@@ -80,7 +80,7 @@ FROM ({BOOKS_WITH_AUTHORS_SQL}) WHERE year(publish_date) > 2000 ORDER BY slot
 def books_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the books report on CSV files and return its sections as one table."""
     workspace = Workspace(spark, "books-report")
-    files = [stage_csv(workspace, data_dir, table) for table in ("books", "authors")]
+    files = stage_csvs(workspace, data_dir, "books", "authors")
     report = reports.books_report(spark, *files, workspace.path("report"))
     sections = {
         "top_author": report["top_authors"].toDF("author_id", "label", "amount"),

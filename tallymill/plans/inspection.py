@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.concurrency import map_concurrently
 from tallymill.operators import inspection
 from tallymill.operators.inference import infer_kinds
 from tallymill.operators.integrity import key_problems
@@ -70,9 +71,11 @@ FROM books
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind of every column of five tables, worked out from their CSV files alone."""
     workspace = Workspace(spark, "csv-inference")
-    folders = {name: stage_csv(workspace, data_dir, name) for name in _INFERRED}
-    kinds = {name: infer_kinds(csv_files.read_cells(spark, path)) for name, path in folders.items()}
-    return inspection.stack(kinds, "source")
+
+    def kinds_of(table: str) -> tuple[str, DataFrame]:
+        return table, infer_kinds(csv_files.read_cells(spark, stage_csv(workspace, data_dir, table)))
+
+    return inspection.stack(dict(map_concurrently(spark, kinds_of, _INFERRED)), "source")
 
 
 def catalog_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

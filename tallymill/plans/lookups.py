@@ -1,8 +1,11 @@
 """The dictionaries and character mappings of the table ``lookup_entries``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.concurrency import map_concurrently
 from tallymill.functions.masking import Codebook
 from tallymill.operators.synthetic import UserVocabulary
 from tallymill.plans.staging import stage_lines
@@ -35,6 +38,11 @@ def list_lines(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
     return entries.select(F.col("entry_key").alias("position"), F.col("entry").alias("line"))
 
 
+def dictionary(spark: SparkSession, data_dir: str, list_name: str) -> Dictionary:
+    """A list as a dictionary to draw from."""
+    return Dictionary.from_lines(list_lines(spark, data_dir, list_name))
+
+
 def dictionary_from_files(spark: SparkSession, data_dir: str, list_name: str) -> Dictionary:
     """A list exported as text files with one value per line, and loaded from those."""
     with Workspace(spark, "dictionary") as workspace:
@@ -44,12 +52,8 @@ def dictionary_from_files(spark: SparkSession, data_dir: str, list_name: str) ->
 
 def vocabulary(spark: SparkSession, data_dir: str, from_files: bool = False) -> UserVocabulary:
     """Everything that fake users are made of."""
-    names, cities = (
-        dictionary_from_files(spark, data_dir, list_name)
-        if from_files
-        else Dictionary.from_lines(list_lines(spark, data_dir, list_name))
-        for list_name in ("names", "cities")
-    )
+    load = dictionary_from_files if from_files else dictionary
+    names, cities = map_concurrently(spark, partial(load, spark, data_dir), ["names", "cities"])
     return UserVocabulary(names, cities, domains(spark, data_dir), romanisation(spark, data_dir))
 
 

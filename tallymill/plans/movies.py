@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.jobs import reports
 from tallymill.operators import movies
 from tallymill.operators.inspection import stack
-from tallymill.plans.staging import stage_csv
+from tallymill.plans.staging import stage_csvs
 from tallymill.sources.schemas import conform
 from tallymill.sources.tables import read_table, read_tables
 from tallymill.sources.workspace import Workspace
@@ -73,7 +73,7 @@ SELECT title, country, count(*) AS cnt FROM ({MOVIE_CAST_SQL}) GROUP BY ALL HAVI
 def movies_cast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the films report on CSV files and return its sections as one table."""
     workspace = Workspace(spark, "movies-report")
-    files = [stage_csv(workspace, data_dir, name) for name in ("movies", "actors", "movie_actors")]
+    files = stage_csvs(workspace, data_dir, "movies", "actors", "movie_actors")
     report = reports.movies_report(spark, *files, workspace.path("report"))
     sections = {
         "genre_count": report["genre_counts"].toDF("label", "amount"),

@@ -1,12 +1,14 @@
 """Presenting stored tables, unchanged, as the files and deliveries that jobs take."""
 
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymill.concurrency import map_concurrently
 from tallymill.sources import filesystem
 from tallymill.sources.csv_files import write_csv
 from tallymill.sources.tables import read_spread
@@ -21,6 +23,11 @@ def stage_csv(workspace: Workspace, data_dir: str, table: str) -> str:
     return write_csv(read_spread(workspace.spark, data_dir, table), workspace.path(table))
 
 
+def stage_csvs(workspace: Workspace, data_dir: str, *tables: str) -> list[str]:
+    """Export several tables side by side; return their folders."""
+    return map_concurrently(workspace.spark, partial(stage_csv, workspace, data_dir), tables)
+
+
 def stage_lines(workspace: Workspace, name: str, rows: DataFrame) -> str:
     """Export the column ``line`` as text files; return their folder."""
     rows.select("line").write.text(workspace.path(name))

@@ -40,7 +40,7 @@ FROM (
 
 def dictionary_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random city for every insert."""
-    cities = Dictionary.from_lines(lookups.list_lines(spark, data_dir, "cities"))
+    cities = lookups.dictionary(spark, data_dir, "cities")
     inserts = read_table(spark, data_dir, "table_inserts").select("insert_no")
     return synthetic.dictionary_sample(inserts, "insert_no", cities, SEED, "city")
 

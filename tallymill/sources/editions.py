@@ -11,6 +11,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.concurrency import map_concurrently
 from tallymill.sources import filesystem
 
 _MARKER = "_COMPLETE"
@@ -54,6 +55,10 @@ class Edition:
         self.tables[name] = stored.select(*rows.columns)
         return self.tables[name]
 
+    def write_all(self, **tables: DataFrame) -> None:
+        """Add several tables that do not depend on each other, side by side."""
+        map_concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
+
 
 def current_edition(spark: SparkSession, output: str) -> str:
     """The folder of the newest complete edition."""

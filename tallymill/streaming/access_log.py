@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions import log_lines
+from tallymill.operators.access_log import split_and_time
 from tallymill.operators.totals import add_up
 from tallymill.operators.traffic import NOT_FOUND
 from tallymill.sources import filesystem
@@ -42,17 +43,11 @@ def follow_log_windows(
         )
         windows.merge(counts, lambda rows: add_up(rows, ["window_start", "method"]), load)
 
-    fields = F.col("fields")
-    requests = (
-        replace(landing, file_format="text")
-        .read({"line": "string"})
-        .withColumn("fields", log_lines.split_fields(F.col("line")))
-        .select(
-            "line",
-            log_lines.request_time_utc(fields).alias("ts"),
-            log_lines.request_method(fields).alias("method"),
-            (log_lines.field(fields, log_lines.STATUS) == str(NOT_FOUND)).alias("missing"),
-        )
-        .withColumn("line", F.when(F.isnull("ts"), F.col("line")))
+    lines, fields = replace(landing, file_format="text"), F.col("fields")
+    requests = split_and_time(lines.read({"line": "string"})).select(
+        F.when(F.isnull("utc_time"), F.col("line")).alias("line"),
+        F.col("utc_time").alias("ts"),
+        log_lines.request_method(fields).alias("method"),
+        (log_lines.field(fields, log_lines.STATUS) == str(NOT_FOUND)).alias("missing"),
     )
-    return landing.for_each_batch(requests, apply, output)
+    return lines.for_each_batch(requests, apply, output)

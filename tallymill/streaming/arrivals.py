@@ -7,6 +7,7 @@ skipped. Progress is saved beside the tables, in ``<output>/checkpoint``.
 """
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,8 @@ class Landing:
         """Start calling ``apply`` with each batch of ``rows`` and the load that names it."""
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
+            # Reading Parquet twice is cheaper than caching it; parsing text twice is not.
+            with nullcontext() if self.file_format == "parquet" else cached(batch):
                 apply(batch, Load("stream", batch_id))
 
         return self.start(rows.writeStream.foreachBatch(apply_batch), output)

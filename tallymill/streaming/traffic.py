@@ -73,7 +73,10 @@ def follow_distinct_requests(landing: Landing, output: str) -> StreamingQuery:
 
     def apply(batch: DataFrame, load: Load) -> None:
         # A copy has its original's time, so only the weeks in this batch can hold one.
-        table.append(batch.distinct().subtract(table.read(table.periods_of(batch))), load)
+        seen = table.read(table.periods_of(batch)).withColumn("is_new", F.lit(False))
+        both = seen.unionByName(batch.withColumn("is_new", F.lit(True)))
+        requests = both.groupBy(*TRAFFIC).agg(F.bool_and("is_new").alias("is_new"))
+        table.append(requests.where("is_new"), load)
 
     return landing.for_each_batch(landing.read(delivered(TRAFFIC)).select(*TRAFFIC), apply, output)
 
