@@ -25,7 +25,7 @@ from tallymill.jobs.sweep import encrypt_exports
 from tallymill.jobs.user_export import Protection
 from tallymill.operators.exports import SWEEP_DAYS, protection_audit
 from tallymill.operators.synthetic import UserVocabulary
-from tallymill.session import build_session
+from tallymill.runtime.session import build_session
 from tallymill.sources.archive import Archive
 from tallymill.sources.dictionaries import dictionary_scan
 from tallymill.sources.editions import Edition

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tallymill.functions.fernet import FernetKey
 from tallymill.functions.masking import Codebook
-from tallymill.session import build_session
+from tallymill.runtime.session import build_session
 
 Option = tuple[str, dict[str, object]]
 Handler = Callable[[argparse.Namespace], object]

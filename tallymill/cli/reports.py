@@ -17,7 +17,7 @@ from tallymill.cli.options import (
 )
 from tallymill.jobs import estimates, logs, reports
 from tallymill.plans.catalogue import all_queries
-from tallymill.session import build_session
+from tallymill.runtime.session import build_session
 from tallymill.sources.editions import Edition
 from tallymill.sources.text_files import read_numbered_lines
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from tallymill.cli.options import KEY_FILE, OUTPUT, CommandList, option, read_parquet, switch
 from tallymill.jobs import merges, table_loads
-from tallymill.session import build_session
+from tallymill.runtime.session import build_session
 from tallymill.sources.editions import Edition
-from tallymill.sources.stored_table import Load
+from tallymill.sources.stored_table import Load, StoredTable
 from tallymill.streaming import access_log, exports, sales, traffic, weather
 from tallymill.streaming.arrivals import Landing
 
@@ -16,6 +16,7 @@ COMMANDS = CommandList()
 _INSERTS = option("--inserts", "Parquet table of inserts")
 _DATABASE = option("--database", "folder of the constrained tables")
 _LOAD = option("--load", "name of this load; a name that was used before is skipped", type=Load)
+_TABLE = option("--table", "folder of a stored table")
 _LANDING = (
     option("--landing", "folder into which finished files are moved"),
     option("--format", "format of those files", choices=["parquet", "csv"], default="parquet"),
@@ -39,6 +40,13 @@ def check_inserts(args: Namespace) -> DataFrame:
     return table_loads.check_inserts(read_parquet(args.inserts), args.output)["violations"]
 
 
+@COMMANDS.add(_INSERTS, _DATABASE, _LOAD, OUTPUT)
+def load_if_clean(args: Namespace) -> Edition:
+    """Load all tables, unless any insert breaks a rule."""
+    inserts = read_parquet(args.inserts)
+    return table_loads.load_if_clean(inserts, args.database, args.load, args.output)
+
+
 @COMMANDS.add(_INSERTS, _DATABASE, _LOAD, switch("--strict", "refuse a load with any violation"))
 def load_scores(args: Namespace) -> DataFrame:
     """Append to the constrained scores table."""
@@ -87,5 +95,18 @@ def stream_protection(args: Namespace) -> str:
     return f"{args.output} is up to date"
 
 
+@COMMANDS.add(_TABLE)
+def show_table(args: Namespace) -> DataFrame:
+    """Show the first rows of a stored table."""
+    return StoredTable.open(build_session(), args.table).read()
+
+
+@COMMANDS.add(_TABLE)
+def unused_folders(args: Namespace) -> str:
+    """Print the folders of a stored table that are safe to delete while no job uses it."""
+    return "\n".join(StoredTable.open(build_session(), args.table).unused_folders())
+
+
 def _landing(args: Namespace) -> Landing:
-    return Landing(build_session(), args.landing, args.format, args.files_per_batch, args.poll_every)
+    spark = build_session()
+    return Landing(spark, args.landing, args.format, args.files_per_batch, args.poll_every)

@@ -33,7 +33,8 @@ class Codebook:
     @classmethod
     def generate(cls, alphabet: str = ALPHABET) -> "Codebook":
         """A new codebook with random codes of three letters or digits."""
-        triples = ["".join(code) for code in product(string.ascii_letters + string.digits, repeat=3)]
+        symbols = string.ascii_letters + string.digits
+        triples = ["".join(code) for code in product(symbols, repeat=3)]
         codes = random.SystemRandom().sample(triples, len(alphabet))
         return cls(dict(zip(alphabet, codes, strict=True)))
 

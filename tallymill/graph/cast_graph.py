@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import HotKeys, repeated_joins
-from tallymill.sources.workspace import Workspace
+from tallymill.runtime.workspace import Workspace
 
 
 class Relay(NamedTuple):
@@ -27,9 +27,9 @@ class CastGraph:
     """
 
     def __init__(self, roles: DataFrame):
-        self.workspace = Workspace(roles.sparkSession, "cast-graph")
+        self.spark = roles.sparkSession
         distinct_roles = roles.select("movie_id", "actor_id").dropna().distinct()
-        self.roles = self.workspace.store("roles", distinct_roles)
+        self.roles = Workspace(self.spark, "cast-graph").store("roles", distinct_roles)
 
     def cast_sizes(self) -> DataFrame:
         """``cast_size`` per movie."""

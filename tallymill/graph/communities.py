@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.graph.cast_graph import CastGraph, Relay
 from tallymill.operators.joins import HotKeys, balanced_join
+from tallymill.runtime.workspace import Workspace
 
 # An actor with more movies than this votes with less weight, so stars do not merge all circles.
 FULL_VOTE_MOVIES = 20
@@ -22,12 +23,13 @@ _FULL_VOTE = 10_000
 
 def circle_labels(graph: CastGraph, max_turns: int = 10, settled: float = 0.05) -> DataFrame:
     """Each actor's ``movies`` and ``label``, once a turn moves at most ``settled`` of them."""
-    store = graph.workspace.store
+    store = Workspace(graph.spark, "circles").store
     alone = graph.movie_counts().withColumn("label", F.col("actor_id"))
     with graph.relay() as relay:
         labels = store("labels", _move_actors(relay, alone))
         for _ in range(max_turns):
-            merged = _merge_circles(graph, relay, labels.withColumn("before", F.col("label")))
+            ties = store("ties", _circle_ties(graph, relay, labels))
+            merged = _merge_circles(labels.withColumn("before", F.col("label")), ties)
             labels = store("labels", _move_actors(relay, store("labels", merged)))
             (moved,) = labels.agg(F.avg(F.expr("int(label != before)"))).first()
             if not moved or moved <= settled:
@@ -46,10 +48,9 @@ def communities(graph: CastGraph) -> DataFrame:
         F.min("actor_id").alias("community_id"), F.count("*").alias("community_size")
     )
     roles = graph.join_actors(graph.join_movies(graph.roles, graph.cast_sizes()), labels)
-    roles = roles.withColumn("party", F.concat_ws("/", "movie_id", "label"))
-    parties = roles.groupBy("party").agg(F.count("*").alias("party_size"))
+    parties = roles.groupBy("movie_id", "label").agg(F.count("*").alias("party_size"))
     inside_share = F.try_divide(F.sum(F.col("party_size") - 1), F.sum(F.col("cast_size") - 1))
-    shares = balanced_join(roles, parties, "party").groupBy("actor_id")
+    shares = balanced_join(roles, parties, ["movie_id", "label"]).groupBy("actor_id")
     members = balanced_join(labels, circles, "label").drop("label")
     return members.join(shares.agg(inside_share.alias("inside_share")), "actor_id")
 
@@ -57,18 +58,21 @@ def communities(graph: CastGraph) -> DataFrame:
 def _move_actors(relay: Relay, labels: DataFrame) -> DataFrame:
     movies = _elect(_cast_votes(relay, labels), "movie_id").where(F.col("voters") > 1)
     backing = movies.select(
-        "movie_id", F.col("winner").alias("label"), F.ceil(_FULL_VOTE * F.col("unity")).alias("vote")
+        "movie_id",
+        F.col("winner").alias("label"),
+        F.ceil(_FULL_VOTE * F.col("unity")).alias("vote"),
     )
     chosen = _elect(_tally(relay.from_movies(backing), "actor_id"), "actor_id")
-    moved = labels.join(chosen, "actor_id", "left").withColumn("label", F.coalesce("winner", "label"))
+    label = F.coalesce("winner", "label")
+    moved = labels.join(chosen, "actor_id", "left").withColumn("label", label)
     return moved.select(*labels.columns)
 
 
-def _merge_circles(graph: CastGraph, relay: Relay, labels: DataFrame) -> DataFrame:
+def _circle_ties(graph: CastGraph, relay: Relay, labels: DataFrame) -> DataFrame:
     """Two circles are tied by the roles that either has in movies that the other one wins."""
     votes = _cast_votes(relay, labels)
     movies = _elect(votes, "movie_id").where(F.col("voters") > 1).drop("voters")
-    pairs = (
+    return (
         graph.join_movies(votes, movies)
         .groupBy("label", "winner")
         .agg(
@@ -77,9 +81,14 @@ def _merge_circles(graph: CastGraph, relay: Relay, labels: DataFrame) -> DataFra
             F.sum(F.ceil(F.col("votes") * F.col("unity"))).alias("ties"),
         )
     )
-    pairs = graph.workspace.store("circle-pairs", pairs)
+
+
+def _merge_circles(labels: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Let each circle join the larger one to which it is tied most beyond chance, if enough."""
     (total,) = pairs.agg(F.sum("votes")).first()
-    circles = pairs.groupBy("label").agg(F.sum("votes").alias("volume"), F.sum("roles").alias("roles"))
+    circles = pairs.groupBy("label").agg(
+        F.sum("votes").alias("volume"), F.sum("roles").alias("roles")
+    )
     hot = HotKeys.from_counts(circles, "label", "roles")
     volumes = circles.drop("roles")
 

@@ -4,26 +4,26 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 number of iterations grows with the logarithm of the longest chain, and links never multiply.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.graph.cast_graph import CastGraph
 from tallymill.operators.joins import HotKeys
+from tallymill.runtime.workspace import Workspace
 
 
 def components(graph: CastGraph) -> DataFrame:
     """Each actor's component, named by its smallest actor id, and the component's size."""
+    scratch = Workspace(graph.spark, "components")
     leads = graph.roles.groupBy("movie_id").agg(F.min("actor_id").alias("low"))
     to_leads = graph.join_movies(graph.roles, leads).select(F.col("actor_id").alias("high"), "low")
-    links = graph.workspace.store("links", to_leads.where("high > low").distinct())
+    links = scratch.store("links", to_leads.where("high > low").distinct())
     while True:
-        nodes = graph.workspace.store("nodes", _describe_nodes(links))
+        nodes = scratch.store("nodes", _describe_nodes(links))
         hot = HotKeys.from_counts(nodes.withColumn("all", F.expr("below + above")), "node", "all")
         if nodes.where("below > 1 OR (below = 1 AND above > 0)").isEmpty():
             break
-        links = graph.workspace.store("links", _contract(links, nodes, hot))
+        links = scratch.store("links", _contract(links, nodes, hot))
 
     # Every component is a star now, with its smallest id in the middle.
     members = (
@@ -59,11 +59,11 @@ def _describe_nodes(links: DataFrame) -> DataFrame:
 def _contract(links: DataFrame, nodes: DataFrame, hot: HotKeys) -> DataFrame:
     # Large star: a node hands its higher neighbours over to its parent.
     parents = nodes.dropna(subset=["parent"]).select(F.col("node").alias("low"), "parent")
-    raised = replace(hot, column="low").join(links, parents, "left")
+    raised = hot.named("low").join(links, parents, "left")
     raised = raised.select("high", F.coalesce("parent", "low").alias("low"))
 
     # Small star: a node links itself and its other lower neighbours to the lowest of them.
     lowest = raised.groupBy("high").agg(F.min("low").alias("lowest"))
     other_end = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    gathered = replace(hot, column="high").join(raised, lowest)
+    gathered = hot.named("high").join(raised, lowest)
     return gathered.select(other_end.alias("high"), F.col("lowest").alias("low")).distinct()

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.graph.cast_graph import CastGraph
-from tallymill.sources import filesystem
-from tallymill.sources.schemas import no_rows
-from tallymill.sources.workspace import Workspace
+from tallymill.runtime import filesystem
+from tallymill.runtime.workspace import Workspace
+from tallymill.schemas import no_rows
 
 DISTANCES = {"actor_id": "bigint", "source_id": "bigint", "hops": "int", "via_id": "bigint"}
 _LEVEL = "actor_id bigint, via_id bigint"
@@ -20,14 +20,14 @@ def distances(graph: CastGraph, source_id: int | None = None) -> DataFrame:
     The source defaults to the actor with the most movies. Unreachable actors get nulls. Roles
     of reached actors are dropped as the search goes, so the long tail of levels reads little.
     """
-    spark = graph.roles.sparkSession
+    spark = graph.spark
     if source_id is None:
         busiest = graph.movie_counts().orderBy(F.desc("movies"), "actor_id").first()
         if busiest is None:
             return no_rows(spark, DISTANCES)
         source_id = busiest.actor_id
 
-    levels = Workspace(spark, "levels", parent=graph.workspace.root)
+    scratch, levels = Workspace(spark, "search"), Workspace(spark, "levels")
     source = graph.roles.where(F.col("actor_id") == source_id).select("actor_id").distinct()
     reached = source.withColumn("via_id", F.lit(None).cast("bigint"))
     unreached = graph.roles
@@ -38,7 +38,7 @@ def distances(graph: CastGraph, source_id: int | None = None) -> DataFrame:
         if frontier.isEmpty():
             break
         flags = frontier.select("actor_id", F.lit(True).alias("in_frontier"))
-        marked = graph.workspace.store("remaining", graph.join_actors(unreached, flags, "left"))
+        marked = scratch.store("remaining", graph.join_actors(unreached, flags, "left"))
         movies = marked.where("in_frontier").groupBy("movie_id")
         entries = movies.agg(F.min("actor_id").alias("via_id"))
         unreached = marked.where(F.isnull("in_frontier")).drop("in_frontier")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import sum_or_zero
 from tallymill.graph.cast_graph import CastGraph, Relay
+from tallymill.runtime.workspace import Workspace
 
 MAX_STEPS = 500
 
@@ -26,7 +27,8 @@ def influence(graph: CastGraph, damping: float = 0.85, tolerance: float = 9e-4)
         .groupBy("actor_id")
         .agg(F.count("*").alias("movies"), F.sum(F.col("cast_size") - 1).alias("links"))
     )
-    actors = graph.workspace.store("degrees", degrees)
+    scratch = Workspace(graph.spark, "influence")
+    actors = scratch.store("degrees", degrees)
     everyone, linked, links = actors.agg(
         F.count("*"), F.count_if(F.col("links") > 0), sum_or_zero("links")
     ).first()
@@ -40,7 +42,7 @@ def influence(graph: CastGraph, damping: float = 0.85, tolerance: float = 9e-4)
     first_check = math.log(tolerance / 4, shrinkage) if links else 0
     with graph.relay() as relay:
         for step, weight in enumerate(_chebyshev_weights(damping), start=1):
-            state = graph.workspace.store("ranks", _step(relay, state, damping, weight))
+            state = scratch.store("ranks", _step(relay, state, damping, weight))
             if step >= first_check and _error_bound(state, damping) <= tolerance:
                 score = F.col("improved") / (everyone + passed_on)
                 return state.select("actor_id", score.alias("score"))

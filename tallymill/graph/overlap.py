@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.graph.cast_graph import CastGraph
-from tallymill.operators.joins import fan_out_join
+from tallymill.operators.joins import balanced_join, fan_out_join
 from tallymill.operators.ranking import running_sums
+from tallymill.runtime.workspace import Workspace
 
 
 def repeated_costars(graph: CastGraph) -> DataFrame:
@@ -25,28 +26,31 @@ def repeated_costars(graph: CastGraph) -> DataFrame:
         F.count("*").alias("movies"), F.max("rank").alias("largest")
     )
     all_but_largest = graph.join_actors(ranked, careers).where(F.col("rank") < F.col("largest"))
-    prefixes = graph.workspace.store(
-        "career-prefixes",
-        all_but_largest.select("movie_id", F.struct("largest", "actor_id", "movies").alias("a")),
-    )
+    actor = F.struct("largest", "actor_id", "movies")
+    scratch = Workspace(graph.spark, "costars")
+    prefixes = scratch.store("prefixes", all_but_largest.select("movie_id", actor.alias("a")))
     # ``a`` is the actor whose largest movie ranks lower. That movie is the only shared one that
     # the prefixes can miss, so one look-up among the roles of ``b`` completes the count.
     candidates = (
         fan_out_join(prefixes, prefixes.withColumnRenamed("a", "b"), "movie_id")
         .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
+        .groupBy(
+            F.col("a.actor_id").alias("partner_id"),
+            F.col("a.largest.movie_id").alias("movie_id"),
+            F.col("b.actor_id").alias("actor_id"),
+            (F.col("a.movies") + F.col("b.movies")).alias("both_careers"),
+        )
         .count()
-        .withColumns({"movie_id": F.col("a.largest.movie_id"), "actor_id": F.col("b.actor_id")})
-    )
-    completed = candidates.join(
-        graph.roles.withColumn("in_largest", F.lit(1)), ["movie_id", "actor_id"], "left"
     )
+    played = graph.roles.withColumn("in_largest", F.lit(1))
+    pairs = scratch.store("pairs", candidates)
+    completed = balanced_join(pairs, played, ["movie_id", "actor_id"], "left")
     shared = F.col("count") + F.coalesce("in_largest", F.lit(0))
     return completed.where(shared >= 2).select(
-        F.least("a.actor_id", "b.actor_id").alias("actor_a"),
-        F.greatest("a.actor_id", "b.actor_id").alias("actor_b"),
+        F.least("partner_id", "actor_id").alias("actor_a"),
+        F.greatest("partner_id", "actor_id").alias("actor_b"),
         shared.alias("shared_movies"),
-        (shared / (F.col("a.movies") + F.col("b.movies") - shared)).alias("overlap"),
+        (shared / (F.col("both_careers") - shared)).alias("overlap"),
     )
 
 
@@ -55,7 +59,8 @@ def similar_casts(graph: CastGraph, min_similarity: float = 0.6, min_cast: int =
     if not 0 < min_similarity <= 1:
         raise ValueError(f"the similarity must be above 0 and at most 1, not {min_similarity}")
     threshold = Fraction(str(min_similarity))
-    members = _cast_prefixes(graph, threshold, min_cast)
+    scratch = Workspace(graph.spark, "similar-casts")
+    members = scratch.store("prefixes", _cast_prefixes(graph, threshold, min_cast))
 
     # The smaller cast of a pair must share more of itself, so fewer of its members need to lead.
     size = F.col("cast_size")
@@ -69,7 +74,7 @@ def similar_casts(graph: CastGraph, min_similarity: float = 0.6, min_cast: int =
         .where(F.array("small_size", "small_id") < F.array("large_size", "large_id"))
         .where(_is_enough(F.least("small_remaining", "large_remaining"), *sizes, threshold))
     )
-    candidates = graph.workspace.store("candidates", meetings.select(*pair).distinct())
+    candidates = scratch.store("candidates", meetings.select(*pair).distinct())
 
     shared = F.col("count")
     return (
@@ -105,8 +110,7 @@ def _cast_prefixes(graph: CastGraph, threshold: Fraction, min_cast: int) -> Data
         & (remaining * threshold.denominator >= size * threshold.numerator)
         & _is_enough(remaining, size, F.lit(min_cast), threshold)
     )
-    columns = ["actor_id", "movie_id", "cast_size", "remaining"]
-    return graph.workspace.store("cast-prefixes", prefixes.select(*columns))
+    return prefixes.select("actor_id", "movie_id", "cast_size", "remaining")
 
 
 def _is_enough(shared: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:

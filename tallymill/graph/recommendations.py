@@ -17,6 +17,7 @@ from tallymill.graph.cast_graph import CastGraph
 from tallymill.graph.communities import circle_labels
 from tallymill.operators.joins import balanced_join
 from tallymill.operators.ranking import number_rows, top_per_group
+from tallymill.runtime.workspace import materialize
 
 CIRCLE_WEIGHT = 0.8
 
@@ -31,7 +32,8 @@ def recommend_actors(
     """
     movie_ids = movies.select("movie_id").dropna().distinct()
     listed = balanced_join(roles, movie_ids, "movie_id", "semi")
-    graph = CastGraph(balanced_join(listed, actors.select("actor_id").distinct(), "actor_id", "semi"))
+    actor_ids = actors.select("actor_id").distinct()
+    graph = CastGraph(balanced_join(listed, actor_ids, "actor_id", "semi"))
     labels = circle_labels(graph)
     actor_count, role_count = labels.agg(F.count("*"), sum_or_zero("movies")).first()
 
@@ -46,7 +48,7 @@ def recommend_actors(
         F.coalesce("cast_size", F.lit(0)).alias("hired"),
         F.lit(0.0).alias("pull"),
     )
-    calls = from_trade.unionByName(_calls_on_circles(graph, circles))
+    calls = materialize(from_trade.unionByName(_calls_on_circles(graph, circles)))
     last_seat = F.col("first_seat") + F.least("seats", F.col("hired") + k) - 1
     offers = calls.select(
         "movie_id", "pull", F.explode(F.sequence("first_seat", last_seat)).alias("seat")
@@ -54,7 +56,7 @@ def recommend_actors(
 
     per_movie = CIRCLE_WEIGHT * F.col("pull") + (1 - CIRCLE_WEIGHT) / max(role_count, 1)
     scored = (
-        balanced_join(graph.workspace.store("offers", offers), trade.union(circles), "seat")
+        balanced_join(offers, trade.union(circles), "seat")
         .groupBy("movie_id", "actor_id")
         .agg(F.max(F.col("movies") * per_movie).alias("score"))
         .join(graph.roles, ["movie_id", "actor_id"], "anti")
@@ -66,7 +68,9 @@ def recommend_actors(
 def _calls_on_circles(graph: CastGraph, circles: DataFrame) -> DataFrame:
     """Per movie and circle in its cast: the roster, how many are hired, and the circle's pull."""
     rosters = circles.groupBy("label").agg(
-        F.min("seat").alias("first_seat"), F.count("*").alias("seats"), F.sum("movies").alias("roles")
+        F.min("seat").alias("first_seat"),
+        F.count("*").alias("seats"),
+        F.sum("movies").alias("roles"),
     )
     members = balanced_join(circles.select("actor_id", "label"), rosters, "label")
     return (

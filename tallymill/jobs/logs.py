@@ -4,15 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill import schemas
 from tallymill.functions.masking import Codebook
 from tallymill.operators import access_log
 from tallymill.operators.synthetic import generate_web_logs
 from tallymill.operators.traffic import request_date, traffic_to_date
-from tallymill.sources import filesystem, schemas
+from tallymill.runtime import filesystem
+from tallymill.runtime.workspace import cached
 from tallymill.sources.csv_files import ISO_TIME_IN_SECONDS, csv_scan, write_csv
 from tallymill.sources.editions import Edition
 from tallymill.sources.text_files import read_lines, write_lines_by_file, write_text_file
-from tallymill.sources.workspace import cached
 
 
 def access_log_scan(spark: SparkSession, logs: str) -> DataFrame:

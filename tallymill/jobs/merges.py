@@ -10,16 +10,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill import schemas
 from tallymill.operators.constraints import SCORES
 from tallymill.operators.exports import current_users, user_versions
 from tallymill.operators.totals import add_up
 from tallymill.operators.traffic import client_totals
 from tallymill.operators.weather import current_readings
-from tallymill.sources import filesystem, schemas
+from tallymill.runtime import filesystem
 from tallymill.sources.stored_table import Load, StoredTable
 
 CURRENT_SCORES = {**SCORES.schema, "last_insert_no": "bigint", "versions": "bigint"}
-REJECTED_SCORES = {"insert_no": "bigint", "outcome": "string", **dict.fromkeys(SCORES.schema, "string")}
 CURRENT_USERS = {
     **schemas.USER_CELLS,
     "id": "bigint",
@@ -41,9 +41,8 @@ def merge_scores(inserts: DataFrame, folder: str, load: Load) -> DataFrame:
     """Apply scores as updates: the valid insert with the highest number wins for each id."""
     spark = inserts.sparkSession
     table = StoredTable(spark, filesystem.join(folder, "current"), CURRENT_SCORES)
-    quarantine = StoredTable(spark, filesystem.join(folder, "quarantine"), REJECTED_SCORES)
-    own = inserts.where(F.col("destination") == SCORES.name)
-    judged = own.withColumn("outcome", SCORES.rejection())
+    quarantine = StoredTable(spark, filesystem.join(folder, "quarantine"), SCORES.quarantine_schema)
+    judged = SCORES.inserts_from(inserts).withColumn("outcome", SCORES.rejection())
     quarantine.append(judged.where(F.isnotnull("outcome")), load)
     updates = judged.where(F.isnull("outcome")).select(
         *SCORES.values(), F.col("insert_no").alias("last_insert_no"), F.lit(1).alias("versions")
@@ -105,7 +104,9 @@ def _not_yet_in(
 
 def _latest_scores(versions: DataFrame) -> DataFrame:
     latest = F.max(F.struct("last_insert_no", "name", "score"))
-    combined = versions.groupBy("id").agg(latest.alias("latest"), F.sum("versions").alias("versions"))
+    combined = versions.groupBy("id").agg(
+        latest.alias("latest"), F.sum("versions").alias("versions")
+    )
     return combined.select("id", "latest.*", "versions")
 
 

@@ -8,9 +8,9 @@ from tallymill.functions.fernet import FernetKey, unwrap
 from tallymill.jobs.sweep import UnverifiedCopy
 from tallymill.operators.exports import CELLS, decrypt_records, type_records
 from tallymill.operators.protection import rotate_columns
+from tallymill.runtime.workspace import cached
 from tallymill.sources.archive import Archive
 from tallymill.sources.editions import Edition
-from tallymill.sources.workspace import cached
 
 
 def decrypt_exports(records: DataFrame, key: FernetKey, output: str) -> Edition:

@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill import schemas
 from tallymill.functions.numbers import sum_or_zero
 from tallymill.operators import books, movies, sales, traffic, weather
 from tallymill.operators.inspection import describe_schema, stack, view_preview
-from tallymill.sources import schemas
+from tallymill.runtime.workspace import cached, materialize
 from tallymill.sources.csv_files import csv_scan
 from tallymill.sources.editions import Edition
-from tallymill.sources.workspace import cached, materialize
 
 
 def sales_report(spark: SparkSession, sales_csv: str, output: str) -> Edition:

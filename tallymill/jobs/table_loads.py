@@ -6,20 +6,21 @@ An insert has a unique ``insert_no``, which gives the order of arrival, and a ``
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.concurrency import map_concurrently
 from tallymill.operators.constraints import (
     NAME_TABLES,
     SCORES,
     STORED,
+    TABLES,
     TableRules,
     constraint_check,
     judge_inserts,
 )
 from tallymill.operators.text import full_names
-from tallymill.sources import filesystem
+from tallymill.runtime import filesystem
+from tallymill.runtime.concurrency import map_concurrently
+from tallymill.runtime.workspace import materialize
 from tallymill.sources.editions import Edition
 from tallymill.sources.stored_table import Load, StoredTable
-from tallymill.sources.workspace import materialize
 
 
 class ConstraintViolation(ValueError):
@@ -31,15 +32,12 @@ class ConstrainedTable:
 
     def __init__(self, spark: SparkSession, database: str, rules: TableRules):
         folder = filesystem.join(database, rules.name)
-        as_sent = dict.fromkeys(rules.schema, "string")
         self.rules = rules
         self.rows = StoredTable(
             spark, filesystem.join(folder, "rows"), {**rules.schema, "insert_no": "bigint"}
         )
         self.quarantine = StoredTable(
-            spark,
-            filesystem.join(folder, "quarantine"),
-            {"insert_no": "bigint", "outcome": "string", **as_sent},
+            spark, filesystem.join(folder, "quarantine"), rules.quarantine_schema
         )
 
     def insert(self, inserts: DataFrame, load: Load, strict: bool = False) -> None:
@@ -50,8 +48,7 @@ class ConstrainedTable:
         """
         if self.rows.holds(load):
             return
-        own = inserts.where(F.col("destination") == self.rules.name)
-        own = own.select("insert_no", *self.rules.schema)
+        own = self.rules.inserts_from(inserts)
         judged = materialize(judge_inserts(own, self.rules, self.rows.read()))
         rejected = judged.where(F.col("outcome") != STORED)
         if strict and (reasons := dict(rejected.groupBy("outcome").count().collect())):
@@ -62,7 +59,7 @@ class ConstrainedTable:
         self.rows.append(accepted.select("insert_no", *self.rules.values()), load)
 
     def outcomes(self) -> DataFrame:
-        """Every insert ever loaded, with its ``outcome`` and its values as far as they are valid."""
+        """Every insert ever loaded, with its ``outcome`` and those values that are valid."""
         rejected = self.quarantine.read().select("insert_no", "outcome", *self.rules.values())
         return rejected.unionByName(self.rows.read().withColumn("outcome", F.lit(STORED)))
 
@@ -70,10 +67,20 @@ class ConstrainedTable:
 def check_inserts(inserts: DataFrame, output: str) -> Edition:
     """Report how many pending inserts break each rule, without storing any of them."""
     with Edition(inserts.sparkSession, output) as edition:
-        edition.write("violations", constraint_check(inserts, (*NAME_TABLES, SCORES)))
+        edition.write("violations", constraint_check(inserts, TABLES))
     return edition
 
 
+def load_if_clean(inserts: DataFrame, database: str, load: Load, output: str) -> Edition:
+    """Publish the report of ``check_inserts``, then load all four tables only if it is clean."""
+    report = check_inserts(inserts, output)
+    if not report["violations"].where("violations > 0").isEmpty():
+        raise ConstraintViolation(f"the load was refused; see {report.path('violations')}")
+    for rules in TABLES:
+        ConstrainedTable(inserts.sparkSession, database, rules).insert(inserts, load, strict=True)
+    return report
+
+
 def load_scores(inserts: DataFrame, database: str, load: Load, strict: bool = False) -> DataFrame:
     """Append to the constrained scores table and account for every insert."""
     table = ConstrainedTable(inserts.sparkSession, database, SCORES)
@@ -82,7 +89,10 @@ def load_scores(inserts: DataFrame, database: str, load: Load, strict: bool = Fa
 
 
 def load_names(inserts: DataFrame, database: str, load: Load, output: str) -> Edition:
-    """Fill the three keyed name tables and publish the ordered list of full names."""
+    """Fill the three keyed name tables and publish the ordered list of full names.
+
+    Running the same load again adds no rows and publishes the same list.
+    """
     spark = inserts.sparkSession
     tables = [ConstrainedTable(spark, database, rules) for rules in NAME_TABLES]
     map_concurrently(spark, lambda table: table.insert(inserts, load), tables)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import HotKeys, balanced_join
 from tallymill.operators.ranking import exact_medians
-from tallymill.sources.workspace import materialize
+from tallymill.runtime.workspace import materialize
 
 TEST_EVERY = 5
 ERA_YEARS = 5

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import time_block
 from tallymill.operators.ranking import number_rows
-from tallymill.sources.workspace import materialize
+from tallymill.runtime.workspace import materialize
 
 # A share is taken as if the client had sent this many more ordinary requests, so that one
 # mistyped address does not make a scanner.

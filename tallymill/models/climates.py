@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.binding import constant
 from tallymill.operators.weather import usable_temperatures
-from tallymill.sources.workspace import materialize
+from tallymill.runtime.workspace import materialize
 
 MAX_ITERATIONS = 500
 # The search ends when at most this share of the stations has a nearer centre than its own.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import snap_to_zero
 from tallymill.operators.sales import MONEY, revenue
-from tallymill.sources.workspace import materialize
+from tallymill.runtime.workspace import materialize
 
 PERIOD_DAYS = 28
 BACKTEST_PERIODS = 3

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import snap_to_zero
 from tallymill.operators.joins import HotKeys
 from tallymill.operators.weather import usable_temperatures
-from tallymill.sources.workspace import materialize
+from tallymill.runtime.workspace import materialize
 
 RADIANS_PER_DAY = 2 * math.pi / 365.25
 _ALL_MONTHS = (1 << 12) - 1

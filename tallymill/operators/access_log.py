@@ -11,7 +11,7 @@ from tallymill.functions.masking import Codebook
 from tallymill.functions.numbers import sum_or_zero
 from tallymill.functions.parsing import matches
 from tallymill.operators.ranking import number_rows, top
-from tallymill.sources.workspace import materialize
+from tallymill.runtime.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,8 @@ def log_report(log: DataFrame, labels: ReportLabels | None = None) -> DataFrame:
 
     def line(place: int, *parts: Column | str, sort_key: Column | str = "") -> Column:
         text = F.concat_ws(" ", *(F.lit(part).cast("string") for part in parts))
-        return F.struct(F.lit(place).alias("place"), F.lit(sort_key).alias("key"), text.alias("line"))
+        order = F.lit(place).alias("place"), F.lit(sort_key).alias("key")
+        return F.struct(*order, text.alias("line"))
 
     totals = counts.dropna(subset=["ip"]).agg(
         sum_or_zero("requests").alias("requests"), F.count("*").alias("addresses")

@@ -44,7 +44,7 @@ def books_per_genre(books: DataFrame, authors: DataFrame) -> DataFrame:
 def books_author_avg_price(books: DataFrame, authors: DataFrame) -> DataFrame:
     """Each author id's mean price, once for each of their names, dearest first."""
     means = books.groupBy("author_id").agg(exact_mean("price").alias("avg_price"))
-    named = authors.select("author_id", "name").distinct().join(means, "author_id")
+    named = balanced_join(authors.select("author_id", "name").distinct(), means, "author_id")
     return named.orderBy(F.desc_nulls_last("avg_price"), "author_id", "name")
 
 

@@ -86,6 +86,15 @@ class TableRules:
         """The typed table's schema."""
         return {field.name: field.data_type for field in self.fields}
 
+    @property
+    def quarantine_schema(self) -> dict[str, str]:
+        """The schema of rejected inserts, which keep their values as sent."""
+        return {"insert_no": "bigint", "outcome": "string", **dict.fromkeys(self.schema, "string")}
+
+    def inserts_from(self, inserts: DataFrame) -> DataFrame:
+        """The inserts whose ``destination`` is this table."""
+        return inserts.where(F.col("destination") == self.name).select("insert_no", *self.schema)
+
     def values(self) -> list[Column]:
         """The typed columns of an insert."""
         return [field.value().alias(field.name) for field in self.fields]
@@ -104,6 +113,7 @@ NAME_TABLES = tuple(
     TableRules(part, IntegerField("id"), (TextField("name"),))
     for part in ("last_name", "first_name", "patronymic")
 )
+TABLES = (*NAME_TABLES, SCORES)
 
 
 def constraint_check(inserts: DataFrame, tables: Sequence[TableRules]) -> DataFrame:
@@ -122,7 +132,10 @@ def constraint_check(inserts: DataFrame, tables: Sequence[TableRules]) -> DataFr
     per_key = (
         inserts.where(F.col("destination").isin(list(goes_to)))
         .groupBy("destination", key.alias("key"))
-        .agg(F.count("*").alias("inserts"), F.array(*map(F.count_if, broken.values())).alias("hits"))
+        .agg(
+            F.count("*").alias("inserts"),
+            F.array(*map(F.count_if, broken.values())).alias("hits"),
+        )
     )
     counts = {rule: F.col("hits")[place] for place, rule in enumerate(broken)}
     for table in tables:
@@ -147,12 +160,19 @@ def judge_inserts(inserts: DataFrame, table: TableRules, stored: DataFrame) -> D
     times skews nothing.
     """
     key = table.key.name
-    winners = (
-        inserts.where(table.rejection().isNull())
-        .groupBy(table.key.value().alias(key))
-        .agg(F.min("insert_no").alias("insert_no"))
-        .join(stored, key, "anti")
-        .select("insert_no", F.lit(STORED).alias("outcome"))
-    )
+    new_keys = _earliest_valid(inserts, table).join(stored, key, "anti")
+    winners = new_keys.select("insert_no", F.lit(STORED).alias("outcome"))
     outcome = F.coalesce("outcome", table.rejection(), F.lit(f"duplicate_{key}"))
     return inserts.join(winners, "insert_no", "left").withColumn("outcome", outcome)
+
+
+def accepted_rows(inserts: DataFrame, table: TableRules) -> DataFrame:
+    """The typed rows that an empty table would hold after all inserts for it."""
+    own = table.inserts_from(inserts)
+    return own.join(_earliest_valid(own, table), "insert_no", "semi").select(*table.values())
+
+
+def _earliest_valid(inserts: DataFrame, table: TableRules) -> DataFrame:
+    valid = inserts.where(table.rejection().isNull())
+    per_key = valid.groupBy(table.key.value().alias(table.key.name))
+    return per_key.agg(F.min("insert_no").alias("insert_no"))

@@ -16,7 +16,7 @@ from tallymill.functions.parsing import is_digits, matches, parse_date, parse_in
 from tallymill.operators.protection import NULL_TEXT, blank_out, decrypt_columns, unmask_columns
 from tallymill.operators.ranking import running_sums
 from tallymill.operators.synthetic import AGES, CONTROL_ROW, NULL_RATE, SALARIES
-from tallymill.sources.schemas import USER_CELLS
+from tallymill.schemas import USER_CELLS
 
 CELLS = list(USER_CELLS)
 SWEEP_DAYS = 60

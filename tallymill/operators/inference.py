@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.parsing import ISO_DATE, matches, parse_date
-from tallymill.sources.schemas import quoted
+from tallymill.schemas import quoted
 
 # In order of preference. A column gets the first kind that all its non-empty cells fit.
 KIND_TYPES = {

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.ranking import top_with_slots
-from tallymill.sources.schemas import quoted
+from tallymill.schemas import one_row, quoted
 
 
 def describe_schema(table: DataFrame) -> DataFrame:
     """One row per column with its name, position and type. No data is read."""
     columns = [F.struct(*description) for description in _column_descriptions(table).values()]
-    return table.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*columns)))
+    return one_row(table.sparkSession).select(F.inline(F.array(*columns)))
 
 
 def table_profile(table: DataFrame) -> DataFrame:

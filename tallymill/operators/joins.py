@@ -1,94 +1,113 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is
+not so when rows are joined to their own aggregate. Salting always works: the facts of a hot key
+are dealt to several tasks, and its few lookup rows are copied to each of them.
+"""
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.sources.workspace import cached
+from tallymill.runtime.session import fits_broadcast, task_count
+from tallymill.runtime.workspace import cached
 
 ROWS_PER_TASK = 100_000
 FAN_OUT_ROWS_PER_TASK = 1_000
 # A key outside this many largest ones holds under a thousandth of the rows. It is joined unsalted.
 MAX_HOT_KEYS = 1_000
 
+JoinColumns = str | Sequence[str]
+
 _SALT = "_salt"
+# Salts are hashed to tasks, so a key needs several salts per task to be spread evenly.
+_SALTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a join column that have too many rows for one task.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle,
-    which is not so when rows are joined to their own aggregate. Salting always works.
-    """
+    """The keys of a join that have too many rows for one task, and how many salts each gets."""
 
-    column: str
+    columns: tuple[str, ...]
     values: tuple[object, ...] = ()
-    parts: int = 1
+    salts: int = 1
+
+    @classmethod
+    def find(cls, facts: DataFrame, on: JoinColumns, rows_per_task: int | None = None) -> "HotKeys":
+        """Count the rows of each key and keep the keys with more than ``rows_per_task``."""
+        return cls.from_counts(facts.groupBy(*_names(on)).count(), on, "count", rows_per_task)
 
     @classmethod
-    def find(cls, facts: DataFrame, column: str, rows_per_task: int | None = None) -> "HotKeys":
-        """Count the column's values and keep those with more than ``rows_per_task`` rows."""
-        return cls.from_counts(facts.groupBy(column).count(), column, "count", rows_per_task)
+    def for_join(cls, facts: DataFrame, lookup: DataFrame, on: JoinColumns) -> "HotKeys":
+        """Like ``find``, but free if Spark will broadcast the lookup, so that no key is hot."""
+        return cls(_names(on)) if fits_broadcast(lookup) else cls.find(facts, on)
 
     @classmethod
     def from_counts(
-        cls, counts: DataFrame, column: str, count: str, rows_per_task: int | None = None
+        cls, counts: DataFrame, on: JoinColumns, count: str, rows_per_task: int | None = None
     ) -> "HotKeys":
-        """Like ``find``, from a table that has each value's row count already."""
-        limit = rows_per_task or ROWS_PER_TASK
-        large = counts.where(F.col(count) > limit).select(column, count)
+        """Like ``find``, from a table that has each key's row count already."""
+        columns, limit = _names(on), rows_per_task or ROWS_PER_TASK
+        large = counts.where(F.col(count) > limit).select(_key(columns), count)
         hot = large.orderBy(F.desc(count)).take(MAX_HOT_KEYS)
         if not hot:
-            return cls(column)
-        parts = min(math.ceil(hot[0][1] / limit), 4 * task_count(counts))
-        return cls(column, tuple(value for value, _ in hot), parts)
+            return cls(columns)
+        most_salts = _SALTS_PER_TASK * task_count(counts.sparkSession)
+        salts = min(math.ceil(hot[0][count] / limit), most_salts)
+        return cls(columns, tuple(value for value, _ in hot), salts)
 
-    def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """``facts.join(lookup, column, how)`` for inner, left, semi and anti joins.
+    def named(self, on: JoinColumns) -> "HotKeys":
+        """The same keys in columns of other names."""
+        return replace(self, columns=_names(on))
 
-        The facts of a hot key are dealt to ``parts`` tasks, and its lookup rows go to each.
-        """
+    def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """The result of ``facts.join(lookup, columns, how)``."""
+        if how not in ("inner", "left", "semi", "anti"):
+            raise ValueError(f"a {how} join would return the copies of lookup rows")
         if not self.values:
-            return facts.join(lookup, self.column, how)
-        return self.deal(facts).join(self.copy(lookup), [self.column, _SALT], how).drop(_SALT)
+            return facts.join(lookup, list(self.columns), how)
+        return self.deal(facts).join(self.copy(lookup), self.salted_columns, how).drop(_SALT)
 
     def deal(self, facts: DataFrame) -> DataFrame:
         """Give every fact one of its key's salts."""
         # The partition id separates identical rows, yet is the same when a task is retried.
-        salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), self._salts())
+        salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), self._salt_count())
         return facts.withColumn(_SALT, salt)
 
     def copy(self, lookup: DataFrame) -> DataFrame:
         """Repeat every lookup row for each of its key's salts."""
-        return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
+        return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
+
+    @property
+    def salted_columns(self) -> list[str]:
+        """The columns on which dealt facts meet copied lookup rows."""
+        return [*self.columns, _SALT]
 
-    def _salts(self) -> Column:
-        key = F.col(self.column)
+    def _salt_count(self) -> Column:
+        key = _key(self.columns)
         is_hot = key.isin([value for value in self.values if value is not None])
         if None in self.values:
             is_hot |= key.isNull()
-        return F.when(is_hot, self.parts).otherwise(1)
+        return F.when(is_hot, self.salts).otherwise(1)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark, going by its size estimate and threshold, would broadcast these rows."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+def balanced_join(
+    facts: DataFrame, lookup: DataFrame, on: JoinColumns, how: str = "inner"
+) -> DataFrame:
+    """Join to a lookup table of any size without overloading the task of a hot key."""
+    return HotKeys.for_join(facts, lookup, on).join(facts, lookup, how)
 
 
-def balanced_join(facts: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join to a lookup table of any size without overloading the task of a hot key.
-
-    A small lookup is broadcast, so keys do not matter. Otherwise one pass over the facts' key
-    column finds the keys to salt.
-    """
-    hot = HotKeys(on) if fits_broadcast(lookup) else HotKeys.find(facts, on)
-    return hot.join(facts, lookup, how)
+def fan_out_join(left: DataFrame, right: DataFrame, on: JoinColumns) -> DataFrame:
+    """An inner join in which a row may match many, so that even modest groups are split."""
+    hot = HotKeys.find(left, on, FAN_OUT_ROWS_PER_TASK)
+    # A fixed task count keeps adaptive execution from sizing tasks by the join's small input.
+    dealt = hot.deal(left).repartition(task_count(left.sparkSession), *hot.salted_columns)
+    return dealt.join(hot.copy(right), hot.salted_columns).drop(_SALT)
 
 
 @contextmanager
@@ -98,24 +117,16 @@ def repeated_joins(facts: DataFrame, hot: HotKeys) -> Iterator[Callable[[DataFra
     Large facts are salted, partitioned and sorted once, so each join shuffles only the lookup.
     """
     if fits_broadcast(facts):
-        yield lambda lookup: facts.join(lookup, hot.column)
+        yield lambda lookup: facts.join(lookup, list(hot.columns))
         return
-    keys = [hot.column, _SALT]
-    arranged = hot.deal(facts).repartition(task_count(facts), *keys).sortWithinPartitions(*keys)
-    with cached(arranged):
+    keys = hot.salted_columns
+    dealt = hot.deal(facts).repartition(task_count(facts.sparkSession), *keys)
+    with cached(dealt.sortWithinPartitions(*keys)) as arranged:
         # The planner relies on a cached table's partitioning only once it has been computed.
         arranged.count()
         yield lambda lookup: arranged.join(hot.copy(lookup), keys).drop(_SALT)
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """An inner join in which a row may match many, so that even modest groups are split."""
-    hot = HotKeys.find(left, on, FAN_OUT_ROWS_PER_TASK)
-    # A fixed task count keeps adaptive execution from sizing tasks by the join's small input.
-    dealt = hot.deal(left).repartition(task_count(left), on, _SALT)
-    return dealt.join(hot.copy(right), [on, _SALT]).drop(_SALT)
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner or left join in which null keys match each other, as they do in ``groupBy``."""
     key = F.struct(*on)
@@ -123,8 +134,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.withColumn("_key", key).join(keyed_right, "_key", how).drop("_key")
 
 
-def task_count(rows: DataFrame) -> int:
-    """How many tasks the session uses for a shuffle, and at least one per core."""
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+def _names(on: JoinColumns) -> tuple[str, ...]:
+    return (on,) if isinstance(on, str) else tuple(on)
+
+
+def _key(columns: Sequence[str]) -> Column:
+    """One value per key. Should two keys share it, a cold key is merely salted too."""
+    return F.col(columns[0]) if len(columns) == 1 else F.concat_ws("/", *columns)

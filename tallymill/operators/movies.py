@@ -17,8 +17,9 @@ def movies_per_genre(movies: DataFrame, k: int | None = None) -> DataFrame:
 
 def movie_cast(movies: DataFrame, roles: DataFrame, actors: DataFrame) -> DataFrame:
     """The cast table: each role with its movie's and its actor's columns. Repeats multiply."""
-    with_movies = balanced_join(roles, movies, "movie_id")
-    cast = HotKeys.find(roles, "actor_id").join(with_movies, actors)
+    cast = roles
+    for key, listing in {"movie_id": movies, "actor_id": actors}.items():
+        cast = HotKeys.for_join(roles, listing, key).join(cast, listing)
     return cast.select(*movies.columns, *actors.columns)
 
 

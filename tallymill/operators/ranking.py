@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.binding import constant
-from tallymill.sources.workspace import materialize
+from tallymill.runtime.workspace import materialize
 
 Order = Sequence[Column | str]
 
@@ -21,7 +21,8 @@ def top(rows: DataFrame, order: Order, k: int) -> DataFrame:
 
 def top_with_slots(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """``top`` with each row's place, from 1, in ``slot``."""
-    return top(rows, order, k).select(F.row_number().over(Window.orderBy(*order)).alias("slot"), "*")
+    slot = F.row_number().over(Window.orderBy(*order))
+    return top(rows, order, k).select(slot.alias("slot"), "*")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import sum_or_zero
 from tallymill.operators.ranking import running_sums, top, top_per_group
-from tallymill.sources.workspace import materialize
+from tallymill.runtime.workspace import materialize
 
 MONEY = "decimal(38,2)"
 
@@ -56,7 +56,9 @@ def daily_trend(sales: DataFrame) -> DataFrame:
     """Every day from the first sale to the last, with its seven-day and running revenue."""
     dated = sales.dropna(subset=["sale_date"])
     daily = materialize(
-        dated.groupBy("sale_date").agg(F.count("*").alias("sales_count"), revenue().alias("revenue"))
+        dated.groupBy("sale_date").agg(
+            F.count("*").alias("sales_count"), revenue().alias("revenue")
+        )
     )
     calendar = daily.agg(F.sequence(F.min("sale_date"), F.max("sale_date")).alias("days")).select(
         F.explode("days").alias("sale_date"), F.lit(True).alias("in_series")

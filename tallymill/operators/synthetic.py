@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.draws import Draws
 from tallymill.functions.text import substitute
+from tallymill.operators.dictionary import Dictionary
 from tallymill.operators.ranking import number_rows
-from tallymill.sources.dictionaries import Dictionary
+from tallymill.schemas import one_row
 
 # Inclusive ranges and value lists of generated users and requests.
 AGES = (18, 95)
@@ -119,7 +120,7 @@ def add_control_rows(
         F.struct(*(F.lit(control[name]).cast(kind).alias(name) for name, kind in rows.dtypes))
         for control in controls
     ]
-    known = rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*records)))
+    known = one_row(rows.sparkSession).select(F.inline(F.array(*records)))
     return known.unionByName(rows)
 
 

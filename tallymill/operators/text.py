@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import lower_case, substitute, upper_case
@@ -32,11 +32,10 @@ def long_words_upper(rows: DataFrame, words: str, longer_than: int = 3) -> DataF
 
 
 def transliterate(
-    rows: DataFrame, text: Column | str, romanisation: Mapping[str, str], into: str = "latin"
+    rows: DataFrame, column: str, romanisation: Mapping[str, str], into: str = "latin"
 ) -> DataFrame:
-    """Add the text romanised letter by letter. Unmapped characters pass through."""
-    column = F.col(text) if isinstance(text, str) else text
-    return rows.withColumn(into, substitute(column, romanisation))
+    """Add a column romanised letter by letter. Unmapped characters pass through."""
+    return rows.withColumn(into, substitute(F.col(column), romanisation))
 
 
 def romanised_collisions(names: DataFrame, romanisation: Mapping[str, str], by: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallymill.functions.numbers import sum_or_zero
 from tallymill.functions.times import day_of, hour_start, hours
 from tallymill.operators.joins import HotKeys
 from tallymill.operators.ranking import top, top_per_group
-from tallymill.sources.workspace import materialize
+from tallymill.runtime.workspace import materialize
 
 OK = 200
 NOT_FOUND = 404

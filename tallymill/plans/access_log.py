@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill import schemas
 from tallymill.jobs import logs
 from tallymill.operators import access_log, sketches
 from tallymill.plans import lookups
 from tallymill.plans.staging import stage_lines
-from tallymill.sources import schemas
+from tallymill.runtime.workspace import Workspace
 from tallymill.sources.tables import read_spread, read_table
-from tallymill.sources.workspace import Workspace
+from tallymill.sources.text_files import read_numbered_lines
 
 SPLIT_LINES = r"""
 SELECT *, regexp_extract_all(line, '[^ \t]+') AS f,
@@ -22,6 +23,9 @@ SELECT *, regexp_extract_all(line, '[^ \t]+') AS f,
        END AS utc_time
 FROM access_log
 """
+_FIELDS = """
+coalesce(f[1], '') AS ip, coalesce(substr(f[6], 2), '') AS method, coalesce(f[7], '') AS url
+"""
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +42,20 @@ def access_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.access_log_scan(spark, files)
 
 
-ACCESS_LOG_FIELDS_SQL = f"""
-SELECT line, coalesce(f[1], '') AS ip, coalesce(substr(f[6], 2), '') AS method,
-       coalesce(f[7], '') AS url
-FROM ({SPLIT_LINES})
+ACCESS_LOG_FIELDS_SQL = f"SELECT line, {_FIELDS} FROM ({SPLIT_LINES})"
+
+
+def access_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read raw log files in order: each line's number, address, method and URL."""
+    lines = read_table(spark, data_dir, "access_log").orderBy("line_id")
+    with Workspace(spark, "log-scan") as workspace:
+        numbered = read_numbered_lines(spark, stage_lines(workspace, "logs", lines))
+    fields = access_log.log_fields(numbered)
+    return fields.select(F.col("line_id").alias("line_no"), "ip", "method", "url")
+
+
+ACCESS_LOG_SCAN_SQL = f"""
+SELECT row_number() OVER (ORDER BY line_id) AS line_no, {_FIELDS} FROM ({SPLIT_LINES})
 """
 
 
@@ -105,6 +119,14 @@ FROM (
 """
 
 
+def log_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the log report, straight from the table."""
+    return access_log.log_report(_fields(spark, data_dir))
+
+
+LOG_REPORT_SQL = f"{ACCESS_LOG_REPORT_SQL} ORDER BY line_no"
+
+
 def access_log_to_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the log to a traffic table; return stored and quarantined lines together."""
     stored = logs.log_to_traffic(_log(spark, data_dir), Workspace(spark, "log-to-traffic").root)

@@ -7,8 +7,8 @@ from tallymill.jobs import estimates, reports
 from tallymill.operators import books
 from tallymill.operators.inspection import stack
 from tallymill.plans.staging import stage_csvs
+from tallymill.runtime.workspace import Workspace
 from tallymill.sources.tables import read_table, read_tables
-from tallymill.sources.workspace import Workspace
 
 
 def _tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:

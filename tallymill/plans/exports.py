@@ -9,8 +9,8 @@ from tallymill.operators.exports import CELLS
 from tallymill.plans import lookups
 from tallymill.plans.settings import NEXT_SAMPLE_KEY, SAMPLE_KEY
 from tallymill.plans.staging import consecutive_parts
+from tallymill.runtime.workspace import Workspace
 from tallymill.sources.tables import read_spread, read_table
-from tallymill.sources.workspace import Workspace
 
 _PLAIN = "FROM user_exports WHERE file_name NOT LIKE '%safe%' AND id IS DISTINCT FROM 'id'"
 
@@ -130,8 +130,10 @@ GROUP BY file_name, run_no
 
 def exports_typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the plain records into a typed table; return stored and quarantined ones together."""
-    loaded = recovery.ingest_exports(_records(spark, data_dir), Workspace(spark, "typed-users").root)
-    rejected = exports.type_records(loaded["quarantine"]).select("record_id", "user.*", "bad_column")
+    output = Workspace(spark, "typed-users").root
+    loaded = recovery.ingest_exports(_records(spark, data_dir), output)
+    partly_typed = exports.type_records(loaded["quarantine"])
+    rejected = partly_typed.select("record_id", "user.*", "bad_column")
     return loaded["users"].unionByName(rejected, allowMissingColumns=True)
 
 
@@ -156,10 +158,11 @@ FROM (
 
 
 def exports_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the newer exports, then the older ones, and return the table of current users."""
+    """Merge the later records, the earlier ones, then those again; return the current users."""
     folder = Workspace(spark, "users-merge").root
     older, newer = consecutive_parts(_records(spark, data_dir), "record_id", 2)
     merges.merge_users(newer, folder)
+    merges.merge_users(older, folder)
     return merges.merge_users(older, folder)
 
 

@@ -1,13 +1,17 @@
 """Queries that load the constrained tables from ``table_inserts``."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs import merges, table_loads
-from tallymill.operators.constraints import NAME_TABLES, SCORES
+from tallymill.operators import text
+from tallymill.operators.constraints import NAME_TABLES, SCORES, TABLES, accepted_rows
 from tallymill.plans.staging import consecutive_parts
+from tallymill.runtime.workspace import Workspace
+from tallymill.sources.editions import read_current
 from tallymill.sources.stored_table import Load
 from tallymill.sources.tables import read_table
-from tallymill.sources.workspace import Workspace
 
 _TYPED = """
 SELECT *, if(regexp_full_match(id, ' *[+-]?[0-9]+ *'), try_cast(id AS BIGINT), NULL) AS id_number,
@@ -40,9 +44,13 @@ def _inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many pending inserts break each rule of each table."""
-    output = Workspace(spark, "constraint-check").root
-    return table_loads.check_inserts(_inserts(spark, data_dir), output)["violations"]
+    """Try a strict load of all inserts, and return how many of them break each rule."""
+    workspace = Workspace(spark, "constraint-check")
+    database, output = workspace.path("tables"), workspace.path("report")
+    # A refusal is a result here, not a failure: the report says what caused it.
+    with suppress(table_loads.ConstraintViolation):
+        table_loads.load_if_clean(_inserts(spark, data_dir), database, Load("all"), output)
+    return read_current(spark, output, "violations")
 
 
 CONSTRAINT_CHECK_SQL = f"WITH typed AS ({_TYPED}) " + " UNION ALL ".join(
@@ -50,7 +58,7 @@ CONSTRAINT_CHECK_SQL = f"WITH typed AS ({_TYPED}) " + " UNION ALL ".join(
     SELECT '{table.name}' AS destination, '{rule}' AS rule_name, {violations} AS violations
     FROM typed WHERE typed.destination = '{table.name}'
     """
-    for table in (*NAME_TABLES, SCORES)
+    for table in TABLES
     for rule, violations in (_SCORE_RULES if table is SCORES else _KEY_RULES).items()
 )
 
@@ -69,11 +77,12 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY insert_no) = 1
 
 
 def scores_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the scores in two consecutive loads and return what became of every insert."""
+    """Append the scores in two loads, rerun the first, and return what became of every insert."""
     database = Workspace(spark, "scores-load").root
     earlier, later = consecutive_parts(_inserts(spark, data_dir), "insert_no", 2)
     table_loads.load_scores(earlier, database, Load("earlier"))
-    return table_loads.load_scores(later, database, Load("later"))
+    table_loads.load_scores(later, database, Load("later"))
+    return table_loads.load_scores(earlier, database, Load("earlier"))
 
 
 SCORES_TABLE_LOAD_SQL = f"""
@@ -118,3 +127,12 @@ SELECT id, l.name || ' ' || f.name || ' ' || p.name AS full_name
 FROM stored l JOIN stored f USING (id) JOIN stored p USING (id)
 WHERE (l.destination, f.destination, p.destination) = ('last_name', 'first_name', 'patronymic')
 """
+
+
+def full_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's full name in descending order, straight from the inserts."""
+    inserts = _inserts(spark, data_dir)
+    return text.full_names(*(accepted_rows(inserts, table) for table in NAME_TABLES))
+
+
+FULL_NAMES_SQL = f"{FULL_NAMES_LOAD_SQL} ORDER BY full_name DESC NULLS FIRST, id"

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.concurrency import map_concurrently
+from tallymill import schemas
 from tallymill.operators import inspection
 from tallymill.operators.inference import infer_kinds
 from tallymill.operators.integrity import key_problems
 from tallymill.plans.staging import stage_csv
-from tallymill.sources import csv_files, schemas
+from tallymill.runtime.concurrency import map_concurrently
+from tallymill.runtime.workspace import Workspace
+from tallymill.sources import csv_files
 from tallymill.sources.tables import read_table, read_tables
-from tallymill.sources.workspace import Workspace
 
 _PROFILED = {
     "weather_readings": schemas.delivered(schemas.WEATHER),
@@ -73,7 +74,8 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "csv-inference")
 
     def kinds_of(table: str) -> tuple[str, DataFrame]:
-        return table, infer_kinds(csv_files.read_cells(spark, stage_csv(workspace, data_dir, table)))
+        files = stage_csv(workspace, data_dir, table)
+        return table, infer_kinds(csv_files.read_cells(spark, files))
 
     return inspection.stack(dict(map_concurrently(spark, kinds_of, _INFERRED)), "source")
 

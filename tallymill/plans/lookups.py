@@ -5,13 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.concurrency import map_concurrently
 from tallymill.functions.masking import Codebook
+from tallymill.operators.dictionary import Dictionary
 from tallymill.operators.synthetic import UserVocabulary
 from tallymill.plans.staging import stage_lines
-from tallymill.sources.dictionaries import Dictionary, dictionary_scan, read_mapping
+from tallymill.runtime.concurrency import map_concurrently
+from tallymill.runtime.workspace import Workspace
+from tallymill.sources.dictionaries import dictionary_scan, read_mapping
 from tallymill.sources.tables import read_table
-from tallymill.sources.workspace import Workspace
 
 LOOKUP_TABLE = "lookup_entries"
 
@@ -28,8 +29,7 @@ def romanisation(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 def domains(spark: SparkSession, data_dir: str) -> list[str]:
     """E-mail domains, each with its '@'."""
-    entries = read_mapping(read_table(spark, data_dir, LOOKUP_TABLE), "domains")
-    return [entry.strip() for entry in entries.values()]
+    return list(read_mapping(read_table(spark, data_dir, LOOKUP_TABLE), "domains").values())
 
 
 def list_lines(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:

@@ -6,9 +6,9 @@ from tallymill.jobs import reports
 from tallymill.operators import movies
 from tallymill.operators.inspection import stack
 from tallymill.plans.staging import stage_csvs
-from tallymill.sources.schemas import conform
+from tallymill.runtime.workspace import Workspace
+from tallymill.schemas import conform
 from tallymill.sources.tables import read_table, read_tables
-from tallymill.sources.workspace import Workspace
 
 _REPORT = {"section": "string", "label": "string", "country": "string", "amount": "double"}
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill import schemas
 from tallymill.jobs import estimates, reports
 from tallymill.models import demand
 from tallymill.operators import sales
 from tallymill.operators.inspection import stack
 from tallymill.plans.staging import stage_csv
-from tallymill.sources import schemas
+from tallymill.runtime.workspace import Workspace
 from tallymill.sources.tables import read_table
-from tallymill.sources.workspace import Workspace
 
 REVENUE = "coalesce(sum(quantity::DECIMAL(19, 0) * price), 0)::DECIMAL(38, 2)"
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.concurrency import map_concurrently
-from tallymill.sources import filesystem
+from tallymill.runtime import filesystem
+from tallymill.runtime.concurrency import map_concurrently
+from tallymill.runtime.workspace import Workspace
 from tallymill.sources.csv_files import write_csv
 from tallymill.sources.tables import read_spread
-from tallymill.sources.workspace import Workspace
 from tallymill.streaming.arrivals import Landing
 
 STREAM_DELIVERIES = 3

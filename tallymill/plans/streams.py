@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill import schemas
 from tallymill.operators.exports import CELLS
 from tallymill.operators.protection import decrypt_columns
 from tallymill.plans.access_log import SPLIT_LINES
@@ -12,7 +13,7 @@ from tallymill.plans.sales import REVENUE
 from tallymill.plans.settings import SAMPLE_KEY
 from tallymill.plans.staging import replay
 from tallymill.plans.traffic import NUMBERED_VISITS
-from tallymill.sources import filesystem, schemas
+from tallymill.runtime import filesystem
 from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.tables import read_spread, read_table
 from tallymill.streaming import access_log, exports, sales, traffic, weather

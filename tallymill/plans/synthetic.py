@@ -3,41 +3,60 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill import schemas
 from tallymill.jobs import logs
 from tallymill.jobs.user_export import Protection, export_users
 from tallymill.operators import synthetic
+from tallymill.operators.dictionary import Dictionary
 from tallymill.operators.exports import CELLS, plain_records
 from tallymill.operators.inspection import stack
 from tallymill.operators.protection import decrypt_columns
 from tallymill.plans import lookups
 from tallymill.plans.settings import AS_OF, SAMPLE_KEY, SEED
-from tallymill.sources import schemas
+from tallymill.plans.staging import stage_lines
+from tallymill.runtime.workspace import Workspace
+from tallymill.sources import dictionaries
 from tallymill.sources.archive import Archive
-from tallymill.sources.dictionaries import Dictionary
 from tallymill.sources.tables import read_table
-from tallymill.sources.workspace import Workspace
+
+_OUTER_SPACE = r"^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$"
 
 
 def dictionary_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, city and domain dictionaries as numbered values, with each value's copies."""
-    dictionaries = {
+    lists = {
         "names": lookups.dictionary_from_files(spark, data_dir, "names"),
         "cities": lookups.dictionary_from_files(spark, data_dir, "cities"),
         "domains": Dictionary.from_values(spark, lookups.domains(spark, data_dir)),
     }
-    return stack({name: one.with_copies() for name, one in dictionaries.items()}, "list_name")
+    return stack({name: one.with_copies() for name, one in lists.items()}, "list_name")
 
 
-DICTIONARY_LOAD_SQL = r"""
+DICTIONARY_LOAD_SQL = rf"""
 SELECT list_name, row_number() OVER (PARTITION BY list_name ORDER BY entry_key) - 1 AS idx,
        trimmed AS entry, count(*) OVER (PARTITION BY list_name, trimmed) AS copies
 FROM (
-    SELECT *, regexp_replace(entry, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS trimmed
+    SELECT *, regexp_replace(entry, '{_OUTER_SPACE}', '', 'g') AS trimmed
     FROM lookup_entries WHERE list_name IN ('names', 'cities', 'domains')
 )
 """
 
 
+def dictionary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inserted names that fit on a line, written as text files and loaded as a dictionary."""
+    names = read_table(spark, data_dir, "table_inserts").withColumnRenamed("name", "line")
+    lines = names.where(~F.col("line").rlike(r"[\r\n]")).orderBy("insert_no")
+    with Workspace(spark, "name-dictionary") as workspace:
+        return dictionaries.dictionary_scan(spark, stage_lines(workspace, "names", lines)).entries
+
+
+DICTIONARY_SCAN_SQL = rf"""
+SELECT row_number() OVER (ORDER BY insert_no) - 1 AS idx,
+       regexp_replace(name, '{_OUTER_SPACE}', '', 'g') AS entry
+FROM table_inserts WHERE NOT regexp_matches(name, '[\r\n]')
+"""
+
+
 def dictionary_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random city for every insert."""
     cities = lookups.dictionary(spark, data_dir, "cities")

@@ -26,6 +26,18 @@ FROM (
 """
 
 
+def transliterate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct product name beside its romanised form."""
+    products = read_table(spark, data_dir, "product_sales").select("product_name").distinct()
+    return text.transliterate(products, "product_name", lookups.romanisation(spark, data_dir))
+
+
+TRANSLITERATE_SQL = f"""
+SELECT product_name, {lookups.substitute_sql("product_name")} AS latin
+FROM (SELECT DISTINCT product_name FROM product_sales), {lookups.mapping_sql("romanisation")}
+"""
+
+
 def transliterate_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inserted name beside its romanised form."""
     names = read_spread(spark, data_dir, "table_inserts").select("insert_no", "name")

@@ -8,8 +8,8 @@ from tallymill.models.clients import suspicious_clients
 from tallymill.operators import sketches, timelines, traffic
 from tallymill.operators.inspection import stack
 from tallymill.plans.staging import consecutive_parts, stage_csv
+from tallymill.runtime.workspace import Workspace
 from tallymill.sources.tables import read_table
-from tallymill.sources.workspace import Workspace
 
 NUMBERED_VISITS = """
 SELECT *, sum(after_pause::INT) OVER (PARTITION BY ip ORDER BY ts) AS visit

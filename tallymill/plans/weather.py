@@ -10,9 +10,9 @@ from tallymill.operators import weather
 from tallymill.operators.inspection import stack
 from tallymill.plans.settings import LAST_YEAR
 from tallymill.plans.staging import consecutive_parts, stage_csv
-from tallymill.sources.schemas import conform
+from tallymill.runtime.workspace import Workspace
+from tallymill.schemas import conform
 from tallymill.sources.tables import read_table
-from tallymill.sources.workspace import Workspace
 
 _REPORT = {
     "section": "string",

@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources import filesystem
+from tallymill.runtime import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -81,7 +81,12 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.select(*(F.col(quoted(name)).cast(kind) for name, kind in schema.items()))
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row in a single task, from which constants can be selected."""
+    return spark.range(1, numPartitions=1)
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table that the optimiser can recognise as empty."""
     columns = [F.lit(None).cast(kind).alias(name) for name, kind in schema.items()]
-    return spark.range(1).select(*columns).limit(0)
+    return one_row(spark).select(*columns).limit(0)

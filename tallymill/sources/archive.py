@@ -18,12 +18,13 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.binding import constant
 from tallymill.functions.export_names import CSV_SUFFIX, export_name, is_header
 from tallymill.operators.ranking import number_rows
-from tallymill.sources import filesystem
+from tallymill.runtime import filesystem
+from tallymill.runtime.workspace import Workspace, shared_folder
+from tallymill.schemas import EXPORT_RECORDS, USER_CELLS, ddl, no_rows, one_row
 from tallymill.sources.csv_files import READ_OPTIONS, write_csv, write_csv_folders
-from tallymill.sources.schemas import EXPORT_RECORDS, USER_CELLS, ddl, no_rows
-from tallymill.sources.workspace import Workspace, shared_folder
 
 # Ends the name of the folder that takes further runs of an export that is a single file.
 _FURTHER_RUNS = ".runs"
@@ -70,9 +71,8 @@ class Archive:
 
     def manifest(self) -> DataFrame:
         """``export_names`` as a table with the column ``file_name``."""
-        # No file name can hold a slash, so it is safe as a separator.
-        names = F.array_remove(F.split(F.lit("/".join(self.export_names())), "/"), "")
-        return self.spark.range(1).select(F.explode(names).alias("file_name"))
+        names = constant(self.export_names(), "array<string>")
+        return one_row(self.spark).select(F.explode(names).alias("file_name"))
 
     def runs(self, exports: Iterable[str] | None = None) -> list[Run]:
         """The runs of the named exports, or of all."""

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.inference import apply_inferred_types
-from tallymill.sources import filesystem
-from tallymill.sources.schemas import HEADER_ALIASES, Schema, ddl, quoted
+from tallymill.runtime import filesystem
+from tallymill.schemas import HEADER_ALIASES, Schema, ddl, quoted
 
 # Cells may hold line breaks, so one task reads a whole file; this keeps the files we write short.
 RECORDS_PER_FILE = 1_000_000

@@ -11,8 +11,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.concurrency import map_concurrently
-from tallymill.sources import filesystem
+from tallymill.runtime import filesystem
+from tallymill.runtime.concurrency import map_concurrently
 
 _MARKER = "_COMPLETE"
 _NAME = re.compile(r"edition-([0-9]+)")

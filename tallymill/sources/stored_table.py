@@ -7,6 +7,7 @@ number, so they never see a load that stopped midway. A table has one writer at
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -14,9 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.sources import filesystem
-from tallymill.sources.schemas import Schema, conform, ddl, no_rows
-from tallymill.sources.workspace import materialize
+from tallymill.runtime import filesystem
+from tallymill.runtime.workspace import materialize
+from tallymill.schemas import Schema, conform, ddl, no_rows
 
 UNDATED = "undated"
 _PERIOD = "period"
@@ -120,8 +121,20 @@ class StoredTable:
         commit = _Commit(head.number + 1, self.schema, folders, {**head.loads, **dict(loads)})
         draft = filesystem.join(self.path, "commits", f"_{uuid.uuid4().hex}")
         filesystem.write_small_file(self.spark, draft, json.dumps(asdict(commit)))
-        final = filesystem.join(self.path, "commits", f"{commit.number:010d}.json")
-        filesystem.publish(self.spark, draft, final)
+        filesystem.publish(self.spark, draft, _commit_path(self.path, commit.number))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and abandoned loads, which an idle table no longer needs."""
+        used = {folder for folders in self._head().folders.values() for folder in folders}
+        unused = []
+        for load in filesystem.list_folder(self.spark, filesystem.join(self.path, "data")):
+            relative = f"data/{load.name}"
+            if any(folder.startswith(f"{relative}/") for folder in used):
+                periods = filesystem.list_folder(self.spark, load.path)
+                unused += [one.path for one in periods if f"{relative}/{one.name}" not in used]
+            elif relative not in used:
+                unused.append(load.path)
+        return unused
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder; return each period's folder, relative to the table."""
@@ -152,8 +165,20 @@ class StoredTable:
         return commit
 
 
-def _latest_commit(spark: SparkSession, path: str) -> _Commit:
-    commits = filesystem.list_folder(spark, filesystem.join(path, "commits"))
-    if not commits:
+def _commit_path(table: str, number: int) -> str:
+    return filesystem.join(table, "commits", f"{number:010d}.json")
+
+
+def _latest_commit(spark: SparkSession, table: str) -> _Commit:
+    """Commits are numbered without gaps, so bisection finds the last without listing them all."""
+
+    def is_missing(number: int) -> bool:
+        return not filesystem.exists(spark, _commit_path(table, number))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+    if not last:
         return _Commit()
-    return _Commit(**json.loads(filesystem.read_small_file(spark, commits[-1].path)))
+    return _Commit(**json.loads(filesystem.read_small_file(spark, _commit_path(table, last))))

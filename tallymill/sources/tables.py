@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources import filesystem
+from tallymill.runtime import filesystem
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

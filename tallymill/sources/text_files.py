@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.ranking import number_rows
-from tallymill.sources import filesystem
-from tallymill.sources.workspace import Workspace
+from tallymill.runtime import filesystem
+from tallymill.runtime.workspace import Workspace
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

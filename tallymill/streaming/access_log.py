@@ -10,7 +10,7 @@ from tallymill.functions import log_lines
 from tallymill.operators.access_log import split_and_time
 from tallymill.operators.totals import add_up
 from tallymill.operators.traffic import NOT_FOUND
-from tallymill.sources import filesystem
+from tallymill.runtime import filesystem
 from tallymill.sources.stored_table import Load, StoredTable
 from tallymill.streaming.arrivals import Landing
 

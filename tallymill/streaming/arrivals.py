@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallymill.sources import filesystem
+from tallymill.runtime import filesystem
+from tallymill.runtime.workspace import cached
+from tallymill.schemas import Schema, ddl
 from tallymill.sources.csv_files import READ_OPTIONS
-from tallymill.sources.schemas import Schema, ddl
 from tallymill.sources.stored_table import Load
-from tallymill.sources.workspace import cached
 
 _FORMAT_OPTIONS = {"parquet": {}, "text": {}, "csv": {**READ_OPTIONS, "enforceSchema": "false"}}
 

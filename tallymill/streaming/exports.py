@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.functions.fernet import FernetKey
 from tallymill.operators.exports import CELLS, plain_records
 from tallymill.operators.protection import encrypt_columns
-from tallymill.sources import filesystem
-from tallymill.sources.schemas import EXPORT_RECORDS
+from tallymill.runtime import filesystem
+from tallymill.schemas import EXPORT_RECORDS
 from tallymill.streaming.arrivals import Landing
 
 

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators.sales import MONEY, revenue
 from tallymill.operators.totals import add_up
-from tallymill.sources import filesystem
-from tallymill.sources.schemas import SALES, delivered
+from tallymill.runtime import filesystem
+from tallymill.schemas import SALES, delivered
 from tallymill.sources.stored_table import Load, StoredTable
 from tallymill.streaming.arrivals import Landing
 

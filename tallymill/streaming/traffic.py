@@ -16,8 +16,8 @@ from tallymill.operators.traffic import (
     is_server_error,
     request_date,
 )
-from tallymill.sources import filesystem
-from tallymill.sources.schemas import TRAFFIC, delivered
+from tallymill.runtime import filesystem
+from tallymill.schemas import TRAFFIC, delivered
 from tallymill.sources.stored_table import Load, StoredTable
 from tallymill.streaming.arrivals import Landing
 
@@ -85,7 +85,8 @@ def follow_sessions(
     landing: Landing, output: str, gap_minutes: int = timelines.SESSION_GAP_MINUTES
 ) -> StreamingQuery:
     """Keep each address's visits in ``sessions``; a late request may extend one or join two."""
-    table = StoredTable(landing.spark, filesystem.join(output, "sessions"), SESSIONS, _week("ended"))
+    folder = filesystem.join(output, "sessions")
+    table = StoredTable(landing.spark, folder, SESSIONS, _week("ended"))
 
     def apply(batch: DataFrame, load: Load) -> None:
         # A request can only change visits that end less than one gap before it, or later.

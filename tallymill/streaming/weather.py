@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.numbers import is_finite
-from tallymill.sources import filesystem
-from tallymill.sources.schemas import WEATHER, delivered
+from tallymill.runtime import filesystem
+from tallymill.schemas import WEATHER, delivered
 from tallymill.sources.stored_table import Load, StoredTable
 from tallymill.streaming.arrivals import Landing
 

@@ -12,8 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymill.operators import joins
-from tallymill.session import build_session
-from tallymill.sources.schemas import Schema, ddl
+from tallymill.runtime.session import build_session
+from tallymill.schemas import Schema, ddl
 from tests.odd_rows import ODD_ROWS
 
 

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from tallymill.sources import filesystem
+from tallymill.runtime import filesystem
 
 STOPPED = "stopped by the test"
 

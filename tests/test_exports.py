@@ -18,9 +18,9 @@ from tallymill.operators.protection import decrypt_columns, encrypt_columns, mas
 from tallymill.operators.synthetic import CONTROL_ROW
 from tallymill.plans import exports, lookups
 from tallymill.plans.settings import NEXT_SAMPLE_KEY, SAMPLE_KEY
+from tallymill.schemas import EXPORT_RECORDS, USER_CELLS
 from tallymill.sources.archive import Archive
 from tallymill.sources.editions import current_edition
-from tallymill.sources.schemas import EXPORT_RECORDS, USER_CELLS
 from tests.comparison import assert_rows, rows_of, run_sql
 
 CONTROL = tuple(map(str, CONTROL_ROW.values()))
@@ -51,17 +51,20 @@ def test_exactly_the_unsigned_cells_are_bad(spark, medium_dir):
         if any((cell or "").startswith(("gAAAAA", "b'gAAAAA")) for cell in cells)
     ]
     assert {0, 1, 7} <= {bad for _, bad in expected}
-    assert_rows(exports.exports_decrypt(spark, medium_dir).select("record_id", "bad_cells"), expected)
+    decrypted = exports.exports_decrypt(spark, medium_dir)
+    assert_rows(decrypted.select("record_id", "bad_cells"), expected)
 
 
 def test_decryption_restores_nulls_and_lists_damaged_records(table, encrypt, tmp_path):
     tokens = encrypt(("1", " Ёж ", None, "", "none", "5", "x"))
     # The second record is corrupted on purpose for the test.
     damaged = (f"b'{tokens[0]}'", tokens[1][:-4], None, *tokens[3:])
-    records = table([(1, "safe", *tokens), (2, "safe", *damaged), (3, "x", *tokens)], EXPORT_RECORDS)
+    rows = [(1, "safe", *tokens), (2, "safe", *damaged), (3, "plain", *tokens)]
+    records = table(rows, EXPORT_RECORDS)
     edition = recovery.decrypt_exports(records, SAMPLE_KEY, str(tmp_path))
     rest = (None, None, "none", "5", "x")
-    assert_rows(edition["users"], [(1, "safe", "1", " Ёж ", *rest, 0), (2, "safe", "1", None, *rest, 2)])
+    expected = [(1, "safe", "1", " Ёж ", *rest, 0), (2, "safe", "1", None, *rest, 2)]
+    assert_rows(edition["users"], expected)
     assert rows_of(edition["quarantine"]) == [(2, "safe", 2)]
 
 
@@ -134,7 +137,8 @@ def test_every_control_row_verdict(table, encrypt):
     records = [(-5, "a", *CONTROL), (900, "a", *header), (901, "a", *header), (902, "b", *CONTROL)]
     expected = [(900, "a", "empty"), (901, "a", "empty")]
     for run, (verdict, cells) in enumerate(followers):
-        records += [(10 * run, "a", *header), (10 * run + 3, "a", *cells), (10 * run + 4, "a", *CONTROL)]
+        for offset, record in {0: header, 3: cells, 4: CONTROL}.items():
+            records.append((10 * run + offset, "a", *record))
         expected.append((10 * run, "a", verdict))
     assert_rows(control_row_check(table(records, EXPORT_RECORDS), codebook, SAMPLE_KEY), expected)
 

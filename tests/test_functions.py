@@ -28,7 +28,8 @@ SPEC_TOKEN = (
 def evaluate(table):
     def run(expression, values, data_type="string"):
         rows = table(list(enumerate(values)), f"place int, value {data_type}").repartition(2)
-        return [row[1] for row in sorted(rows.select("place", expression(F.col("value"))).collect())]
+        results = rows.select("place", expression(F.col("value"))).collect()
+        return [result for _, result in sorted(results)]
 
     return run
 

@@ -14,7 +14,7 @@ from tallymill.graph.distance import distances
 from tallymill.graph.influence import influence
 from tallymill.graph.overlap import repeated_costars, similar_casts
 from tallymill.graph.recommendations import CIRCLE_WEIGHT, recommend_actors
-from tallymill.sources.schemas import ROLES
+from tallymill.schemas import ROLES
 from tests.comparison import assert_rows, rows_of
 
 STAR = 500

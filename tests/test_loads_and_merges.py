@@ -4,10 +4,15 @@ from datetime import date, datetime
 
 import pytest
 
+from tallymill import schemas
 from tallymill.jobs import merges
-from tallymill.jobs.table_loads import ConstrainedTable, ConstraintViolation, load_names
+from tallymill.jobs.table_loads import (
+    ConstrainedTable,
+    ConstraintViolation,
+    load_if_clean,
+    load_names,
+)
 from tallymill.operators.constraints import SCORES
-from tallymill.sources import schemas
 from tallymill.sources.stored_table import Load, StoredTable
 from tests.comparison import assert_rows, rows_of
 from tests.failures import stopped_before_publishing
@@ -33,6 +38,17 @@ def test_a_strict_load_with_a_violation_changes_nothing(spark, scores, tmp_path)
     assert rows_of(target.outcomes()) == [(1, "stored", 7, "A", 5)]
 
 
+def test_one_violation_keeps_all_tables_from_being_loaded(spark, table, tmp_path):
+    clean = [(1, "last_name", "1", "A", None), (2, "scores", "1", "A", "5")]
+    database, output = tmp_path / "tables", str(tmp_path / "report")
+    with pytest.raises(ConstraintViolation, match="violations"):
+        faulty = table([*clean, (3, "scores", "2", "B", None)], INSERTS)
+        load_if_clean(faulty, str(database), Load("only"), output)
+    assert not database.exists()
+    load_if_clean(table(clean, INSERTS), str(database), Load("only"), output)
+    assert rows_of(stored(spark, database / "last_name" / "rows")) == [(1, "A", 1)]
+
+
 def test_a_load_stopped_midway_can_be_rerun(spark, scores, tmp_path):
     target = ConstrainedTable(spark, str(tmp_path), SCORES)
     inserts = scores((1, "7", None, "5"), (2, "7", "", " 4"), (3, "+7", "C", "3"))
@@ -60,7 +76,8 @@ def test_full_names_are_ordered_and_a_rerun_adds_none(table, tmp_path):
 
 
 def test_scores_merge_in_any_order_and_quarantine_invalid_inserts(spark, scores, tmp_path):
-    merges.merge_scores(scores((9, "1", "New", "5"), (8, "1", "X", "n/a")), str(tmp_path), Load("b"))
+    later = scores((9, "1", "New", "5"), (8, "1", "X", "n/a"))
+    merges.merge_scores(later, str(tmp_path), Load("b"))
     merged = merges.merge_scores(scores((1, "01", "Old", "2")), str(tmp_path), Load("a"))
     assert rows_of(merged) == [(1, "New", 5, 9, 2)]
     assert rows_of(stored(spark, tmp_path / "quarantine")) == [(8, "bad_score", "1", "X", "n/a")]

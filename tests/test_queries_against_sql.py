@@ -17,6 +17,8 @@ SORTED_RESULTS = {
     "books_author_avg_price",
     "books_published_after",
     "books_top_authors",
+    "full_names",
+    "log_report",
     "movies_per_genre",
     "sales_by_date",
     "traffic_daily_bytes",

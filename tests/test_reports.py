@@ -7,10 +7,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tallymill import schemas
 from tallymill.functions.masking import Codebook
 from tallymill.jobs import logs, reports
 from tallymill.operators.text import long_words_upper
-from tallymill.sources import schemas
 from tallymill.sources.editions import read_current
 from tests.comparison import assert_rows, rows_of
 
@@ -70,7 +70,7 @@ def test_books_report_writes_every_section(spark, file, tmp_path):
 
 
 def test_movies_report_weights_budgets_by_cast_and_registers_views(spark, file, tmp_path):
-    movies = file("m.csv", "movie_id,title,genre,release_date,budget", "1,A,Drama,,10", "2,B,Drama,,40")
+    movies = file("m.csv", ",".join(schemas.MOVIES), "1,A,Drama,,10", "2,B,Drama,,40")
     actors = file("a.csv", "actor_id,name,birth_date,country", "1,Twin,,X", "2,Twin,,X")
     roles = file("r.csv", "movie_id,actor_id", "1,1", "1,2", "2,1")
     report = reports.movies_report(spark, movies, actors, roles, str(tmp_path / "out"))

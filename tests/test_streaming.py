@@ -6,10 +6,10 @@ from itertools import count
 
 import pytest
 
+from tallymill import schemas
 from tallymill.operators.exports import CELLS
 from tallymill.plans.settings import SAMPLE_KEY
 from tallymill.plans.streams import stream_export_protection
-from tallymill.sources import schemas
 from tallymill.sources.stored_table import StoredTable
 from tallymill.streaming import access_log, exports, sales, traffic, weather
 from tallymill.streaming.arrivals import Landing
@@ -29,7 +29,8 @@ class Harness:
         self.numbers = count()
 
     def deliver(self, schema, *rows):
-        self.table(rows, schema).coalesce(1).write.parquet(f"{self.landing.folder}/{next(self.numbers)}")
+        folder = f"{self.landing.folder}/{next(self.numbers)}"
+        self.table(rows, schema).coalesce(1).write.parquet(folder)
 
     def run(self, follow, *arguments):
         follow(self.landing, str(self.folder / "out"), *arguments).awaitTermination()

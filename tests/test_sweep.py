@@ -10,9 +10,9 @@ from tallymill.jobs.sweep import UnverifiedCopy, encrypt_exports
 from tallymill.operators.exports import CELLS
 from tallymill.operators.protection import decrypt_columns
 from tallymill.plans.archive import FIND_UNPROTECTED_EXPORTS_SQL, export_sweep
+from tallymill.runtime.workspace import Workspace
+from tallymill.schemas import USER_CELLS
 from tallymill.sources.archive import Archive
-from tallymill.sources.schemas import USER_CELLS
-from tallymill.sources.workspace import Workspace
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.failures import stopped_before_publishing
 
@@ -128,7 +128,8 @@ def test_a_sweep_continues_after_a_stop_between_any_two_steps(archive, append, w
 @pytest.mark.parametrize("fault", ["lost row", "other key"])
 def test_an_unverified_source_is_never_removed(archive, append, workspace, fault):
     append(TODAY, 1, 1)
-    (swept,) = encrypt_exports(archive, FernetKey.generate() if fault == "other key" else KEY, TODAY)
+    first_key = FernetKey.generate() if fault == "other key" else KEY
+    (swept,) = encrypt_exports(archive, first_key, TODAY)
     if fault == "lost row":
         workspace.discard(str(max(local(swept.copy.path).glob("part-*"))))
     before = snapshot(archive)

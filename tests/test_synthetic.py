@@ -130,7 +130,8 @@ def test_zero_users_still_give_the_control_row(spark, vocabulary, tmp_path):
 def test_only_the_seed_decides_what_is_generated(spark, vocabulary, monkeypatch):
     def generate(seed):
         people = operators.generate_users(spark, 200, vocabulary, AS_OF, seed, null_draws=10)
-        return set(people.collect()), set(operators.generate_web_logs(spark, 200, AS_OF, seed).collect())
+        requests = operators.generate_web_logs(spark, 200, AS_OF, seed)
+        return set(people.collect()), set(requests.collect())
 
     expected = generate(1)
     monkeypatch.setattr(operators, "_GENERATED_ROWS_PER_TASK", 19)
@@ -183,8 +184,9 @@ def test_emails_join_romanised_name_number_and_domain(spark, odd_dir):
     ]
     emails = synthetic.derive_emails(spark, odd_dir)
     assert_rows(emails.drop("email"), expected)
-    pairs = [(local, email) for _, local, email in rows_of(emails) if (local, email) != (None, None)]
-    assert_drawn_from([email.removeprefix(local) for local, email in pairs], lines("domains", odd_dir))
+    assert all((local is None) == (email is None) for _, local, email in rows_of(emails))
+    domains = [email.removeprefix(local) for _, local, email in rows_of(emails.dropna())]
+    assert_drawn_from(domains, lines("domains", odd_dir))
 
 
 def test_injected_nulls_stay_within_the_limit(spark, medium_dir):
