@@ -8,54 +8,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import time_block
+from tallymill.operators.joins import balanced_join
 from tallymill.operators.ranking import number_rows
 from tallymill.runtime.workspace import materialize
 
-# A share is taken as if the client had sent this many more ordinary requests, so that one
+WRITE_METHODS = ["POST", "PUT", "PATCH", "DELETE"]
+# A mean is taken as if the client had sent this many more ordinary requests, so that one
 # mistyped address does not make a scanner.
 PRIOR_REQUESTS = 10
 # Traits are measured in standard deviations above the median; the score is their Euclidean sum.
 SUSPICIOUS_SCORE = 5.0
 MARKED_TRAIT = 3.0
-WRITE_METHODS = ["POST", "PUT", "PATCH", "DELETE"]
 _DEVIATIONS_TO_90TH_PERCENTILE = 1.2816
 
 
 def client_activity(traffic: DataFrame) -> DataFrame:
-    """Per address: requests, distinct URLs, active minutes, peak rate, errors and writes."""
+    """Per address: its requests, peak rate, errors, writes, and how many and how rare its URLs."""
     known = traffic.dropna(subset=["ip"])
-    timed_requests = F.when(F.col("minute").isNotNull(), F.col("requests")).otherwise(0)
-    rates = (
-        known.groupBy("ip", time_block(F.col("ts"), 1).alias("minute"))
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if(F.col("response_code").between(400, 499)).alias("client_errors"),
-            F.count_if(F.col("method").isin(WRITE_METHODS)).alias("writes"),
-        )
-        .groupBy("ip")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("requests", "client_errors", "writes")),
-            F.max(timed_requests).alias("peak_per_minute"),
-            (F.sum(timed_requests) / F.greatest(F.count("minute"), F.lit(1))).alias("per_minute"),
-        )
-    )
-    pages = known.groupBy("ip").agg(F.count_distinct("url").alias("distinct_urls"))
-    return rates.join(pages, "ip")
+    return _rates(known).join(_pages(known), "ip", "left").fillna(0, subset=["distinct_urls"])
 
 
 def suspicious_clients(traffic: DataFrame) -> DataFrame:
     """Every address with its ``score``, its ``slot`` from the most suspicious, and a verdict.
 
-    ``behaviour`` is 'scanner' (mostly asks for what is not there), 'crawler' (fast, and seldom
-    the same page twice), 'unusual' (far from normal in another way) or 'normal'. Volume alone is
-    no trait, so a gateway that many people share does not lead the list.
+    ``behaviour`` is 'scanner' (often asks for what is not there), 'crawler' (reads pages that few
+    others do, seldom twice), 'unusual' (far from normal in another way) or 'normal'. Volume alone
+    is no trait, so a gateway that many people share does not lead the list.
     """
     clients = materialize(client_activity(traffic))
     excess = _excess_over_normal(clients)
+    seldom_returns = 2 * F.col("distinct_urls") >= F.col("requests")
     behaviour = (
         F.when(F.col("score") < SUSPICIOUS_SCORE, "normal")
         .when(excess["errors"] >= MARKED_TRAIT, "scanner")
-        .when((excess["pace"] >= MARKED_TRAIT) & (excess["variety"] > 1), "crawler")
+        .when((excess["rarity"] >= MARKED_TRAIT) & seldom_returns, "crawler")
         .otherwise("unusual")
     )
     scored = clients.withColumn("score", F.sqrt(sum(z * z for z in excess.values()))).select(
@@ -71,14 +57,43 @@ def suspicious_clients(traffic: DataFrame) -> DataFrame:
     return number_rows(scored, [F.desc("score"), "ip"], "slot").select("slot", *scored.columns)
 
 
+def _rates(traffic: DataFrame) -> DataFrame:
+    timed_requests = F.when(F.isnotnull("minute"), F.col("requests")).otherwise(0)
+    return (
+        traffic.groupBy("ip", time_block(F.col("ts"), 1).alias("minute"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(F.col("response_code").between(400, 499)).alias("client_errors"),
+            F.count_if(F.col("method").isin(WRITE_METHODS)).alias("writes"),
+        )
+        .groupBy("ip")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("requests", "client_errors", "writes")),
+            F.max(timed_requests).alias("peak_per_minute"),
+        )
+    )
+
+
+def _pages(traffic: DataFrame) -> DataFrame:
+    """A request's rarity is minus the log of the number of clients that ever asked for its URL."""
+    visits = materialize(traffic.dropna(subset=["url"]).groupBy("ip", "url").count())
+    # As decimals, the sums do not depend on the order of rows.
+    rarity = (-F.log(F.count("*"))).cast("decimal(6,4)")
+    pages = visits.groupBy("url").agg(rarity.alias("rarity"))
+    mean_rarity = F.sum(F.col("rarity") * F.col("count")).cast("double") / F.sum("count")
+    per_client = balanced_join(visits, pages, "url").groupBy("ip")
+    return per_client.agg(F.count("*").alias("distinct_urls"), mean_rarity.alias("rarity"))
+
+
 def _excess_over_normal(clients: DataFrame) -> dict[str, Column]:
     """For each trait, how many robust standard deviations a client lies above the median."""
+    (usual_rarity,) = clients.agg(F.percentile_approx("rarity", 0.5)).first()
+    extra_rarity = F.coalesce(F.col("rarity") - F.lit(usual_rarity), F.lit(0.0))
     padded_requests = F.col("requests") + PRIOR_REQUESTS
     # Each trait comes with a least spread, for populations in which nearly all clients are alike.
     traits = {
         "peak": (F.log1p("peak_per_minute"), 0.25),
-        "pace": (F.log1p("per_minute"), 0.25),
-        "variety": (F.log1p(F.pow("distinct_urls", 2) / F.col("requests")), 0.25),
+        "rarity": (extra_rarity * F.col("requests") / padded_requests, 0.25),
         "errors": (F.col("client_errors") / padded_requests, 0.05),
         "writes": (F.col("writes") / padded_requests, 0.05),
     }

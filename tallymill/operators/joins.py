@@ -114,10 +114,12 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: JoinColumns) -> DataFram
 def repeated_joins(facts: DataFrame, hot: HotKeys) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that inner-joins ``facts`` to a lookup, for loops that join to many.
 
-    Large facts are salted, partitioned and sorted once, so each join shuffles only the lookup.
+    A lookup holds at most one narrow row per key of the facts, so it is broadcast if even the
+    facts are small enough for that. Large facts are salted, partitioned and sorted once, so
+    that each join shuffles only the lookup.
     """
     if fits_broadcast(facts):
-        yield lambda lookup: facts.join(lookup, list(hot.columns))
+        yield lambda lookup: facts.join(F.broadcast(lookup), list(hot.columns))
         return
     keys = hot.salted_columns
     dealt = hot.deal(facts).repartition(task_count(facts.sparkSession), *keys)

@@ -75,6 +75,12 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted(entries)
 
 
+def is_empty_folder(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds nothing at all, not even hidden files."""
+    fs, target = resolve(spark, folder)
+    return len(fs.listStatus(target)) == 0
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     fs, target = resolve(spark, folder)

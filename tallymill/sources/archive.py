@@ -87,9 +87,9 @@ class Archive:
         return runs
 
     def empty_folders(self, exports: Collection[str]) -> list[str]:
-        """The folders of these exports that hold no run."""
+        """The folders of these exports that hold nothing."""
         folders = [e.path for e in self._entries() if e.is_folder and _export_of(e.name) in exports]
-        return [folder for folder in folders if not filesystem.list_folder(self.spark, folder)]
+        return [folder for folder in folders if filesystem.is_empty_folder(self.spark, folder)]
 
     def read(self, runs: Sequence[Run] | None = None) -> DataFrame:
         """The data records of some or all runs: ``file_name``, ``run``, ``path`` and the cells."""

@@ -49,6 +49,10 @@ class Landing:
         """Start a query, or resume it from the progress saved under ``output``."""
         pace = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         checkpoint = filesystem.join(output, "checkpoint")
+        entries = [entry.path for entry in filesystem.list_folder(self.spark, output)]
+        # Batch numbers would start again, and the tables would skip new files as replays.
+        if entries and checkpoint not in entries:
+            raise ValueError(f"{output} holds results but no saved progress; use a new folder")
         return writer.trigger(**pace).option("checkpointLocation", checkpoint).start()
 
     def for_each_batch(

@@ -68,6 +68,13 @@ def test_late_rows_are_set_aside_once(stream):
     assert rows_of(stream.stored("late")) == [request(0, days_late=3)]
 
 
+def test_results_without_saved_progress_are_refused(stream):
+    stream.deliver(REQUESTS, request(0))
+    (stream.folder / "out" / "daily").mkdir(parents=True)
+    with pytest.raises(ValueError, match="no saved progress"):
+        stream.run(traffic.follow_daily_figures)
+
+
 def test_a_replayed_batch_of_sales_changes_nothing(stream):
     sale, unnamed = ("tea", 2, Decimal(3), DAY, DAY), (None, 1, Decimal(1), DAY, DAY)
     stream.deliver(schemas.delivered(schemas.SALES), sale, unnamed)

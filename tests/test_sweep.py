@@ -125,6 +125,22 @@ def test_a_sweep_continues_after_a_stop_between_any_two_steps(archive, append, w
     assert_rows(swept_users(archive), [user(1), user(2)])
 
 
+def test_a_sweep_finishes_a_half_removed_source(archive, append, workspace):
+    run = append(TODAY, 1, 1, 2)
+    encrypt_exports(archive, KEY, TODAY)
+    workspace.discard(str(max(local(run.path).glob("part-*"))))
+    encrypt_exports(archive, KEY, TODAY, remove=workspace.discard)
+    assert archive.export_names() == ["2024-03-11-dev_safe.csv"]
+    assert_rows(swept_users(archive), [user(1), user(1), user(2)])
+
+
+def test_hidden_files_keep_an_export_folder_from_being_removed(archive, append, workspace):
+    notes = local(append(TODAY, 1).path).parent / "_notes.txt"
+    notes.write_text("never read, so never verified")
+    encrypt_exports(archive, KEY, TODAY, remove=workspace.discard)
+    assert notes.exists()
+
+
 @pytest.mark.parametrize("fault", ["lost row", "other key"])
 def test_an_unverified_source_is_never_removed(archive, append, workspace, fault):
     append(TODAY, 1, 1)
