@@ -30,6 +30,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[^ \t\r\n]+"), 0)
 
 
+def percent_decode(text: Column) -> Column:
+    """Undo the percent-encoding of a path, in which a plus sign is no space."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
 def replace_pieces(pieces: Column, mapping: Mapping[str, str]) -> Column:
     """Join an array of strings after replacing those that ``mapping`` knows.
 

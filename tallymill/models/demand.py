@@ -50,14 +50,11 @@ def revenue_forecast(sales: DataFrame, hold_out: bool = True) -> DataFrame:
     # Period 0 is the one to forecast, and higher numbers lie further back.
     period = F.floor(F.datediff(F.lit(last_day), "sale_date") / PERIOD_DAYS) + int(not hold_out)
     periods = known.groupBy("product_name", period.alias("period")).agg(revenue().alias("revenue"))
+    # A product's history has thirteen entries per year, however much of it is sold.
+    history = F.map_from_entries(F.sort_array(F.collect_list(F.struct("period", "revenue"))))
     histories = materialize(
         periods.groupBy("product_name")
-        .agg(
-            F.max("period").alias("oldest"),
-            F.map_from_entries(F.sort_array(F.collect_list(F.struct("period", "revenue")))).alias(
-                "by_period"
-            ),
-        )
+        .agg(F.max("period").alias("oldest"), history.alias("by_period"))
         .where(F.col("oldest") > 0)
     )
     decay, scale = _tune(histories)

@@ -124,8 +124,6 @@ def repeated_joins(facts: DataFrame, hot: HotKeys) -> Iterator[Callable[[DataFra
     keys = hot.salted_columns
     dealt = hot.deal(facts).repartition(task_count(facts.sparkSession), *keys)
     with cached(dealt.sortWithinPartitions(*keys)) as arranged:
-        # The planner relies on a cached table's partitioning only once it has been computed.
-        arranged.count()
         yield lambda lookup: arranged.join(hot.copy(lookup), keys).drop(_SALT)
 
 

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import sum_or_zero
 from tallymill.operators.traffic import request_date
+from tallymill.runtime.workspace import materialize
 
 # 2**14 hashes take 128 kB and give a standard error of 0.8%. Smaller sets are counted exactly.
 SKETCH_LOG_SIZE = 14
-# The frequent-items sketch then miscounts by less than 0.022% of the lines.
 TRACKED_URLS = 10_000
+# As a share of all lines: what a frequent-items sketch of that size can miscount (under 3 in
+# TRACKED_URLS), plus what is lost by passing on only the better half of its items (2).
+URL_COUNT_ERROR = 5 / TRACKED_URLS
 # Quantiles are then off by at most a 2000th of the group's rows.
 QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -53,35 +57,27 @@ def unique_ips_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def heavy_urls(log: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The URLs on at least ``min_share`` of the lines, from one pass that shuffles no URL.
+    """The URLs on at least ``min_share`` of the lines, from one pass that shuffles only sketches.
 
     No such URL is missed; one just below the share may be included.
     """
-    slack = 5 / TRACKED_URLS
-    if min_share <= 2 * slack:
+    if min_share <= 2 * URL_COUNT_ERROR:
         raise ValueError(f"the sketch cannot resolve a share of {min_share}")
-    cut = min_share - slack
-    # Merging in two levels keeps a single task from receiving the sketch of every other.
-    # Spark cannot merge zero sketches, so a null URL that counts for nothing ensures there is one.
-    partial = (
-        log.select("url")
-        .union(log.sparkSession.sql("SELECT NULL"))
-        .withColumn("batch", F.floor(F.spark_partition_id() / _MERGE_FAN_IN))
-        .groupBy("batch")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(url, {TRACKED_URLS})").alias("sketch"),
-            F.count("url").alias("lines"),
-        )
-    )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(sketch, {TRACKED_URLS})").alias("sketch"),
-        F.sum("lines").alias("total_lines"),
+    # Sketches are merged per group of tasks, so that no task receives those of all others.
+    task_group = F.floor(F.spark_partition_id() / _MERGE_FAN_IN)
+    leaders = F.expr(f"approx_top_k(url, {TRACKED_URLS // 2}, {TRACKED_URLS})")
+    summaries = materialize(
+        log.select("url", task_group.alias("task_group"))
+        .groupBy("task_group")
+        .agg(leaders.alias("leaders"), F.count("*").alias("lines"))
     )
-    leaders = F.expr(f"approx_top_k_estimate(sketch, {int(2 / cut)})")
+    (total,) = summaries.agg(sum_or_zero("lines")).first()
     return (
-        merged.select(F.inline(leaders), "total_lines")
-        .toDF("url", "requests", "total_lines")
-        .where(F.isnotnull("url") & (F.col("requests") >= cut * F.col("total_lines")))
+        summaries.select(F.inline("leaders"))
+        .groupBy(F.col("item").alias("url"))
+        .agg(F.sum("count").alias("requests"))
+        .where(F.col("requests") >= (min_share - URL_COUNT_ERROR) * total)
+        .withColumn("total_lines", F.lit(total).cast("bigint"))
     )
 
 

@@ -131,7 +131,7 @@ GROUP BY file_name, run_no
 def exports_typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the plain records into a typed table; return stored and quarantined ones together."""
     output = Workspace(spark, "typed-users").root
-    loaded = recovery.ingest_exports(_records(spark, data_dir), output)
+    loaded = recovery.ingest_exports(_spread_records(spark, data_dir), output)
     partly_typed = exports.type_records(loaded["quarantine"])
     rejected = partly_typed.select("record_id", "user.*", "bad_column")
     return loaded["users"].unionByName(rejected, allowMissingColumns=True)

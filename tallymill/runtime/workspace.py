@@ -38,9 +38,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that are costly to parse for several passes. Lost blocks are recomputed."""
+    """Keep rows that are costly to make for several passes. Lost blocks are recomputed.
+
+    They are computed at once, so that concurrent passes do not each compute them and the planner
+    knows their size and partitioning.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

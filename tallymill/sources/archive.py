@@ -15,11 +15,12 @@ from datetime import UTC, date, datetime
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.binding import constant
 from tallymill.functions.export_names import CSV_SUFFIX, export_name, is_header
+from tallymill.functions.text import percent_decode
 from tallymill.operators.ranking import number_rows
 from tallymill.runtime import filesystem
 from tallymill.runtime.workspace import Workspace, shared_folder
@@ -48,10 +49,18 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
     if not paths:
         return no_rows(spark, {"path": "string", **USER_CELLS})
-    return (
+    records = (
         spark.read.options(**READ_OPTIONS)
-        .options(header="false", nullValue="", recursiveFileLookup="true")
+        .options(header="false", nullValue="", lineSep="\n", recursiveFileLookup="true")
         .csv([filesystem.literal_path(path) for path in paths], ddl(USER_CELLS))
+    )
+    # Left to detect CRLF line ends, the parser would also rewrite CRLF inside cells. So records
+    # end at LF, and the CR that other tools put before it is dropped here.
+    last = records.columns[-1]
+    without_return = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
+    written_by_spark = F.col("_metadata.file_name").startswith("part-")
+    return (
+        records.withColumn(last, F.when(written_by_spark, F.col(last)).otherwise(without_return))
         .select(F.col("_metadata.file_path").alias("path"), *USER_CELLS)
         .where(~is_header())
     )
@@ -97,11 +106,11 @@ class Archive:
         records = read_records(self.spark, [run.path for run in runs])
         depth = len([step for step in self.root.split("/") if step])
         steps = F.array_remove(F.split("path", "/"), "")
-        folder = _unquote(steps[depth])
-        export = _unquote(F.regexp_replace(folder, rf"{re.escape(_FURTHER_RUNS)}\z", ""))
+        folder = percent_decode(steps[depth])
+        export = percent_decode(F.regexp_replace(folder, rf"{re.escape(_FURTHER_RUNS)}\z", ""))
         return records.select(
             export.alias("file_name"),
-            F.coalesce(_unquote(F.get(steps, depth + 1)), folder).alias("run"),
+            F.coalesce(percent_decode(F.get(steps, depth + 1)), folder).alias("run"),
             "path",
             *USER_CELLS,
         )
@@ -162,7 +171,3 @@ def _folder_of(export: str) -> str:
 
 def _export_of(folder: str) -> str:
     return unquote(folder.removesuffix(_FURTHER_RUNS))
-
-
-def _unquote(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.inference import apply_inferred_types
@@ -27,6 +27,8 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {
     "header": "true",
     "escape": '"',
+    # Left unset, this is the NUL character, which the parser then drops from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "mode": "FAILFAST",
     # An empty field is null in any case. With Unicode noncharacters as the null marker, a quoted
@@ -66,9 +68,18 @@ def csv_scan(spark: SparkSession, path: str, schema: Schema | None = None) -> Da
         return apply_inferred_types(cells)
     headers = _match_headers(schema, cells.columns, path)
     file_schema = dict.fromkeys(cells.columns, "string")
-    file_schema.update({headers[name]: kind for name, kind in schema.items()})
+    file_schema.update({headers[name]: kind for name, kind in schema.items() if kind != "double"})
     reader = spark.read.options(**READ_OPTIONS, enforceSchema="false").schema(ddl(file_schema))
-    return reader.csv(path).select(*(F.col(quoted(headers[name])).alias(name) for name in schema))
+    table = reader.csv(path).select(*(F.col(quoted(headers[name])).alias(name) for name in schema))
+    doubles = [name for name, kind in schema.items() if kind == "double"]
+    return table.withColumns({name: _to_double(name) for name in doubles})
+
+
+def _to_double(name: str) -> Column:
+    """A cast takes 'nan' and 'inf' as other tools write them; Spark's CSV parser does not."""
+    cell = F.col(quoted(name))
+    complaint = F.raise_error(F.concat(F.lit(f"{name} is not a number: "), cell))
+    return F.when(cell != "", F.coalesce(cell.try_cast("double"), complaint))
 
 
 def _match_headers(schema: Schema, header: Sequence[str], path: str) -> dict[str, str]:

@@ -1,5 +1,8 @@
 """Reading a folder of Parquet tables."""
 
+from contextlib import closing
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.runtime import filesystem
@@ -21,5 +24,16 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A large table has enough splits already and is not shuffled.
     """
     table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+    cores, files = spark.sparkContext.defaultParallelism, table.inputFiles()
+    # Spark cuts files by bytes, but one task reads a whole row group and the others find nothing.
+    row_groups = len(files) * _row_groups(spark, files[0]) if files else 0
+    enough = row_groups >= cores and table.rdd.getNumPartitions() >= cores
+    return table if enough else table.repartition(cores)
+
+
+def _row_groups(spark: SparkSession, file_uri: str) -> int:
+    fs, path = filesystem.resolve(spark, unquote(file_uri))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    input_file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    with closing(reader.open(input_file.fromPath(path, fs.getConf()))) as opened:
+        return opened.getRowGroups().size()

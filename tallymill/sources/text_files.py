@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.text import percent_decode
 from tallymill.operators.ranking import number_rows
 from tallymill.runtime import filesystem
 from tallymill.runtime.workspace import Workspace
@@ -25,9 +26,9 @@ def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines with their ``file_name`` and a unique ``line_id`` that ascends within a file."""
-    return number_rows(read_lines_in_order(spark, path), ["position"], "line_id").select(
-        "line_id", F.substring_index("position.file_path", "/", -1).alias("file_name"), "line"
-    )
+    numbered = number_rows(read_lines_in_order(spark, path), ["position"], "line_id")
+    file_name = percent_decode(F.substring_index("position.file_path", "/", -1))
+    return numbered.select("line_id", file_name.alias("file_name"), "line")
 
 
 def write_lines_by_file(log: DataFrame, folder: str) -> None:

@@ -1,5 +1,6 @@
 """The archive and its sweep. All users and keys are made up for the tests."""
 
+import csv
 from datetime import date
 from pathlib import Path
 
@@ -156,12 +157,14 @@ def test_an_unverified_source_is_never_removed(archive, append, workspace, fault
 
 def test_single_file_exports_of_other_tools_are_swept(archive, workspace):
     root = local(archive.root)
-    (root / "2024-03-01-dev.csv").write_text(f"{HEADER}\r\n1,A,,,,,\r\n{HEADER}\r\n2,B,,,,,x\r\n")
+    users = [user(1), ("2", *[""] * 6), (*user(3)[:-1], 'last, "quoted"')]
+    with open(root / "2024-03-01-dev.csv", "w", newline="") as file:
+        csv.writer(file).writerows([CELLS, users[0], CELLS, *users[1:], users[0]])
     (root / "2024-03-01-dev_safe.csv").write_text(f"{HEADER}\r\nkept,,,,,,\r\n")
     encrypt_exports(archive, KEY, TODAY, remove=workspace.discard)
     assert archive.export_names() == ["2024-03-01-dev_safe.csv"]
-    assert archive.read().where("file_name = '2024-03-01-dev_safe.csv'").count() == 3
-    assert_rows(swept_users(archive), [("1", "A", *[""] * 5), ("2", "B", *[""] * 4, "x")])
+    assert archive.read().where("file_name = '2024-03-01-dev_safe.csv'").count() == 5
+    assert_rows(swept_users(archive), [*users, users[0]])
 
 
 def test_a_whole_archive_round_trips(spark, odd_dir):
