@@ -124,7 +124,7 @@ def price_books(args: Namespace) -> Edition:
 
 
 @COMMANDS.add(
-    ("name", {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"}),
+    ("name", {"choices": sorted(all_queries()), "metavar": "name", "help": "see list-queries"}),
     option("--data-dir", "folder with one <table>.parquet per table"),
     option("--output", "folder that receives the whole result", default=None),
 )
@@ -139,6 +139,12 @@ def query(args: Namespace) -> Edition | DataFrame:
     return edition
 
 
+@COMMANDS.add()
+def list_queries(_: Namespace) -> str:
+    """Print the ready-made queries and what each returns."""
+    return "\n".join(f"{name}: {one.__doc__}" for name, one in sorted(all_queries().items()))
+
+
 def _previewed(edition: Edition) -> Edition:
     for name in sorted(edition.tables):
         print(name)

@@ -1,4 +1,4 @@
-"""Jobs that publish estimates together with what is needed to judge or extend them."""
+"""Jobs that publish estimates together with what is needed to assess or extend them."""
 
 from pyspark.sql import DataFrame
 

@@ -42,9 +42,9 @@ def merge_scores(inserts: DataFrame, folder: str, load: Load) -> DataFrame:
     spark = inserts.sparkSession
     table = StoredTable(spark, filesystem.join(folder, "current"), CURRENT_SCORES)
     quarantine = StoredTable(spark, filesystem.join(folder, "quarantine"), SCORES.quarantine_schema)
-    judged = SCORES.inserts_from(inserts).withColumn("outcome", SCORES.rejection())
-    quarantine.append(judged.where(F.isnotnull("outcome")), load)
-    updates = judged.where(F.isnull("outcome")).select(
+    checked = SCORES.inserts_from(inserts).withColumn("outcome", SCORES.rejection())
+    quarantine.append(checked.where(F.isnotnull("outcome")), load)
+    updates = checked.where(F.isnull("outcome")).select(
         *SCORES.values(), F.col("insert_no").alias("last_insert_no"), F.lit(1).alias("versions")
     )
     table.merge(updates, _latest_scores, load)

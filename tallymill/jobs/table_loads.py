@@ -12,8 +12,8 @@ from tallymill.operators.constraints import (
     STORED,
     TABLES,
     TableRules,
+    classify_inserts,
     constraint_check,
-    judge_inserts,
 )
 from tallymill.operators.text import full_names
 from tallymill.runtime import filesystem
@@ -49,13 +49,13 @@ class ConstrainedTable:
         if self.rows.holds(load):
             return
         own = self.rules.inserts_from(inserts)
-        judged = materialize(judge_inserts(own, self.rules, self.rows.read()))
-        rejected = judged.where(F.col("outcome") != STORED)
+        classified = materialize(classify_inserts(own, self.rules, self.rows.read()))
+        rejected = classified.where(F.col("outcome") != STORED)
         if strict and (reasons := dict(rejected.groupBy("outcome").count().collect())):
             raise ConstraintViolation(f"the load into {self.rules.name} was refused: {reasons}")
-        # The rows come last: were they stored first, a rerun would judge them to be duplicates.
+        # The rows come last: were they stored first, a rerun would take them for duplicates.
         self.quarantine.append(rejected, load)
-        accepted = judged.where(F.col("outcome") == STORED)
+        accepted = classified.where(F.col("outcome") == STORED)
         self.rows.append(accepted.select("insert_no", *self.rules.values()), load)
 
     def outcomes(self) -> DataFrame:

@@ -152,7 +152,7 @@ def constraint_check(inserts: DataFrame, tables: Sequence[TableRules]) -> DataFr
     return per_key.agg(F.array(*report).alias("rules")).select(F.inline("rules"))
 
 
-def judge_inserts(inserts: DataFrame, table: TableRules, stored: DataFrame) -> DataFrame:
+def classify_inserts(inserts: DataFrame, table: TableRules, stored: DataFrame) -> DataFrame:
     """Add each insert's ``outcome``, as if they were applied one by one in ``insert_no`` order.
 
     Of the valid inserts of a key that ``stored`` lacks, the earliest is 'stored'. Winners are

@@ -30,7 +30,7 @@ def plain_records(records: DataFrame) -> DataFrame:
 def find_unprotected_exports(
     manifest: DataFrame, as_of: date, days: int = SWEEP_DAYS, odd_days_only: bool = True
 ) -> DataFrame:
-    """The plain exports dated after ``as_of - days``, judged by ``file_name`` alone.
+    """The plain exports dated after ``as_of - days``, going by ``file_name`` alone.
 
     Future dates qualify. Names that do not start with a real date are skipped.
     """

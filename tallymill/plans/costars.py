@@ -15,6 +15,10 @@ _ROLES = """
 SELECT DISTINCT movie_id, actor_id FROM movie_actors
 WHERE movie_id IS NOT NULL AND actor_id IS NOT NULL
 """
+_LINKS = f"""
+SELECT DISTINCT a.actor_id, b.actor_id AS costar_id
+FROM ({_ROLES}) a JOIN ({_ROLES}) b USING (movie_id)
+"""
 
 
 def _graph(spark: SparkSession, data_dir: str) -> CastGraph:
@@ -57,11 +61,38 @@ def costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components(_graph(spark, data_dir))
 
 
+COSTAR_COMPONENTS_SQL = f"""
+WITH RECURSIVE links AS ({_LINKS}), labels(actor_id, component_id) USING KEY (actor_id) AS (
+    SELECT DISTINCT actor_id, actor_id FROM links
+    UNION ALL
+    SELECT costar_id, min(changed.component_id)
+    FROM labels changed JOIN links USING (actor_id)
+    JOIN recurring.labels known ON known.actor_id = costar_id
+    WHERE changed.component_id < known.component_id GROUP BY costar_id
+)
+SELECT *, count(*) OVER (PARTITION BY component_id) AS component_size FROM labels
+"""
+
+
 def costar_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every actor's degrees of separation from the busiest actor."""
     return distances(_graph(spark, data_dir))
 
 
+COSTAR_DISTANCE_SQL = f"""
+WITH RECURSIVE links AS ({_LINKS}), busiest AS (
+    SELECT actor_id FROM ({_ROLES}) GROUP BY actor_id ORDER BY count(*) DESC, actor_id LIMIT 1
+), reached(actor_id, hops, via_id) USING KEY (actor_id) AS (
+    SELECT actor_id, 0, NULL::BIGINT FROM busiest
+    UNION ALL
+    SELECT costar_id, hops + 1, min(actor_id) FROM reached JOIN links USING (actor_id)
+    WHERE costar_id NOT IN (SELECT actor_id FROM recurring.reached) GROUP BY costar_id, hops
+)
+SELECT actor_id, (FROM busiest) AS source_id, hops, via_id
+FROM (SELECT DISTINCT actor_id FROM links) LEFT JOIN reached USING (actor_id)
+"""
+
+
 def costar_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every actor's PageRank in the co-star network."""
     return influence(_graph(spark, data_dir))

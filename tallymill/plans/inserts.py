@@ -18,7 +18,7 @@ SELECT *, if(regexp_full_match(id, ' *[+-]?[0-9]+ *'), try_cast(id AS BIGINT), N
        if(regexp_full_match(score, ' *[+-]?[0-9]+ *'), try_cast(score AS INT), NULL) AS score_number
 FROM table_inserts
 """
-_JUDGED_SCORES = f"""
+_CHECKED_SCORES = f"""
 SELECT insert_no, id_number AS id, name, score_number AS score,
        CASE WHEN id_number IS NULL THEN 'bad_id' WHEN name IS NULL THEN 'null_name'
             WHEN length(name) > 40 THEN 'long_name' WHEN score_number IS NULL THEN 'bad_score'
@@ -71,7 +71,7 @@ def table_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TABLE_INSERT_SQL = f"""
-SELECT id, name, score FROM ({_JUDGED_SCORES}) WHERE fault IS NULL
+SELECT id, name, score FROM ({_CHECKED_SCORES}) WHERE fault IS NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY insert_no) = 1
 """
 
@@ -90,7 +90,7 @@ SELECT insert_no,
        coalesce(fault, if(row_number() OVER (PARTITION BY id, fault ORDER BY insert_no) = 1,
                           'stored', 'duplicate_id')) AS outcome,
        id, name, score
-FROM ({_JUDGED_SCORES})
+FROM ({_CHECKED_SCORES})
 """
 
 
@@ -106,7 +106,7 @@ def scores_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORES_UPSERT_SQL = f"""
 SELECT id, arg_max(name, insert_no) AS name, arg_max(score, insert_no) AS score,
        max(insert_no) AS last_insert_no, count(*) AS versions
-FROM ({_JUDGED_SCORES}) WHERE fault IS NULL GROUP BY id
+FROM ({_CHECKED_SCORES}) WHERE fault IS NULL GROUP BY id
 """
 
 
