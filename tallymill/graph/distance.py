@@ -11,40 +11,69 @@ from tallymill.runtime.workspace import Workspace
 from tallymill.schemas import no_rows
 
 DISTANCES = {"actor_id": "bigint", "source_id": "bigint", "hops": "int", "via_id": "bigint"}
-_LEVEL = "actor_id bigint, via_id bigint"
 
 
 def distances(graph: CastGraph, source_id: int | None = None) -> DataFrame:
     """Each actor's ``hops`` from the source, and the smallest co-star one hop nearer.
 
-    The source defaults to the actor with the most movies. Unreachable actors get nulls. Roles
-    of reached actors are dropped as the search goes, so the long tail of levels reads little.
+    The source defaults to the actor with the most movies. Unreachable actors get nulls.
     """
     spark = graph.spark
+    scratch, levels = Workspace(spark, "search"), _Levels(Workspace(spark, "levels"))
+    actors = scratch.store("actors", graph.movie_counts())
     if source_id is None:
-        busiest = graph.movie_counts().orderBy(F.desc("movies"), "actor_id").first()
+        busiest = actors.orderBy(F.desc("movies"), "actor_id").first()
         if busiest is None:
             return no_rows(spark, DISTANCES)
         source_id = busiest.actor_id
 
-    scratch, levels = Workspace(spark, "search"), Workspace(spark, "levels")
-    source = graph.roles.where(F.col("actor_id") == source_id).select("actor_id").distinct()
-    reached = source.withColumn("via_id", F.lit(None).cast("bigint"))
-    unreached = graph.roles
+    source = actors.where(F.col("actor_id") == source_id).select("actor_id")
+    reached, previous = source.withColumn("via_id", F.lit(None).cast("bigint")), source
+    roles, actors_in_roles, actors_passed = graph.roles, actors.count(), 0
     for hops in count():
-        folder = levels.path(f"hops={hops}")
-        reached.write.parquet(folder)
-        frontier = spark.read.schema(_LEVEL).parquet(filesystem.literal_path(folder))
-        if frontier.isEmpty():
+        frontier = levels.add(hops, reached)
+        frontier_size = frontier.count()
+        if not frontier_size:
             break
-        flags = frontier.select("actor_id", F.lit(True).alias("in_frontier"))
-        marked = scratch.store("remaining", graph.join_actors(unreached, flags, "left"))
-        movies = marked.where("in_frontier").groupBy("movie_id")
-        entries = movies.agg(F.min("actor_id").alias("via_id"))
-        unreached = marked.where(F.isnull("in_frontier")).drop("in_frontier")
-        co_stars = graph.join_movies(unreached, entries)
-        reached = co_stars.groupBy("actor_id").agg(F.min("via_id").alias("via_id"))
-
-    found = spark.read.schema(f"{_LEVEL}, hops int").parquet(filesystem.literal_path(levels.root))
-    everyone = found.unionByName(unreached.select("actor_id").distinct(), allowMissingColumns=True)
+        # Dropping the passed actors whenever they make up half of the rest lets the long tail of
+        # levels read little, without rewriting the roles at every level.
+        if 2 * actors_passed >= actors_in_roles:
+            passed = levels.all().where(F.col("hops") < hops).select("actor_id")
+            roles = scratch.store("roles", graph.join_actors(roles, passed, "anti"))
+            actors_in_roles, actors_passed = actors_in_roles - actors_passed, 0
+        # Links go both ways, so a co-star who was reached before is in this level or the last.
+        seen = frontier.union(previous)
+        reached = _costars(graph, roles, frontier).join(seen, "actor_id", "anti")
+        previous, actors_passed = frontier, actors_passed + frontier_size
+
+    everyone = actors.join(levels.all(), "actor_id", "left")
     return everyone.withColumn("source_id", F.lit(source_id).cast("bigint")).select(*DISTANCES)
+
+
+def _costars(graph: CastGraph, roles: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Everyone who shares a movie with the frontier, and the smallest such co-star in it."""
+    movies = graph.join_actors(roles, frontier, "semi").groupBy("movie_id")
+    casts = graph.join_movies(roles, movies.agg(F.min("actor_id").alias("via_id")))
+    return casts.groupBy("actor_id").agg(F.min("via_id").alias("via_id"))
+
+
+class _Levels:
+    """The reached actors, stored as one table with a partition per number of hops."""
+
+    _COLUMNS = "actor_id bigint, via_id bigint"
+
+    def __init__(self, workspace: Workspace):
+        self._workspace = workspace
+
+    def add(self, hops: int, reached: DataFrame) -> DataFrame:
+        """Store a level and return its actor ids."""
+        folder = self._workspace.path(f"hops={hops}")
+        reached.write.parquet(folder)
+        return self._read(folder, self._COLUMNS).select("actor_id")
+
+    def all(self) -> DataFrame:
+        """All levels so far."""
+        return self._read(self._workspace.root, f"{self._COLUMNS}, hops int")
+
+    def _read(self, folder: str, schema: str) -> DataFrame:
+        return self._workspace.spark.read.schema(schema).parquet(filesystem.literal_path(folder))

@@ -43,7 +43,7 @@ def merge_scores(inserts: DataFrame, folder: str, load: Load) -> DataFrame:
     table = StoredTable(spark, filesystem.join(folder, "current"), CURRENT_SCORES)
     quarantine = StoredTable(spark, filesystem.join(folder, "quarantine"), SCORES.quarantine_schema)
     checked = SCORES.inserts_from(inserts).withColumn("outcome", SCORES.rejection())
-    quarantine.append(checked.where(F.isnotnull("outcome")), load)
+    quarantine.set_aside(checked.where(F.isnotnull("outcome")), load)
     updates = checked.where(F.isnull("outcome")).select(
         *SCORES.values(), F.col("insert_no").alias("last_insert_no"), F.lit(1).alias("versions")
     )
@@ -59,7 +59,11 @@ def merge_users(records: DataFrame, folder: str) -> DataFrame:
 
 
 def merge_clients(traffic: DataFrame, folder: str) -> DataFrame:
-    """Add the deliveries, one per ``file_date``, that the per-address totals do not hold yet."""
+    """Add the deliveries, one per ``file_date``, that the per-address totals do not hold yet.
+
+    The merged days are committed together with the totals. A day that is offered again is not
+    read, and a run that stopped before its commit is restarted by offering the same rows.
+    """
     table = StoredTable(traffic.sparkSession, filesystem.join(folder, "current"), CLIENT_TOTALS)
     fresh, loads = _not_yet_in(table, traffic, _delivery_days(traffic))
     if loads:
@@ -78,7 +82,7 @@ def merge_weather(readings: DataFrame, folder: str) -> DataFrame:
 
     fresh, loads = _not_yet_in(quarantine, readings, days)
     if loads:
-        quarantine.append(fresh.where(~placed), *loads)
+        quarantine.set_aside(fresh.where(~placed), *loads)
     fresh, loads = _not_yet_in(table, readings, days)
     if loads:
         table.merge(fresh.where(placed), current_readings, *loads)
@@ -98,6 +102,7 @@ def _not_yet_in(
     """The rows of the days that ``table`` lacks, filtered at the scan, and those days' loads."""
     merged = table.load_names()
     missing = [day.isoformat() for day in days if day.isoformat() not in merged]
+    # As SQL text, a backfill of years takes one call to the JVM instead of several per day.
     listed = ", ".join(f"DATE '{day}'" for day in missing)
     return rows.where(f"file_date IN ({listed or 'NULL'})"), [Load(day) for day in missing]
 

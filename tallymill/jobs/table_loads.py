@@ -54,7 +54,7 @@ class ConstrainedTable:
         if strict and (reasons := dict(rejected.groupBy("outcome").count().collect())):
             raise ConstraintViolation(f"the load into {self.rules.name} was refused: {reasons}")
         # The rows come last: were they stored first, a rerun would take them for duplicates.
-        self.quarantine.append(rejected, load)
+        self.quarantine.set_aside(rejected, load)
         accepted = classified.where(F.col("outcome") == STORED)
         self.rows.append(accepted.select("insert_no", *self.rules.values()), load)
 

@@ -95,7 +95,8 @@ def _excess_over_normal(clients: DataFrame) -> dict[str, Column]:
         "peak": (F.log1p("peak_per_minute"), 0.25),
         "rarity": (extra_rarity * F.col("requests") / padded_requests, 0.25),
         "errors": (F.col("client_errors") / padded_requests, 0.05),
-        "writes": (F.col("writes") / padded_requests, 0.05),
+        # Honest programs write a lot too, so writing alone must not outweigh the other traits.
+        "writes": (F.col("writes") / padded_requests, 0.2),
     }
     quantiles = clients.agg(
         *(F.percentile_approx(value, [0.5, 0.9]) for value, _ in traits.values())

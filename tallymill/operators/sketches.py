@@ -82,7 +82,10 @@ def heavy_urls(log: DataFrame, min_share: float = 0.005) -> DataFrame:
 
 
 def size_quantiles(traffic: DataFrame) -> DataFrame:
-    """Estimated median and tail response sizes per day and method."""
+    """Estimated median and tail response sizes per day and method.
+
+    Each is a size that occurs in its group, as long as sizes stay below 2**53.
+    """
     estimates = F.percentile_approx("response_size", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         traffic.dropna(subset=["ts", "response_size"])

@@ -67,7 +67,7 @@ class StoredTable:
 
     def holds(self, load: Load) -> bool:
         """Whether the load has been committed."""
-        return self._head().loads.get(load.name, -1) >= load.sequence
+        return self._is_replay([load])
 
     def periods(self) -> list[str]:
         """The stored periods as ISO dates in ascending order, then ``UNDATED``."""
@@ -81,9 +81,9 @@ class StoredTable:
         """The committed rows, or only those of some periods."""
         folders = [
             filesystem.literal_path(filesystem.join(self.path, folder))
-            for period, folders in self._head().folders.items()
+            for period, period_folders in self._head().folders.items()
             if periods is None or period in periods
-            for folder in folders
+            for folder in period_folders
         ]
         if not folders:
             return no_rows(self.spark, self.schema)
@@ -93,6 +93,10 @@ class StoredTable:
         """Add rows, unless the table holds these loads already."""
         self.replace(rows, (), *loads)
 
+    def set_aside(self, rows: DataFrame, *loads: Load) -> None:
+        """``append`` for the few rows that a filter left, without a tiny file per input task."""
+        self.append(conform(rows, self.schema).hint("rebalance"), *loads)
+
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], *loads: Load
     ) -> None:

@@ -35,7 +35,7 @@ def follow_log_windows(
     untimed = StoredTable(spark, filesystem.join(output, "untimed"), {"line": "string"})
 
     def apply(batch: DataFrame, load: Load) -> None:
-        untimed.append(batch.where(F.isnull("ts")), load)
+        untimed.set_aside(batch.where(F.isnull("ts")), load)
         counts = (
             batch.groupBy(F.window("ts", length, slide), "method")
             .agg(F.count("*").alias("requests"), F.count_if("missing").alias("not_found"))

@@ -29,7 +29,7 @@ def follow_sales(landing: Landing, output: str) -> StreamingQuery:
     placed = F.isnotnull("product_name") & F.isnotnull("sale_date")
 
     def apply(batch: DataFrame, load: Load) -> None:
-        quarantine.append(batch.where(~placed), load)
+        quarantine.set_aside(batch.where(~placed), load)
         changes = (
             batch.where(placed)
             .groupBy(*_KEY)

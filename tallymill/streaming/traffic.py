@@ -54,7 +54,7 @@ def follow_daily_figures(landing: Landing, output: str, grace_days: int = 2) ->
     late = F.datediff("file_date", day_of(F.col("ts"))) > grace_days
 
     def apply(batch: DataFrame, load: Load) -> None:
-        late_rows.append(batch.where(late), load)
+        late_rows.set_aside(batch.where(late), load)
         figures = batch.groupBy(request_date()).agg(
             F.count_if(~late).alias("requests"),
             F.count_if(~late & has_status(NOT_FOUND)).alias("not_found"),

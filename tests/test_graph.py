@@ -122,6 +122,12 @@ def test_distances_from_the_busiest_actor(graph):
     assert_rows(distances(graph(roles)), expected)
 
 
+def test_distances_from_a_chosen_actor_around_a_ring(graph):
+    ring = [(movie, actor % 9) for movie in range(9) for actor in (movie, movie + 1)]
+    expected = [(actor, 4, *found) for actor, found in search(ring, 4).items()]
+    assert_rows(distances(graph(ring), source_id=4), expected)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_influence_matches_the_solved_walk(graph):
     roles = tangled_roles()

@@ -1,5 +1,6 @@
 """Streams that are stopped in the middle of a batch and restarted."""
 
+import base64
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
@@ -139,12 +140,17 @@ def test_lines_without_a_time_go_to_the_side_output(stream):
 
 
 def test_protected_records_appear_once_and_leak_nothing(stream):
-    stream.deliver(schemas.EXPORT_RECORDS, (1, "a.csv", *["made-up cell"] * 7))
+    stream.landing = Landing(stream.spark, stream.landing.folder, files_per_batch=1)
+    for record_id in (1, 2):
+        stream.deliver(schemas.EXPORT_RECORDS, (record_id, "a.csv", *["made-up cell"] * 7))
     stream.run(exports.follow_plain_exports, SAMPLE_KEY)
     stream.forget_last_batch()
     stream.run(exports.follow_plain_exports, SAMPLE_KEY)
     output = stream.folder / "out"
-    assert stream.spark.read.parquet(str(output / "protected")).count() == 1
+    records = rows_of(stream.spark.read.parquet(str(output / "protected")))
+    assert sorted(record[0] for record in records) == [1, 2]
+    ivs = {base64.urlsafe_b64decode(token)[9:25] for record in records for token in record[2:]}
+    assert len(ivs) == 14
     written = b"".join(path.read_bytes() for path in output.rglob("*") if path.is_file())
     aes_key = SAMPLE_KEY.secret[16:]
     for secret in (b"made-up cell", aes_key, aes_key.hex().upper().encode()):
