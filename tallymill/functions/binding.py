@@ -1,4 +1,4 @@
-"""Intermediate values and constants inside one expression."""
+"""Columns, intermediate values and constants inside one expression."""
 
 import json
 from collections.abc import Callable
@@ -7,6 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested constant in one call to the JVM. ``lit`` makes several calls per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -14,31 +14,39 @@ from tallymill.runtime.workspace import Workspace
 
 def components(graph: CastGraph) -> DataFrame:
     """Each actor's component, named by its smallest actor id, and the component's size."""
-    scratch = Workspace(graph.spark, "components")
-    leads = graph.roles.groupBy("movie_id").agg(F.min("actor_id").alias("low"))
-    to_leads = graph.join_movies(graph.roles, leads).select(F.col("actor_id").alias("high"), "low")
-    links = scratch.store("links", to_leads.where("high > low").distinct())
-    while True:
-        nodes = scratch.store("nodes", _describe_nodes(links))
-        hot = HotKeys.from_counts(nodes.withColumn("all", F.expr("below + above")), "node", "all")
-        if nodes.where("below > 1 OR (below = 1 AND above > 0)").isEmpty():
-            break
-        links = scratch.store("links", _contract(links, nodes, hot))
-
-    # Every component is a star now, with its smallest id in the middle.
+    leads = graph.roles.groupBy("movie_id").agg(F.min("actor_id").alias("lead"))
+    to_leads = graph.join_movies(graph.roles, leads).select("actor_id", "lead")
+    followers = roots(to_leads).toDF("actor_id", "component_id")
+    sizes = followers.groupBy("component_id").agg((F.count("*") + 1).alias("component_size"))
     members = (
         graph.roles.select("actor_id")
         .distinct()
-        .join(links.withColumnRenamed("high", "actor_id"), "actor_id", "left")
-        .select("actor_id", F.coalesce("low", "actor_id").alias("node"))
+        .join(followers, "actor_id", "left")
+        .select("actor_id", F.coalesce("component_id", "actor_id").alias("component_id"))
     )
-    return hot.join(members, nodes, "left").select(
-        "actor_id",
-        F.col("node").alias("component_id"),
-        (F.coalesce("above", F.lit(0)) + 1).alias("component_size"),
+    hot = HotKeys.from_counts(sizes, "component_id", "component_size")
+    return hot.join(members, sizes, "left").select(
+        "actor_id", "component_id", F.coalesce("component_size", F.lit(1)).alias("component_size")
     )
 
 
+def roots(pairs: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node it can reach, from two columns of linked nodes.
+
+    Nodes that are their own root are not listed. Links may repeat and have either direction.
+    """
+    scratch = Workspace(pairs.sparkSession, "components")
+    directed = pairs.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    links = scratch.store("links", directed.where("high > low").distinct())
+    while True:
+        nodes = scratch.store("nodes", _describe_nodes(links))
+        if nodes.where("below > 1 OR (below = 1 AND above > 0)").isEmpty():
+            # Every component is a star now, with its smallest node in the middle.
+            return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+        hot = HotKeys.from_counts(nodes.withColumn("all", F.expr("below + above")), "node", "all")
+        links = scratch.store("links", _contract(links, nodes, hot))
+
+
 def _describe_nodes(links: DataFrame) -> DataFrame:
     """Per node: its neighbours ``below`` and ``above`` it by id, and the lowest as ``parent``."""
     ends = F.array(

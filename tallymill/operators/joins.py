@@ -5,41 +5,44 @@ not so when rows are joined to their own aggregate. Salting always works: the fa
 are dealt to several tasks, and its few lookup rows are copied to each of them.
 """
 
-import math
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.binding import column_named
 from tallymill.runtime.session import fits_broadcast, task_count
-from tallymill.runtime.workspace import cached
+from tallymill.runtime.workspace import cached, stored
 
 ROWS_PER_TASK = 100_000
 FAN_OUT_ROWS_PER_TASK = 1_000
-# A key outside this many largest ones holds under a thousandth of the rows. It is joined unsalted.
-MAX_HOT_KEYS = 1_000
 
 JoinColumns = str | Sequence[str]
 
-_SALT = "_salt"
+_SALT = "_hot_key_salt"
 # Salts are hashed to tasks, so a key needs several salts per task to be spread evenly.
 _SALTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a join that have too many rows for one task, and how many salts each gets."""
+    """The keys of a join that have too many rows for one task.
+
+    ``salts`` is a table of all such keys, each with its own number of salts, or None if there
+    are none. Spark broadcasts it if its measured size allows.
+    """
 
     columns: tuple[str, ...]
-    values: tuple[object, ...] = ()
-    salts: int = 1
+    salts: DataFrame | None = None
 
     @classmethod
     def find(cls, facts: DataFrame, on: JoinColumns, rows_per_task: int | None = None) -> "HotKeys":
         """Count the rows of each key and keep the keys with more than ``rows_per_task``."""
-        return cls.from_counts(facts.groupBy(*_names(on)).count(), on, "count", rows_per_task)
+        counts = facts.groupBy(*_names(on)).agg(F.count("*").alias(_SALT))
+        return cls.from_counts(counts, on, _SALT, rows_per_task)
 
     @classmethod
     def for_join(cls, facts: DataFrame, lookup: DataFrame, on: JoinColumns) -> "HotKeys":
@@ -50,15 +53,15 @@ class HotKeys:
     def from_counts(
         cls, counts: DataFrame, on: JoinColumns, count: str, rows_per_task: int | None = None
     ) -> "HotKeys":
-        """Like ``find``, from a table that has each key's row count already."""
+        """Like ``find``, from a table with one row per key that has its row count already."""
         columns, limit = _names(on), rows_per_task or ROWS_PER_TASK
-        large = counts.where(F.col(count) > limit).select(_key(columns), count)
-        hot = large.orderBy(F.desc(count)).take(MAX_HOT_KEYS)
-        if not hot:
+        large = counts.where(F.col(count) > limit)
+        if large.isEmpty():
             return cls(columns)
         most_salts = _SALTS_PER_TASK * task_count(counts.sparkSession)
-        salts = min(math.ceil(hot[0][count] / limit), most_salts)
-        return cls(columns, tuple(value for value, _ in hot), salts)
+        salts = F.least(F.ceil(F.col(count) / limit), F.lit(most_salts)).cast("int")
+        keys = (F.col(name).alias(f"_hot_key_{place}") for place, name in enumerate(columns))
+        return cls(columns, stored(large.select(*keys, salts.alias(_SALT)), "hot-keys"))
 
     def named(self, on: JoinColumns) -> "HotKeys":
         """The same keys in columns of other names."""
@@ -68,31 +71,35 @@ class HotKeys:
         """The result of ``facts.join(lookup, columns, how)``."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a {how} join would return the copies of lookup rows")
-        if not self.values:
+        if self.salts is None:
             return facts.join(lookup, list(self.columns), how)
         return self.deal(facts).join(self.copy(lookup), self.salted_columns, how).drop(_SALT)
 
     def deal(self, facts: DataFrame) -> DataFrame:
         """Give every fact one of its key's salts."""
         # The partition id separates identical rows, yet is the same when a task is retried.
-        salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), self._salt_count())
-        return facts.withColumn(_SALT, salt)
+        hashable = (name for name, kind in facts.dtypes if not re.search("map<|variant", kind))
+        content = F.hash(*map(column_named, hashable), F.spark_partition_id())
+        mixed = self._with_salt_counts(facts.withColumn("_hot_key_hash", content))
+        return mixed.withColumn(_SALT, F.pmod("_hot_key_hash", _SALT)).drop("_hot_key_hash")
 
     def copy(self, lookup: DataFrame) -> DataFrame:
         """Repeat every lookup row for each of its key's salts."""
-        return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
+        each_salt = F.explode(F.sequence(F.lit(0), F.col(_SALT) - 1))
+        return self._with_salt_counts(lookup).withColumn(_SALT, each_salt)
 
     @property
     def salted_columns(self) -> list[str]:
         """The columns on which dealt facts meet copied lookup rows."""
         return [*self.columns, _SALT]
 
-    def _salt_count(self) -> Column:
-        key = _key(self.columns)
-        is_hot = key.isin([value for value in self.values if value is not None])
-        if None in self.values:
-            is_hot |= key.isNull()
-        return F.when(is_hot, self.salts).otherwise(1)
+    def _with_salt_counts(self, rows: DataFrame) -> DataFrame:
+        if self.salts is None:
+            return rows.withColumn(_SALT, F.lit(1))
+        keys = self.salts.columns[:-1]
+        same_key = [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(self.columns, keys, strict=True)]
+        matched = rows.join(self.salts, same_key, "left").drop(*keys)
+        return matched.withColumn(_SALT, F.coalesce(_SALT, F.lit(1)))
 
 
 def balanced_join(
@@ -136,8 +143,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 def _names(on: JoinColumns) -> tuple[str, ...]:
     return (on,) if isinstance(on, str) else tuple(on)
-
-
-def _key(columns: Sequence[str]) -> Column:
-    """One value per key. Should two keys share it, a cold key is merely salted too."""
-    return F.col(columns[0]) if len(columns) == 1 else F.concat_ws("/", *columns)

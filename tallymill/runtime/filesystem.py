@@ -118,11 +118,11 @@ def read_small_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a metadata file, which must not exist yet."""
+def write_small_file(spark: SparkSession, path: str, content: str | bytes) -> None:
+    """Create a small file, which must not exist yet."""
     fs, target = resolve(spark, path)
     stream = fs.create(target, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     finally:
         stream.close()

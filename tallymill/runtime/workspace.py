@@ -36,6 +36,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a table, whose size is known and whose columns can be pruned."""
+    return Workspace(rows.sparkSession, purpose).store("rows", rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that are costly to make for several passes. Lost blocks are recomputed.

@@ -70,6 +70,14 @@ def test_even_identical_rows_of_a_hot_key_are_dealt_out(spark):
     assert max(salts.values()) <= 1_000
 
 
+def test_every_hot_key_is_salted_by_its_own_size(spark):
+    # 1,500 keys of 10 rows, one of 30 and one of 5.
+    key = F.expr("CASE WHEN id < 15000 THEN id % 1500 WHEN id < 15030 THEN -1 ELSE -2 END")
+    facts = spark.range(15_035).select(key.alias("key"))
+    copies = HotKeys.find(facts, "key").copy(facts.distinct()).groupBy("key").count()
+    assert_rows(copies, [(-2, 1), (-1, 6), *((key, 2) for key in range(1_500))])
+
+
 def test_null_keys_match_in_a_null_safe_join(table):
     left = table([(None, 1, "a"), ("x", None, "b")], "g string, n int, tag string")
     right = table([(None, 1, 10), ("x", 2, 20)], "g string, n int, value int")
