@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallymill.cli import exports, reports, tables
+from tallymill.jobs.sweep import UnverifiedCopy
 from tallymill.sources.editions import Edition
 
 PREVIEW_ROWS = 20
@@ -26,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     try:
         _show(options.run(options))
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, UnverifiedCopy) as error:
         print(f"tallymill: {error}", file=sys.stderr)
         return 1
     return 0

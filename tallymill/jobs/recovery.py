@@ -36,13 +36,15 @@ def ingest_exports(records: DataFrame, output: str) -> Edition:
 def rotate_key(records: DataFrame, old_key: FernetKey, new_key: FernetKey, output: str) -> Edition:
     """Write the protected ``records`` again with the old key's tokens under the new key.
 
-    They are written as a table and, under ``archive``, as CSV exports. Cells are decrypted only
-    in memory. The edition is published only if the table, read back, holds the same contents as
-    the input and no token of the old key.
+    They are written as a table and, under ``archive``, as CSV exports with the runs that they were
+    read from. Cells are decrypted only in memory. The edition is published only if the table, read
+    back, holds the same contents as the input and no token of the old key.
     """
     if old_key == new_key:
         raise ValueError("the new key must differ from the old one")
-    protected = records.where(has_protected_name()).select("record_id", "file_name", *CELLS)
+    protected = records.where(has_protected_name())
+    if "other_cells" in records.columns and (wide := protected.where("other_cells > 0").first()):
+        raise ValueError(f"{wide.file_name} has cells beyond a user's, which the copy would lose")
     with Edition(records.sparkSession, output) as edition:
         rotated = edition.write("records", rotate_columns(protected, CELLS, old_key, new_key))
         if _digest(protected, old_key, new_key) != _digest(rotated, new_key):

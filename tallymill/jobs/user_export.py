@@ -17,7 +17,8 @@ from tallymill.operators.synthetic import (
     null_budget,
     require_row_count,
 )
-from tallymill.sources.archive import Archive, Run
+from tallymill.sources.archive import Archive
+from tallymill.sources.runs import Run
 
 
 class Protection(StrEnum):

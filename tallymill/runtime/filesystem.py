@@ -1,5 +1,6 @@
 """Folder and small-file operations on any storage that Spark can reach."""
 
+import uuid
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -55,6 +56,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(target) and fs.getFileStatus(target).isFile()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    fs, target = resolve(spark, path)
+    return fs.getContentSummary(target).getLength()
+
+
 def require_input(spark: SparkSession, pattern: str) -> None:
     """Raise ``FileNotFoundError`` unless the path or glob pattern matches something."""
     fs, target = resolve(spark, pattern)
@@ -99,13 +106,20 @@ def publish(spark: SparkSession, staged: str, destination: str) -> None:
 
 
 def copy_file(spark: SparkSession, source: str, destination: str) -> None:
-    """Write the content of one file to another, which is created if need be."""
+    """Give a file the content of another in one step, by writing beside it and renaming."""
     source_fs, source_path = resolve(spark, source)
-    target_fs, target_path = resolve(spark, destination)
-    io_utils = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils")
-    io_utils.copyBytes(
-        source_fs.open(source_path), target_fs.create(target_path, True), target_fs.getConf(), True
-    )
+    fs, target = resolve(spark, qualify(spark, destination))
+    if fs.exists(target) and not is_file(spark, destination):
+        raise IsADirectoryError(destination)
+    _, draft = resolve(spark, join(target.getParent().toString(), f".draft-{uuid.uuid4().hex}"))
+    hadoop = spark._jvm.org.apache.hadoop
+    hadoop.io.IOUtils.copyBytes(source_fs.open(source_path), fs.create(draft), fs.getConf(), True)
+    # A plain rename replaces a file on local disks. HDFS has to be asked to.
+    if not fs.rename(draft, target):
+        rename = getattr(hadoop.fs, "Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(draft, target, options)
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:

@@ -38,7 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a table, whose size is known and whose columns can be pruned."""
-    return Workspace(rows.sparkSession, purpose).store("rows", rows)
+    return Workspace(rows.sparkSession, purpose).store_new(rows)
 
 
 @contextmanager
@@ -95,6 +95,10 @@ class Workspace:
         self._tables[name] = folder
         return self.spark.read.schema(rows.schema).parquet(filesystem.literal_path(folder))
 
+    def store_new(self, rows: DataFrame) -> DataFrame:
+        """``store`` a table that no later one replaces."""
+        return self.store(uuid.uuid4().hex, rows)
+
     def discard(self, path: str) -> None:
         """Remove a file or folder of this workspace."""
         qualified = filesystem.qualify(self.spark, path)

@@ -1,9 +1,11 @@
 """Declared schemas of the input files, as column names with their Spark types."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 Schema = Mapping[str, str]
 
@@ -86,6 +88,13 @@ def one_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1)
 
 
+def local_rows(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> DataFrame:
+    """A short list, such as one of files, as a table that needs no Python workers."""
+    fields = StructType.fromDDL(columns)
+    text = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows])
+    return one_row(spark).select(F.inline(F.from_json(F.lit(text), ArrayType(fields))))
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table that the optimiser can recognise as empty."""
     columns = [F.lit(None).cast(kind).alias(name) for name, kind in schema.items()]

@@ -12,20 +12,18 @@ import re
 import uuid
 from collections.abc import Collection, Iterable, Sequence
 from datetime import UTC, date, datetime
-from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.binding import constant
-from tallymill.functions.export_names import CSV_SUFFIX, export_name, is_header
-from tallymill.functions.text import percent_decode
+from tallymill.functions.export_names import CSV_SUFFIX, export_name
 from tallymill.operators.ranking import number_rows
 from tallymill.runtime import filesystem
 from tallymill.runtime.workspace import Workspace, shared_folder
-from tallymill.schemas import EXPORT_RECORDS, USER_CELLS, ddl, no_rows, one_row
-from tallymill.sources.csv_files import READ_OPTIONS, write_csv, write_csv_folders
+from tallymill.schemas import EXPORT_RECORDS, USER_CELLS, local_rows
+from tallymill.sources.csv_files import write_csv, write_csv_folders
+from tallymill.sources.runs import CONTINUED, Run, RunFiles, ensure_header, user_cells
 
 # Ends the name of the folder that takes further runs of an export that is a single file.
 _FURTHER_RUNS = ".runs"
@@ -34,36 +32,8 @@ _FURTHER_RUNS = ".runs"
 _UNSAFE_IN_FOLDER_NAME = re.compile(r"\A[._]|[%:/\\\x00-\x1f]|\.(?=runs\Z)")
 
 
-class Run(NamedTuple):
-    """One append to an export. It never changes once it is in the archive."""
-
-    export: str
-    name: str
-    path: str
-
-
-def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The data records of export files, with each one's ``path``.
-
-    Headers are dropped wherever they stand, and empty cells are null.
-    """
-    if not paths:
-        return no_rows(spark, {"path": "string", **USER_CELLS})
-    records = (
-        spark.read.options(**READ_OPTIONS)
-        .options(header="false", nullValue="", lineSep="\n", recursiveFileLookup="true")
-        .csv([filesystem.literal_path(path) for path in paths], ddl(USER_CELLS))
-    )
-    # Left to detect CRLF line ends, the parser would also rewrite CRLF inside cells. So records
-    # end at LF, and the CR that other tools put before it is dropped here.
-    last = records.columns[-1]
-    without_return = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
-    written_by_spark = F.col("_metadata.file_name").startswith("part-")
-    return (
-        records.withColumn(last, F.when(written_by_spark, F.col(last)).otherwise(without_return))
-        .select(F.col("_metadata.file_path").alias("path"), *USER_CELLS)
-        .where(~is_header())
-    )
+class EmptyRun(ValueError):
+    """There are no rows to append."""
 
 
 class Archive:
@@ -80,11 +50,10 @@ class Archive:
 
     def manifest(self) -> DataFrame:
         """``export_names`` as a table with the column ``file_name``."""
-        names = constant(self.export_names(), "array<string>")
-        return one_row(self.spark).select(F.explode(names).alias("file_name"))
+        return local_rows(self.spark, [[name] for name in self.export_names()], "file_name string")
 
     def runs(self, exports: Iterable[str] | None = None) -> list[Run]:
-        """The runs of the named exports, or of all."""
+        """The runs of the named exports, or of all, in the order of exports and of writing."""
         wanted = None if exports is None else set(exports)
         runs = []
         for entry in self._entries():
@@ -93,7 +62,7 @@ class Archive:
                 continue
             parts = filesystem.list_folder(self.spark, entry.path) if entry.is_folder else [entry]
             runs += [Run(export, part.name, part.path) for part in parts]
-        return runs
+        return sorted(runs, key=lambda run: run.export)
 
     def empty_folders(self, exports: Collection[str]) -> list[str]:
         """The folders of these exports that hold nothing."""
@@ -101,42 +70,69 @@ class Archive:
         return [folder for folder in folders if filesystem.is_empty_folder(self.spark, folder)]
 
     def read(self, runs: Sequence[Run] | None = None) -> DataFrame:
-        """The data records of some or all runs: ``file_name``, ``run``, ``path`` and the cells."""
-        runs = self.runs() if runs is None else runs
-        records = read_records(self.spark, [run.path for run in runs])
-        depth = len([step for step in self.root.split("/") if step])
-        steps = F.array_remove(F.split("path", "/"), "")
-        folder = percent_decode(steps[depth])
-        export = percent_decode(F.regexp_replace(folder, rf"{re.escape(_FURTHER_RUNS)}\z", ""))
-        return records.select(
-            export.alias("file_name"),
-            F.coalesce(percent_decode(F.get(steps, depth + 1)), folder).alias("run"),
-            "path",
-            *USER_CELLS,
-        )
+        """The data records of some or all runs: ``file_name``, ``run`` and the user's cells.
+
+        Cells are found by the names in each file's header; empty and missing ones are null.
+        """
+        files = RunFiles(Workspace(self.spark, "exports"), self.runs() if runs is None else runs)
+        return files.readable().records().select("file_name", "run", *user_cells())
 
     def records(self) -> DataFrame:
-        """All data records with a ``record_id`` that ascends in the order of their writing."""
-        placed = self.read().withColumn("place_in_file", F.monotonically_increasing_id())
-        return number_rows(placed, ["path", "place_in_file"], "record_id").select(*EXPORT_RECORDS)
+        """All records with a ``record_id`` that ascends in the order of their writing.
+
+        The header that starts each run is one of them, but not its repeats atop a run's further
+        files. ``run`` says where a record is stored, and ``other_cells`` how many of its cells are
+        none of a user's.
+        """
+        with Workspace(self.spark, "exports") as scratch:
+            files = RunFiles(scratch, self.runs(), later_headers=True).readable()
+            shown = F.size(F.filter("places", lambda place: place < F.size("cells")))
+            order = ["file_no", "block", "place"]
+            records = (
+                files.records()
+                .unionByName(files.opening_headers(), allowMissingColumns=True)
+                .withColumn("other_cells", F.size("cells") - shown)
+                .select(*order, "file_name", "run", "other_cells", *user_cells())
+            )
+            numbered = number_rows(records, order, "record_id")
+        return numbered.select(*EXPORT_RECORDS, "run", "other_cells")
 
     def append(self, users: DataFrame, day: date, protected: bool) -> Run:
         """Add a run to the day's plain or protected export. A run without rows is refused."""
-        if users.isEmpty():
-            raise ValueError("a run needs at least one row")
+        written = Observation()
         with self.staging() as staging:
-            folder = write_csv(users.select(*USER_CELLS), staging.path("run"))
-            export = export_name(day, protected, self.suffix)
-            return self.add_run(folder, export, _new_run_name())
+            counted = users.select(*USER_CELLS).observe(written, F.count("*").alias("rows"))
+            folder = write_csv(counted, staging.path("run"))
+            if not written.get["rows"]:
+                raise EmptyRun("a run needs at least one row")
+            return self.add_run(folder, export_name(day, protected, self.suffix), _new_run_name())
 
     def restore(self, records: DataFrame) -> None:
-        """Write a table of records back as files, adding one run per ``file_name``."""
+        """Write a table of records back as files from which ``records`` reads the same again.
+
+        Each ``file_name`` gets the runs that a column ``run`` names, or else one new run.
+        """
+        if "run" not in records.columns:
+            records = records.withColumn("run", F.lit(_new_run_name()))
+        is_header = F.array(*USER_CELLS) == F.lit(list(USER_CELLS))
+        header_id = F.min(F.when(is_header, F.col("record_id")))
+        # Every file gets a header from the writer, which then stands for the run's own.
+        opens = (header_id == F.min("record_id")) & ~F.col("run").endswith(CONTINUED)
+        opening = F.when(opens, header_id)
+        runs = records.groupBy("file_name", "run").agg(opening).collect()
+        columns = "run_no int, file_name string, run string, opening bigint"
+        numbers = local_rows(self.spark, [(no, *run) for no, run in enumerate(runs)], columns)
+        rest = records.join(F.broadcast(numbers), ["file_name", "run"])
+        in_order = rest.where("NOT record_id <=> opening").orderBy("run_no", "record_id")
+
         filesystem.make_folder(self.spark, self.root)
         with self.staging() as staging:
-            in_order = records.orderBy("file_name", "record_id").select("file_name", *USER_CELLS)
-            folders = write_csv_folders(in_order, "file_name", staging.path("runs"))
-            for export, folder in folders.items():
-                self.add_run(folder, export, _new_run_name())
+            write_csv_folders(in_order.select("run_no", *USER_CELLS), "run_no", staging.path("runs"))
+            for number, (export, name, opening_id) in enumerate(runs):
+                folder = ensure_header(self.spark, staging.path("runs", f"run_no={number}"))
+                if opening_id is None:
+                    name = name.removesuffix(CONTINUED) + CONTINUED
+                self.add_run(folder, export, name)
 
     def add_run(self, staged: str, export: str, name: str) -> Run:
         """Move a finished folder of CSV files from ``staging`` into an export."""

@@ -1,16 +1,21 @@
-"""CSV files with a header, in the dialect of RFC 4180: quotes are doubled, nothing is trimmed."""
+"""CSV files with a header, in the dialect of RFC 4180: quotes are doubled, nothing is trimmed.
+
+Cells may hold line breaks, so by default one task reads a whole file. A caller who declares the
+records to be ``single_line`` has every file split among many tasks. A cell that holds a line break
+nevertheless then fails the job.
+"""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.csv_text import ends_inside_quotes
 from tallymill.operators.inference import apply_inferred_types
 from tallymill.runtime import filesystem
 from tallymill.schemas import HEADER_ALIASES, Schema, ddl, quoted
 
-# Cells may hold line breaks, so one task reads a whole file; this keeps the files we write short.
+# Keeps the files that we write short enough for one task.
 RECORDS_PER_FILE = 1_000_000
 ISO_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 ISO_TIME_IN_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
@@ -35,6 +40,14 @@ READ_OPTIONS = {
     # empty field stays the empty string.
     "nullValue": "\ufdd0\ufdd1",
 }
+# With noncharacters for all marks, Spark handles headers but passes lines through unchanged.
+_WHOLE_LINES = {
+    "sep": "\ufdd2",
+    "quote": "\ufdd3",
+    "escape": "\ufdd3",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(rows: DataFrame, folder: str, time_format: str = ISO_TIME) -> str:
@@ -43,38 +56,61 @@ def write_csv(rows: DataFrame, folder: str, time_format: str = ISO_TIME) -> str:
     return folder
 
 
-def write_csv_folders(rows: DataFrame, by: str, parent: str) -> dict[str, str]:
-    """Write one folder per value of the text column ``by``; return each value's folder."""
+def write_csv_folders(rows: DataFrame, by: str, parent: str) -> None:
+    """Write one folder ``<parent>/<by>=<value>`` per value of a column."""
     rows.write.options(**WRITE_OPTIONS).partitionBy(by).csv(parent)
-    entries = filesystem.list_folder(rows.sparkSession, parent)
-    return {unquote(entry.name.removeprefix(f"{by}=")): entry.path for entry in entries}
 
 
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
+def add_csv_lines(rows: DataFrame, header: str | None, parent: str) -> None:
+    """Add files of ``header`` and the last column's lines, in a folder per value of the others."""
+    *by, line = rows.columns
+    writer = rows.toDF(*by, header or line).write.options(**_WHOLE_LINES, header=bool(header))
+    writer.partitionBy(*by).csv(parent, mode="append")
+
+
+def read_cells(spark: SparkSession, path: str, single_line: bool = False) -> DataFrame:
     """Every cell as text, under the names in the header. All files must share that header."""
-    filesystem.require_input(spark, path)
-    return spark.read.options(**READ_OPTIONS, enforceSchema="false").csv(path)
+    return _read(spark, path, dict.fromkeys(_header(spark, path), "string"), single_line)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, path: str, schema: Schema | None = None, single_line: bool = False
+) -> DataFrame:
     """Read CSV files as a typed table.
 
     With a schema, columns are found by their header names and others are ignored. A missing
     column raises at once, and a cell of the wrong type fails the job instead of becoming null.
     Without a schema, each column's type is inferred from all its cells in one extra pass.
     """
-    cells = read_cells(spark, path)
     if schema is None:
-        return apply_inferred_types(cells)
-    headers = _match_headers(schema, cells.columns, path)
-    file_schema = dict.fromkeys(cells.columns, "string")
+        return apply_inferred_types(read_cells(spark, path, single_line))
+    file_schema = dict.fromkeys(_header(spark, path), "string")
+    headers = _match_headers(schema, list(file_schema), path)
     file_schema.update({headers[name]: kind for name, kind in schema.items() if kind != "double"})
-    reader = spark.read.options(**READ_OPTIONS, enforceSchema="false").schema(ddl(file_schema))
-    table = reader.csv(path).select(*(F.col(quoted(headers[name])).alias(name) for name in schema))
+    columns = (F.col(quoted(headers[name])).alias(name) for name in schema)
+    table = _read(spark, path, file_schema, single_line).select(*columns)
     doubles = [name for name, kind in schema.items() if kind == "double"]
     return table.withColumns({name: _to_double(name) for name in doubles})
 
 
+def _header(spark: SparkSession, path: str) -> list[str]:
+    filesystem.require_input(spark, path)
+    return spark.read.options(**READ_OPTIONS).csv(path).columns
+
+
+def _read(spark: SparkSession, path: str, schema: Schema, single_line: bool) -> DataFrame:
+    reader = spark.read.options(header="true", enforceSchema="false", mode="FAILFAST")
+    if not schema:
+        return no_rows(spark, schema)
+    if not single_line:
+        return reader.options(**READ_OPTIONS).csv(path, ddl(schema))
+    lines, line = reader.options(**_WHOLE_LINES).csv(path).toDF("line"), F.col("line")
+    complaint = F.raise_error(f"a cell in {path} holds a line break, so it is not single_line")
+    checked = F.when(ends_inside_quotes(line), complaint).otherwise(line)
+    # Filters are not pushed through a generator, so each line is parsed only once.
+    return lines.select(F.inline(F.array(F.from_csv(checked, ddl(schema), READ_OPTIONS))))
+
+
 def _to_double(name: str) -> Column:
     """A cast takes 'nan' and 'inf' as other tools write them; Spark's CSV parser does not."""
     cell = F.col(quoted(name))

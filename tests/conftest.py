@@ -7,7 +7,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -62,6 +63,39 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Read even small files with many tasks."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.fixture
+def losses(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """Drop all shuffle output and cached blocks after every write and checkpoint."""
+    context, count = spark.sparkContext._jsc, []
+
+    def lose_executors():
+        environment = context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in list(context.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached_id, True)
+        count.append(1)
+
+    def followed_by_loss(step):
+        def run(*arguments, **options):
+            result = step(*arguments, **options)
+            lose_executors()
+            return result
+
+        return run
+
+    monkeypatch.setattr(ClassicFrame, "checkpoint", followed_by_loss(ClassicFrame.checkpoint))
+    monkeypatch.setattr(DataFrameWriter, "parquet", followed_by_loss(DataFrameWriter.parquet))
+    return count
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data sets."""

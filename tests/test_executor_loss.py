@@ -1,8 +1,6 @@
 """Queries give the same rows when everything that executors hold is lost between their steps."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
-from pyspark.sql.classic.dataframe import DataFrame
 
 from tallymill.graph.cast_graph import CastGraph
 from tallymill.plans import books, costars, sales
@@ -13,31 +11,6 @@ from tests.comparison import assert_matches_sql, assert_rows, rows_of
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-@pytest.fixture
-def losses(spark, monkeypatch):
-    """Drop all shuffle output and cached blocks after every write and checkpoint."""
-    context, count = spark.sparkContext._jsc, []
-
-    def lose_executors():
-        environment = context.sc().env()
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for cached_id in list(context.getPersistentRDDs()):
-            environment.blockManager().master().removeRdd(cached_id, True)
-        count.append(1)
-
-    def followed_by_loss(step):
-        def run(*arguments, **options):
-            result = step(*arguments, **options)
-            lose_executors()
-            return result
-
-        return run
-
-    monkeypatch.setattr(DataFrame, "checkpoint", followed_by_loss(DataFrame.checkpoint))
-    monkeypatch.setattr(DataFrameWriter, "parquet", followed_by_loss(DataFrameWriter.parquet))
-    return count
-
-
 @pytest.mark.parametrize(
     ("query", "sql"),
     [

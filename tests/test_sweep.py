@@ -1,19 +1,25 @@
 """The archive and its sweep. All users and keys are made up for the tests."""
 
 import csv
+import gzip
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tallymill.functions.fernet import FernetKey
-from tallymill.jobs.sweep import UnverifiedCopy, encrypt_exports
-from tallymill.operators.exports import CELLS
+from tallymill.jobs.recovery import rotate_key
+from tallymill.jobs.sweep import IncompleteSweep, Sweep, UnverifiedCopy, encrypt_exports
+from tallymill.operators.exports import CELLS, control_row_check, run_quality
 from tallymill.operators.protection import decrypt_columns
+from tallymill.plans import archive as archive_queries
+from tallymill.plans import lookups
 from tallymill.plans.archive import FIND_UNPROTECTED_EXPORTS_SQL, export_sweep
+from tallymill.plans.settings import SAMPLE_KEY
 from tallymill.runtime.workspace import Workspace
-from tallymill.schemas import USER_CELLS
+from tallymill.schemas import USER_CELLS, ddl
 from tallymill.sources.archive import Archive
+from tallymill.sources.tables import read_table
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.failures import stopped_before_publishing
 
@@ -57,12 +63,40 @@ def swept_users(archive):
     return decrypt_columns(archive.read(copies), CELLS, KEY).select(*CELLS)
 
 
+def write_export(archive, rows, name="2024-03-01-dev.csv"):
+    """Append to a single file, as other tools do."""
+    with open(local(archive.root) / name, "a", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows(rows)
+
+
+@pytest.fixture
+def opened(table):
+    """The rows of a copy's files as another tool reads them, with tokens decrypted."""
+
+    def read(copy):
+        parts = sorted(local(copy.path).rglob("part-*"))
+        rows = [row for part in parts for row in csv.reader(part.read_text().splitlines())]
+        cells = table([(cell, cell) for row in rows for cell in row], "cell string, text string")
+        texts = dict(rows_of(decrypt_columns(cells, ["text"], KEY).dropna()))
+        return [[f"<{texts[cell]}>" if cell in texts else cell for cell in row] for row in rows]
+
+    return read
+
+
 def test_runs_are_appended_with_a_header_and_doubled_quotes(archive, append):
     run = append(TODAY, 1)
     append(TODAY, 2)
     texts = [part.read_bytes().decode() for part in local(run.path).glob("part-*")]
     assert f'{HEADER}\n1,"Ann ""A"", \\","","two\r\nlines", 30 ,None,2024-01-01\n' in texts
-    assert rows_of(archive.records().select("record_id", "id")) == [(1, "1"), (2, "2")]
+    ids = ["id", "1", "id", "2"]
+    assert rows_of(archive.records().select("record_id", "id")) == list(enumerate(ids, start=1))
+
+
+def test_a_run_is_computed_once(spark, archive):
+    evaluations = spark.sparkContext.accumulator(0)
+    users = spark.sparkContext.parallelize([user(1)], 1).map(lambda row: evaluations.add(1) or row)
+    archive.append(spark.createDataFrame(users, ddl(USER_CELLS)), TODAY, protected=False)
+    assert evaluations.value == 1
 
 
 def test_a_run_without_rows_is_refused(archive, append):
@@ -91,7 +125,8 @@ def test_only_due_exports_are_touched_and_only_once(archive, append, workspace):
     assert_rows(swept_users(archive), [user(4), user(4), user(5)])
     after = snapshot(archive)
     assert untouched.items() <= after.items()
-    assert all(part.read_text().startswith(HEADER) for part in local(swept.copy.path).glob("p*"))
+    parts = local(swept.copy.path).rglob("part-*")
+    assert {part.read_text().splitlines()[0] for part in parts} == {HEADER}
 
     assert encrypt_exports(archive, KEY, TODAY, remove=workspace.discard) == []
     assert snapshot(archive) == after
@@ -144,11 +179,11 @@ def test_hidden_files_keep_an_export_folder_from_being_removed(archive, append,
 
 @pytest.mark.parametrize("fault", ["lost row", "other key"])
 def test_an_unverified_source_is_never_removed(archive, append, workspace, fault):
-    append(TODAY, 1, 1)
+    append(TODAY, 1, 2)
     first_key = FernetKey.generate() if fault == "other key" else KEY
     (swept,) = encrypt_exports(archive, first_key, TODAY)
     if fault == "lost row":
-        workspace.discard(str(max(local(swept.copy.path).glob("part-*"))))
+        workspace.discard(str(min(local(swept.copy.path).rglob("part-*"))))
     before = snapshot(archive)
     with pytest.raises(UnverifiedCopy, match="2024-03-11-dev.csv"):
         encrypt_exports(archive, KEY, TODAY, remove=workspace.discard)
@@ -167,6 +202,132 @@ def test_single_file_exports_of_other_tools_are_swept(archive, workspace):
     assert_rows(swept_users(archive), [*users, users[0]])
 
 
+def test_a_copy_keeps_the_header_order_and_widths_of_its_source(archive, workspace, opened):
+    reordered = ["id", "email", "name", "city", "salary", "age", "registration_date"]
+    write_export(archive, [reordered, ["1", "a@b.example", "Ann", "", "9", "30", "x", "more"], ["2"]])
+    narrow = [["email", "note"], ["c@d.example", 'two\n"lines"'], [], ["email", "note"], ["e", ""]]
+    write_export(archive, narrow, "2024-03-03-dev.csv")
+    write_export(archive, [["3", "no header"]], "2024-03-05-dev.csv")
+    first, second, third = encrypt_exports(archive, KEY, TODAY, remove=workspace.discard)
+    wide = ["<1>", "<a@b.example>", "<Ann>", "<>", "<9>", "<30>", "<x>", "<more>"]
+    assert opened(first.copy) == [reordered, wide, ["<2>"]]
+    middle = ["<c@d.example>", '<two\n"lines">']
+    assert opened(second.copy) == [narrow[0], middle, narrow[0], ["<e>", "<>"]]
+    assert opened(third.copy) == [["<3>", "<no header>"]]
+    ann = swept_users(archive).where("id = '1'").select("name", "age")
+    assert rows_of(ann) == [("Ann", "30")]
+
+
+def test_a_copy_under_another_header_does_not_verify(archive, append, workspace):
+    append(TODAY, 1)
+    (swept,) = encrypt_exports(archive, KEY, TODAY)
+    (part,) = local(swept.copy.path).rglob("part-*")
+    part.with_name("part-1.csv").write_text(part.read_text().replace("name,email", "email,name"))
+    workspace.discard(str(part))
+    with pytest.raises(UnverifiedCopy):
+        encrypt_exports(archive, KEY, TODAY, remove=workspace.discard)
+    assert "2024-03-11-dev.csv" in archive.export_names()
+
+
+def test_a_file_that_grows_or_comes_again_is_protected_exactly_once(archive, workspace):
+    runs = [[user(1), user(2)], [user(1), user(3)], [user(1)], [user(1), user(4)]]
+    for number, users in enumerate(runs):
+        write_export(archive, [CELLS, *users])
+        encrypt_exports(archive, KEY, TODAY, remove=workspace.discard if number >= 2 else None)
+    assert archive.export_names() == ["2024-03-01-dev_safe.csv"]
+    ids = rows_of(decrypt_columns(archive.records(), ["id"], KEY).select("id"))
+    assert [number for (number,) in ids] == [None, *"12", None, *"13", None, "1", None, *"14"]
+
+
+def test_a_file_that_grows_during_the_sweep_is_kept(archive, workspace, monkeypatch):
+    write_export(archive, [CELLS, user(1)])
+    publish = Sweep.publish
+
+    def publish_and_grow(sweep, staged):
+        swept = publish(sweep, staged)
+        write_export(archive, [user(2)])
+        return swept
+
+    monkeypatch.setattr(Sweep, "publish", publish_and_grow)
+    with pytest.raises(IncompleteSweep, match="changed during the sweep"):
+        encrypt_exports(archive, KEY, TODAY, remove=workspace.discard)
+    assert "2024-03-01-dev.csv" in archive.export_names()
+
+
+def test_unreadable_exports_are_kept_and_reported_while_others_are_finished(archive, workspace):
+    # These files are corrupted on purpose.
+    unreadable = {
+        "2024-03-03-dev.csv": b'id,name\n1,"never closed\n2,Bo\n',
+        "2024-03-05-dev.csv": "id,name\n1,Юрий\n".encode("cp1251"),
+        "2024-03-07-dev.csv": b'id,name\n1,"closed"early\n',
+        "2024-03-09-dev.csv.gz": gzip.compress(b"id,name\n1,Bo\n")[:-9],
+    }
+    for name, content in unreadable.items():
+        (local(archive.root) / name).write_bytes(content)
+    write_export(archive, [CELLS, user(1)])
+    with pytest.raises(IncompleteSweep) as outcome:
+        encrypt_exports(archive, KEY, TODAY, remove=workspace.discard)
+    assert {run.export for run in outcome.value.faults} == unreadable.keys()
+    assert [run.source.export for run in outcome.value.swept] == ["2024-03-01-dev.csv"]
+    assert archive.export_names() == ["2024-03-01-dev_safe.csv", *unreadable]
+    assert_rows(swept_users(archive), [user(1)])
+
+
+@pytest.mark.usefixtures("small_splits")
+def test_one_file_with_cells_across_splits_is_swept_by_many_tasks_in_order(archive, workspace):
+    users = [(*user(number)[:-1], '\n\n"' * (number % 7 * 90) + "end") for number in range(40)]
+    write_export(archive, [CELLS, *users[:9], CELLS, *users[9:]])
+    (swept,) = encrypt_exports(archive, KEY, TODAY, remove=workspace.discard)
+    assert len(list(local(swept.copy.path).rglob("part-*"))) > 10
+    found = rows_of(decrypt_columns(archive.records(), CELLS, KEY).select(*CELLS))
+    assert found == [(None,) * 7, *users[:9], (None,) * 7, *users[9:]]
+
+
+def test_an_abandoned_sweep_leaves_a_copy_unfinished_and_the_next_completes_it(archive, workspace):
+    for day in (1, 3, 5):
+        write_export(archive, [CELLS, *map(user, range(5))], f"2024-07-0{day}-dev.csv")
+    archive_queries._abandon_sweep(archive)
+
+    def copied_rows():
+        copies = archive.read().where("run LIKE 'swept-%'")
+        return [count for _, count in sorted(rows_of(copies.groupBy("file_name").count()))]
+
+    assert copied_rows() == [5, 2]
+    encrypt_exports(archive, SAMPLE_KEY, date(2024, 7, 31), remove=workspace.discard)
+    assert copied_rows() == [5, 5, 5] and len(archive.export_names()) == 3
+
+
+def test_the_run_audits_read_the_same_from_files_as_from_the_table(spark, archive, medium_dir):
+    records = read_table(spark, medium_dir, "user_exports")
+    codebook = lookups.codebook(spark, medium_dir)
+    for row in records.orderBy("record_id").collect():
+        write_export(archive, [[row[cell] for cell in CELLS]], row.file_name)
+
+    def verdicts(source):
+        checked = control_row_check(source, codebook, SAMPLE_KEY)
+        return rows_of(checked.orderBy("file_name", "record_id").drop("record_id"))
+
+    from_files = archive.records()
+    assert verdicts(from_files) == verdicts(records)
+    assert_rows(run_quality(from_files), rows_of(run_quality(records.replace("", None))))
+
+
+def test_a_rotated_archive_keeps_its_runs(spark, archive, tmp_path):
+    for number in (1, 2):
+        write_export(archive, [CELLS, user(number)])
+        encrypt_exports(archive, KEY, TODAY)
+    edition = rotate_key(archive.records(), KEY, SAMPLE_KEY, str(tmp_path / "rotated"))
+
+    def contents(source, key):
+        protected = source.records().where("file_name LIKE '%safe%'").drop("record_id")
+        return rows_of(decrypt_columns(protected, CELLS, key))
+
+    assert contents(Archive(spark, edition.path("archive")), SAMPLE_KEY) == contents(archive, KEY)
+    write_export(archive, [["id", "note"], ["1", "2"]], "2024-03-02-dev_safe.csv")
+    with pytest.raises(ValueError, match="would lose"):
+        rotate_key(archive.records(), KEY, SAMPLE_KEY, str(tmp_path / "rotated"))
+
+
 def test_a_whole_archive_round_trips(spark, odd_dir):
     cells = ", ".join(f"coalesce({cell}, '')" for cell in CELLS)
     _, expected = run_sql(
