@@ -2,6 +2,7 @@
 
 import json
 from argparse import Namespace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -21,8 +22,9 @@ from tallymill.functions.fernet import FernetKey
 from tallymill.functions.masking import Codebook
 from tallymill.functions.romanisation import RUSSIAN
 from tallymill.jobs import merges, recovery, user_export
-from tallymill.jobs.sweep import encrypt_exports
+from tallymill.jobs.sweep import IncompleteSweep, SweptRun, encrypt_exports
 from tallymill.jobs.user_export import Protection
+from tallymill.operators.dictionary import Dictionary
 from tallymill.operators.exports import SWEEP_DAYS, protection_audit
 from tallymill.operators.synthetic import UserVocabulary
 from tallymill.runtime.session import build_session
@@ -67,9 +69,10 @@ def export_users(args: Namespace) -> str:
     """Append fake users to the day's export."""
     spark = build_session()
     names, cities = dictionary_scan(spark, args.names), dictionary_scan(spark, args.cities)
+    domains = Dictionary.from_values(spark, args.domains)
     run = user_export.export_users(
         Archive(spark, args.archive),
-        UserVocabulary(names, cities, args.domains, args.romanisation),
+        UserVocabulary(names, cities, domains, args.romanisation),
         args.rows,
         args.date,
         args.seed,
@@ -92,8 +95,11 @@ def export_users(args: Namespace) -> str:
 def sweep(args: Namespace) -> str:
     """Encrypt recent plain exports, and print the plain runs that are now safe to delete."""
     archive = Archive(build_session(), args.archive)
-    swept = encrypt_exports(archive, args.key, args.date, args.days, not args.every_day)
-    return "\n".join(run.source.path for run in swept)
+    try:
+        return _sources(encrypt_exports(archive, args.key, args.date, args.days, not args.every_day))
+    except IncompleteSweep as outcome:
+        print(_sources(outcome.swept))
+        raise
 
 
 @COMMANDS.add(_ARCHIVE, option("--codebook", "JSON file of codes", type=CODEBOOK_FILE))
@@ -132,5 +138,9 @@ def merge_users(args: Namespace) -> str:
     return f"The table holds {merges.merge_users(_records(args), args.output).count()} users"
 
 
+def _sources(swept: Sequence[SweptRun]) -> str:
+    return "\n".join(run.source.path for run in swept)
+
+
 def _records(args: Namespace) -> DataFrame:
     return Archive(build_session(), args.archive).records()

@@ -13,7 +13,7 @@ from tallymill.functions.draws import Draws
 from tallymill.functions.text import substitute
 from tallymill.operators.dictionary import Dictionary
 from tallymill.operators.ranking import number_rows
-from tallymill.schemas import one_row
+from tallymill.schemas import USERS, one_row
 
 # Inclusive ranges and value lists of generated users and requests.
 AGES = (18, 95)
@@ -49,7 +49,7 @@ class UserVocabulary:
 
     names: Dictionary
     cities: Dictionary
-    domains: Sequence[str]
+    domains: Dictionary
     romanisation: Mapping[str, str]
 
 
@@ -69,13 +69,14 @@ def derive_emails(
     name: str,
     key: str,
     romanisation: Mapping[str, str],
-    domains: Sequence[str],
+    domains: Dictionary,
     seed: int,
 ) -> DataFrame:
     """Add ``local_part``, the romanised name and the key, and ``email`` with a drawn domain."""
     local_part = F.concat(substitute(F.col(name), romanisation), F.col(key).cast("string"))
-    email = F.concat("local_part", Draws(seed, F.col(key)).choice("domain", domains))
-    return rows.withColumn("local_part", local_part).withColumn("email", email)
+    drawn = dictionary_sample(rows, key, domains, seed, "_domain")
+    email = F.concat("local_part", "_domain")
+    return drawn.withColumn("local_part", local_part).withColumn("email", email).drop("_domain")
 
 
 def generate_users(
@@ -90,26 +91,24 @@ def generate_users(
 
     ``null_draws`` cells other than ids are then blanked, so an e-mail outlives its blanked name.
     """
-    users = _numbers(spark, count)
+    users, columns = _numbers(spark, count), list(USERS)[1:]
+    if count and null_draws:
+        # The draws meet the bare ids, so no generated text is ever shuffled.
+        hits = _draw_cells(spark, null_draws, count, columns, seed).toDF("id", "_drawn")
+        users = users.repartition(_task_count(spark, count), "id").join(hits, "id", "left")
+    else:
+        users = users.withColumn("_drawn", F.lit(0))
     users = dictionary_sample(users, "id", vocabulary.names, seed, "name")
     users = dictionary_sample(users, "id", vocabulary.cities, seed, "city")
     users = derive_emails(users, "name", "id", vocabulary.romanisation, vocabulary.domains, seed)
     draws = Draws(seed, F.col("id"))
-    registered = F.date_sub(F.lit(as_of), draws.between("registered", *DAYS_SINCE_REGISTRATION))
-    users = users.select(
-        "id",
-        "name",
-        "email",
-        "city",
-        draws.between("age", *AGES).alias("age"),
-        draws.between("salary", *SALARIES).alias("salary"),
-        registered.alias("registration_date"),
-    )
-    if not (count and null_draws):
-        return users
-    columns = users.columns[1:]
-    hits = _draw_cells(spark, null_draws, count, columns, seed).withColumnRenamed("_row_no", "id")
-    return _blank_cells(users, "id", hits, columns).drop("blanked")
+    days_ago = draws.between("registered", *DAYS_SINCE_REGISTRATION)
+    numbers = {
+        "age": draws.between("age", *AGES),
+        "salary": draws.between("salary", *SALARIES),
+        "registration_date": F.date_sub(F.lit(as_of), days_ago),
+    }
+    return _blank_cells(users.withColumns(numbers), columns).select(*USERS)
 
 
 def add_control_rows(
@@ -148,7 +147,8 @@ def inject_nulls(
     numbered = number_rows(rows.select(key), [key], "_row_no", start=0)
     count = numbered.count()
     hits = _draw_cells(rows.sparkSession, null_budget(count, rate), max(count, 1), columns, seed)
-    return _blank_cells(rows, key, numbered.join(hits, "_row_no").drop("_row_no"), columns)
+    marked = rows.join(numbered.join(hits, "_row_no"), key, "left")
+    return _blank_cells(marked, columns).select(*rows.columns, "blanked")
 
 
 def generate_web_logs(spark: SparkSession, count: int, as_of: date, seed: int) -> DataFrame:
@@ -183,8 +183,11 @@ def require_row_count(count: int) -> None:
 def _numbers(spark: SparkSession, count: int) -> DataFrame:
     """``spark.range`` in enough partitions that a lost task costs little."""
     require_row_count(count)
-    partitions = max(spark.sparkContext.defaultParallelism, count // _GENERATED_ROWS_PER_TASK)
-    return spark.range(count, numPartitions=partitions)
+    return spark.range(count, numPartitions=_task_count(spark, count))
+
+
+def _task_count(spark: SparkSession, rows: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, rows // _GENERATED_ROWS_PER_TASK)
 
 
 def _draw_cells(
@@ -200,11 +203,11 @@ def _draw_cells(
     )
 
 
-def _blank_cells(rows: DataFrame, key: str, hits: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _blank_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Blank the cells whose bits are set in ``_drawn``, and count them in ``blanked``."""
     drawn = F.coalesce("_drawn", F.lit(0))
     kept = {
         name: F.when(drawn.bitwiseAND(1 << place) == 0, F.col(name))
         for place, name in enumerate(columns)
     }
-    blanked = rows.join(hits, key, "left").withColumns(kept)
-    return blanked.select(*rows.columns, F.bit_count(drawn).alias("blanked"))
+    return rows.withColumns({**kept, "blanked": F.bit_count(drawn)})

@@ -27,11 +27,6 @@ def romanisation(spark: SparkSession, data_dir: str) -> dict[str, str]:
     return read_mapping(read_table(spark, data_dir, LOOKUP_TABLE), "romanisation")
 
 
-def domains(spark: SparkSession, data_dir: str) -> list[str]:
-    """E-mail domains, each with its '@'."""
-    return list(read_mapping(read_table(spark, data_dir, LOOKUP_TABLE), "domains").values())
-
-
 def list_lines(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
     """A list's raw ``line`` values with their ``position``."""
     entries = read_table(spark, data_dir, LOOKUP_TABLE).where(F.col("list_name") == list_name)
@@ -53,8 +48,8 @@ def dictionary_from_files(spark: SparkSession, data_dir: str, list_name: str) ->
 def vocabulary(spark: SparkSession, data_dir: str, from_files: bool = False) -> UserVocabulary:
     """Everything that fake users are made of."""
     load = dictionary_from_files if from_files else dictionary
-    names, cities = map_concurrently(spark, partial(load, spark, data_dir), ["names", "cities"])
-    return UserVocabulary(names, cities, domains(spark, data_dir), romanisation(spark, data_dir))
+    lists = map_concurrently(spark, partial(load, spark, data_dir), ["names", "cities", "domains"])
+    return UserVocabulary(*lists, romanisation(spark, data_dir))
 
 
 def mapping_sql(list_name: str) -> str:

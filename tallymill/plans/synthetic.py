@@ -7,7 +7,6 @@ from tallymill import schemas
 from tallymill.jobs import logs
 from tallymill.jobs.user_export import Protection, export_users
 from tallymill.operators import synthetic
-from tallymill.operators.dictionary import Dictionary
 from tallymill.operators.exports import CELLS, plain_records
 from tallymill.operators.inspection import stack
 from tallymill.operators.protection import decrypt_columns
@@ -27,7 +26,7 @@ def dictionary_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = {
         "names": lookups.dictionary_from_files(spark, data_dir, "names"),
         "cities": lookups.dictionary_from_files(spark, data_dir, "cities"),
-        "domains": Dictionary.from_values(spark, lookups.domains(spark, data_dir)),
+        "domains": lookups.dictionary(spark, data_dir, "domains"),
     }
     return stack({name: one.with_copies() for name, one in lists.items()}, "list_name")
 
@@ -67,7 +66,8 @@ def dictionary_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """An e-mail address for every inserted first name."""
     people = read_table(spark, data_dir, "table_inserts").where("destination = 'first_name'")
-    romanisation, domains = lookups.romanisation(spark, data_dir), lookups.domains(spark, data_dir)
+    romanisation = lookups.romanisation(spark, data_dir)
+    domains = lookups.dictionary(spark, data_dir, "domains")
     emails = synthetic.derive_emails(people, "name", "insert_no", romanisation, domains, SEED)
     return emails.select("insert_no", "local_part", "email")
 

@@ -63,8 +63,8 @@ def plain_export(spark, medium_dir):
 
 @pytest.fixture(scope="module")
 def vocabulary(spark):
-    names, cities = (Dictionary.from_values(spark, v) for v in (["Ян", " Юлия "], ["Омск", "Тула"]))
-    return operators.UserVocabulary(names, cities, ["@a.example", "@b.example"], RUSSIAN)
+    lists = ["Ян", " Юлия "], ["Омск", "Тула"], ["@a.example", "@b.example"]
+    return operators.UserVocabulary(*(Dictionary.from_values(spark, v) for v in lists), RUSSIAN)
 
 
 def test_users_follow_the_rules(users, medium_dir):
@@ -189,6 +189,17 @@ def test_emails_join_romanised_name_number_and_domain(spark, odd_dir):
     assert_drawn_from(domains, lines("domains", odd_dir))
 
 
+def test_twenty_thousand_domains_can_be_drawn_from(spark, table, tmp_path):
+    entries = [("domains", f"{n:05}", f"@{n}.example") for n in range(20_000)]
+    entries += [("names", "0", "Ян"), ("cities", "0", "Омск"), ("romanisation", "Я", "Ya")]
+    lookup = table(entries, "list_name string, entry_key string, entry string")
+    lookup.write.parquet(str(tmp_path / "lookup_entries.parquet"))
+    vocabulary = lookups.vocabulary(spark, str(tmp_path))
+    people = operators.generate_users(spark, 900, vocabulary, AS_OF, 1).collect()
+    assert_uniform([int(re.search(r"@(\d+)", user.email)[1]) for user in people], 0, 19_999)
+    assert synthetic.dictionary_load(spark, str(tmp_path)).count() == 20_002
+
+
 def test_injected_nulls_stay_within_the_limit(spark, medium_dir):
     _, books = run_sql("FROM books ORDER BY book_id", medium_dir)
     result = sorted(rows_of(synthetic.inject_nulls(spark, medium_dir)))
