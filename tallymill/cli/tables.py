@@ -73,10 +73,10 @@ def merge_clients(args: Namespace) -> DataFrame:
     return merges.merge_clients(read_parquet(args.traffic), args.output)
 
 
-@COMMANDS.add(option("--readings", "Parquet table of delivered readings"), OUTPUT)
+@COMMANDS.add(option("--readings", "Parquet table of delivered readings"), _LOAD, OUTPUT)
 def merge_weather(args: Namespace) -> DataFrame:
     """Keep one current reading per station and day."""
-    return merges.merge_weather(read_parquet(args.readings), args.output)
+    return merges.merge_weather(read_parquet(args.readings), args.output, args.load)
 
 
 @COMMANDS.add(("name", {"choices": list(_STREAMS)}), *_LANDING, OUTPUT)
@@ -101,6 +101,13 @@ def show_table(args: Namespace) -> DataFrame:
     return StoredTable.open(build_session(), args.table).read()
 
 
+@COMMANDS.add(_TABLE)
+def compact_table(args: Namespace) -> str:
+    """Fold the loads of a stored table together, so that it is read faster."""
+    StoredTable.open(build_session(), args.table).compact()
+    return f"{args.table} is compact"
+
+
 @COMMANDS.add(_TABLE)
 def unused_folders(args: Namespace) -> str:
     """Print the folders of a stored table that are safe to delete while no job uses it."""

@@ -2,22 +2,25 @@
 
 Each keeps its table in ``<folder>/current``, and rejected rows in ``<folder>/quarantine``. The
 quarantine is committed first, so a run that stops anywhere can simply be started again.
+
+A delivery's ids are scattered over a whole table, so the merges by id only add the delivery's own
+reduced rows. ``StoredTable.compact`` folds these together, at a time that suits the caller.
 """
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Collection
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import schemas
 from tallymill.operators.constraints import SCORES
-from tallymill.operators.exports import current_users, user_versions
-from tallymill.operators.totals import add_up
+from tallymill.operators.exports import LATEST_USERS, user_versions
+from tallymill.operators.totals import Reducer
 from tallymill.operators.traffic import client_totals
 from tallymill.operators.weather import current_readings
 from tallymill.runtime import filesystem
-from tallymill.sources.stored_table import Load, StoredTable
+from tallymill.sources.stored_table import Draft, Load, StoredTable
 
 CURRENT_SCORES = {**SCORES.schema, "last_insert_no": "bigint", "versions": "bigint"}
 CURRENT_USERS = {
@@ -36,25 +39,30 @@ CLIENT_TOTALS = {
     "last_seen": "timestamp_ntz",
 }
 
+_LATEST_SCORES = Reducer(["id"], sums=["versions"], version=["last_insert_no", "name", "score"])
+_SUMMED_CLIENTS = Reducer(
+    ["ip"], ["requests", "not_found", "total_bytes"], earliest=["first_seen"], latest=["last_seen"]
+)
+
 
 def merge_scores(inserts: DataFrame, folder: str, load: Load) -> DataFrame:
     """Apply scores as updates: the valid insert with the highest number wins for each id."""
     spark = inserts.sparkSession
-    table = StoredTable(spark, filesystem.join(folder, "current"), CURRENT_SCORES)
+    table = StoredTable(spark, _current(folder), CURRENT_SCORES, reducer=_LATEST_SCORES)
     quarantine = StoredTable(spark, filesystem.join(folder, "quarantine"), SCORES.quarantine_schema)
     checked = SCORES.inserts_from(inserts).withColumn("outcome", SCORES.rejection())
     quarantine.set_aside(checked.where(F.isnotnull("outcome")), load)
     updates = checked.where(F.isnull("outcome")).select(
         *SCORES.values(), F.col("insert_no").alias("last_insert_no"), F.lit(1).alias("versions")
     )
-    table.merge(updates, _latest_scores, load)
+    table.append(updates, load)
     return table.read()
 
 
 def merge_users(records: DataFrame, folder: str) -> DataFrame:
     """Keep each user's record from the latest plain export. Merging twice changes nothing."""
-    table = StoredTable(records.sparkSession, filesystem.join(folder, "current"), CURRENT_USERS)
-    table.merge(user_versions(records), current_users)
+    table = StoredTable(records.sparkSession, _current(folder), CURRENT_USERS, reducer=LATEST_USERS)
+    table.append(user_versions(records))
     return table.read().drop("record_id")
 
 
@@ -64,56 +72,54 @@ def merge_clients(traffic: DataFrame, folder: str) -> DataFrame:
     The merged days are committed together with the totals. A day that is offered again is not
     read, and a run that stopped before its commit is restarted by offering the same rows.
     """
-    table = StoredTable(traffic.sparkSession, filesystem.join(folder, "current"), CLIENT_TOTALS)
-    fresh, loads = _not_yet_in(table, traffic, _delivery_days(traffic))
-    if loads:
-        table.merge(client_totals(fresh), _add_client_totals, *loads)
+    table = _client_table(traffic, folder)
+    if draft := draft_clients(traffic, folder):
+        table.commit(draft)
     return table.read()
 
 
-def merge_weather(readings: DataFrame, folder: str) -> DataFrame:
-    """Keep the latest reading per station and day, rewriting only the months that change."""
+def draft_clients(traffic: DataFrame, folder: str) -> Draft | None:
+    """The first half of ``merge_clients``: write the totals of new deliveries, if there are any."""
+    table = _client_table(traffic, folder)
+    fresh = traffic.where(delivered_except_on(list(map(date.fromisoformat, table.load_names()))))
+    days = [row.file_date for row in fresh.select("file_date").distinct().collect()]
+    if None in days:
+        raise ValueError("every delivered row needs a file_date")
+    loads = [Load(day.isoformat()) for day in days]
+    return table.draft(client_totals(fresh), (), *loads) if loads else None
+
+
+def merge_weather(readings: DataFrame, folder: str, load: Load) -> DataFrame:
+    """Keep the latest reading per station and day, rewriting only the months that change.
+
+    Every offered reading takes part, since merging one twice changes nothing. ``load`` only keeps a
+    replay from being quarantined again.
+    """
     spark, schema = readings.sparkSession, schemas.delivered(schemas.WEATHER)
-    by_month = F.trunc("obs_date", "month")
-    table = StoredTable(spark, filesystem.join(folder, "current"), schema, by_month)
+    table = StoredTable(spark, _current(folder), schema, F.trunc("obs_date", "month"))
     quarantine = StoredTable(spark, filesystem.join(folder, "quarantine"), schema)
     placed = F.isnotnull("station_id") & F.isnotnull("obs_date")
-    days = _delivery_days(readings)
-
-    fresh, loads = _not_yet_in(quarantine, readings, days)
-    if loads:
-        quarantine.set_aside(fresh.where(~placed), *loads)
-    fresh, loads = _not_yet_in(table, readings, days)
-    if loads:
-        table.merge(fresh.where(placed), current_readings, *loads)
+    quarantine.set_aside(readings.where(~placed), load)
+    table.merge(readings.where(placed), current_readings)
     return table.read()
 
 
-def _delivery_days(rows: DataFrame) -> list[date]:
-    days = [row.file_date for row in rows.select("file_date").distinct().collect()]
-    if None in days:
-        raise ValueError("every delivered row needs a file_date")
-    return sorted(days)
-
-
-def _not_yet_in(
-    table: StoredTable, rows: DataFrame, days: Sequence[date]
-) -> tuple[DataFrame, list[Load]]:
-    """The rows of the days that ``table`` lacks, filtered at the scan, and those days' loads."""
-    merged = table.load_names()
-    missing = [day.isoformat() for day in days if day.isoformat() not in merged]
-    # As SQL text, a backfill of years takes one call to the JVM instead of several per day.
-    listed = ", ".join(f"DATE '{day}'" for day in missing)
-    return rows.where(f"file_date IN ({listed or 'NULL'})"), [Load(day) for day in missing]
+def delivered_except_on(days: Collection[date]) -> Column:
+    """Whether ``file_date`` is none of these days, as ranges that a file scan can skip by."""
+    known, one_day = set(days), timedelta(days=1)
+    firsts = sorted(day for day in known if day - one_day not in known)
+    lasts = sorted(day for day in known if day + one_day not in known)
+    outside = [
+        f"(file_date < DATE '{first}' OR file_date > DATE '{last}')"
+        for first, last in zip(firsts, lasts, strict=True)
+    ]
+    return F.isnull("file_date") | F.expr(" AND ".join(outside) or "true")
 
 
-def _latest_scores(versions: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("last_insert_no", "name", "score"))
-    combined = versions.groupBy("id").agg(
-        latest.alias("latest"), F.sum("versions").alias("versions")
-    )
-    return combined.select("id", "latest.*", "versions")
+def _client_table(traffic: DataFrame, folder: str) -> StoredTable:
+    spark = traffic.sparkSession
+    return StoredTable(spark, _current(folder), CLIENT_TOTALS, reducer=_SUMMED_CLIENTS)
 
 
-def _add_client_totals(totals: DataFrame) -> DataFrame:
-    return add_up(totals, ["ip"], earliest=["first_seen"], latest=["last_seen"])
+def _current(folder: str) -> str:
+    return filesystem.join(folder, "current")

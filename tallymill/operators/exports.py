@@ -16,10 +16,15 @@ from tallymill.functions.parsing import is_digits, matches, parse_date, parse_in
 from tallymill.operators.protection import NULL_TEXT, blank_out, decrypt_columns, unmask_columns
 from tallymill.operators.ranking import running_sums
 from tallymill.operators.synthetic import AGES, CONTROL_ROW, NULL_RATE, SALARIES
+from tallymill.operators.totals import Reducer
 from tallymill.schemas import USER_CELLS
 
 CELLS = list(USER_CELLS)
 SWEEP_DAYS = 60
+# One row per id: the last record of its latest export, with the date of its earliest.
+LATEST_USERS = Reducer(
+    ["id"], earliest=["first_export"], version=["last_export", "record_id", *CELLS[1:]]
+)
 
 
 def plain_records(records: DataFrame) -> DataFrame:
@@ -149,7 +154,7 @@ def type_records(records: DataFrame) -> DataFrame:
 
 
 def user_versions(records: DataFrame) -> DataFrame:
-    """The users of dated plain exports, in the form that ``current_users`` takes and returns."""
+    """The users of dated plain exports, in the form that ``LATEST_USERS`` takes and returns."""
     return (
         records.where(~has_protected_name() & ~_has_control_email())
         .where(matches(F.col("id"), "[0-9]{1,18}"))
@@ -164,16 +169,6 @@ def user_versions(records: DataFrame) -> DataFrame:
     )
 
 
-def current_users(versions: DataFrame) -> DataFrame:
-    """One row per id: the last record of its latest export, with the date of its earliest."""
-    latest = F.max(F.struct("last_export", "record_id", *CELLS[1:]))
-    return (
-        versions.groupBy("id")
-        .agg(latest.alias("latest"), F.min("first_export").alias("first_export"))
-        .select("id", "first_export", "latest.*")
-    )
-
-
 def _with_run_numbers(records: DataFrame, *columns: str) -> DataFrame:
     """Add ``run_no``, the count of headers so far in the file. Only ``columns`` are shuffled."""
     narrow = records.select("file_name", "record_id", is_header().alias("is_header"), *columns)

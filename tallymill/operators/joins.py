@@ -25,6 +25,7 @@ JoinColumns = str | Sequence[str]
 _SALT = "_hot_key_salt"
 # Salts are hashed to tasks, so a key needs several salts per task to be spread evenly.
 _SALTS_PER_TASK = 4
+_FILTER_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -134,6 +135,24 @@ def repeated_joins(facts: DataFrame, hot: HotKeys) -> Iterator[Callable[[DataFra
         yield lambda lookup: arranged.join(hot.copy(lookup), keys).drop(_SALT)
 
 
+def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that equal a row of ``keys`` in its columns, and a few others, without a shuffle.
+
+    The keys, which must have the rows' types, go into a Bloom filter of at most ``_FILTER_WORDS``
+    longs. Beyond some millions of keys it lets more and more rows pass, but it never loses one.
+    """
+    mixed = F.xxhash64(*keys.columns)
+    word = F.pmod(mixed, F.lit(_FILTER_WORDS))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(mixed, by).cast("int"))
+        for by in (40, 46, 52)
+    )
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), is_set, "semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner or left join in which null keys match each other, as they do in ``groupBy``."""
     key = F.struct(*on)

@@ -111,8 +111,8 @@ def match_recoveries(failures: DataFrame, successes: DataFrame) -> DataFrame:
     lane = ["ip", "url", "block"]
     failed = failures.withColumn("block", own_block).select(*lane, "ts")
     offered = successes.withColumn("block", F.explode(served_blocks)).select(*lane, "ts")
-    # Few successes follow a failure; the others need not be sorted.
-    relevant = offered.join(failed.select(*lane).distinct(), lane, "semi")
+    # Few successes follow a failure, and a repeat adds nothing; the others need not be sorted.
+    relevant = offered.distinct().join(failed.select(*lane).distinct(), lane, "semi")
     timeline = (
         failed.withColumn("failed", F.lit(True))
         .unionByName(relevant.withColumn("failed", F.lit(False)))

@@ -1,15 +1,35 @@
 """Combining partial totals, such as a stored table's and a new delivery's."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class Reducer:
+    """Makes one row per key, and can be applied again to its own results in any order.
+
+    The columns of ``version`` come together from the row in which they are greatest.
+    """
+
+    keys: Sequence[str]
+    sums: Sequence[str] = ()
+    earliest: Sequence[str] = ()
+    latest: Sequence[str] = ()
+    version: Sequence[str] = ()
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        ways = {F.sum: self.sums, F.min: self.earliest, F.max: self.latest}
+        combined = [how(name).alias(name) for how, names in ways.items() for name in names]
+        combined += [F.max(F.struct(*self.version))[name].alias(name) for name in self.version]
+        return rows.groupBy(*self.keys).agg(*combined).select(*rows.columns)
+
+
 def add_up(
     totals: DataFrame, keys: Sequence[str], earliest: Sequence[str] = (), latest: Sequence[str] = ()
 ) -> DataFrame:
     """One row per key: the least of ``earliest``, the greatest of ``latest``, and other sums."""
-    combine = {name: F.sum for name in totals.columns if name not in keys}
-    combine.update({**dict.fromkeys(earliest, F.min), **dict.fromkeys(latest, F.max)})
-    return totals.groupBy(*keys).agg(*(how(name).alias(name) for name, how in combine.items()))
+    sums = [name for name in totals.columns if name not in (*keys, *earliest, *latest)]
+    return Reducer(keys, sums, earliest, latest)(totals)

@@ -116,6 +116,8 @@ def traffic_client_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _traffic(spark, data_dir)
     early, _, late = consecutive_parts(requests, "file_date", 3)
     merges.merge_clients(late, folder)
+    # This run stops between its write and its commit, and the next one is its restart.
+    merges.draft_clients(early, folder)
     merges.merge_clients(early, folder)
     return merges.merge_clients(requests, folder)
 

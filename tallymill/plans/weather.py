@@ -12,6 +12,7 @@ from tallymill.plans.settings import LAST_YEAR
 from tallymill.plans.staging import consecutive_parts, stage_csv
 from tallymill.runtime.workspace import Workspace
 from tallymill.schemas import conform
+from tallymill.sources.stored_table import Load
 from tallymill.sources.tables import read_table
 
 _REPORT = {
@@ -100,9 +101,9 @@ def weather_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the daily files in three runs, offer the first ones again, and return the table."""
     folder = Workspace(spark, "weather-merge").root
     deliveries = consecutive_parts(_readings(spark, data_dir), "file_date", 3)
-    for delivery in deliveries:
-        merges.merge_weather(delivery, folder)
-    return merges.merge_weather(deliveries[0], folder)
+    for number in (0, 1, 2, 0):
+        current = merges.merge_weather(deliveries[number], folder, Load(f"delivery-{number}"))
+    return current
 
 
 WEATHER_CORRECTIONS_UPSERT_SQL = """

@@ -15,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.binding import constant
+from tallymill.operators.totals import Reducer
 from tallymill.runtime import filesystem
 from tallymill.runtime.workspace import materialize
 from tallymill.schemas import Schema, conform, ddl, no_rows
@@ -30,36 +32,52 @@ class Load(NamedTuple):
     sequence: int = 0
 
 
+class Draft(NamedTuple):
+    """Rows that are written, by period, but not yet part of their table."""
+
+    folders: dict[str, str]
+    replaced_periods: Collection[str]
+    loads: Collection[Load]
+
+
 @dataclass
 class _Commit:
     number: int = 0
     schema: dict[str, str] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
+    reducer: dict[str, list[str]] | None = None
 
 
 class StoredTable:
     """A table that grows by appends and merges.
 
     ``period`` maps a row to a date, such as the first day of its month. Rows are stored by
-    period, and a merge rewrites only the periods that it touches.
+    period, and a merge rewrites only the periods that it touches. With a ``reducer``, appending is
+    merging and rewrites nothing: loads are stored side by side and combined when they are read.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, period: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        period: Column | None = None,
+        reducer: Reducer | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = dict(schema)
         self._period = period
+        self._reducer = reducer
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
-        """An existing table, for reading."""
+        """An existing table, for reading and compacting."""
         commit = _latest_commit(spark, path)
         if not commit.number:
             raise FileNotFoundError(f"there is no stored table at {path}")
-        return cls(spark, path, commit.schema)
+        return cls(spark, path, commit.schema, reducer=commit.reducer and Reducer(**commit.reducer))
 
     def load_names(self) -> set[str]:
         """The names of all loads in the table."""
@@ -77,8 +95,16 @@ class StoredTable:
         """The periods that ``rows`` belong to. The calendar bounds their number."""
         return sorted(row[0] for row in rows.select(self._period_name()).distinct().collect())
 
+    def in_periods(self, periods: Collection[str]) -> Column:
+        """Whether a row belongs to one of these periods."""
+        return F.array_contains(constant(sorted(periods), "array<string>"), self._period_name())
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The committed rows, or only those of some periods."""
+        return self._reduced(self.read_unreduced(periods))
+
+    def read_unreduced(self, periods: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, but without a shuffle: a key may have a row from each load."""
         folders = [
             filesystem.literal_path(filesystem.join(self.path, folder))
             for period, period_folders in self._head().folders.items()
@@ -116,16 +142,36 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, periods: Collection[str], *loads: Load) -> None:
         """Put rows in the place of whole periods, unless the table holds these loads already."""
-        if self._is_replay(loads):
-            return
-        head = self._head()
-        folders = {name: kept for name, kept in head.folders.items() if name not in periods}
-        for period, folder in self._write(conform(rows, self.schema)).items():
+        if not self._is_replay(loads):
+            self.commit(self.draft(rows, periods, *loads))
+
+    def compact(self) -> None:
+        """Rewrite each period that consists of several loads as one. What is read stays the same."""
+        scattered = [period for period, folders in self._head().folders.items() if len(folders) > 1]
+        folders = {period: _new_folder() for period in scattered}
+        for period, folder in folders.items():
+            rows = self.read([period])
+            evened = rows if self._reducer else rows.hint("rebalance")
+            evened.write.parquet(filesystem.join(self.path, folder))
+        if folders:
+            self.commit(Draft(folders, scattered, ()))
+
+    def draft(self, rows: DataFrame, replaced_periods: Collection[str], *loads: Load) -> Draft:
+        """Write rows that readers will see only after ``commit``."""
+        folders = self._write(self._reduced(conform(rows, self.schema)))
+        return Draft(folders, replaced_periods, loads)
+
+    def commit(self, draft: Draft) -> None:
+        """Make a draft part of the table, by one rename."""
+        head, gone = self._head(), draft.replaced_periods
+        folders = {name: kept for name, kept in head.folders.items() if name not in gone}
+        for period, folder in draft.folders.items():
             folders[period] = [*folders.get(period, []), folder]
-        commit = _Commit(head.number + 1, self.schema, folders, {**head.loads, **dict(loads)})
-        draft = filesystem.join(self.path, "commits", f"_{uuid.uuid4().hex}")
-        filesystem.write_small_file(self.spark, draft, json.dumps(asdict(commit)))
-        filesystem.publish(self.spark, draft, _commit_path(self.path, commit.number))
+        loads, reducer = head.loads | dict(draft.loads), self._reducer and asdict(self._reducer)
+        commit = _Commit(head.number + 1, self.schema, folders, loads, reducer)
+        pending = filesystem.join(self.path, "commits", f"_{uuid.uuid4().hex}")
+        filesystem.write_small_file(self.spark, pending, json.dumps(asdict(commit)))
+        filesystem.publish(self.spark, pending, _commit_path(self.path, commit.number))
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded and abandoned loads, which an idle table no longer needs."""
@@ -140,9 +186,12 @@ class StoredTable:
                 unused.append(load.path)
         return unused
 
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        return self._reducer(rows) if self._reducer else rows
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder; return each period's folder, relative to the table."""
-        relative = f"data/{uuid.uuid4().hex}"
+        relative = _new_folder()
         folder = filesystem.join(self.path, relative)
         if self._period is None:
             rows.write.parquet(folder)
@@ -169,6 +218,10 @@ class StoredTable:
         return commit
 
 
+def _new_folder() -> str:
+    return f"data/{uuid.uuid4().hex}"
+
+
 def _commit_path(table: str, number: int) -> str:
     return filesystem.join(table, "commits", f"{number:010d}.json")
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.numbers import sum_or_zero
-from tallymill.functions.times import day_of, minutes
+from tallymill.functions.times import day_of, minutes, time_block
 from tallymill.operators import timelines
-from tallymill.operators.totals import add_up
+from tallymill.operators.joins import likely_matches
+from tallymill.operators.totals import Reducer, add_up
 from tallymill.operators.traffic import (
     NOT_FOUND,
     OK,
@@ -17,6 +18,7 @@ from tallymill.operators.traffic import (
     request_date,
 )
 from tallymill.runtime import filesystem
+from tallymill.runtime.workspace import Workspace
 from tallymill.schemas import TRAFFIC, delivered
 from tallymill.sources.stored_table import Load, StoredTable
 from tallymill.streaming.arrivals import Landing
@@ -43,6 +45,8 @@ RECOVERIES = {
     "recovered_at": "timestamp_ntz",
 }
 
+_FIRST_RECOVERY = Reducer(["ip", "url", "failed_at"], earliest=["recovered_at"])
+
 
 def follow_daily_figures(landing: Landing, output: str, grace_days: int = 2) -> StreamingQuery:
     """Keep the ``daily`` figures current, and set rows aside in ``late``.
@@ -69,11 +73,13 @@ def follow_daily_figures(landing: Landing, output: str, grace_days: int = 2) ->
 
 def follow_distinct_requests(landing: Landing, output: str) -> StreamingQuery:
     """Append each request to ``requests`` once, however often and however late it is delivered."""
-    table = StoredTable(landing.spark, filesystem.join(output, "requests"), TRAFFIC, _week("ts"))
+    table = StoredTable(landing.spark, filesystem.join(output, "requests"), TRAFFIC, _day("ts"))
 
     def apply(batch: DataFrame, load: Load) -> None:
-        # A copy has its original's time, so only the weeks in this batch can hold one.
-        seen = table.read(table.periods_of(batch)).withColumn("is_new", F.lit(False))
+        # A copy has its original's time, so only the days in this batch can hold one.
+        days = set(table.periods()).intersection(table.periods_of(batch))
+        suspects = likely_matches(table.read(days), batch.where(table.in_periods(days)))
+        seen = suspects.withColumn("is_new", F.lit(False))
         both = seen.unionByName(batch.withColumn("is_new", F.lit(True)))
         requests = both.groupBy(*TRAFFIC).agg(F.bool_and("is_new").alias("is_new"))
         table.append(requests.where("is_new"), load)
@@ -86,17 +92,18 @@ def follow_sessions(
 ) -> StreamingQuery:
     """Keep each address's visits in ``sessions``; a late request may extend one or join two."""
     folder = filesystem.join(output, "sessions")
-    table = StoredTable(landing.spark, folder, SESSIONS, _week("ended"))
+    table, gap = StoredTable(landing.spark, folder, SESSIONS, _day("ended")), minutes(gap_minutes)
 
     def apply(batch: DataFrame, load: Load) -> None:
-        # A request can only change visits that end less than one gap before it, or later.
-        reach = table.periods_of(batch.agg((F.min("ts") - minutes(gap_minutes)).alias("ended")))
-        open_weeks = [week for week in table.periods() if week >= min(reach)]
-        errors = F.count_if(is_error()).alias("errors")
-        pieces = timelines.session_fragments(batch, gap_minutes, errors)
-        pieces = pieces.unionByName(table.read(open_weeks))
-        visits = timelines.join_fragments(pieces, gap_minutes, F.sum("errors").alias("errors"))
-        table.replace(visits, open_weeks, load)
+        with Workspace(landing.spark, "sessions") as scratch:
+            errors = F.count_if(is_error()).alias("errors")
+            pieces = scratch.store_new(timelines.session_fragments(batch, gap_minutes, errors))
+            touched = scratch.store_new(_visits_within_reach(table, pieces, gap))
+            errors = F.sum("errors").alias("errors")
+            visits = timelines.join_fragments(pieces.unionByName(touched), gap_minutes, errors)
+            days = table.periods_of(touched)
+            others = table.read(days).join(touched, ["ip", "started"], "anti")
+            table.replace(visits.unionByName(others), days, load)
 
     requests = landing.read(delivered(TRAFFIC)).select("ip", "ts", "response_code")
     return landing.for_each_batch(requests.dropna(subset=["ip", "ts"]), apply, output)
@@ -105,31 +112,49 @@ def follow_sessions(
 def follow_error_recovery(landing: Landing, output: str) -> StreamingQuery:
     """Keep every server error in ``recoveries`` with the client's next success on that page.
 
-    Either may arrive first, so ``successes`` are kept too.
+    Either may arrive first, so ``successes`` are kept too. A batch adds its own findings, and of
+    all findings about an error the earliest success counts.
     """
     spark = landing.spark
-    successes = StoredTable(spark, filesystem.join(output, "successes"), PAGE_REQUESTS, _week("ts"))
+    successes = StoredTable(spark, filesystem.join(output, "successes"), PAGE_REQUESTS, _day("ts"))
     recoveries = StoredTable(
-        spark, filesystem.join(output, "recoveries"), RECOVERIES, _week("failed_at")
+        spark, filesystem.join(output, "recoveries"), RECOVERIES, _day("failed_at"), _FIRST_RECOVERY
     )
     patience = minutes(timelines.RECOVERY_MINUTES)
 
     def apply(batch: DataFrame, load: Load) -> None:
-        successes.append(batch.where(has_status(OK)), load)
+        succeeded, failed = batch.where(has_status(OK)), batch.where(is_server_error())
+        successes.append(succeeded, load)
         around = F.array(F.col("ts") - patience, F.col("ts") + patience)
-        weeks = successes.periods_of(batch.select(F.explode(around).alias("ts")))
-        known = recoveries.read(weeks)
-        failures = batch.where(is_server_error()).select(*PAGE_REQUESTS)
-        failures = failures.union(known.select("ip", "url", "failed_at"))
-        # An earlier match may lie just beyond these weeks, so it competes again by itself.
-        matched = known.select("ip", "url", "recovered_at").dropna()
-        candidates = successes.read(weeks).union(matched)
-        recoveries.replace(timelines.match_recoveries(failures, candidates), weeks, load)
+        days = successes.periods_of(batch.select(F.explode(around).alias("ts")))
+        known = recoveries.read_unreduced(days).select("ip", "url", F.col("failed_at").alias("ts"))
+        failures = failed.select(*PAGE_REQUESTS).union(_close_to(known, succeeded, -patience))
+        candidates = _close_to(successes.read(days), failures, patience)
+        recoveries.append(timelines.match_recoveries(failures, candidates), load)
 
     requests = landing.read(delivered(TRAFFIC)).select(*PAGE_REQUESTS, "response_code")
     relevant = requests.dropna().where(has_status(OK) | is_server_error())
     return landing.for_each_batch(relevant, apply, output)
 
 
-def _week(time: str) -> Column:
-    return F.trunc(day_of(F.col(time)), "week")
+def _visits_within_reach(table: StoredTable, pieces: DataFrame, gap: Column) -> DataFrame:
+    """The stored visits within a gap of the time that their address's new requests span."""
+    bounds = (F.min("started") - gap).alias("since"), (F.max("ended") + gap).alias("until")
+    since, until = pieces.agg(*bounds).first()
+    days = [day for day in table.periods() if since and day >= since.date().isoformat()]
+    # A visit that ends much later may still have begun before. Statistics skip the other files.
+    begun = F.col("started") <= F.lit(until and str(until)).cast("timestamp_ntz")
+    nearby = likely_matches(table.read(days).where(begun), pieces.select("ip"))
+    reached = nearby.join(pieces.groupBy("ip").agg(*bounds), "ip")
+    return reached.where("ended >= since AND started <= until").select(*SESSIONS)
+
+
+def _close_to(stored: DataFrame, requests: DataFrame, reach: Column) -> DataFrame:
+    """The stored requests of the same client, page and hour as a request or its time + reach."""
+    own_hour, other_hour = (time_block(ts, 60) for ts in (F.col("ts"), F.col("ts") + reach))
+    keys = requests.select("ip", "url", F.explode(F.sequence(own_hour, other_hour)).alias("hour"))
+    return likely_matches(stored.withColumn("hour", own_hour), keys).drop("hour")
+
+
+def _day(time: str) -> Column:
+    return day_of(F.col(time))

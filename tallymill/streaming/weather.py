@@ -19,26 +19,30 @@ ALERTS = {
 
 
 def follow_temperature_records(landing: Landing, output: str) -> StreamingQuery:
-    """Append to ``alerts`` whenever a day's delivery breaks a station's temperature record.
+    """Keep one row in ``alerts`` for each day whose delivery broke a station's temperature record.
 
-    Deliveries must arrive in date order, each within one batch. A station's record is its
-    highest alert, so the alerts are all the state there is.
+    A day may come in several batches, and days in any order. Further readings can only raise a
+    day's high, so a day without an alert needs no memory: the alerts are all the state there is.
+    New days are appended, and only a batch that adds to a stored day rewrites the months from it on.
     """
-    alerts = StoredTable(landing.spark, filesystem.join(output, "alerts"), ALERTS)
+    by_month = F.trunc("file_date", "month")
+    alerts = StoredTable(landing.spark, filesystem.join(output, "alerts"), ALERTS, by_month)
     earlier = Window.partitionBy("station_id").orderBy("file_date")
     earlier_high = F.max("temperature").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
 
     def apply(batch: DataFrame, load: Load) -> None:
-        records = alerts.read().groupBy("station_id").agg(F.max("temperature").alias("record"))
+        known = alerts.read()
+        is_affected = F.col("file_date") >= batch.agg(F.min("file_date")).first()[0]
+        revised = alerts.periods_of(known.where(is_affected))
         broken = (
-            batch.groupBy("station_id", "file_date")
+            batch.unionByName(known.select(*batch.columns))
+            .groupBy("station_id", "file_date")
             .agg(F.max("temperature").alias("temperature"))
-            .join(records, "station_id", "left")
-            .withColumn("previous_record", F.greatest("record", earlier_high))
+            .withColumn("previous_record", earlier_high)
             .where("previous_record IS NULL OR temperature > previous_record")
         )
-        alerts.append(broken, load)
+        alerts.replace(broken.where(is_affected | alerts.in_periods(revised)), revised, load)
 
     readings = landing.read(delivered(WEATHER)).select("station_id", "file_date", "temperature")
-    usable = readings.where(F.isnotnull("station_id") & is_finite(F.col("temperature")))
+    usable = readings.dropna().where(is_finite(F.col("temperature")))
     return landing.for_each_batch(usable, apply, output)

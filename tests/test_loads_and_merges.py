@@ -83,6 +83,18 @@ def test_scores_merge_in_any_order_and_quarantine_invalid_inserts(spark, scores,
     assert rows_of(stored(spark, tmp_path / "quarantine")) == [(8, "bad_score", "1", "X", "n/a")]
 
 
+def test_a_delivery_of_one_row_writes_one_row_until_the_table_is_compacted(spark, scores, tmp_path):
+    merges.merge_scores(scores(*((n, str(n), "A", "1") for n in range(50))), str(tmp_path), Load("a"))
+    current = StoredTable.open(spark, str(tmp_path / "current"))
+    before = set(current.read().inputFiles())
+    merged = rows_of(merges.merge_scores(scores((99, "7", "B", "2")), str(tmp_path), Load("b")))
+    assert before < set(current.read().inputFiles()) and current.read_unreduced().count() == 51
+    assert len(merged) == 50 and (7, "B", 2, 99, 2) in merged
+    current.compact()
+    assert_rows(current.read_unreduced(), merged)
+    assert current.load_names() == {"a", "b"} and len(current.unused_folders()) == 2
+
+
 def test_an_older_export_overwrites_nothing_newer(table, tmp_path):
     def export(record_id, day, name):
         record = (record_id, f"{day}-dev.csv", "1", name, *[None] * 5)
@@ -105,14 +117,39 @@ def test_each_delivery_of_traffic_counts_once_despite_a_stop(table, tmp_path):
     assert rows_of(totals) == [("ip", 3, 3, 30, noon, noon)]
 
 
+def test_merged_days_are_excluded_at_the_scan(spark, table, tmp_path, capsys):
+    days = [date(2024, 6, day) for day in range(1, 7)]
+    table([(day,) for day in days], "file_date date").write.parquet(str(tmp_path / "t"))
+    merged = merges.delivered_except_on([days[4], days[0], days[1]])
+    fresh = spark.read.parquet(str(tmp_path / "t")).where(merged)
+    assert_rows(fresh, [(days[2],), (days[3],), (days[5],)])
+    fresh.explain("formatted")
+    assert "GreaterThan(file_date,2024-06-02)" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("order", ["ab", "ba", "aba"])
+def test_two_weather_files_of_one_date_merge_in_any_order(spark, table, tmp_path, order):
+    unplaced = (None, DAYS[0], 1.0, 1.0, DAYS[1])
+    files = {
+        "a": [(1, DAYS[0], 20.0, 0.0, DAYS[1]), unplaced],
+        "b": [(1, DAYS[0], 21.0, 0.0, DAYS[1]), (2, DAYS[0], 5.0, 0.0, DAYS[1]), unplaced],
+    }
+    for name in order:
+        readings = table(files[name], schemas.delivered(schemas.WEATHER))
+        merged = merges.merge_weather(readings, str(tmp_path), Load(name))
+    assert_rows(merged, files["b"][:2])
+    assert_rows(stored(spark, tmp_path / "quarantine"), [unplaced, unplaced])
+
+
 def test_a_stopped_weather_merge_leaves_the_earlier_table_readable(spark, table, tmp_path):
     schema = schemas.delivered(schemas.WEATHER)
     first = (1, DAYS[0], 20.0, 0.0, DAYS[0])
     correction, unplaced = (1, DAYS[0], None, 1.0, DAYS[1]), (None, DAYS[0], 1.0, 1.0, DAYS[1])
-    merges.merge_weather(table([first], schema), str(tmp_path))
+    merges.merge_weather(table([first], schema), str(tmp_path), Load("a"))
     with stopped_before_publishing("current/commits"):
-        merges.merge_weather(table([correction, unplaced], schema), str(tmp_path))
+        merges.merge_weather(table([correction, unplaced], schema), str(tmp_path), Load("b"))
     assert rows_of(stored(spark, tmp_path / "current")) == [first]
-    merged = merges.merge_weather(table([first, correction, unplaced], schema), str(tmp_path))
+    again = table([first, correction, unplaced], schema)
+    merged = merges.merge_weather(again, str(tmp_path), Load("b"))
     assert rows_of(merged) == [correction]
     assert rows_of(stored(spark, tmp_path / "quarantine")) == [unplaced]

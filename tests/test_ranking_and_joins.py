@@ -8,7 +8,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import HotKeys, balanced_join, fan_out_join, join_null_safe
+from tallymill.operators.joins import (
+    HotKeys,
+    balanced_join,
+    fan_out_join,
+    join_null_safe,
+    likely_matches,
+)
 from tallymill.operators.ranking import exact_medians, number_rows, running_sums
 from tests.comparison import assert_rows, rows_of
 
@@ -78,6 +84,13 @@ def test_every_hot_key_is_salted_by_its_own_size(spark):
     assert_rows(copies, [(-2, 1), (-1, 6), *((key, 2) for key in range(1_500))])
 
 
+def test_a_filter_of_keys_loses_no_match_and_lets_few_others_pass(spark):
+    rows = spark.range(200_000).selectExpr("id", "if(id % 3 = 0, NULL, 'x') AS tag")
+    passed = likely_matches(rows, rows.where("id % 10 = 0"))
+    assert passed.where("id % 10 = 0").count() == 20_000
+    assert passed.count() < 20_100
+
+
 def test_null_keys_match_in_a_null_safe_join(table):
     left = table([(None, 1, "a"), ("x", None, "b")], "g string, n int, tag string")
     right = table([(None, 1, 10), ("x", 2, 20)], "g string, n int, value int")

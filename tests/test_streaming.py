@@ -87,7 +87,7 @@ def test_a_replayed_batch_of_sales_changes_nothing(stream):
     assert rows_of(stream.stored("quarantine")) == [unnamed]
 
 
-def test_a_visit_that_moves_to_the_next_week_leaves_no_old_version(stream):
+def test_a_visit_that_moves_to_the_next_day_leaves_no_old_version(stream):
     stream.landing = Landing(stream.spark, stream.landing.folder, files_per_batch=1)
     for row in (request(0), (None, *request(0)[1:]), request(60, 500), request(30), request(10)):
         stream.deliver(REQUESTS, row)
@@ -97,7 +97,7 @@ def test_a_visit_that_moves_to_the_next_week_leaves_no_old_version(stream):
     assert rows_of(stream.stored("sessions")) == [("ip", SUNDAY_NIGHT, request(60)[1], 4, 1)]
 
 
-def test_a_recovery_in_the_next_week_survives_unrelated_batches(stream):
+def test_a_recovery_on_the_next_day_survives_unrelated_batches(stream):
     stream.deliver(REQUESTS, request(0, 500), request(4))
     with stopped_before_publishing("recoveries/commits"):
         stream.run(traffic.follow_error_recovery)
@@ -106,6 +106,43 @@ def test_a_recovery_in_the_next_week_survives_unrelated_batches(stream):
     assert rows_of(stream.stored("recoveries")) == [("ip", "/", SUNDAY_NIGHT, request(4)[1])]
 
 
+@pytest.mark.parametrize(
+    ("follow", "name", "late", "rewritten", "rows"),
+    [
+        (traffic.follow_distinct_requests, "requests", request(-3), 0, 21),
+        (traffic.follow_sessions, "sessions", request(-3), 1, 20),
+        (traffic.follow_sessions, "sessions", ("new", *request(-3)[1:]), 0, 21),
+        (traffic.follow_error_recovery, "recoveries", request(3), 0, 20),
+    ],
+)
+def test_one_late_row_leaves_other_days_alone(stream, follow, name, late, rewritten, rows):
+    stream.deliver(REQUESTS, *(request(day * 24 * 60, 500) for day in range(20)))
+    stream.run(follow)
+    before = set(stream.stored(name).inputFiles())
+    stream.deliver(REQUESTS, late)
+    stream.run(follow)
+    after = set(stream.stored(name).inputFiles())
+    assert (len(before - after), len(after - before)) == (rewritten, 1)
+    assert stream.stored(name).count() == rows
+
+
+def test_a_late_request_joins_a_visit_that_ends_days_later(stream):
+    stream.deliver(REQUESTS, *(request(minute) for minute in range(0, 4_400, 20)))
+    stream.run(traffic.follow_sessions)
+    stream.deliver(REQUESTS, request(-30, 404))
+    stream.run(traffic.follow_sessions)
+    assert rows_of(stream.stored("sessions")) == [("ip", request(-30)[1], request(4_380)[1], 221, 1)]
+
+
+def test_the_earliest_recovery_counts_in_any_order_of_arrival(stream):
+    stream.landing = Landing(stream.spark, stream.landing.folder, files_per_batch=1)
+    for row in (request(5), request(0, 500), request(3), request(4), request(-3, 503)):
+        stream.deliver(REQUESTS, row)
+    stream.run(traffic.follow_error_recovery)
+    expected = [("ip", "/", SUNDAY_NIGHT, request(3)[1]), ("ip", "/", request(-3)[1], None)]
+    assert_rows(stream.stored("recoveries"), expected)
+
+
 def test_a_running_stream_drops_copies_as_files_arrive(stream):
     stream.deliver(REQUESTS, request(0), request(0))
     polling = Landing(stream.spark, stream.landing.folder, poll_every="100 milliseconds")
@@ -129,6 +166,16 @@ def test_a_record_is_remembered_across_restarts(stream):
     assert_rows(stream.stored("alerts"), [(1, days[0], 20.0, None), (1, days[2], 21.0, 20.0)])
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_alerts_are_the_same_for_any_size_of_batch(stream, files_per_batch):
+    stream.landing = Landing(stream.spark, stream.landing.folder, files_per_batch=files_per_batch)
+    days = [DAY + timedelta(days=20 * n) for n in range(3)]
+    for day, temperature in [(0, 20.0), (0, 22.0), (1, 23.0), (2, 30.0), (2, 29.0), (0, 25.0)]:
+        stream.deliver(schemas.delivered(schemas.WEATHER), (1, None, temperature, None, days[day]))
+    stream.run(weather.follow_temperature_records)
+    assert_rows(stream.stored("alerts"), [(1, days[0], 25.0, None), (1, days[2], 30.0, 25.0)])
+
+
 def test_lines_without_a_time_go_to_the_side_output(stream):
     (stream.folder / "landing").mkdir()
     line = '192.0.2.1 - - [01/Jul/2024:03:00:00 +0300] "GET / HTTP/1.1" 404 1'
