@@ -4,6 +4,9 @@ Movies and actors vote in turns. A movie takes the commonest label of its cast.
 the label that their movies back most, each movie counting by how united its cast is, so that a
 crowd scene with hundreds of strangers has almost no say. Voting alone leaves many a circle split
 in two, so between votes a whole circle may join a larger one that it is closely tied to.
+
+The turns cannot go round in circles. A vote moves an actor either to a label that makes casts more
+united, or between equals to the label with the higher hash, and a merger leaves fewer labels.
 """
 
 from pyspark.sql import DataFrame
@@ -17,24 +20,29 @@ from tallymill.runtime.workspace import Workspace
 FULL_VOTE_MOVIES = 20
 # A circle joins another if their ties exceed chance by this share of its own roles.
 MERGE_SHARE = 0.08
+MAX_TURNS = 500
 # Votes are whole numbers, which makes ties and results independent of the order of summation.
 _FULL_VOTE = 10_000
 
 
-def circle_labels(graph: CastGraph, max_turns: int = 10, settled: float = 0.05) -> DataFrame:
-    """Each actor's ``movies`` and ``label``, once a turn moves at most ``settled`` of them."""
-    store = Workspace(graph.spark, "circles").store
+def circle_labels(graph: CastGraph) -> DataFrame:
+    """Each actor's ``movies`` and ``label``, once a whole turn moves nobody."""
+    scratch = Workspace(graph.spark, "circles")
     alone = graph.movie_counts().withColumn("label", F.col("actor_id"))
     with graph.relay() as relay:
-        labels = store("labels", _move_actors(relay, alone))
-        for _ in range(max_turns):
-            ties = store("ties", _circle_ties(graph, relay, labels))
-            merged = _merge_circles(labels.withColumn("before", F.col("label")), ties)
-            labels = store("labels", _move_actors(relay, store("labels", merged)))
-            (moved,) = labels.agg(F.avg(F.expr("int(label != before)"))).first()
-            if not moved or moved <= settled:
-                break
-    return labels.select("actor_id", "movies", "label")
+        labels = scratch.store("labels", _move_actors(relay, alone))
+        for _ in range(MAX_TURNS):
+            labels = take_turn(graph, relay, scratch, labels)
+            if labels.where("label != before").isEmpty():
+                return labels.drop("before")
+    raise RuntimeError(f"the circles did not settle in {MAX_TURNS} turns")
+
+
+def take_turn(graph: CastGraph, relay: Relay, scratch: Workspace, labels: DataFrame) -> DataFrame:
+    """Merge circles, then vote. Each actor's earlier label is returned in ``before``."""
+    ties = scratch.store("ties", _circle_ties(graph, relay, labels))
+    merged = _merge_circles(labels.withColumn("before", F.col("label")), ties)
+    return scratch.store("labels", _move_actors(relay, scratch.store("labels", merged)))
 
 
 def communities(graph: CastGraph) -> DataFrame:

@@ -1,16 +1,22 @@
-"""Degrees of separation by breadth-first search."""
+"""Degrees of separation by breadth-first search, with shortcuts along chains.
 
+Each round passes distances on from the actors whose own just improved. A search that outlasts a
+small world is crawling along chains, so pointer doubling then adds links of 2, 4, 8, ... hops
+within them. Those links are real paths: they save rounds and cannot change a distance.
+"""
+
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallymill.graph.cast_graph import CastGraph
-from tallymill.runtime import filesystem
-from tallymill.runtime.workspace import Workspace
-from tallymill.schemas import no_rows
+from tallymill.graph.cast_graph import CastGraph, Relay
+from tallymill.runtime.workspace import Workspace, stored
+from tallymill.schemas import local_rows, no_rows
 
 DISTANCES = {"actor_id": "bigint", "source_id": "bigint", "hops": "int", "via_id": "bigint"}
+ROUNDS_WITHOUT_SHORTCUTS = 12
 
 
 def distances(graph: CastGraph, source_id: int | None = None) -> DataFrame:
@@ -18,62 +24,85 @@ def distances(graph: CastGraph, source_id: int | None = None) -> DataFrame:
 
     The source defaults to the actor with the most movies. Unreachable actors get nulls.
     """
-    spark = graph.spark
-    scratch, levels = Workspace(spark, "search"), _Levels(Workspace(spark, "levels"))
-    actors = scratch.store("actors", graph.movie_counts())
+    actors = graph.movie_counts()
     if source_id is None:
         busiest = actors.orderBy(F.desc("movies"), "actor_id").first()
         if busiest is None:
-            return no_rows(spark, DISTANCES)
+            return no_rows(graph.spark, DISTANCES)
         source_id = busiest.actor_id
-
-    source = actors.where(F.col("actor_id") == source_id).select("actor_id")
-    reached, previous = source.withColumn("via_id", F.lit(None).cast("bigint")), source
-    roles, actors_in_roles, actors_passed = graph.roles, actors.count(), 0
-    for hops in count():
-        frontier = levels.add(hops, reached)
-        frontier_size = frontier.count()
-        if not frontier_size:
-            break
-        # Dropping the passed actors whenever they make up half of the rest lets the long tail of
-        # levels read little, without rewriting the roles at every level.
-        if 2 * actors_passed >= actors_in_roles:
-            passed = levels.all().where(F.col("hops") < hops).select("actor_id")
-            roles = scratch.store("roles", graph.join_actors(roles, passed, "anti"))
-            actors_in_roles, actors_passed = actors_in_roles - actors_passed, 0
-        # Links go both ways, so a co-star who was reached before is in this level or the last.
-        seen = frontier.union(previous)
-        reached = _costars(graph, roles, frontier).join(seen, "actor_id", "anti")
-        previous, actors_passed = frontier, actors_passed + frontier_size
-
-    everyone = actors.join(levels.all(), "actor_id", "left")
-    return everyone.withColumn("source_id", F.lit(source_id).cast("bigint")).select(*DISTANCES)
-
-
-def _costars(graph: CastGraph, roles: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Everyone who shares a movie with the frontier, and the smallest such co-star in it."""
-    movies = graph.join_actors(roles, frontier, "semi").groupBy("movie_id")
-    casts = graph.join_movies(roles, movies.agg(F.min("actor_id").alias("via_id")))
-    return casts.groupBy("actor_id").agg(F.min("via_id").alias("via_id"))
-
-
-class _Levels:
-    """The reached actors, stored as one table with a partition per number of hops."""
-
-    _COLUMNS = "actor_id bigint, via_id bigint"
-
-    def __init__(self, workspace: Workspace):
-        self._workspace = workspace
-
-    def add(self, hops: int, reached: DataFrame) -> DataFrame:
-        """Store a level and return its actor ids."""
-        folder = self._workspace.path(f"hops={hops}")
-        reached.write.parquet(folder)
-        return self._read(folder, self._COLUMNS).select("actor_id")
-
-    def all(self) -> DataFrame:
-        """All levels so far."""
-        return self._read(self._workspace.root, f"{self._COLUMNS}, hops int")
-
-    def _read(self, folder: str, schema: str) -> DataFrame:
-        return self._workspace.spark.read.schema(schema).parquet(filesystem.literal_path(folder))
+    with Workspace(graph.spark, "search") as scratch, graph.relay() as relay:
+        hops = _search(graph, relay, scratch, source_id)
+        casts = _least_in_casts(relay, hops, F.struct("hops", "actor_id"))
+        nearest = stored(casts.groupBy("actor_id").agg(F.min("least").alias("least")), "nearest")
+    is_source = F.col("actor_id") == source_id
+    return actors.join(nearest, "actor_id", "left").select(
+        "actor_id",
+        F.lit(source_id).cast("bigint").alias("source_id"),
+        F.when(is_source, 0).otherwise(F.col("least.hops") + 1).alias("hops"),
+        F.when(~is_source, F.col("least.actor_id")).alias("via_id"),
+    )
+
+
+def _search(graph: CastGraph, relay: Relay, scratch: Workspace, source_id: int) -> DataFrame:
+    """The ``hops`` of every actor who can be reached."""
+    reached = local_rows(graph.spark, [(source_id, 0, True)], "actor_id long, hops int, new boolean")
+    shortcuts = None
+    for finished in count():
+        if finished == ROUNDS_WITHOUT_SHORTCUTS:
+            shortcuts = _shortcuts(graph, scratch)
+        frontier = reached.where("new").drop("new")
+        offers = _least_in_casts(relay, frontier, F.col("hops") + 1)
+        if shortcuts is not None:
+            jumps = frontier.join(shortcuts, "actor_id").selectExpr("end", "hops + length")
+            offers = offers.union(jumps)
+        improved = Observation()
+        best = (
+            reached.unionByName(offers, allowMissingColumns=True)
+            .groupBy("actor_id")
+            .agg(F.min("hops").alias("known"), F.min("least").alias("offered"))
+            .withColumn("hops", F.least("known", "offered"))
+            .selectExpr("actor_id", "hops", "NOT hops <=> known AS new")
+            .observe(improved, F.count_if("new").alias("actors"))
+        )
+        reached = scratch.store("reached", best)
+        if not improved.get["actors"]:
+            return reached
+
+
+def _least_in_casts(relay: Relay, actors: DataFrame, value: Column) -> DataFrame:
+    """For every role in a movie with some of these actors, the ``least`` of their values."""
+    least = F.min("least").alias("least")
+    roles = relay.from_actors(actors.select("actor_id", value.alias("least")))
+    return relay.from_movies(roles.groupBy("movie_id").agg(least)).select("actor_id", "least")
+
+
+def _shortcuts(graph: CastGraph, scratch: Workspace) -> DataFrame:
+    """Paths from ``actor_id`` to ``end`` along chains, of each ``length`` that is a power of two."""
+    walks = scratch.store_new(_chain_steps(graph))
+    levels, length = [walks], 1
+    # Walks along a chain run out. Those round a ring do not, but it has more walks than hops.
+    while walks.count() > length:
+        onward = walks.select(F.col("actor_id").alias("end"), F.struct("*").alias("onward"))
+        doubled = walks.join(onward, "end").where("onward.second != last_but_one")
+        doubled = doubled.select("actor_id", "second", "onward.last_but_one", "onward.end")
+        length *= 2
+        walks = scratch.store_new(doubled.withColumn("length", F.lit(length)))
+        levels.append(walks)
+    return reduce(DataFrame.union, levels).select("actor_id", "end", "length")
+
+
+def _chain_steps(graph: CastGraph) -> DataFrame:
+    """The two one-hop walks from each actor inside a chain.
+
+    A chain's movies have two actors who play elsewhere too, and such movies link each of its inner
+    actors to two others.
+    """
+    busy = graph.join_actors(graph.roles, graph.movie_counts().where("movies > 1"), "semi")
+    ends = F.min("actor_id").alias("a"), F.max("actor_id").alias("b")
+    links = busy.groupBy("movie_id").agg(F.count("*").alias("n"), *ends).where("n = 2")
+    neighbours = links.selectExpr("stack(2, a, b, b, a) AS (middle, actor_id)").distinct()
+    inner = neighbours.groupBy("middle").agg(F.count("*").alias("n"), *ends).where("n = 2")
+    steps = inner.withColumn("end", F.explode(F.array("a", "b")))
+    return steps.selectExpr(
+        "middle AS actor_id", "end AS second", "middle AS last_but_one", "end", "1 AS length"
+    )

@@ -1,9 +1,7 @@
 """Exact searches for overlapping sets: actors by their movies, and movies by their casts.
 
-Pairing everyone in a cast, or all movies of a star, is quadratic in the largest group. Both
-searches use prefix filtering instead (Chaudhuri et al. 2006; Xiao et al. 2008): order each set
-from its rarest member to its commonest. Two sets that share k members must then meet before
-their last k - 1, so the huge casts and the stars, which come last, propose no candidates.
+Pairing everyone in a cast, or all movies of a star, is quadratic in the largest group. Neither
+search lets a huge cast or a star propose candidates.
 """
 
 from fractions import Fraction
@@ -14,48 +12,74 @@ from pyspark.sql import functions as F
 from tallymill.graph.cast_graph import CastGraph
 from tallymill.operators.joins import balanced_join, fan_out_join
 from tallymill.operators.ranking import running_sums
-from tallymill.runtime.workspace import Workspace
+from tallymill.runtime.workspace import Workspace, stored
 
 
 def repeated_costars(graph: CastGraph) -> DataFrame:
-    """The pairs of actors who share at least two movies, and the Jaccard ``overlap`` of theirs."""
-    ranked = graph.join_movies(graph.roles, graph.cast_sizes()).select(
-        "actor_id", "movie_id", F.struct("cast_size", "movie_id").alias("rank")
-    )
-    careers = ranked.groupBy("actor_id").agg(
-        F.count("*").alias("movies"), F.max("rank").alias("largest")
-    )
-    all_but_largest = graph.join_actors(ranked, careers).where(F.col("rank") < F.col("largest"))
-    actor = F.struct("largest", "actor_id", "movies")
-    scratch = Workspace(graph.spark, "costars")
-    prefixes = scratch.store("prefixes", all_but_largest.select("movie_id", actor.alias("a")))
-    # ``a`` is the actor whose largest movie ranks lower. That movie is the only shared one that
-    # the prefixes can miss, so one look-up among the roles of ``b`` completes the count.
-    candidates = (
-        fan_out_join(prefixes, prefixes.withColumnRenamed("a", "b"), "movie_id")
-        .where(F.col("a") < F.col("b"))
-        .groupBy(
-            F.col("a.actor_id").alias("partner_id"),
-            F.col("a.largest.movie_id").alias("movie_id"),
-            F.col("b.actor_id").alias("actor_id"),
-            (F.col("a.movies") + F.col("b.movies")).alias("both_careers"),
-        )
-        .count()
-    )
-    played = graph.roles.withColumn("in_largest", F.lit(1))
-    pairs = scratch.store("pairs", candidates)
-    completed = balanced_join(pairs, played, ["movie_id", "actor_id"], "left")
-    shared = F.col("count") + F.coalesce("in_largest", F.lit(0))
-    return completed.where(shared >= 2).select(
-        F.least("partner_id", "actor_id").alias("actor_a"),
-        F.greatest("partner_id", "actor_id").alias("actor_b"),
-        shared.alias("shared_movies"),
-        (shared / (F.col("both_careers") - shared)).alias("overlap"),
+    """The pairs of actors who share at least two movies, and the Jaccard ``overlap`` of theirs.
+
+    Two such actors and two of their movies form a cycle of four, and so two ``wedges`` with the
+    same ends. Only the actors on such cycles are ever paired.
+    """
+    scratch, ends = Workspace(graph.spark, "costars"), ["via_actor", "high", "low"]
+    every = scratch.store_new(wedges(graph))
+    repeated = every.groupBy(*ends).count().where("count > 1")
+    closed = scratch.store_new(balanced_join(every, repeated, ends))
+
+    troupes = scratch.store_new(_troupes(closed.where("via_actor")))
+    partners = troupes.withColumnRenamed("actor_id", "partner_id")
+    in_troupes = fan_out_join(troupes, partners, ["movie_id", "troupe"]).where("actor_id < partner_id")
+    direct = closed.where("NOT via_actor").selectExpr("least(high, low)", "greatest(high, low)", "via")
+    meetings = in_troupes.select("actor_id", "partner_id", "movie_id").union(direct).distinct()
+    pairs = meetings.toDF("actor_a", "actor_b", "movie_id").groupBy("actor_a", "actor_b").count()
+
+    pairs, careers = scratch.store_new(pairs.where("count > 1")), graph.movie_counts()
+    for side in "ab":
+        pairs = pairs.join(careers.toDF(f"actor_{side}", f"movies_{side}"), f"actor_{side}")
+    overlap = "count / (movies_a + movies_b - count) AS overlap"
+    return pairs.selectExpr("actor_a", "actor_b", "count AS shared_movies", overlap)
+
+
+def wedges(graph: CastGraph) -> DataFrame:
+    """The paths ``high``, ``via``, ``low`` on which ``high`` has the most roles of the three.
+
+    ``via`` is an actor between two movies or a movie between two actors. Every cycle of four has
+    two such paths from its busiest corner, and a role costs only the smaller of its cast and its
+    career (Chiba and Nishizeki, "Arboricity and Subgraph Listing Algorithms", 1985).
+    """
+    sized = graph.join_actors(graph.join_movies(graph.roles, graph.cast_sizes()), graph.movie_counts())
+    actor = "struct(movies AS roles, true AS is_actor, actor_id AS id)"
+    movie = "struct(cast_size AS roles, false AS is_actor, movie_id AS id)"
+    both_ways = f"stack(2, {actor}, {movie}, {movie}, {actor}) AS (via, low)"
+    steps = stored(sized.where("movies > 1 AND cast_size > 1").selectExpr(both_ways), "steps")
+    upward = steps.where("low > via").selectExpr("via.is_actor", "via.id", "low AS high")
+    return (
+        fan_out_join(upward, steps.select("via.is_actor", "via.id", "low"), ["is_actor", "id"])
+        .where("low < high")
+        .selectExpr("is_actor AS via_actor", "high.id AS high", "id AS via", "low.id AS low")
     )
 
 
+def _troupes(closed: DataFrame) -> DataFrame:
+    """Within each cast, the groups of actors who share a further movie, which names the ``troupe``.
+
+    Where these overlap so much that pairing them all together is cheaper, they count as one.
+    """
+    both_ways = "stack(2, high, low, low, high) AS (movie_id, troupe)"
+    members = closed.selectExpr(both_ways, "via AS actor_id", "count")
+    as_one = F.sum("count") > F.count_distinct("actor_id") ** 2
+    merged = members.groupBy("movie_id").agg(as_one.alias("as_one")).where("as_one")
+    marked = balanced_join(members, merged, "movie_id", "left")
+    return marked.selectExpr("movie_id", "if(as_one, movie_id, troupe) AS troupe", "actor_id").distinct()
+
+
 def similar_casts(graph: CastGraph, min_similarity: float = 0.6, min_cast: int = 3) -> DataFrame:
-    """All pairs of movies whose casts have a Jaccard similarity of at least ``min_similarity``."""
+    """All pairs of movies whose casts have a Jaccard similarity of at least ``min_similarity``.
+
+    This is prefix filtering (Chaudhuri et al. 2006; Xiao et al. 2008): order each cast from its
+    rarest member to its commonest. Two casts that share k members must then meet before their last
+    k - 1, and the stars come last.
+    """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"the similarity must be above 0 and at most 1, not {min_similarity}")
     threshold = Fraction(str(min_similarity))

@@ -2,19 +2,21 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, permutations
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
 
 from tallymill.graph.cast_graph import CastGraph
-from tallymill.graph.communities import circle_labels, communities
+from tallymill.graph.communities import circle_labels, communities, take_turn
 from tallymill.graph.components import components
 from tallymill.graph.distance import distances
 from tallymill.graph.influence import influence
-from tallymill.graph.overlap import repeated_costars, similar_casts
+from tallymill.graph.overlap import repeated_costars, similar_casts, wedges
 from tallymill.graph.recommendations import CIRCLE_WEIGHT, recommend_actors
+from tallymill.runtime.workspace import Workspace
 from tallymill.schemas import ROLES
+from tallymill.sources.tables import read_table
 from tests.comparison import assert_rows, rows_of
 
 STAR = 500
@@ -102,6 +104,14 @@ def test_a_huge_cast_and_a_huge_career_are_not_paired_up(spark, table):
     assert_rows(similar_casts(huge), [(-1, 7, 3, 1.0)])
 
 
+def test_a_grid_of_large_casts_gives_candidates_linear_in_its_roles(spark, table):
+    """Every actor plays in one of 200 rows and one of 200 columns; only 7 and -7 share both."""
+    grid = spark.range(40_000).selectExpr("explode(array(id % 200, 200 + id DIV 200))", "id")
+    graph = CastGraph(table([(7, -7), (200, -7)], ROLES).union(grid))
+    assert wedges(graph).count() == 40_001
+    assert_rows(repeated_costars(graph), [(-7, 7, 2, 1.0)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_components(graph):
     chain = random.Random(1).sample(range(1_000, 1_040), 40)
@@ -128,6 +138,21 @@ def test_distances_from_a_chosen_actor_around_a_ring(graph):
     assert_rows(distances(graph(ring), source_id=4), expected)
 
 
+def test_chains_of_hundreds_of_hops_take_few_rounds(graph, monkeypatch):
+    """A chain with extras, a longer detour, a ring on a stalk, and a ring out of reach."""
+    ids = random.Random(2).sample(range(10_000), 900)
+    paths = [ids[:501], [ids[40], *ids[501:700], ids[180]], [ids[300], *ids[700:800], ids[750]]]
+    links = [link for path in [*paths, [*ids[800:], ids[800]]] for link in pairwise(path)]
+    casts = [[*link, -movie - 1][: 2 + (movie % 9 == 0)] for movie, link in enumerate(links)]
+    roles = [(movie, actor) for movie, cast in enumerate(casts) for actor in cast]
+    writes, store = [], Workspace.store
+    monkeypatch.setattr(Workspace, "store", lambda *step: writes.append(1) or store(*step))
+    found = search(roles, ids[0])
+    expected = [(actor, ids[0], *found.get(actor, (None, None))) for actor in sets_by(roles, 1)]
+    assert_rows(distances(graph(roles), source_id=ids[0]), expected)
+    assert found[ids[500]][0] == 500 and len(writes) < 60
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_influence_matches_the_solved_walk(graph):
     roles = tangled_roles()
@@ -152,6 +177,16 @@ def test_planted_circles_are_found_despite_a_star(graph):
     assert found[0][2] == pytest.approx(inside / sum(links.values()))
 
 
+def test_one_more_turn_moves_no_label(spark, medium_dir, monkeypatch):
+    graph = CastGraph(read_table(spark, medium_dir, "movie_actors"))
+    labels = circle_labels(graph)
+    with graph.relay() as relay, Workspace(spark, "turn") as scratch:
+        assert_rows(take_turn(graph, relay, scratch, labels).drop("before"), rows_of(labels))
+    monkeypatch.setattr("tallymill.graph.communities.MAX_TURNS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        circle_labels(graph)
+
+
 def test_recommendations_are_the_exact_best_and_find_held_out_actors(graph, table):
     roles = circle_roles()
     held_out = [role for role in roles[::23] if role[1] != STAR]
