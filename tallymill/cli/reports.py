@@ -1,6 +1,7 @@
 """Commands for reports, logs and ready-made queries."""
 
 from argparse import Namespace
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from tallymill.cli.options import (
     CommandList,
     option,
     read_parquet,
+    switch,
 )
 from tallymill.jobs import estimates, logs, reports
 from tallymill.plans.catalogue import all_queries
@@ -23,55 +25,57 @@ from tallymill.sources.text_files import read_numbered_lines
 
 COMMANDS = CommandList()
 _LOGS = option("--logs", "raw access-log files")
+_SINGLE_LINE = switch("--single-line", "no cell holds a line break, so large files can be split")
 _TRAFFIC_TABLE = option("--traffic", "Parquet table of requests")
 
 
-@COMMANDS.add(option("--sales", "CSV files of sales"), OUTPUT)
+@COMMANDS.add(option("--sales", "CSV files of sales"), _SINGLE_LINE, OUTPUT)
 def sales_report(args: Namespace) -> Edition:
     """Revenue per product and per day, with the best of each."""
-    return _previewed(reports.sales_report(build_session(), args.sales, args.output))
+    return _report(reports.sales_report, args, args.sales, args.output)
 
 
 @COMMANDS.add(
     option("--books", "CSV files of books"),
     option("--authors", "CSV files of authors"),
     option("--after-year", "list the books published after this year", type=int, default=2000),
+    _SINGLE_LINE,
     OUTPUT,
 )
 def books_report(args: Namespace) -> Edition:
     """Top authors, genres, mean prices and recent books."""
     inputs = args.books, args.authors
-    return _previewed(reports.books_report(build_session(), *inputs, args.output, args.after_year))
+    return _report(reports.books_report, args, *inputs, args.output, args.after_year)
 
 
 @COMMANDS.add(
     option("--movies", "CSV files of movies"),
     option("--actors", "CSV files of actors"),
     option("--roles", "CSV files that link movies to actors"),
+    _SINGLE_LINE,
     OUTPUT,
 )
 def movies_report(args: Namespace) -> Edition:
     """Genres, the busiest actor, budgets and casts that share a country."""
-    inputs = args.movies, args.actors, args.roles
-    return _previewed(reports.movies_report(build_session(), *inputs, args.output))
+    return _report(reports.movies_report, args, args.movies, args.actors, args.roles, args.output)
 
 
 @COMMANDS.add(
     option("--readings", "CSV files of readings"),
     option("--start", "first day that counts for the wettest station", type=date.fromisoformat),
     option("--end", "last day that counts for the wettest station", type=date.fromisoformat),
+    _SINGLE_LINE,
     OUTPUT,
 )
 def weather_report(args: Namespace) -> Edition:
     """The hottest readings, the wettest station and monthly means."""
-    days = args.start, args.end
-    return _previewed(reports.weather_report(build_session(), args.readings, args.output, *days))
+    return _report(reports.weather_report, args, args.readings, args.output, args.start, args.end)
 
 
-@COMMANDS.add(option("--traffic", "CSV files of requests"), OUTPUT)
+@COMMANDS.add(option("--traffic", "CSV files of requests"), _SINGLE_LINE, OUTPUT)
 def traffic_report(args: Namespace) -> Edition:
     """The busiest addresses, methods, 404 responses and bytes per day."""
-    return _previewed(reports.traffic_report(build_session(), args.traffic, args.output))
+    return _report(reports.traffic_report, args, args.traffic, args.output)
 
 
 @COMMANDS.add(_LOGS, option("--report", "text file that receives the report"))
@@ -145,6 +149,10 @@ def list_queries(_: Namespace) -> str:
     return "\n".join(f"{name}: {one.__doc__}" for name, one in sorted(all_queries().items()))
 
 
+def _report(job: Callable[..., Edition], args: Namespace, *arguments: object) -> Edition:
+    return _previewed(job(build_session(), *arguments, single_line=args.single_line))
+
+
 def _previewed(edition: Edition) -> Edition:
     for name in sorted(edition.tables):
         print(name)

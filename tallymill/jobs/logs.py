@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill import schemas
 from tallymill.functions.masking import Codebook
@@ -10,7 +11,7 @@ from tallymill.operators import access_log
 from tallymill.operators.synthetic import generate_web_logs
 from tallymill.operators.traffic import request_date, traffic_to_date
 from tallymill.runtime import filesystem
-from tallymill.runtime.workspace import cached
+from tallymill.runtime.workspace import Workspace
 from tallymill.sources.csv_files import ISO_TIME_IN_SECONDS, csv_scan, write_csv
 from tallymill.sources.editions import Edition
 from tallymill.sources.text_files import read_lines, write_lines_by_file, write_text_file
@@ -33,10 +34,9 @@ def log_to_traffic(log: DataFrame, output: str) -> Edition:
 
     ``log`` has the columns ``line_id``, ``file_name`` and ``line``.
     """
-    with (
-        cached(access_log.parse_requests(log)) as parsed,
-        Edition(log.sparkSession, output) as edition,
-    ):
+    spark, rejected_line = log.sparkSession, F.when(~F.col("is_valid"), F.col("line"))
+    with Workspace(spark, "parsed-log") as scratch, Edition(spark, output) as edition:
+        parsed = scratch.store_new(access_log.parse_requests(log).withColumn("line", rejected_line))
         requests = parsed.where("is_valid").select("line_id", *schemas.TRAFFIC, request_date())
         edition.write("traffic", requests, partition_by="request_date")
         edition.write("quarantine", parsed.where("NOT is_valid").select(*log.columns))
@@ -70,5 +70,6 @@ def generate_traffic(
     requests = generate_web_logs(spark, rows, as_of, seed)
     with Edition(spark, output) as edition:
         folder = write_csv(requests, edition.path("traffic"), ISO_TIME_IN_SECONDS)
-    edition.tables["traffic"] = csv_scan(spark, filesystem.literal_path(folder), schemas.TRAFFIC)
+    files = filesystem.literal_path(folder)
+    edition.tables["traffic"] = csv_scan(spark, files, schemas.TRAFFIC, single_line=True)
     return edition

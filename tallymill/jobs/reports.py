@@ -1,4 +1,8 @@
-"""Report jobs. Each reads CSV files and publishes its sections as one edition of ``output``."""
+"""Report jobs. Each reads CSV files and publishes its sections as one edition of ``output``.
+
+With ``single_line``, which declares that no cell holds a line break, even one file is read by many
+tasks. No job caches its largest input.
+"""
 
 from datetime import date
 
@@ -14,92 +18,113 @@ from tallymill.sources.csv_files import csv_scan
 from tallymill.sources.editions import Edition
 
 
-def sales_report(spark: SparkSession, sales_csv: str, output: str) -> Edition:
+def sales_report(
+    spark: SparkSession, sales_csv: str, output: str, single_line: bool = False
+) -> Edition:
     """Total the revenue per product and per day, and name the best product and the best day."""
-    rows = csv_scan(spark, sales_csv, schemas.SALES)
+    totals = materialize(sales.revenue_totals(csv_scan(spark, sales_csv, schemas.SALES, single_line)))
     with Edition(spark, output) as report:
-        report.write_all(products=sales.sales_by_product(rows), dates=sales.sales_by_date(rows))
-        report.write("best", sales.sales_best_product_and_day(report["products"], report["dates"]))
+        report.write_all(
+            products=totals.select("product_name", "revenue").dropna(),
+            dates=totals.select("sale_date", "revenue").dropna().orderBy("sale_date"),
+            best=sales.sales_best_product_and_day(totals),
+        )
     return report
 
 
 def books_report(
-    spark: SparkSession, books_csv: str, authors_csv: str, output: str, after_year: int = 2000
+    spark: SparkSession,
+    books_csv: str,
+    authors_csv: str,
+    output: str,
+    after_year: int = 2000,
+    single_line: bool = False,
 ) -> Edition:
     """Join books to authors; report top authors, genres, mean prices and the recent books."""
+    titles = csv_scan(spark, books_csv, schemas.BOOKS, single_line)
     with (
-        cached(csv_scan(spark, books_csv, schemas.BOOKS)) as titles,
-        cached(csv_scan(spark, authors_csv, schemas.AUTHORS)) as authors,
+        cached(csv_scan(spark, authors_csv, schemas.AUTHORS, single_line)) as authors,
         Edition(spark, output) as report,
     ):
+        catalogue = report.write("catalogue", books.books_with_authors(titles, authors))
+        totals = materialize(books.price_totals(catalogue))
         report.write_all(
             schemas=_schemas(books=titles, authors=authors),
-            catalogue=books.books_with_authors(titles, authors),
-            top_authors=books.books_top_authors(titles, authors),
-            genres=books.books_per_genre(titles, authors),
-            author_means=books.books_author_avg_price(titles, authors),
-            recent_books=books.books_published_after(titles, authors, after_year),
+            top_authors=books.books_top_authors(totals, authors),
+            genres=books.books_per_genre(totals),
+            author_means=books.books_author_avg_price(totals, authors),
+            recent_books=books.dearest_first(catalogue.where(books.is_published_after(after_year))),
         )
     return report
 
 
 def movies_report(
-    spark: SparkSession, movies_csv: str, actors_csv: str, roles_csv: str, output: str
+    spark: SparkSession,
+    movies_csv: str,
+    actors_csv: str,
+    roles_csv: str,
+    output: str,
+    single_line: bool = False,
 ) -> Edition:
     """Report genre counts, the busiest actor, genre budgets and casts that share a country.
 
-    The inputs stay available to SQL as movies, actors and movie_actors, and their join as
+    The inputs stay available to SQL as movies, actors and movie_actors, and their join as the view
     movie_cast.
     """
+    roles = csv_scan(spark, roles_csv, schemas.ROLES, single_line)
     with (
-        cached(csv_scan(spark, movies_csv, schemas.MOVIES)) as films,
-        cached(csv_scan(spark, actors_csv, schemas.ACTORS)) as actors,
-        cached(csv_scan(spark, roles_csv, schemas.ROLES)) as roles,
+        cached(csv_scan(spark, movies_csv, schemas.MOVIES, single_line)) as films,
+        cached(csv_scan(spark, actors_csv, schemas.ACTORS, single_line)) as actors,
         Edition(spark, output) as report,
     ):
+        cast = movies.movie_cast(films, roles, actors)
+        cast.createOrReplaceTempView("movie_cast")
+        groupings = movies.BY_NAME, movies.BY_GENRE, movies.BY_TITLE
+        totals = materialize(movies.cast_totals(cast, *groupings))
         report.write_all(
             movies_preview=view_preview(films, "movies"),
             actors_preview=view_preview(actors, "actors"),
             movie_actors_preview=view_preview(roles, "movie_actors"),
             genre_counts=movies.movies_per_genre(films),
-            cast=movies.movie_cast(films, roles, actors),
-        )
-        report["cast"].createOrReplaceTempView("movie_cast")
-        report.write_all(
-            busiest_actor=movies.movies_busiest_actor(report["cast"]),
-            genre_budgets=movies.movies_genre_avg_budget(report["cast"]),
-            same_country=movies.movies_same_country_cast(report["cast"]),
+            busiest_actor=movies.movies_busiest_actor(totals),
+            genre_budgets=movies.movies_genre_avg_budget(totals),
+            same_country=movies.movies_same_country_cast(totals),
         )
     return report
 
 
 def weather_report(
-    spark: SparkSession, readings_csv: str, output: str, start: date, end: date
+    spark: SparkSession,
+    readings_csv: str,
+    output: str,
+    start: date,
+    end: date,
+    single_line: bool = False,
 ) -> Edition:
     """Report the count, the hottest readings, the wettest station in a range and monthly means."""
     if start > end:
         raise ValueError(f"the date range starts on {start}, after its end on {end}")
-    with (
-        cached(csv_scan(spark, readings_csv, schemas.WEATHER)) as readings,
-        Edition(spark, output) as report,
-    ):
+    readings = csv_scan(spark, readings_csv, schemas.WEATHER, single_line)
+    totals = materialize(weather.station_month_totals(readings, start, end))
+    with Edition(spark, output) as report:
         report.write_all(
             schemas=_schemas(readings=readings),
-            rows=readings.agg(F.count("*").alias("row_count")),
+            rows=totals.agg(sum_or_zero("rows").alias("row_count")),
             hottest=weather.weather_hottest(readings),
-            wettest=weather.weather_wettest_station(readings, start, end),
-            months=weather.weather_monthly_avg(readings),
+            wettest=weather.wettest(totals),
+            months=weather.monthly_means(totals),
         )
     return report
 
 
-def traffic_report(spark: SparkSession, traffic_csv: str, output: str) -> Edition:
+def traffic_report(
+    spark: SparkSession, traffic_csv: str, output: str, single_line: bool = False
+) -> Edition:
     """Report the busiest addresses, requests per method, 404 responses and bytes per day.
 
-    This is the largest input, so all sections come from a single scan and nothing is cached.
-    The requests stay available to SQL as traffic.
+    All sections come from a single scan. The requests stay available to SQL as traffic.
     """
-    requests = csv_scan(spark, traffic_csv, schemas.TRAFFIC)
+    requests = csv_scan(spark, traffic_csv, schemas.TRAFFIC, single_line)
     traffic.traffic_to_date(requests).createOrReplaceTempView("traffic")
     keys = ["ip", "method", "request_date"]
     totals = materialize(

@@ -2,12 +2,12 @@
 
 Every figure is about pairs of a book and an authors row with its ``author_id``: a book without
 a listed author does not count, and an author who is listed twice doubles their books. Only
-``books_with_authors`` builds those pairs; the aggregates reduce both tables per author first.
+``books_with_authors`` builds those pairs; the aggregates all work on one table of totals.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import exact_mean
@@ -20,39 +20,52 @@ def books_with_authors(books: DataFrame, authors: DataFrame) -> DataFrame:
     return balanced_join(books, authors, "author_id")
 
 
-def books_top_authors(books: DataFrame, authors: DataFrame, k: int = 5) -> DataFrame:
+def price_totals(books: DataFrame) -> DataFrame:
+    """Per author and genre: the number of ``books``, how many are ``priced``, and their ``prices``."""
+    counts = F.count("*").alias("books"), F.count("price").alias("priced")
+    return books.groupBy("author_id", "genre").agg(*counts, F.sum("price").alias("prices"))
+
+
+def catalogue_totals(books: DataFrame, authors: DataFrame) -> DataFrame:
+    """The ``price_totals`` of the catalogue, without building it."""
+    listings = authors.groupBy("author_id").count()
+    scaled = {name: F.col(name) * F.col("count") for name in ("books", "priced", "prices")}
+    return price_totals(books).join(listings, "author_id").withColumns(scaled).drop("count")
+
+
+def books_top_authors(totals: DataFrame, authors: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` author ids with the highest summed price, once for each of their names."""
-    totals = (
-        books.groupBy("author_id")
-        .agg(F.sum("price").alias("prices"))
-        .join(_listings(authors), "author_id")
-        .select("author_id", (F.col("prices") * F.col("listings")).alias("revenue"))
-    )
+    revenues = totals.groupBy("author_id").agg(F.sum("prices").alias("revenue"))
     order = [F.desc_nulls_last("revenue"), "author_id"]
-    named = authors.join(F.broadcast(top(totals, order, k)), "author_id")
+    named = authors.join(F.broadcast(top(revenues, order, k)), "author_id")
     return named.select("author_id", "name", "revenue").distinct().orderBy(*order, "name")
 
 
-def books_per_genre(books: DataFrame, authors: DataFrame) -> DataFrame:
+def books_per_genre(totals: DataFrame) -> DataFrame:
     """The number of catalogue rows per genre."""
-    per_author = books.groupBy("author_id", "genre").count().join(_listings(authors), "author_id")
-    return per_author.groupBy("genre").agg(
-        F.sum(F.col("count") * F.col("listings")).alias("num_books")
-    )
+    return totals.groupBy("genre").agg(F.sum("books").alias("num_books"))
 
 
-def books_author_avg_price(books: DataFrame, authors: DataFrame) -> DataFrame:
+def books_author_avg_price(totals: DataFrame, authors: DataFrame) -> DataFrame:
     """Each author id's mean price, once for each of their names, dearest first."""
-    means = books.groupBy("author_id").agg(exact_mean("price").alias("avg_price"))
+    mean = F.try_divide(F.sum("prices").cast("double"), F.sum("priced"))
+    means = totals.groupBy("author_id").agg(mean.alias("avg_price"))
     named = balanced_join(authors.select("author_id", "name").distinct(), means, "author_id")
     return named.orderBy(F.desc_nulls_last("avg_price"), "author_id", "name")
 
 
 def books_published_after(books: DataFrame, authors: DataFrame, year: int = 2000) -> DataFrame:
     """The catalogue rows of books published after ``year``, dearest first, numbered in ``slot``."""
-    # A date bound reaches the file scan, which a condition on year() would not.
-    recent = books.where(F.col("publish_date") >= date(year + 1, 1, 1))
-    catalogue = books_with_authors(recent, authors)
+    return dearest_first(books_with_authors(books.where(is_published_after(year)), authors))
+
+
+def is_published_after(year: int) -> Column:
+    """A date bound, which reaches the file scan as a condition on year() would not."""
+    return F.col("publish_date") >= date(year + 1, 1, 1)
+
+
+def dearest_first(catalogue: DataFrame) -> DataFrame:
+    """Catalogue rows by descending price, numbered in ``slot``."""
     order = [F.desc_nulls_last("price"), F.asc_nulls_last("book_id"), F.asc_nulls_last("name")]
     return number_rows(catalogue, order, "slot").select("slot", *catalogue.columns)
 
@@ -75,7 +88,3 @@ def genre_decade_prices(books: DataFrame, authors: DataFrame) -> DataFrame:
     )
     medians = exact_medians(known, keys, "price", "median_price")
     return join_null_safe(summary, medians, keys, "left")
-
-
-def _listings(authors: DataFrame) -> DataFrame:
-    return authors.groupBy("author_id").agg(F.count("*").alias("listings"))

@@ -1,12 +1,16 @@
 """Reports on ``movies``, ``actors`` and the ``roles(movie_id, actor_id)`` that link them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import exact_mean
 from tallymill.operators.joins import HotKeys, balanced_join
 from tallymill.operators.ranking import top
 
+BY_NAME, BY_GENRE, BY_TITLE = ["name"], ["genre"], ["title", "country"]
+
 
 def movies_per_genre(movies: DataFrame, k: int | None = None) -> DataFrame:
     """The number of titled movies per genre, descending; all genres unless ``k`` is given."""
@@ -23,21 +27,28 @@ def movie_cast(movies: DataFrame, roles: DataFrame, actors: DataFrame) -> DataFr
     return cast.select(*movies.columns, *actors.columns)
 
 
-def movies_busiest_actor(cast: DataFrame, k: int = 1) -> DataFrame:
-    """The name with the most cast rows. Namesakes count as one."""
-    counts = cast.groupBy("name").agg(F.count("movie_id").alias("num_movies"))
+def cast_totals(cast: DataFrame, *groupings: Sequence[str]) -> DataFrame:
+    """``roles`` and ``avg_budget`` under several groupings at once, each named in ``grouped_by``."""
+    keys = [key for grouping in groupings for key in grouping]
+    name = F.coalesce(*(F.when(F.grouping(first) == 0, first) for first, *_ in groupings))
+    measures = F.count("*").alias("roles"), exact_mean("budget").alias("avg_budget")
+    return cast.groupingSets(groupings, *keys).agg(name.alias("grouped_by"), *measures)
+
+
+def movies_busiest_actor(totals: DataFrame, k: int = 1) -> DataFrame:
+    """From totals ``BY_NAME``, the name with the most cast rows. Namesakes count as one."""
+    counts = _grouping(totals, BY_NAME, F.col("roles").alias("num_movies"))
     return top(counts, [F.desc("num_movies"), F.asc_nulls_last("name")], k)
 
 
-def movies_genre_avg_budget(cast: DataFrame) -> DataFrame:
-    """Mean budget per genre, weighted by cast size. Pass ``movies`` for the unweighted mean."""
-    return cast.groupBy("genre").agg(exact_mean("budget").alias("avg_budget"))
+def movies_genre_avg_budget(totals: DataFrame) -> DataFrame:
+    """From totals ``BY_GENRE``, the mean budget, which is weighted by cast size."""
+    return _grouping(totals, BY_GENRE, F.col("avg_budget"))
 
 
-def movies_same_country_cast(cast: DataFrame, more_than: int = 1) -> DataFrame:
-    """Titles with several cast rows from one country. Equal titles count as one."""
-    counts = cast.groupBy("title", "country").agg(F.count("actor_id").alias("cnt"))
-    return counts.where(F.col("cnt") > more_than)
+def movies_same_country_cast(totals: DataFrame, more_than: int = 1) -> DataFrame:
+    """From totals ``BY_TITLE``, those with several cast rows from one country. Equal titles merge."""
+    return _grouping(totals, BY_TITLE, F.col("roles").alias("cnt")).where(F.col("cnt") > more_than)
 
 
 def actor_careers(movies: DataFrame, roles: DataFrame, actors: DataFrame) -> DataFrame:
@@ -67,3 +78,7 @@ def actor_careers(movies: DataFrame, roles: DataFrame, actors: DataFrame) -> Dat
         )
         .join(actors.select("actor_id").distinct(), "actor_id", "semi")
     )
+
+
+def _grouping(totals: DataFrame, keys: Sequence[str], measure: Column) -> DataFrame:
+    return totals.where(F.col("grouped_by") == keys[0]).select(*keys, measure)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import sum_or_zero
-from tallymill.operators.ranking import running_sums, top, top_per_group
+from tallymill.operators.ranking import running_sums, top_per_group
 from tallymill.runtime.workspace import materialize
 
 MONEY = "decimal(38,2)"
@@ -39,17 +39,28 @@ def sales_by_date(sales: DataFrame) -> DataFrame:
     return _revenue_by(sales, "sale_date").orderBy("sale_date")
 
 
-def best_by_revenue(totals: DataFrame, key: str) -> DataFrame:
-    """The row with the highest revenue; the smallest key wins ties."""
-    return top(totals, [F.desc("revenue"), key], 1)
+def revenue_totals(sales: DataFrame) -> DataFrame:
+    """``sales_by_product`` and ``sales_by_date`` from one scan; a row has one of the two keys."""
+    keys = ["product_name", "sale_date"]
+    totals = sales.groupingSets([[key] for key in keys], *keys).agg(revenue().alias("revenue"))
+    return totals.dropna(how="all", subset=keys)
 
 
-def sales_best_product_and_day(by_product: DataFrame, by_date: DataFrame) -> DataFrame:
-    """One row with the best product and, independently, the best day; none without sales."""
-    product = best_by_revenue(by_product, "product_name").toDF("best_product", "product_revenue")
-    day = best_by_revenue(by_date, "sale_date").toDF("best_date", "date_revenue")
-    both = product.unionByName(day, allowMissingColumns=True)
-    return both.agg(*(F.max(name).alias(name) for name in both.columns)).dropna(how="all")
+def sales_best_product_and_day(totals: DataFrame) -> DataFrame:
+    """From ``revenue_totals``, one row with the best product and, independently, the best day.
+
+    The smallest key wins ties. Without sales there is no row.
+    """
+    product, day = (
+        F.min(F.when(F.isnotnull(key), F.struct(-F.col("revenue"), key, "revenue")))
+        for key in ("product_name", "sale_date")
+    )
+    return totals.agg(
+        product["product_name"].alias("best_product"),
+        product["revenue"].alias("product_revenue"),
+        day["sale_date"].alias("best_date"),
+        day["revenue"].alias("date_revenue"),
+    ).dropna(how="all")
 
 
 def daily_trend(sales: DataFrame) -> DataFrame:

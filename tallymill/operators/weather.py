@@ -6,7 +6,7 @@ month, so the calendar bounds them however many readings a station sends.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import finite_or_null, is_finite, snap_to_zero
@@ -29,24 +29,35 @@ def weather_hottest(readings: DataFrame, k: int = 5) -> DataFrame:
 
 def weather_wettest_station(readings: DataFrame, start: date, end: date, k: int = 1) -> DataFrame:
     """The station with the most precipitation from ``start`` to ``end``, both inclusive."""
-    totals = (
-        readings.where(F.col("obs_date").cast("date").between(start, end))
-        .where(is_finite(F.col("precipitation")))
-        .groupBy("station_id")
-        .agg(F.sum("precipitation").alias("total_precipitation"))
+    return wettest(readings.where(_counts_as_precipitation(start, end)), k)
+
+
+def weather_monthly_avg(readings: DataFrame) -> DataFrame:
+    """Mean temperature per calendar month, pooled over all years, in month order."""
+    return monthly_means(readings.groupBy(_month()).agg(*_temperature_totals()))
+
+
+def station_month_totals(readings: DataFrame, start: date, end: date) -> DataFrame:
+    """What ``wettest`` and ``monthly_means`` need, and the number of ``rows``, from one scan."""
+    in_range = F.when(_counts_as_precipitation(start, end), F.col("precipitation"))
+    return readings.groupBy("station_id", _month()).agg(
+        F.count("*").alias("rows"), F.sum(in_range).alias("precipitation"), *_temperature_totals()
     )
+
+
+def wettest(amounts: DataFrame, k: int = 1) -> DataFrame:
+    """The station whose ``precipitation`` adds up highest."""
+    total = F.sum("precipitation").alias("total_precipitation")
+    totals = amounts.dropna(subset=["precipitation"]).groupBy("station_id").agg(total)
     # Rounding keeps the order of summation from deciding between equal totals.
     order = [F.round("total_precipitation", 6).desc(), F.asc_nulls_last("station_id")]
     return top(totals, order, k)
 
 
-def weather_monthly_avg(readings: DataFrame) -> DataFrame:
-    """Mean temperature per calendar month, pooled over all years, in month order."""
-    return (
-        readings.groupBy(F.month("obs_date").alias("month"))
-        .agg(F.avg(finite_or_null(F.col("temperature"))).alias("avg_temperature"))
-        .orderBy(F.asc_nulls_last("month"))
-    )
+def monthly_means(totals: DataFrame) -> DataFrame:
+    """The mean temperature per ``month``, in month order, from ``degrees`` and ``temperatures``."""
+    mean = F.try_divide(F.sum("degrees"), F.sum("temperatures")).alias("avg_temperature")
+    return totals.groupBy("month").agg(mean).orderBy(F.asc_nulls_last("month"))
 
 
 def monthly_anomalies(readings: DataFrame) -> DataFrame:
@@ -131,3 +142,16 @@ def current_readings(readings: DataFrame) -> DataFrame:
     return latest.select(
         "station_id", "obs_date", "latest.temperature", "latest.precipitation", "latest.file_date"
     )
+
+
+def _month() -> Column:
+    return F.month("obs_date").alias("month")
+
+
+def _counts_as_precipitation(start: date, end: date) -> Column:
+    return F.col("obs_date").cast("date").between(start, end) & is_finite(F.col("precipitation"))
+
+
+def _temperature_totals() -> list[Column]:
+    temperature = finite_or_null(F.col("temperature"))
+    return [F.sum(temperature).alias("degrees"), F.count(temperature).alias("temperatures")]

@@ -33,7 +33,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return access_log.log_fields(_log(spark, data_dir).select("line"))
+    return access_log.log_fields(read_table(spark, data_dir, "access_log").select("line"))
 
 
 def access_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:

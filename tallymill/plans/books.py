@@ -28,7 +28,8 @@ FROM books JOIN authors USING (author_id)
 
 def books_top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five authors whose books' prices add up highest."""
-    return books.books_top_authors(*_tables(spark, data_dir))
+    titles, authors = _tables(spark, data_dir)
+    return books.books_top_authors(books.catalogue_totals(titles, authors), authors)
 
 
 BOOKS_TOP_AUTHORS_SQL = f"""
@@ -43,7 +44,7 @@ ORDER BY revenue DESC NULLS LAST, author_id, name NULLS FIRST
 
 def books_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of catalogue rows per genre."""
-    return books.books_per_genre(*_tables(spark, data_dir))
+    return books.books_per_genre(books.catalogue_totals(*_tables(spark, data_dir)))
 
 
 BOOKS_PER_GENRE_SQL = f"""
@@ -53,7 +54,8 @@ SELECT genre, count(*) AS num_books FROM ({BOOKS_WITH_AUTHORS_SQL}) GROUP BY ALL
 
 def books_author_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's mean price, dearest first."""
-    return books.books_author_avg_price(*_tables(spark, data_dir))
+    titles, authors = _tables(spark, data_dir)
+    return books.books_author_avg_price(books.price_totals(titles), authors)
 
 
 BOOKS_AUTHOR_AVG_PRICE_SQL = f"""

@@ -3,8 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
+from tallymill.operators.synthetic import generate_users
+from tallymill.plans import lookups
 from tallymill.plans.catalogue import all_queries
+from tallymill.plans.settings import AS_OF
+from tallymill.sources.editions import Edition
 
 QUERIES = all_queries()
 
@@ -55,6 +60,7 @@ def test_filters_and_column_choices_reach_the_scan(plan, name, condition, column
     [
         ("sales_line_totals", 0),
         ("sales_by_product", 1),
+        ("log_top_url", 1),
         ("exports_protection_audit", 1),
         ("traffic_sessions", 2),
         ("traffic_error_spikes", 2),
@@ -75,4 +81,47 @@ def test_no_python_workers_or_cross_joins(plan, name):
 @pytest.mark.usefixtures("as_if_large")
 def test_users_are_generated_without_a_shuffle(plan):
     text = plan("generate_users")
-    assert (steps(text, "BroadcastHashJoin"), steps(text, "Exchange")) == (2, 0)
+    assert (steps(text, "BroadcastHashJoin"), steps(text, "Exchange")) == (3, 0)
+
+
+def test_nulls_are_drawn_without_shuffling_generated_text(spark, medium_dir, capsys):
+    vocabulary = lookups.vocabulary(spark, medium_dir)
+    generate_users(spark, 10**9, vocabulary, AS_OF, 1, null_draws=10**7).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not re.search("name|email|city|entry", " ".join(shuffled))
+
+
+def test_the_best_product_and_day_come_from_one_scan(plan):
+    assert steps(plan("sales_best_product_and_day"), "Scan parquet") == 1
+
+
+@pytest.fixture
+def report_steps(spark, medium_dir, capsys, monkeypatch):
+    """Runs a report, and returns the plans of all that it stores and the names of its tables."""
+    names, checkpoint, write = [], DataFrame.checkpoint, Edition.write
+
+    def explained_write(edition, name, rows):
+        names.append(name)
+        rows.explain("formatted")
+        return write(edition, name, rows)
+
+    def run(name):
+        QUERIES[name](spark, medium_dir)
+        return capsys.readouterr().out, names
+
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda d: d.explain("formatted") or checkpoint(d))
+    monkeypatch.setattr(Edition, "write", explained_write)
+    return run
+
+
+def test_the_sales_report_parses_its_files_once(report_steps):
+    assert steps(report_steps("sales_revenue_report")[0], "Scan csv") == 1
+
+
+def test_one_aggregate_feeds_all_sections_on_books(report_steps):
+    assert report_steps("books_catalog_report")[0].count("partial_sum(price#") == 1
+
+
+def test_the_cast_is_aggregated_once_and_never_stored(report_steps):
+    text, tables = report_steps("movies_cast_report")
+    assert steps(text, r"\w+Join") == 2 and steps(text, "Expand") == 1 and "cast" not in tables
