@@ -13,8 +13,8 @@ TRACKED_URLS = 10_000
 # As a share of all lines: what a frequent-items sketch of that size can miscount (under 3 in
 # TRACKED_URLS), plus what is lost by passing on only the better half of its items (2).
 URL_COUNT_ERROR = 5 / TRACKED_URLS
-# Quantiles are then off by at most a 2000th of the group's rows.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size is off by less than a thousandth of the group's rows.
+QUANTILE_SKETCH_SIZE = 4_096
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 _MERGE_FAN_IN = 256
@@ -84,9 +84,10 @@ def heavy_urls(log: DataFrame, min_share: float = 0.005) -> DataFrame:
 def size_quantiles(traffic: DataFrame) -> DataFrame:
     """Estimated median and tail response sizes per day and method.
 
-    Each is a size that occurs in its group, as long as sizes stay below 2**53.
+    Each is a size that occurs in its group.
     """
-    estimates = F.percentile_approx("response_size", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint("response_size", QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUANTILES.values())))
     return (
         traffic.dropna(subset=["ts", "response_size"])
         .groupBy(request_date(), "method")
