@@ -87,7 +87,7 @@ def pack(
     rows = without(pieces, "sequence_id", "offset").select(
         F.struct("*").alias("row"),
         F.col("length").cast("long").alias("length"),
-        F.xxhash64(*map(column_named, key)).alias("draw"),
+        F.shiftrightunsigned(F.xxhash64(*map(column_named, key)), 1).alias("draw"),
     )
     rows = stored(rows, "pieces")
     histogram = _histogram(rows, capacity)
@@ -155,7 +155,7 @@ def _with_ranks(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """
     group_size = sum(histogram.values()) // (_GROUPS_PER_TASK * task_count(rows.sparkSession)) + 1
     splits = [histogram.get(n, 0) // group_size + 1 for n in range(max(histogram, default=0) + 1)]
-    scaled = F.shiftrightunsigned("draw", 33) * constant(splits, "array<long>")[F.col("length")]
+    scaled = F.shiftright("draw", 32) * constant(splits, "array<long>")[F.col("length")]
     grouped = rows.withColumn("part", F.shiftright(scaled, 31))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("part"))
     starts = grouped.groupBy("length", "part").count().withColumn("before", so_far - F.col("count"))
