@@ -38,8 +38,8 @@ class Kind(NamedTuple):
 
 def _email(match: re.Match, cipher: FormatCipher) -> str:
     """The domain is permuted on its own, so colleagues stay colleagues; its ending is kept."""
-    mailbox = _scramble(f"mailbox at {match['domain'].lower()}", match["mailbox"], cipher)
-    return f"{mailbox}@{_scramble('domain', match['domain'], cipher)}{match['ending']}"
+    mailbox, domain = (_scramble(part, match[part], cipher) for part in ("mailbox", "domain"))
+    return f"{mailbox}@{domain}{match['ending']}"
 
 
 def _secret(match: re.Match, cipher: FormatCipher) -> str:
@@ -170,7 +170,7 @@ KINDS = (
     _number("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban),
     _number("card", r"\d{13,19}|\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d{4}|\d{6}[ -]\d{4,5})", _card),
     _number("social_security", r"\d{3}-\d\d-\d{4}", _social_security),
-    _number("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4, end=r"(?!\w)(?!\.\d)"),
+    _number("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
     Kind(
         "ip_address",
         r"::|(?::[0-9A-Fa-f]{1,4}){7}",

@@ -6,7 +6,7 @@ documents, tasks and runs without any shuffle or lookup table, and different one
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -52,21 +52,33 @@ def reveal(
 
 def rewrite(text: str, cipher: FormatCipher, kinds: Sequence[Kind] = KINDS) -> tuple[str, list[Span]]:
     """One text with its valid candidates replaced, and their places."""
-    taken, replacements = bytearray(len(text)), {}
+    replacements, unclaimed = {}, text
     for kind in kinds:
-        finder, position = re.compile(kind.pattern, re.ASCII), 0
-        while match := finder.search(text, position):
-            start, end = match.span("value")
-            if taken.find(1, start, end) < 0 and (pseudonym := kind.replace(match, cipher)):
-                replacements[Span(start, end, kind.name)] = pseudonym
-                taken[start:end], position = b"\1" * (end - start), end
-            else:
-                position = match.start() + 1
-    spans, pieces, done = sorted(replacements), [], 0
-    for span in spans:
+        if found := dict(_replacements(unclaimed, kind, cipher)):
+            replacements |= found
+            unclaimed = _spliced(unclaimed, {span: "\n" * (span.end - span.start) for span in found})
+    return _spliced(text, replacements), sorted(replacements)
+
+
+def _replacements(text: str, kind: Kind, cipher: FormatCipher) -> Iterator[tuple[Span, str]]:
+    finder, position = re.compile(kind.pattern, re.ASCII), 0
+    while match := finder.search(text, position):
+        position = match.start() + 1
+        while match and not (pseudonym := kind.replace(match, cipher)):
+            # A value that is written in groups may have run on into the next word.
+            last_space = text.rfind(" ", *match.span())
+            match = last_space > 0 and finder.match(text, match.start(), last_space)
+        if match:
+            yield Span(*match.span("value"), kind.name), pseudonym
+            position = match.end()
+
+
+def _spliced(text: str, replacements: Mapping[Span, str]) -> str:
+    pieces, done = [], 0
+    for span in sorted(replacements):
         pieces += [text[done : span.start], replacements[span]]
         done = span.end
-    return "".join([*pieces, text[done:]]), spans
+    return "".join([*pieces, text[done:]])
 
 
 def _rewrite_all(
