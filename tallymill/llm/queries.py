@@ -85,6 +85,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
             raise DamagedArchive(f"{failure.source}: {failure.error}")
     records = warc_archives.read_records(warc_archives.read_index(spark, folder))
     is_response = "fields['warc-type'] = 'response'"
+    stated_length = "bigint(http_fields['content-length'])"
     stated_digest = "substring_index(fields['warc-payload-digest'], ':', -1)"
     return records.selectExpr(
         "bigint(fields['page-id']) AS page_id",

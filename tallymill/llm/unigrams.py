@@ -53,6 +53,7 @@ class Unigrams:
     def finish(self, partial: DataFrame) -> DataFrame:
         """Turn ``PARTIAL_COLUMNS`` into ``n_known``, ``train_tokens`` and ``base_score``."""
         rows = stored(partial.withColumn("row", F.monotonically_increasing_id()), "unigram-scores")
+        gain = F.log10(F.col("n") / SMOOTHING + 1)
         gains = (
             rows.select("row", F.explode("rare").alias("word"))
             .join(self.counts, "word")
