@@ -48,7 +48,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Every piece of every document with its token ids and its place in a training sequence."""
     placed = packing.pack(packing.cut_into_pieces(docs, bpe.Vocabulary.load()))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return placed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    places = "sequence_id", "offset"
+    return placed.select("doc_id", "piece", "start", "length", checksum, *places, "ids")
 
 
 STAGES = [

@@ -56,6 +56,7 @@ class BkTree(NamedTuple):
             pairs.append(np.array([probes[found], values[found]]))
             skipped = np.bitwise_count(edges & too_near[distance])
             followed = np.bitwise_count(edges & in_reach[distance]).astype(np.intp)
-            probes, node = np.repeat(probes, followed), ranges(first_child[node] + skipped, followed)
+            probes = np.repeat(probes, followed)
+            node = ranges(first_child[node] + skipped, followed)
         matched_probes, matched_values = np.hstack(pairs)
         return matched_probes, matched_values

@@ -52,7 +52,8 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosti
     for _ in range(boosting.trees):
         chance = _logistic(margins)
         tried = random.permutation(len(edges))[: max(1, round(boosting.feature_share * len(edges)))]
-        split, cut, values, leaf = _grow(binned[tried], labels - chance, chance - chance**2, boosting)
+        residuals, curvatures = labels - chance, chance * (1 - chance)
+        split, cut, values, leaf = _grow(binned[tried], residuals, curvatures, boosting)
         margins += values[leaf]
         trees.append((tried[split], edges[tried[split], cut], values))
     return Forest(bias, *map(np.array, zip(*trees, strict=True)))

@@ -80,7 +80,8 @@ class Contexts:
         for order in self.orders:
             context = (grams.view(np.uint64) >> 8 & (1 << 8 * order) - 1) << 3 | order
             mixed = context * _HASH_MULTIPLIER
-            start = ((mixed ^ mixed >> 32) * _HASH_MULTIPLIER >> 64 - self.table_bits).view(np.int64)
+            mixed = (mixed ^ (mixed >> 32)) * _HASH_MULTIPLIER
+            start = (mixed >> (64 - self.table_bits)).view(np.int64)
             slots.append((np.repeat(start, lengths) + nodes) & (1 << self.table_bits) - 1)
         return Decisions(offsets_of(lengths), self.bits[steps], slots)
 
@@ -118,7 +119,8 @@ class Mixer:
         odds_against = np.exp(-np.sign(outcomes) * refined)
         errors = np.float32(rate) * outcomes * odds_against / (1 + odds_against)
         weights += (errors[:, None, :] * chosen) @ inputs
-        self._corrections[: lanes * BANDS] += np.bincount(band.ravel(), errors.ravel(), lanes * BANDS)
+        corrections = self._corrections[: lanes * BANDS]
+        corrections += np.bincount(band.ravel(), errors.ravel(), len(corrections))
         return (np.abs(outcomes) * np.log1p(odds_against)).sum(1)
 
 
@@ -129,7 +131,9 @@ class Predictor:
     contexts: Contexts
     counts: np.ndarray
 
-    def opinions(self, decisions: Decisions, counted: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    def opinions(
+        self, decisions: Decisions, counted: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each context's log-odds of a one, and the gate, per decision.
 
         Decisions that were ``counted`` into the table are taken out of it once, or the mixer would
@@ -155,7 +159,8 @@ class Predictor:
             # A light block moves the weights in proportion; a heavy one cannot throw them off.
             share = min(1, repeats[block].sum() * len(blocks) / repeats.sum()) / weights.sum()
             outcomes = np.where(decisions.bits, weights, -weights)
-            mixer.step(inputs[None], gates[None], outcomes[None], share * (1 - number / len(blocks)))
+            rate = share * (1 - number / len(blocks))
+            mixer.step(inputs[None], gates[None], outcomes[None], rate)
         return mixer.state()
 
     def code_lengths(self, streams: Texts, state: np.ndarray, rate: float) -> np.ndarray:
@@ -170,7 +175,9 @@ class Predictor:
                 nats[long] += self._run(window, [len(window)], mixer, rate)[0]
         return nats / math.log(2)
 
-    def _run(self, grams: np.ndarray, sizes: Sequence[int], mixer: Mixer, rate: float) -> np.ndarray:
+    def _run(
+        self, grams: np.ndarray, sizes: Sequence[int], mixer: Mixer, rate: float
+    ) -> np.ndarray:
         """Advance all streams side by side, the longest in the first lane."""
         codes, distinct = factorize(grams)
         decisions = self.contexts.decisions(distinct.to_numpy())

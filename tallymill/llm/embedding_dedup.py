@@ -78,7 +78,7 @@ def near_duplicate_vectors(
         .select("*", F.posexplode("vectors").alias("place", "vector"))
         .selectExpr(
             "vector",
-            "inner_links[place] + coalesce(outside[-1], 0) + coalesce(outside[place], 0) AS n_links",
+            "inner_links[place] + zeroifnull(outside[-1]) + zeroifnull(outside[place]) AS n_links",
             "component_id",
         )
     )

@@ -18,7 +18,8 @@ class Permutation:
     def __init__(self, key: bytes, tweak: str, size: int):
         self.size, self._side = size, math.isqrt(size - 1) + 1
         self._width = self._side.bit_length() // 8 + 1
-        self._keyed = hashlib.shake_256(hashlib.sha256(key).digest() + f"{size:x} {tweak};".encode())
+        context = f"{size:x} {tweak};".encode()
+        self._keyed = hashlib.shake_256(hashlib.sha256(key).digest() + context)
 
     def encrypt(self, value: int) -> int:
         """The place of ``value`` in the order."""
@@ -67,7 +68,7 @@ class FormatCipher:
         alphabets: Sequence[Sequence],
         is_valid: Callable[[list], bool] = lambda _: True,
     ) -> list:
-        """Other symbols, each from its own alphabet. Valid input is needed and gives valid output."""
+        """Other valid symbols in place of valid ones, each from its own alphabet."""
         value = 0
         for symbol, alphabet in zip(symbols, alphabets, strict=True):
             value = value * len(alphabet) + alphabet.index(symbol)

@@ -55,7 +55,7 @@ def connecting_links(
 
 
 def _bounded_buckets(fingerprints: DataFrame, radius: int, max_size: int) -> DataFrame:
-    """Each fingerprint in each of its buckets, named by its ``free`` bits and the others' values."""
+    """Each fingerprint in each of its buckets: the ``free`` bits, and the others' values."""
     entries = fingerprints.select("fingerprint", F.lit(-1).cast("long").alias("free"))
     masks, settled = {-1}, []
     while True:

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from tallymill.functions.binding import column_named
 from tallymill.llm import unigrams
 from tallymill.llm.arrays import factorize
-from tallymill.llm.context_mixing import MAX_ORDER, Contexts, Mixer, Predictor, ngrams, token_streams
+from tallymill.llm.context_mixing import (
+    MAX_ORDER,
+    Contexts,
+    Mixer,
+    Predictor,
+    ngrams,
+    token_streams,
+)
 from tallymill.llm.tasks import (
     Batches,
     Columns,

@@ -67,7 +67,8 @@ def _card(match: re.Match, cipher: FormatCipher) -> str | None:
 
 def _social_security(match: re.Match, cipher: FormatCipher) -> str | None:
     areas = [*range(1, 666), *range(667, 900)]
-    parts, choices = list(map(int, match["value"].split("-"))), [areas, range(1, 100), range(1, 10**4)]
+    choices = [areas, range(1, 100), range(1, 10_000)]
+    parts = list(map(int, match["value"].split("-")))
     if not _within(parts, choices):
         return None
     return "{:03}-{:02}-{:04}".format(*cipher.replace("social security", parts, choices))
@@ -120,7 +121,8 @@ def _scramble(tweak: str, value: str, cipher: FormatCipher, keep_hex: bool = Fal
     letters = _HEX_LETTERS if is_hex(symbols) else ascii_lowercase
     alphabets = [digits if symbol in digits else letters for symbol in symbols]
     others = cipher.replace(tweak, symbols, alphabets, lambda new: is_hex(new) == is_hex(symbols))
-    cased = (new.upper() if old.isupper() else new for old, new in zip(written, others, strict=True))
+    pairs = zip(written, others, strict=True)
+    cased = (new.upper() if old.isupper() else new for old, new in pairs)
     return _refill("[0-9A-Za-z]", value, cased)
 
 
@@ -144,7 +146,8 @@ def _iban_check(country: str, account: str) -> str:
 
 
 def _number(name: str, layout: str, replace: Callable, end: str = _END) -> Kind:
-    return Kind(name, re.sub(r"\?P<\w+>", "?:", layout), f"{_START}(?P<value>{layout}){end}", replace)
+    hint = re.sub(r"\?P<\w+>", "?:", layout)
+    return Kind(name, hint, f"{_START}(?P<value>{layout}){end}", replace)
 
 
 _YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d)", r"(?P<day>\d\d)"
@@ -184,7 +187,7 @@ KINDS = (
     Kind(
         "phone",
         r"\d{3}[ .-]\d{4}",
-        rf"{_START}(?:\+?1[ .-]?)?(?P<value>(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}){_END}",
+        _START + r"(?:\+?1[ .-]?)?(?P<value>(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})" + _END,
         _phone,
     ),
     Kind("phone", r"\+\d", rf"{_START}\+[1-9](?P<value>(?:[ .-]?\(?\d\)?){{7,14}})(?!\w)", _phone),

@@ -50,13 +50,16 @@ def reveal(
     return _rewrite_all(docs, FormatCipher(key, step=-1), text, kinds)
 
 
-def rewrite(text: str, cipher: FormatCipher, kinds: Sequence[Kind] = KINDS) -> tuple[str, list[Span]]:
+def rewrite(
+    text: str, cipher: FormatCipher, kinds: Sequence[Kind] = KINDS
+) -> tuple[str, list[Span]]:
     """One text with its valid candidates replaced, and their places."""
     replacements, unclaimed = {}, text
     for kind in kinds:
         if found := dict(_replacements(unclaimed, kind, cipher)):
             replacements |= found
-            unclaimed = _spliced(unclaimed, {span: "\n" * (span.end - span.start) for span in found})
+            blanks = {span: "\n" * (span.end - span.start) for span in found}
+            unclaimed = _spliced(unclaimed, blanks)
     return _spliced(text, replacements), sorted(replacements)
 
 

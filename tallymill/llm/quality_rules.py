@@ -189,7 +189,8 @@ def _common_words(texts: DataFrame, min_docs: int, min_words: int) -> Mapping[st
     partial = map_batches(
         texts, lambda rows: combined_counts(frequencies(rows)), "lang string, word binary, n long"
     )
-    totals = partial.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs)
+    summed = partial.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    totals = summed.where(F.col("n") >= min_docs)
     leading = top_per_group(totals, ["lang"], [F.desc("n"), "word"], COMMON_WORDS)
     lists = leading.groupBy("lang").agg(F.array_sort(F.collect_list("word")))
     vocabulary = dict(lists.orderBy("lang").take(MAX_LANGUAGES + 1))

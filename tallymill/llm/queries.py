@@ -89,7 +89,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     stated_digest = "substring_index(fields['warc-payload-digest'], ':', -1)"
     return records.selectExpr(
         "bigint(fields['page-id']) AS page_id",
-        f"if({is_response}, length(payload), bigint(http_fields['content-length'])) AS payload_bytes",
+        f"if({is_response}, length(payload), {stated_length}) AS payload_bytes",
         f"if({is_response}, sha2(payload, 256), {stated_digest}) AS payload_digest",
         "fields['warc-type'] AS record_type",
         "bigint(fields['refers-to-page-id']) AS refers_to",

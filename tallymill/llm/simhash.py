@@ -39,7 +39,8 @@ def fingerprints(texts: Texts, shingle_words: int = SHINGLE_WORDS) -> np.ndarray
     data, hashes = spaced.data.tobytes(), np.empty(len(first), "<u8")
     for at in range(0, len(first), _SHINGLES_AT_ONCE):
         part = slice(at, at + _SHINGLES_AT_ONCE)
-        pieces = [data[a:b] for a, b in zip(starts[part].tolist(), ends[part].tolist(), strict=True)]
+        spans = zip(starts[part].tolist(), ends[part].tolist(), strict=True)
+        pieces = [data[start:end] for start, end in spans]
         hashes[part] = np.fromiter(map(xxh64_intdigest, pieces, repeat(HASH_SEED)), np.uint64)
 
     by_byte = hashes.view(np.uint8).reshape(-1, 8).T
@@ -64,7 +65,7 @@ def near_duplicates(
     grouped = _with_groups(distinct, max_distance)
     leaders = stored(_leaders(grouped).where("size > 1"), "simhash-groups")
     named = HotKeys.from_counts(leaders, "group", "size").join(grouped, leaders, "left")
-    named = named.select("fingerprint", F.coalesce("leader", "first")["doc_id"].alias("component_id"))
+    named = named.selectExpr("fingerprint", "coalesce(leader, first).doc_id AS component_id")
     return (
         HotKeys.from_counts(distinct, "fingerprint", "copies")
         .join(prints, named)
@@ -100,7 +101,9 @@ def _identity(text: str) -> Column:
 def _fingerprint_tables(docs: DataFrame, words: int, text: str) -> tuple[DataFrame, DataFrame]:
     """Every row's fingerprint; and every fingerprint's ``first`` row and number of ``copies``."""
     texts = docs.select(_identity(text).alias("identity"), column_named(text).alias("text"))
-    hashed = with_text_measures(texts, "text", lambda t: [fingerprints(t, words)], "fingerprint long")
+    hashed = with_text_measures(
+        texts, "text", lambda part: [fingerprints(part, words)], "fingerprint long"
+    )
     prints = stored(hashed.drop("text"), "fingerprints")
     summary = F.min("identity").alias("first"), F.count("*").alias("copies")
     return prints, stored(prints.groupBy("fingerprint").agg(*summary), "distinct-fingerprints")

@@ -39,7 +39,8 @@ class Unigrams:
     @classmethod
     def fit(cls, texts: DataFrame) -> "Unigrams":
         """Count every token of the column ``text``. A null text is just its end."""
-        partial = map_batches(texts, lambda rows: combined_counts(_count(rows)), "word binary, n long")
+        columns = "word binary, n long"
+        partial = map_batches(texts, lambda rows: combined_counts(_count(rows)), columns)
         counts = stored(partial.groupBy("word").agg(F.sum("n").alias("n")), "unigrams")
         tokens, distinct = counts.agg(F.sum("n"), F.count("*")).first()
         return cls(counts, tokens or 0, distinct)
@@ -58,7 +59,7 @@ class Unigrams:
             rows.select("row", F.explode("rare").alias("word"))
             .join(self.counts, "word")
             .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("gain"))
+            .agg(F.count("*").alias("n_rare"), F.sum(gain).alias("gain"))
         )
         log_total = math.log10(self.tokens + SMOOTHING * (self.distinct + 1))
         log_counts = F.expr("log_counts + coalesce(gain, 0)")
@@ -72,7 +73,7 @@ class Unigrams:
 
 
 def score_partly(texts: Texts, frequent: Mapping[bytes, int]) -> Columns:
-    """``PARTIAL_COLUMNS``: sums in which all but frequent tokens count as unseen, and those others."""
+    """``PARTIAL_COLUMNS``: sums that count all rare tokens as unseen, and those tokens."""
     words, ends = texts.lower().words, frequent.get(_END, 0)
     codes, distinct = words.factorized
     counts = np.fromiter(map(frequent.get, distinct.to_numpy(False), repeat(0)), np.int64)

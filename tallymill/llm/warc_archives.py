@@ -72,7 +72,7 @@ def normalise(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """``archive``, ``offset``, ``length``, ``record_type``, ``record_id`` and ``url`` per record."""
+    """Per record: ``archive``, ``offset``, ``length``, ``record_type``, ``record_id``, ``url``."""
     folder = filesystem.qualify(spark, folder)
     reader = spark.read.schema(_INDEX_COLUMNS).option("pathGlobFilter", f"*{INDEX_SUFFIX}")
     name = F.regexp_replace("_metadata.file_name", f"{re.escape(INDEX_SUFFIX)}$", "")

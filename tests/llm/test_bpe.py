@@ -18,7 +18,8 @@ from tests.llm.samples import DOCS, odd_docs, prose
 
 TRICKY = [
     *"'sd \n\t1é²!\0\x1c\x85\xa0\u3000😀",
-    *("'s", "'re", "ll", "  ", "\r\n", "the", "23", "中文", "<|", "<|endoftext|>", "a" * 70, "." * 99),
+    *("'s", "'re", "ll", "  ", "\r\n", "the", "23", "中文", "<|", "<|endoftext|>"),
+    *("a" * 70, "." * 99),
 ]
 
 
@@ -101,7 +102,8 @@ def test_suffix_sums_answer_what_the_lengths_would(table, vocabulary, ids_of):
         return sum(n > limit for n in lengths), sum(min(n, limit) for n in lengths)
 
     totals = len(lengths), sum(lengths)
-    rows = [(n, lengths.count(n), *cut_at(n), 1 - cut_at(n)[0] / 100, *totals) for n in set(lengths)]
+    counts = Counter(lengths).items()
+    rows = [(n, count, *cut_at(n), 1 - cut_at(n)[0] / 100, *totals) for n, count in counts]
     assert_rows(sums, rows)
     limits = [*range(40), 2_048, 10**9]
     assert_rows(token_counts.at_limits(sums, limits), [(n, *cut_at(n)) for n in limits])

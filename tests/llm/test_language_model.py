@@ -112,7 +112,8 @@ def test_a_long_text_is_scored_whole_in_windows(model, monkeypatch):
 
 def test_mixing_training_and_adapting_each_pay_on_held_out_text(model):
     predictor, text = model.predictor.value, prose(80, 5_000)
-    streams, scrambled = streams_of(text), streams_of("".join(random.Random(1).sample(text, len(text))))
+    streams = streams_of(text)
+    scrambled = streams_of("".join(random.Random(1).sample(text, len(text))))
     decisions = predictor.contexts.decisions(ngrams(streams, max(SMALL.orders)))
     signed = predictor.opinions(decisions)[0] * np.where(decisions.bits, 1, -1)[:, None]
     single_contexts = np.log2(1 + np.exp(-signed)).sum(0)

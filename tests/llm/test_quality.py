@@ -54,7 +54,8 @@ def test_base_counts_equal_brute_force(spark, data_dir):
     rng = random.Random(4)
     pieces = ["a", "b", "A", "a b a b", "é#"]
     noise = [
-        "".join(rng.choice(pieces) + rng.choice("   \n\t") for _ in range(n % 40)) for n in range(600)
+        "".join(rng.choice(pieces) + rng.choice("   \n\t") for _ in range(number % 40))
+        for number in range(600)
     ]
     docs = [*odd_docs(), *enumerate(noise, start=100)]
     folder = data_dir(documents=([(*row, None) for row in docs], LANG_DOCS))
@@ -85,7 +86,8 @@ def test_unseen_prose_is_kept_and_matched_to_its_language(verdicts):
 
 
 def test_either_histogram_rejects_what_the_base_rules_let_through(verdicts):
-    keywords = " ".join(w for w in prose(7, 900).split() if w.lower().strip(".") not in COMMON["en"])
+    words = prose(7, 900).split()
+    keywords = " ".join(word for word in words if word.lower().strip(".") not in COMMON["en"])
     texts = [junk(0), junk(1), keywords]
     assert verdicts(texts, "base_failed") == verdicts(texts) == [False] * 3
     assert verdicts([keywords], "character_distance")[0] < 0.1
@@ -150,7 +152,8 @@ def test_a_bounded_sample_of_odd_labels_gives_one_forest_under_any_partitioning(
     docs = table([*docs, *docs[:9], (None, "", 0, 0)], f"{DOCS}, label int, score int")
     odd = [(None, 1), (0, None), (1, 7), (2, 0), (999, 1)]
     labels = table([(n, 1 - n % 2) for n in range(200)] + odd, LABELS)
-    forests = [quality_classifier.train(d, labels, max_rows=120) for d in (docs, docs.repartition(5))]
+    layouts = docs, docs.repartition(5)
+    forests = [quality_classifier.train(layout, labels, max_rows=120) for layout in layouts]
     assert np.array_equal(forests[0].leaves, forests[1].leaves)
     unseen = table([(prose(500), 9), (junk(500), 9), (None, 9), ("", 9)], "text string, score int")
     good, bad, null, empty = quality_classifier.classify(unseen, forests[0]).collect()

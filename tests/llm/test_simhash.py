@@ -41,7 +41,9 @@ def test_a_tree_finds_exactly_the_values_within_the_radius(radius):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("radius", "bits", "bucket"), [(2, 64, 10**6), (2, 24, 150), (3, 64, 10**6)])
+@pytest.mark.parametrize(
+    ("radius", "bits", "bucket"), [(2, 64, 10**6), (2, 24, 150), (3, 64, 10**6)]
+)
 def test_sharded_trees_lose_no_link_even_in_crowded_buckets(table, radius, bits, bucket):
     values = clustered(1_200, bits)
     fingerprints = table([(value,) for value in values.view(np.int64).tolist()], "fingerprint long")
