@@ -96,7 +96,8 @@ def sweep(args: Namespace) -> str:
     """Encrypt recent plain exports, and print the plain runs that are now safe to delete."""
     archive = Archive(build_session(), args.archive)
     try:
-        return _sources(encrypt_exports(archive, args.key, args.date, args.days, not args.every_day))
+        swept = encrypt_exports(archive, args.key, args.date, args.days, not args.every_day)
+        return _sources(swept)
     except IncompleteSweep as outcome:
         print(_sources(outcome.swept))
         raise

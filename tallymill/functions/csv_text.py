@@ -20,7 +20,8 @@ def split_cells(record: Column) -> Column:
         return F.when(cell.startswith('"'), inner).otherwise(cell)
 
     written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
-    return F.when(record.contains('"'), F.transform(written, unquoted)).otherwise(F.split(record, ","))
+    with_quotes = F.when(record.contains('"'), F.transform(written, unquoted))
+    return with_quotes.otherwise(F.split(record, ","))
 
 
 def is_well_formed(record: Column) -> Column:

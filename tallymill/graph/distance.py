@@ -45,7 +45,8 @@ def distances(graph: CastGraph, source_id: int | None = None) -> DataFrame:
 
 def _search(graph: CastGraph, relay: Relay, scratch: Workspace, source_id: int) -> DataFrame:
     """The ``hops`` of every actor who can be reached."""
-    reached = local_rows(graph.spark, [(source_id, 0, True)], "actor_id long, hops int, new boolean")
+    columns = "actor_id bigint, hops int, new boolean"
+    reached = local_rows(graph.spark, [(source_id, 0, True)], columns)
     shortcuts = None
     for finished in count():
         if finished == ROUNDS_WITHOUT_SHORTCUTS:
@@ -77,7 +78,7 @@ def _least_in_casts(relay: Relay, actors: DataFrame, value: Column) -> DataFrame
 
 
 def _shortcuts(graph: CastGraph, scratch: Workspace) -> DataFrame:
-    """Paths from ``actor_id`` to ``end`` along chains, of each ``length`` that is a power of two."""
+    """Paths from ``actor_id`` to ``end`` along chains, whose ``length`` is a power of two."""
     walks = scratch.store_new(_chain_steps(graph))
     levels, length = [walks], 1
     # Walks along a chain run out. Those round a ring do not, but it has more walks than hops.

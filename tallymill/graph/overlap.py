@@ -28,8 +28,10 @@ def repeated_costars(graph: CastGraph) -> DataFrame:
 
     troupes = scratch.store_new(_troupes(closed.where("via_actor")))
     partners = troupes.withColumnRenamed("actor_id", "partner_id")
-    in_troupes = fan_out_join(troupes, partners, ["movie_id", "troupe"]).where("actor_id < partner_id")
-    direct = closed.where("NOT via_actor").selectExpr("least(high, low)", "greatest(high, low)", "via")
+    paired = fan_out_join(troupes, partners, ["movie_id", "troupe"])
+    in_troupes = paired.where("actor_id < partner_id")
+    in_order = "least(high, low)", "greatest(high, low)"
+    direct = closed.where("NOT via_actor").selectExpr(*in_order, "via")
     meetings = in_troupes.select("actor_id", "partner_id", "movie_id").union(direct).distinct()
     pairs = meetings.toDF("actor_a", "actor_b", "movie_id").groupBy("actor_a", "actor_b").count()
 
@@ -47,7 +49,8 @@ def wedges(graph: CastGraph) -> DataFrame:
     two such paths from its busiest corner, and a role costs only the smaller of its cast and its
     career (Chiba and Nishizeki, "Arboricity and Subgraph Listing Algorithms", 1985).
     """
-    sized = graph.join_actors(graph.join_movies(graph.roles, graph.cast_sizes()), graph.movie_counts())
+    with_casts = graph.join_movies(graph.roles, graph.cast_sizes())
+    sized = graph.join_actors(with_casts, graph.movie_counts())
     actor = "struct(movies AS roles, true AS is_actor, actor_id AS id)"
     movie = "struct(cast_size AS roles, false AS is_actor, movie_id AS id)"
     both_ways = f"stack(2, {actor}, {movie}, {movie}, {actor}) AS (via, low)"
@@ -70,7 +73,8 @@ def _troupes(closed: DataFrame) -> DataFrame:
     as_one = F.sum("count") > F.count_distinct("actor_id") ** 2
     merged = members.groupBy("movie_id").agg(as_one.alias("as_one")).where("as_one")
     marked = balanced_join(members, merged, "movie_id", "left")
-    return marked.selectExpr("movie_id", "if(as_one, movie_id, troupe) AS troupe", "actor_id").distinct()
+    troupe = "if(as_one, movie_id, troupe) AS troupe"
+    return marked.selectExpr("movie_id", troupe, "actor_id").distinct()
 
 
 def similar_casts(graph: CastGraph, min_similarity: float = 0.6, min_cast: int = 3) -> DataFrame:

@@ -22,7 +22,8 @@ def sales_report(
     spark: SparkSession, sales_csv: str, output: str, single_line: bool = False
 ) -> Edition:
     """Total the revenue per product and per day, and name the best product and the best day."""
-    totals = materialize(sales.revenue_totals(csv_scan(spark, sales_csv, schemas.SALES, single_line)))
+    rows = csv_scan(spark, sales_csv, schemas.SALES, single_line)
+    totals = materialize(sales.revenue_totals(rows))
     with Edition(spark, output) as report:
         report.write_all(
             products=totals.select("product_name", "revenue").dropna(),

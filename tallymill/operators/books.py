@@ -21,7 +21,7 @@ def books_with_authors(books: DataFrame, authors: DataFrame) -> DataFrame:
 
 
 def price_totals(books: DataFrame) -> DataFrame:
-    """Per author and genre: the number of ``books``, how many are ``priced``, and their ``prices``."""
+    """Per author and genre: the ``books``, how many are ``priced``, and their summed ``prices``."""
     counts = F.count("*").alias("books"), F.count("price").alias("priced")
     return books.groupBy("author_id", "genre").agg(*counts, F.sum("price").alias("prices"))
 

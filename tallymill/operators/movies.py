@@ -28,7 +28,7 @@ def movie_cast(movies: DataFrame, roles: DataFrame, actors: DataFrame) -> DataFr
 
 
 def cast_totals(cast: DataFrame, *groupings: Sequence[str]) -> DataFrame:
-    """``roles`` and ``avg_budget`` under several groupings at once, each named in ``grouped_by``."""
+    """``roles`` and ``avg_budget`` under several groupings at once, named in ``grouped_by``."""
     keys = [key for grouping in groupings for key in grouping]
     name = F.coalesce(*(F.when(F.grouping(first) == 0, first) for first, *_ in groupings))
     measures = F.count("*").alias("roles"), exact_mean("budget").alias("avg_budget")
@@ -47,7 +47,7 @@ def movies_genre_avg_budget(totals: DataFrame) -> DataFrame:
 
 
 def movies_same_country_cast(totals: DataFrame, more_than: int = 1) -> DataFrame:
-    """From totals ``BY_TITLE``, those with several cast rows from one country. Equal titles merge."""
+    """From totals ``BY_TITLE``, the titles with several cast rows from one country."""
     return _grouping(totals, BY_TITLE, F.col("roles").alias("cnt")).where(F.col("cnt") > more_than)
 
 

@@ -119,7 +119,8 @@ def copy_file(spark: SparkSession, source: str, destination: str) -> None:
         rename = getattr(hadoop.fs, "Options$Rename")
         options = spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(draft, target, options)
+        context = hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+        context.rename(draft, target, options)
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:

@@ -127,7 +127,8 @@ class Archive:
 
         filesystem.make_folder(self.spark, self.root)
         with self.staging() as staging:
-            write_csv_folders(in_order.select("run_no", *USER_CELLS), "run_no", staging.path("runs"))
+            cells = in_order.select("run_no", *USER_CELLS)
+            write_csv_folders(cells, "run_no", staging.path("runs"))
             for number, (export, name, opening_id) in enumerate(runs):
                 folder = ensure_header(self.spark, staging.path("runs", f"run_no={number}"))
                 if opening_id is None:

@@ -146,7 +146,7 @@ class StoredTable:
             self.commit(self.draft(rows, periods, *loads))
 
     def compact(self) -> None:
-        """Rewrite each period that consists of several loads as one. What is read stays the same."""
+        """Rewrite each period that consists of several loads as one, with the same contents."""
         scattered = [period for period, folders in self._head().folders.items() if len(folders) > 1]
         folders = {period: _new_folder() for period in scattered}
         for period, folder in folders.items():

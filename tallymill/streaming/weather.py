@@ -23,7 +23,7 @@ def follow_temperature_records(landing: Landing, output: str) -> StreamingQuery:
 
     A day may come in several batches, and days in any order. Further readings can only raise a
     day's high, so a day without an alert needs no memory: the alerts are all the state there is.
-    New days are appended, and only a batch that adds to a stored day rewrites the months from it on.
+    New days are appended. Only a batch that adds to an earlier day rewrites the months from it on.
     """
     by_month = F.trunc("file_date", "month")
     alerts = StoredTable(landing.spark, filesystem.join(output, "alerts"), ALERTS, by_month)

@@ -72,7 +72,10 @@ def test_a_pause_of_exactly_thirty_minutes_continues_a_visit(requests):
         request(ts=None),
     )
     later = at(0, 45) + TICK
-    expected = [("a", at(-0.25), at(0, 15), 3, 5, "/a", "/b"), ("a", later, later, 1, 0, None, None)]
+    expected = [
+        ("a", at(-0.25), at(0, 15), 3, 5, "/a", "/b"),
+        ("a", later, later, 1, 0, None, None),
+    ]
     assert_rows(timelines.sessions(rows), expected)
 
 
@@ -84,7 +87,8 @@ def test_a_request_exactly_sixty_seconds_back_is_not_part_of_a_burst(requests):
         request("just in time", at(2, 19, 30) + TICK),
         *[request("twice", at(5)), request("twice", at(4))] * 20,
     )
-    assert_rows(timelines.rate_bursts(rows), [("just in time", 20, end, 19), ("twice", 20, at(4), 40)])
+    expected = [("just in time", 20, end, 19), ("twice", 20, at(4), 40)]
+    assert_rows(timelines.rate_bursts(rows), expected)
 
 
 def test_a_tie_for_tenth_place_goes_to_the_greater_url(requests):
@@ -96,7 +100,8 @@ def test_a_tie_for_tenth_place_goes_to_the_greater_url(requests):
         request(url=None),
     )
     others = [(DAY, slot, url, 1, 1) for slot, url in enumerate("jihgfedcb", start=2)]
-    assert_rows(traffic.daily_top_urls(rows), [(DAY, 1, "k", 3, 2), *others, (day(1), 1, "a", 1, 1)])
+    expected = [(DAY, 1, "k", 3, 2), *others, (day(1), 1, "a", 1, 1)]
+    assert_rows(traffic.daily_top_urls(rows), expected)
 
 
 def test_a_tie_for_tenth_place_goes_to_the_smaller_address(requests):
@@ -121,7 +126,7 @@ def test_methods_statuses_and_bytes_with_nulls(requests):
 
 def test_a_page_is_missing_only_strictly_after_it_last_worked(requests):
     rows = requests(
-        *(request(ip, at(hour), code=404) for ip, hour in [("a", 1), ("a", 2), ("b", 3), (None, 4)]),
+        *(request(ip, at(hour), code=404) for hour, ip in enumerate(["a", "a", "b", None], 1)),
         request("c", at(2)),
         request(ts=at(1), url="/back", code=404),
         request(ts=at(2), url="/back"),
@@ -138,7 +143,8 @@ def test_a_page_is_missing_only_strictly_after_it_last_worked(requests):
 
 
 def test_a_null_group_stands_beside_its_subtotal(requests):
-    rows = requests(request(size=5), request(None, size=2), request(method=None, code=None, size=None))
+    unknown = request(method=None, code=None, size=None)
+    rows = requests(request(size=5), request(None, size=2), unknown)
     expected = [
         (3, DAY, "GET", 200, 2, 1, 7),
         (3, DAY, None, None, 1, 1, None),
@@ -154,7 +160,8 @@ def test_a_spike_needs_five_errors_and_more_than_thrice_the_rate_of_24_hours(req
     def hour(number, errors, others):
         return [request(ts=at(number), code=code) for code in [599] * errors + [600] * others]
 
-    rows = requests(*hour(0, 1, 2), *hour(24, 5, 0), *hour(49, 0, 30), *hour(50, 4, 0), *hour(51, 5, 0))
+    hours = [(0, 1, 2), (24, 5, 0), (49, 0, 30), (50, 4, 0), (51, 5, 0)]
+    rows = requests(*(row for figures in hours for row in hour(*figures)))
     expected = [
         (at(0), 3, 1, 0, 0, False),
         (at(24), 5, 5, 3, 1, False),
@@ -179,20 +186,27 @@ def test_blank_and_short_log_lines_count(table):
 
 
 def test_line_totals_are_exact(sold):
-    rows = sold(("a", 3, "0.10", DAY), ("a", -2, "1.25", DAY), ("a", None, "1", DAY), ("a", 1, None, DAY))
+    lines = [(3, "0.10"), (-2, "1.25"), (None, "1"), (1, None)]
+    rows = sold(*(("a", quantity, price, DAY) for quantity, price in lines))
     totals = [(Decimal("0.30"),), (Decimal("-2.50"),), (None,), (None,)]
     assert_rows(sales.sales_line_totals(rows).select("total"), totals)
 
 
 def test_a_week_of_revenue_reaches_back_six_days(sold):
-    rows = sold(("a", 1, "10", day(0)), (None, -1, "3", day(7)), ("a", 1, None, day(7)), ("a", 1, "9", None))
+    a_week_later = (None, -1, "3", day(7)), ("a", 1, None, day(7))
+    rows = sold(("a", 1, "10", day(0)), *a_week_later, ("a", 1, "9", None))
     quiet = [(day(number), 0, 0, 10, 10) for number in range(1, 7)]
     assert_rows(sales.daily_trend(rows), [(day(0), 1, 10, 10, 10), *quiet, (day(7), 2, -3, -3, 7)])
 
 
 def test_returns_can_lift_a_running_share_above_one(sold):
     rows = sold(("b", 1, "5", None), ("B", 5, "1", DAY), ("c", 1, None, DAY), ("d", -1, "2", DAY))
-    expected = [("B", 1, 5, 5, 0.625), ("b", 2, 5, 10, 1.25), ("c", 3, 0, 10, 1.25), ("d", 4, -2, 8, 1.0)]
+    expected = [
+        ("B", 1, 5, 5, 0.625),
+        ("b", 2, 5, 10, 1.25),
+        ("c", 3, 0, 10, 1.25),
+        ("d", 4, -2, 8, 1.0),
+    ]
     assert_rows(sales.product_pareto(rows), expected)
     assert_rows(sales.product_pareto(rows.where("price IS NULL")), [("c", 1, 0, 0, None)])
 
@@ -229,11 +243,13 @@ def test_equally_hot_readings_go_by_date(readings):
         *((2, DAY, value) for value in (math.nan, math.inf, None, 31.0, 29.0)),
     )
     days = [(DAY, 31.0), (day(1), 30.0), (day(1), 30.0), (day(2), 30.0), (None, 30.0)]
-    assert_rows(weather.weather_hottest(rows), [(n, *d) for n, d in enumerate(days, 1)], ordered=True)
+    expected = [(slot, *reading) for slot, reading in enumerate(days, start=1)]
+    assert_rows(weather.weather_hottest(rows), expected, ordered=True)
 
 
 def test_a_norm_pools_readings_and_not_years(readings):
-    rows = readings(*[(1, date(2023, 3, 5), 2.0)] * 3, (1, DAY, 10.0), (1, DAY, math.nan), (2, DAY, 0.3))
+    last_year = [(1, date(2023, 3, 5), 2.0)] * 3
+    rows = readings(*last_year, (1, DAY, 10.0), (1, DAY, math.nan), (2, DAY, 0.3))
     expected = [
         (1, date(2023, 3, 1), 3, 2.0, 4.0, -2.0),
         (1, date(2024, 3, 1), 1, 10.0, 4.0, 6.0),
@@ -244,21 +260,24 @@ def test_a_norm_pools_readings_and_not_years(readings):
 
 def test_thirty_degrees_is_hot_and_an_unusable_day_ends_a_wave(readings):
     highs = [29.9, 30.0, 33.0, 30.0, math.nan, 35.0, 35.0]
-    rows = readings(*((1, day(n), high) for n, high in enumerate(highs)), (1, day(2), 5.0), (1, day(6), 36.0))
+    corrections = (1, day(2), 5.0), (1, day(6), 36.0)
+    rows = readings(*((1, day(n), high) for n, high in enumerate(highs)), *corrections)
     assert_rows(weather.heat_waves(rows), [(1, day(1), day(3), 3, 33.0)])
 
 
 def test_gaps_lie_on_the_line_between_daily_means(readings):
-    rows = readings((1, DAY, -4.0), (1, DAY, 0.0), (1, day(1), math.inf), (1, day(3), 4.0), (2, DAY, 1.0))
+    first_day = (1, DAY, -4.0), (1, DAY, 0.0), (2, DAY, 1.0)
+    rows = readings(*first_day, (1, day(1), math.inf), (1, day(3), 4.0))
     line = [(1, DAY, -2.0, False), (1, day(1), 0.0, True), (1, day(2), 2.0, True)]
     assert_rows(weather.fill_gaps(rows), [*line, (1, day(3), 4.0, False), (2, DAY, 1.0, False)])
 
 
 def test_a_twice_listed_author_doubles_genre_counts_but_not_decades(table):
-    shelf = [(1, "Crime", 0, 1990), (1, "Crime", 2, 1999), (2, "Crime", 3, 1995), (2, "Crime", 15, 1995)]
+    shelf = [(1, "Crime", 0, 1990), (1, "Crime", 2, 1999)]
+    shelf += [(2, "Crime", 3, 1995), (2, "Crime", 15, 1995)]
     shelf += [(2, None, None, 2000), (9, "Crime", 99, 1990)]
     rows = [
-        (number, "title", author, genre, None if price is None else Decimal(price), date(year, 1, 1))
+        (number, "T", author, genre, None if price is None else Decimal(price), date(year, 1, 1))
         for number, (author, genre, price, year) in enumerate(shelf)
     ]
     tables = table(rows, schemas.BOOKS), table([(1, "A"), (1, "a"), (2, None)], schemas.AUTHORS)
@@ -288,7 +307,8 @@ def test_each_id_gets_the_first_problem_that_applies(table):
 
 
 def test_case_and_outer_spaces_make_no_second_spelling(table):
-    names = [("x", name) for name in ("Игорь", " ИГОРЬ ", "Игор", "igor", "igor", "Ян", "ян", "ь", "ъ", None)]
+    spellings = "Игорь", " ИГОРЬ ", "Игор", "igor", "igor", "Ян", "ян", "ь", "ъ", None
+    names = [("x", name) for name in spellings]
     rows = table([*names, ("y", "Игор")], "destination string, name string")
     assert_rows(romanised_collisions(rows, RUSSIAN, "destination"), [("x", "igor", 3, 5, "igor")])
 
@@ -298,9 +318,10 @@ def test_nineteen_users_may_have_one_null_and_eighteen_none(table):
         return number, "n", "e", city, age, salary, "d"
 
     header, control = exports.CELLS, ("9999", "Probe", "test@test.example", None, "99", "99", "d")
-    odd = [user("1", "17", "9999"), user("1", " 95", "150001"), user("01", "95", "10000"), user(None)]
-    runs = [[header, control, user("x", city=None), *map(user, "abcdefghijklmnopqr"[:n])] for n in (18, 17)]
-    records = [(10 * n, "a.csv", *cells) for n, cells in enumerate([*odd, *runs[0], header, *runs[1]])]
+    odd = [user("1", "17", "9999"), user("1", " 95", "150001"), user("01", "95", "10000")]
+    run = [header, control, user("x", city=None), *(user(str(n)) for n in range(18))]
+    lines = [*odd, user(None), *run, header, *run[:-1]]
+    records = [(10 * number, "a.csv", *cells) for number, cells in enumerate(lines)]
     rows = table([*records, (1, "a_safe.csv", *user("1"))], schemas.EXPORT_RECORDS)
     expected = [(0, 4, 0, True, 2, 2, 1), (1, 19, 1, True, 0, 0, 0), (3, 18, 1, False, 0, 0, 0)]
     assert_rows(exports.run_quality(rows).drop("file_name"), expected)

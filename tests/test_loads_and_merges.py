@@ -84,7 +84,8 @@ def test_scores_merge_in_any_order_and_quarantine_invalid_inserts(spark, scores,
 
 
 def test_a_delivery_of_one_row_writes_one_row_until_the_table_is_compacted(spark, scores, tmp_path):
-    merges.merge_scores(scores(*((n, str(n), "A", "1") for n in range(50))), str(tmp_path), Load("a"))
+    everyone = scores(*((number, str(number), "A", "1") for number in range(50)))
+    merges.merge_scores(everyone, str(tmp_path), Load("a"))
     current = StoredTable.open(spark, str(tmp_path / "current"))
     before = set(current.read().inputFiles())
     merged = rows_of(merges.merge_scores(scores((99, "7", "B", "2")), str(tmp_path), Load("b")))

@@ -131,7 +131,8 @@ def test_a_late_request_joins_a_visit_that_ends_days_later(stream):
     stream.run(traffic.follow_sessions)
     stream.deliver(REQUESTS, request(-30, 404))
     stream.run(traffic.follow_sessions)
-    assert rows_of(stream.stored("sessions")) == [("ip", request(-30)[1], request(4_380)[1], 221, 1)]
+    visit = ("ip", request(-30)[1], request(4_380)[1], 221, 1)
+    assert rows_of(stream.stored("sessions")) == [visit]
 
 
 def test_the_earliest_recovery_counts_in_any_order_of_arrival(stream):

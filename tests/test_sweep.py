@@ -204,7 +204,8 @@ def test_single_file_exports_of_other_tools_are_swept(archive, workspace):
 
 def test_a_copy_keeps_the_header_order_and_widths_of_its_source(archive, workspace, opened):
     reordered = ["id", "email", "name", "city", "salary", "age", "registration_date"]
-    write_export(archive, [reordered, ["1", "a@b.example", "Ann", "", "9", "30", "x", "more"], ["2"]])
+    too_wide = ["1", "a@b.example", "Ann", "", "9", "30", "x", "more"]
+    write_export(archive, [reordered, too_wide, ["2"]])
     narrow = [["email", "note"], ["c@d.example", 'two\n"lines"'], [], ["email", "note"], ["e", ""]]
     write_export(archive, narrow, "2024-03-03-dev.csv")
     write_export(archive, [["3", "no header"]], "2024-03-05-dev.csv")
