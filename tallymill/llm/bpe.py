@@ -208,6 +208,17 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFra
     return with_computed(rows, ids, text, "decoded string")
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker per task, where chaining needs two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def both(texts: Texts) -> Columns:
+        encoded = shared.value.encode(texts)
+        return [to_lists(*encoded), shared.value.decode(*encoded)]
+
+    return with_text_measures(docs, text, both, "ids array<int>, decoded string")
+
+
 def _byte_pairs(data: np.ndarray) -> np.ndarray:
     return data[:-1].astype(np.uint16) << 8 | data[1:]
 

@@ -104,9 +104,7 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's number of tokens, and digests of its ids and of the text decoded from them."""
-    vocabulary = bpe.Vocabulary.load()
-    encoded = bpe.encode(_texts(spark, data_dir), vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(_texts(spark, data_dir), bpe.Vocabulary.load()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
