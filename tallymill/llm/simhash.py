@@ -84,8 +84,9 @@ def drop_near_duplicates(
     It is the row with the smallest id. Null ids come last, and a hash of the text breaks ties.
     """
     _, distinct = _fingerprint_tables(docs, shingle_words, text)
-    leaders = _leaders(_with_groups(distinct, max_distance)).select("leader")
-    rows = docs.select(F.struct("*").alias("row"), _identity(text).alias("leader"))
+    leaders = _leaders(_with_groups(distinct, max_distance)).select(F.col("leader").cast("string"))
+    # As text the key needs no cast in the join, which can then reuse the window's shuffle.
+    rows = docs.select(F.struct("*").alias("row"), _identity(text).cast("string").alias("leader"))
     # Spark applies this limit before the shuffle too, so a row repeated without end stays cheap.
     copy = F.row_number().over(Window.partitionBy("leader").orderBy("leader"))
     unrepeated = rows.withColumn("copy", copy).where("copy = 1")
