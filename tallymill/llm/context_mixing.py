@@ -1,10 +1,11 @@
 """Predicting text bit by bit with hashed contexts and an online logistic mixer.
 
-Each byte is a few yes-or-no decisions along its Huffman code. For every decision, several contexts
-of preceding bytes look up counts of zeros and ones in a hashed table. A mixer adds their log-odds
-with one of several sets of weights, gated by how well the longest context is known, and an adaptive
-map refines the result. Weights and map follow the gradient of the coding cost as the text goes by
-(Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression", 2005).
+Each byte is about three yes-or-no decisions along a Huffman code that is chosen by the byte before
+it. For every decision, several contexts of preceding bytes look up counts of zeros and ones in a
+hashed table. A mixer adds their log-odds with one of several sets of weights, gated by how well the
+longest context is known, and an adaptive map refines the result. Weights and map follow the
+gradient of the coding cost as the text goes by (Mahoney, "Adaptive Weighing of Context Models for
+Lossless Data Compression", 2005).
 """
 
 import heapq
@@ -16,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallymill.llm.arrays import factorize, from_lists, offsets_of, ranges, to_lists
+from tallymill.llm.arrays import factorize, offsets_of, ranges
 from tallymill.llm.texts import NEWLINE, Texts
 
 # An n-gram is a long: the predicted byte, and up to seven bytes before it.
@@ -26,9 +27,10 @@ GATE_COUNTS = (1, 8, 64)
 GATES = len(GATE_COUNTS) + 1
 # The refining map has a correction for each whole number of log-odds around 0.
 BANDS = 16
-# A text's weights are updated after this many decisions, which are about 200 bytes.
+# A text's weights are updated after this many decisions, which are about 300 bytes.
 STEP_DECISIONS = 1_024
 
+_EVERY_GATE = np.arange(GATES, dtype=np.int8)[:, None]
 _PRIOR = np.float32(0.4)
 _MAX_LOG_ODDS = 20
 _WINDOW_BYTES = 1 << 19
@@ -47,7 +49,7 @@ class Decisions(NamedTuple):
 class Contexts:
     """Turns n-grams into decisions, and those into slots of a table of ``2 ** table_bits``.
 
-    ``nodes`` and ``bits`` hold the path of every byte value through the Huffman tree.
+    ``nodes`` and ``bits`` hold, for every pair of bytes, the second's path in the first's tree.
     """
 
     orders: Sequence[int]
@@ -57,32 +59,35 @@ class Contexts:
     bits: np.ndarray
 
     @classmethod
-    def build(cls, byte_counts: np.ndarray, orders: Sequence[int], table_bits: int) -> "Contexts":
-        """Every byte value gets a code, also one that was never seen."""
-        heap = [(int(count) + 1, [byte]) for byte, count in enumerate(byte_counts)]
-        heapq.heapify(heap)
-        paths: list[list[tuple[int, int]]] = [[] for _ in heap]
-        while len(heap) > 1:
-            branches = heapq.heappop(heap), heapq.heappop(heap)
-            for bit, (_, members) in enumerate(branches):
-                for byte in members:
-                    paths[byte].insert(0, (len(heap), bit))
-            heapq.heappush(heap, tuple(a + b for a, b in zip(*branches, strict=True)))
-        nodes, bits = np.concatenate(paths).T
-        return cls(sorted(orders), table_bits, offsets_of(list(map(len, paths))), nodes, bits > 0)
+    def build(cls, pair_counts: np.ndarray, orders: Sequence[int], table_bits: int) -> "Contexts":
+        """Grow all 256 Huffman trees together. Pairs that were never seen get a code too."""
+        weights, tree = pair_counts.reshape(256, 256) + 1.0, np.arange(256)
+        subtree, turns = np.tile(tree, (256, 1)), np.full((255, 256, 256), -1, np.int8)
+        for turn in turns[::-1]:
+            merged = 0
+            for bit in (0, 1):
+                lightest = weights.argmin(1)
+                turn[subtree == lightest[:, None]] = bit
+                merged, weights[tree, lightest] = merged + weights[tree, lightest], np.inf
+            weights[tree, lightest] = merged
+            subtree = np.where(turn >= 0, lightest[:, None], subtree)
+        paths = np.ascontiguousarray(turns.reshape(255, -1).T)
+        pair, node = np.divmod(np.flatnonzero(paths >= 0), 255)
+        codes = offsets_of(np.bincount(pair)), node.astype(np.uint8), paths[pair, node] > 0
+        return cls(sorted(orders), table_bits, *codes)
 
     def decisions(self, grams: np.ndarray) -> Decisions:
         """The bits that code each n-gram's last byte, and their slot under each context."""
-        byte = grams & 0xFF
-        lengths = np.diff(self.code_offsets)[byte]
-        steps = ranges(self.code_offsets[byte], lengths)
+        pair = grams & 0xFFFF
+        lengths = self.code_offsets[pair + 1] - self.code_offsets[pair]
+        steps = ranges(self.code_offsets[pair], lengths)
         nodes, slots = self.nodes[steps], []
         for order in self.orders:
-            context = (grams.view(np.uint64) >> 8 & (1 << 8 * order) - 1) << 3 | order
+            context = (_last_bytes(grams.view(np.uint64) >> 8, order) << 3) | order
             mixed = context * _HASH_MULTIPLIER
             mixed = (mixed ^ (mixed >> 32)) * _HASH_MULTIPLIER
             start = (mixed >> (64 - self.table_bits)).view(np.int64)
-            slots.append((np.repeat(start, lengths) + nodes) & (1 << self.table_bits) - 1)
+            slots.append((np.repeat(start, lengths) + nodes) & (2**self.table_bits - 1))
         return Decisions(offsets_of(lengths), self.bits[steps], slots)
 
 
@@ -90,7 +95,8 @@ class Mixer:
     """Gated weights and a refining map for each of several independent lanes."""
 
     def __init__(self, state: np.ndarray, lanes: int):
-        self._weights = np.tile(state[:-BANDS].astype(np.float32).reshape(GATES, -1), (lanes, 1))
+        self._weights = np.tile(state[:-BANDS].astype(np.float32).reshape(GATES, -1), (lanes, 1, 1))
+        self._first_bands = BANDS * np.arange(lanes)[:, None]
         self._corrections = np.tile(state[-BANDS:].astype(np.float32), lanes)
 
     @staticmethod
@@ -100,7 +106,7 @@ class Mixer:
 
     def state(self) -> np.ndarray:
         """The first lane's weights and corrections."""
-        return np.concatenate([self._weights[:GATES].ravel(), self._corrections[:BANDS]])
+        return np.concatenate([self._weights[0].ravel(), self._corrections[:BANDS]])
 
     def step(
         self, inputs: np.ndarray, gates: np.ndarray, outcomes: np.ndarray, rate: float
@@ -110,18 +116,19 @@ class Mixer:
         ``outcomes`` are positive for ones and negative for zeros; their size is their weight.
         """
         lanes = len(inputs)
-        lane = np.arange(lanes)[:, None]
-        weights = self._weights[: lanes * GATES].reshape(lanes, GATES, -1)
-        chosen = gates[:, None, :] == np.arange(GATES, dtype=gates.dtype)[:, None]
-        mixed = (weights @ inputs.transpose(0, 2, 1) * chosen).sum(1)
-        band = (mixed + BANDS // 2).clip(0, BANDS - 1).astype(np.intp) + BANDS * lane
-        refined = (mixed + self._corrections.take(band)).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
-        odds_against = np.exp(-np.sign(outcomes) * refined)
-        errors = np.float32(rate) * outcomes * odds_against / (1 + odds_against)
-        weights += (errors[:, None, :] * chosen) @ inputs
-        corrections = self._corrections[: lanes * BANDS]
-        corrections += np.bincount(band.ravel(), errors.ravel(), len(corrections))
-        return (np.abs(outcomes) * np.log1p(odds_against)).sum(1)
+        weights, corrections = self._weights[:lanes], self._corrections[: lanes * BANDS]
+        chosen = (gates[:, None, :] == _EVERY_GATE).astype(np.float32)
+        odds = np.einsum("lgt,lgt->lt", weights @ inputs.transpose(0, 2, 1), chosen)
+        band = _clamped(odds + BANDS // 2, 0, BANDS - 1).astype(np.intp)
+        band += self._first_bands[:lanes]
+        odds += corrections.take(band, mode="wrap")
+        against = np.exp(_clamped(odds * -np.sign(outcomes), -_MAX_LOG_ODDS, _MAX_LOG_ODDS))
+        inverse_chances = against + 1
+        errors = outcomes * against / inverse_chances
+        chosen *= errors[:, None, :]
+        weights += rate * (chosen @ inputs)
+        corrections += rate * np.bincount(band.ravel(), errors.ravel(), len(corrections))
+        return np.vecdot(np.abs(outcomes), np.log(inverse_chances))
 
 
 @dataclass(frozen=True)
@@ -183,22 +190,22 @@ class Predictor:
         decisions = self.contexts.decisions(distinct.to_numpy())
         inputs, gates = self.opinions(decisions)
         signed_gates = np.where(decisions.bits, gates + 1, -gates - 1)
-        every = to_lists(np.arange(len(gates), dtype=np.int32), decisions.offsets)
-        sequence, offsets = from_lists(every.take(codes))
+        sequence, offsets = _decision_numbers(decisions, codes)
         bounds = offsets[offsets_of(sizes)]
         order = np.argsort(-np.diff(bounds), kind="stable")
         starts, lengths = bounds[order], np.diff(bounds)[order]
-        blocks = sliding_window_view(np.pad(sequence, (0, STEP_DECISIONS)), STEP_DECISIONS)
+        blocks = sliding_window_view(sequence, STEP_DECISIONS)
         nats = np.zeros(len(order))
         for done in range(0, lengths.max(initial=0), STEP_DECISIONS):
             lanes, ending = np.searchsorted(-lengths, [-done, -done - STEP_DECISIONS])
             block = blocks[starts[:lanes] + done].astype(np.intp)
-            signed = signed_gates.take(block)
-            signed[ending:] *= np.arange(done, done + STEP_DECISIONS) < lengths[ending:lanes, None]
+            signed = signed_gates.take(block, mode="clip")
+            for lane in range(ending, lanes):
+                signed[lane, lengths[lane] - done :] = 0
             outcomes = np.sign(signed).astype(np.float32)
-            costs = mixer.step(inputs.take(block, axis=0), np.abs(signed) - 1, outcomes, rate)
-            nats[order[:lanes]] += costs
-        return nats
+            opinions = inputs.take(block, axis=0, mode="clip")
+            nats[:lanes] += mixer.step(opinions, np.abs(signed) - 1, outcomes, rate)
+        return nats[np.argsort(order)]
 
 
 def token_streams(texts: Texts) -> Texts:
@@ -213,8 +220,29 @@ def ngrams(streams: Texts, order: int) -> np.ndarray:
     """Every byte with the ``order`` before it as one number. Streams are preceded by zeros."""
     padded = np.concatenate([np.zeros(MAX_ORDER, np.uint8), streams.data])
     windows = np.ndarray(len(streams.data), ">u8", padded, strides=(1,))
-    grams = windows.astype(np.uint64) & (1 << 8 * (order + 1)) - 1
+    grams = _last_bytes(windows.astype(np.uint64), order + 1)
     for known in range(order):
         early = streams.offsets[:-1][np.diff(streams.offsets) > known] + known
-        grams[early] &= (1 << 8 * (known + 1)) - 1
+        grams[early] = _last_bytes(grams[early], known + 1)
     return grams.view(np.int64)
+
+
+def _decision_numbers(decisions: Decisions, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The decisions of a sequence of n-grams, with a step's worth of padding, and their offsets.
+
+    They count up by one within an n-gram and jump between two, so a running sum spells them out.
+    """
+    bounds = decisions.offsets.astype(np.int32)
+    firsts, ends = np.column_stack([bounds[:-1], bounds[1:]]).take(codes, axis=0).T
+    offsets = offsets_of(ends - firsts)
+    jumps = np.ones(offsets[-1] + STEP_DECISIONS, np.int32)
+    jumps[offsets[:-1]] = firsts - np.append(1, ends[:-1]).astype(np.int32) + 1
+    return np.cumsum(jumps, dtype=np.int32, out=jumps), offsets
+
+
+def _last_bytes(grams: np.ndarray, count: int) -> np.ndarray:
+    return grams & (256**count - 1)
+
+
+def _clamped(values: np.ndarray, low: float, high: float) -> np.ndarray:
+    return np.minimum(np.maximum(values, low, out=values), high, out=values)

@@ -50,8 +50,8 @@ class Settings:
     frequent_words: int = unigrams.MAX_FREQUENT_WORDS
 
     def __post_init__(self) -> None:
-        if not self.orders or not all(0 <= order <= MAX_ORDER for order in self.orders):
-            raise ValueError(f"orders must be between 0 and {MAX_ORDER}")
+        if not self.orders or not all(1 <= order <= MAX_ORDER for order in self.orders):
+            raise ValueError(f"orders must be between 1 and {MAX_ORDER}")
 
 
 @dataclass(frozen=True)
@@ -69,10 +69,10 @@ def train(docs: DataFrame, settings: Settings = Settings(), text: str = "text")
     texts = docs.select(column_named(text).alias("text"))
     with Workspace(docs.sparkSession, "language-model") as scratch:
         grams = scratch.store("ngrams", _count_ngrams(texts, max(settings.orders)))
-        by_byte = grams.groupBy(F.expr("gram & 255")).agg(F.sum("n"), F.count("*")).collect()
-        byte, occurrences, distinct = np.array(by_byte, np.int64).reshape(-1, 3).T
-        byte_counts = np.bincount(byte, occurrences, 256)
-        contexts = Contexts.build(byte_counts, settings.orders, settings.table_bits)
+        by_pair = grams.groupBy(F.expr("gram & 65535")).agg(F.sum("n"), F.count("*")).collect()
+        pair, occurrences, distinct = np.array(by_pair, np.int64).reshape(-1, 3).T
+        pair_counts = np.bincount(pair, occurrences, 256 * 256)
+        contexts = Contexts.build(pair_counts, settings.orders, settings.table_bits)
         predictor = docs.sparkSession.sparkContext.broadcast(_count_bits(grams, contexts))
         mixer_state = _train_mixers(grams, int(distinct.sum()), predictor, settings)
     return LanguageModel(settings, predictor, mixer_state, unigrams.Unigrams.fit(texts))
