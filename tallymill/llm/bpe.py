@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tallymill.functions.binding import column_named
 from tallymill.llm.arrays import factorize, from_lists, offsets_of, ranges, to_lists
 from tallymill.llm.tasks import Columns, with_computed, with_text_measures
 from tallymill.llm.texts import Parts, Texts
@@ -205,7 +206,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFra
     def text(column: pa.Array) -> Columns:
         return [shared.value.decode(*from_lists(column))]
 
-    return with_computed(rows, ids, text, "decoded string")
+    return with_computed(rows, column_named(ids), text, "decoded string")
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:

@@ -8,7 +8,6 @@ gradient of the coding cost as the text goes by (Mahoney, "Adaptive Weighing of
 Lossless Data Compression", 2005).
 """
 
-import heapq
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass

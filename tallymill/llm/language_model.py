@@ -15,7 +15,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.binding import column_named
 from tallymill.llm import unigrams
 from tallymill.llm.arrays import factorize
 from tallymill.llm.context_mixing import (
@@ -32,6 +31,7 @@ from tallymill.llm.tasks import (
     combined_counts,
     map_batches,
     slices,
+    text_column,
     with_text_measures,
 )
 from tallymill.llm.texts import Texts
@@ -66,7 +66,7 @@ class LanguageModel:
 
 def train(docs: DataFrame, settings: Settings = Settings(), text: str = "text") -> LanguageModel:
     """Learn from every whole text, repeats included. Null is empty; no rows give a blank model."""
-    texts = docs.select(column_named(text).alias("text"))
+    texts = docs.select(text_column(text))
     with Workspace(docs.sparkSession, "language-model") as scratch:
         grams = scratch.store("ngrams", _count_ngrams(texts, max(settings.orders)))
         by_pair = grams.groupBy(F.expr("gram & 65535")).agg(F.sum("n"), F.count("*")).collect()
@@ -96,7 +96,7 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFram
         mixed = [-bits * math.log10(2), bits / np.diff(streams.offsets)]
         return [*mixed, *unigrams.score_partly(texts, frequent.value)]
 
-    texts = docs.select("doc_id", column_named(text).alias("text"))
+    texts = docs.select("doc_id", text_column(text))
     columns = f"score double, bits_per_byte double, {unigrams.PARTIAL_COLUMNS}"
     return model.baseline.finish(with_text_measures(texts, "text", scores, columns).drop("text"))
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tallymill.functions.binding import column_named, constant
 from tallymill.llm.arrays import offsets_of, owners
 from tallymill.llm.bpe import ENCODING_SLICE_BYTES, Vocabulary
-from tallymill.llm.tasks import Batches, Columns, map_batches, slices, without
+from tallymill.llm.tasks import Batches, Columns, map_batches, slices, text_column, without
 from tallymill.llm.texts import Texts
 from tallymill.runtime.session import task_count
 from tallymill.runtime.workspace import stored
@@ -70,7 +70,7 @@ def cut_into_pieces(
             content = Texts(ids.view(np.uint8), ID_TYPE.itemsize * offsets_of(length))
             yield [part["doc_id"].take(doc), piece, end - length, length, content.to_arrow()]
 
-    texts = docs.select("doc_id", column_named(text).alias("text"))
+    texts = docs.select("doc_id", text_column(text))
     added = StructType.fromDDL("piece int, start long, length long, ids binary")
     return map_batches(texts, cut, StructType([texts.schema.fields[0], *added.fields]))
 

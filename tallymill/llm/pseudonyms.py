@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 
 from tallymill.llm.feistel import FormatCipher
 from tallymill.llm.personal_data import KINDS, Kind
-from tallymill.llm.tasks import Columns, with_computed
+from tallymill.llm.tasks import Columns, text_column, with_computed
+from tallymill.schemas import quoted
 
 # Bytes that are not UTF-8 pass through unchanged.
 _KEEP_BYTES = "surrogateescape"
@@ -95,8 +96,8 @@ def _rewrite_all(
         return [pa.array(texts, pa.binary()).view(pa.string()), list(map(len, spans)), spans]
 
     spans_type = "array<struct<start: int, end: int, kind: string>>"
-    schema = f"`{text.replace('`', '``')}` string, n_pseudonyms int, spans {spans_type}"
-    return with_computed(docs, text, rewritten, schema)
+    schema = f"{quoted(text)} string, n_pseudonyms int, spans {spans_type}"
+    return with_computed(docs, text_column(text), rewritten, schema)
 
 
 def _suspects(column: pa.Array, kinds: Sequence[Kind]) -> dict[int, list[Kind]]:

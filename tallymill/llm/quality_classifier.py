@@ -8,7 +8,7 @@ from tallymill.functions.binding import column_named
 from tallymill.llm import text_statistics as statistics
 from tallymill.llm.arrays import from_lists, row_sums, rows_as_lists
 from tallymill.llm.boosted_trees import Boosting, Forest, fit_forest
-from tallymill.llm.tasks import Columns, with_text_measures
+from tallymill.llm.tasks import Columns, text_column, with_text_measures
 from tallymill.llm.texts import NEWLINE, Texts
 
 MAX_TRAINING_ROWS = 100_000
@@ -69,7 +69,7 @@ def train(
     given = labels.select("doc_id", column_named(label).cast("double").alias("label"))
     known = given.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").avg("label")
     chosen = known.toDF("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    texts = docs.select("doc_id", column_named(text).alias("text"))
+    texts = docs.select("doc_id", text_column(text))
 
     def described(part: Texts) -> Columns:
         return [rows_as_lists(features(part))]

@@ -24,6 +24,7 @@ from tallymill.llm.tasks import (
     combined_counts,
     map_batches,
     slices,
+    text_column,
     with_text_measures,
 )
 from tallymill.llm.texts import Parts, Texts
@@ -83,7 +84,7 @@ class Reference:
 def fit_references(
     docs: DataFrame,
     text: str = "text",
-    lang: str = "lang",
+    lang: str | None = "lang",
     min_docs: int = 5,
     min_words: int = 100,
 ) -> list[Reference]:
@@ -91,9 +92,11 @@ def fit_references(
 
     All such texts count. Common words are those found in the most texts, ties going to the first
     in byte order. Shares are medians over texts, so junk or copies that make up less than half of
-    a language cannot drag its reference along. A null language is a language of its own.
+    a language cannot drag its reference along. A null language is a language of its own, and
+    without a ``lang`` column all texts have that one.
     """
-    texts = docs.select(column_named(lang).cast("string"), column_named(text)).toDF("lang", "text")
+    language = column_named(lang) if lang else F.lit(None)
+    texts = docs.select(language.cast("string").alias("lang"), text_column(text))
     vocabulary = _common_words(texts, min_docs, min_words)
     if not vocabulary:
         return []

@@ -96,6 +96,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+       if(strlen(payload) >= 100 AND page_id > first_id, 'revisit', 'response') AS record_type,
+       if(record_type = 'revisit', first_id, NULL) AS refers_to
+FROM (
+    SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY html) AS first_id
+    FROM pages
+)
+"""
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's SimHash fingerprint in hex, and its group of near duplicates."""
     groups = simhash.near_duplicates(_texts(spark, data_dir))
@@ -112,6 +123,20 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUERIES = (
+    pseudonymised_documents,
+    divergence_verdicts,
+    token_length_histogram,
+    embedding_duplicates,
+    packed_pieces,
+    quality_scores,
+    language_model_scores,
+    archived_pages,
+    simhash_components,
+    bpe_round_trip,
+)
+
+
 def quality_forest(spark: SparkSession, data_dir: str) -> Forest:
     """The quality classifier for a corpus, trained on three quarters of its labels."""
     labels = read_table(spark, data_dir, "labels").where(~_in_fold(2, of=4))

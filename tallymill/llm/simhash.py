@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallymill.functions.binding import column_named
 from tallymill.graph.components import roots
 from tallymill.llm.arrays import ranges, row_histograms
 from tallymill.llm.hamming_search import connecting_links
-from tallymill.llm.tasks import with_text_measures
+from tallymill.llm.tasks import text_column, with_text_measures
 from tallymill.llm.texts import Texts
 from tallymill.operators.joins import HotKeys
 from tallymill.runtime.workspace import stored
@@ -95,13 +94,13 @@ def drop_near_duplicates(
 
 def _identity(text: str) -> Column:
     """Tells rows apart even if ids repeat, and orders them by preference."""
-    text_hash = F.xxhash64(column_named(text)).alias("text_hash")
+    text_hash = F.xxhash64(text_column(text)).alias("text_hash")
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", text_hash)
 
 
 def _fingerprint_tables(docs: DataFrame, words: int, text: str) -> tuple[DataFrame, DataFrame]:
     """Every row's fingerprint; and every fingerprint's ``first`` row and number of ``copies``."""
-    texts = docs.select(_identity(text).alias("identity"), column_named(text).alias("text"))
+    texts = docs.select(_identity(text).alias("identity"), text_column(text))
     hashed = with_text_measures(
         texts, "text", lambda part: [fingerprints(part, words)], "fingerprint long"
     )

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,7 +48,7 @@ def map_batches(
 
 def with_computed(
     rows: DataFrame,
-    source: str,
+    source: Column,
     compute: Callable[[pa.Array], Columns],
     schema: str,
     slice_size: int = SLICE_BYTES,
@@ -61,7 +61,7 @@ def with_computed(
     kept = without(rows, *added.names).columns
     # Columns travel under their positions, so that no name can clash or need quoting.
     places = [f"c{place}" for place in range(len(kept))]
-    inputs = rows.select(*map(column_named, [*kept, source])).toDF(*places, "source")
+    inputs = rows.select(*map(column_named, kept), source).toDF(*places, "source")
 
     def extend(batches: Batches) -> Iterator[Columns]:
         for part in slices(batches, "source", slice_size):
@@ -79,7 +79,13 @@ def with_text_measures(
     slice_size: int = SLICE_BYTES,
 ) -> DataFrame:
     """``with_computed`` over a column of texts, in which null counts as empty."""
-    return with_computed(docs, text, lambda column: measure(Texts.of(column)), schema, slice_size)
+    source = text_column(text)
+    return with_computed(docs, source, lambda part: measure(Texts.of(part)), schema, slice_size)
+
+
+def text_column(name: str) -> Column:
+    """The named column as strings called ``text``."""
+    return column_named(name).cast("string").alias("text")
 
 
 def without(rows: DataFrame, *names: str) -> DataFrame:

@@ -12,9 +12,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.binding import column_named, constant
+from tallymill.functions.binding import constant
 from tallymill.llm.bpe import ENCODING_SLICE_BYTES, Vocabulary
-from tallymill.llm.tasks import Columns, with_text_measures
+from tallymill.llm.tasks import Columns, text_column, with_text_measures
 from tallymill.llm.texts import Texts
 from tallymill.operators.ranking import running_sums
 
@@ -26,7 +26,7 @@ def length_histogram(docs: DataFrame, vocabulary: Vocabulary, text: str = "text"
     def lengths(texts: Texts) -> Columns:
         return [np.diff(shared.value.encode(texts)[1])]
 
-    texts = docs.select(column_named(text).alias("text"))
+    texts = docs.select(text_column(text))
     measured = with_text_measures(texts, "text", lengths, "length long", ENCODING_SLICE_BYTES)
     return measured.groupBy("length").agg(F.count("*").alias("n_docs"))
 

@@ -6,6 +6,8 @@ import pytest
 
 import corpus_pipeline
 from tallymill.llm import queries
+from tallymill.llm.__main__ import main
+from tallymill.sources.editions import read_current
 from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import DOCS, junk, odd_docs, prose
 
@@ -61,22 +63,7 @@ def test_every_stage_takes_odd_rows(spark, table, corpus, stage):
     assert {(None,), (3,), (11,)} <= set(rows_of(result.select("doc_id")))
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.pseudonymised_documents,
-        queries.divergence_verdicts,
-        queries.token_length_histogram,
-        queries.embedding_duplicates,
-        queries.packed_pieces,
-        queries.quality_scores,
-        queries.language_model_scores,
-        queries.archived_pages,
-        queries.simhash_components,
-        queries.bpe_round_trip,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, data_dir, query):
     folder = data_dir(
         documents=([], COLUMNS),
@@ -85,3 +72,9 @@ def test_empty_tables_give_no_rows(spark, data_dir, query):
         pages=([], "page_id bigint, url string, html string"),
     )
     assert query(spark, folder).collect() == []
+
+
+def test_the_command_line_stores_a_query(spark, corpus, tmp_path):
+    main(["token_length_histogram", "--data-dir", corpus, "--output", str(tmp_path / "out")])
+    stored = read_current(spark, str(tmp_path / "out"), "token_length_histogram")
+    assert stored.first().total_docs == len(CLEAN + COPIES + JUNK) + 2

@@ -11,7 +11,7 @@ import pytest
 from tallymill.llm import queries, warc_archives
 from tallymill.llm.warc_archives import normalise, read_index, read_records
 from tallymill.llm.warc_writer import write_pages
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -48,7 +48,9 @@ def test_odd_pages_round_trip_with_revisits(spark, data_dir):
     expected = [described(*page, "response", None) for page in responses]
     expected += [described(*page, "revisit", 10) for page in revisits]
     folder = data_dir(pages=(pages, f"{PAGES}, digest string"))
-    assert_rows(queries.archived_pages(spark, folder), expected)
+    archived = queries.archived_pages(spark, folder)
+    assert_rows(archived, expected)
+    assert_matches_sql(archived, queries.ARCHIVED_PAGES_SQL, folder)
 
 
 def test_a_revisit_names_its_response_and_stores_no_payload(spark, table, tmp_path):
