@@ -12,10 +12,10 @@ from tallymill.cli.options import (
     OUTPUT,
     ROWS,
     SEED,
+    SINGLE_LINE,
     CommandList,
     option,
     read_parquet,
-    switch,
 )
 from tallymill.jobs import estimates, logs, reports
 from tallymill.plans.catalogue import all_queries
@@ -25,11 +25,10 @@ from tallymill.sources.text_files import read_numbered_lines
 
 COMMANDS = CommandList()
 _LOGS = option("--logs", "raw access-log files")
-_SINGLE_LINE = switch("--single-line", "no cell holds a line break, so large files can be split")
 _TRAFFIC_TABLE = option("--traffic", "Parquet table of requests")
 
 
-@COMMANDS.add(option("--sales", "CSV files of sales"), _SINGLE_LINE, OUTPUT)
+@COMMANDS.add(option("--sales", "CSV files of sales"), SINGLE_LINE, OUTPUT)
 def sales_report(args: Namespace) -> Edition:
     """Revenue per product and per day, with the best of each."""
     return _report(reports.sales_report, args, args.sales, args.output)
@@ -39,7 +38,7 @@ def sales_report(args: Namespace) -> Edition:
     option("--books", "CSV files of books"),
     option("--authors", "CSV files of authors"),
     option("--after-year", "list the books published after this year", type=int, default=2000),
-    _SINGLE_LINE,
+    SINGLE_LINE,
     OUTPUT,
 )
 def books_report(args: Namespace) -> Edition:
@@ -52,7 +51,7 @@ def books_report(args: Namespace) -> Edition:
     option("--movies", "CSV files of movies"),
     option("--actors", "CSV files of actors"),
     option("--roles", "CSV files that link movies to actors"),
-    _SINGLE_LINE,
+    SINGLE_LINE,
     OUTPUT,
 )
 def movies_report(args: Namespace) -> Edition:
@@ -64,7 +63,7 @@ def movies_report(args: Namespace) -> Edition:
     option("--readings", "CSV files of readings"),
     option("--start", "first day that counts for the wettest station", type=date.fromisoformat),
     option("--end", "last day that counts for the wettest station", type=date.fromisoformat),
-    _SINGLE_LINE,
+    SINGLE_LINE,
     OUTPUT,
 )
 def weather_report(args: Namespace) -> Edition:
@@ -72,7 +71,7 @@ def weather_report(args: Namespace) -> Edition:
     return _report(reports.weather_report, args, args.readings, args.output, args.start, args.end)
 
 
-@COMMANDS.add(option("--traffic", "CSV files of requests"), _SINGLE_LINE, OUTPUT)
+@COMMANDS.add(option("--traffic", "CSV files of requests"), SINGLE_LINE, OUTPUT)
 def traffic_report(args: Namespace) -> Edition:
     """The busiest addresses, methods, 404 responses and bytes per day."""
     return _report(reports.traffic_report, args, args.traffic, args.output)

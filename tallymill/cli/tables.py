@@ -4,7 +4,15 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame
 
-from tallymill.cli.options import KEY_FILE, OUTPUT, CommandList, option, read_parquet, switch
+from tallymill.cli.options import (
+    KEY_FILE,
+    OUTPUT,
+    SINGLE_LINE,
+    CommandList,
+    option,
+    read_parquet,
+    switch,
+)
 from tallymill.jobs import merges, table_loads
 from tallymill.runtime.session import build_session
 from tallymill.sources.editions import Edition
@@ -22,6 +30,7 @@ _LANDING = (
     option("--format", "format of those files", choices=["parquet", "csv"], default="parquet"),
     option("--files-per-batch", "most files in one batch", type=int, default=None),
     option("--poll-every", "such as '1 minute'; without it, stop when done", default=None),
+    SINGLE_LINE,
 )
 _STREAMS = {
     "traffic-daily": traffic.follow_daily_figures,
@@ -115,5 +124,5 @@ def unused_folders(args: Namespace) -> str:
 
 
 def _landing(args: Namespace) -> Landing:
-    spark = build_session()
-    return Landing(spark, args.landing, args.format, args.files_per_batch, args.poll_every)
+    pace = args.files_per_batch, args.poll_every
+    return Landing(build_session(), args.landing, args.format, *pace, args.single_line)

@@ -8,7 +8,7 @@ from tallymill.functions.fernet import FernetKey, unwrap
 from tallymill.jobs.sweep import UnverifiedCopy
 from tallymill.operators.exports import CELLS, decrypt_records, type_records
 from tallymill.operators.protection import rotate_columns
-from tallymill.runtime.workspace import cached
+from tallymill.runtime.workspace import Workspace
 from tallymill.sources.archive import Archive
 from tallymill.sources.editions import Edition
 
@@ -24,10 +24,9 @@ def decrypt_exports(records: DataFrame, key: FernetKey, output: str) -> Edition:
 
 def ingest_exports(records: DataFrame, output: str) -> Edition:
     """Write plain records as typed ``users``; those that do not fit go to ``quarantine`` raw."""
-    with (
-        cached(type_records(records)) as typed,
-        Edition(records.sparkSession, output) as edition,
-    ):
+    spark = records.sparkSession
+    with Workspace(spark, "typed-records") as scratch, Edition(spark, output) as edition:
+        typed = scratch.store_new(type_records(records))
         edition.write("users", typed.where(F.isnull("bad_column")).select("record_id", "user.*"))
         edition.write("quarantine", typed.where(F.isnotnull("bad_column")))
     return edition

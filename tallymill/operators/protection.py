@@ -36,7 +36,11 @@ def encrypt_columns(
     """
     if not isinstance(key, FernetKey):
         raise TypeError("encryption needs a FernetKey")
-    return rows.withColumns({name: key.encrypt(_text(name, null_as)) for name in columns})
+    # One expression for all columns keeps the plan of a wide table small.
+    texts = F.array(*(_text(name, null_as) for name in columns))
+    encrypted = rows.withColumn("_tokens", F.transform(texts, lambda text: key.encrypt(text)))
+    tokens = {name: F.col("_tokens")[place] for place, name in enumerate(columns)}
+    return encrypted.withColumns(tokens).drop("_tokens")
 
 
 def decrypt_columns(rows: DataFrame, columns: Sequence[str], key: FernetKey) -> DataFrame:

@@ -9,11 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallymill.functions.csv_text import ends_inside_quotes
 from tallymill.operators.inference import apply_inferred_types
 from tallymill.runtime import filesystem
-from tallymill.schemas import HEADER_ALIASES, Schema, ddl, quoted
+from tallymill.schemas import HEADER_ALIASES, Schema, ddl, no_rows, quoted
 
 # Keeps the files that we write short enough for one task.
 RECORDS_PER_FILE = 1_000_000
@@ -40,6 +41,7 @@ READ_OPTIONS = {
     # empty field stays the empty string.
     "nullValue": "\ufdd0\ufdd1",
 }
+_SAME_HEADER = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 # With noncharacters for all marks, Spark handles headers but passes lines through unchanged.
 _WHOLE_LINES = {
     "sep": "\ufdd2",
@@ -93,22 +95,34 @@ def csv_scan(
     return table.withColumns({name: _to_double(name) for name in doubles})
 
 
+def csv_stream(reader: DataStreamReader, path: str, schema: Schema, single_line: bool) -> DataFrame:
+    """Follow CSV files whose header names exactly the schema's columns."""
+    if single_line:
+        reader = reader.options(**_SAME_HEADER, **_WHOLE_LINES)
+        return _parse_lines(reader.csv(path, ddl({",".join(schema): "string"})), schema)
+    return reader.options(**READ_OPTIONS | _SAME_HEADER).csv(path, ddl(schema))
+
+
 def _header(spark: SparkSession, path: str) -> list[str]:
     filesystem.require_input(spark, path)
     return spark.read.options(**READ_OPTIONS).csv(path).columns
 
 
 def _read(spark: SparkSession, path: str, schema: Schema, single_line: bool) -> DataFrame:
-    reader = spark.read.options(header="true", enforceSchema="false", mode="FAILFAST")
     if not schema:
         return no_rows(spark, schema)
-    if not single_line:
-        return reader.options(**READ_OPTIONS).csv(path, ddl(schema))
-    lines, line = reader.options(**_WHOLE_LINES).csv(path).toDF("line"), F.col("line")
-    complaint = F.raise_error(f"a cell in {path} holds a line break, so it is not single_line")
+    if single_line:
+        return _parse_lines(spark.read.options(**_SAME_HEADER, **_WHOLE_LINES).csv(path), schema)
+    return spark.read.options(**READ_OPTIONS | _SAME_HEADER).csv(path, ddl(schema))
+
+
+def _parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
+    line = F.col("line")
+    complaint = F.raise_error("a cell holds a line break, so the records are not single_line")
     checked = F.when(ends_inside_quotes(line), complaint).otherwise(line)
+    record = F.from_csv(checked, ddl(schema), READ_OPTIONS)
     # Filters are not pushed through a generator, so each line is parsed only once.
-    return lines.select(F.inline(F.array(F.from_csv(checked, ddl(schema), READ_OPTIONS))))
+    return lines.toDF("line").select(F.inline(F.array(record)))
 
 
 def _to_double(name: str) -> Column:

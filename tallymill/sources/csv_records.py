@@ -16,7 +16,7 @@ from tallymill.functions.csv_text import could_be_header, has_unpaired_quote, is
 from tallymill.runtime import filesystem
 from tallymill.runtime.session import task_count
 from tallymill.runtime.workspace import Workspace
-from tallymill.schemas import local_rows, no_rows
+from tallymill.schemas import no_rows
 
 _LINES = {"path": "string", "block": "bigint", "place": "bigint", "line": "string"}
 
@@ -49,23 +49,22 @@ class CsvFiles:
             faults = dict(_faults(self._marked).collect())
         self.files = [CsvFile(f.path, f.header, faults.get(f.path)) for f in sorted(survey)]
 
-    def records(self, files: Sequence[CsvFile]) -> DataFrame:
-        """``path``, ``header`` and ``record`` for all but blank lines after some files' headers.
+    def records(self, files: Sequence[CsvFile], facts: DataFrame) -> DataFrame:
+        """Each ``record`` after some sound files' headers, joined to that file's row of ``facts``.
 
-        ``block`` and ``place`` order a file's records, and each block stays in one task. The files
-        must be free of faults.
+        ``facts`` has ``path`` and ``header`` for exactly these files. Blank lines are no records.
+        ``block`` and ``place`` order a file's records, and each block stays in one task.
         """
         plain = [unquote(file.path) for file in files if file.path not in self._intricate]
-        records = _with_record(self._lines(plain)).withColumn("may_repeat", F.lit(False))
-        headers = local_rows(self._spark, [f[:2] for f in files], "path string, header string")
+        lines = self._lines(plain).withColumn("may_repeat", F.lit(False))
         if len(plain) < len(files):
-            joined = _join_lines(self._marked.join(F.broadcast(headers), "path", "semi"))
-            joined = joined.withColumn("may_repeat", ~F.col("is_first") & self._later_headers)
-            records = records.union(_with_record(joined).select(*records.columns))
+            may_repeat = ~F.col("is_first") & self._later_headers
+            lines = lines.union(_join_lines(self._marked).select(*_LINES, may_repeat))
         return (
-            records.join(F.broadcast(headers), "path")
+            _with_record(lines)
+            .join(F.broadcast(facts), "path")
             .where("record != '' AND (may_repeat OR NOT record <=> header)")
-            .select("path", "block", "place", "header", "record")
+            .drop("line", "may_repeat")
         )
 
     def _lines(self, paths: Sequence[str]) -> DataFrame:

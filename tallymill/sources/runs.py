@@ -2,9 +2,12 @@
 
 import csv
 from collections.abc import Collection, Sequence
+from contextlib import suppress
 from typing import NamedTuple
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +21,10 @@ STANDARD_HEADER = ",".join(USER_CELLS)
 # Ends the name of a run that goes on from the one before: its first header only labels the file.
 CONTINUED = "-continued"
 
+_JOB_FAILURES = (Py4JJavaError, PySparkException)
 _FILE_COLUMNS = """
-    path string, file_no int, run_no int, file_name string, run string, places array<int>
+    path string, header string, places array<int>, file_no int,
+    run_no int, file_name string, run string
 """
 
 
@@ -49,13 +54,28 @@ class RunFiles:
             self.files[run].append(file)
         self.faults = {run: f.fault for run, files in self.files.items() for f in files if f.fault}
 
+    @classmethod
+    def tolerant(
+        cls, scratch: Workspace, runs: Sequence[Run], later_headers: bool = False
+    ) -> "RunFiles":
+        """Also count it as a run's fault if the storage or a decompressor gives up on it."""
+        with suppress(*_JOB_FAILURES):
+            return cls(scratch, runs, later_headers)
+        sound = []
+        for run in runs:
+            with suppress(*_JOB_FAILURES):
+                sound += cls(scratch, [run]).runs
+        files = cls(scratch, sound, later_headers)
+        files.faults |= {run: "its files cannot be read" for run in runs if run not in sound}
+        return files
+
     def readable(self) -> "RunFiles":
         """These files, or an error if any has a fault."""
         for run, fault in self.faults.items():
             raise ValueError(f"cannot read {run.path}: {fault}")
         return self
 
-    def records(self, files: Collection[CsvFile] | None = None) -> DataFrame:
+    def records(self, files: Sequence[CsvFile] | None = None) -> DataFrame:
         """The records of some files, or of all sound runs, as ``cells`` with ``is_header``.
 
         ``run_no`` is the place in ``runs``; ``file_no``, ``block`` and ``place`` give the order.
@@ -64,8 +84,7 @@ class RunFiles:
             files = [f for run in self.runs if run not in self.faults for f in self.files[run]]
         is_header = F.expr("record <=> header OR get(cells, places[0]) <=> 'id'")
         records = (
-            self._csv.records(list(files))
-            .join(F.broadcast(self._described(set(files))), "path")
+            self._csv.records(files, self._described(set(files)))
             # Filters are not pushed through a generator, so each record is split only once.
             .withColumn("cells", F.explode(F.array(split_cells(F.col("record")))))
             .withColumn("is_header", is_header)
@@ -85,7 +104,7 @@ class RunFiles:
     def _described(self, chosen: Collection[CsvFile]) -> DataFrame:
         every = ((no, run, file) for no, run in enumerate(self.runs) for file in self.files[run])
         rows = [
-            (file.path, file_no, run_no, run.export, run.name, _places(file.header))
+            (file.path, file.header, _places(file.header), file_no, run_no, run.export, run.name)
             for file_no, (run_no, run, file) in enumerate(every)
             if file in chosen
         ]

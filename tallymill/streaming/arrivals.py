@@ -16,10 +16,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallymill.runtime import filesystem
 from tallymill.runtime.workspace import cached
 from tallymill.schemas import Schema, ddl
-from tallymill.sources.csv_files import READ_OPTIONS
+from tallymill.sources.csv_files import csv_stream
 from tallymill.sources.stored_table import Load
 
-_FORMAT_OPTIONS = {"parquet": {}, "text": {}, "csv": {**READ_OPTIONS, "enforceSchema": "false"}}
+FILE_FORMATS = ("csv", "parquet", "text")
 
 
 @dataclass(frozen=True)
@@ -27,6 +27,7 @@ class Landing:
     """A folder into which finished files are moved, and the pace at which to read it.
 
     Without ``poll_every``, such as '1 minute', a job stops once it has read what is there.
+    ``single_line`` declares that no CSV cell holds a line break, so large files can be split.
     """
 
     spark: SparkSession
@@ -34,16 +35,18 @@ class Landing:
     file_format: str = "parquet"
     files_per_batch: int | None = None
     poll_every: str | None = None
+    single_line: bool = False
 
     def read(self, schema: Schema) -> DataFrame:
         """The stream of rows in the folder and its subfolders."""
-        if self.file_format not in _FORMAT_OPTIONS:
-            raise ValueError(f"the file format must be one of {sorted(_FORMAT_OPTIONS)}")
-        options = {**_FORMAT_OPTIONS[self.file_format], "recursiveFileLookup": "true"}
+        if self.file_format not in FILE_FORMATS:
+            raise ValueError(f"the file format must be one of {FILE_FORMATS}")
+        reader = self.spark.readStream.option("recursiveFileLookup", "true")
         if self.files_per_batch:
-            options["maxFilesPerTrigger"] = str(self.files_per_batch)
-        reader = self.spark.readStream.format(self.file_format).schema(ddl(schema))
-        return reader.options(**options).load(self.folder)
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.file_format == "csv":
+            return csv_stream(reader, self.folder, schema, self.single_line)
+        return reader.load(self.folder, self.file_format, ddl(schema))
 
     def start(self, writer: DataStreamWriter, output: str) -> StreamingQuery:
         """Start a query, or resume it from the progress saved under ``output``."""

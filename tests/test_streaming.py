@@ -87,6 +87,16 @@ def test_a_replayed_batch_of_sales_changes_nothing(stream):
     assert rows_of(stream.stored("quarantine")) == [unnamed]
 
 
+@pytest.mark.usefixtures("small_splits")
+def test_one_large_csv_delivery_can_be_split(stream):
+    stream.landing = Landing(stream.spark, stream.landing.folder, "csv", single_line=True)
+    (stream.folder / "landing").mkdir()
+    lines = [",".join(schemas.delivered(schemas.SALES)), *[f'"t,ea",1,2,{DAY},{DAY}'] * 500]
+    (stream.folder / "landing" / "sales.csv").write_text("\r\n".join(lines))
+    stream.run(sales.follow_sales)
+    assert rows_of(stream.stored("revenue")) == [("t,ea", DAY, 500, 1_000, DAY)]
+
+
 def test_a_visit_that_moves_to_the_next_day_leaves_no_old_version(stream):
     stream.landing = Landing(stream.spark, stream.landing.folder, files_per_batch=1)
     for row in (request(0), (None, *request(0)[1:]), request(60, 500), request(30), request(10)):
