@@ -42,6 +42,8 @@ def map_batches(
         for columns in transform(batch for batch in batches if batch.num_rows):
             typed = [_typed(c, field.type) for c, field in zip(columns, arrow_schema, strict=True)]
             yield pa.RecordBatch.from_arrays(typed, schema=arrow_schema)
+        # Workers are reused, and numpy cannot use what Arrow's allocator holds on to.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
