@@ -60,7 +60,7 @@ def train(
     max_rows: int = MAX_TRAINING_ROWS,
     boosting: Boosting = Boosting(),
 ) -> Forest:
-    """Fit on the labelled documents with the ``max_rows`` smallest hashes of ``doc_id``.
+    """Fit on at most ``max_rows`` labelled documents, those with the smallest hashes of their ids.
 
     That bound holds for the labels that are broadcast and for the feature rows that are collected;
     no text is shuffled. Null ids and labels other than 0 and 1 are ignored, and several labels of
@@ -68,7 +68,10 @@ def train(
     """
     given = labels.select("doc_id", column_named(label).cast("double").alias("label"))
     known = given.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").avg("label")
-    chosen = known.toDF("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    # A threshold on the hash comes first, so that tasks do not each send ``max_rows`` to the limit.
+    draw, share = F.xxhash64("doc_id"), 2 * max_rows / max(known.count(), 1)
+    likely = known.toDF("doc_id", "label").where(draw / 2.0**64 + 0.5 <= share)
+    chosen = likely.orderBy(draw, "doc_id").limit(max_rows)
     texts = docs.select("doc_id", text_column(text))
 
     def described(part: Texts) -> Columns:
@@ -77,7 +80,7 @@ def train(
     labelled = texts.join(F.broadcast(chosen), "doc_id")
     sample = (
         with_text_measures(labelled, "text", described, "features array<double>")
-        .select(F.xxhash64("doc_id").alias("draw"), "features", "label")
+        .select(draw.alias("draw"), "features", "label")
         .orderBy("draw", "features")
         .limit(max_rows)
         .toArrow()
