@@ -158,12 +158,13 @@ class Predictor:
         """A mixer's state after one online pass over counted n-grams, at a falling rate."""
         mixer = Mixer(Mixer.untrained_state(len(self.contexts.orders)), lanes=1)
         blocks = np.array_split(np.arange(len(grams)), min(steps, len(grams)))
+        usual_repeats = repeats.sum() / len(blocks)
         for number, block in enumerate(blocks):
             decisions = self.contexts.decisions(grams[block])
             inputs, gates = self.opinions(decisions, counted=True)
             weights = np.repeat(repeats[block], np.diff(decisions.offsets)).astype(np.float32)
             # A light block moves the weights in proportion; a heavy one cannot throw them off.
-            share = min(1, repeats[block].sum() * len(blocks) / repeats.sum()) / weights.sum()
+            share = min(1, repeats[block].sum() / usual_repeats) / weights.sum()
             outcomes = np.where(decisions.bits, weights, -weights)
             rate = share * (1 - number / len(blocks))
             mixer.step(inputs[None], gates[None], outcomes[None], rate)

@@ -1,8 +1,8 @@
 """Kinds of personal data: how each is found, validated and permuted within its format.
 
 A pseudonym has the length, separators and check digits of a real value. It depends on the value
-and not on its layout, so a card number with and without spaces, or a date in two notations, stay
-the same card and the same day.
+and not on its layout, so a card number with and without spaces, or a date in two zero-padded
+notations, stay the same card and the same day.
 """
 
 import ipaddress
@@ -15,7 +15,11 @@ from typing import NamedTuple
 from tallymill.llm.feistel import FormatCipher
 
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
 
+_SHORT_MONTHS = [name[:3] for name in MONTHS]
 _HEX_LETTERS = "abcdef"
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SYMBOLS_AT_ONCE = 128
@@ -96,18 +100,31 @@ def _ipv6(match: re.Match, cipher: FormatCipher) -> str | None:
 
 
 def _date(match: re.Match, cipher: FormatCipher) -> str | None:
-    """A day-first date with slashes keeps a day above 12, or it would read as month-first."""
+    """The next day in the keyed order whose fields are written just as wide.
+
+    A day-first date with slashes also keeps a day above 12, or it would read as month-first.
+    """
+    fields, month = sorted(("year", "month", "day"), key=match.start), match["month"]
+    least_day = 13 if fields[0] == "day" and "/" in match["value"] else 1
+
+    def written(day: date, field: str) -> str:
+        if field == "month" and month.isalpha():
+            return (_SHORT_MONTHS if month in _SHORT_MONTHS else MONTHS)[day.month - 1]
+        return str(getattr(day, field)).zfill(len(match[field]))
+
+    def fits(ordinals: list[int]) -> bool:
+        day = date.fromordinal(*ordinals)
+        return day.day >= least_day and all(len(written(day, f)) == len(match[f]) for f in fields)
+
+    number = _SHORT_MONTHS.index(month[:3]) + 1 if month.isalpha() else int(month)
     try:
-        day = date(int(match["year"]), int(match["month"]), int(match["day"])).toordinal()
+        ordinal = date(int(match["year"]), number, int(match["day"])).toordinal()
     except ValueError:
         return None
-    fields = sorted(("year", "month", "day"), key=match.start)
-    least = 13 if fields[0] == "day" and "/" in match["value"] else 1
-    if day not in DAYS or int(match["day"]) < least:
+    if ordinal not in DAYS or not fits([ordinal]):
         return None
-    [day] = cipher.replace("date", [day], [DAYS], lambda new: date.fromordinal(*new).day >= least)
-    other = date.fromordinal(day)
-    return _refill(r"\d+", match["value"], [f"{getattr(other, name):02}" for name in fields])
+    other = date.fromordinal(*cipher.replace("date", [ordinal], [DAYS], fits))
+    return _refill(r"\w+", match["value"], [written(other, field) for field in fields])
 
 
 def _scramble(tweak: str, value: str, cipher: FormatCipher, keep_hex: bool = False) -> str:
@@ -150,7 +167,8 @@ def _number(name: str, layout: str, replace: Callable, end: str = _END) -> Kind:
     return Kind(name, hint, f"{_START}(?P<value>{layout}){end}", replace)
 
 
-_YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d)", r"(?P<day>\d\d)"
+_YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
+_MONTH_NAME = f"(?P<month>{'|'.join(MONTHS + _SHORT_MONTHS)})"
 _MAILBOX = r"[\w.%+À-ɏ-]"
 
 # Where candidates overlap, the earlier kind wins.
@@ -184,6 +202,8 @@ KINDS = (
     _number("date", f"{_DAY}[.-]{_MONTH}[.-]{_YEAR}", _date),
     _number("date", f"{_MONTH}/{_DAY}/{_YEAR}", _date),
     _number("date", f"{_DAY}/{_MONTH}/{_YEAR}", _date),
+    _number("date", f"{_DAY}[ -]{_MONTH_NAME}[ -]{_YEAR}", _date),
+    _number("date", f"{_MONTH_NAME} {_DAY},? {_YEAR}", _date),
     Kind(
         "phone",
         r"\d{3}[ .-]\d{4}",
