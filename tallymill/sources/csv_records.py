@@ -22,7 +22,7 @@ _LINES = {"path": "string", "block": "bigint", "place": "bigint", "line": "strin
 
 
 class CsvFile(NamedTuple):
-    """A file that has lines. ``header`` is its first line unless that looks like data."""
+    """A file that has lines. ``header`` is its first record unless that looks like data."""
 
     path: str
     header: str | None
@@ -38,16 +38,16 @@ class CsvFiles:
 
     def __init__(self, scratch: Workspace, paths: Sequence[str], later_headers: bool = False):
         self._spark, self._later_headers = scratch.spark, later_headers
-        survey = _survey(self._lines(paths)).collect() if paths else []
+        outlines = _outlines(self._lines(paths)).collect() if paths else []
         self._intricate = {
-            file.path for file in survey if file.irregular or (later_headers and file.headers > 1)
+            file.path for file in outlines if file.irregular or (later_headers and file.headers > 1)
         }
         faults = {}
         if self._intricate:
             lines = scratch.store_new(self._lines(list(map(unquote, self._intricate))))
             self._marked = scratch.store_new(_mark(lines))
             faults = dict(_faults(self._marked).collect())
-        self.files = [CsvFile(f.path, f.header, faults.get(f.path)) for f in sorted(survey)]
+        self.files = [CsvFile(f.path, f.header, faults.get(f.path)) for f in sorted(outlines)]
 
     def records(self, files: Sequence[CsvFile], facts: DataFrame) -> DataFrame:
         """Each ``record`` after some sound files' headers, joined to that file's row of ``facts``.
@@ -76,7 +76,7 @@ class CsvFiles:
         return text.select(*origin, F.monotonically_increasing_id(), "value").toDF(*_LINES)
 
 
-def _survey(lines: DataFrame) -> DataFrame:
+def _outlines(lines: DataFrame) -> DataFrame:
     """Per ``path``: its ``header``, how many lines equal that, and whether any is ``irregular``."""
     record = F.col("record")
     regular = F.is_valid_utf8("line") & is_well_formed(record)
@@ -84,7 +84,7 @@ def _survey(lines: DataFrame) -> DataFrame:
         _with_record(lines)
         .groupBy("path", F.when(could_be_header(record), record).alias("header"))
         .agg(
-            F.min(F.when(F.col("block") == 0, F.col("place"))).alias("first"),
+            F.min(F.when(_may_be_first(), F.col("place"))).alias("first"),
             F.count("*").alias("lines"),
             F.bool_or(~regular).alias("irregular"),
         )
@@ -99,7 +99,7 @@ def _survey(lines: DataFrame) -> DataFrame:
 
 def _mark(lines: DataFrame) -> DataFrame:
     """Add ``is_first``, and the number of lines with an unpaired quote ``before`` and ``after``."""
-    counted = lines.withColumn("odd", has_unpaired_quote(F.col("line")).cast("bigint"))
+    counted = _with_record(lines).withColumn("odd", has_unpaired_quote(F.col("line")).cast("long"))
     in_file = Window.partitionBy("path").orderBy("block")
     carried = (F.sum("sum(odd)").over(in_file) - F.col("sum(odd)")).alias("carried")
     blocks = counted.groupBy("path", "block").sum("odd").select("path", "block", carried)
@@ -107,7 +107,7 @@ def _mark(lines: DataFrame) -> DataFrame:
     return (
         counted.join(blocks, ["path", "block"])
         .withColumn("after", F.col("carried") + F.sum("odd").over(in_block))
-        .withColumn("is_first", (F.col("block") == 0) & (F.row_number().over(in_block) == 1))
+        .withColumn("is_first", F.count_if(_may_be_first()).over(in_block) == 1)
         .selectExpr(*_LINES, "is_first", "after - odd AS before", "after")
     )
 
@@ -138,6 +138,10 @@ def _join_lines(marked: DataFrame) -> DataFrame:
     return every.repartition(task_count(marked.sparkSession), "path", "block")
 
 
+def _may_be_first() -> Column:
+    return F.expr("block = 0 AND record != ''")
+
+
 def _with_record(lines: DataFrame) -> DataFrame:
     return lines.withColumn("record", _without_line_end(F.col("line")))
 

@@ -140,10 +140,10 @@ def follow_error_recovery(landing: Landing, output: str) -> StreamingQuery:
 def _visits_within_reach(table: StoredTable, pieces: DataFrame, gap: Column) -> DataFrame:
     """The stored visits within a gap of the time that their address's new requests span."""
     bounds = (F.min("started") - gap).alias("since"), (F.max("ended") + gap).alias("until")
-    since, until = pieces.agg(*bounds).first()
-    days = [day for day in table.periods() if since and day >= since.date().isoformat()]
+    since, until = pieces.agg(*bounds).selectExpr("string(date(since))", "string(until)").first()
+    days = [day for day in table.periods() if since and day >= since]
     # A visit that ends much later may still have begun before. Statistics skip the other files.
-    begun = F.col("started") <= F.lit(until and str(until)).cast("timestamp_ntz")
+    begun = F.col("started") <= F.lit(until).cast("timestamp_ntz")
     nearby = likely_matches(table.read(days).where(begun), pieces.select("ip"))
     reached = nearby.join(pieces.groupBy("ip").agg(*bounds), "ip")
     return reached.where("ended >= since AND started <= until").select(*SESSIONS)

@@ -207,7 +207,7 @@ def test_a_copy_keeps_the_header_order_and_widths_of_its_source(archive, workspa
     too_wide = ["1", "a@b.example", "Ann", "", "9", "30", "x", "more"]
     write_export(archive, [reordered, too_wide, ["2"]])
     narrow = [["email", "note"], ["c@d.example", 'two\n"lines"'], [], ["email", "note"], ["e", ""]]
-    write_export(archive, narrow, "2024-03-03-dev.csv")
+    write_export(archive, [[], *narrow], "2024-03-03-dev.csv")
     write_export(archive, [["3", "no header"]], "2024-03-05-dev.csv")
     first, second, third = encrypt_exports(archive, KEY, TODAY, remove=workspace.discard)
     wide = ["<1>", "<a@b.example>", "<Ann>", "<>", "<9>", "<30>", "<x>", "<more>"]
@@ -240,6 +240,13 @@ def test_a_file_that_grows_or_comes_again_is_protected_exactly_once(archive, wor
     assert [number for (number,) in ids] == [None, *"12", None, *"13", None, "1", None, *"14"]
 
 
+def test_a_file_without_a_header_may_gain_a_run_with_one(archive):
+    for rows in ([user(1)], [CELLS, user(2)]):
+        write_export(archive, rows)
+        encrypt_exports(archive, KEY, TODAY)
+    assert_rows(swept_users(archive), [user(1), user(2)])
+
+
 def test_a_file_that_grows_during_the_sweep_is_kept(archive, workspace, monkeypatch):
     write_export(archive, [CELLS, user(1)])
     publish = Sweep.publish
