@@ -102,6 +102,12 @@ def generate_traffic(args: Namespace) -> Edition:
     return logs.generate_traffic(build_session(), args.rows, args.date, args.output, args.seed)
 
 
+@COMMANDS.add(option("--traffic", "CSV files of requests"), SINGLE_LINE, OUTPUT)
+def load_traffic(args: Namespace) -> Edition:
+    """Store CSV files of requests as a typed table."""
+    return logs.load_traffic(build_session(), args.traffic, args.output, args.single_line)
+
+
 @COMMANDS.add(_TRAFFIC_TABLE, OUTPUT)
 def traffic_by_day(args: Namespace) -> Edition:
     """Store requests with one folder per day."""

@@ -12,6 +12,16 @@ _CELL = f'(?:"{_QUOTED_TEXT}"|[^",][^,]*+)?+'
 _SIGN_OF_DATA = rf"""(?:\A|,)["\s]*+(?:[0-9]|(?:b')?{TOKEN_PREFIX})|[@\r\n]"""
 
 
+def join_cells(cells: Column) -> Column:
+    """The record of an array of cells, quoted only where needed. Null is an empty cell."""
+
+    def written(cell: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike(r'[,"\r\n]'), quoted).otherwise(cell)
+
+    return F.array_join(F.transform(cells, written), ",", "")
+
+
 def split_cells(record: Column) -> Column:
     """The cells of a well-formed record, without their quotes."""
 
@@ -40,5 +50,6 @@ def has_unpaired_quote(line: Column) -> Column:
 
 
 def could_be_header(record: Column) -> Column:
-    """Whether a record may be shown in the clear as a list of column names."""
-    return ~record.rlike(_SIGN_OF_DATA) & (record != "") & is_well_formed(record)
+    """Whether a record may be shown in the clear as a list of column names. In doubt, not."""
+    named = record.startswith("id,") | ~record.rlike(r'(?:\A|,)(?:"")?(?:,|\z)')
+    return ~record.rlike(_SIGN_OF_DATA) & named & is_well_formed(record)

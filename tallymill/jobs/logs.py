@@ -55,6 +55,19 @@ def mask_logs(log: DataFrame, codebook: Codebook, output: str) -> Edition:
     return edition
 
 
+def load_traffic(
+    spark: SparkSession, traffic_csv: str, output: str, single_line: bool = False
+) -> Edition:
+    """Store CSV files of requests as the typed table ``traffic``.
+
+    With ``single_line``, many tasks share each file, and a line break in a cell fails the job.
+    """
+    requests = csv_scan(spark, traffic_csv, schemas.TRAFFIC, single_line)
+    with Edition(spark, output) as edition:
+        edition.write("traffic", requests)
+    return edition
+
+
 def traffic_by_day(traffic: DataFrame, output: str) -> Edition:
     """Store requests as the table ``traffic`` with one folder per request date."""
     with Edition(traffic.sparkSession, output) as edition:

@@ -82,6 +82,13 @@ def protection_audit(records: DataFrame, codebook: Codebook) -> DataFrame:
     )
 
 
+def number_records(records: DataFrame) -> DataFrame:
+    """Number each file's records from 1; ``run_no`` counts the headers up to and with each."""
+    counters = {"record_no": F.lit(1), "run_no": is_header().cast("int")}
+    numbered = running_sums(records, ["record_id"], counters, keys=["file_name"])
+    return numbered.select("file_name", *counters, is_header().alias("is_header"), *CELLS)
+
+
 def control_row_check(records: DataFrame, codebook: Codebook, key: FernetKey) -> DataFrame:
     """For each header, how the control row that should follow it was protected."""
     header = F.col("is_header")

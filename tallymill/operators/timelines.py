@@ -1,4 +1,4 @@
-"""What each client does over time: visits, bursts and recovery from errors.
+"""What each client does over time: visits, moves, returns, bursts and recovery from errors.
 
 One gateway address can send a third of all requests, so nothing here sorts a client's requests
 in one task. Each operator cuts time into blocks and works per client and block.
@@ -7,8 +7,11 @@ in one task. Each operator cuts time into blocks and works per client and block.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.binding import constant
 from tallymill.functions.numbers import sum_or_zero
-from tallymill.functions.times import minutes, time_block
+from tallymill.functions.times import day_of, minutes, time_block
+from tallymill.operators.joins import HotKeys
+from tallymill.runtime.workspace import materialize
 
 SESSION_GAP_MINUTES = 30
 RECOVERY_MINUTES = 5
@@ -71,6 +74,58 @@ def join_fragments(fragments: DataFrame, gap_minutes: int, *measures: Column) ->
     )
 
 
+def page_transitions(traffic: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """How often, and for how many addresses, one page follows another within a visit.
+
+    Requests that agree in address, time and URL are one, and equal times are ordered by URL.
+    ``share`` is a pair's part of all moves from its first page.
+    """
+    requests = traffic.select("ip", "ts", "url").dropna().distinct()
+    block = time_block(F.col("ts"), gap_minutes).alias("block")
+    own = requests.select("ip", block, F.struct("ts", "url").alias("page"))
+    # A block's first request also ends the block before, where it follows but starts no move.
+    firsts = own.groupBy("ip", F.col("block") - 1).agg(F.min("page"))
+    following = F.lead("page").over(Window.partitionBy("ip", "block").orderBy("page"))
+    pairs = materialize(
+        own.union(firsts)
+        .withColumn("next", following)
+        .where(F.col("next.ts") <= F.col("page.ts") + minutes(gap_minutes))
+        .groupBy(F.col("page.url").alias("from_url"), F.col("next.url").alias("to_url"))
+        .agg(F.count("*").alias("moves"), F.count_distinct("ip").alias("unique_ips"))
+    )
+    exits = pairs.groupBy("from_url").agg(F.sum("moves").alias("total"), F.count("*").alias("ways"))
+    shared = HotKeys.from_counts(exits, "from_url", "ways").join(pairs, exits)
+    return shared.select(*pairs.columns, F.expr("moves / total").alias("share"))
+
+
+def retention(traffic: DataFrame) -> DataFrame:
+    """For the addresses first seen in each week, how many are active in every week from then on.
+
+    Weeks start on Monday, and those in which nobody at all is active are left out.
+    """
+    week = F.unix_date(F.trunc(day_of(F.col("ts")), "week"))
+    timed = traffic.dropna(subset=["ip", "ts"])
+    clients = timed.groupBy("ip").agg(F.collect_set(week).alias("own"))
+    visits = clients.select(F.array_min("own").alias("cohort"), F.explode("own").alias("week"))
+    counts = materialize(visits.groupBy("cohort", "week").count())
+    # From here on the calendar bounds everything.
+    weeks = [row.week for row in counts.select("week").distinct().collect()]
+    return (
+        counts.groupBy("cohort")
+        .agg(F.map_from_entries(F.collect_list(F.struct("week", "count"))).alias("active"))
+        .withColumn("week", F.explode(constant(weeks, "array<int>")))
+        .where("week >= cohort")
+        .selectExpr(
+            "date_from_unix_date(cohort) AS cohort_week",
+            "date_from_unix_date(week) AS active_week",
+            "int((week - cohort) DIV 7) AS week_no",
+            "active[cohort] AS cohort_size",
+            "zeroifnull(active[week]) AS active_ips",
+        )
+        .withColumn("share", F.col("active_ips") / F.col("cohort_size"))
+    )
+
+
 def rate_bursts(traffic: DataFrame, min_requests: int = 20) -> DataFrame:
     """Addresses that send at least ``min_requests`` requests within 60 seconds, and their peak."""
     ts = F.col("ts")

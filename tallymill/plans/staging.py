@@ -1,8 +1,10 @@
 """Presenting stored tables, unchanged, as the files and deliveries that jobs take."""
 
+import uuid
 from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,20 @@ def stage_lines(workspace: Workspace, name: str, rows: DataFrame) -> str:
     return workspace.path(name)
 
 
+def stage_single_files(workspace: Workspace, lines: DataFrame) -> dict[str, str]:
+    """Export each ``file_name``'s ``line`` values by ``position`` as one file with CRLF line ends.
+
+    This imitates older tools, so one task writes each file. Returns the path for each name.
+    """
+    spark, folder = workspace.spark, workspace.path(f"files-{uuid.uuid4().hex}")
+    in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "position")
+    in_order.select("file_name", "line").write.partitionBy("file_name").text(folder, lineSep="\r\n")
+    return {
+        unquote(entry.name.partition("=")[2]): filesystem.list_folder(spark, entry.path)[0].path
+        for entry in filesystem.list_folder(spark, folder)
+    }
+
+
 def consecutive_parts(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
     """Cut all rows into consecutive ranges of a date or integer column that has no nulls."""
     low, high = rows.agg(F.min(column), F.max(column)).first()

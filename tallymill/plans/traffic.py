@@ -144,6 +144,42 @@ FROM ({NUMBERED_VISITS}) GROUP BY ip, visit
 """
 
 
+def traffic_page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each page, the pages that visitors request next, and how often."""
+    return timelines.page_transitions(_traffic(spark, data_dir))
+
+
+TRAFFIC_PAGE_TRANSITIONS_SQL = """
+SELECT from_url, to_url, count(*) AS moves, count(DISTINCT ip) AS unique_ips,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_url) AS share
+FROM (
+    SELECT ip, url AS from_url, lead(url) OVER visit AS to_url, ts, lead(ts) OVER visit AS next_ts
+    FROM (SELECT DISTINCT ip, ts, url FROM web_traffic) WHERE COLUMNS(*) IS NOT NULL
+    WINDOW visit AS (PARTITION BY ip ORDER BY ts, url)
+) WHERE next_ts <= ts + INTERVAL 30 MINUTE GROUP BY from_url, to_url
+"""
+
+
+def traffic_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week of first visit, the share of addresses that return in each later week."""
+    return timelines.retention(_traffic(spark, data_dir))
+
+
+TRAFFIC_RETENTION_SQL = """
+WITH active AS (
+    SELECT week, min(week) OVER (PARTITION BY ip) AS cohort_week FROM (
+        SELECT DISTINCT ip, date_trunc('week', ts)::DATE AS week FROM web_traffic
+        WHERE ip IS NOT NULL AND ts IS NOT NULL
+    )
+)
+SELECT cohort_week, active_week, ((active_week - cohort_week) // 7)::INT AS week_no,
+       count(*) FILTER (week = cohort_week) AS cohort_size,
+       count(*) FILTER (week = active_week) AS active_ips, active_ips / cohort_size AS share
+FROM active JOIN (SELECT DISTINCT week AS active_week FROM active) ON active_week >= cohort_week
+GROUP BY cohort_week, active_week
+"""
+
+
 def traffic_rate_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that send at least 20 requests within a minute."""
     return timelines.rate_bursts(_traffic(spark, data_dir))

@@ -1,6 +1,8 @@
 """Folder and small-file operations on any storage that Spark can reach."""
 
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -105,15 +107,17 @@ def publish(spark: SparkSession, staged: str, destination: str) -> None:
         raise OSError(f"could not rename {staged} to {destination}")
 
 
-def copy_file(spark: SparkSession, source: str, destination: str) -> None:
-    """Give a file the content of another in one step, by writing beside it and renaming."""
-    source_fs, source_path = resolve(spark, source)
+def concatenate(spark: SparkSession, sources: Sequence[str], destination: str) -> None:
+    """Give a file the contents of others in one step, by writing beside it and renaming."""
     fs, target = resolve(spark, qualify(spark, destination))
     if fs.exists(target) and not is_file(spark, destination):
         raise IsADirectoryError(destination)
     _, draft = resolve(spark, join(target.getParent().toString(), f".draft-{uuid.uuid4().hex}"))
     hadoop = spark._jvm.org.apache.hadoop
-    hadoop.io.IOUtils.copyBytes(source_fs.open(source_path), fs.create(draft), fs.getConf(), True)
+    with closing(fs.create(draft)) as output:
+        for source_fs, source in (resolve(spark, path) for path in sources):
+            with closing(source_fs.open(source)) as content:
+                hadoop.io.IOUtils.copyBytes(content, output, fs.getConf(), False)
     # A plain rename replaces a file on local disks. HDFS has to be asked to.
     if not fs.rename(draft, target):
         rename = getattr(hadoop.fs, "Options$Rename")

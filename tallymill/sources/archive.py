@@ -30,6 +30,8 @@ _FURTHER_RUNS = ".runs"
 # Percent-encoded in folder names: a start that makes Spark hide the folder, characters that
 # Hadoop cannot keep in a path, and an ending that could be taken for the one above.
 _UNSAFE_IN_FOLDER_NAME = re.compile(r"\A[._]|[%:/\\\x00-\x1f]|\.(?=runs\Z)")
+# In the names of single files also: what would pass for a part file or a compressed one.
+_MISLEADING_IN_FILE_NAME = re.compile(r"\Ap(?=art-)|\.(?!csv\Z)")
 
 
 class EmptyRun(ValueError):
@@ -144,6 +146,15 @@ class Archive:
         filesystem.publish(self.spark, staged, run.path)
         return run
 
+    def extend_file(self, export: str, staged: str) -> None:
+        """Add a file's bytes to an export that is a single file, as older tools keep them."""
+        name = _MISLEADING_IN_FILE_NAME.sub(_encoded, _folder_of(export))
+        path = filesystem.join(self.root, name)
+        if filesystem.exists(self.spark, path):
+            filesystem.concatenate(self.spark, [path, staged], path)
+        else:
+            filesystem.publish(self.spark, staged, path)
+
     def staging(self) -> Workspace:
         """Scratch space outside the archive from which a rename can reach it."""
         parent = shared_folder(self.spark)
@@ -163,7 +174,11 @@ def _new_run_name() -> str:
 
 
 def _folder_of(export: str) -> str:
-    return _UNSAFE_IN_FOLDER_NAME.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", export)
+    return _UNSAFE_IN_FOLDER_NAME.sub(_encoded, export)
+
+
+def _encoded(character: re.Match) -> str:
+    return f"%{ord(character[0]):02X}"
 
 
 def _export_of(folder: str) -> str:

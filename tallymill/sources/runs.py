@@ -82,7 +82,7 @@ class RunFiles:
         """
         if files is None:
             files = [f for run in self.runs if run not in self.faults for f in self.files[run]]
-        is_header = F.expr("record <=> header OR get(cells, places[0]) <=> 'id'")
+        is_header = F.expr("record <=> header OR (places[0] <=> 0 AND cells[0] = 'id')")
         records = (
             self._csv.records(files, self._described(set(files)))
             # Filters are not pushed through a generator, so each record is split only once.
@@ -94,11 +94,7 @@ class RunFiles:
     def opening_headers(self) -> DataFrame:
         """Like ``records``, the header that starts each run."""
         firsts = [own[0] for run, own in self.files.items() if own and not is_continued(run)]
-        header = {
-            "block": F.lit(-1),
-            "cells": F.lit(list(USER_CELLS)),
-            "places": F.lit(_places(STANDARD_HEADER)),
-        }
+        header = {"block": F.lit(-1), "cells": split_cells(F.col("header"))}
         return self._described({file for file in firsts if file.header}).withColumns(header)
 
     def _described(self, chosen: Collection[CsvFile]) -> DataFrame:
@@ -133,11 +129,12 @@ def ensure_header(spark: SparkSession, folder: str, header: str | None = None) -
 
 
 def _places(header: str | None) -> list[int | None]:
-    """Where each of a user's cells stands. Without any known name, the usual order is assumed."""
+    """Where each of a user's cells stands. Where names are blank or all unknown, it is as usual."""
     names = [name.strip().lower() for name in next(csv.reader([header or ""]))]
     if USER_CELLS.keys().isdisjoint(names):
         names = list(USER_CELLS)
-    return [names.index(name) if name in names else None for name in USER_CELLS]
+    unnamed = {usual: place for place, usual in enumerate(USER_CELLS) if names[place:][:1] == [""]}
+    return [names.index(name) if name in names else unnamed.get(name) for name in USER_CELLS]
 
 
 def _steps(path: str) -> tuple[str, ...]:

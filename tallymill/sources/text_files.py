@@ -47,7 +47,7 @@ def write_text_file(lines: DataFrame, path: str) -> None:
         folder = workspace.path("lines")
         lines.repartition(1).sortWithinPartitions("line_no").select("line").write.text(folder)
         (part,) = filesystem.list_folder(spark, folder)
-        filesystem.copy_file(spark, part.path, path)
+        filesystem.concatenate(spark, [part.path], path)
 
 
 def _text_files(spark: SparkSession, path: str) -> DataFrame:

@@ -79,6 +79,28 @@ def test_a_pause_of_exactly_thirty_minutes_continues_a_visit(requests):
     assert_rows(timelines.sessions(rows), expected)
 
 
+def test_moves_reach_exactly_thirty_minutes_and_order_equal_times_by_url(requests):
+    visit = [(at(-0.25), "/b"), (at(-0.25), "/a"), (at(-0.25), "/a"), (at(0.25), "/b")]
+    rows = requests(
+        *(request(ts=ts, url=url) for ts, url in [*visit, (at(0.75) + TICK, "/c"), (at(1), None)]),
+        *(request("b", at(0, minute), url=url) for minute, url in enumerate(["/a", "/b"] * 2)),
+    )
+    expected = [("/a", "/b", 3, 2, 1.0), ("/b", "/b", 1, 1, 0.5), ("/b", "/a", 1, 1, 0.5)]
+    assert_rows(timelines.page_transitions(rows), expected)
+
+
+def test_weeks_start_on_monday_and_a_cohort_may_stay_away(requests):
+    visits = [("a", at(24) - TICK), ("b", at()), ("a", at(24 * 15)), ("c", at(24)), (None, at(200))]
+    expected = [
+        (day(-6), day(-6), 0, 2, 2, 1.0),
+        (day(-6), day(1), 1, 2, 0, 0.0),
+        (day(-6), day(15), 3, 2, 1, 0.5),
+        (day(1), day(1), 0, 1, 1, 1.0),
+        (day(1), day(15), 2, 1, 0, 0.0),
+    ]
+    assert_rows(timelines.retention(requests(*(request(*visit) for visit in visits))), expected)
+
+
 def test_a_request_exactly_sixty_seconds_back_is_not_part_of_a_burst(requests):
     end = at(2, 20, 30)
     rows = requests(

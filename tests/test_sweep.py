@@ -336,6 +336,24 @@ def test_a_rotated_archive_keeps_its_runs(spark, archive, tmp_path):
         rotate_key(archive.records(), KEY, SAMPLE_KEY, str(tmp_path / "rotated"))
 
 
+def test_each_of_two_sweeps_takes_the_rows_that_its_files_had(spark, odd_dir):
+    cells = ", ".join(f"coalesce({cell}, '')" for cell in CELLS)
+    _, records = run_sql(
+        rf"""SELECT regexp_replace(file_name, '(\.csv)?$', '_safe\1'), {cells} FROM user_exports
+             JOIN ({FIND_UNPROTECTED_EXPORTS_SQL}) USING (file_name) ORDER BY record_id""",
+        odd_dir,
+    )
+    expected, sweep_no = [], {}
+    for name, *row in records:
+        if row[0] != "id":
+            expected.append((name, sweep_no.setdefault(name, 1), *row))
+        elif name in sweep_no:
+            sweep_no[name] = 2
+    assert {row[1] for row in expected} == {1, 2}
+    swept = archive_queries.export_sweep_grown_files(spark, odd_dir)
+    assert_rows(swept.drop("email_token"), expected)
+
+
 def test_a_whole_archive_round_trips(spark, odd_dir):
     cells = ", ".join(f"coalesce({cell}, '')" for cell in CELLS)
     _, expected = run_sql(
