@@ -75,23 +75,32 @@ def near_duplicate_vectors(
     members = (
         cells.join(_outside_links(links), "cell", "left")
         .join(_component_ids(cells, links), "cell")
-        .select("*", F.posexplode("vectors").alias("place", "vector"))
+        .select("*", F.posexplode("digests").alias("place", "digest"))
         .selectExpr(
-            "vector",
+            "digest",
             "inner_links[place] + zeroifnull(outside[-1]) + zeroifnull(outside[place]) AS n_links",
             "component_id",
         )
     )
-    weights = cells.select(F.inline(F.arrays_zip("vectors", "weights")).alias("vector", "weight"))
-    linked = HotKeys.from_counts(weights, "vector", "weight").join(rows.where(usable), members)
+    weights = cells.select(F.inline(F.arrays_zip("digests", "weights")).alias("digest", "weight"))
+    named = rows.where(usable).select("vec_id", _digest(F.col("vector")).alias("digest"))
+    linked = HotKeys.from_counts(weights, "digest", "weight").join(named, members)
     alone = rows.where(~usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     every = linked.select(*alone.columns).union(alone)
     return every.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def _has_direction(vector: Column) -> Column:
-    finite = F.forall(vector, lambda part: F.abs(part.cast("double")) < math.inf)
-    return finite & F.exists(vector, lambda part: part != 0)
+    """Not true with a null part either: ``array_contains`` is then null unless it finds NaN."""
+    extremes = (F.abs(pick(vector).cast("double")) for pick in (F.array_min, F.array_max))
+    largest = F.greatest(*extremes)
+    complete = ~F.array_contains(vector, F.lit(math.nan).cast("float"))
+    return complete & (largest > 0) & (largest < math.inf)
+
+
+def _digest(vector: Column) -> Column:
+    """128 bits that stand for a vector in joins, so that the vector itself is not shuffled."""
+    return F.array(*(F.xxhash64(F.lit(seed), vector) for seed in range(2)))
 
 
 def _cells(rows: DataFrame, row_count: int, search: Search) -> DataFrame:
@@ -126,7 +135,11 @@ def _cells(rows: DataFrame, row_count: int, search: Search) -> DataFrame:
         inner_links array<long>, weight long, centre array<float>, radius double,
         homes array<long>, probes array<long>, {", ".join(f"{word} long" for word in _SKETCH)}
     """
-    described = {"cell": F.monotonically_increasing_id(), "first_id": F.array_min("ids")}
+    described = {
+        "cell": F.monotonically_increasing_id(),
+        "first_id": F.array_min("ids"),
+        "digests": F.transform("vectors", _digest),
+    }
     return map_batches(arranged, gathered, columns).withColumns(described).drop("ids")
 
 
@@ -176,7 +189,11 @@ def _candidates(cells: DataFrame, angle: float) -> DataFrame:
 def _verified_links(cells: DataFrame, search: Search) -> DataFrame:
     """Per ``cell`` and linked ``other`` cell: ``links`` by member's place, or by -1 for all."""
     angle = math.acos(search.min_cosine)
-    balls = _with_both_cells(_candidates(cells, angle), cells, "centre", "radius", "weight")
+    candidates = stored(_candidates(cells, angle), "vector-candidates")
+    # Most cells have no candidate, and their vectors need not enter the joins below.
+    ends = candidates.select(F.explode(F.array("a", "b")).alias("cell")).distinct()
+    cells = stored(cells.drop("homes", "probes").join(ends, "cell", "semi"), "paired-cells")
+    balls = _with_both_cells(candidates, cells, "centre", "radius", "weight")
     products = "zip_with(x.centre, y.centre, (p, q) -> double(p) * q)"
     measured = balls.selectExpr(
         "a",
@@ -186,7 +203,7 @@ def _verified_links(cells: DataFrame, search: Search) -> DataFrame:
         f"acos(greatest(-1, least(1, aggregate({products}, 0D, (s, p) -> s + p)))) AS apart",
         f"x.radius + y.radius + {_ANGLE_MARGIN} AS blur",
     )
-    possible = stored(measured.where(F.expr("apart - blur") <= angle), "vector-candidates")
+    possible = stored(measured.where(F.expr("apart - blur") <= angle), "possible-links")
     throughout = F.expr("apart + blur") <= angle
     both_ways = "stack(2, a, b, map(-1, b_weight), b, a, map(-1, a_weight)) AS (cell, other, links)"
     in_doubt = _with_both_cells(possible.where(~throughout), cells, "vectors", "weights")
