@@ -33,6 +33,8 @@ _EVERY_GATE = np.arange(GATES, dtype=np.int8)[:, None]
 _PRIOR = np.float32(0.4)
 _MAX_LOG_ODDS = 20
 _WINDOW_BYTES = 1 << 19
+# A table of this many bits stays within the processor's cache. Its size changes no result.
+_LOOKUP_BITS = 18
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -186,8 +188,8 @@ class Predictor:
         self, grams: np.ndarray, sizes: Sequence[int], mixer: Mixer, rate: float
     ) -> np.ndarray:
         """Advance all streams side by side, the longest in the first lane."""
-        codes, distinct = factorize(grams)
-        decisions = self.contexts.decisions(distinct.to_numpy())
+        codes, distinct = distinct_ngrams(grams)
+        decisions = self.contexts.decisions(distinct)
         inputs, gates = self.opinions(decisions)
         signed_gates = np.where(decisions.bits, gates + 1, -gates - 1)
         sequence, offsets = _decision_numbers(decisions, codes)
@@ -210,7 +212,7 @@ class Predictor:
 
 def token_streams(texts: Texts) -> Texts:
     """What is modelled of each text: its lower-cased words, each with a space, then a line end."""
-    words = texts.lower().words
+    words = texts.lower_words
     spaced = words.spaced()
     offsets = spaced.offsets[words.offsets]
     return Texts(np.insert(spaced.data, offsets[1:], NEWLINE), offsets + np.arange(len(offsets)))
@@ -227,6 +229,29 @@ def ngrams(streams: Texts, order: int) -> np.ndarray:
     return grams.view(np.int64)
 
 
+def distinct_ngrams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A code for every n-gram, and the distinct n-grams for which the codes stand.
+
+    All are written into a hash table without regard to collisions. Only the few that do not find
+    themselves there afterwards need the slower, general ``factorize``.
+    """
+
+    def slots_of(values: np.ndarray) -> np.ndarray:
+        mixed = values.view(np.uint64) * _HASH_MULTIPLIER
+        return np.right_shift(mixed, 64 - _LOOKUP_BITS, out=mixed).view(np.int64)
+
+    if not len(grams):
+        return np.empty(0, np.int32), grams
+    table, slots = np.full(1 << _LOOKUP_BITS, grams[0]), slots_of(grams)
+    table[slots] = grams
+    taken = slots_of(table) == np.arange(len(table))
+    codes = (np.cumsum(taken, dtype=np.int32) - 1).take(slots, mode="clip")
+    displaced = np.flatnonzero(table.take(slots, mode="clip") != grams)
+    further_codes, further = factorize(grams[displaced])
+    codes[displaced] = further_codes + np.count_nonzero(taken)
+    return codes, np.concatenate([table[taken], further.to_numpy()])
+
+
 def _decision_numbers(decisions: Decisions, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The decisions of a sequence of n-grams, with a step's worth of padding, and their offsets.
 

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm import unigrams
-from tallymill.llm.arrays import factorize
 from tallymill.llm.context_mixing import (
     MAX_ORDER,
     Contexts,
     Mixer,
     Predictor,
+    distinct_ngrams,
     ngrams,
     token_streams,
 )
@@ -104,7 +104,7 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFram
 def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
     def count(batches: Batches) -> Iterator[Columns]:
         for part in slices(batches, "text"):
-            codes, distinct = factorize(ngrams(token_streams(Texts.of(part["text"])), order))
+            codes, distinct = distinct_ngrams(ngrams(token_streams(Texts.of(part["text"])), order))
             yield [distinct, np.bincount(codes)]
 
     partial = map_batches(texts, lambda rows: combined_counts(count(rows)), "gram long, n long")

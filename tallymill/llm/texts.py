@@ -67,6 +67,11 @@ class Texts:
         """The runs of bytes that are not blanks."""
         return self.split_at(self.blanks)
 
+    @cached_property
+    def lower_words(self) -> "Parts":
+        """The words with A to Z in lower case."""
+        return self.lower().words
+
     @cached_property
     def byte_counts(self) -> np.ndarray:
         """How often each of the 256 byte values occurs in each text."""

@@ -74,7 +74,7 @@ class Unigrams:
 
 def score_partly(texts: Texts, frequent: Mapping[bytes, int]) -> Columns:
     """``PARTIAL_COLUMNS``: sums that count all rare tokens as unseen, and those tokens."""
-    words, ends = texts.lower().words, frequent.get(_END, 0)
+    words, ends = texts.lower_words, frequent.get(_END, 0)
     codes, distinct = words.factorized
     counts = np.fromiter(map(frequent.get, distinct.to_numpy(False), repeat(0)), np.int64)
     rare = (counts == 0)[codes]
@@ -89,6 +89,6 @@ def score_partly(texts: Texts, frequent: Mapping[bytes, int]) -> Columns:
 
 def _count(batches: Batches) -> Iterator[Columns]:
     for part in slices(batches, "text"):
-        codes, distinct = Texts.of(part["text"]).lower().words.factorized
+        codes, distinct = Texts.of(part["text"]).lower_words.factorized
         yield [distinct, np.bincount(codes)]
         yield [pa.array([_END], distinct.type), [part.num_rows]]

@@ -103,6 +103,20 @@ def test_side_by_side_scoring_equals_one_decision_at_a_time(model):
     assert among_others[1] == pytest.approx(bits, rel=1e-4)
 
 
+@pytest.mark.parametrize("values", [[], [0], [7, 0, -1, 0], [*range(-500, 500)] * 2])
+def test_distinct_ngrams_survive_collisions(values, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_LOOKUP_BITS", 4)
+    codes, distinct = context_mixing.distinct_ngrams(np.array(values, np.int64))
+    assert distinct[codes].tolist() == values
+    assert sorted(distinct) == sorted(set(values))
+
+
+def test_many_texts_score_as_each_does_alone(model):
+    texts = [prose(n, 7 * n) for n in range(1, 80)]
+    alone = [code_lengths(model, streams_of(text))[0] for text in texts]
+    assert code_lengths(model, streams_of(*texts)) == pytest.approx(alone, rel=1e-6)
+
+
 def test_a_long_text_is_scored_whole_in_windows(model, monkeypatch):
     streams = streams_of("short", prose(73, 3_000))
     whole = code_lengths(model, streams, rate=0)
