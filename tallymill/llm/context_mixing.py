@@ -29,9 +29,10 @@ BANDS = 16
 # A text's weights are updated after this many decisions, which are about 300 bytes.
 STEP_DECISIONS = 1_024
 
-_EVERY_GATE = np.arange(GATES, dtype=np.int8)[:, None]
 _PRIOR = np.float32(0.4)
 _MAX_LOG_ODDS = 20
+# So many inverse chances share one logarithm; their product still fits single precision.
+_FACTORS = 4
 _WINDOW_BYTES = 1 << 19
 # A table of this many bits stays within the processor's cache. Its size changes no result.
 _LOOKUP_BITS = 18
@@ -112,24 +113,35 @@ class Mixer:
     def step(
         self, inputs: np.ndarray, gates: np.ndarray, outcomes: np.ndarray, rate: float
     ) -> np.ndarray:
-        """Predict a block in each of the first lanes, then learn from it. Returns costs in nats.
+        """Predict a block in each of the first lanes, then learn from it.
 
         ``outcomes`` are positive for ones and negative for zeros; their size is their weight.
+        Returns the odds that were given against each outcome.
         """
-        lanes = len(inputs)
+        lanes, length, width = inputs.shape
         weights, corrections = self._weights[:lanes], self._corrections[: lanes * BANDS]
-        chosen = (gates[:, None, :] == _EVERY_GATE).astype(np.float32)
-        odds = np.einsum("lgt,lgt->lt", weights @ inputs.transpose(0, 2, 1), chosen)
-        band = _clamped(odds + BANDS // 2, 0, BANDS - 1).astype(np.intp)
+        # Most contexts are well known, so a matrix product with the last set of weights serves
+        # nearly all decisions. The others are then looked up one by one.
+        by_context = np.ascontiguousarray(inputs.transpose(0, 2, 1))
+        odds = (weights[:, -1:] @ by_context).reshape(lanes, length)
+        others, sets = np.flatnonzero(gates < GATES - 1), weights.reshape(-1, width)
+        their_inputs = inputs.reshape(-1, width).take(others, axis=0)
+        their_sets = others // length * GATES + gates.take(others)
+        odds.put(others, np.einsum("di,di->d", their_inputs, sets.take(their_sets, axis=0)))
+
+        band = (odds + BANDS // 2).clip(0, BANDS - 1).astype(np.intp)
         band += self._first_bands[:lanes]
         odds += corrections.take(band, mode="wrap")
-        against = np.exp(_clamped(odds * -np.sign(outcomes), -_MAX_LOG_ODDS, _MAX_LOG_ODDS))
-        inverse_chances = against + 1
-        errors = outcomes * against / inverse_chances
-        chosen *= errors[:, None, :]
-        weights += rate * (chosen @ inputs)
+        odds *= np.sign(-outcomes)
+        against = np.exp(odds.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=odds), out=odds)
+
+        errors = outcomes * against / (against + 1)
         corrections += rate * np.bincount(band.ravel(), errors.ravel(), len(corrections))
-        return np.vecdot(np.abs(outcomes), np.log(inverse_chances))
+        for column, slopes in zip(sets.T, their_inputs.T * errors.take(others), strict=True):
+            column += rate * np.bincount(their_sets, slopes, len(sets))
+        errors.put(others, 0)
+        weights[:, -1] += rate * np.vecdot(by_context, errors[:, None])
+        return against
 
 
 @dataclass(frozen=True)
@@ -176,7 +188,8 @@ class Predictor:
         """The bits that each stream takes when it starts from ``state`` and adapts on its own."""
         grams, sizes = ngrams(streams, max(self.contexts.orders)), np.diff(streams.offsets)
         nats, whole = np.zeros(len(streams)), np.flatnonzero(sizes <= _WINDOW_BYTES)
-        together = grams[np.repeat(sizes <= _WINDOW_BYTES, sizes)]
+        all_whole = len(whole) == len(streams)
+        together = grams if all_whole else grams[np.repeat(sizes <= _WINDOW_BYTES, sizes)]
         nats[whole] = self._run(together, sizes[whole], Mixer(state, len(whole)), rate)
         for long in np.flatnonzero(sizes > _WINDOW_BYTES):
             mixer, own = Mixer(state, 1), grams[streams.offsets[long] : streams.offsets[long + 1]]
@@ -202,11 +215,13 @@ class Predictor:
             lanes, ending = np.searchsorted(-lengths, [-done, -done - STEP_DECISIONS])
             block = blocks[starts[:lanes] + done].astype(np.intp)
             signed = signed_gates.take(block, mode="clip")
-            for lane in range(ending, lanes):
-                signed[lane, lengths[lane] - done :] = 0
             outcomes = np.sign(signed).astype(np.float32)
+            within = np.arange(done, done + STEP_DECISIONS) < lengths[ending:lanes, None]
+            outcomes[ending:] *= within
             opinions = inputs.take(block, axis=0, mode="clip")
-            nats[:lanes] += mixer.step(opinions, np.abs(signed) - 1, outcomes, rate)
+            against = mixer.step(opinions, np.abs(signed) - 1, outcomes, rate)
+            against[ending:] *= within
+            nats[:lanes] += np.log((against + 1).reshape(lanes, _FACTORS, -1).prod(1)).sum(1)
         return nats[np.argsort(order)]
 
 
@@ -267,7 +282,3 @@ def _decision_numbers(decisions: Decisions, codes: np.ndarray) -> tuple[np.ndarr
 
 def _last_bytes(grams: np.ndarray, count: int) -> np.ndarray:
     return grams & (256**count - 1)
-
-
-def _clamped(values: np.ndarray, low: float, high: float) -> np.ndarray:
-    return np.minimum(np.maximum(values, low, out=values), high, out=values)

@@ -37,6 +37,9 @@ from tallymill.llm.tasks import (
 from tallymill.llm.texts import Texts
 from tallymill.runtime.workspace import Workspace
 
+# Each distinct word and n-gram of a slice is looked up once, so larger slices need fewer lookups.
+_SCORING_SLICE_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -98,7 +101,8 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFram
 
     texts = docs.select("doc_id", text_column(text))
     columns = f"score double, bits_per_byte double, {unigrams.PARTIAL_COLUMNS}"
-    return model.baseline.finish(with_text_measures(texts, "text", scores, columns).drop("text"))
+    scored = with_text_measures(texts, "text", scores, columns, _SCORING_SLICE_BYTES)
+    return model.baseline.finish(scored.drop("text"))
 
 
 def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:

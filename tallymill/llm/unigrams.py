@@ -55,9 +55,11 @@ class Unigrams:
         """Turn ``PARTIAL_COLUMNS`` into ``n_known``, ``train_tokens`` and ``base_score``."""
         rows = stored(partial.withColumn("row", F.monotonically_increasing_id()), "unigram-scores")
         gain = F.log10(F.col("n") / SMOOTHING + 1)
+        # One long key is sorted by radix; an equality of the words would become a second key.
+        same_word = F.expr("xxhash64(token) = xxhash64(word) AND token BETWEEN word AND word")
         gains = (
-            rows.select("row", F.explode("rare").alias("word"))
-            .join(self.counts, "word")
+            rows.select("row", F.explode("rare").alias("token"))
+            .join(self.counts, same_word)
             .groupBy("row")
             .agg(F.count("*").alias("n_rare"), F.sum(gain).alias("gain"))
         )
