@@ -5,9 +5,11 @@ A group of near copies has quadratically many links, so links are counted and ne
 1. Equal vectors become one, with a weight.
 2. Vectors are sorted by bucket, and neighbours in that order that are linked to a common leader
    form a *cell* of bounded size. Most cells hold one vector.
-3. Cells that meet in a probed bucket, and whose sketches are close enough, are candidates.
-4. Centres and radii often prove that two cells are linked throughout, or not at all. Only in the
-   other cases are their vectors compared.
+3. Cells that lie within half the linking angle of one centre form a *clique* of any size. All its
+   vectors are linked, by the triangle inequality, so it enters the search as a single ball.
+4. Balls that meet in a probed bucket, and whose sketches are close enough, are candidates.
+5. Centres and radii often prove that two balls are linked throughout, or not at all. Only in the
+   other cases are their vectors compared, cell by cell.
 """
 
 import math
@@ -26,7 +28,7 @@ from tallymill.graph.components import roots
 from tallymill.llm.arrays import offsets_of, owners, row_sums, rows_as_lists, to_lists
 from tallymill.llm.cross_polytope import SKETCH_BITS, SKETCH_WORDS, Family, choose_family, unit_rows
 from tallymill.llm.tasks import Batches, Columns, columns_of, map_batches
-from tallymill.operators.joins import HotKeys, fan_out_join
+from tallymill.operators.joins import HotKeys, balanced_join, fan_out_join
 from tallymill.runtime.session import task_count
 from tallymill.runtime.workspace import stored
 
@@ -70,7 +72,7 @@ def near_duplicate_vectors(
     rows = rows.select("vec_id", column_named(vector).alias("vector"))
     usable = F.coalesce(_has_direction(F.col("vector")), F.lit(False))
     cells = stored(_cells(rows.where(usable), rows.count(), search), "vector-cells")
-    links = stored(_verified_links(cells, search), "vector-links")
+    links = stored(_verified_links(cells, search.min_cosine), "vector-links")
 
     members = (
         cells.join(_outside_links(links), "cell", "left")
@@ -132,7 +134,7 @@ def _cells(rows: DataFrame, row_count: int, search: Search) -> DataFrame:
     )
     columns = f"""
         vectors array<{vector_type}>, ids array<{id_type}>, weights array<long>,
-        inner_links array<long>, weight long, centre array<float>, radius double,
+        inner_links array<long>, weight long, centre array<float>, radius double, site long,
         homes array<long>, probes array<long>, {", ".join(f"{word} long" for word in _SKETCH)}
     """
     described = {
@@ -165,53 +167,122 @@ def _gather(part: pa.RecordBatch, units: np.ndarray, family: Family, min_cosine:
         row_sums(weights[order], offsets),
         rows_as_lists(centres.astype(np.float32)),
         np.arccos(nearness.clip(-1, 1)),
+        buckets[offsets[:-1], 0, 0],
         _distinct_per_cell(buckets[:, :, 0], cell),
         _distinct_per_cell(buckets.reshape(len(units), -1), cell),
         *family.sketches(centres).T,
     ]
 
 
-def _candidates(cells: DataFrame, angle: float) -> DataFrame:
-    """Distinct cells ``a < b`` of which one probes a home bucket of the other."""
+def _verified_links(cells: DataFrame, min_cosine: float) -> DataFrame:
+    """Per ``cell`` and linked ``other`` cell: ``links`` by member's place, or by -1 for all."""
+    angle = math.acos(min_cosine)
+    members = stored(_clique_members(cells, angle), "vector-cliques")
+    loners = cells.join(members, "cell", "anti")
+    candidates = stored(_candidates(loners, members, angle), "vector-candidates")
+    if members.isEmpty():
+        return _cell_links(candidates, cells, min_cosine)
+
+    cliques = members.groupBy(F.col("clique").alias("cell")).agg(
+        F.first("centre").alias("centre"),
+        F.max("radius").alias("radius"),
+        F.sum("weight").alias("weight"),
+    )
+    settled = _measured(candidates, cliques).where(F.expr("apart + blur") <= angle)
+    settled = stored(settled, "linked-cliques")
+    parts = members.select("clique", "cell").union(loners.select("cell", "cell"))
+    pairs = candidates.join(settled, ["a", "b"], "anti")
+    for end in ("a", "b"):
+        opened = fan_out_join(parts.toDF(end, "part"), pairs, end)
+        pairs = opened.drop(end).withColumnRenamed("part", end)
+    by_cell = _cell_links(stored(pairs, "cell-pairs"), cells, min_cosine)
+    return by_cell.union(_clique_links(members, settled))
+
+
+def _clique_members(cells: DataFrame, angle: float) -> DataFrame:
+    """The cells within half the angle of the fullest cell of their ``site``, their ``clique``.
+
+    Centre and sketch are the clique's, and the radius is measured from that centre.
+    """
+    inside = F.col("radius") <= angle / 2 - _ANGLE_MARGIN
+    tight = cells.where(inside & (F.size("weights") > 1))
+    anchor = F.struct(F.col("cell").alias("clique"), "centre", *_SKETCH)
+    fullest = F.max_by(anchor, F.struct(F.size("weights"), "cell")).alias("anchor")
+    sites = tight.groupBy("site").agg(fullest, F.count("*").alias("cells"))
+    sites = stored(sites.where("cells > 1"), "crowded-sites")
+    own = ["cell", "weight", "homes", "probes"]
+    hot = HotKeys.from_counts(sites, "site", "cells")
+    radius = _angle_between("centre", "anchor.centre") + F.col("radius")
+    return (
+        hot.join(tight.select(*own, "site", "centre", "radius"), sites)
+        .select(*own, "anchor.*", radius.alias("radius"))
+        .where(inside | (F.col("cell") == F.col("clique")))
+    )
+
+
+def _candidates(loners: DataFrame, members: DataFrame, angle: float) -> DataFrame:
+    """Distinct cliques or lone cells ``a < b`` of which one probes a home bucket of the other."""
     reach = (F.col("radius") + angle / 2) * (SKETCH_BITS / math.pi) + _SKETCH_MARGIN / 2
     entry = F.struct("cell", F.ceil(reach).cast("int").alias("reach"), *_SKETCH)
-    homes = cells.select(F.explode("homes").alias("bucket"), entry.alias("x"))
-    probes = cells.select(F.explode("probes").alias("bucket"), entry.alias("y"))
+    cliques = members.withColumns({"cell": F.col("clique"), "radius": F.lit(angle / 2)})
+
+    def entries(buckets: str, name: str) -> DataFrame:
+        columns = F.explode(buckets).alias("bucket"), entry.alias(name)
+        return loners.select(*columns).union(cliques.select(*columns).distinct())
+
     differing = " + ".join(f"bit_count(x.{word} ^ y.{word})" for word in _SKETCH)
     return (
-        fan_out_join(homes, probes, "bucket")
+        fan_out_join(entries("homes", "x"), entries("probes", "y"), "bucket")
         .where(f"x.cell != y.cell AND {differing} <= x.reach + y.reach")
         .selectExpr("least(x.cell, y.cell) AS a", "greatest(x.cell, y.cell) AS b")
         .distinct()
     )
 
 
-def _verified_links(cells: DataFrame, search: Search) -> DataFrame:
-    """Per ``cell`` and linked ``other`` cell: ``links`` by member's place, or by -1 for all."""
-    angle = math.acos(search.min_cosine)
-    candidates = stored(_candidates(cells, angle), "vector-candidates")
-    # Most cells have no candidate, and their vectors need not enter the joins below.
-    ends = candidates.select(F.explode(F.array("a", "b")).alias("cell")).distinct()
-    cells = stored(cells.drop("homes", "probes").join(ends, "cell", "semi"), "paired-cells")
-    balls = _with_both_cells(candidates, cells, "centre", "radius", "weight")
-    products = "zip_with(x.centre, y.centre, (p, q) -> double(p) * q)"
-    measured = balls.selectExpr(
-        "a",
-        "b",
-        "x.weight AS a_weight",
-        "y.weight AS b_weight",
-        f"acos(greatest(-1, least(1, aggregate({products}, 0D, (s, p) -> s + p)))) AS apart",
-        f"x.radius + y.radius + {_ANGLE_MARGIN} AS blur",
-    )
-    possible = stored(measured.where(F.expr("apart - blur") <= angle), "possible-links")
+def _clique_links(members: DataFrame, settled: DataFrame) -> DataFrame:
+    """One row per cell for its links to the rest of its clique and to all ``settled`` partners."""
+    partners = settled.selectExpr("stack(2, a, b_weight, b, a_weight) AS (clique, weight)")
+    weights = members.select("clique", "weight").union(partners)
+    totals = weights.groupBy("clique").agg(F.sum("weight").alias("total"))
+    counted = balanced_join(members.select("cell", "clique", "weight"), totals, "clique")
+    bridges = settled.selectExpr("a", "b", "map(-1, 0L)")
+    return counted.selectExpr("cell", "clique", "map(-1, total - weight)").union(bridges)
+
+
+def _cell_links(pairs: DataFrame, cells: DataFrame, min_cosine: float) -> DataFrame:
+    """The links of these pairs of cells: by their balls if those decide, else by their vectors."""
+    angle = math.acos(min_cosine)
+    # Most cells are in no pair, and their vectors need not enter the joins below.
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("cell")).distinct()
+    cells = cells.select("cell", "centre", "radius", "weight", "vectors", "weights")
+    cells = stored(cells.join(ends, "cell", "semi"), "paired-cells")
+    possible = _measured(pairs, cells).where(F.expr("apart - blur") <= angle)
+    possible = stored(possible, "possible-links")
     throughout = F.expr("apart + blur") <= angle
     both_ways = "stack(2, a, b, map(-1, b_weight), b, a, map(-1, a_weight)) AS (cell, other, links)"
     in_doubt = _with_both_cells(possible.where(~throughout), cells, "vectors", "weights")
     columns = "cell long, other long, links map<int, long>"
-    compared = map_batches(in_doubt, partial(_compare, min_cosine=search.min_cosine), columns)
+    compared = map_batches(in_doubt, partial(_compare, min_cosine=min_cosine), columns)
     return possible.where(throughout).selectExpr(both_ways).union(compared)
 
 
+def _measured(pairs: DataFrame, balls: DataFrame) -> DataFrame:
+    """Every angle between vectors of ``a`` and ``b`` is within ``blur`` of ``apart``."""
+    return _with_both_cells(pairs, balls, "centre", "radius", "weight").select(
+        "a",
+        "b",
+        F.col("x.weight").alias("a_weight"),
+        F.col("y.weight").alias("b_weight"),
+        _angle_between("x.centre", "y.centre").alias("apart"),
+        (F.col("x.radius") + F.col("y.radius") + _ANGLE_MARGIN).alias("blur"),
+    )
+
+
+def _angle_between(unit: str, other: str) -> Column:
+    products = f"zip_with({unit}, {other}, (p, q) -> double(p) * q)"
+    return F.expr(f"acos(greatest(-1, least(1, aggregate({products}, 0D, (s, p) -> s + p))))")
+
+
 def _with_both_cells(pairs: DataFrame, cells: DataFrame, *columns: str) -> DataFrame:
     """Attach cell ``a`` as ``x`` and ``b`` as ``y``. Spark splits these plain joins if skewed."""
     for end, name in (("a", "x"), ("b", "y")):

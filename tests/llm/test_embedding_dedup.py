@@ -81,6 +81,24 @@ def test_a_huge_group_of_near_copies_is_counted_without_listing_its_pairs(table)
     assert embedding_dedup._cells(rows.toDF("vec_id", "vector"), 20_000, Search()).count() < 40
 
 
+def test_pairs_of_cells_grow_linearly_with_a_tight_group(table, monkeypatch):
+    compare, paired = embedding_dedup._cell_links, []
+
+    def counting(pairs, *rest):
+        paired.append(pairs.count())
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(embedding_dedup, "_cell_links", counting)
+    rng = np.random.default_rng(4)
+    seed = unit_rows(rng.normal(size=(1, 32)))
+    vectors = np.vstack([turned(seed[[0] * 2_000], 0.999, rng), turned(seed, 0.951, rng)])
+    rows = table(list(enumerate(vectors.tolist())), VECTORS)
+    assert_rows(near_duplicate_vectors(rows, Search(cell_size=8)), brute_force(vectors))
+    cells = len(vectors) // 8
+    # Only the vector on the rim, and a few cells that join no clique, meet every other cell.
+    assert sum(paired) < 10 * cells
+
+
 def test_odd_vectors_link_with_nothing(table):
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = list(enumerate(broken + broken + [[1.0, 1.0, 0.0], [-1.0, -1.0]], start=10))
