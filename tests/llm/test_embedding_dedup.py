@@ -99,6 +99,19 @@ def test_pairs_of_cells_grow_linearly_with_a_tight_group(table, monkeypatch):
     assert sum(paired) < 10 * cells
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_tight_groups_that_are_partly_linked_equal_brute_force(table, losses):
+    rng = np.random.default_rng(6)
+    first = unit_rows(rng.normal(size=(1, 32)))
+    seeds = np.vstack([first, *(turned(first, cosine, rng) for cosine in (0.98, 0.95, 0.9))])
+    vectors = turned(np.repeat(seeds, 100, axis=0), 0.9995, rng)
+    vectors = rng.permutation(np.vstack([vectors, vectors[::3]]))
+    rows = table(list(enumerate(vectors.tolist())), VECTORS)
+    search = Search(recall=0.999_999, cell_size=10)
+    assert_rows(near_duplicate_vectors(rows, search), brute_force(vectors))
+    assert losses
+
+
 def test_odd_vectors_link_with_nothing(table):
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = list(enumerate(broken + broken + [[1.0, 1.0, 0.0], [-1.0, -1.0]], start=10))
