@@ -1,14 +1,18 @@
 """Ready-made corpus queries: each applies one operator to whole tables in ``data_dir``."""
 
 from datetime import datetime, time
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm import (
     bpe,
+    conversation_repair,
     embedding_dedup,
     language_model,
+    lexical_index,
+    lexical_search,
     packing,
     pseudonyms,
     quality_classifier,
@@ -17,6 +21,7 @@ from tallymill.llm import (
     token_counts,
     warc_archives,
     warc_writer,
+    weighted_fingerprints,
 )
 from tallymill.llm.boosted_trees import Forest
 from tallymill.llm.warc_records import DamagedArchive
@@ -123,6 +128,44 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's turns after the cheapest edits that make its roles alternate."""
+    return conversation_repair.repair(read_table(spark, data_dir, "conversations")).turns()
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's fingerprint, from which its likeness to any other text can be estimated."""
+    return weighted_fingerprints.with_fingerprints(_texts(spark, data_dir)).drop("text")
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its words best."""
+    index = lexical_index.build_index(_texts(spark, data_dir))
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"))
+
+
+_TERMS = rf"""unnest(regexp_extract_all(
+    translate(text, '{ascii_uppercase}', '{ascii_lowercase}'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+))"""
+BENCHMARK_HITS_SQL = f"""
+WITH words AS (SELECT doc_id, {_TERMS} AS term FROM documents),
+    totals AS (SELECT count(DISTINCT doc_id) AS docs, count(*) AS terms FROM words),
+    postings AS (
+        SELECT doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+               sum(count(*)) OVER (PARTITION BY doc_id) AS n
+        FROM words GROUP BY doc_id, term),
+    scores AS (
+        SELECT item_id, doc_id, sum(
+            floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+            * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * docs // terms))))::BIGINT AS score
+        FROM (SELECT DISTINCT item_id, {_TERMS} AS term FROM benchmark)
+        JOIN postings USING (term), totals GROUP BY item_id, doc_id)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
 QUERIES = (
     pseudonymised_documents,
     divergence_verdicts,
@@ -134,6 +177,9 @@ QUERIES = (
     archived_pages,
     simhash_components,
     bpe_round_trip,
+    repaired_conversations,
+    document_fingerprints,
+    benchmark_hits,
 )
 
 

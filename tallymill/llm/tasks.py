@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymill.functions.binding import column_named
+from tallymill.llm.arrays import offsets_of, row_sums
 from tallymill.llm.texts import Texts
 from tallymill.runtime import filesystem
 from tallymill.runtime.workspace import Workspace
@@ -26,6 +28,7 @@ SLICE_ROWS = 2_048
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 _PENDING_BYTES = 24 << 20
+_ROWS_AT_ONCE = 256
 _PACKAGE = Path(__file__).parents[1]
 
 
@@ -48,6 +51,20 @@ def map_batches(
     return rows.mapInArrow(run, fields)
 
 
+def map_rows(
+    rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """``map_batches`` for a function that streams through a partition's rows as tuples."""
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        given = (zip(*(c.to_pylist() for c in batch.columns), strict=True) for batch in batches)
+        results = transform(row for part in given for row in part)
+        while part := list(islice(results, _ROWS_AT_ONCE)):
+            yield columns_of(part)
+
+    return map_batches(rows, run, schema)
+
+
 def with_computed(
     rows: DataFrame,
     source: Column,
@@ -99,9 +116,7 @@ def without(rows: DataFrame, *names: str) -> DataFrame:
 def slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Batches:
     """Cut batches so that ``column`` holds at most ``size`` bytes or elements, or is one row."""
     for batch in batches:
-        values = batch[column]
-        length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-        ends = np.cumsum(length(values).fill_null(0).to_numpy(), dtype=np.int64)
+        ends = np.cumsum(_sizes(batch[column]), dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             used = ends[start - 1] if start else 0
@@ -111,6 +126,19 @@ def slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Batches:
             start += count
 
 
+def groups(batches: Batches, column: str) -> Batches:
+    """One batch per run of rows that agree in a column of whole numbers."""
+
+    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            keys = batch[column].to_numpy()
+            for start, end in pairwise([0, *np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]):
+                yield keys[start], batch.slice(start, end - start)
+
+    for _, parts in groupby(runs(), key=lambda run: run[0]):
+        yield pa.concat_batches([part for _, part in parts])
+
+
 def columns_of(rows: Sequence[tuple]) -> Columns:
     """The columns of one or more rows."""
     return list(map(list, zip(*rows, strict=True)))
@@ -139,6 +167,16 @@ def combined_counts(parts: Iterable[Columns]) -> Iterator[Columns]:
         yield from (batch.columns for batch in combine().to_batches())
 
 
+def _sizes(values: pa.Array) -> np.ndarray:
+    """The bytes of each text or list of texts, or the elements of each other list."""
+    if not pa.types.is_nested(values.type):
+        return pc.binary_length(values).fill_null(0).to_numpy()
+    lengths = pc.list_value_length(values).fill_null(0).to_numpy()
+    if values.type.value_type in (pa.string(), pa.large_string()):
+        return row_sums(_sizes(values.flatten()), offsets_of(lengths))
+    return lengths
+
+
 def _typed(column: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
     if isinstance(column, pa.Array):
         return column if column.type == kind else column.cast(kind)

@@ -70,6 +70,8 @@ def test_empty_tables_give_no_rows(spark, data_dir, query):
         labels=([], LABELS),
         embeddings=([], "vec_id bigint, embedding array<float>"),
         pages=([], "page_id bigint, url string, html string"),
+        conversations=([], "conv_id bigint, turn bigint, role string, text string"),
+        benchmark=([], "item_id bigint, text string"),
     )
     assert query(spark, folder).collect() == []
 
