@@ -1,55 +1,62 @@
-"""The text of CSV records (RFC 4180): cells of any number, with doubled quotes."""
+"""The text of CSV records: cells of any number, with doubled quotes.
+
+Reading follows Python's ``csv`` module. A quote opens a quoted cell only at the start of that cell
+and is plain text anywhere else, so the inch mark in ``5" disk`` pairs with nothing.
+"""
+
+import csv
+import io
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.fernet import TOKEN_PREFIX
 from tallymill.functions.parsing import matches
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
-_CELL = f'(?:"{_QUOTED_TEXT}"|[^",][^,]*+)?+'
-# No column's name starts like a number or a token, or holds an address or a line break.
-_SIGN_OF_DATA = rf"""(?:\A|,)["\s]*+(?:[0-9]|(?:b')?{TOKEN_PREFIX})|[@\r\n]"""
+_CELL = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_STRICT_CELL = f'(?:"{_QUOTED_TEXT}"|[^",][^,]*+)?+'
+
 
+def join_cells(cells: Column, stray_quotes: bool = False) -> Column:
+    """The record of an array of cells, quoted only where needed. Null is an empty cell.
 
-def join_cells(cells: Column) -> Column:
-    """The record of an array of cells, quoted only where needed. Null is an empty cell."""
+    With ``stray_quotes``, a quote is a reason for quoting only at the start of a cell.
+    """
+    needs_quotes = r'\A"|[,\r\n]' if stray_quotes else r'[,"\r\n]'
 
     def written(cell: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike(r'[,"\r\n]'), quoted).otherwise(cell)
+        return F.when(cell.rlike(needs_quotes), quoted).otherwise(cell)
 
     return F.array_join(F.transform(cells, written), ",", "")
 
 
 def split_cells(record: Column) -> Column:
-    """The cells of a well-formed record, without their quotes."""
+    """The cells of a record, without their quotes. Text after a closing quote joins its cell."""
 
     def unquoted(cell: Column) -> Column:
-        inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"'), inner).otherwise(cell)
+        inner, rest = (F.regexp_extract(cell, f'(?s)"({_QUOTED_TEXT})"(.*)', n) for n in (1, 2))
+        text = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+        return F.when(cell.startswith('"'), text).otherwise(cell)
 
     written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
     with_quotes = F.when(record.contains('"'), F.transform(written, unquoted))
     return with_quotes.otherwise(F.split(record, ","))
 
 
-def is_well_formed(record: Column) -> Column:
-    """Whether every quoted cell is closed, and ends where it is closed."""
-    return ~record.contains('"') | matches(record, f"{_CELL}(?:,{_CELL})*+")
+def cells_of(record: str | None) -> list[str]:
+    """``split_cells`` for one record at hand, such as a header."""
+    return next(csv.reader(io.StringIO(record, newline="")), [])
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line that starts a record breaks off in a quoted cell."""
-    return line.contains('"') & matches(line, f'(?:{_CELL},)*+"{_QUOTED_TEXT}')
-
-
-def has_unpaired_quote(line: Column) -> Column:
-    """Whether the line has an odd number of quotes."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def is_well_formed(record: Column) -> Column:
+    """Whether every quoted cell is closed, and ends where it is closed."""
+    return ~record.contains('"') | matches(record, f"{_STRICT_CELL}(?:,{_STRICT_CELL})*+")
 
 
-def could_be_header(record: Column) -> Column:
-    """Whether a record may be shown in the clear as a list of column names. In doubt, not."""
-    named = record.startswith("id,") | ~record.rlike(r'(?:\A|,)(?:"")?(?:,|\z)')
-    return ~record.rlike(_SIGN_OF_DATA) & named & is_well_formed(record)
+def ends_inside_quotes(line: Column, starts_inside: bool = False) -> Column:
+    """Whether a line breaks off in a quoted cell, given whether it begins in one."""
+    breaks_off = f'(?:{_CELL},)*+"{_QUOTED_TEXT}'
+    if starts_inside:
+        return ~line.contains('"') | matches(line, f'{_QUOTED_TEXT}(?:"[^,]*+,{breaks_off})?')
+    return line.contains('"') & matches(line, breaks_off)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.export_names import has_protected_name
 from tallymill.functions.fernet import FernetKey, unwrap
-from tallymill.jobs.sweep import UnverifiedCopy
+from tallymill.jobs.verification import UnverifiedCopy
 from tallymill.operators.exports import CELLS, decrypt_records, type_records
 from tallymill.operators.protection import rotate_columns
 from tallymill.runtime.workspace import Workspace
@@ -42,8 +42,7 @@ def rotate_key(records: DataFrame, old_key: FernetKey, new_key: FernetKey, outpu
     if old_key == new_key:
         raise ValueError("the new key must differ from the old one")
     protected = records.where(has_protected_name())
-    if "other_cells" in records.columns and (wide := protected.where("other_cells > 0").first()):
-        raise ValueError(f"{wide.file_name} has cells beyond a user's, which the copy would lose")
+    require_user_cells(protected)
     with Edition(records.sparkSession, output) as edition:
         rotated = edition.write("records", rotate_columns(protected, CELLS, old_key, new_key))
         if _digest(protected, old_key, new_key) != _digest(rotated, new_key):
@@ -52,6 +51,12 @@ def rotate_key(records: DataFrame, old_key: FernetKey, new_key: FernetKey, outpu
     return edition
 
 
+def require_user_cells(records: DataFrame) -> None:
+    """Refuse records that cannot be written anew from a user's seven cells."""
+    if "other_cells" in records.columns and (wide := records.where("other_cells > 0").first()):
+        raise ValueError(f"{wide.file_name} has cells beyond a user's, which the copy would lose")
+
+
 def _digest(records: DataFrame, *keys: FernetKey) -> tuple:
     """The record count and a checksum of the cells as seen by the holder of ``keys``."""
 

@@ -15,10 +15,12 @@ from tallymill.operators.constraints import (
     classify_inserts,
     constraint_check,
 )
+from tallymill.operators.inference import apply_inferred_types
 from tallymill.operators.text import full_names
 from tallymill.runtime import filesystem
 from tallymill.runtime.concurrency import map_concurrently
-from tallymill.runtime.workspace import materialize
+from tallymill.runtime.workspace import Workspace, materialize
+from tallymill.sources.csv_files import ORIGIN, read_traced_cells
 from tallymill.sources.editions import Edition
 from tallymill.sources.stored_table import Load, StoredTable
 
@@ -64,6 +66,20 @@ class ConstrainedTable:
         return rejected.unionByName(self.rows.read().withColumn("outcome", F.lit(STORED)))
 
 
+def load_csv(spark: SparkSession, csv_path: str, output: str) -> Edition:
+    """Store CSV files without a schema as the typed table ``rows``, traceable to their lines.
+
+    Many tasks share a large file even if its cells hold line breaks. Each row is led by its
+    ``file_name``, its ``record_no`` and the ``line_no`` on which it begins. Types are inferred from
+    all cells, and empty cells become null.
+    """
+    with Workspace(spark, "csv-load") as scratch:
+        cells = scratch.store_new(read_traced_cells(spark, csv_path))
+        with Edition(spark, output) as edition:
+            edition.write("rows", apply_inferred_types(cells, keep=ORIGIN))
+    return edition
+
+
 def check_inserts(inserts: DataFrame, output: str) -> Edition:
     """Report how many pending inserts break each rule, without storing any of them."""
     with Edition(inserts.sparkSession, output) as edition:

@@ -1,5 +1,7 @@
 """Working out column types from text cells."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +43,17 @@ def infer_kinds(cells: DataFrame) -> DataFrame:
     return cells.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
 
 
-def apply_inferred_types(cells: DataFrame) -> DataFrame:
-    """Convert every text column to its inferred type. Empty cells become null."""
-    kinds = dict(infer_kinds(cells).select("column_name", "kind").collect())
-    return cells.select(
-        *(
-            F.nullif(F.col(quoted(name)), F.lit("")).cast(KIND_TYPES[kinds[name]]).alias(name)
-            for name in cells.columns
-        )
-    )
+def apply_inferred_types(cells: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Convert every column but those to ``keep`` to its inferred type. Empty cells become null."""
+    texts = cells.drop(*keep)
+    if not texts.columns:
+        return cells
+    kinds = infer_kinds(texts).select("column_name", "kind").collect()
+    typed = {
+        name: F.nullif(F.col(quoted(name)), F.lit("")).cast(KIND_TYPES[kind]).alias(name)
+        for name, kind in kinds
+    }
+    return cells.select(*(typed.get(name, quoted(name)) for name in cells.columns))
 
 
 def _fitting_kinds(cell: Column) -> Column:

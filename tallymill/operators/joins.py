@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from tallymill.functions.binding import column_named
 from tallymill.runtime.session import fits_broadcast, task_count
 from tallymill.runtime.workspace import cached, stored
+from tallymill.schemas import local_rows
 
 ROWS_PER_TASK = 100_000
 FAN_OUT_ROWS_PER_TASK = 1_000
+BROADCAST_LIST_BYTES = 256 << 20
 
 JoinColumns = str | Sequence[str]
 
@@ -153,6 +155,15 @@ def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(words), is_set, "semi")
 
 
+def join_listed(
+    rows: DataFrame, listed: Sequence[Sequence], columns: str, on: JoinColumns
+) -> DataFrame:
+    """An inner join to a list, such as one of files, that is broadcast if its size allows."""
+    fits = sum(len(str(entry)) for entry in listed) <= BROADCAST_LIST_BYTES
+    table = local_rows(rows.sparkSession, listed, columns)
+    return rows.join(table.hint("broadcast" if fits else "shuffle_hash"), list(_names(on)))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner or left join in which null keys match each other, as they do in ``groupBy``."""
     key = F.struct(*on)

@@ -1,12 +1,16 @@
 """Queries that describe and audit the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill import schemas
+from tallymill.functions.csv_text import join_cells
+from tallymill.jobs.table_loads import load_csv
 from tallymill.operators import inspection
 from tallymill.operators.inference import infer_kinds
 from tallymill.operators.integrity import key_problems
-from tallymill.plans.staging import stage_csv
+from tallymill.plans.staging import stage_csv, stage_single_files
+from tallymill.runtime import filesystem
 from tallymill.runtime.concurrency import map_concurrently
 from tallymill.runtime.workspace import Workspace
 from tallymill.sources import csv_files
@@ -69,6 +73,28 @@ FROM books
 """
 
 
+def csv_multiline_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the books as one CSV file with line breaks in cells, and load it with many tasks."""
+    books, workspace = read_table(spark, data_dir, "books"), Workspace(spark, "multiline")
+    cells = F.array(*(F.col(name).cast("string") for name in schemas.BOOKS))
+    header = schemas.one_row(spark).select(F.lit(None), F.lit(",".join(schemas.BOOKS)))
+    lines = header.union(books.select("book_id", join_cells(cells, stray_quotes=True)))
+    named = lines.toDF("position", "line").withColumn("file_name", F.lit("books.csv"))
+    (path,) = stage_single_files(workspace, named, end="\n").values()
+    loaded = load_csv(spark, filesystem.literal_path(path), workspace.path("table"))["rows"]
+    # A column without any value is inferred as text, so the result's types are stated here.
+    numbers = {"record_no": "bigint", "line_no": "bigint"}
+    return schemas.conform(loaded, {**numbers, **schemas.BOOKS, "price": "double"})
+
+
+CSV_MULTILINE_LOAD_SQL = f"""
+SELECT row_number() OVER in_file AS record_no,
+       (2 + sum(lines) OVER in_file - lines)::BIGINT AS line_no, * EXCLUDE (lines)
+FROM (SELECT *, len(string_split(concat(title, genre), chr(10))) AS lines FROM ({CSV_SCAN_SQL}))
+WINDOW in_file AS (ORDER BY book_id)
+"""
+
+
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind of every column of five tables, worked out from their CSV files alone."""
     workspace = Workspace(spark, "csv-inference")

@@ -36,14 +36,14 @@ def stage_lines(workspace: Workspace, name: str, rows: DataFrame) -> str:
     return workspace.path(name)
 
 
-def stage_single_files(workspace: Workspace, lines: DataFrame) -> dict[str, str]:
-    """Export each ``file_name``'s ``line`` values by ``position`` as one file with CRLF line ends.
+def stage_single_files(workspace: Workspace, lines: DataFrame, end: str = "\r\n") -> dict[str, str]:
+    """Export each ``file_name``'s ``line`` values by ``position`` as one file with that line end.
 
     This imitates older tools, so one task writes each file. Returns the path for each name.
     """
     spark, folder = workspace.spark, workspace.path(f"files-{uuid.uuid4().hex}")
     in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "position")
-    in_order.select("file_name", "line").write.partitionBy("file_name").text(folder, lineSep="\r\n")
+    in_order.select("file_name", "line").write.partitionBy("file_name").text(folder, lineSep=end)
     return {
         unquote(entry.name.partition("=")[2]): filesystem.list_folder(spark, entry.path)[0].path
         for entry in filesystem.list_folder(spark, folder)

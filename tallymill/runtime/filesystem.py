@@ -58,10 +58,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(target) and fs.getFileStatus(target).isFile()
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
+def version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The size of a file or folder and the time of its last change, which a write alters."""
     fs, target = resolve(spark, path)
-    return fs.getContentSummary(target).getLength()
+    return fs.getContentSummary(target).getLength(), fs.getFileStatus(target).getModificationTime()
 
 
 def require_input(spark: SparkSession, pattern: str) -> None:

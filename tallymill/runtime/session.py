@@ -34,7 +34,19 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def split_limits(spark: SparkSession) -> tuple[int, int]:
+    """The fewest and the most bytes into which the session cuts a large file."""
+    settings = spark._jsparkSession.sessionState().conf()
+    most = settings.filesMaxPartitionBytes()
+    return min(settings.filesOpenCostInBytes(), most), most
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size; for a plain scan, the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark, going by its size estimate and threshold, would broadcast these rows."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= threshold

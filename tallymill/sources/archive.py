@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.export_names import CSV_SUFFIX, export_name
-from tallymill.operators.ranking import number_rows
+from tallymill.operators.joins import join_listed
 from tallymill.runtime import filesystem
 from tallymill.runtime.workspace import Workspace, shared_folder
-from tallymill.schemas import EXPORT_RECORDS, USER_CELLS, local_rows
+from tallymill.schemas import USER_CELLS, local_rows
 from tallymill.sources.csv_files import write_csv, write_csv_folders
-from tallymill.sources.runs import CONTINUED, Run, RunFiles, ensure_header, user_cells
+from tallymill.sources.runs import CONTINUED, HeaderRules, Run, RunFiles, ensure_header, user_cells
 
 # Ends the name of the folder that takes further runs of an export that is a single file.
 _FURTHER_RUNS = ".runs"
@@ -71,33 +71,28 @@ class Archive:
         folders = [e.path for e in self._entries() if e.is_folder and _export_of(e.name) in exports]
         return [folder for folder in folders if filesystem.is_empty_folder(self.spark, folder)]
 
-    def read(self, runs: Sequence[Run] | None = None) -> DataFrame:
+    def read(self, runs: Sequence[Run] | None = None, headers: HeaderRules = None) -> DataFrame:
         """The data records of some or all runs: ``file_name``, ``run`` and the user's cells.
 
-        Cells are found by the names in each file's header; empty and missing ones are null.
+        Cells are found by the names in each file's header; empty and missing ones are null. Unless
+        ``headers`` declares otherwise, the headers are the records whose first cell is ``id``.
         """
-        files = RunFiles(Workspace(self.spark, "exports"), self.runs() if runs is None else runs)
-        return files.readable().records().select("file_name", "run", *user_cells())
+        files = RunFiles(self.spark, self.runs() if runs is None else runs, headers).readable()
+        return files.records().where("NOT is_header").select("file_name", "run", *user_cells())
 
-    def records(self) -> DataFrame:
+    def records(self, headers: HeaderRules = None) -> DataFrame:
         """All records with a ``record_id`` that ascends in the order of their writing.
 
         The header that starts each run is one of them, but not its repeats atop a run's further
         files. ``run`` says where a record is stored, and ``other_cells`` how many of its cells are
         none of a user's.
         """
-        with Workspace(self.spark, "exports") as scratch:
-            files = RunFiles(scratch, self.runs(), later_headers=True).readable()
-            shown = F.size(F.filter("places", lambda place: place < F.size("cells")))
-            order = ["file_no", "block", "place"]
-            records = (
-                files.records()
-                .unionByName(files.opening_headers(), allowMissingColumns=True)
-                .withColumn("other_cells", F.size("cells") - shown)
-                .select(*order, "file_name", "run", "other_cells", *user_cells())
-            )
-            numbered = number_rows(records, order, "record_id")
-        return numbered.select(*EXPORT_RECORDS, "run", "other_cells")
+        records = RunFiles(self.spark, self.runs(), headers).readable().records()
+        shown = F.size(F.filter("places", lambda place: place < F.size("cells")))
+        others = (F.size("cells") - shown).alias("other_cells")
+        numbered = records.where("record_id IS NOT NULL")
+        chosen = numbered.select("record_id", "file_name", *user_cells(), "run", others)
+        return chosen.orderBy("record_id")
 
     def append(self, users: DataFrame, day: date, protected: bool) -> Run:
         """Add a run to the day's plain or protected export. A run without rows is refused."""
@@ -123,8 +118,8 @@ class Archive:
         opening = F.when(opens, header_id)
         runs = records.groupBy("file_name", "run").agg(opening).collect()
         columns = "run_no int, file_name string, run string, opening bigint"
-        numbers = local_rows(self.spark, [(no, *run) for no, run in enumerate(runs)], columns)
-        rest = records.join(F.broadcast(numbers), ["file_name", "run"])
+        numbers = [(number, *run) for number, run in enumerate(runs)]
+        rest = join_listed(records, numbers, columns, ["file_name", "run"])
         in_order = rest.where("NOT record_id <=> opening").orderBy("run_no", "record_id")
 
         filesystem.make_folder(self.spark, self.root)

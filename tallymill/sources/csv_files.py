@@ -1,25 +1,31 @@
 """CSV files with a header, in the dialect of RFC 4180: quotes are doubled, nothing is trimmed.
 
-Cells may hold line breaks, so by default one task reads a whole file. A caller who declares the
-records to be ``single_line`` has every file split among many tasks. A cell that holds a line break
-nevertheless then fails the job.
+Cells may hold line breaks. Spark's own reader then gives each file to one task, which is cheapest
+while no file is much larger than a core's share of the input. Otherwise the files are outlined
+first, so that many tasks can share one. A caller who declares the records to be ``single_line``
+saves that pass; a cell that holds a line break nevertheless then fails the job.
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallymill.functions.csv_text import ends_inside_quotes
+from tallymill.functions.csv_text import cells_of, ends_inside_quotes, split_cells
+from tallymill.functions.text import percent_decode
 from tallymill.operators.inference import apply_inferred_types
 from tallymill.runtime import filesystem
+from tallymill.runtime.session import estimated_bytes, split_limits
 from tallymill.schemas import HEADER_ALIASES, Schema, ddl, no_rows, quoted
+from tallymill.sources.csv_records import CsvFiles
 
 # Keeps the files that we write short enough for one task.
 RECORDS_PER_FILE = 1_000_000
 ISO_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 ISO_TIME_IN_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
+ORIGIN = ("file_name", "record_no", "line_no")
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -41,6 +47,8 @@ READ_OPTIONS = {
     # empty field stays the empty string.
     "nullValue": "\ufdd0\ufdd1",
 }
+# A file is worth sharing once it exceeds a core's share of the input by this factor.
+_UNEVENNESS = 1.5
 _SAME_HEADER = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 # With noncharacters for all marks, Spark handles headers but passes lines through unchanged.
 _WHOLE_LINES = {
@@ -63,18 +71,35 @@ def write_csv_folders(rows: DataFrame, by: str, parent: str) -> None:
     rows.write.options(**WRITE_OPTIONS).partitionBy(by).csv(parent)
 
 
-def add_csv_lines(rows: DataFrame, header: str | None, parent: str) -> None:
-    """Add files of ``header`` and the last column's lines, in a folder per value of the others."""
-    *by, line = rows.columns
-    writer = rows.toDF(*by, header or line).write.options(**_WHOLE_LINES, header=bool(header))
-    writer.partitionBy(*by).csv(parent, mode="append")
-
-
 def read_cells(spark: SparkSession, path: str, single_line: bool = False) -> DataFrame:
     """Every cell as text, under the names in the header. All files must share that header."""
     return _read(spark, path, dict.fromkeys(_header(spark, path), "string"), single_line)
 
 
+def read_traced_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_cells``, led by each record's ``ORIGIN``. Many tasks share every large file.
+
+    ``record_no`` counts a file's data records from 1, and ``line_no`` is the line on which the
+    record begins. A file that is not UTF-8 or ends inside a quoted cell raises at once, and a
+    record that is wider or narrower than the header fails the job with its line number.
+    """
+    filesystem.require_input(spark, path)
+    files = CsvFiles(spark, list(map(unquote, spark.read.text(path).inputFiles()))).readable()
+    names = [name or f"_c{place}" for place, name in enumerate(files.common_header())]
+    if len({name.lower() for name in (*ORIGIN, *names)}) < len(ORIGIN) + len(names):
+        raise ValueError(f"the header {names} repeats a name, or uses one of {ORIGIN}")
+    where = F.format_string(f"line %d of %s does not have {len(names)} cells", "line_no", "path")
+    cells = F.when(F.size("cells") == len(names), F.col("cells")).otherwise(F.raise_error(where))
+    columns = (cells[place] for place in range(len(names)))
+    file_name = percent_decode(F.substring_index("path", "/", -1))
+    return (
+        files.with_paths(files.records().where("record_no > 1"))
+        .withColumn("cells", F.explode(F.array(split_cells(F.col("record")))))
+        .select(file_name, F.col("record_no") - 1, "line_no", *columns)
+        .toDF(*ORIGIN, *names)
+    )
+
+
 def csv_scan(
     spark: SparkSession, path: str, schema: Schema | None = None, single_line: bool = False
 ) -> DataFrame:
@@ -113,16 +138,39 @@ def _read(spark: SparkSession, path: str, schema: Schema, single_line: bool) ->
         return no_rows(spark, schema)
     if single_line:
         return _parse_lines(spark.read.options(**_SAME_HEADER, **_WHOLE_LINES).csv(path), schema)
-    return spark.read.options(**READ_OPTIONS | _SAME_HEADER).csv(path, ddl(schema))
+    lines = spark.read.text(path, lineSep="\n")
+    if _suits_whole_files(lines, path):
+        return spark.read.options(**READ_OPTIONS | _SAME_HEADER).csv(path, ddl(schema))
+    files = CsvFiles(spark, list(map(unquote, lines.inputFiles()))).readable()
+    files.common_header()
+    return _parse(files.records().where("record_no > 1"), F.col("record"), schema)
+
+
+def _suits_whole_files(lines: DataFrame, path: str) -> bool:
+    """Whether Spark's own reader keeps all cores busy and all cells as they are.
+
+    In a file with CRLF line ends it turns a cell's CRLF into LF, and it refuses unnamed columns.
+    """
+    spark, (header,) = lines.sparkSession, lines.select("value").first()
+    if "\r" in header or "" in cells_of(header):
+        return False
+    total, cores = estimated_bytes(lines), spark.sparkContext.defaultParallelism
+    limit = int(_UNEVENNESS * max(total / cores, split_limits(spark)[0]))
+    if total <= limit:
+        return True
+    return spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
 
 
 def _parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     line = F.col("line")
     complaint = F.raise_error("a cell holds a line break, so the records are not single_line")
     checked = F.when(ends_inside_quotes(line), complaint).otherwise(line)
-    record = F.from_csv(checked, ddl(schema), READ_OPTIONS)
-    # Filters are not pushed through a generator, so each line is parsed only once.
-    return lines.toDF("line").select(F.inline(F.array(record)))
+    return _parse(lines.toDF("line"), checked, schema)
+
+
+def _parse(rows: DataFrame, record: Column, schema: Schema) -> DataFrame:
+    # Filters are not pushed through a generator, so each record is parsed only once.
+    return rows.select(F.inline(F.array(F.from_csv(record, ddl(schema), READ_OPTIONS))))
 
 
 def _to_double(name: str) -> Column:

@@ -1,152 +1,117 @@
-"""CSV files of any layout as records of text, each file read by as many tasks as it has splits.
+"""CSV files of any layout as numbered records, each file read by as many tasks as it has splits.
 
-One pass over the lines finds each file's header and whether its lines are its records. Where they
-are not, a line lies inside a quoted cell if an odd number of quotes precedes it. That count is
-carried from split to split, and only the lines of one record are ever brought together.
+Records are those of Python's ``csv`` module, wherever the splits fall: they end at an LF, CRLF or
+CR outside quotes, and blank lines are none. A first pass outlines the files. In the second, a file
+whose lines are its records needs only a projection. In any other, each split passes the lines with
+which it begins to the split in which their record began, and then joins its own.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.csv_text import could_be_header, has_unpaired_quote, is_well_formed
-from tallymill.runtime import filesystem
+from tallymill.functions.csv_text import cells_of, ends_inside_quotes
+from tallymill.operators.joins import join_listed
 from tallymill.runtime.session import task_count
-from tallymill.runtime.workspace import Workspace
-from tallymill.schemas import no_rows
+from tallymill.sources.csv_outline import CsvFile, outline
+from tallymill.sources.splits import SplitReader
 
-_LINES = {"path": "string", "block": "bigint", "place": "bigint", "line": "string"}
-
-
-class CsvFile(NamedTuple):
-    """A file that has lines. ``header`` is its first record unless that looks like data."""
-
-    path: str
-    header: str | None
-    fault: str | None
+_SPLIT_COLUMNS = """
+    path string, records bigint,
+    split int, start bigint, records_before bigint, feeds_before bigint, head bigint, owner int
+"""
 
 
 class CsvFiles:
-    """The ``files`` in or under some paths, and their records.
+    """The ``files`` in or under some paths, and their records. Empty files are not listed.
 
-    Records that repeat a file's header are left out unless ``later_headers`` is set. Files whose
-    lines need a second look are copied to ``scratch``.
+    Files that may be ``growing`` are read up to their last finished record.
     """
 
-    def __init__(self, scratch: Workspace, paths: Sequence[str], later_headers: bool = False):
-        self._spark, self._later_headers = scratch.spark, later_headers
-        outlines = _outlines(self._lines(paths)).collect() if paths else []
-        self._intricate = {
-            file.path for file in outlines if file.irregular or (later_headers and file.headers > 1)
-        }
-        faults = {}
-        if self._intricate:
-            lines = scratch.store_new(self._lines(list(map(unquote, self._intricate))))
-            self._marked = scratch.store_new(_mark(lines))
-            faults = dict(_faults(self._marked).collect())
-        self.files = [CsvFile(f.path, f.header, faults.get(f.path)) for f in sorted(outlines)]
-
-    def records(self, files: Sequence[CsvFile], facts: DataFrame) -> DataFrame:
-        """Each ``record`` after some sound files' headers, joined to that file's row of ``facts``.
-
-        ``facts`` has ``path`` and ``header`` for exactly these files. Blank lines are no records.
-        ``block`` and ``place`` order a file's records, and each block stays in one task.
+    def __init__(self, spark: SparkSession, paths: Sequence[str], growing: bool = False):
+        self._reader = SplitReader(spark, paths)
+        self.files = outline(self._reader.lines(), growing) if paths else []
+        if unknown := [f for f in self.files if f.records and f.first is None and not f.fault]:
+            firsts = self.with_paths(self.records(unknown).where("record_no = 1"))
+            found = dict(firsts.select("path", "record").collect())
+            self.files = [f._replace(first=found.get(f.path, f.first)) for f in self.files]
+
+    def readable(self) -> "CsvFiles":
+        """These files, or an error if any has a fault."""
+        for file in self.files:
+            if file.fault:
+                raise ValueError(f"cannot read {unquote(file.path)}: {file.fault}")
+        return self
+
+    def common_header(self) -> list[str]:
+        """The cells of the record with which all files start, or an error if they differ."""
+        started = {tuple(cells_of(file.first)): file.path for file in self.files if file.records}
+        if len(started) > 1:
+            raise ValueError(f"the headers of these files differ: {sorted(started.values())}")
+        return list(next(iter(started), ()))
+
+    def records(self, files: Sequence[CsvFile] | None = None) -> DataFrame:
+        """Each ``record`` of some or all files as written, headers included, in no order.
+
+        ``record_no`` and ``line_no`` count from 1 in each file; only an LF starts a new line.
+        ``split`` is the number of the split in which the record begins, whose records share a task.
         """
-        plain = [unquote(file.path) for file in files if file.path not in self._intricate]
-        lines = self._lines(plain).withColumn("may_repeat", F.lit(False))
-        if len(plain) < len(files):
-            may_repeat = ~F.col("is_first") & self._later_headers
-            lines = lines.union(_join_lines(self._marked).select(*_LINES, may_repeat))
-        return (
-            _with_record(lines)
-            .join(F.broadcast(facts), "path")
-            .where("record != '' AND (may_repeat OR NOT record <=> header)")
-            .drop("line", "may_repeat")
+        files = self.files if files is None else files
+        line = F.substring_index("line", "\r", 1).alias("record")
+        records = (
+            self._lines([file for file in files if file.simple])
+            .withColumn("record_no", F.expr("records_before + row + 1"))
+            .where("record_no <= records")
+            .select("split", "record_no", "line_no", line)
         )
+        if others := [file for file in files if not file.simple]:
+            tasks = min(sum(len(file.splits) for file in others), task_count(self._reader.spark))
+            records = records.union(_join_lines(self._lines(others), tasks))
+        return records
 
-    def _lines(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return no_rows(self._spark, _LINES)
-        literal = [filesystem.literal_path(path) for path in paths]
-        text = self._spark.read.text(literal, lineSep="\n", recursiveFileLookup=True)
-        origin = "_metadata.file_path", "_metadata.file_block_start"
-        return text.select(*origin, F.monotonically_increasing_id(), "value").toDF(*_LINES)
-
-
-def _outlines(lines: DataFrame) -> DataFrame:
-    """Per ``path``: its ``header``, how many lines equal that, and whether any is ``irregular``."""
-    record = F.col("record")
-    regular = F.is_valid_utf8("line") & is_well_formed(record)
-    return (
-        _with_record(lines)
-        .groupBy("path", F.when(could_be_header(record), record).alias("header"))
-        .agg(
-            F.min(F.when(_may_be_first(), F.col("place"))).alias("first"),
-            F.count("*").alias("lines"),
-            F.bool_or(~regular).alias("irregular"),
-        )
-        .groupBy("path")
-        .agg(
-            F.min_by("header", "first").alias("header"),
-            F.min_by(F.expr("if(header IS NULL, 0, lines)"), "first").alias("headers"),
-            F.bool_or("irregular").alias("irregular"),
-        )
-    )
+    def with_paths(self, records: DataFrame) -> DataFrame:
+        """Add the ``path`` of each record's file."""
+        paths = [(split.number, file.path) for file in self.files for split in file.splits]
+        return join_listed(records, paths, "split int, path string", "split")
 
+    def _lines(self, files: Sequence[CsvFile]) -> DataFrame:
+        paths = None if len(files) == len(self.files) else [unquote(file.path) for file in files]
+        splits = [(file.path, file.records, *split) for file in files for split in file.splits]
+        lines = join_listed(self._reader.lines(paths), splits, _SPLIT_COLUMNS, ["path", "start"])
+        return lines.withColumn("line_no", F.expr("feeds_before + feeds + 1"))
 
-def _mark(lines: DataFrame) -> DataFrame:
-    """Add ``is_first``, and the number of lines with an unpaired quote ``before`` and ``after``."""
-    counted = _with_record(lines).withColumn("odd", has_unpaired_quote(F.col("line")).cast("long"))
-    in_file = Window.partitionBy("path").orderBy("block")
-    carried = (F.sum("sum(odd)").over(in_file) - F.col("sum(odd)")).alias("carried")
-    blocks = counted.groupBy("path", "block").sum("odd").select("path", "block", carried)
-    in_block = Window.partitionBy("path", "block").orderBy("place")
-    return (
-        counted.join(blocks, ["path", "block"])
-        .withColumn("after", F.col("carried") + F.sum("odd").over(in_block))
-        .withColumn("is_first", F.count_if(_may_be_first()).over(in_block) == 1)
-        .selectExpr(*_LINES, "is_first", "after - odd AS before", "after")
-    )
 
+def _join_lines(lines: DataFrame, tasks: int) -> DataFrame:
+    """Run the automaton over each split, which begins outside quotes once its head has moved.
 
-def _faults(marked: DataFrame) -> DataFrame:
-    """Why a ``path`` cannot be read. Each line is checked with the quotes that it lies between."""
-    opened, unclosed = (F.when(F.col(n) % 2 == 1, '"').otherwise("") for n in ("before", "after"))
-    well_formed = is_well_formed(F.concat(opened, "record", unclosed))
-    fault = (
-        F.when(~F.bool_and(F.is_valid_utf8("line")), "it is not UTF-8 text")
-        .when(~F.bool_and(well_formed), "a quote is misplaced")
-        .when(F.max("after") % 2 == 1, "it ends inside a quoted cell")
+    A line keeps the state, flips it, or sets it whatever it was. So the state after a line is the
+    one that was set last, flipped as often as lines have flipped it since.
+    """
+    moved, line = F.expr("row < head"), F.col("line")
+    opens, stays = (ends_inside_quotes(line, inside).cast("int") for inside in (False, True))
+    in_split = Window.partitionBy("split").orderBy("line_no", "row")
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, 0)
+    set_last = F.last(F.expr("if(opens = stays, opens + flips, NULL)"), ignorenulls=True)
+    text = F.concat(
+        F.expr(r"if(continues AND after_feed, '\n', '')"),
+        F.when(F.col("inside"), line).otherwise(F.substring_index(line, "\r", 1)),
     )
-    return _with_record(marked).groupBy("path").agg(fault.alias("fault")).dropna()
-
-
-def _join_lines(marked: DataFrame) -> DataFrame:
-    """One row per record. The n-th record of several lines opens with unpaired quote 2n - 1."""
-    whole = F.expr("before = after AND after % 2 = 0")
-    in_order = F.array_sort(F.collect_list(F.struct("block", "place", "line", "is_first")))
-    joined = (
-        marked.where(~whole)
-        .groupBy("path", F.expr("(after + 1) DIV 2"))
-        .agg(in_order[0].withField("line", F.array_join(in_order["line"], "\n")).alias("joined"))
-        .select("path", "joined.*")
+    begun = F.count_if(~F.col("continues")).over(so_far)
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "row", text.alias("text"))))
+    return (
+        # A quote that is never closed must not draw the rest of its file into one task.
+        lines.where("records_before <= records")
+        .withColumn("split", F.when(moved, F.col("owner")).otherwise(F.col("split")))
+        .repartitionById(tasks, "split")
+        .withColumns({"opens": opens, "stays": stays})
+        .withColumn("flips", F.count_if(F.expr("opens > stays")).over(so_far))
+        .withColumn("inside", (F.zeroifnull(set_last.over(so_far)) + F.col("flips")) % 2 == 1)
+        .withColumn("continues", F.lag("inside", default=False).over(in_split))
+        .where(F.col("continues") | ~line.isin("", "\r"))
+        .withColumn("record_no", F.first("records_before").over(so_far) + begun)
+        .where("record_no <= records")
+        .groupBy("split", "record_no")
+        .agg(F.min("line_no").alias("line_no"), F.array_join(parts["text"], "").alias("record"))
     )
-    every = marked.where(whole).select(*joined.columns).union(joined)
-    return every.repartition(task_count(marked.sparkSession), "path", "block")
-
-
-def _may_be_first() -> Column:
-    return F.expr("block = 0 AND record != ''")
-
-
-def _with_record(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("record", _without_line_end(F.col("line")))
-
-
-def _without_line_end(line: Column) -> Column:
-    """Other tools end lines with CRLF. In Spark's own files, a last CR belongs to the last cell."""
-    has_return = line.endswith("\r") & ~F.substring_index("path", "/", -1).startswith("part-")
-    return F.when(has_return, F.substring(line, 1, F.length(line) - 1)).otherwise(line)

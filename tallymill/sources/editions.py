@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.runtime import filesystem
 from tallymill.runtime.concurrency import map_concurrently
+from tallymill.schemas import quoted
 
 _MARKER = "_COMPLETE"
 _NAME = re.compile(r"edition-([0-9]+)")
@@ -52,7 +53,7 @@ class Edition:
             rows.write.parquet(self.path(name))
         reader = self.spark.read.schema(rows.schema)
         stored = reader.parquet(filesystem.literal_path(self.path(name)))
-        self.tables[name] = stored.select(*rows.columns)
+        self.tables[name] = stored.select(*map(quoted, rows.columns))
         return self.tables[name]
 
     def write_all(self, **tables: DataFrame) -> None:

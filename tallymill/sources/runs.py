@@ -1,8 +1,8 @@
 """The runs of user exports as records of cells, whatever their headers and widths."""
 
-import csv
-from collections.abc import Collection, Sequence
-from contextlib import suppress
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from enum import StrEnum
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -11,23 +11,43 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.csv_text import split_cells
+from tallymill.functions.csv_text import cells_of, split_cells
+from tallymill.functions.export_names import protected_name
+from tallymill.operators.joins import join_listed
 from tallymill.runtime import filesystem
-from tallymill.runtime.workspace import Workspace
-from tallymill.schemas import USER_CELLS, local_rows
-from tallymill.sources.csv_records import CsvFile, CsvFiles
+from tallymill.schemas import USER_CELLS
+from tallymill.sources.csv_outline import CsvFile
+from tallymill.sources.csv_records import CsvFiles
 
 STANDARD_HEADER = ",".join(USER_CELLS)
 # Ends the name of a run that goes on from the one before: its first header only labels the file.
 CONTINUED = "-continued"
 
-_JOB_FAILURES = (Py4JJavaError, PySparkException)
-_FILE_COLUMNS = """
-    path string, header string, places array<int>, file_no int,
+_FAILED_READ = re.compile(r"\[FAILED_READ_FILE[\w.]*\] .*? file (\S+?)\.\s")
+_SPLIT_COLUMNS = """
+    split int, split_start bigint, rule string, header string, places array<int>,
+    position_shift bigint, id_shift bigint, opens_run boolean,
     run_no int, file_name string, run string
 """
 
 
+class Headers(StrEnum):
+    """Which records of a file are headers. No content can tell, so the caller declares it."""
+
+    FIRST = "first"
+    """The first record and no other."""
+    REPEATED = "repeated"
+    """The first record, and every later one that is written exactly like it."""
+    ID_ROWS = "id-rows"
+    """Every record whose first cell is ``id``, as in the exports that this library writes."""
+    NONE = "none"
+    """No record."""
+
+
+# One rule for all exports, or one per plain export's name, which holds for its protected twin too.
+HeaderRules = Headers | Mapping[str, Headers] | None
+
+
 class Run(NamedTuple):
     """One append to an export, or a single file to which another tool appends."""
 
@@ -39,35 +59,45 @@ class Run(NamedTuple):
 class RunFiles:
     """The files of some runs, and the ``faults`` of the runs that cannot be read.
 
-    Headers within files are left out unless ``later_headers`` is set.
+    Exports without a declared rule are read by ``Headers.ID_ROWS``. Files that may be ``growing``
+    are read up to their last finished record.
     """
 
-    def __init__(self, scratch: Workspace, runs: Sequence[Run], later_headers: bool = False):
-        self.runs = list(runs)
-        self._spark, self._later_headers = scratch.spark, later_headers
-        self._csv = CsvFiles(scratch, [run.path for run in runs], later_headers)
+    def __init__(
+        self,
+        spark: SparkSession,
+        runs: Sequence[Run],
+        headers: HeaderRules = None,
+        growing: bool = False,
+    ):
+        self.runs, self.rules = list(runs), _declared_rules(runs, headers)
+        self._csv = CsvFiles(spark, [run.path for run in runs], growing)
         self.files: dict[Run, list[CsvFile]] = {run: [] for run in runs}
-        by_place = {_steps(run.path): run for run in runs}
+        run_of = run_finder(runs)
         for file in self._csv.files:
-            steps = _steps(unquote(file.path))
-            (run,) = (by_place[steps[:n]] for n in range(len(steps) + 1) if steps[:n] in by_place)
-            self.files[run].append(file)
+            self.files[run_of(file.path)].append(file)
         self.faults = {run: f.fault for run, files in self.files.items() for f in files if f.fault}
 
     @classmethod
     def tolerant(
-        cls, scratch: Workspace, runs: Sequence[Run], later_headers: bool = False
+        cls, spark: SparkSession, runs: Sequence[Run], headers: HeaderRules, growing: bool
     ) -> "RunFiles":
-        """Also count it as a run's fault if the storage or a decompressor gives up on it."""
-        with suppress(*_JOB_FAILURES):
-            return cls(scratch, runs, later_headers)
-        sound = []
-        for run in runs:
-            with suppress(*_JOB_FAILURES):
-                sound += cls(scratch, [run]).runs
-        files = cls(scratch, sound, later_headers)
-        files.faults |= {run: "its files cannot be read" for run in runs if run not in sound}
-        return files
+        """Also count it as a run's fault if the storage or a decompressor gives up on its file.
+
+        Failures that Spark does not blame on a file are raised.
+        """
+        faults: dict[Run, str] = {}
+        while True:
+            try:
+                files = cls(spark, [run for run in runs if run not in faults], headers, growing)
+            except (Py4JJavaError, PySparkException) as error:
+                if not (blamed := _FAILED_READ.search(str(error))):
+                    raise
+                *_, cause = blamed[0], *re.findall("Caused by: (.*)", str(error))
+                faults[run_finder(runs)(blamed[1])] = f"it cannot be read ({cause})"
+            else:
+                files.faults |= faults
+                return files
 
     def readable(self) -> "RunFiles":
         """These files, or an error if any has a fault."""
@@ -75,36 +105,66 @@ class RunFiles:
             raise ValueError(f"cannot read {run.path}: {fault}")
         return self
 
-    def records(self, files: Sequence[CsvFile] | None = None) -> DataFrame:
-        """The records of some files, or of all sound runs, as ``cells`` with ``is_header``.
+    def header(self, run: Run, file: CsvFile) -> str | None:
+        """The file's first record, if the run's rule makes that a header."""
+        rule = self.rules.get(run, Headers.ID_ROWS)
+        if rule is Headers.NONE or (rule is Headers.ID_ROWS and cells_of(file.first)[:1] != ["id"]):
+            return None
+        return file.first
+
+    def length(self, run: Run) -> int:
+        """The number of a run's records, less the header atop each file."""
+        return sum(file.records - bool(self.header(run, file)) for file in self.files[run])
 
-        ``run_no`` is the place in ``runs``; ``file_no``, ``block`` and ``place`` give the order.
+    def records(self, runs: Iterable[Run] | None = None) -> DataFrame:
+        """The records of some runs, or of all sound ones, as ``cells`` with ``is_header``.
+
+        ``run_no`` is the place in ``runs``. ``position`` counts a run's records from 1, and is null
+        for the ``header`` atop each file. ``record_id`` does so across runs, but counts the header
+        that opens a run too. ``split_start`` is the ``record_no`` with which a ``split`` begins.
         """
-        if files is None:
-            files = [f for run in self.runs if run not in self.faults for f in self.files[run]]
-        is_header = F.expr("record <=> header OR (places[0] <=> 0 AND cells[0] = 'id')")
-        records = (
-            self._csv.records(files, self._described(set(files)))
+        chosen = set(self.runs) - self.faults.keys() if runs is None else set(runs)
+        files = [file for run in self.runs if run in chosen for file in self.files[run]]
+        is_atop = F.expr("record_no = 1 AND header IS NOT NULL")
+        is_later_header = F.expr(
+            f"""CASE rule WHEN '{Headers.ID_ROWS}' THEN cells[0] = 'id'
+                WHEN '{Headers.REPEATED}' THEN record = header ELSE false END"""
+        )
+        numbers = {
+            "position": F.when(~is_atop, F.expr("record_no + position_shift")),
+            "record_id": F.when(~is_atop | F.col("opens_run"), F.expr("record_no + id_shift")),
+        }
+        return (
+            join_listed(self._csv.records(files), self._splits(chosen), _SPLIT_COLUMNS, "split")
             # Filters are not pushed through a generator, so each record is split only once.
             .withColumn("cells", F.explode(F.array(split_cells(F.col("record")))))
-            .withColumn("is_header", is_header)
+            .withColumns({"is_header": is_atop | is_later_header, **numbers})
         )
-        return records if self._later_headers else records.where("NOT is_header")
 
-    def opening_headers(self) -> DataFrame:
-        """Like ``records``, the header that starts each run."""
-        firsts = [own[0] for run, own in self.files.items() if own and not is_continued(run)]
-        header = {"block": F.lit(-1), "cells": split_cells(F.col("header"))}
-        return self._described({file for file in firsts if file.header}).withColumns(header)
+    def _splits(self, chosen: set[Run]) -> list[tuple]:
+        rows, ids = [], 0
+        for run_no, run in enumerate(self.runs):
+            position, rule = 0, self.rules.get(run, Headers.ID_ROWS)
+            for place, file in enumerate(self.files[run] if run in chosen else []):
+                header = self.header(run, file)
+                opens = bool(header) and not place and not is_continued(run)
+                position, ids = position - bool(header), ids - bool(header) + opens
+                facts = rule, header, _places(header), position, ids, opens, run_no, *run[:2]
+                rows += [(split.number, split.records_before + 1, *facts) for split in file.splits]
+                position, ids = position + file.records, ids + file.records
+        return rows
+
+
+def run_finder(runs: Iterable[Run]) -> Callable[[str], Run]:
+    """A function that gives the run to which a file belongs, from the URI that Spark reports."""
+    by_place = {_steps(run.path): run for run in runs}
 
-    def _described(self, chosen: Collection[CsvFile]) -> DataFrame:
-        every = ((no, run, file) for no, run in enumerate(self.runs) for file in self.files[run])
-        rows = [
-            (file.path, file.header, _places(file.header), file_no, run_no, run.export, run.name)
-            for file_no, (run_no, run, file) in enumerate(every)
-            if file in chosen
-        ]
-        return local_rows(self._spark, rows, _FILE_COLUMNS)
+    def find(uri: str) -> Run:
+        steps = _steps(unquote(uri))
+        (run,) = (by_place[steps[:n]] for n in range(len(steps) + 1) if steps[:n] in by_place)
+        return run
+
+    return find
 
 
 def is_continued(run: Run) -> bool:
@@ -120,17 +180,25 @@ def user_cells() -> list[Column]:
     ]
 
 
-def ensure_header(spark: SparkSession, folder: str, header: str | None = None) -> str:
-    """Give a run for which no row was written a file with just a header; return its folder."""
+def ensure_header(spark: SparkSession, folder: str, header: str | None = STANDARD_HEADER) -> str:
+    """Give a run for which no row was written a file with just its header; return its folder."""
     if not filesystem.exists(spark, folder):
         path = filesystem.join(folder, "part-00000.csv")
-        filesystem.write_small_file(spark, path, f"{header or STANDARD_HEADER}\n")
+        filesystem.write_small_file(spark, path, f"{header}\n" if header else "")
     return folder
 
 
+def _declared_rules(runs: Sequence[Run], headers: HeaderRules) -> dict[Run, Headers]:
+    if isinstance(headers, str):
+        return dict.fromkeys(runs, Headers(headers))
+    by_name = {protected_name(name): rule for name, rule in (headers or {}).items()}
+    by_name.update(headers or {})
+    return {run: Headers(by_name[run.export]) for run in runs if run.export in by_name}
+
+
 def _places(header: str | None) -> list[int | None]:
     """Where each of a user's cells stands. Where names are blank or all unknown, it is as usual."""
-    names = [name.strip().lower() for name in next(csv.reader([header or ""]))]
+    names = [name.strip().lower() for name in cells_of(header)]
     if USER_CELLS.keys().isdisjoint(names):
         names = list(USER_CELLS)
     unnamed = {usual: place for place, usual in enumerate(USER_CELLS) if names[place:][:1] == [""]}

@@ -2,14 +2,22 @@
 
 import csv
 import gzip
+import io
+import random
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallymill.functions.fernet import FernetKey
 from tallymill.jobs.recovery import rotate_key
-from tallymill.jobs.sweep import IncompleteSweep, Sweep, UnverifiedCopy, encrypt_exports
+from tallymill.jobs.sweep import POSTPONED, IncompleteSweep, Layout, Sweep, encrypt_exports
+from tallymill.jobs.verification import UnverifiedCopy
 from tallymill.operators.exports import CELLS, control_row_check, run_quality
 from tallymill.operators.protection import decrypt_columns
 from tallymill.plans import archive as archive_queries
@@ -19,9 +27,12 @@ from tallymill.plans.settings import SAMPLE_KEY
 from tallymill.runtime.workspace import Workspace
 from tallymill.schemas import USER_CELLS, ddl
 from tallymill.sources.archive import Archive
+from tallymill.sources.runs import Headers
+from tallymill.sources.splits import SplitReader
 from tallymill.sources.tables import read_table
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.failures import stopped_before_publishing
+from tests.test_csv_records import PIECES, is_unclosed
 
 KEY = FernetKey.generate()
 TODAY = date(2024, 3, 11)
@@ -83,6 +94,39 @@ def opened(table):
     return read
 
 
+@pytest.fixture
+def protected(archive, table):
+    """Each protected export's parts as Python reads them, with tokens as ``sealed`` writes them."""
+
+    def read():
+        parts = {run.export: [] for run in archive.runs() if run.name.startswith("swept-")}
+        for run in archive.runs(parts):
+            files = sorted(local(run.path).rglob("part-*"))
+            parts[run.export] += [python_rows(file.read_bytes().decode()) for file in files]
+        cells = {cell for own in parts.values() for part in own for row in part for cell in row}
+        both = table([(cell, cell) for cell in cells], "cell string, text string")
+        texts = dict(rows_of(decrypt_columns(both, ["text"], KEY).dropna()))
+
+        def opened_row(row):
+            return [f"<{texts[cell]}>" if cell in texts else cell for cell in row]
+
+        return {name: [list(map(opened_row, part)) for part in own] for name, own in parts.items()}
+
+    return read
+
+
+def python_rows(text):
+    return [row for row in csv.reader(io.StringIO(text, newline="")) if row]
+
+
+def sealed(rows):
+    return [[f"<{cell}>" for cell in row] for row in rows]
+
+
+def write_bytes(archive, label, content):
+    (local(archive.root) / f"2024-03-01-{label}").write_bytes(content)
+
+
 def test_runs_are_appended_with_a_header_and_doubled_quotes(archive, append):
     run = append(TODAY, 1)
     append(TODAY, 2)
@@ -209,7 +253,9 @@ def test_a_copy_keeps_the_header_order_and_widths_of_its_source(archive, workspa
     narrow = [["email", "note"], ["c@d.example", 'two\n"lines"'], [], ["email", "note"], ["e", ""]]
     write_export(archive, [[], *narrow], "2024-03-03-dev.csv")
     write_export(archive, [["3", "no header"]], "2024-03-05-dev.csv")
-    first, second, third = encrypt_exports(archive, KEY, TODAY, remove=workspace.discard)
+    rules = {"2024-03-03-dev.csv": Headers.REPEATED, "2024-03-05-dev.csv": Headers.NONE}
+    options = {"remove": workspace.discard, "layout": Layout(rules)}
+    first, second, third = encrypt_exports(archive, KEY, TODAY, **options)
     wide = ["<1>", "<a@b.example>", "<Ann>", "<>", "<9>", "<30>", "<x>", "<more>"]
     assert opened(first.copy) == [reordered, wide, ["<2>"]]
     middle = ["<c@d.example>", '<two\n"lines">']
@@ -219,6 +265,129 @@ def test_a_copy_keeps_the_header_order_and_widths_of_its_source(archive, workspa
     assert rows_of(ann) == [("Ann", "30")]
 
 
+def test_only_the_declared_headers_stay_readable(archive, workspace, protected):
+    cases = {
+        "years": (Headers.FIRST, "name,2023,2024\nAnn,1,2\nname,2023,2024\n", [0]),
+        "index": (Headers.FIRST, ",name,city\r\n0,Ann,Omsk\r\nid,x,y\r\n", [0]),
+        "lines": (Headers.REPEATED, '"a\ngAAAAA\r\n",b\n1,2\n"a\ngAAAAA\r\n",b\n3,4\n', [0, 2]),
+        "names": (Headers.NONE, "Ann Lee,Omsk\nid,name\nAnn Lee,Omsk\n", []),
+        "inch": (Headers.ID_ROWS, 'id,a\n1,disk 5" old\n2,x\n"id",b\n3,7"\n4,"\n"\n', [0, 3]),
+        "bare": (Headers.FIRST, "name,2024\n", [0]),
+        "empty": (Headers.FIRST, "", []),
+    }
+    rules, expected = {}, {}
+    for label, (rule, text, readable) in cases.items():
+        write_bytes(archive, label, text.encode())
+        rows, rules[f"2024-03-01-{label}"] = python_rows(text), rule
+        copy = [rows[n] if n in readable else row for n, row in enumerate(sealed(rows))]
+        expected[f"2024-03-01-{label}_safe"] = [copy]
+    encrypt_exports(archive, KEY, TODAY, layout=Layout(rules))
+    encrypt_exports(archive, KEY, TODAY, remove=workspace.discard, layout=Layout(rules))
+    assert protected() == expected and archive.export_names() == sorted(expected)
+
+
+def test_an_undeclared_export_of_another_layout_is_kept_and_reported(archive, workspace):
+    write_bytes(archive, "years", b"name,2023,2024\nAnn,1,2\n")
+    write_bytes(archive, "names", b"Ann Lee,Omsk\n")
+    before = snapshot(archive)
+    with pytest.raises(IncompleteSweep, match="names: .* declare .*years: .* declare"):
+        encrypt_exports(archive, KEY, TODAY, remove=workspace.discard)
+    assert snapshot(archive) == before
+
+
+def test_a_lenient_sweep_copies_random_files_as_python_reads_them(archive, workspace, protected):
+    rng = random.Random(1)
+    texts = ["x" + "".join(rng.choices(PIECES, k=60)) for _ in range(30)]
+    texts = [text + '"' * is_unclosed(text) for text in texts]
+    for number, text in enumerate(texts):
+        write_bytes(archive, number, text.encode())
+    layout = Layout(Headers.FIRST, complete=True, strict=False)
+    encrypt_exports(archive, KEY, TODAY, remove=workspace.discard, layout=layout)
+    copies = [[rows[0], *sealed(rows[1:])] for rows in map(python_rows, texts)]
+    assert protected() == {f"2024-03-01-{n}_safe": [copy] for n, copy in enumerate(copies)}
+
+
+def test_a_file_cut_at_any_byte_holds_each_row_once_in_the_end(archive, workspace, protected):
+    text = ',2024\r\nё,7"\r\n"a""\r\n",€\r\nё,7"\r\n'
+    content, (header, *rows) = text.encode(), python_rows(text)
+    cuts, layout = range(len(content) + 1), Layout(Headers.FIRST)
+    for cut in cuts:
+        write_bytes(archive, cut, content[:cut])
+    with pytest.raises(IncompleteSweep) as outcome:
+        encrypt_exports(archive, KEY, TODAY, layout=layout)
+    assert all(fault.endswith(POSTPONED) for fault in outcome.value.faults.values())
+    assert sorted(run.rows for run in outcome.value.swept) == [0, 0, 1, 2, 3]
+    earlier = {path: old for path, old in snapshot(archive).items() if "_safe" in str(path)}
+
+    for cut in cuts:
+        write_bytes(archive, cut, content)
+    encrypt_exports(archive, KEY, TODAY, remove=workspace.discard, layout=layout)
+    copies = protected()
+    assert len(copies) == len(archive.export_names()) == len(cuts)
+    for parts in copies.values():
+        assert all(part[0] == header for part in parts if part)
+        assert [row for part in parts for row in part[1:]] == sealed(rows)
+    assert earlier.items() <= snapshot(archive).items()
+
+
+def test_a_last_record_without_a_line_end_waits_until_declared_complete(
+    archive, workspace, protected
+):
+    write_bytes(archive, "dev", b"id,n\n1,10\n2,2")
+    with pytest.raises(IncompleteSweep, match="ends inside a record"):
+        encrypt_exports(archive, KEY, TODAY, remove=workspace.discard)
+    assert archive.export_names() == ["2024-03-01-dev", "2024-03-01-dev_safe"]
+    encrypt_exports(archive, KEY, TODAY, remove=workspace.discard, layout=Layout(complete=True))
+    parts = [[["id", "n"], ["<1>", "<10>"]], [["id", "n"], ["<2>", "<2>"]]]
+    assert protected() == {"2024-03-01-dev_safe": parts} and len(archive.export_names()) == 1
+
+
+def test_a_new_file_under_a_swept_name_gets_a_whole_copy(archive, workspace, protected):
+    contents = {b"id\n1\n": workspace.discard, b"id\n1\n2\n": None, b"id\n3\n2\n4\n": None}
+    for content, remove in contents.items():
+        write_bytes(archive, "dev", content)
+        encrypt_exports(archive, KEY, TODAY, remove=remove)
+    parts = [[["id"], *sealed(python_rows(content.decode())[1:])] for content in contents]
+    assert protected() == {"2024-03-01-dev_safe": parts}
+
+
+def test_a_staged_copy_that_lacks_a_row_is_not_published(archive, workspace, monkeypatch):
+    write_bytes(archive, "a", b"id\n1\n2\n")
+    write_bytes(archive, "b", b"id\n3\n")
+    new_lines = Sweep._new_lines
+    monkeypatch.setattr(Sweep, "_new_lines", lambda s, r: new_lines(s, r.where("record != 2")))
+    with pytest.raises(IncompleteSweep, match="01-a: its protected copy does not decrypt"):
+        encrypt_exports(archive, KEY, TODAY, remove=workspace.discard)
+    assert archive.export_names() == ["2024-03-01-a", "2024-03-01-b_safe"]
+
+
+def test_a_fault_of_the_cluster_is_not_blamed_on_the_files(archive, monkeypatch):
+    write_bytes(archive, "dev", b"id\n1\n")
+    lines, failure = SplitReader.lines, F.raise_error("executor lost").cast("string")
+    monkeypatch.setattr(SplitReader, "lines", lambda r: lines(r).withColumn("line", failure))
+    with pytest.raises(PySparkException, match="executor lost"):
+        encrypt_exports(archive, KEY, TODAY)
+
+
+def test_sources_are_read_twice_and_copies_once_and_later_headers_need_no_shuffle(
+    archive, monkeypatch, capsys
+):
+    def explained(action, rows_of_subject):
+        return lambda subject, *rest: rows_of_subject(subject).explain() or action(subject, *rest)
+
+    monkeypatch.setattr(DataFrame, "collect", explained(DataFrame.collect, lambda rows: rows))
+    monkeypatch.setattr(DataFrameWriter, "text", explained(DataFrameWriter.text, lambda w: w._df))
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    for earlier_copies in (0, 1):
+        write_export(archive, [["id", "a"], ["1", '5"'], ["id", "a"], ["2", "x,y"]])
+        write_export(archive, [["id", "b"], ["3", ""]], "2024-03-03-dev.csv")
+        encrypt_exports(archive, KEY, TODAY)
+        plans = [plan for plan in capsys.readouterr().out.split("Physical") if "FileScan" in plan]
+        assert [plan.count("FileScan") for plan in plans] == [1] * (3 + earlier_copies)
+        (encrypting,) = (plan for plan in plans if "aesEncrypt" in plan)
+        assert not re.search(r"\bExchange", encrypting)
+
+
 def test_a_copy_under_another_header_does_not_verify(archive, append, workspace):
     append(TODAY, 1)
     (swept,) = encrypt_exports(archive, KEY, TODAY)
@@ -243,7 +412,7 @@ def test_a_file_that_grows_or_comes_again_is_protected_exactly_once(archive, wor
 def test_a_file_without_a_header_may_gain_a_run_with_one(archive):
     for rows in ([user(1)], [CELLS, user(2)]):
         write_export(archive, rows)
-        encrypt_exports(archive, KEY, TODAY)
+        encrypt_exports(archive, KEY, TODAY, layout=Layout(Headers.ID_ROWS))
     assert_rows(swept_users(archive), [user(1), user(2)])
 
 
@@ -276,6 +445,7 @@ def test_unreadable_exports_are_kept_and_reported_while_others_are_finished(arch
     with pytest.raises(IncompleteSweep) as outcome:
         encrypt_exports(archive, KEY, TODAY, remove=workspace.discard)
     assert {run.export for run in outcome.value.faults} == unreadable.keys()
+    assert "05-dev.csv: it is not UTF-8" in str(outcome.value) and "EOFExc" in str(outcome.value)
     assert [run.source.export for run in outcome.value.swept] == ["2024-03-01-dev.csv"]
     assert archive.export_names() == ["2024-03-01-dev_safe.csv", *unreadable]
     assert_rows(swept_users(archive), [user(1)])
