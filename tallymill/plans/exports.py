@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.jobs import merges, recovery
+from tallymill.jobs import erasure, merges, recovery
 from tallymill.operators import exports, protection
 from tallymill.operators.exports import CELLS
+from tallymill.operators.synthetic import CONTROL_ROW
 from tallymill.plans import lookups
 from tallymill.plans.settings import NEXT_SAMPLE_KEY, SAMPLE_KEY
 from tallymill.plans.staging import consecutive_parts
@@ -72,6 +73,16 @@ def exports_key_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotated["records"].select("record_id", "rotated_cells", *CELLS)
 
 
+def exports_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of the archive without the users of one export and of one domain."""
+    records, output = _spread_records(spark, data_dir), Workspace(spark, "erased").root
+    listed = _records(spark, data_dir).where("file_name = 'users-copy.csv' AND email LIKE '%@%'")
+    requests = listed.where(F.col("email") != CONTROL_ROW["email"]), ["dunbox.example"]
+    secrets = SAMPLE_KEY, lookups.codebook(spark, data_dir)
+    remaining = erasure.erase_users(records, *requests, *secrets, output)["records"]
+    return remaining.select("record_id", "file_name", "unreadable", *CELLS)
+
+
 def exports_protection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's plain, masked and encrypted rows, and whether it exposes plaintext."""
     return exports.protection_audit(_records(spark, data_dir), lookups.codebook(spark, data_dir))
