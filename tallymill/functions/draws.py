@@ -19,7 +19,7 @@ class Draws:
     seed: int
     key: Column
 
-    def below(self, tag: str, bound: int) -> Column:
+    def below(self, tag: str, bound: int | Column) -> Column:
         """A BIGINT from 0 to ``bound - 1``."""
         return F.pmod(F.xxhash64(F.lit(f"{self.seed}:{tag}"), self.key), F.lit(bound))
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tallymill import schemas
 from tallymill.functions.masking import Codebook
+from tallymill.models import traffic_twin
 from tallymill.operators import access_log
 from tallymill.operators.synthetic import generate_web_logs
 from tallymill.operators.traffic import request_date, traffic_to_date
 from tallymill.runtime import filesystem
 from tallymill.runtime.workspace import Workspace
 from tallymill.sources.csv_files import ISO_TIME_IN_SECONDS, csv_scan, write_csv
-from tallymill.sources.editions import Edition
+from tallymill.sources.editions import Edition, read_current
 from tallymill.sources.text_files import read_lines, write_lines_by_file, write_text_file
 
 
@@ -85,3 +86,29 @@ def generate_traffic(
         folder = write_csv(requests, edition.path("traffic"), ISO_TIME_IN_SECONDS)
     edition.tables["traffic"] = csv_scan(spark, filesystem.literal_path(folder), schemas.TRAFFIC)
     return edition
+
+
+def profile_traffic(traffic: DataFrame, output: str) -> Edition:
+    """Store the shape of real requests as counts, without any address, URL or request."""
+    with Edition(traffic.sparkSession, output) as edition:
+        edition.write_all(**traffic_twin.learn_profile(traffic))
+    return edition
+
+
+def imitate_traffic(
+    spark: SparkSession, profile: str, rows: int, output: str, seed: int = 42
+) -> Edition:
+    """Write look-alike requests as CSV files, in the folder ``traffic``, from a profile alone."""
+    tables = {name: read_current(spark, profile, name) for name in traffic_twin.TABLES}
+    requests = traffic_twin.generate_requests(tables, rows, seed)
+    with Edition(spark, output) as edition:
+        folder = write_csv(requests, edition.path("traffic"))
+    edition.tables["traffic"] = csv_scan(spark, filesystem.literal_path(folder), schemas.TRAFFIC)
+    return edition
+
+
+def compare_traffic(real: DataFrame, twin: DataFrame, output: str) -> Edition:
+    """Store, as ``fidelity``, how closely look-alike requests match the real ones."""
+    with Edition(real.sparkSession, output) as edition:
+        edition.write("fidelity", traffic_twin.fidelity(real, twin))
+    return edition

@@ -7,6 +7,7 @@ from tallymill.jobs import estimates, logs, merges, reports
 from tallymill.models.clients import suspicious_clients
 from tallymill.operators import sketches, timelines, traffic
 from tallymill.operators.inspection import stack
+from tallymill.plans.settings import SEED
 from tallymill.plans.staging import consecutive_parts, stage_csv
 from tallymill.runtime.workspace import Workspace
 from tallymill.sources.tables import read_table
@@ -278,3 +279,13 @@ def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_suspicious_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """All addresses ranked by how much they behave like scanners or crawlers."""
     return suspicious_clients(_traffic(spark, data_dir))
+
+
+def traffic_synthetic_twin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many look-alike requests as there are real ones, made from a stored profile alone."""
+    real, workspace = _traffic(spark, data_dir), Workspace(spark, "twin")
+    profile, output = workspace.path("profile"), workspace.path("twin")
+    logs.profile_traffic(real, profile)
+    twin = logs.imitate_traffic(spark, profile, real.count(), output, SEED)["traffic"]
+    logs.compare_traffic(real, twin, workspace.path("report"))
+    return twin
