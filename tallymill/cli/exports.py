@@ -16,25 +16,36 @@ from tallymill.cli.options import (
     CommandList,
     from_file,
     option,
+    read_parquet,
     switch,
 )
+from tallymill.functions.export_names import protected_name
 from tallymill.functions.fernet import FernetKey
 from tallymill.functions.masking import Codebook
 from tallymill.functions.romanisation import RUSSIAN
-from tallymill.jobs import merges, recovery, user_export
-from tallymill.jobs.sweep import IncompleteSweep, SweptRun, encrypt_exports
+from tallymill.jobs import erasure, merges, recovery, user_export
+from tallymill.jobs.sweep import IncompleteSweep, Layout, SweptRun, encrypt_exports
 from tallymill.jobs.user_export import Protection
 from tallymill.operators.dictionary import Dictionary
 from tallymill.operators.exports import SWEEP_DAYS, protection_audit
 from tallymill.operators.synthetic import UserVocabulary
 from tallymill.runtime.session import build_session
+from tallymill.schemas import no_rows
 from tallymill.sources.archive import Archive
 from tallymill.sources.dictionaries import dictionary_scan
 from tallymill.sources.editions import Edition
+from tallymill.sources.runs import Headers
 
 COMMANDS = CommandList()
 _ARCHIVE = option("--archive", "folder of dated exports")
 _KEY = option("--key-file", "file that holds the key", type=KEY_FILE, dest="key")
+_HEADERS = option(
+    "--headers",
+    f"which records are headers ({', '.join(Headers)}): RULE for all exports, NAME=RULE for one",
+    nargs="+",
+    default=[],
+)
+_CODEBOOK = option("--codebook", "JSON file of codes", type=CODEBOOK_FILE)
 _DOMAINS = ["@example.com", "@example.net", "@example.org"]
 
 
@@ -91,26 +102,31 @@ def export_users(args: Namespace) -> str:
     AS_OF,
     option("--days", "how far back to look", type=int, default=SWEEP_DAYS),
     switch("--every-day", "take exports of even days too"),
+    _HEADERS,
+    switch("--complete", "nothing is still being written, so a last record needs no line end"),
+    switch("--lenient", "take text after a closing quote for part of the cell"),
 )
 def sweep(args: Namespace) -> str:
     """Encrypt recent plain exports, and print the plain runs that are now safe to delete."""
-    archive = Archive(build_session(), args.archive)
+    archive, rules = _archive(args)
+    due = args.date, args.days, not args.every_day
+    layout = Layout(rules, args.complete, strict=not args.lenient)
     try:
-        swept = encrypt_exports(archive, args.key, args.date, args.days, not args.every_day)
-        return _sources(swept)
+        return _sources(encrypt_exports(archive, args.key, *due, layout=layout))
     except IncompleteSweep as outcome:
         print(_sources(outcome.swept))
         raise
 
 
-@COMMANDS.add(_ARCHIVE, option("--codebook", "JSON file of codes", type=CODEBOOK_FILE))
+@COMMANDS.add(_ARCHIVE, _HEADERS, _CODEBOOK)
 def audit_exports(args: Namespace) -> DataFrame:
     """Count plain, masked and encrypted rows per export, exposed exports first."""
-    audit = protection_audit(Archive(build_session(), args.archive).read(), args.codebook)
+    archive, rules = _archive(args)
+    audit = protection_audit(archive.read(headers=rules), args.codebook)
     return audit.drop("header_rows").orderBy(["exposed", "file_name"], ascending=False)
 
 
-@COMMANDS.add(_ARCHIVE, _KEY, OUTPUT)
+@COMMANDS.add(_ARCHIVE, _HEADERS, _KEY, OUTPUT)
 def decrypt_exports(args: Namespace) -> Edition:
     """Recover the encrypted records that verify under the key."""
     return recovery.decrypt_exports(_records(args), args.key, args.output)
@@ -118,6 +134,7 @@ def decrypt_exports(args: Namespace) -> Edition:
 
 @COMMANDS.add(
     _ARCHIVE,
+    _HEADERS,
     _KEY,
     option("--new-key-file", "file that holds the new key", type=KEY_FILE, dest="new_key"),
     OUTPUT,
@@ -127,13 +144,29 @@ def rotate_key(args: Namespace) -> Edition:
     return recovery.rotate_key(_records(args), args.key, args.new_key, args.output)
 
 
-@COMMANDS.add(_ARCHIVE, OUTPUT)
+@COMMANDS.add(
+    _ARCHIVE,
+    _HEADERS,
+    _KEY,
+    _CODEBOOK,
+    option("--addresses", "Parquet table with a column email", default=None),
+    option("--domains", "domains whose users all go", nargs="+", default=[]),
+    OUTPUT,
+)
+def erase_users(args: Namespace) -> Edition:
+    """Write the archive anew without some users, however their records are protected."""
+    nobody = no_rows(build_session(), {"email": "string"})
+    requests = read_parquet(args.addresses) if args.addresses else nobody, args.domains
+    return erasure.erase_users(_records(args), *requests, args.key, args.codebook, args.output)
+
+
+@COMMANDS.add(_ARCHIVE, _HEADERS, OUTPUT)
 def ingest_exports(args: Namespace) -> Edition:
     """Load the plain exports into a typed table."""
     return recovery.ingest_exports(_records(args), args.output)
 
 
-@COMMANDS.add(_ARCHIVE, OUTPUT)
+@COMMANDS.add(_ARCHIVE, _HEADERS, OUTPUT)
 def merge_users(args: Namespace) -> str:
     """Keep each user's record from the latest plain export."""
     return f"The table holds {merges.merge_users(_records(args), args.output).count()} users"
@@ -143,5 +176,17 @@ def _sources(swept: Sequence[SweptRun]) -> str:
     return "\n".join(run.source.path for run in swept)
 
 
+def _archive(args: Namespace) -> tuple[Archive, dict[str, Headers]]:
+    """The archive, and the header rule of each export that has one."""
+    archive = Archive(build_session(), args.archive)
+    declared = (text.rpartition("=") for text in args.headers)
+    rules = {name: Headers(rule) for name, _, rule in declared}
+    if general := rules.pop("", None):
+        others = set(archive.export_names()).difference(map(protected_name, rules))
+        rules = dict.fromkeys(others, general) | rules
+    return archive, rules
+
+
 def _records(args: Namespace) -> DataFrame:
-    return Archive(build_session(), args.archive).records()
+    archive, rules = _archive(args)
+    return archive.records(rules)

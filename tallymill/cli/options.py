@@ -80,5 +80,5 @@ CODEBOOK_FILE = from_file(lambda text: Codebook(json.loads(text)))
 OUTPUT = option("--output", "folder that receives the results")
 AS_OF = option("--date", "the day to run for", type=date.fromisoformat, default=date.today())
 SEED = option("--seed", "equal seeds give equal rows", type=int, default=42)
-SINGLE_LINE = switch("--single-line", "no CSV cell holds a line break, so files can be split")
+SINGLE_LINE = switch("--single-line", "no CSV cell holds a line break, which can save a pass")
 ROWS = option("--rows", "how many rows to generate", type=int)

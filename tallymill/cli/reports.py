@@ -20,6 +20,8 @@ from tallymill.cli.options import (
 from tallymill.jobs import estimates, logs, reports
 from tallymill.plans.catalogue import all_queries
 from tallymill.runtime.session import build_session
+from tallymill.schemas import TRAFFIC
+from tallymill.sources.csv_files import csv_scan
 from tallymill.sources.editions import Edition
 from tallymill.sources.text_files import read_numbered_lines
 
@@ -102,6 +104,25 @@ def generate_traffic(args: Namespace) -> Edition:
     return logs.generate_traffic(build_session(), args.rows, args.date, args.output, args.seed)
 
 
+@COMMANDS.add(_TRAFFIC_TABLE, OUTPUT)
+def profile_traffic(args: Namespace) -> Edition:
+    """Store the shape of real requests, without any address or URL."""
+    return logs.profile_traffic(read_parquet(args.traffic), args.output)
+
+
+@COMMANDS.add(option("--profile", "output folder of profile-traffic"), ROWS, SEED, OUTPUT)
+def imitate_traffic(args: Namespace) -> Edition:
+    """Write look-alike requests as CSV files from a profile."""
+    return logs.imitate_traffic(build_session(), args.profile, args.rows, args.output, args.seed)
+
+
+@COMMANDS.add(_TRAFFIC_TABLE, option("--twin", "CSV files of look-alike requests"), OUTPUT)
+def compare_traffic(args: Namespace) -> Edition:
+    """Report how closely look-alike requests match the real ones."""
+    twin = csv_scan(build_session(), args.twin, TRAFFIC)
+    return _previewed(logs.compare_traffic(read_parquet(args.traffic), twin, args.output))
+
+
 @COMMANDS.add(option("--traffic", "CSV files of requests"), SINGLE_LINE, OUTPUT)
 def load_traffic(args: Namespace) -> Edition:
     """Store CSV files of requests as a typed table."""

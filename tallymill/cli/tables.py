@@ -43,6 +43,12 @@ _STREAMS = {
 }
 
 
+@COMMANDS.add(option("--csv", "CSV files with a header"), OUTPUT)
+def load_csv(args: Namespace) -> Edition:
+    """Store CSV files as a table with inferred types and each row's file and line."""
+    return table_loads.load_csv(build_session(), args.csv, args.output)
+
+
 @COMMANDS.add(_INSERTS, OUTPUT)
 def check_inserts(args: Namespace) -> DataFrame:
     """Count the pending inserts that break each rule."""
