@@ -137,11 +137,12 @@ def repeated_joins(facts: DataFrame, hot: HotKeys) -> Iterator[Callable[[DataFra
         yield lambda lookup: arranged.join(hot.copy(lookup), keys).drop(_SALT)
 
 
-def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def likely_matches(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
     """All rows that equal a row of ``keys`` in its columns, and a few others, without a shuffle.
 
     The keys, which must have the rows' types, go into a Bloom filter of at most ``_FILTER_WORDS``
     longs. Beyond some millions of keys it lets more and more rows pass, but it never loses one.
+    With ``how="anti"`` the result is exactly the other rows.
     """
     mixed = F.xxhash64(*keys.columns)
     word = F.pmod(mixed, F.lit(_FILTER_WORDS))
@@ -152,7 +153,7 @@ def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     mask = first.bitwiseOR(second).bitwiseOR(third)
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), is_set, "semi")
+    return rows.join(F.broadcast(words), is_set, how)
 
 
 def join_listed(
