@@ -36,6 +36,26 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def up_to_first(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Marks the values of each row up to and including its first marked one."""
+    before = offsets_of(marks)
+    return before[:-1] == np.repeat(before[offsets[:-1]], np.diff(offsets))
+
+
+def join_trees(root: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Each node's ``root``, the smallest that it can reach, once these pairs are linked too."""
+    ends = np.array([first, second])
+    while True:
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return root
+        root = root.copy()
+        np.minimum.at(root, ends.max(0), ends.min(0))
+        while (root[root] != root).any():
+            root = root[root]
+
+
 def factorize(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
     """A code for every value, and the distinct values in order of first appearance."""
     encoded = pc.dictionary_encode(values)

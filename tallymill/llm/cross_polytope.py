@@ -82,7 +82,13 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 @cache
 def choose_family(
-    length: int, buckets: int, min_cosine: float, recall: float, probes: int, seed: int
+    length: int,
+    buckets: int,
+    min_cosine: float,
+    recall: float,
+    probes: int,
+    seed: int,
+    extra_hashes: int = 0,
 ) -> Family:
     """A family with at least ``buckets`` per table that finds pairs at ``min_cosine`` so often.
 
@@ -90,7 +96,8 @@ def choose_family(
     the same for any data, and closer pairs are found more often.
     """
     family = Family(length, 1, 1, probes, seed)
-    family = replace(family, hashes=max(1, math.ceil(math.log(buckets, 2 * family.width))))
+    hashes = max(1, math.ceil(math.log(buckets, 2 * family.width)))
+    family = replace(family, hashes=hashes + extra_hashes)
     random, met = np.random.default_rng(seed), []
     trial = replace(family, length=family.width)
     pairs = min(_TRIAL_PAIRS, max(1, _VALUES_AT_ONCE // family.width))

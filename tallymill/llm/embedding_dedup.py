@@ -1,42 +1,39 @@
-"""Near-duplicate vectors: cross-polytope buckets propose pairs, and exact cosines decide.
-
-A group of near copies has quadratically many links, so links are counted and never listed:
-
-1. Equal vectors become one, with a weight.
-2. Vectors are sorted by bucket, and neighbours in that order that are linked to a common leader
-   form a *cell* of bounded size. Most cells hold one vector.
-3. Cells that lie within half the linking angle of one centre form a *clique* of any size. All its
-   vectors are linked, by the triangle inequality, so it enters the search as a single ball.
-4. Balls that meet in a probed bucket, and whose sketches are close enough, are candidates.
-5. Centres and radii often prove that two balls are linked throughout, or not at all. Only in the
-   other cases are their vectors compared, cell by cell.
+"""Near-duplicate vectors: cross-polytope buckets bring them together, and exact cosines decide.
+
+A cluster of vectors has quadratically many pairs, so links are counted and pairs are never listed:
+
+1. Equal vectors become one point with a weight, and large groups of near copies one ball.
+2. Each takes a seat in its home bucket and its probed buckets of every table. In a small bucket, a
+   short sketch shows whether it has any possible partner; if not, its vector is never sent there.
+3. The points in crowded buckets are searched again among themselves with one more hash per bucket,
+   for as long as that is measured to save work.
+4. The buckets that remain are verified in tiles of bounded size, however large they are.
+5. Where a ball's radius leaves a neighbour in doubt, its members are verified in the same way.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.binding import column_named
 from tallymill.graph.components import roots
-from tallymill.llm.arrays import offsets_of, owners, row_sums, rows_as_lists, to_lists
-from tallymill.llm.cross_polytope import SKETCH_BITS, SKETCH_WORDS, Family, choose_family, unit_rows
-from tallymill.llm.tasks import Batches, Columns, columns_of, map_batches
+from tallymill.llm.arrays import rows_as_lists
+from tallymill.llm.cross_polytope import SKETCH_BITS, SKETCH_WORDS, choose_family
+from tallymill.llm.tasks import Batches, Columns, map_batches, slices
+from tallymill.llm.vector_balls import Balls, find_balls
+from tallymill.llm.vector_tiles import by_length, large_rooms, verify
 from tallymill.operators.joins import HotKeys, balanced_join, fan_out_join
-from tallymill.runtime.session import task_count
 from tallymill.runtime.workspace import stored
 
-# Centres are stored in single precision, which blurs the angle between two by less than this.
-_ANGLE_MARGIN = 2e-3
 # Sketch bits that may differ beyond the expected number: at least four standard deviations.
 _SKETCH_MARGIN = 32
 _SKETCH = [f"sketch_{word}" for word in range(SKETCH_WORDS)]
+# Crowded buckets are hashed further if that leaves at most this share of their work.
+_WORTHWHILE = 0.75
 
 
 @dataclass(frozen=True)
@@ -44,19 +41,30 @@ class Search:
     """What counts as a link, and how thoroughly links are sought.
 
     ``recall`` is the chance of finding a pair at exactly ``min_cosine``. The numbers of hashes and
-    tables follow from it and from the size of the input, so it is the same at every size.
+    tables follow from it and from the size of the input, so it is the same at every size. A task
+    compares about ``tile_size`` vectors with as many others at a time; no bucket is ever capped.
     """
 
     min_cosine: float = 0.95
     recall: float = 0.999
     probes: int = 4
     bucket_size: int = 16
-    cell_size: int = 1_024
+    tile_size: int = 4_096
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 < self.min_cosine <= 1 and 0 < self.recall < 1):
-            raise ValueError("min_cosine must be in (0, 1] and recall in (0, 1)")
+        if not (0 < self.min_cosine <= 1 and 0 < self.recall < 1 and self.tile_size >= 32):
+            raise ValueError("min_cosine must be in (0, 1], recall in (0, 1), tile_size from 32 on")
+
+    @property
+    def crowd_size(self) -> int:
+        """A bucket with more seats than this is crowded."""
+        return self.tile_size // 4
+
+    @property
+    def ball_size(self) -> int:
+        """So many near copies are worth a ball."""
+        return self.tile_size // 16
 
 
 def near_duplicate_vectors(
@@ -67,26 +75,21 @@ def near_duplicate_vectors(
     No pair below ``min_cosine`` in double precision is linked. A component is named by its smallest
     id, whose row is kept. A vector that is null, empty or zero, or has a null or non-finite part,
     links with nothing, and neither do vectors of different lengths. Repeated rows stay repeated and
-    link with each other. A null id names a component only if it has no other id.
+    link with each other. A null id names a component only if it has no other id. Other columns are
+    ignored, whatever their names, and no rows give none.
     """
     rows = rows.select("vec_id", column_named(vector).alias("vector"))
+    if rows.dtypes[1][1] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     usable = F.coalesce(_has_direction(F.col("vector")), F.lit(False))
-    cells = stored(_cells(rows.where(usable), rows.count(), search), "vector-cells")
-    links = stored(_verified_links(cells, search.min_cosine), "vector-links")
-
-    members = (
-        cells.join(_outside_links(links), "cell", "left")
-        .join(_component_ids(cells, links), "cell")
-        .select("*", F.posexplode("digests").alias("place", "digest"))
-        .selectExpr(
-            "digest",
-            "inner_links[place] + zeroifnull(outside[-1]) + zeroifnull(outside[place]) AS n_links",
-            "component_id",
-        )
-    )
-    weights = cells.select(F.inline(F.arrays_zip("digests", "weights")).alias("digest", "weight"))
-    named = rows.where(usable).select("vec_id", _digest(F.col("vector")).alias("digest"))
-    linked = HotKeys.from_counts(weights, "digest", "weight").join(named, members)
+    points = stored(_linked_points(rows.where(usable), rows.count(), search), "linked-points")
+
+    names = points.groupBy("root").agg(F.min("first_id").alias("name"), F.count("*").alias("size"))
+    names = stored(names.where("size > 1"), "vector-components")
+    named = HotKeys.from_counts(names, "root", "size").join(points, names, "left")
+    named = named.selectExpr("digest", "n_links", "coalesce(name, first_id) AS component_id")
+    digests = rows.where(usable).select("vec_id", _digest(F.col("vector")))
+    linked = HotKeys.from_counts(points, "digest", "weight").join(digests, named)
     alone = rows.where(~usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     every = linked.select(*alone.columns).union(alone)
     return every.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
@@ -102,242 +105,147 @@ def _has_direction(vector: Column) -> Column:
 
 def _digest(vector: Column) -> Column:
     """128 bits that stand for a vector in joins, so that the vector itself is not shuffled."""
-    return F.array(*(F.xxhash64(F.lit(seed), vector) for seed in range(2)))
-
-
-def _cells(rows: DataFrame, row_count: int, search: Search) -> DataFrame:
-    """One row per cell, with its members, the ball around them, and all their buckets."""
-    id_type, vector_type = (kind for _, kind in rows.dtypes)
-    buckets = row_count // search.bucket_size + 1
-
-    def family(length: int) -> Family:
-        wanted = search.min_cosine, search.recall, search.probes, search.seed
-        return choose_family(length, buckets, *wanted)
-
-    def with_buckets(batches: Batches) -> Iterator[Columns]:
-        for part, units in _blocks(batches, search.cell_size):
-            homes = family(units.shape[1]).buckets(units)[:, :, 0]
-            yield [*part.columns, rows_as_lists(homes)]
-
-    def gathered(batches: Batches) -> Iterator[Columns]:
-        for part, units in _blocks(batches, search.cell_size):
-            yield _gather(part, units, family(units.shape[1]), search.min_cosine)
-
-    distinct = rows.groupBy("vector").agg(F.count("*").alias("weight"), F.min("vec_id"))
-    columns = f"vector {vector_type}, weight long, first_id {id_type}, homes array<long>"
-    order = [F.size("vector"), "homes", F.xxhash64("vector")]
-    # Ranges of equal size split even a bucket that holds a large share of all vectors.
-    arranged = (
-        map_batches(distinct, with_buckets, columns)
-        .repartitionByRange(task_count(rows.sparkSession), *order)
-        .sortWithinPartitions(*order)
-    )
-    columns = f"""
-        vectors array<{vector_type}>, ids array<{id_type}>, weights array<long>,
-        inner_links array<long>, weight long, centre array<float>, radius double, site long,
-        homes array<long>, probes array<long>, {", ".join(f"{word} long" for word in _SKETCH)}
-    """
-    described = {
-        "cell": F.monotonically_increasing_id(),
-        "first_id": F.array_min("ids"),
-        "digests": F.transform("vectors", _digest),
-    }
-    return map_batches(arranged, gathered, columns).withColumns(described).drop("ids")
-
-
-def _gather(part: pa.RecordBatch, units: np.ndarray, family: Family, min_cosine: float) -> Columns:
-    """Let each vector in turn, unless it has a leader, lead all free ones that it is linked to."""
-    linked, leader = units @ units.T >= min_cosine, np.arange(len(units))
-    np.fill_diagonal(linked, True)
-    free = np.ones(len(units), bool)
-    for row in np.flatnonzero(linked.sum(1) > 1):
-        if free[row]:
-            leader[linked[row] & free], free = row, free & ~linked[row]
-    weights = part["weight"].to_numpy()
-    inner_links = (linked & (leader[:, None] == leader)) @ weights - 1
-
-    order = np.argsort(leader, kind="stable")
-    units, offsets = units[order], offsets_of(np.unique(leader, return_counts=True)[1])
-    cell, centres = owners(offsets), unit_rows(np.add.reduceat(units, offsets[:-1]))
-    nearness = np.minimum.reduceat((units * centres[cell]).sum(1), offsets[:-1])
-    buckets = family.buckets(units)
-    return [
-        *(to_lists(part[name].take(order), offsets) for name in ("vector", "first_id", "weight")),
-        to_lists(inner_links[order], offsets),
-        row_sums(weights[order], offsets),
-        rows_as_lists(centres.astype(np.float32)),
-        np.arccos(nearness.clip(-1, 1)),
-        buckets[offsets[:-1], 0, 0],
-        _distinct_per_cell(buckets[:, :, 0], cell),
-        _distinct_per_cell(buckets.reshape(len(units), -1), cell),
-        *family.sketches(centres).T,
-    ]
-
-
-def _verified_links(cells: DataFrame, min_cosine: float) -> DataFrame:
-    """Per ``cell`` and linked ``other`` cell: ``links`` by member's place, or by -1 for all."""
-    angle = math.acos(min_cosine)
-    members = stored(_clique_members(cells, angle), "vector-cliques")
-    loners = cells.join(members, "cell", "anti")
-    candidates = stored(_candidates(loners, members, angle), "vector-candidates")
-    if members.isEmpty():
-        return _cell_links(candidates, cells, min_cosine)
-
-    cliques = members.groupBy(F.col("clique").alias("cell")).agg(
-        F.first("centre").alias("centre"),
-        F.max("radius").alias("radius"),
-        F.sum("weight").alias("weight"),
-    )
-    settled = _measured(candidates, cliques).where(F.expr("apart + blur") <= angle)
-    settled = stored(settled, "linked-cliques")
-    parts = members.select("clique", "cell").union(loners.select("cell", "cell"))
-    pairs = candidates.join(settled, ["a", "b"], "anti")
-    for end in ("a", "b"):
-        opened = fan_out_join(parts.toDF(end, "part"), pairs, end)
-        pairs = opened.drop(end).withColumnRenamed("part", end)
-    by_cell = _cell_links(stored(pairs, "cell-pairs"), cells, min_cosine)
-    return by_cell.union(_clique_links(members, settled))
-
-
-def _clique_members(cells: DataFrame, angle: float) -> DataFrame:
-    """The cells within half the angle of the fullest cell of their ``site``, their ``clique``.
-
-    Centre and sketch are the clique's, and the radius is measured from that centre.
-    """
-    inside = F.col("radius") <= angle / 2 - _ANGLE_MARGIN
-    tight = cells.where(inside & (F.size("weights") > 1))
-    anchor = F.struct(F.col("cell").alias("clique"), "centre", *_SKETCH)
-    fullest = F.max_by(anchor, F.struct(F.size("weights"), "cell")).alias("anchor")
-    sites = tight.groupBy("site").agg(fullest, F.count("*").alias("cells"))
-    sites = stored(sites.where("cells > 1"), "crowded-sites")
-    own = ["cell", "weight", "homes", "probes"]
-    hot = HotKeys.from_counts(sites, "site", "cells")
-    radius = _angle_between("centre", "anchor.centre") + F.col("radius")
-    return (
-        hot.join(tight.select(*own, "site", "centre", "radius"), sites)
-        .select(*own, "anchor.*", radius.alias("radius"))
-        .where(inside | (F.col("cell") == F.col("clique")))
-    )
-
-
-def _candidates(loners: DataFrame, members: DataFrame, angle: float) -> DataFrame:
-    """Distinct cliques or lone cells ``a < b`` of which one probes a home bucket of the other."""
-    reach = (F.col("radius") + angle / 2) * (SKETCH_BITS / math.pi) + _SKETCH_MARGIN / 2
-    entry = F.struct("cell", F.ceil(reach).cast("int").alias("reach"), *_SKETCH)
-    cliques = members.withColumns({"cell": F.col("clique"), "radius": F.lit(angle / 2)})
-
-    def entries(buckets: str, name: str) -> DataFrame:
-        columns = F.explode(buckets).alias("bucket"), entry.alias(name)
-        return loners.select(*columns).union(cliques.select(*columns).distinct())
-
-    differing = " + ".join(f"bit_count(x.{word} ^ y.{word})" for word in _SKETCH)
+    return F.array(*(F.xxhash64(F.lit(seed), vector) for seed in range(2))).alias("digest")
+
+
+def _linked_points(rows: DataFrame, row_count: int, search: Search) -> DataFrame:
+    """Per distinct vector: its ``digest``, ``weight``, ``first_id``, ``n_links`` and ``root``."""
+    buckets, angle = row_count // search.bucket_size + 1, math.acos(search.min_cosine)
+    copies = F.count("*").alias("weight"), F.min("vec_id").alias("first_id")
+    distinct = rows.groupBy("vector").agg(*copies)
+    points = _hashed(distinct.withColumn("point", F.monotonically_increasing_id()), buckets, search)
+    balls = find_balls(points.withColumn("site", F.col("keys")[0]), angle, search.ball_size)
+    if balls:
+        points = points.join(balls.members, "point", "left")
+        points = stored(points.withColumn("node", F.coalesce("node", "point")), "points")
+    else:
+        points = points.withColumn("node", F.col("point"))
+
+    links = reduce(DataFrame.union, _search_levels(_Level(points, balls, search), buckets))
+    if balls:
+        links = stored(_open_balls(links, points, balls, search), "point-links")
+    counts = links.groupBy(F.col("node").alias("point")).agg(F.sum("links").alias("links"))
+    followers = roots(links.select("node", "other")).toDF("point", "root")
     return (
-        fan_out_join(entries("homes", "x"), entries("probes", "y"), "bucket")
-        .where(f"x.cell != y.cell AND {differing} <= x.reach + y.reach")
-        .selectExpr("least(x.cell, y.cell) AS a", "greatest(x.cell, y.cell) AS b")
-        .distinct()
+        points.select("point", _digest(F.col("vector")), "weight", "first_id")
+        .join(counts, "point", "left")
+        .join(followers, "point", "left")
+        .withColumn("n_links", F.expr("weight - 1 + zeroifnull(links)"))
+        .withColumn("root", F.coalesce("root", "point"))
     )
 
 
-def _clique_links(members: DataFrame, settled: DataFrame) -> DataFrame:
-    """One row per cell for its links to the rest of its clique and to all ``settled`` partners."""
-    partners = settled.selectExpr("stack(2, a, b_weight, b, a_weight) AS (clique, weight)")
-    weights = members.select("clique", "weight").union(partners)
-    totals = weights.groupBy("clique").agg(F.sum("weight").alias("total"))
-    counted = balanced_join(members.select("cell", "clique", "weight"), totals, "clique")
-    bridges = settled.selectExpr("a", "b", "map(-1, 0L)")
-    return counted.selectExpr("cell", "clique", "map(-1, total - weight)").union(bridges)
-
-
-def _cell_links(pairs: DataFrame, cells: DataFrame, min_cosine: float) -> DataFrame:
-    """The links of these pairs of cells: by their balls if those decide, else by their vectors."""
-    angle = math.acos(min_cosine)
-    # Most cells are in no pair, and their vectors need not enter the joins below.
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("cell")).distinct()
-    cells = cells.select("cell", "centre", "radius", "weight", "vectors", "weights")
-    cells = stored(cells.join(ends, "cell", "semi"), "paired-cells")
-    possible = _measured(pairs, cells).where(F.expr("apart - blur") <= angle)
-    possible = stored(possible, "possible-links")
-    throughout = F.expr("apart + blur") <= angle
-    both_ways = "stack(2, a, b, map(-1, b_weight), b, a, map(-1, a_weight)) AS (cell, other, links)"
-    in_doubt = _with_both_cells(possible.where(~throughout), cells, "vectors", "weights")
-    columns = "cell long, other long, links map<int, long>"
-    compared = map_batches(in_doubt, partial(_compare, min_cosine=min_cosine), columns)
-    return possible.where(throughout).selectExpr(both_ways).union(compared)
-
-
-def _measured(pairs: DataFrame, balls: DataFrame) -> DataFrame:
-    """Every angle between vectors of ``a`` and ``b`` is within ``blur`` of ``apart``."""
-    return _with_both_cells(pairs, balls, "centre", "radius", "weight").select(
-        "a",
-        "b",
-        F.col("x.weight").alias("a_weight"),
-        F.col("y.weight").alias("b_weight"),
-        _angle_between("x.centre", "y.centre").alias("apart"),
-        (F.col("x.radius") + F.col("y.radius") + _ANGLE_MARGIN).alias("blur"),
-    )
-
-
-def _angle_between(unit: str, other: str) -> Column:
-    products = f"zip_with({unit}, {other}, (p, q) -> double(p) * q)"
-    return F.expr(f"acos(greatest(-1, least(1, aggregate({products}, 0D, (s, p) -> s + p))))")
-
-
-def _with_both_cells(pairs: DataFrame, cells: DataFrame, *columns: str) -> DataFrame:
-    """Attach cell ``a`` as ``x`` and ``b`` as ``y``. Spark splits these plain joins if skewed."""
-    for end, name in (("a", "x"), ("b", "y")):
-        details = cells.select(F.col("cell").alias(end), F.struct(*columns).alias(name))
-        pairs = pairs.join(details, end)
-    return pairs
-
-
-def _compare(batches: Batches, min_cosine: float) -> Iterator[Columns]:
-    for batch in batches:
-        found = []
-        for a, b, x, y in zip(*(batch[name] for name in "abxy"), strict=True):
-            linked = _units(x["vectors"].values) @ _units(y["vectors"].values).T >= min_cosine
-            for cell, other, hits, partners in ((a, b, linked, y), (b, a, linked.T, x)):
-                counts = (hits @ partners["weights"].values.to_numpy()).tolist()
-                if links := [(place, count) for place, count in enumerate(counts) if count]:
-                    found.append((cell.as_py(), other.as_py(), links))
-        if found:
-            yield columns_of(found)
-
-
-def _outside_links(links: DataFrame) -> DataFrame:
-    by_place = links.select("cell", F.explode("links")).groupBy("cell", "key").sum("value")
-    entries = F.collect_list(F.struct("key", "sum(value)"))
-    return by_place.groupBy("cell").agg(F.map_from_entries(entries).alias("outside"))
-
-
-def _component_ids(cells: DataFrame, links: DataFrame) -> DataFrame:
-    """Every member is linked to its cell's leader, so components are made of whole cells."""
-    followers = roots(links.select("cell", "other")).toDF("cell", "root")
-    grouped = cells.select("cell", "first_id").join(followers, "cell", "left")
-    grouped = grouped.withColumn("root", F.coalesce("root", "cell"))
-    names = grouped.groupBy("root").agg(F.min("first_id").alias("name"), F.count("*").alias("size"))
-    names = stored(names.where("size > 1"), "vector-components")
-    named = HotKeys.from_counts(names, "root", "size").join(grouped, names, "left")
-    return named.select("cell", F.coalesce("name", "first_id").alias("component_id"))
-
-
-def _blocks(batches: Batches, size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """At most ``size`` rows whose vectors have one length, and those vectors at unit length."""
-    for batch in batches:
-        lengths = pc.list_value_length(batch["vector"]).to_numpy()
-        for length in np.unique(lengths):
-            alike = batch.filter(lengths == length)
-            for start in range(0, alike.num_rows, size):
-                part = alike.slice(start, size)
-                yield part, _units(part["vector"])
-
-
-def _units(vectors: pa.Array) -> np.ndarray:
-    return unit_rows(vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1))
-
-
-def _distinct_per_cell(keys: np.ndarray, cell: np.ndarray) -> pa.Array:
-    cell, keys = np.repeat(cell, keys.shape[1]), keys.ravel()
-    keys = keys[np.lexsort((keys, cell))]
-    new = np.append(True, (keys[1:] != keys[:-1]) | (cell[1:] != cell[:-1]))
-    return to_lists(keys[new], offsets_of(np.bincount(cell[new])))
+def _hashed(points: DataFrame, buckets: int, search: Search, extra_hashes: int = 0) -> DataFrame:
+    """Store the points with their sketch and their ``keys``: per table the home, then probes."""
+    wanted = buckets, search.min_cosine, search.recall, search.probes, search.seed, extra_hashes
+
+    def with_keys(batches: Batches) -> Iterator[Columns]:
+        for part, units in by_length(slices(batches, "vector")):
+            family = choose_family(units.shape[1], *wanted)
+            keys = family.buckets(units).reshape(len(units), -1)
+            yield [*part.columns, rows_as_lists(keys), *family.sketches(units).T]
+
+    added = ["keys array<long>", *(f"{word} long" for word in _SKETCH)]
+    columns = ", ".join([*map(" ".join, points.dtypes), *added])
+    return stored(map_batches(points, with_keys, columns), "points")
+
+
+class _Level:
+    """Points in the buckets of one hash family. A ball sits in the buckets of all its members."""
+
+    def __init__(self, points: DataFrame, balls: Balls | None, search: Search, depth: int = 0):
+        self.points, self.balls, self.search, self.depth = points, balls, search, depth
+        self._seats = self._seats_of(points.withColumn("postponed", F.lit(False)))
+        self._crowded = large_rooms(self._seats, search.crowd_size)
+        self.work = self._crowded.selectExpr("sum(double(hosts) * guests)").first()[0] or 0
+        self._hot = HotKeys.from_counts(self._crowded, "room", "size")
+
+    def finer(self, buckets: int) -> "_Level | None":
+        """The nodes of the crowded buckets under one more hash, if that saves enough work."""
+        if not self.work:
+            return None
+        crowd = self._hot.join(self._seats, self._crowded, "semi").select("node").distinct()
+        points = balanced_join(self.points, stored(crowd, "crowd"), "node", "semi")
+        # A seat outside the crowded buckets costs at most a comparison with each of its room.
+        seats = points.select(F.sum(F.size("keys"))).first()[0]
+        allowed = _WORTHWHILE * self.work - seats * self.search.crowd_size / self.search.probes
+        if allowed <= 0:
+            return None
+        points, depth = points.select("node", "vector", "weight"), self.depth + 1
+        finer = _Level(_hashed(points, buckets, self.search, depth), self.balls, self.search, depth)
+        return finer if finer.work <= allowed else None
+
+    def links(self, finer: "_Level | None") -> DataFrame:
+        """The result of ``verify`` for all pairs but those that are both in the finer level."""
+        seats = self._seats
+        if finer:
+            later = finer.points.select("node", F.lit(True).alias("postponed")).distinct()
+            marked = balanced_join(self.points, stored(later, "postponed"), "node", "left")
+            seats = self._seats_of(marked.fillna({"postponed": False}))
+        chosen = self._screened(self._hot.join(seats, self._crowded, "anti"))
+        if self.work and not finer:
+            chosen = chosen.unionByName(self._hot.join(seats, self._crowded, "semi"))
+        return verify(chosen, self._nodes(), self.search.min_cosine, self.search.tile_size)
+
+    def _seats_of(self, points: DataFrame) -> DataFrame:
+        probes, seat = self.search.probes, ["room", "node", "table", "postponed"]
+        seats = points.select("*", F.posexplode("keys").alias("slot", "room")).withColumns(
+            {"table": F.expr(f"int(slot DIV {probes})"), "host": F.col("slot") % probes == 0}
+        )
+        taken = seats.where("node >= 0").select(*seat, "host", *_SKETCH)
+        if self.balls:
+            shared = seats.where("node < 0").groupBy(*seat).agg(F.bool_or("host").alias("host"))
+            taken = taken.unionByName(shared, allowMissingColumns=True)
+        return taken.withColumn("guest", F.lit(True))
+
+    def _screened(self, seats: DataFrame) -> DataFrame:
+        """The seats that share their room with a ball, or with a point of a similar sketch."""
+        reach = math.acos(self.search.min_cosine) / math.pi * SKETCH_BITS + _SKETCH_MARGIN
+        differing = " + ".join(f"bit_count(x.{word} ^ y.{word})" for word in _SKETCH)
+        may_link = f"""
+            x.room = y.room AND x.node != y.node AND (x.host OR y.host)
+            AND NOT (x.postponed AND y.postponed) AND ({differing} <= {int(reach)}) IS NOT FALSE
+        """
+        return seats.alias("x").join(seats.alias("y"), F.expr(may_link), "semi")
+
+    def _nodes(self) -> DataFrame:
+        # Half a key is enough to tell whether two vectors have met before.
+        keys = f"""transform(sequence(1, size(keys), {self.search.probes}), home ->
+            transform(slice(keys, home, {self.search.probes}), key -> int(shiftright(key, 32))))"""
+        nodes = self.points.where("node >= 0")
+        nodes = nodes.selectExpr("node", "vector", "weight", "0D AS radius", f"{keys} AS keys")
+        if self.balls:
+            nodes = nodes.unionByName(self.balls.nodes, allowMissingColumns=True)
+        return nodes
+
+
+def _search_levels(level: _Level | None, buckets: int) -> Iterator[DataFrame]:
+    while level:
+        finer = level.finer(buckets)
+        yield level.links(finer)
+        level = finer
+
+
+def _open_balls(links: DataFrame, points: DataFrame, balls: Balls, search: Search) -> DataFrame:
+    """Hand each ball's links on to its members, and settle those that its radius left in doubt."""
+    has_ball = F.least("node", "other") < 0
+    rough = stored(links.where(has_ball).distinct(), "ball-links")
+    certain = links.where(~has_ball).union(rough.where("links IS NOT NULL"))
+    gains = certain.where("node < 0").drop("other").union(balls.nodes.select("node", "weight"))
+    totals = stored(gains.groupBy("node").agg(F.sum("links").alias("total")), "ball-totals")
+    members = points.where("node < 0").select("point", "node", "weight")
+    members = balanced_join(members, totals, "node")
+    certain = certain.union(members.selectExpr("point", "node", "total - weight"))
+
+    visits = rough.where("links IS NULL AND node > other").selectExpr("node", "other AS room")
+    if visits.isEmpty():
+        return certain
+    visited = visits.select("room").distinct()
+    hosts = balanced_join(balls.members.toDF("point", "room"), visited, "room")
+    guests = fan_out_join(points.select("point", "node"), visits, "node")
+    common = "room", "point AS node", "-1 AS table", "false AS postponed"
+    seats = hosts.selectExpr(*common, "true AS host", "false AS guest")
+    seats = seats.union(guests.selectExpr(*common, "false", "true"))
+    no_keys = "CAST(NULL AS array<array<int>>) AS keys"
+    nodes = points.selectExpr("point AS node", "vector", "weight", "0D AS radius", no_keys)
+    return certain.union(verify(seats, nodes, search.min_cosine, search.tile_size))

@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice, pairwise
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -126,17 +126,19 @@ def slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Batches:
             start += count
 
 
-def groups(batches: Batches, column: str) -> Batches:
-    """One batch per run of rows that agree in a column of whole numbers."""
-
-    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            keys = batch[column].to_numpy()
-            for start, end in pairwise([0, *np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]):
-                yield keys[start], batch.slice(start, end - start)
-
-    for _, parts in groupby(runs(), key=lambda run: run[0]):
-        yield pa.concat_batches([part for _, part in parts])
+def groups(batches: Batches, column: str, min_rows: int = 1) -> Batches:
+    """Cut rows anew where a column of whole numbers changes, once there are ``min_rows``."""
+    pending, size, last = [], 0, None
+    for batch in batches:
+        keys, done = batch[column].to_numpy(), 0
+        changes = np.flatnonzero(np.append(keys[0] != last, keys[1:] != keys[:-1]))
+        while (place := np.searchsorted(changes, done + min_rows - size)) < len(changes):
+            yield pa.concat_batches([*pending, batch.slice(done, changes[place] - done)])
+            pending, size, done = [], 0, changes[place]
+        pending.append(batch.slice(done))
+        size, last = size + len(keys) - done, keys[-1]
+    if pending:
+        yield pa.concat_batches(pending)
 
 
 def columns_of(rows: Sequence[tuple]) -> Columns:

@@ -4,8 +4,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallymill.llm import embedding_dedup, queries
+from tallymill.llm import embedding_dedup, queries, vector_tiles
 from tallymill.llm.cross_polytope import choose_family, hadamard, unit_rows
 from tallymill.llm.embedding_dedup import Search, near_duplicate_vectors
 from tests.comparison import assert_rows, rows_of
@@ -28,6 +29,20 @@ def brute_force(vectors):
     return [(number, links, component, number == component) for number, links, component in named]
 
 
+@pytest.fixture
+def tiles(monkeypatch):
+    """The numbers of hosts and of guests in every tile that is verified."""
+    map_batches, sizes = vector_tiles.map_batches, []
+
+    def counting(seats, *rest):
+        counts = (F.count_if(role) for role in ("as_host", "as_guest"))
+        sizes.extend(row[1:] for row in seats.groupBy("tile").agg(*counts).collect())
+        return map_batches(seats, *rest)
+
+    monkeypatch.setattr(vector_tiles, "map_batches", counting)
+    return sizes
+
+
 def test_the_fast_transform_is_the_hadamard_matrix():
     signs = [[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)]
     assert hadamard(np.eye(16)) == pytest.approx(np.array(signs) / 4)
@@ -58,7 +73,7 @@ def test_tight_and_loose_groups_copies_and_a_chain_equal_brute_force(table):
     close_calls = [turned(seeds[10:60], 0.9501, rng), 7 * turned(seeds[60:110], 0.9499, rng)]
     vectors = rng.permutation(np.vstack([seeds, *chain, *groups, *close_calls]))
     rows = table(list(enumerate(vectors.tolist())), VECTORS)
-    search = Search(recall=0.999_999, cell_size=40)
+    search = Search(recall=0.999_999, tile_size=160)
     assert_rows(near_duplicate_vectors(rows, search), brute_force(vectors))
 
 
@@ -72,31 +87,48 @@ def test_recall_with_the_default_search(spark, data_dir):
     assert len(found.intersection(brute_force(vectors))) >= 0.99 * len(vectors)
 
 
-def test_a_huge_group_of_near_copies_is_counted_without_listing_its_pairs(table):
+def test_a_huge_group_of_near_copies_is_counted_without_listing_its_pairs(table, tiles):
     rng = np.random.default_rng(3)
     copies = turned(unit_rows(np.ones((20_000, 32))), 0.999, rng)
     rows = table(list(enumerate(copies.tolist())), VECTORS)
     result = near_duplicate_vectors(rows).groupBy("n_links", "component_id").count()
     assert rows_of(result) == [(19_999, 0, 20_000)]
-    assert embedding_dedup._cells(rows.toDF("vec_id", "vector"), 20_000, Search()).count() < 40
+    assert sum(hosts * guests for hosts, guests in tiles) < 20_000**2 / 400
 
 
-def test_pairs_of_cells_grow_linearly_with_a_tight_group(table, monkeypatch):
-    compare, paired = embedding_dedup._cell_links, []
-
-    def counting(pairs, *rest):
-        paired.append(pairs.count())
-        return compare(pairs, *rest)
-
-    monkeypatch.setattr(embedding_dedup, "_cell_links", counting)
+def test_comparisons_grow_linearly_with_a_tight_group(table, tiles):
     rng = np.random.default_rng(4)
     seed = unit_rows(rng.normal(size=(1, 32)))
     vectors = np.vstack([turned(seed[[0] * 2_000], 0.999, rng), turned(seed, 0.951, rng)])
     rows = table(list(enumerate(vectors.tolist())), VECTORS)
-    assert_rows(near_duplicate_vectors(rows, Search(cell_size=8)), brute_force(vectors))
-    cells = len(vectors) // 8
-    # Only the vector on the rim, and a few cells that join no clique, meet every other cell.
-    assert sum(paired) < 10 * cells
+    assert_rows(near_duplicate_vectors(rows, Search(tile_size=128)), brute_force(vectors))
+    # Only the vector on the rim meets every other one.
+    assert sum(hosts * guests for hosts, guests in tiles) < 2 * len(vectors)
+
+
+def test_a_loose_cluster_is_verified_in_bounded_tiles_and_each_link_counts_once(table, tiles):
+    rng = np.random.default_rng(7)
+    vectors = turned(unit_rows(np.ones((2_000, 64))), 0.96, rng)
+    rows = table(list(enumerate(vectors.tolist())), VECTORS)
+    found = sorted(rows_of(near_duplicate_vectors(rows, Search(tile_size=512))))
+    links, exact = (np.array([row[1] for row in rows]) for rows in (found, brute_force(vectors)))
+    assert (links <= exact).all() and links.sum() >= 0.99 * exact.sum() > 5_000
+    assert np.max(tiles) < 1.2 * 512 and np.sum(tiles) < 100 * len(vectors)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_crowded_buckets_of_a_broad_topic_are_hashed_further(table, monkeypatch):
+    level, levels, links = embedding_dedup._Level, [], embedding_dedup._Level.links
+    monkeypatch.setattr(level, "links", lambda one, finer: levels.append(one) or links(one, finer))
+    rng = np.random.default_rng(8)
+    topic = turned(unit_rows(np.ones((1_200, 64))), 0.8, rng)
+    seeds = np.vstack([topic, unit_rows(rng.normal(size=(200, 64)))])
+    copies = turned(seeds[-500:], 0.96, rng), turned(topic[[0] * 40], 0.999, rng)
+    vectors = np.vstack([seeds, *copies])
+    rows = table(list(enumerate(vectors.tolist())), VECTORS)
+    search = Search(recall=0.999_999, tile_size=256)
+    assert_rows(near_duplicate_vectors(rows, search), brute_force(vectors))
+    assert len(levels) > 1 and levels[-1].work < levels[0].work / 3
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -107,7 +139,7 @@ def test_tight_groups_that_are_partly_linked_equal_brute_force(table, losses):
     vectors = turned(np.repeat(seeds, 100, axis=0), 0.9995, rng)
     vectors = rng.permutation(np.vstack([vectors, vectors[::3]]))
     rows = table(list(enumerate(vectors.tolist())), VECTORS)
-    search = Search(recall=0.999_999, cell_size=10)
+    search = Search(recall=0.999_999, tile_size=64)
     assert_rows(near_duplicate_vectors(rows, search), brute_force(vectors))
     assert losses
 
