@@ -25,12 +25,14 @@ class Forest:
     """Complete binary trees, one per row of each array; node ``i`` has children 2i + 1 and 2i + 2.
 
     A node that does not split has an infinite threshold, which sends all rows to the left.
+    ``fitted_range`` holds the lowest and the highest probability among the training rows.
     """
 
     bias: float
     features: np.ndarray
     thresholds: np.ndarray
     leaves: np.ndarray
+    fitted_range: tuple[float, float]
 
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row. All rows descend all trees together."""
@@ -56,7 +58,8 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosti
         split, cut, values, leaf = _grow(binned[tried], residuals, curvatures, boosting)
         margins += values[leaf]
         trees.append((tried[split], edges[tried[split], cut], values))
-    return Forest(bias, *map(np.array, zip(*trees, strict=True)))
+    fitted = _logistic(margins).tolist() or [0.5]
+    return Forest(bias, *map(np.array, zip(*trees, strict=True)), (min(fitted), max(fitted)))
 
 
 def _grow(

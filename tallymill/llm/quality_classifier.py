@@ -1,5 +1,7 @@
 """A quality score from gradient-boosted trees over the statistics of whole texts."""
 
+import warnings
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,8 +96,9 @@ def classify(
 ) -> DataFrame:
     """Add ``score``, the chance of label 1, and ``predicted``, 1 from ``threshold`` on and else 0.
 
-    The score depends on nothing but the whole text, and a null text scores as an empty one. Old
-    columns with these names are replaced.
+    The score depends on nothing but the whole text, and a null text scores as an empty one. So
+    repeated rows stay and score alike, and no rows give none. Old columns with the new names are
+    replaced. A task needs about 25 times its longest text in memory.
     """
 
     def scores(texts: Texts) -> Columns:
@@ -103,3 +106,20 @@ def classify(
         return [score, (score >= threshold).astype(np.int32)]
 
     return with_text_measures(docs, text, scores, "score double, predicted int")
+
+
+def keep_accepted(
+    docs: DataFrame, forest: Forest, threshold: float = THRESHOLD, text: str = "text"
+) -> DataFrame:
+    """The rows that ``classify`` predicts as 1, with exactly their old columns.
+
+    A forest that put all its own training texts on one side of the threshold, as with no labels,
+    too few or only one kind, has learnt nothing by which to reject. Then all rows are kept, with a
+    warning.
+    """
+    lowest, highest = forest.fitted_range
+    if not lowest < threshold <= highest:
+        warnings.warn("the labels do not tell good texts from bad, so all are kept", stacklevel=2)
+        return docs
+    rows = docs.select(F.struct("*").alias("row"), text_column(text))
+    return classify(rows, forest, threshold).where("predicted = 1").select("row.*")

@@ -4,6 +4,9 @@ Prose uses character classes and its language's most common words in steady prop
 document's two histograms are compared with a reference per language by Jensen-Shannon distance.
 Short texts stray by chance, so they are guarded: below a minimum length a histogram is not
 judged, and above it the limit tightens as the text grows.
+
+Only its own language's reference can reject a text. Since labels can be wrong, another may clear
+it, but only one that rests on enough texts to have earned that trust.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -12,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.binding import column_named
@@ -25,20 +28,18 @@ from tallymill.llm.tasks import (
     map_batches,
     slices,
     text_column,
-    with_text_measures,
+    with_computed,
 )
 from tallymill.llm.texts import Parts, Texts
-from tallymill.operators.ranking import top_per_group
+from tallymill.operators.ranking import top, top_per_group
 
 COMMON_WORDS = 20
-COMMON_WORD_BYTES = 16
-MAX_LANGUAGES = 1_000
 # Shares are rounded to this many steps, which bounds the state of an exact median.
 SHARE_STEPS = 10_000
 
 _VERDICT = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
-    base_failed boolean, kept boolean,
+    base_failed boolean, kept boolean, abstained boolean,
     nearest_lang string, character_distance double, word_distance double
 """
 
@@ -63,12 +64,19 @@ class Limit:
 
 @dataclass(frozen=True)
 class Rules:
-    """The two base rules, and the limits for the two histograms."""
+    """The two base rules, the limits for the two histograms, and which references are trusted.
+
+    A reference may clear texts of another language if it has a label, rests on ``trusted_docs``
+    texts, and on at least ``trusted_share`` as many as their own. The reference of the unlabelled
+    texts needs ``trusted_docs`` to judge even those.
+    """
 
     min_words: int = 20
     max_repeated_percent: int = 30
     characters: Limit = Limit(distance=0.17, slack=26.0, min_items=100)
     words: Limit = Limit(distance=0.20, slack=10.0, min_items=50)
+    trusted_docs: int = 20
+    trusted_share: float = 0.05
 
 
 @dataclass(frozen=True)
@@ -76,6 +84,7 @@ class Reference:
     """A language's typical shares of character classes, and of its common words and all others."""
 
     lang: str | None
+    docs: int
     words: Sequence[bytes]
     class_shares: np.ndarray
     word_shares: np.ndarray
@@ -87,17 +96,22 @@ def fit_references(
     lang: str | None = "lang",
     min_docs: int = 5,
     min_words: int = 100,
+    max_languages: int = 1_000,
+    max_word_bytes: int = 256,
 ) -> list[Reference]:
     """A reference for each language with ``min_docs`` texts of ``min_words`` or more.
 
     All such texts count. Common words are those found in the most texts, ties going to the first
     in byte order. Shares are medians over texts, so junk or copies that make up less than half of
     a language cannot drag its reference along. A null language is a language of its own, and
-    without a ``lang`` column all texts have that one.
+    with ``lang=None`` all texts have that one.
+
+    References are collected, so two parameters bound them: only the ``max_languages`` largest
+    languages get one, and a common word has at most ``max_word_bytes``. ``judge`` abstains on every
+    language without a reference. Other columns are ignored, and no rows give no references.
     """
-    language = column_named(lang) if lang else F.lit(None)
-    texts = docs.select(language.cast("string").alias("lang"), text_column(text))
-    vocabulary = _common_words(texts, min_docs, min_words)
+    texts = docs.select(_language(lang), text_column(text))
+    vocabulary = _common_words(texts, min_docs, min_words, max_languages, max_word_bytes)
     if not vocabulary:
         return []
     classes = len(statistics.CHARACTER_CLASSES)
@@ -113,34 +127,45 @@ def fit_references(
                 yield [[name] * len(steps), *steps.T]
 
     per_text = map_batches(texts, shares, ", ".join(["lang string", *(f"{b} int" for b in bins)]))
-    medians = per_text.groupBy("lang").agg(F.array(*map(F.median, bins))).collect()
+    medians = per_text.groupBy("lang").agg(F.count("*"), F.array(*map(F.median, bins))).collect()
     return [
-        Reference(name, vocabulary[name], *map(_shares, np.split(np.array(steps), [classes])))
-        for name, steps in sorted(medians, key=lambda row: (row.lang is None, row.lang))
+        Reference(name, n, vocabulary[name], *map(_shares, np.split(np.array(steps), [classes])))
+        for name, n, steps in sorted(medians, key=lambda row: (row.lang is None, row.lang))
     ]
 
 
 def judge(
-    docs: DataFrame, references: Sequence[Reference], rules: Rules = Rules(), text: str = "text"
+    docs: DataFrame,
+    references: Sequence[Reference],
+    rules: Rules = Rules(),
+    text: str = "text",
+    lang: str | None = "lang",
 ) -> DataFrame:
     """Add each whole text's base counts, its distances from ``nearest_lang``, and ``kept``.
 
     A text is kept if it passes the base rules and both its histograms are within their limits for
-    some reference, so a wrong or null language label does no harm. Without references the base
-    rules decide alone and distances are null. Null and empty texts have no words and fail the base
-    rules. Rows are judged one by one, and old columns with the new names are replaced.
+    its own reference or a trusted one. If its language has no reference, the method has
+    ``abstained`` and the base rules decide alone. With ``lang=None``, each text is taken to be of
+    the largest language. Null and empty texts have no words and fail the base rules.
+
+    Rows are judged one by one, so repeated ones stay and no rows give none. Old columns with the
+    new names are replaced. A task needs about 25 times its longest text in memory.
     """
+    usable = [one for one in references if one.lang is not None or one.docs >= rules.trusted_docs]
+    assumed = F.lit(max(usable, key=lambda one: one.docs).lang if usable else None).cast("string")
 
-    def verdicts(texts: Texts) -> Columns:
+    def verdicts(rows: pa.Array) -> Columns:
+        texts, langs = Texts.of(pc.list_element(rows, 0)), pc.list_element(rows, 1)
         n_words, repeated = texts.words.counts, statistics.repeated_words(texts.words)
         too_repetitive = 100 * repeated > rules.max_repeated_percent * n_words
         base_failed = (n_words < rules.min_words) | too_repetitive
-        near, *nearest = _nearest(texts, references, rules)
+        near, abstained, *nearest = _nearest(texts, langs, usable, rules)
         counts = [statistics.word_characters, statistics.symbols, statistics.duplicate_lines]
         base = [n_words, *(count(texts) for count in counts), repeated, base_failed]
-        return [*base, near & ~base_failed, *nearest]
+        return [*base, (near | abstained) & ~base_failed, abstained, *nearest]
 
-    return with_text_measures(docs, text, verdicts, _VERDICT)
+    source = F.array(text_column(text), _language(lang) if lang else assumed)
+    return with_computed(docs, source, verdicts, _VERDICT)
 
 
 def jensen_shannon_distance(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -153,31 +178,45 @@ def jensen_shannon_distance(first: np.ndarray, second: np.ndarray) -> np.ndarray
     return np.sqrt(divergence.clip(0, 1))
 
 
-def _nearest(texts: Texts, references: Sequence[Reference], rules: Rules) -> Columns:
-    """Whether some reference is near enough, then the best one's language and two distances."""
+def _language(lang: str | None) -> Column:
+    return (column_named(lang) if lang else F.lit(None)).cast("string").alias("lang")
+
+
+def _nearest(texts: Texts, langs: pa.Array, references: list[Reference], rules: Rules) -> Columns:
+    """Whether a reference clears each text, and whether it lacks its own; then the best one."""
     if not references:
-        return [np.ones(len(texts), bool), *[pa.nulls(len(texts))] * 3]
+        return [np.zeros(len(texts), bool), np.ones(len(texts), bool), *[pa.nulls(len(texts))] * 3]
+    names = pa.array([reference.lang for reference in references], langs.type)
+    sizes = np.array([[reference.docs] for reference in references])
+    is_own = pc.index_in(langs, names).fill_null(-1).to_numpy() == np.arange(len(names))[:, None]
+    needed = np.maximum(rules.trusted_docs, rules.trusted_share * (sizes * is_own).sum(0))
+    labelled = np.array([[reference.lang is not None] for reference in references])
+    may_judge = is_own | (labelled & (sizes >= needed))
+
     words, classes = _letter_words(texts), statistics.class_counts(texts)
-    by_class, by_word = np.empty((2, len(references), len(texts)))
-    for place, reference in enumerate(references):
-        word_shares = _shares(_word_counts(words, reference.words))
-        by_class[place] = jensen_shannon_distance(_shares(classes), reference.class_shares)
-        by_word[place] = jensen_shannon_distance(word_shares, reference.word_shares)
+    by_class, by_word = np.ones((2, len(references), len(texts)))
+    for place in np.flatnonzero(may_judge.any(1)):
+        word_shares = _shares(_word_counts(words, references[place].words))
+        by_class[place] = jensen_shannon_distance(_shares(classes), references[place].class_shares)
+        by_word[place] = jensen_shannon_distance(word_shares, references[place].word_shares)
     used = np.maximum(
         rules.characters.used(by_class, classes.sum(1)), rules.words.used(by_word, words.counts)
     )
-    best = np.lexsort((by_class + by_word, used > 1), axis=0)[0]
-    chosen, empty = (best, np.arange(len(texts))), classes.sum(1) == 0
-    langs = pa.array([reference.lang for reference in references], pa.string())
+    best = np.lexsort((by_class + by_word, used > 1, ~may_judge), axis=0)[0]
+    chosen = best, np.arange(len(texts))
+    unknown = (classes.sum(1) == 0) | ~may_judge[chosen]
     return [
-        used[chosen] <= 1,
-        langs.take(pa.array(best, mask=empty)),
-        pa.array(by_class[chosen], mask=empty),
-        pa.array(by_word[chosen], mask=words.counts == 0),
+        may_judge[chosen] & (used[chosen] <= 1),
+        ~is_own.any(0),
+        names.take(pa.array(best, mask=unknown)),
+        pa.array(by_class[chosen], mask=unknown),
+        pa.array(by_word[chosen], mask=unknown | (words.counts == 0)),
     ]
 
 
-def _common_words(texts: DataFrame, min_docs: int, min_words: int) -> Mapping[str | None, list]:
+def _common_words(
+    texts: DataFrame, min_docs: int, min_words: int, max_languages: int, max_word_bytes: int
+) -> Mapping[str | None, list]:
     def frequencies(batches: Batches) -> Iterator[Columns]:
         for name, part in _by_language(batches):
             words = _letter_words(part)
@@ -185,7 +224,7 @@ def _common_words(texts: DataFrame, min_docs: int, min_words: int) -> Mapping[st
             once = statistics.first_appearances(statistics.codes_within_texts(words))
             counted = codes[once & (words.counts >= min_words)[words.owners]]
             docs = np.bincount(counted, minlength=len(distinct))
-            found = (docs > 0) & (pc.binary_length(distinct).to_numpy() <= COMMON_WORD_BYTES)
+            found = (docs > 0) & (pc.binary_length(distinct).to_numpy() <= max_word_bytes)
             names = pa.repeat(pa.scalar(name, pa.string()), int(found.sum()))
             yield [names, distinct.filter(found), docs[found]]
 
@@ -195,11 +234,9 @@ def _common_words(texts: DataFrame, min_docs: int, min_words: int) -> Mapping[st
     summed = partial.groupBy("lang", "word").agg(F.sum("n").alias("n"))
     totals = summed.where(F.col("n") >= min_docs)
     leading = top_per_group(totals, ["lang"], [F.desc("n"), "word"], COMMON_WORDS)
-    lists = leading.groupBy("lang").agg(F.array_sort(F.collect_list("word")))
-    vocabulary = dict(lists.orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(vocabulary) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages; is this the right column?")
-    return {name: list(map(bytes, words)) for name, words in vocabulary.items()}
+    lists = leading.groupBy("lang").agg(F.array_sort(F.collect_list("word")), F.max("n").alias("n"))
+    largest = top(lists, [F.desc("n"), "lang"], max_languages).collect()
+    return {name: list(map(bytes, words)) for name, words, _ in largest}
 
 
 def _by_language(batches: Batches) -> Iterator[tuple[str | None, Texts]]:

@@ -1,5 +1,6 @@
 """Ready-made corpus queries: each applies one operator to whole tables in ``data_dir``."""
 
+import warnings
 from datetime import datetime, time
 from string import ascii_lowercase, ascii_uppercase
 
@@ -35,6 +36,8 @@ PSEUDONYM_KEY_SETTING = "spark.tallymill.pseudonyms.secret"
 # A publicly known key for sample data. It protects nothing.
 SAMPLE_PSEUDONYM_KEY = "a public key for sample data"
 
+_NO_KEY = f"set {PSEUDONYM_KEY_SETTING}: without it, anyone can undo the pseudonyms"
+
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with its personal data replaced by pseudonyms, and where that happened."""
@@ -43,9 +46,8 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def divergence_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's base counts, its distances from the corpus's own references, and the verdict."""
-    docs = read_spread(spark, data_dir, "documents")
-    references = quality_rules.fit_references(docs)
-    return quality_rules.judge(docs.select("doc_id", "text"), references).drop("text")
+    docs = read_spread(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return quality_rules.judge(docs, quality_rules.fit_references(docs)).drop("text", "lang")
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,8 +192,16 @@ def quality_forest(spark: SparkSession, data_dir: str) -> Forest:
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The session's key for pseudonyms. Set ``PSEUDONYM_KEY_SETTING`` for all real data."""
-    return spark.conf.get(PSEUDONYM_KEY_SETTING, SAMPLE_PSEUDONYM_KEY).encode()
+    """The session's key for pseudonyms, or else the sample key with a warning."""
+    if not (key := spark.conf.get(PSEUDONYM_KEY_SETTING, None)):
+        warnings.warn(_NO_KEY, stacklevel=2)
+    return (key or SAMPLE_PSEUDONYM_KEY).encode()
+
+
+def require_pseudonym_key(spark: SparkSession) -> None:
+    """End a command that would otherwise publish pseudonyms under the sample key."""
+    if not spark.conf.get(PSEUDONYM_KEY_SETTING, None):
+        raise SystemExit(_NO_KEY)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,21 @@
 
 import math
 import random
+import re
+import string
 import zlib
 from collections import Counter
+from itertools import pairwise
+from statistics import median
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallymill.llm import quality_classifier, quality_rules, queries
-from tallymill.llm.boosted_trees import fit_forest
+from tallymill.llm import quality_classifier, queries
+from tallymill.llm.boosted_trees import Boosting, fit_forest
 from tallymill.llm.quality_rules import fit_references, jensen_shannon_distance, judge
+from tallymill.llm.texts import Texts
 from tallymill.sources.tables import read_table
 from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import COMMON, DOCS, junk, odd_docs, prose, words_of
@@ -36,6 +42,75 @@ def base_counts(text):
     )
 
 
+def class_counts(text):
+    marks, counts = ".,;:?'\"()-", [0] * 12
+    ascii_classes = [string.ascii_lowercase, string.ascii_uppercase, string.digits]
+    ascii_classes += [string.whitespace, marks, string.punctuation]
+    ends = {0x80: 6, 0xC0: 7, 0x380: 8, 0x2000: 9, 0x3000: 7, 0xE000: 10, 0x110000: 11}
+    for character, uses in Counter(text or "").items():
+        places = [place for place, members in enumerate(ascii_classes) if character in members]
+        counts[[*places, *(ends[end] for end in ends if ord(character) < end)][0]] += uses
+    return counts
+
+
+def shares(counts):
+    return [count / max(sum(counts), 1) for count in counts]
+
+
+def plain_verdicts(docs):
+    """``kept``, ``abstained``, the nearest language and its two distances, one text at a time."""
+
+    def letter_words(text):
+        return re.findall(r"[a-z\x80-\U0010ffff]+", " ".join(words_of(text, lower=True)))
+
+    def histograms(text, common):
+        uses = Counter(letter_words(text))
+        return class_counts(text), [*(uses.pop(word, 0) for word in common), uses.total()]
+
+    def distance(first, second):
+        pairs = [*zip(first, second, strict=True), *zip(second, first, strict=True)]
+        return math.sqrt(sum(p * math.log2(2 * p / (p + q)) for p, q in pairs if p) / 2)
+
+    references = {}
+    for lang in {row[2] for row in docs}:
+        own = [text for _, text, label in docs if label == lang and len(letter_words(text)) >= 100]
+        if len(own) >= (5 if lang else 20):
+            found = Counter(word for text in own for word in set(letter_words(text)))
+            common = sorted((w for w in found if found[w] >= 5), key=lambda w: (-found[w], w))[:20]
+            typical = [
+                shares([median(round(1e4 * s) for s in one) for one in zip(*map(shares, kind))])
+                for kind in zip(*(histograms(text, common) for text in own), strict=True)
+            ]
+            references[lang] = len(own), common, typical
+    for number, text, lang in docs:
+        needed, options = max(20, references.get(lang, [0])[0] / 20), []
+        for name, (size, common, typical) in references.items():
+            if name == lang or (name and size >= needed):
+                counts = histograms(text, common)
+                apart = list(map(distance, map(shares, counts), typical))
+                limits = zip(apart, map(sum, counts), (0.17, 0.2), (26, 10), (100, 50), strict=True)
+                far = any(n >= least and d * d > a * a + b / n for d, n, a, b, least in limits)
+                options.append((far, sum(apart), name, *apart))
+        far, _, *nearest = min(options)
+        abstained = lang not in references
+        yield number, (abstained or not far) and not base_counts(text)[-1], abstained, *nearest
+
+
+def plain_features(text):
+    words, lines = words_of(text), (text or "").count("\n")
+    n, characters, _, duplicate_lines, repeated, _ = base_counts(text)
+    short = sum(len(word.encode()) == 1 for word in words)
+    stuttered = sum(first == second for first, second in pairwise(words))
+    per_word = characters, lines, len(set(words)), short, stuttered, repeated
+    equal_pairs = sum(uses * (uses - 1) for uses in Counter(words).values())
+    ratios = duplicate_lines / (lines + 1), equal_pairs / max(n * (n - 1), 1)
+    return [n, *(count / max(n, 1) for count in per_word), *ratios, *shares(class_counts(text))]
+
+
+def russian(seed):
+    return prose(seed).lower().translate({ord("a") + n: ord("а") + n for n in range(26)})
+
+
 @pytest.fixture(scope="module")
 def references(table):
     return fit_references(table(CLEAN, LANG_DOCS))
@@ -44,7 +119,7 @@ def references(table):
 @pytest.fixture
 def verdicts(table, references):
     def of(texts, column="kept"):
-        judged = judge(table(list(enumerate(texts)), DOCS), references)
+        judged = judge(table(list(enumerate(texts)), DOCS), references, lang=None)
         return [row[column] for row in judged.collect()]
 
     return of
@@ -106,10 +181,81 @@ def test_without_references_the_base_rules_decide(table):
     assert rows_of(judged.select("kept", "word_distance")) == [(True, None)]
 
 
-def test_a_column_that_holds_no_languages_is_refused(table, monkeypatch):
-    monkeypatch.setattr(quality_rules, "MAX_LANGUAGES", 1)
-    with pytest.raises(ValueError, match="languages"):
-        fit_references(table(CLEAN, LANG_DOCS))
+def test_languages_beyond_the_bound_get_no_reference_and_lose_no_text(table):
+    docs = table(CLEAN + [(n, russian(n), "ru") for n in range(50, 56)], LANG_DOCS)
+    judged = judge(docs, fit_references(docs, max_languages=2))
+    outcomes = [("en", True, False), ("de", True, False), ("ru", True, True)]
+    assert_rows(judged.select("lang", "kept", "abstained").distinct(), outcomes)
+
+
+def test_references_and_verdicts_equal_plain_python_and_small_languages_sway_no_other(table):
+    spoilt = [(100 + n, junk(4 * n), "en") for n in range(3)] + [(103, prose(7, 900, "de"), "en")]
+    small = [(200 + 10 * k + n, russian(n), f"ru-{k}") for k in (1, 4, 5) for n in range(k)]
+    stray = [(300 + n, junk(40 + 4 * n), [None, "xx"][n % 2]) for n in range(10)]
+    docs = table(CLEAN + spoilt + small + stray, LANG_DOCS).repartition(3)
+    columns = "doc_id", "kept", "abstained", "nearest_lang", "character_distance", "word_distance"
+    expected = list(plain_verdicts(CLEAN + spoilt + small + stray))
+    assert_rows(judge(docs, fit_references(docs)).select(*columns), expected)
+    assert [number for number, kept, *_ in expected if not kept] == [100, 101, 102]
+    assert expected[: len(CLEAN + spoilt)] == list(plain_verdicts(CLEAN + spoilt))
+
+
+def test_long_words_of_any_script_can_be_common(table):
+    word = "достопримечательности"
+    (reference,) = fit_references(table([(1, f"{word} " * 100, "ru")] * 5, LANG_DOCS))
+    assert reference.words == [word.encode()]
+
+
+def test_odd_texts_get_the_scores_of_their_plain_features_from_a_trained_forest(table):
+    training = [junk(n // 2) if n % 2 else prose(n) for n in range(80)]
+    forest = fit_forest(np.array(list(map(plain_features, training))), 1.0 - np.arange(80) % 2)
+    docs = [*odd_docs(), (99, junk(0, 250_000))]
+    features = np.array([plain_features(text) for _, text in docs])
+    texts = Texts.of(pa.array([text for _, text in docs]))
+    assert quality_classifier.features(texts) == pytest.approx(features)
+    scores = forest.probabilities(features).tolist()
+    expected = [(*row, score, int(score >= 0.7)) for row, score in zip(docs, scores, strict=True)]
+    assert_rows(quality_classifier.classify(table(docs, DOCS), forest), expected)
+    assert [row[-1] for row in expected if len(row[1] or "") > 10**6] == [1, 0]
+
+
+def test_every_split_is_the_best_that_trying_all_thresholds_finds():
+    rng = np.random.default_rng(5)
+    rows = rng.integers(9, size=(400, 4)).astype(float)
+    labels = (rows @ [1, -2, 0.5, 0] + rng.normal(size=400) * 4 > 0).astype(float)
+    forest = fit_forest(rows, labels, Boosting(trees=3, depth=3, feature_share=1))
+    margins = [forest.bias] * len(rows)
+
+    def totals(members):
+        chances = [1 / (1 + math.exp(-margins[n])) for n in members]
+        return sum(labels[members]) - sum(chances), 1 + sum(p * (1 - p) for p in chances)
+
+    def sides(members, feature, limit):
+        return [[n for n in members if (rows[n, feature] > limit) == right] for right in (0, 1)]
+
+    def gain(members, *split):
+        parts = [*sides(members, *split), members]
+        left, right, whole = (pull**2 / stiffness for pull, stiffness in map(totals, parts))
+        return left + right - whole if min(map(len, parts)) >= 2 else 0
+
+    for features, limits, leaves in zip(forest.features, forest.thresholds, forest.leaves):
+        nodes = [list(range(len(rows)))]
+        for members, split in zip(nodes, zip(features, limits, strict=True)):
+            best = max(gain(members, feature, limit) for feature in range(4) for limit in range(9))
+            assert gain(members, *split) == pytest.approx(best if best > 1 else 0)
+            nodes += sides(members, *split)
+        for members, value in zip(nodes[len(features) :], leaves, strict=True):
+            pull, stiffness = totals(members)
+            assert value == pytest.approx(0.15 * pull / stiffness)
+            margins = [margin + value * (n in members) for n, margin in enumerate(margins)]
+
+
+@pytest.mark.parametrize("labels", [[], [0] * 30, [1, 0]])
+def test_a_forest_that_learnt_nothing_rejects_nothing(table, labels):
+    features = np.array([plain_features(prose(n)) for n in range(30)])
+    forest = fit_forest(features[: len(labels)], np.array(labels, float))
+    with pytest.warns(UserWarning, match="all are kept"):
+        assert_rows(quality_classifier.keep_accepted(table(CLEAN, LANG_DOCS), forest), CLEAN)
 
 
 def test_a_forest_learns_an_interaction_despite_wrong_labels():
