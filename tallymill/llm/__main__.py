@@ -3,7 +3,7 @@
 import argparse
 from collections.abc import Sequence
 
-from tallymill.llm.queries import QUERIES
+from tallymill.llm.queries import QUERIES, pseudonymised_documents, require_pseudonym_key
 from tallymill.runtime.session import build_session
 from tallymill.sources.editions import Edition
 
@@ -17,6 +17,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="folder that receives the result")
     options = parser.parse_args(arguments)
     spark = build_session()
+    if by_name[options.query] is pseudonymised_documents:
+        require_pseudonym_key(spark)
     with Edition(spark, options.output) as edition:
         edition.write(options.query, by_name[options.query](spark, options.data_dir))
     print(f"Wrote {edition.path(options.query)}")

@@ -1,16 +1,20 @@
 """Kinds of personal data: how each is found, validated and permuted within its format.
 
-A pseudonym has the length, separators and check digits of a real value. It depends on the value
-and not on its layout, so a card number with and without spaces, or a date in two zero-padded
-notations, stay the same card and the same day.
+A pseudonym has the separators, field widths and check digits of a real value. Each value is brought
+into one canonical form, permuted once, and written back in its source's notation. So all spellings
+of a card number, a day or an address stay the same card, day or address.
 """
 
 import ipaddress
 import re
+import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import cache
 from string import ascii_lowercase, digits
 from typing import NamedTuple
+from unicodedata import ucd_3_2_0
 
 from tallymill.llm.feistel import FormatCipher
 
@@ -25,6 +29,8 @@ _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SYMBOLS_AT_ONCE = 128
 # A number must not continue a word or a dotted number on either side.
 _START, _END = r"(?<!\w)(?<!\d\.)", r"(?!\w)(?!\.\d)"
+# From Thai on, but for Georgian to extended Greek: scripts that need no space before an address.
+_UNSPACED = r"\u0e00-\u109f\u2000-\U0010ffff"
 _SECRET_NAMES = "password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key"
 
 
@@ -92,55 +98,103 @@ def _ipv4(match: re.Match, cipher: FormatCipher) -> str | None:
 
 
 def _ipv6(match: re.Match, cipher: FormatCipher) -> str | None:
+    """Zero groups and leading zeros stay, so that every way to shorten the address still fits."""
     try:
-        ipaddress.IPv6Address(match["value"])
+        exploded = ipaddress.IPv6Address(match["value"]).exploded
     except ValueError:
         return None
-    return _scramble("ipv6", match["value"], cipher, keep_hex=True)
+    groups = [group.lstrip("0") for group in exploded.split(":")]
+    symbols, filled = "".join(groups), [group for group in groups if group]
+    # With two groups it is more often code, such as a slice, unless it looks like "fe80::1".
+    has_prefix = len(groups[0]) == 4 and not symbols.isdigit() and not symbols.isalpha()
+    if len(filled) < (2 if has_prefix else 3):
+        return None
+    alphabets = [
+        _HEX_LETTERS if symbol.isalpha() else digits if place else digits[1:]
+        for group in filled
+        for place, symbol in enumerate(group)
+    ]
+    others = iter(cipher.replace(f"ipv6 {list(map(len, groups))}", symbols, alphabets))
 
+    def written(group: re.Match) -> str:
+        return "".join(_cased(next(others), like=old) for old in group[0])
 
-def _date(match: re.Match, cipher: FormatCipher) -> str | None:
-    """The next day in the keyed order whose fields are written just as wide.
+    return re.sub("[^0:][^:]*", written, match["value"])
 
-    A day-first date with slashes also keeps a day above 12, or it would read as month-first.
-    """
-    fields, month = sorted(("year", "month", "day"), key=match.start), match["month"]
-    least_day = 13 if fields[0] == "day" and "/" in match["value"] else 1
-
-    def written(day: date, field: str) -> str:
-        if field == "month" and month.isalpha():
-            return (_SHORT_MONTHS if month in _SHORT_MONTHS else MONTHS)[day.month - 1]
-        return str(getattr(day, field)).zfill(len(match[field]))
-
-    def fits(ordinals: list[int]) -> bool:
-        day = date.fromordinal(*ordinals)
-        return day.day >= least_day and all(len(written(day, f)) == len(match[f]) for f in fields)
 
+def _date(match: re.Match, cipher: FormatCipher) -> str | None:
+    """The next day in the keyed order that has the same ``_date_shape``."""
+    fields, month = sorted(("year", "month", "day"), key=match.start), match["month"]
     number = _SHORT_MONTHS.index(month[:3]) + 1 if month.isalpha() else int(month)
     try:
         ordinal = date(int(match["year"]), number, int(match["day"])).toordinal()
     except ValueError:
         return None
-    if ordinal not in DAYS or not fits([ordinal]):
+    if ordinal not in DAYS:
         return None
-    other = date.fromordinal(*cipher.replace("date", [ordinal], [DAYS], fits))
-    return _refill(r"\w+", match["value"], [written(other, field) for field in fields])
+    shape = _date_shape(ordinal)
+    alike = cipher.replace("date", [ordinal], [DAYS], lambda new: _date_shape(*new) == shape)
+    other = date.fromordinal(*alike)
+    written = {field: str(getattr(other, field)).zfill(len(match[field])) for field in fields}
+    if month.isalpha():
+        written["month"] = (_SHORT_MONTHS if month in _SHORT_MONTHS else MONTHS)[other.month - 1]
+    return _refill(r"\w+", match["value"], written.values())
+
+
+def _date_shape(ordinal: int) -> tuple[bool, ...]:
+    """What a pseudonym shares with its day, so that its notation can still be told.
+
+    That is whether each field needs padding, whether the day could pass for a month, and whether
+    the month's name is its own abbreviation.
+    """
+    day = date.fromordinal(ordinal)
+    return day.day < 10, day.month < 10, day.day <= 12, MONTHS[day.month - 1] in _SHORT_MONTHS
 
 
 def _scramble(tweak: str, value: str, cipher: FormatCipher, keep_hex: bool = False) -> str:
-    """Digits for digits and ASCII letters for letters of the same case; all else stays."""
+    """Digits for digits and letters for letters of the same script and case; all else stays."""
 
     def is_hex(symbols: Iterable[str]) -> bool:
         return keep_hex and set(symbols) <= set(digits + _HEX_LETTERS)
 
-    written = re.findall("[0-9A-Za-z]", value)
-    symbols = [symbol.lower() for symbol in written]
-    letters = _HEX_LETTERS if is_hex(symbols) else ascii_lowercase
-    alphabets = [digits if symbol in digits else letters for symbol in symbols]
-    others = cipher.replace(tweak, symbols, alphabets, lambda new: is_hex(new) == is_hex(symbols))
-    pairs = zip(written, others, strict=True)
-    cased = (new.upper() if old.isupper() else new for old, new in pairs)
-    return _refill("[0-9A-Za-z]", value, cased)
+    def alphabet(symbol: str) -> str | None:
+        if not symbol.isascii():
+            return _script_alphabets().get(symbol)
+        return digits if symbol.isdigit() else letters if symbol.isalpha() else None
+
+    lowered = list(map(_lowered, value))
+    letters = _HEX_LETTERS if is_hex(filter(str.isalnum, lowered)) else ascii_lowercase
+    symbols = list(filter(alphabet, lowered))
+    alphabets = list(map(alphabet, symbols))
+    others = iter(cipher.replace(tweak, symbols, alphabets, lambda s: is_hex(s) == is_hex(symbols)))
+    pairs = zip(value, lowered, strict=True)
+    return "".join(_cased(next(others), like=old) if alphabet(low) else old for old, low in pairs)
+
+
+@cache
+def _script_alphabets() -> dict[str, str]:
+    """For each letter and digit beyond ASCII, all that can stand in for it; capitals excepted.
+
+    They come from a frozen edition of Unicode, so that a newer Python gives the same pseudonyms.
+    """
+    alike = defaultdict(list)
+    for symbol in filter(str.isalnum, map(chr, range(0x80, sys.maxunicode + 1))):
+        if (name := ucd_3_2_0.name(symbol, "")) and _lowered(symbol) == symbol:
+            has_capital = symbol.upper() != symbol and _lowered(symbol.upper()) == symbol
+            spacing = bool(re.match(f"[{_UNSPACED}]", symbol))
+            traits = ucd_3_2_0.category(symbol), has_capital, spacing, len(symbol.encode())
+            alike[name.split()[0], traits].append(symbol)
+    return {symbol: alphabet for alphabet in map("".join, alike.values()) for symbol in alphabet}
+
+
+def _lowered(symbol: str) -> str:
+    """The small letter for a capital, unless the capital could not be restored from it."""
+    small = symbol.lower()
+    return small if len(small) == 1 and small.upper() == symbol else symbol
+
+
+def _cased(symbol: str, like: str) -> str:
+    return symbol if _lowered(like) == like else symbol.upper()
 
 
 def _refill(slot: str, layout: str, contents: Iterable[str]) -> str:
@@ -167,19 +221,24 @@ def _number(name: str, layout: str, replace: Callable, end: str = _END) -> Kind:
     return Kind(name, hint, f"{_START}(?P<value>{layout}){end}", replace)
 
 
+def _address(hint: str, letter: str, start: str, longest: int, ending: str) -> Kind:
+    mailbox = f"(?P<mailbox>(?:{letter}|[.%+-]){{1,{longest}}}+)"
+    domain = rf"(?P<domain>(?:{letter}(?:{letter}|-){{0,62}}+\.){{1,8}})"
+    pattern = f"{start}(?P<value>{mailbox}@{domain}(?P<ending>(?:{ending}){{2,24}}))"
+    return Kind("email", hint, pattern, _email)
+
+
 _YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _MONTH_NAME = f"(?P<month>{'|'.join(MONTHS + _SHORT_MONTHS)})"
-_MAILBOX = r"[\w.%+À-ɏ-]"
+_HEX_GROUP = "[0-9A-Fa-f]{1,4}"
+# A letter or digit of any script, or one of the accents and vowel signs that words hold.
+_LETTER = r"(?u:[\w\u0300-\u036f\u0591-\u05bd\u064b-\u065f\u0900-\u0963\u0981-\u0e4e])"
+_SPACED_LETTER = f"(?:(?![{_UNSPACED}]){_LETTER})"
 
 # Where candidates overlap, the earlier kind wins.
 KINDS = (
-    Kind(
-        "email",
-        r"@\w",
-        rf"(?<!{_MAILBOX})(?P<value>(?P<mailbox>{_MAILBOX}{{1,256}}+)@"
-        r"(?P<domain>(?:\w[\w-]{0,62}+\.){1,8})(?P<ending>[A-Za-z]{2,24}))",
-        _email,
-    ),
+    _address("@", _SPACED_LETTER, rf"(?<!{_SPACED_LETTER}|[.%+-])", 256, ending="[A-Za-z]"),
+    _address(r"[^\x00-\x7f]@|@\S*[^\x00-\x7f]", _LETTER, "", 64, ending=rf"(?![\d_]){_LETTER}"),
     Kind("secret", "A[KS]IA", r"\bA[KS]IA(?P<value>[A-Z0-9]{16})\b", _secret),
     Kind(
         "secret",
@@ -195,7 +254,7 @@ KINDS = (
     Kind(
         "ip_address",
         r"::|(?::[0-9A-Fa-f]{1,4}){7}",
-        r"(?<![\w:])(?P<value>[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7})(?!:?\w)",
+        rf"(?<![\w:])(?P<value>(?:::)?{_HEX_GROUP}(?:::?{_HEX_GROUP}){{1,7}}(?:::)?)(?!:?\w)",
         _ipv6,
     ),
     _number("date", f"{_YEAR}[/-]{_MONTH}[/-]{_DAY}", _date, end=rf"(?:{_END}|(?=T\d))"),

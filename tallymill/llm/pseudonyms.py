@@ -24,7 +24,7 @@ _KEEP_BYTES = "surrogateescape"
 
 
 class Span(NamedTuple):
-    """Where a value was replaced, in code points from 0, the end excluded."""
+    """Where a pseudonym stands in the new text, in code points from 0, the end excluded."""
 
     start: int
     end: int
@@ -37,9 +37,10 @@ def pseudonymise(
     """Replace personal data in the whole ``text``, and add ``n_pseudonyms`` and their ``spans``.
 
     Candidates that fail validation, such as a wrong check digit or 30 February, are left alone, as
-    is all other text; lengths never change. Null stays null and empty stays empty, with no spans.
-    Rows are independent, and old columns with the new names are replaced. The key appears in no
-    query plan.
+    is all other text. Only a month's full name can change a text's length. Null stays null and
+    empty stays empty, with no spans. Rows are independent, so repeated ones stay and no rows give
+    none. Old columns with the new names are replaced. A task needs about ten times its longest text
+    in memory. The key appears in no query plan.
     """
     return _rewrite_all(docs, FormatCipher(key), text, kinds)
 
@@ -61,7 +62,11 @@ def rewrite(
             replacements |= found
             blanks = {span: "\n" * (span.end - span.start) for span in found}
             unclaimed = _spliced(unclaimed, blanks)
-    return _spliced(text, replacements), sorted(replacements)
+    spans, shift = [], 0
+    for old, pseudonym in sorted(replacements.items()):
+        spans.append(Span(old.start + shift, old.start + shift + len(pseudonym), old.kind))
+        shift = spans[-1].end - old.end
+    return _spliced(text, replacements), spans
 
 
 def _replacements(text: str, kind: Kind, cipher: FormatCipher) -> Iterator[tuple[Span, str]]:
