@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallymill.llm.arrays import offsets_of, ranges
+from tallymill.llm.arrays import offsets_of, owners, ranges
 
 BITS = 64
 
@@ -44,11 +44,31 @@ class BkTree(NamedTuple):
 
     def search(self, probes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a probe and a value that differ in at most ``radius`` bits."""
-        first_child = 1 + offsets_of(np.bitwise_count(self.edges))
+        alone = BkForest.of(*self, np.array([0, len(self.values)]))
+        return alone.search(probes, np.zeros(len(probes), np.int64), radius)
+
+
+class BkForest(NamedTuple):
+    """Trees laid end to end, with the place of each node's first child."""
+
+    values: np.ndarray
+    edges: np.ndarray
+    first_child: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray, edges: np.ndarray, offsets: np.ndarray) -> "BkForest":
+        """From the ragged arrays of ``BkTree``s. Each tree's root is at its offset."""
+        first_child = offsets_of(np.bitwise_count(edges))[:-1] + owners(offsets) + 1
+        return cls(values, edges, first_child.astype(np.int32))
+
+    def search(
+        self, probes: np.ndarray, roots: np.ndarray, radius: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a probe and a value under its root that are within ``radius`` bits."""
         distances = np.arange(BITS + 1)
         too_near = _EDGES_UP_TO[np.maximum(distances - radius - 1, 0)]
         in_reach = _EDGES_UP_TO[np.minimum(distances + radius, BITS)] & ~too_near
-        node, pairs = np.zeros(len(probes), np.int64), [np.empty((2, 0), np.uint64)]
+        node, pairs = roots, [np.empty((2, 0), np.uint64)]
         while len(probes):
             values, edges = self.values[node], self.edges[node]
             distance = np.bitwise_count(probes ^ values).astype(np.intp)
@@ -57,6 +77,6 @@ class BkTree(NamedTuple):
             skipped = np.bitwise_count(edges & too_near[distance])
             followed = np.bitwise_count(edges & in_reach[distance]).astype(np.intp)
             probes = np.repeat(probes, followed)
-            node = ranges(first_child[node] + skipped, followed)
+            node = ranges(self.first_child[node] + skipped, followed)
         matched_probes, matched_values = np.hstack(pairs)
         return matched_probes, matched_values

@@ -4,28 +4,37 @@ Split the bits into radius + 1 blocks, and two close fingerprints agree on at le
 Those that agree on a block form a bucket, and whole buckets are hashed to shards, so a fingerprint
 only has to search the trees of its own few shards. A crowded bucket is split again in the same way
 on its remaining bits, which bounds every bucket and loses no link.
+
+Tasks build the trees. They are then broadcast a wave of bounded size at a time, and the table of
+fingerprints streams past them where it lies, each row descending the tree of its shard.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.binding import constant
-from tallymill.llm.arrays import offsets_of, to_lists
-from tallymill.llm.bk_tree import BITS, BkTree
+from tallymill.llm.arrays import from_lists, join_trees, offsets_of, to_lists
+from tallymill.llm.bk_tree import BITS, BkForest, BkTree
 from tallymill.llm.tasks import Batches, Columns, map_batches
 from tallymill.operators.joins import HotKeys
-from tallymill.runtime.session import fits_broadcast, task_count
-from tallymill.runtime.workspace import stored
+from tallymill.operators.ranking import running_sums
+from tallymill.runtime import filesystem
+from tallymill.runtime.concurrency import map_concurrently
+from tallymill.runtime.workspace import Workspace, stored
 
 SHARD_SIZE = 1_024
 MAX_BUCKET_SIZE = 8_192
+# The nodes of one broadcast, at 20 bytes each.
+WAVE_SIZE = 1 << 21
 
 _PROBES_AT_ONCE = 512
+_PENDING_PAIRS = 1 << 20
 _BUCKET = ["free", "agreed"]
 _TREE_COLUMNS = "shard long, values array<long>, edges array<long>"
 
@@ -35,23 +44,35 @@ def connecting_links(
     radius: int,
     shard_size: int = SHARD_SIZE,
     max_bucket_size: int = MAX_BUCKET_SIZE,
+    wave_size: int = WAVE_SIZE,
 ) -> DataFrame:
     """Links ``a``, ``b`` that connect exactly what chains of close fingerprints connect.
 
-    ``fingerprints`` is a stored table with distinct values in ``fingerprint``. Each shard returns a
-    spanning forest of the pairs that it finds, so links grow with the fingerprints, not the pairs.
+    ``fingerprints`` is a stored table with distinct values in ``fingerprint``. Tasks return
+    spanning forests of the pairs that they find, so links grow with the fingerprints, not the
+    pairs. A wave has at most ``wave_size`` nodes and one more tree. No size changes the components.
     """
     if not 0 <= radius < BITS:
         raise ValueError(f"the radius must be between 0 and {BITS - 1}")
     shards = (radius + 1) * fingerprints.count() // shard_size + 1
-    members = (
-        _bounded_buckets(fingerprints, radius, max(max_bucket_size, 2**radius))
-        .select(F.pmod(F.xxhash64(*_BUCKET), F.lit(shards)).alias("shard"), "fingerprint")
-        .groupBy("shard")
-        .agg(F.collect_list("fingerprint").alias("values"))
-    )
+    shard = F.pmod(F.xxhash64(*_BUCKET), F.lit(shards)).alias("shard")
+    buckets = _bounded_buckets(fingerprints, radius, max(max_bucket_size, 2**radius))
+    probes = buckets.select(shard, "fingerprint")
+    members = probes.groupBy("shard").agg(F.collect_list("fingerprint").alias("values"))
     trees = stored(map_batches(members, _build, _TREE_COLUMNS), "bk-trees")
-    return _search(trees, trees.select("shard", F.col("values").alias("probes")), radius)
+
+    sizes = trees.select("shard", F.size("values").alias("nodes"))
+    ends = running_sums(sizes, ["shard"], {"end": F.col("nodes")})
+    waves = stored(ends.selectExpr("shard", f"(end - nodes) DIV {wave_size} AS wave"), "waves")
+    spark, scratch = trees.sparkSession, Workspace(trees.sparkSession, "hamming-search")
+    # A folder per wave lets each wave read just its own part of both tables.
+    for name, table in {"trees": trees, "probes": probes}.items():
+        table.join(waves, "shard").write.partitionBy("wave").parquet(scratch.path(name))
+    names = [entry.name for entry in filesystem.list_folder(spark, scratch.path("trees"))]
+    filesystem.make_folder(spark, scratch.path("links"))
+    map_concurrently(spark, partial(_search_wave, scratch, radius), names)
+    links = filesystem.literal_path(scratch.path("links"))
+    return spark.read.schema("a long, b long").parquet(links).select("a", "b")
 
 
 def _bounded_buckets(fingerprints: DataFrame, radius: int, max_size: int) -> DataFrame:
@@ -89,34 +110,39 @@ def _build(batches: Batches) -> Iterator[Columns]:
         yield [batch["shard"], *(to_lists(array, offsets) for array in arrays)]
 
 
-def _search(trees: DataFrame, probes: DataFrame, radius: int) -> DataFrame:
-    """Bring trees to their probes: by broadcast if their measured size allows, else by shuffle."""
-
-    def search(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            for row in zip(batch["probes"], batch["values"], batch["edges"], strict=True):
-                asked, *tree = map(_unsigned, row)
-                links = np.empty((2, 0), np.uint64)
-                for start in range(0, len(asked), _PROBES_AT_ONCE):
-                    pairs = BkTree(*tree).search(asked[start : start + _PROBES_AT_ONCE], radius)
-                    links = _spanning_forest(np.hstack([links, pairs]))
-                yield list(links.view(np.int64))
-
-    dealt = probes.repartition(task_count(probes.sparkSession), "shard")
-    met = dealt.join(F.broadcast(trees) if fits_broadcast(trees) else trees, "shard")
-    return map_batches(met, search, "a long, b long")
+def _search_wave(scratch: Workspace, radius: int, wave: str) -> None:
+    trees, probes = (
+        scratch.spark.read.parquet(filesystem.literal_path(scratch.path(name, wave)))
+        for name in ("trees", "probes")
+    )
+    shards, *arrays = (c.combine_chunks() for c in trees.toArrow().sort_by("shard").columns)
+    (values, offsets), (edges, _) = map(from_lists, arrays)
+    forest = BkForest.of(values.view(np.uint64), edges.view(np.uint64), offsets)
+    shared = scratch.spark.sparkContext.broadcast((forest, shards.to_numpy(), offsets))
+    links = map_batches(probes, partial(_descend, wave=shared, radius=radius), "a long, b long")
+    links.write.parquet(scratch.path("links", wave))
+    shared.destroy()
+
+
+def _descend(batches: Batches, wave: Broadcast, radius: int) -> Iterator[Columns]:
+    forest, shards, offsets = wave.value
+    pending, size = [np.empty((2, 0), np.uint64)], 0
+    for batch in batches:
+        probes = batch["fingerprint"].to_numpy().view(np.uint64)
+        roots = offsets[np.searchsorted(shards, batch["shard"].to_numpy())]
+        for part in np.array_split(np.argsort(roots), len(roots) // _PROBES_AT_ONCE + 1):
+            pairs = np.array(forest.search(probes[part], roots[part], radius))
+            # Each pair is found from both its ends.
+            pending.append(pairs[:, pairs[0] > pairs[1]])
+            if (size := size + pending[-1].shape[1]) > _PENDING_PAIRS:
+                pending, size = [_spanning_forest(np.hstack(pending))], 0
+    yield list(_spanning_forest(np.hstack(pending)).view(np.int64))
 
 
 def _spanning_forest(pairs: np.ndarray) -> np.ndarray:
     """Links from every node to the smallest one that the columns of ``pairs`` connect it to."""
-    nodes, ends = np.unique(pairs[:, pairs[0] != pairs[1]], return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(0), ends.min(0))
-        while (root[root] != root).any():
-            root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
+    nodes, ends = np.unique(pairs, return_inverse=True)
+    root = join_trees(np.arange(len(nodes)), *ends.reshape(2, -1))
     return np.array([nodes, nodes[root]])[:, nodes != nodes[root]]
 
 

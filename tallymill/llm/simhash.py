@@ -12,7 +12,7 @@ from tallymill.llm.arrays import ranges, row_histograms
 from tallymill.llm.hamming_search import connecting_links
 from tallymill.llm.tasks import text_column, with_text_measures
 from tallymill.llm.texts import Texts
-from tallymill.operators.joins import HotKeys
+from tallymill.operators.joins import HotKeys, likely_matches
 from tallymill.runtime.workspace import stored
 
 SHINGLE_WORDS = 3
@@ -59,6 +59,8 @@ def near_duplicates(
     Fingerprints are linked if at most ``max_distance`` bits differ, and a component is named by its
     smallest id. Null and empty texts have the fingerprint 0 and link like any other. Repeated rows
     stay repeated, sharing an id links nothing, and a component of null ids only is named null.
+    Other columns are ignored, whatever their names, and no rows give none. A task needs about 25
+    times its longest text in memory.
     """
     prints, distinct = _fingerprint_tables(docs, shingle_words, text)
     grouped = _with_groups(distinct, max_distance)
@@ -80,16 +82,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each component that ``near_duplicates`` finds.
 
-    It is the row with the smallest id. Null ids come last, and a hash of the text breaks ties.
+    It is the row with the smallest id. Null ids come last, and a hash of the text breaks ties. Rows
+    that a Bloom filter shows not to be among the surplus ones are not shuffled.
     """
-    _, distinct = _fingerprint_tables(docs, shingle_words, text)
+    prints, distinct = _fingerprint_tables(docs, shingle_words, text)
     leaders = _leaders(_with_groups(distinct, max_distance)).select(F.col("leader").cast("string"))
     # As text the key needs no cast in the join, which can then reuse the window's shuffle.
     rows = docs.select(F.struct("*").alias("row"), _identity(text).cast("string").alias("leader"))
+    surplus = prints.select(F.col("identity").cast("string").alias("leader")).exceptAll(leaders)
+    surplus = stored(surplus.distinct(), "surplus-rows")
     # Spark applies this limit before the shuffle too, so a row repeated without end stays cheap.
     copy = F.row_number().over(Window.partitionBy("leader").orderBy("leader"))
-    unrepeated = rows.withColumn("copy", copy).where("copy = 1")
-    return unrepeated.join(leaders, "leader", "semi").select("row.*")
+    suspects = likely_matches(rows, surplus).withColumn("copy", copy).where("copy = 1")
+    cleared = suspects.join(leaders, "leader", "semi").select("row.*")
+    return likely_matches(rows, surplus, "anti").select("row.*").union(cleared)
 
 
 def _identity(text: str) -> Column:

@@ -56,6 +56,33 @@ def test_sharded_trees_lose_no_link_even_in_crowded_buckets(table, radius, bits,
     assert buckets.groupBy("free", "agreed").count().where(f"count > {bucket}").isEmpty()
 
 
+@pytest.mark.parametrize("wave_size", [700, 10**6])
+def test_trees_are_broadcast_in_waves_of_bounded_size(spark, table, monkeypatch, losses, wave_size):
+    broadcast, waves, values = spark.sparkContext.broadcast, [], clustered(1_000)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda w: waves.append(w) or broadcast(w))
+    fingerprints = table([(value,) for value in values.view(np.int64).tolist()], "fingerprint long")
+    links = hamming_search.connecting_links(fingerprints, 2, shard_size=50, wave_size=wave_size)
+    a, b = np.searchsorted(values, np.array(rows_of(links)).view(np.uint64)).T
+    found = np.zeros((len(values), len(values)), bool)
+    found[a, b] = found[b, a] = True
+    assert np.array_equal(smallest_reachable(found), smallest_reachable(within(values, 2)))
+    assert len(waves) >= 2 * len(values) / wave_size and losses
+    assert all(offsets[-2] < wave_size for _, _, offsets in waves)
+
+
+def test_only_suspected_duplicates_are_shuffled(table, monkeypatch):
+    likely_matches, passed = simhash.likely_matches, {}
+
+    def recording(rows, keys, how="semi"):
+        return passed.setdefault(how, likely_matches(rows, keys, how))
+
+    monkeypatch.setattr(simhash, "likely_matches", recording)
+    unique = [(n, prose(n, 30)) for n in range(200)]
+    docs = table([*unique, unique[0], (300, unique[1][1])], DOCS)
+    assert_rows(simhash.drop_near_duplicates(docs), unique)
+    assert (passed["semi"].count(), passed["anti"].count()) == (3, 199)
+
+
 def test_odd_documents_and_near_copies(spark, data_dir):
     drifting = [(100 - n, " ".join(prose(9, 900).split()[2 * n :])) for n in range(40)]
     docs = odd_docs() + drifting + [(200 + n, prose(4).upper()) for n in range(30)]
