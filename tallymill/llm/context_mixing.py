@@ -2,10 +2,11 @@
 
 Each byte is about three yes-or-no decisions along a Huffman code that is chosen by the byte before
 it. For every decision, several contexts of preceding bytes look up counts of zeros and ones in a
-hashed table. A mixer adds their log-odds with one of several sets of weights, gated by how well the
-longest context is known, and an adaptive map refines the result. Weights and map follow the
-gradient of the coding cost as the text goes by (Mahoney, "Adaptive Weighing of Context Models for
-Lossless Data Compression", 2005).
+hashed table, whose slots carry check bits so that no context takes another's counts for its own.
+One more predictor counts how well the text has been repeating itself. A mixer adds their log-odds
+with one of several sets of weights, gated by how well the longest context is known, and an adaptive
+map refines the result. Weights and map follow the gradient of the coding cost as the text goes by
+(Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression", 2005).
 """
 
 import math
@@ -16,7 +17,8 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallymill.llm.arrays import factorize, offsets_of, ranges
+from tallymill.llm.arrays import factorize, offsets_of, ranges, up_to_first
+from tallymill.llm.repetition import expectations
 from tallymill.llm.texts import NEWLINE, Texts
 
 # An n-gram is a long: the predicted byte, and up to seven bytes before it.
@@ -28,12 +30,16 @@ GATES = len(GATE_COUNTS) + 1
 BANDS = 16
 # A text's weights are updated after this many decisions, which are about 300 bytes.
 STEP_DECISIONS = 1_024
+# The low bits of a key are kept in its slot, and the bits above them choose that slot.
+CHECK_BITS = 16
 
 _PRIOR = np.float32(0.4)
 _MAX_LOG_ODDS = 20
 # So many inverse chances share one logarithm; their product still fits single precision.
 _FACTORS = 4
+# A longer text is prepared a window at a time. The size changes no result.
 _WINDOW_BYTES = 1 << 19
+_ECHOES_AT_ONCE = 1 << 16
 # A table of this many bits stays within the processor's cache. Its size changes no result.
 _LOOKUP_BITS = 18
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -44,24 +50,37 @@ class Decisions(NamedTuple):
 
     offsets: np.ndarray
     bits: np.ndarray
-    slots: list[np.ndarray]
+    keys: list[np.ndarray]
+
+
+class _Prepared(NamedTuple):
+    """The decisions of some bytes, of which number ``i`` has those from ``offsets[i]`` on.
+
+    ``sequence`` gives each one's row of ``inputs`` and ``signed_gates``. ``echoes`` has the hits
+    behind what its text expected: positive if that came true, and 0 if it expected nothing.
+    """
+
+    offsets: np.ndarray
+    sequence: np.ndarray
+    echoes: np.ndarray
+    inputs: np.ndarray
+    signed_gates: np.ndarray
 
 
 @dataclass(frozen=True)
 class Contexts:
-    """Turns n-grams into decisions, and those into slots of a table of ``2 ** table_bits``.
+    """Turns n-grams into decisions, and those into one hashed key per context.
 
     ``nodes`` and ``bits`` hold, for every pair of bytes, the second's path in the first's tree.
     """
 
     orders: Sequence[int]
-    table_bits: int
     code_offsets: np.ndarray
     nodes: np.ndarray
     bits: np.ndarray
 
     @classmethod
-    def build(cls, pair_counts: np.ndarray, orders: Sequence[int], table_bits: int) -> "Contexts":
+    def build(cls, pair_counts: np.ndarray, orders: Sequence[int]) -> "Contexts":
         """Grow all 256 Huffman trees together. Pairs that were never seen get a code too."""
         weights, tree = pair_counts.reshape(256, 256) + 1.0, np.arange(256)
         subtree, turns = np.tile(tree, (256, 1)), np.full((255, 256, 256), -1, np.int8)
@@ -76,21 +95,29 @@ class Contexts:
         paths = np.ascontiguousarray(turns.reshape(255, -1).T)
         pair, node = np.divmod(np.flatnonzero(paths >= 0), 255)
         codes = offsets_of(np.bincount(pair)), node.astype(np.uint8), paths[pair, node] > 0
-        return cls(sorted(orders), table_bits, *codes)
+        return cls(sorted(orders), *codes)
 
     def decisions(self, grams: np.ndarray) -> Decisions:
-        """The bits that code each n-gram's last byte, and their slot under each context."""
-        pair = grams & 0xFFFF
-        lengths = self.code_offsets[pair + 1] - self.code_offsets[pair]
-        steps = ranges(self.code_offsets[pair], lengths)
-        nodes, slots = self.nodes[steps], []
+        """The bits that code each n-gram's last byte, and their key under each context."""
+        lengths, steps = self._paths(grams & 0xFFFF)
+        nodes, keys = self.nodes[steps].astype(np.int64) << CHECK_BITS, []
         for order in self.orders:
             context = (_last_bytes(grams.view(np.uint64) >> 8, order) << 3) | order
             mixed = context * _HASH_MULTIPLIER
             mixed = (mixed ^ (mixed >> 32)) * _HASH_MULTIPLIER
-            start = (mixed >> (64 - self.table_bits)).view(np.int64)
-            slots.append((np.repeat(start, lengths) + nodes) & (2**self.table_bits - 1))
-        return Decisions(offsets_of(lengths), self.bits[steps], slots)
+            keys.append(np.repeat((mixed >> 8).view(np.int64), lengths) + nodes)
+        return Decisions(offsets_of(lengths), self.bits[steps], keys)
+
+    def agreement(self, grams: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        """Per decision: 1 while it leads to the expected byte, -1 where it turns off, then 0."""
+        lengths, steps = self._paths(grams & 0xFFFF)
+        foreseen = ranges(self.code_offsets[grams & 0xFF00 | expected], lengths)
+        differs = self.bits[steps] != self.bits.take(foreseen, mode="clip")
+        return np.where(differs, -1, 1) * up_to_first(differs, offsets_of(lengths))
+
+    def _paths(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lengths = self.code_offsets[pairs + 1] - self.code_offsets[pairs]
+        return lengths, ranges(self.code_offsets[pairs], lengths)
 
 
 class Mixer:
@@ -100,6 +127,7 @@ class Mixer:
         self._weights = np.tile(state[:-BANDS].astype(np.float32).reshape(GATES, -1), (lanes, 1, 1))
         self._first_bands = BANDS * np.arange(lanes)[:, None]
         self._corrections = np.tile(state[-BANDS:].astype(np.float32), lanes)
+        self._echo_weights = np.ones(lanes, np.float32)
 
     @staticmethod
     def untrained_state(inputs: int) -> np.ndarray:
@@ -111,11 +139,17 @@ class Mixer:
         return np.concatenate([self._weights[0].ravel(), self._corrections[:BANDS]])
 
     def step(
-        self, inputs: np.ndarray, gates: np.ndarray, outcomes: np.ndarray, rate: float
+        self,
+        inputs: np.ndarray,
+        gates: np.ndarray,
+        echoes: np.ndarray,
+        outcomes: np.ndarray,
+        rate: float,
     ) -> np.ndarray:
         """Predict a block in each of the first lanes, then learn from it.
 
         ``outcomes`` are positive for ones and negative for zeros; their size is their weight.
+        ``echoes`` are counts of hits, positive where they speak for the outcome.
         Returns the odds that were given against each outcome.
         """
         lanes, length, width = inputs.shape
@@ -129,6 +163,11 @@ class Mixer:
         their_sets = others // length * GATES + gates.take(others)
         odds.put(others, np.einsum("di,di->d", their_inputs, sets.take(their_sets, axis=0)))
 
+        echoing = np.flatnonzero(echoes != 0)
+        hits, their_lanes = echoes.take(echoing) * outcomes.take(echoing), echoing // length
+        hints = np.sign(hits) * np.log1p(np.abs(hits) / _PRIOR)
+        odds.ravel()[echoing] += self._echo_weights.take(their_lanes) * hints
+
         band = (odds + BANDS // 2).clip(0, BANDS - 1).astype(np.intp)
         band += self._first_bands[:lanes]
         odds += corrections.take(band, mode="wrap")
@@ -137,6 +176,8 @@ class Mixer:
 
         errors = outcomes * against / (against + 1)
         corrections += rate * np.bincount(band.ravel(), errors.ravel(), len(corrections))
+        pulls = np.bincount(their_lanes, hints * errors.take(echoing), len(self._echo_weights))
+        self._echo_weights += rate * pulls
         for column, slopes in zip(sets.T, their_inputs.T * errors.take(others), strict=True):
             column += rate * np.bincount(their_sets, slopes, len(sets))
         errors.put(others, 0)
@@ -146,11 +187,23 @@ class Mixer:
 
 @dataclass(frozen=True)
 class Predictor:
-    """The table of ``counts``: zeros and ones per slot."""
+    """The table of ``counts``: zeros, ones and check bits for each of a power of two slots."""
 
     contexts: Contexts
     counts: np.ndarray
 
+    @property
+    def load(self) -> float:
+        """The share of slots that are taken."""
+        return float(np.mean(self.counts[:, :2].any(1)))
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The zeros and ones of each key; none if its slot belongs to another."""
+        slots = (keys >> CHECK_BITS) & (len(self.counts) - 1)
+        zeros, ones, checks = self.counts.take(slots, axis=0, mode="clip").T
+        is_own = checks == keys.astype(f"u{CHECK_BITS // 8}")
+        return zeros * is_own, ones * is_own
+
     def opinions(
         self, decisions: Decisions, counted: bool = False
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -159,11 +212,11 @@ class Predictor:
         Decisions that were ``counted`` into the table are taken out of it once, or the mixer would
         learn to trust contexts that know nothing but the answer.
         """
-        inputs = np.empty((len(decisions.bits), len(decisions.slots)), np.float32)
-        for column, slots in enumerate(decisions.slots):
-            zeros, ones = self.counts.take(slots, axis=0).T
+        inputs = np.empty((len(decisions.bits), len(decisions.keys)), np.float32)
+        for column, keys in enumerate(decisions.keys):
+            zeros, ones = self.look_up(keys)
             if counted:
-                zeros, ones = zeros - ~decisions.bits, ones - decisions.bits
+                zeros, ones = (zeros - ~decisions.bits).clip(0), (ones - decisions.bits).clip(0)
             inputs[:, column] = np.log((ones + _PRIOR) / (zeros + _PRIOR))
         seen = zeros + ones
         return inputs, sum((seen >= count).view(np.int8) for count in GATE_COUNTS)
@@ -181,48 +234,69 @@ class Predictor:
             share = min(1, repeats[block].sum() / usual_repeats) / weights.sum()
             outcomes = np.where(decisions.bits, weights, -weights)
             rate = share * (1 - number / len(blocks))
-            mixer.step(inputs[None], gates[None], outcomes[None], rate)
+            mixer.step(inputs[None], gates[None], np.zeros_like(gates[None]), outcomes[None], rate)
         return mixer.state()
 
     def code_lengths(self, streams: Texts, state: np.ndarray, rate: float) -> np.ndarray:
         """The bits that each stream takes when it starts from ``state`` and adapts on its own."""
-        grams, sizes = ngrams(streams, max(self.contexts.orders)), np.diff(streams.offsets)
-        nats, whole = np.zeros(len(streams)), np.flatnonzero(sizes <= _WINDOW_BYTES)
-        all_whole = len(whole) == len(streams)
-        together = grams if all_whole else grams[np.repeat(sizes <= _WINDOW_BYTES, sizes)]
-        nats[whole] = self._run(together, sizes[whole], Mixer(state, len(whole)), rate)
-        for long in np.flatnonzero(sizes > _WINDOW_BYTES):
-            mixer, own = Mixer(state, 1), grams[streams.offsets[long] : streams.offsets[long + 1]]
-            for window in np.split(own, range(_WINDOW_BYTES, len(own), _WINDOW_BYTES)):
-                nats[long] += self._run(window, [len(window)], mixer, rate)[0]
+        per_byte = ngrams(streams, max(self.contexts.orders)), *expectations(streams)
+        sizes, nats = np.diff(streams.offsets), np.zeros(len(streams))
+        whole = sizes <= _WINDOW_BYTES
+        chosen = slice(None) if whole.all() else np.repeat(whole, sizes)
+        prepared = self._prepare(*(values[chosen] for values in per_byte))
+        bounds = prepared.offsets[offsets_of(sizes[whole])]
+        nats[whole] = _run(prepared, bounds, Mixer(state, whole.sum()), rate)
+        for long in np.flatnonzero(~whole):
+            own = (values[slice(*streams.offsets[long : long + 2])] for values in per_byte)
+            nats[long] = self._run_in_windows(list(own), Mixer(state, 1), rate)
         return nats / math.log(2)
 
-    def _run(
-        self, grams: np.ndarray, sizes: Sequence[int], mixer: Mixer, rate: float
-    ) -> np.ndarray:
-        """Advance all streams side by side, the longest in the first lane."""
+    def _run_in_windows(self, per_byte: list[np.ndarray], mixer: Mixer, rate: float) -> float:
+        """Each window takes whole steps only, and the next begins with the step left unfinished."""
+        nats, skipped, width = 0.0, 0, max(_WINDOW_BYTES, STEP_DECISIONS)
+        while left := len(per_byte[0]):
+            prepared = self._prepare(*(values[:width] for values in per_byte))
+            end = prepared.offsets[-1]
+            if left > width:
+                end -= (end - skipped) % STEP_DECISIONS
+            nats += _run(prepared, np.array([skipped, end]), mixer, rate)[0]
+            done = np.searchsorted(prepared.offsets, end, side="right") - 1
+            per_byte, skipped = [values[done:] for values in per_byte], end - prepared.offsets[done]
+        return nats
+
+    def _prepare(self, grams: np.ndarray, expected: np.ndarray, hits: np.ndarray) -> _Prepared:
         codes, distinct = distinct_ngrams(grams)
         decisions = self.contexts.decisions(distinct)
         inputs, gates = self.opinions(decisions)
-        signed_gates = np.where(decisions.bits, gates + 1, -gates - 1)
         sequence, offsets = _decision_numbers(decisions, codes)
-        bounds = offsets[offsets_of(sizes)]
-        order = np.argsort(-np.diff(bounds), kind="stable")
-        starts, lengths = bounds[order], np.diff(bounds)[order]
-        blocks = sliding_window_view(sequence, STEP_DECISIONS)
-        nats = np.zeros(len(order))
-        for done in range(0, lengths.max(initial=0), STEP_DECISIONS):
-            lanes, ending = np.searchsorted(-lengths, [-done, -done - STEP_DECISIONS])
-            block = blocks[starts[:lanes] + done].astype(np.intp)
-            signed = signed_gates.take(block, mode="clip")
-            outcomes = np.sign(signed).astype(np.float32)
-            within = np.arange(done, done + STEP_DECISIONS) < lengths[ending:lanes, None]
-            outcomes[ending:] *= within
-            opinions = inputs.take(block, axis=0, mode="clip")
-            against = mixer.step(opinions, np.abs(signed) - 1, outcomes, rate)
-            against[ending:] *= within
-            nats[:lanes] += np.log((against + 1).reshape(lanes, _FACTORS, -1).prod(1)).sum(1)
-        return nats[np.argsort(order)]
+        echoes, echoing = np.zeros(len(sequence), np.int8), np.flatnonzero(hits > 0)
+        for places in np.array_split(echoing, len(echoing) // _ECHOES_AT_ONCE + 1):
+            lengths = offsets[places + 1] - offsets[places]
+            agreement = self.contexts.agreement(grams[places], expected[places])
+            echoes[ranges(offsets[places], lengths)] = agreement * np.repeat(hits[places], lengths)
+        signed_gates = np.where(decisions.bits, gates + 1, -gates - 1)
+        return _Prepared(offsets, sequence, echoes, inputs, signed_gates)
+
+
+def _run(prepared: _Prepared, bounds: np.ndarray, mixer: Mixer, rate: float) -> np.ndarray:
+    """The nats between neighbouring bounds. All advance side by side, the longest in lane 0."""
+    order = np.argsort(-np.diff(bounds), kind="stable")
+    starts, lengths = bounds[order], np.diff(bounds)[order]
+    blocks = sliding_window_view(prepared.sequence, STEP_DECISIONS)
+    echoes = sliding_window_view(prepared.echoes, STEP_DECISIONS)
+    nats = np.zeros(len(order))
+    for done in range(0, lengths.max(initial=0), STEP_DECISIONS):
+        lanes, ending = np.searchsorted(-lengths, [-done, -done - STEP_DECISIONS])
+        block = blocks[starts[:lanes] + done].astype(np.intp)
+        signed = prepared.signed_gates.take(block, mode="clip")
+        outcomes = np.sign(signed).astype(np.float32)
+        within = np.arange(done, done + STEP_DECISIONS) < lengths[ending:lanes, None]
+        outcomes[ending:] *= within
+        opinions = prepared.inputs.take(block, axis=0, mode="clip"), np.abs(signed) - 1
+        against = mixer.step(*opinions, echoes[starts[:lanes] + done], outcomes, rate)
+        against[ending:] *= within
+        nats[:lanes] += np.log((against + 1).reshape(lanes, _FACTORS, -1).prod(1)).sum(1)
+    return nats[np.argsort(order)]
 
 
 def token_streams(texts: Texts) -> Texts:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import unigrams
 from tallymill.llm.context_mixing import (
+    CHECK_BITS,
     MAX_ORDER,
     Contexts,
     Mixer,
@@ -35,18 +36,25 @@ from tallymill.llm.tasks import (
     with_text_measures,
 )
 from tallymill.llm.texts import Texts
+from tallymill.operators.ranking import top_per_group
 from tallymill.runtime.workspace import Workspace
 
 # Each distinct word and n-gram of a slice is looked up once, so larger slices need fewer lookups.
 _SCORING_SLICE_BYTES = 2 << 20
+_SLOTS_PER_KEY = 3
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The model's shape. Its broadcast table takes ``8 * 2 ** table_bits`` bytes for any corpus."""
+    """The model's shape.
+
+    Its table grows with the corpus's contexts up to ``2 ** table_bits`` slots of 12 bytes, which
+    bounds the broadcast. Of two contexts that want one slot, the more frequent gets it, and the
+    other counts as unseen.
+    """
 
     orders: Sequence[int] = (1, 2, 3, 4)
-    table_bits: int = 22
+    table_bits: int = 23
     grams_per_mixer: int = 200_000
     training_steps: int = 1_000
     adaptation_rate: float = 3e-4
@@ -75,8 +83,10 @@ def train(docs: DataFrame, settings: Settings = Settings(), text: str = "text")
         by_pair = grams.groupBy(F.expr("gram & 65535")).agg(F.sum("n"), F.count("*")).collect()
         pair, occurrences, distinct = np.array(by_pair, np.int64).reshape(-1, 3).T
         pair_counts = np.bincount(pair, occurrences, 256 * 256)
-        contexts = Contexts.build(pair_counts, settings.orders, settings.table_bits)
-        predictor = docs.sparkSession.sparkContext.broadcast(_count_bits(grams, contexts))
+        contexts = Contexts.build(pair_counts, settings.orders)
+        bit_counts = scratch.store("bits", _count_bits(grams, contexts))
+        table = _fill_table(bit_counts, settings.table_bits)
+        predictor = docs.sparkSession.sparkContext.broadcast(Predictor(contexts, table))
         mixer_state = _train_mixers(grams, int(distinct.sum()), predictor, settings)
     return LanguageModel(settings, predictor, mixer_state, unigrams.Unigrams.fit(texts))
 
@@ -88,6 +98,8 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFram
     ``bits_per_byte`` spreads it over their bytes and separators. ``base_score`` is the same for the
     unigram model of ``train_tokens`` tokens, which knows ``n_known`` of the text's ``n_tokens``.
     A null or empty text is one end token. Rows with null or repeated ids are scored like any other.
+    Other columns are ignored, whatever their names, and no rows give none. A task needs about 50
+    times its longest text in memory.
     """
     predictor, state, rate = model.predictor, model.mixer_state, model.settings.adaptation_rate
     frequent = model.baseline.frequent(model.settings.frequent_words)
@@ -115,18 +127,29 @@ def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
     return partial.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _count_bits(grams: DataFrame, contexts: Contexts) -> Predictor:
+def _count_bits(grams: DataFrame, contexts: Contexts) -> DataFrame:
+    """Each ``key`` of a context and a decision, with its ``zeros`` and ``ones``."""
+
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             decisions = contexts.decisions(batch["gram"].to_numpy())
             repeats = np.repeat(batch["n"].to_numpy(), np.diff(decisions.offsets))
-            yield from ([2 * slots + decisions.bits, repeats] for slots in decisions.slots)
-
-    partial = map_batches(grams, lambda rows: combined_counts(count(rows)), "cell int, n long")
-    totals = partial.groupBy("cell").agg(F.sum("n").cast("float").alias("n")).toArrow()
-    counts = np.zeros(2 << contexts.table_bits, np.float32)
-    counts[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    return Predictor(contexts, counts.reshape(-1, 2))
+            yield from ([2 * keys + decisions.bits, repeats] for keys in decisions.keys)
+
+    partial = map_batches(grams, lambda rows: combined_counts(count(rows)), "cell long, n long")
+    sums = F.expr("sum(n * (1 - cell % 2)) AS zeros"), F.expr("sum(n * (cell % 2)) AS ones")
+    return partial.groupBy(F.expr("cell DIV 2 AS key")).agg(*sums)
+
+
+def _fill_table(bit_counts: DataFrame, max_bits: int) -> np.ndarray:
+    slots = 1 << min((_SLOTS_PER_KEY * bit_counts.count()).bit_length(), max_bits)
+    placed = bit_counts.withColumn("place", F.shiftright("key", CHECK_BITS) % slots)
+    winners = top_per_group(placed, ["place"], [F.expr("zeros + ones").desc(), "key"], 1)
+    entry = "float(zeros)", "float(ones)", f"float(key % {1 << CHECK_BITS})"
+    places, *columns = winners.selectExpr("int(place)", *entry).toArrow().columns
+    table = np.zeros((slots, len(entry)), np.float32)
+    table[places.to_numpy()] = np.column_stack([column.to_numpy() for column in columns])
+    return table
 
 
 def _train_mixers(

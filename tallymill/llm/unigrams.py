@@ -1,7 +1,8 @@
 """A smoothed unigram model of words, exact for a vocabulary of any size.
 
 Tokens are the lower-cased words of a text and one end token. The frequent ones, which would be the
-hot keys of a join, are looked up inside the tasks. Only rare words are joined to the stored counts.
+hot keys of a join, are looked up inside the tasks. Only rare words are joined to the stored counts,
+and those that are nevertheless common in the scored texts are salted.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.arrays import offsets_of, row_sums, to_lists
 from tallymill.llm.tasks import Batches, Columns, combined_counts, map_batches, slices
 from tallymill.llm.texts import Texts
+from tallymill.operators import joins
 from tallymill.runtime.workspace import stored
 
 SMOOTHING = 0.5
@@ -26,6 +28,8 @@ PARTIAL_COLUMNS = "n_tokens long, n_frequent long, log_counts double, rare array
 
 # No word is empty, so this can stand for the end of a text.
 _END = b""
+# Hot keys are spotted in one of so many rows. That steers only how the join is dealt to tasks.
+_ROWS_PER_LOOK = 32
 
 
 @dataclass(frozen=True)
@@ -56,10 +60,13 @@ class Unigrams:
         rows = stored(partial.withColumn("row", F.monotonically_increasing_id()), "unigram-scores")
         gain = F.log10(F.col("n") / SMOOTHING + 1)
         # One long key is sorted by radix; an equality of the words would become a second key.
-        same_word = F.expr("xxhash64(token) = xxhash64(word) AND token BETWEEN word AND word")
+        tokens = rows.select("row", F.explode("rare").alias("token"))
+        tokens = tokens.withColumn("key", F.xxhash64("token"))
+        glimpse = tokens.where(F.col("row") % _ROWS_PER_LOOK == 0)
         gains = (
-            rows.select("row", F.explode("rare").alias("token"))
-            .join(self.counts, same_word)
+            joins.HotKeys.find(glimpse, "key", joins.ROWS_PER_TASK // _ROWS_PER_LOOK + 1)
+            .join(tokens, self.counts.withColumn("key", F.xxhash64("word")))
+            .where("token BETWEEN word AND word")
             .groupBy("row")
             .agg(F.count("*").alias("n_rare"), F.sum(gain).alias("gain"))
         )

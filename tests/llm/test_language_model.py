@@ -3,7 +3,8 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,32 @@ def streams_of(*texts):
     return token_streams(Texts.of(pa.array(texts)))
 
 
+def path_of(contexts, before, byte):
+    """The nodes and bits of a byte's Huffman code."""
+    steps = slice(*contexts.code_offsets[256 * before + byte :][:2])
+    return list(zip(contexts.nodes[steps].tolist(), contexts.bits[steps].tolist(), strict=True))
+
+
+def spaced_words(text):
+    return [word.encode() + b" " for word in words_of(text, lower=True)] + [b"\n"]
+
+
+def echo_hints(contexts, text):
+    """For each decision, the log-odds of a one by what followed the last three words before."""
+    words, followers, before, hits = spaced_words(text), {}, 0, 0
+    for place, word in enumerate(words):
+        context = tuple(words[place - 3 : place]) if place >= 3 else place
+        foreseen, followers[context] = followers.get(context), word
+        for done, byte in enumerate(word):
+            holds = foreseen and foreseen[:done] == word[:done]
+            path = path_of(contexts, before, byte)
+            expected = path_of(contexts, before, foreseen[done]) if holds else []
+            for step in range(len(path)):
+                on_course = holds and expected[:step] == path[:step]
+                yield (2 * expected[step][1] - 1) * math.log(1 + hits / 0.4) if on_course else 0
+            before, hits = byte, min(hits + 1, 127) if expected == path else 0
+
+
 @pytest.fixture(scope="module")
 def model(table):
     return language_model.train(table(TRAINING, DOCS), SMALL)
@@ -65,8 +92,9 @@ def test_the_baseline_of_odd_documents_learns_only_from_training_rows(spark, dat
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_rare_words_are_joined_exactly(table, model):
-    docs = [(n % 5, prose(100 + n) + " unseen" * n) for n in range(12)]
+def test_rare_words_are_joined_exactly_even_if_they_are_hot_keys(table, model):
+    rare = max(words_of(TRAINING[0][1]), key=len)
+    docs = [(n % 5, prose(100 + n) + " unseen" * n + f" {rare}" * 99) for n in range(12)]
     clashing = table([(*row, 0, 0) for row in docs], f"{DOCS}, score int, row int")
     assert_rows(base_columns(language_model.score(clashing, model)), baseline(TRAINING, docs))
 
@@ -78,26 +106,31 @@ def test_a_model_without_training_rows_still_scores(table):
     assert [row.bits_per_byte for row in scored.collect()] == pytest.approx([8, 8])
 
 
-def test_the_chances_of_all_next_bytes_add_up_to_one(model):
-    start = prose(70, 90).lower().encode()
+@pytest.mark.parametrize("repeated", [0, 50])
+def test_the_chances_of_all_next_bytes_add_up_to_one(model, repeated):
+    start = (prose(70, 90) + " " + prose(70, 90)[:repeated]).lower().encode()
     streams = Texts.of(pa.array([start, *(start + bytes([byte]) for byte in range(256))]))
     before, *after = code_lengths(model, streams)
     assert sum(2 ** (before - bits) for bits in after) == pytest.approx(1, abs=1e-3)
 
 
 def test_side_by_side_scoring_equals_one_decision_at_a_time(model):
-    text, predictor = prose(71, 150, "de"), model.predictor.value
+    passage, predictor = prose(71, 150, "de"), model.predictor.value
+    text = f"{passage} {passage.replace(' die ', ' dieser ')} a a a a a a ab {passage[:300]}"
     decisions = predictor.contexts.decisions(ngrams(streams_of(text), max(SMALL.orders)))
     state, pending, bits = model.mixer_state.astype(float), np.zeros(len(model.mixer_state)), 0
-    opinions = zip(*predictor.opinions(decisions), decisions.bits, strict=True)
-    for number, (inputs, gate, bit) in enumerate(opinions, start=1):
-        mixed = state[:-BANDS].reshape(GATES, -1)[gate] @ inputs
+    hints, trust, pull = echo_hints(predictor.contexts, text), 1, 0
+    opinions = zip(*predictor.opinions(decisions), hints, decisions.bits, strict=True)
+    for number, (inputs, gate, hint, bit) in enumerate(opinions, start=1):
+        mixed = state[:-BANDS].reshape(GATES, -1)[gate] @ inputs + trust * hint
         band = int(np.clip(mixed + BANDS // 2, 0, BANDS - 1)) - BANDS
         chance = 1 / (1 + math.exp(-mixed - state[band]))
         bits -= math.log2(chance if bit else 1 - chance)
         pending[:-BANDS].reshape(GATES, -1)[gate] += (bit - chance) * inputs
         pending[band] += bit - chance
+        pull += (bit - chance) * hint
         if number % STEP_DECISIONS == 0:
+            trust, pull = trust + SMALL.adaptation_rate * pull, 0
             state, pending = state + SMALL.adaptation_rate * pending, 0 * pending
     among_others = code_lengths(model, streams_of("", text, prose(72, 900)))
     assert among_others[1] == pytest.approx(bits, rel=1e-4)
@@ -117,11 +150,38 @@ def test_many_texts_score_as_each_does_alone(model):
     assert code_lengths(model, streams_of(*texts)) == pytest.approx(alone, rel=1e-6)
 
 
-def test_a_long_text_is_scored_whole_in_windows(model, monkeypatch):
-    streams = streams_of("short", prose(73, 3_000))
-    whole = code_lengths(model, streams, rate=0)
-    monkeypatch.setattr(context_mixing, "_WINDOW_BYTES", 1_000)
-    assert code_lengths(model, streams, rate=0) == pytest.approx(whole, rel=1e-5)
+@pytest.mark.parametrize("window", [1, 1_500, 7_777])
+def test_a_long_text_scores_and_adapts_alike_in_windows_of_any_size(model, monkeypatch, window):
+    streams = streams_of("short", prose(73, 3_000, "de") + " " + prose(73, 900, "de"))
+    whole = code_lengths(model, streams)
+    monkeypatch.setattr(context_mixing, "_WINDOW_BYTES", window)
+    assert code_lengths(model, streams) == pytest.approx(whole, rel=1e-7)
+
+
+def test_a_repeated_passage_costs_far_less_than_a_new_one(model):
+    passage = prose(74) + " "
+    once, twice, often = code_lengths(model, streams_of(passage, passage * 2, passage * 50))
+    assert twice < 1.1 * once and often < 2 * once
+
+
+@pytest.mark.parametrize("table_bits", [10, 18])
+def test_a_context_finds_its_exact_counts_or_none_even_in_a_full_table(table, model, table_bits):
+    if table_bits != SMALL.table_bits:
+        model = language_model.train(table(TRAINING, DOCS), Settings(table_bits=table_bits))
+    predictor, counts = model.predictor.value, defaultdict(lambda: [0, 0])
+    streams = [bytes(4) + b"".join(spaced_words(text)) for _, text in TRAINING]
+    grams = Counter(stream[at : at + 5] for stream in streams for at in range(len(stream) - 4))
+    paths = {gram: path_of(predictor.contexts, *gram[3:]) for gram in grams}
+    for gram, order in product(grams, SMALL.orders):
+        for node, bit in paths[gram]:
+            counts[gram[4 - order : 4], node][bit] += grams[gram]
+    decisions, found = predictor.contexts.decisions(np.array(list(map(int.from_bytes, grams)))), {}
+    for order, keys in zip(SMALL.orders, decisions.keys, strict=True):
+        asked = ((gram[4 - order : 4], node) for gram in grams for node, _ in paths[gram])
+        found.update(zip(asked, np.transpose(predictor.look_up(keys)).tolist(), strict=True))
+    kept = {key: pair for key, pair in found.items() if any(pair)}
+    assert kept.items() <= counts.items() and len(kept) == predictor.load * len(predictor.counts)
+    assert len(kept) >= min(0.85 * len(counts), 0.99 * 2**table_bits)
 
 
 def test_mixing_training_and_adapting_each_pay_on_held_out_text(model):
