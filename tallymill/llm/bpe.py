@@ -186,7 +186,9 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``ids``, the tokens of each whole text. A null or empty text has none.
 
-    Rows are independent, so repeated rows stay repeated. An old ``ids`` column is replaced.
+    Rows are independent, so repeated ones stay and no rows give none. An old ``ids`` column is
+    replaced. A task needs about 25 times its longest text in memory, and up to 150 times the
+    longest run of one letter.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -199,7 +201,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the text of each row's ids, special tokens included.
 
-    A null list gives the empty text; null and unknown ids are skipped.
+    A null list gives the empty text; null and unknown ids are skipped. Rows are independent, so
+    repeated ones stay and no rows give none. An old ``decoded`` column is replaced.
     """
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -210,7 +213,11 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFra
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """``encode`` and then ``decode`` in one Python worker per task, where chaining needs two."""
+    """``encode`` and then ``decode`` in one Python worker per task, where chaining needs two.
+
+    A null text has no ids and decodes to the empty text. Repeated rows, empty tables, old columns
+    with the two new names and very long texts fare as they do there.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def both(texts: Texts) -> Columns:

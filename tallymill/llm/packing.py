@@ -54,7 +54,8 @@ def cut_into_pieces(
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` as little-endian 32-bit
     numbers. All pieces but a document's first are full. A null or empty text is one piece that
-    holds ``end_id``. Repeated rows and null ids give pieces like any other row.
+    holds ``end_id``. Repeated rows and null ids give pieces like any other row. Other columns are
+    ignored, and no rows give none. A task needs the memory that ``bpe.encode`` states.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -82,7 +83,8 @@ def pack(
 
     Every row is placed, even if its key is null or repeated. Pieces of one length take their slots
     in the order of a hash of ``key``, whatever the partitioning. Old columns of the two new names
-    are replaced. A length that is null or outside 1 to ``capacity`` raises ``ValueError``.
+    are replaced. A length that is null or outside 1 to ``capacity`` raises ``ValueError``. No
+    rows give none.
     """
     rows = without(pieces, "sequence_id", "offset").select(
         F.struct("*").alias("row"),
@@ -106,7 +108,11 @@ def pack(
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``length`` and its ``ids`` end to end."""
+    """One row per sequence of packed pieces: its ``length`` and its ``ids`` end to end.
+
+    It takes the rows of ``pack`` and holds one sequence at a time. A piece with null ``ids`` makes
+    its sequence's ``ids`` null. Other columns are ignored, and no rows give none.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(in_order, F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), joined.alias("ids"))

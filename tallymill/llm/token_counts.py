@@ -20,7 +20,11 @@ from tallymill.operators.ranking import running_sums
 
 
 def length_histogram(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """``length`` in tokens and ``n_docs``, the rows of that length. A null text has length 0."""
+    """``length`` in tokens and ``n_docs``, the rows of that length. A null text has length 0.
+
+    Repeated rows count each time. Other columns are ignored, whatever their names, and no rows give
+    none. A task needs the memory that ``bpe.encode`` states.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def lengths(texts: Texts) -> Columns:

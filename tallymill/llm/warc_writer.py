@@ -24,7 +24,9 @@ def write_pages(
     Each file is one fast gzip stream, to be made seekable by ``warc_archives.normalise``. Among
     equal payloads of ``min_revisit_bytes`` or more, the smallest page id is a response and larger
     ids are revisits of it. Rows that repeat that id, or have none, are responses too. Null HTML is
-    an empty payload and a null URL is ``about:blank``. ``captured`` is taken as UTC.
+    an empty payload and a null URL is ``about:blank``. ``captured`` is taken as UTC. Other columns
+    are ignored, whatever their names, and no rows give no records. A task holds a few copies of
+    its largest page.
     """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select(

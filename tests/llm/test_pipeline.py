@@ -2,6 +2,7 @@
 
 import struct
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -9,7 +10,8 @@ from tallymill.llm import queries
 from tallymill.llm.__main__ import main
 from tallymill.sources.editions import read_current
 from tests.comparison import assert_rows, rows_of
-from tests.llm.samples import DOCS, junk, odd_docs, prose
+from tests.llm.samples import DOCS, junk, odd_docs, prose, words_of
+from tests.llm.test_quality import plain_features
 
 COLUMNS = f"{DOCS}, lang string, kept string, score string, document string, spans string"
 LABELS = "doc_id bigint, quality int"
@@ -56,11 +58,50 @@ def test_the_packed_ids_decode_to_the_clean_documents(spark, corpus, tokenizer,
     assert losses
 
 
-@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
-def test_every_stage_takes_odd_rows(spark, table, corpus, stage):
-    rows = [(*row, *[None] * 5) for row in odd_docs()]
-    result = stage(spark, table(rows, COLUMNS), corpus)
-    assert {(None,), (3,), (11,)} <= set(rows_of(result.select("doc_id")))
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_every_stage_gives_odd_rows_their_defined_result(spark, table, corpus, ids_of, name):
+    docs = odd_docs()
+    rows = [(*row, *[None] * 5) for row in docs]
+    result = dict(corpus_pipeline.STAGES)[name](spark, table(rows, COLUMNS), corpus)
+    if name == "quality_rules":
+        rows = [row for row in rows if len(words_of(row[1])) >= 20]
+    elif name == "quality_classifier":
+        features = np.array([plain_features(text) for _, text in docs])
+        scores = queries.quality_forest(spark, corpus).probabilities(features)
+        rows = [row for row, score in zip(rows, scores, strict=True) if score >= 0.7]
+        assert {None, 3, 11} <= {row[0] for row in rows}
+    elif name == "simhash_near_dedup":
+        # The texts without words are one group, and one row is there twice.
+        rows = [row for row in set(rows) if row[0] not in (1, 2)]
+    elif name == "best_fit_packing":
+        result, rows = result.select("doc_id", "ids"), []
+        for number, ids in ((number, [*ids_of(text), 0]) for number, text in docs):
+            pieces = (ids[max(end - 2_048, 0) : end] for end in range(len(ids), 0, -2_048))
+            rows += [(number, struct.pack(f"<{len(piece)}I", *piece)) for piece in pieces]
+    assert_rows(result, rows)
+
+
+def test_without_labels_the_classifier_passes_all_documents_on(spark, data_dir):
+    folder = data_dir(documents=(with_clashing_columns(CLEAN), COLUMNS), labels=([], LABELS))
+    with pytest.warns(UserWarning, match="all are kept"):
+        pieces = corpus_pipeline.run(spark, folder)
+    assert_rows(pieces.select("doc_id"), [(number,) for number, _ in CLEAN])
+
+
+def test_the_character_count_follows_a_pseudonym_of_another_length(spark, table):
+    texts = [f"Born on {day} September 1999." for day in range(1, 9)]
+    docs = table([(text, len(text)) for text in texts], "text string, n_chars bigint")
+    replaced = rows_of(corpus_pipeline.replace_personal_data(spark, docs, ""))
+    assert all(len(text) == n for text, n in replaced) and len(dict(map(reversed, replaced))) > 1
+
+
+def test_neither_command_line_makes_pseudonyms_without_a_key(spark, tmp_path):
+    output = str(tmp_path / "out")
+    with pytest.raises(SystemExit, match=queries.PSEUDONYM_KEY_SETTING):
+        main(["pseudonymised_documents", "--data-dir", str(tmp_path), "--output", output])
+    with pytest.raises(SystemExit, match=queries.PSEUDONYM_KEY_SETTING):
+        corpus_pipeline.main(str(tmp_path), output)
+    assert not list(tmp_path.iterdir())
 
 
 @pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
