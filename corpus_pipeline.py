@@ -5,7 +5,9 @@ and works on all that the stage before it kept. All but the last return the colu
 given, whatever their names. Null, empty and very short texts go in the first stage, repeated rows
 go in the third, and no documents give no pieces.
 
-    spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py <tables> <new output folder>
+    spark-submit --properties-file secrets.conf corpus_pipeline.py <tables> <new output folder>
+
+The settings must name ``spark.checkpoint.dir`` and ``spark.tallymill.pseudonyms.secret``.
 """
 
 import sys
@@ -14,22 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm import bpe, packing, pseudonyms, quality_classifier, quality_rules, simhash
-from tallymill.llm.queries import pseudonym_key, quality_forest
+from tallymill.llm.queries import pseudonym_key, quality_forest, require_pseudonym_key
 from tallymill.runtime.session import build_session
 from tallymill.runtime.workspace import Workspace
 from tallymill.sources.tables import read_spread
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, too repetitive or too far from every language of these documents."""
-    verdicts = quality_rules.judge(_wrapped(docs), quality_rules.fit_references(docs))
+    """Drop what is too short, too repetitive or too far from its language's reference."""
+    verdicts = quality_rules.judge(_wrapped(docs, "lang"), quality_rules.fit_references(docs))
     return verdicts.where("kept").select("document.*")
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the raw corpus, which still has its junk."""
-    scored = quality_classifier.classify(_wrapped(docs), quality_forest(spark, sf_dir))
-    return scored.where("predicted = 1").select("document.*")
+    """Drop what the classifier rejects, or nothing, with a warning, if there are no usable labels.
+
+    It learns from the raw corpus, which still has its junk.
+    """
+    return quality_classifier.keep_accepted(docs, quality_forest(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +42,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms into the texts. They keep their lengths, so no other column changes."""
+    """Put pseudonyms into the texts. Where that changes a length, ``n_chars`` follows."""
     replaced = pseudonyms.pseudonymise(_wrapped(docs), pseudonym_key(spark))
     updated = F.col("document").withField("text", F.col("text"))
+    if kind := dict(docs.dtypes).get("n_chars"):
+        growth = F.length("text") - F.length("document.text")
+        updated = updated.withField("n_chars", (F.col("document.n_chars") + growth).cast(kind))
     return replaced.select(updated.alias("document")).select("document.*")
 
 
@@ -70,11 +77,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
+def main(tables: str, output: str) -> None:
+    """Store the packed pieces of a corpus. Without a key of one's own, nothing is run."""
+    spark = build_session()
+    require_pseudonym_key(spark)
+    run(spark, tables).write.parquet(output)
+
+
+def _wrapped(docs: DataFrame, *others: str) -> DataFrame:
     """The text beside the whole row, whose columns an operator's own then cannot replace."""
-    return docs.select(F.struct("*").alias("document"), "text")
+    return docs.select(F.struct("*").alias("document"), "text", *others)
 
 
 if __name__ == "__main__":
-    tables, output = sys.argv[1:]
-    run(build_session(), tables).write.parquet(output)
+    main(*sys.argv[1:])
