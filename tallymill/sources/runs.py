@@ -121,7 +121,7 @@ class RunFiles:
 
         ``run_no`` is the place in ``runs``. ``position`` counts a run's records from 1, and is null
         for the ``header`` atop each file. ``record_id`` does so across runs, but counts the header
-        that opens a run too. ``split_start`` is the ``record_no`` with which a ``split`` begins.
+        that opens a run too. ``split_start`` is a ``split``'s first ``record_no`` with a position.
         """
         chosen = set(self.runs) - self.faults.keys() if runs is None else set(runs)
         files = [file for run in self.runs if run in chosen for file in self.files[run]]
@@ -150,7 +150,8 @@ class RunFiles:
                 opens = bool(header) and not place and not is_continued(run)
                 position, ids = position - bool(header), ids - bool(header) + opens
                 facts = rule, header, _places(header), position, ids, opens, run_no, *run[:2]
-                rows += [(split.number, split.records_before + 1, *facts) for split in file.splits]
+                for split in file.splits:
+                    rows.append((split.number, max(split.records_before, bool(header)) + 1, *facts))
                 position, ids = position + file.records, ids + file.records
         return rows
 
