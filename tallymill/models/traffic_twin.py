@@ -65,10 +65,16 @@ def generate_requests(profile: Profile, rows: int, seed: int) -> DataFrame:
         return no_rows(spark, TRAFFIC)
     if not names.rows:
         raise ValueError("a profile of no requests cannot give any")
-    requests = _shuffled(spark.range(rows, numPartitions=task_count(spark)), rows, seed)
+
+    def real_row(aspect: str) -> Column:
+        place = _shuffled(F.col("id"), rows, f"{seed}:{aspect}").cast("decimal(19,0)")
+        return F.call_function("div", place * names.rows, F.lit(rows)).alias(aspect)
+
+    # Filters are not pushed through a generator, so each number is shuffled only once.
+    places = F.inline(F.array(F.struct(*map(real_row, ASPECTS))))
+    requests = spark.range(rows, numPartitions=task_count(spark)).select("id", places)
     for aspect in ASPECTS:
-        scaled = F.expr(f"CAST({aspect} AS DECIMAL(19)) * {names.rows}BD DIV {rows}")
-        requests = _with_class(requests.withColumn(aspect, scaled), aspect, profile, names.rows)
+        requests = _with_class(requests, aspect, profile, names.rows)
 
     draws, digits = Draws(seed, F.col("id")), F.col("responses.size_digits")
     microseconds = F.col("hours.hour") * 3_600_000_000 + draws.below("moment", 3_600_000_000)
@@ -153,22 +159,20 @@ def _unused_names(traffic: DataFrame) -> DataFrame:
             return local_rows(traffic.sparkSession, [names], columns)
 
 
-def _shuffled(numbers: DataFrame, rows: int, seed: int) -> DataFrame:
-    """Add one permutation of ``id`` per aspect, without moving any row.
+def _shuffled(number: Column, rows: int, salt: str) -> Column:
+    """A number's image under a permutation of ``range(rows)``, so that no row has to move.
 
     This is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012): each round pairs all
     numbers by a reflection, and a coin that both partners can toss decides whether they swap.
     """
-    numbers = numbers.withColumns(dict.fromkeys(ASPECTS, F.col("id")))
-    for number in range(_SHUFFLE_ROUNDS):
-        swapped = {}
-        for aspect in ASPECTS:
-            salt = f"'{seed}:{aspect}:{number}'"
-            partner = f"pmod(pmod(xxhash64({salt}), {rows}) - {aspect}, {rows})"
-            coin = f"xxhash64({salt}, greatest({aspect}, {partner})) < 0"
-            swapped[aspect] = F.expr(f"if({coin}, {partner}, {aspect})")
-        numbers = numbers.withColumns(swapped)
-    return numbers
+
+    def swap_or_not(value: Column, key: Column) -> Column:
+        partner = F.pmod(F.pmod(key, F.lit(rows)) - value, F.lit(rows))
+        return F.when(F.xxhash64(key, F.greatest(value, partner)) < 0, partner).otherwise(value)
+
+    digests = (hashlib.sha256(f"{salt}:{n}".encode()).digest() for n in range(_SHUFFLE_ROUNDS))
+    keys = constant([int.from_bytes(digest[:7]) for digest in digests], "array<bigint>")
+    return F.aggregate(keys, number, swap_or_not)
 
 
 def _with_class(requests: DataFrame, aspect: str, profile: Profile, total: int) -> DataFrame:
