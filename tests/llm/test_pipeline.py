@@ -71,8 +71,8 @@ def test_every_stage_gives_odd_rows_their_defined_result(spark, table, corpus, i
         rows = [row for row, score in zip(rows, scores, strict=True) if score >= 0.7]
         assert {None, 3, 11} <= {row[0] for row in rows}
     elif name == "simhash_near_dedup":
-        # The texts without words are one group, and one row is there twice.
-        rows = [row for row in set(rows) if row[0] not in (1, 2)]
+        # The texts without words are one group, the runs of "a" another, and one row is repeated.
+        rows = [row for row in set(rows) if row[0] not in (1, 2, 8)]
     elif name == "best_fit_packing":
         result, rows = result.select("doc_id", "ids"), []
         for number, ids in ((number, [*ids_of(text), 0]) for number, text in docs):
