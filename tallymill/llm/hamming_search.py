@@ -5,8 +5,8 @@ Those that agree on a block form a bucket, and whole buckets are hashed to shard
 only has to search the trees of its own few shards. A crowded bucket is split again in the same way
 on its remaining bits, which bounds every bucket and loses no link.
 
-Tasks build the trees. They are then broadcast a wave of bounded size at a time, and the table of
-fingerprints streams past them where it lies, each row descending the tree of its shard.
+Tasks build the trees. They are then broadcast a wave of bounded size at a time, and that wave's rows
+of the fingerprint table stream past them, each descending the tree of its shard.
 """
 
 from collections.abc import Iterator
@@ -67,7 +67,8 @@ def connecting_links(
     spark, scratch = trees.sparkSession, Workspace(trees.sparkSession, "hamming-search")
     # A folder per wave lets each wave read just its own part of both tables.
     for name, table in {"trees": trees, "probes": probes}.items():
-        table.join(waves, "shard").write.partitionBy("wave").parquet(scratch.path(name))
+        by_wave = table.join(waves, "shard").hint("rebalance", "wave")
+        by_wave.write.partitionBy("wave").parquet(scratch.path(name))
     names = [entry.name for entry in filesystem.list_folder(spark, scratch.path("trees"))]
     filesystem.make_folder(spark, scratch.path("links"))
     map_concurrently(spark, partial(_search_wave, scratch, radius), names)
