@@ -351,6 +351,14 @@ def test_a_new_file_under_a_swept_name_gets_a_whole_copy(archive, workspace, pro
     assert protected() == {"2024-03-01-dev_safe": parts}
 
 
+def test_a_file_that_is_written_again_from_its_start_is_not_copied_twice(archive, protected):
+    for content in (b"id\n1\n", b"id\n1\n2\n3\n", b"id\n1\n2\n", b"id\n1\n2\n3\n4\n", b"id\n4\n"):
+        write_bytes(archive, "dev", content)
+        encrypt_exports(archive, KEY, TODAY)
+    parts = [[["id"], *sealed(rows)] for rows in ("1", "23", "4", "4")]
+    assert protected() == {"2024-03-01-dev_safe": parts}
+
+
 def test_a_staged_copy_that_lacks_a_row_is_not_published(archive, workspace, monkeypatch):
     write_bytes(archive, "a", b"id\n1\n2\n")
     write_bytes(archive, "b", b"id\n3\n")
