@@ -5,8 +5,8 @@ Those that agree on a block form a bucket, and whole buckets are hashed to shard
 only has to search the trees of its own few shards. A crowded bucket is split again in the same way
 on its remaining bits, which bounds every bucket and loses no link.
 
-Tasks build the trees. They are then broadcast a wave of bounded size at a time, and that wave's rows
-of the fingerprint table stream past them, each descending the tree of its shard.
+Tasks build the trees. They are then broadcast a wave of bounded size at a time, and that wave's
+rows of the fingerprint table stream past them, each descending the tree of its shard.
 """
 
 from collections.abc import Iterator
