@@ -3,9 +3,11 @@
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
+from functools import lru_cache
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = "\\*?[]{}"
@@ -31,8 +33,9 @@ def literal_path(path: str) -> str:
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path as a Hadoop object."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    path_class, settings = _hadoop(spark.sparkContext)
+    hadoop_path = path_class(path)
+    return hadoop_path.getFileSystem(settings), hadoop_path
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -145,3 +148,8 @@ def write_small_file(spark: SparkSession, path: str, content: str | bytes) -> No
         stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     finally:
         stream.close()
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

@@ -28,6 +28,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def cloned_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, which can be changed without affecting other jobs."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks the session uses for a shuffle, and at least one per core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -97,5 +97,5 @@ def local_rows(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> D
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table that the optimiser can recognise as empty."""
-    columns = [F.lit(None).cast(kind).alias(name) for name, kind in schema.items()]
-    return one_row(spark).select(*columns).limit(0)
+    columns = [f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in schema.items()]
+    return one_row(spark).selectExpr(*columns).limit(0)

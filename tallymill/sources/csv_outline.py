@@ -23,10 +23,23 @@ STRETCH_LINES = 1 << 16
 # A line's mark is its row followed by these bits. Lines that only pass their state on need none.
 _OPENS, _STAYS_INSIDE, _BLANK = 1, 2, 4
 _MARK_BITS = 3
+_MARK = f"shiftleft(row, {_MARK_BITS}) + kind"
 _BYTE_ORDER_MARK_BYTES = 3
 _COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 _IN_CELL, _IN_RECORD = "it ends inside a quoted cell", "it ends inside a record"
 
+_IS_FIRST_RECORD = f"start = 0 AND row = 0 AND kind & {_OPENS | _BLANK} = 0"
+# Each of these is aggregated per stretch, and then in the same way per split.
+_TOTALS = {
+    "bytes": ("sum", "octet_length(line) + int(after_feed)"),
+    "feeds": ("max", "feeds + 1"),
+    "end_row": ("max", "row + 1"),
+    "head": ("min", f"if(kind & {_STAYS_INSIDE} = 0, row + 1, NULL)"),
+    "last_mark": ("max", _MARK),
+    "first": ("max", rf"if({_IS_FIRST_RECORD}, substring_index(line, '\r', 1), NULL)"),
+    "garbled": ("max", f"encoding = {GARBLED}"),
+    "first_cut": ("min", f"if(encoding = {CUT}, feeds + 1, NULL)"),
+}
 # From each state: a line begins no record if it is blank or begins inside quotes.
 _STRETCH_OUTCOMES = f"""
     transform(array(0, 1), state -> aggregate(
@@ -89,40 +102,24 @@ def outline(lines: DataFrame, growing: bool) -> list[CsvFile]:
 
 
 def _summarise_splits(lines: DataFrame) -> DataFrame:
-    line, row, kind = F.col("line"), F.col("row"), F.col("kind")
+    line, split = F.col("line"), ["path", "start", "size"]
     bits = {
         _OPENS: ends_inside_quotes(line),
         _STAYS_INSIDE: ends_inside_quotes(line, starts_inside=True),
         _BLANK: line.isin("", "\r"),
     }
-    is_first = F.expr(f"start = 0 AND row = 0 AND kind & {_OPENS | _BLANK} = 0")
-    mark = F.shiftleft(row, _MARK_BITS) + kind
-    # Each of these is aggregated per stretch, and then in the same way per split.
-    totals = {
-        "bytes": (F.sum, F.octet_length(line) + F.col("after_feed").cast("int")),
-        "feeds": (F.max, F.col("feeds") + 1),
-        "end_row": (F.max, row + 1),
-        "head": (F.min, F.when(kind.bitwiseAND(_STAYS_INSIDE) == 0, row + 1)),
-        "last_mark": (F.max, mark),
-        "first": (F.max, F.when(is_first, F.substring_index(line, "\r", 1))),
-        "garbled": (F.max, F.col("encoding") == GARBLED),
-        "first_cut": (F.min, F.when(F.col("encoding") == CUT, F.col("feeds") + 1)),
-    }
-    split = ["path", "start", "size"]
-    stretches = (
+    marks = f"sort_array(collect_list(if(kind = {_STAYS_INSIDE}, NULL, {_MARK}))) AS marks"
+    per_stretch = (f"{total}({value}) AS {name}" for name, (total, value) in _TOTALS.items())
+    in_order = "sort_array(collect_list(struct(first_row, outcomes))) AS stretches"
+    per_split = (f"{total}({name}) AS {name}" for name, (total, _) in _TOTALS.items())
+    return (
         lines.withColumn("kind", sum(bit * holds.cast("int") for bit, holds in bits.items()))
-        .groupBy(*split, (row - row % STRETCH_LINES).alias("first_row"))
-        .agg(
-            F.sort_array(F.collect_list(F.when(kind != _STAYS_INSIDE, mark))).alias("marks"),
-            *(combine(value).alias(name) for name, (combine, value) in totals.items()),
-        )
+        .groupBy(*split, F.expr(f"row - row % {STRETCH_LINES} AS first_row"))
+        .agg(*map(F.expr, [marks, *per_stretch]))
         .withColumn("outcomes", F.expr(_STRETCH_OUTCOMES))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("first_row", "outcomes"))).alias("stretches")
-    return (
-        stretches.groupBy(*split)
-        .agg(in_order, *(combine(name).alias(name) for name, (combine, _) in totals.items()))
-        .select(*split, *totals, F.expr(_SPLIT_OUTCOMES).alias("outcomes"))
+        .groupBy(*split)
+        .agg(*map(F.expr, [in_order, *per_split]))
+        .selectExpr(*split, *_TOTALS, f"{_SPLIT_OUTCOMES} AS outcomes")
     )
 
 

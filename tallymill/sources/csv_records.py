@@ -7,6 +7,7 @@ which it begins to the split in which their record began, and then joins its own
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 from tallymill.functions.csv_text import cells_of, ends_inside_quotes
 from tallymill.operators.joins import join_listed
 from tallymill.runtime.session import task_count
+from tallymill.schemas import no_rows
 from tallymill.sources.csv_outline import CsvFile, outline
 from tallymill.sources.splits import SplitReader
 
+_RECORDS = {"split": "int", "record_no": "bigint", "line_no": "bigint", "record": "string"}
 _SPLIT_COLUMNS = """
     path string, records bigint,
     split int, start bigint, records_before bigint, feeds_before bigint, head bigint, owner int
@@ -59,17 +62,15 @@ class CsvFiles:
         ``split`` is the number of the split in which the record begins, whose records share a task.
         """
         files = self.files if files is None else files
-        line = F.substring_index("line", "\r", 1).alias("record")
-        records = (
-            self._lines([file for file in files if file.simple])
-            .withColumn("record_no", F.expr("records_before + row + 1"))
-            .where("record_no <= records")
-            .select("split", "record_no", "line_no", line)
-        )
+        parts = [no_rows(self._reader.spark, _RECORDS)]
+        if simple := [file for file in files if file.simple]:
+            numbered = self._lines(simple).withColumn("no", F.expr("records_before + row + 1"))
+            record = F.substring_index("line", "\r", 1)
+            parts.append(numbered.where("no <= records").select("split", "no", "line_no", record))
         if others := [file for file in files if not file.simple]:
             tasks = min(sum(len(file.splits) for file in others), task_count(self._reader.spark))
-            records = records.union(_join_lines(self._lines(others), tasks))
-        return records
+            parts.append(_join_lines(self._lines(others), tasks))
+        return reduce(DataFrame.union, parts)
 
     def with_paths(self, records: DataFrame) -> DataFrame:
         """Add the ``path`` of each record's file."""

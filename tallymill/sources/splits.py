@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.runtime import filesystem
-from tallymill.runtime.session import estimated_bytes, split_limits
+from tallymill.runtime.session import cloned_session, estimated_bytes, split_limits
 from tallymill.schemas import no_rows
 
 LINES = {
@@ -44,10 +44,7 @@ class SplitReader:
 
     def __init__(self, spark: SparkSession, paths: Sequence[str]):
         # A scan takes its split size from the session that opened the files.
-        self.spark, self._opener = spark, spark.newSession()
-        for name, value in spark.conf.getAll.items() - self._opener.conf.getAll.items():
-            if not name.startswith("spark.") or spark.conf.isModifiable(name):
-                self._opener.conf.set(name, value)
+        self.spark, self._opener = spark, cloned_session(spark)
         self._all = self._open(paths)
         least, most = split_limits(spark)
         share = estimated_bytes(self._all) // spark.sparkContext.defaultParallelism if paths else 0
