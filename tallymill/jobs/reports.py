@@ -1,7 +1,7 @@
 """Report jobs. Each reads CSV files and publishes its sections as one edition of ``output``.
 
-With ``single_line``, which declares that no cell holds a line break, even one file is read by many
-tasks. No job caches its largest input.
+Even one large file is read by many tasks; ``single_line``, which declares that no cell holds a line
+break, saves a pass over it. No job caches its largest input.
 """
 
 from datetime import date
@@ -28,7 +28,7 @@ def sales_report(
         report.write_all(
             products=totals.select("product_name", "revenue").dropna(),
             dates=totals.select("sale_date", "revenue").dropna().orderBy("sale_date"),
-            best=sales.sales_best_product_and_day(totals),
+            best=sales.best_of(totals),
         )
     return report
 
@@ -51,9 +51,9 @@ def books_report(
         totals = materialize(books.price_totals(catalogue))
         report.write_all(
             schemas=_schemas(books=titles, authors=authors),
-            top_authors=books.books_top_authors(totals, authors),
-            genres=books.books_per_genre(totals),
-            author_means=books.books_author_avg_price(totals, authors),
+            top_authors=books.top_authors(totals, authors),
+            genres=books.genre_counts(totals),
+            author_means=books.author_means(totals, authors),
             recent_books=books.dearest_first(catalogue.where(books.is_published_after(after_year))),
         )
     return report
@@ -87,9 +87,9 @@ def movies_report(
             actors_preview=view_preview(actors, "actors"),
             movie_actors_preview=view_preview(roles, "movie_actors"),
             genre_counts=movies.movies_per_genre(films),
-            busiest_actor=movies.movies_busiest_actor(totals),
-            genre_budgets=movies.movies_genre_avg_budget(totals),
-            same_country=movies.movies_same_country_cast(totals),
+            busiest_actor=movies.busiest_names(totals),
+            genre_budgets=movies.genre_budgets(totals),
+            same_country=movies.shared_countries(totals),
         )
     return report
 

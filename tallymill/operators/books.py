@@ -20,6 +20,21 @@ def books_with_authors(books: DataFrame, authors: DataFrame) -> DataFrame:
     return balanced_join(books, authors, "author_id")
 
 
+def books_top_authors(books: DataFrame, authors: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` author ids with the highest summed price, once for each of their names."""
+    return top_authors(catalogue_totals(books, authors), authors, k)
+
+
+def books_per_genre(books: DataFrame, authors: DataFrame) -> DataFrame:
+    """The number of catalogue rows per genre."""
+    return genre_counts(catalogue_totals(books, authors))
+
+
+def books_author_avg_price(books: DataFrame, authors: DataFrame) -> DataFrame:
+    """Each author id's mean price, once for each of their names, dearest first."""
+    return author_means(price_totals(books), authors)
+
+
 def price_totals(books: DataFrame) -> DataFrame:
     """Per author and genre: the ``books``, how many are ``priced``, and their summed ``prices``."""
     counts = F.count("*").alias("books"), F.count("price").alias("priced")
@@ -33,21 +48,21 @@ def catalogue_totals(books: DataFrame, authors: DataFrame) -> DataFrame:
     return price_totals(books).join(listings, "author_id").withColumns(scaled).drop("count")
 
 
-def books_top_authors(totals: DataFrame, authors: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` author ids with the highest summed price, once for each of their names."""
+def top_authors(totals: DataFrame, authors: DataFrame, k: int = 5) -> DataFrame:
+    """``books_top_authors`` from the catalogue's ``price_totals``."""
     revenues = totals.groupBy("author_id").agg(F.sum("prices").alias("revenue"))
     order = [F.desc_nulls_last("revenue"), "author_id"]
     named = authors.join(F.broadcast(top(revenues, order, k)), "author_id")
     return named.select("author_id", "name", "revenue").distinct().orderBy(*order, "name")
 
 
-def books_per_genre(totals: DataFrame) -> DataFrame:
-    """The number of catalogue rows per genre."""
+def genre_counts(totals: DataFrame) -> DataFrame:
+    """``books_per_genre`` from the catalogue's ``price_totals``."""
     return totals.groupBy("genre").agg(F.sum("books").alias("num_books"))
 
 
-def books_author_avg_price(totals: DataFrame, authors: DataFrame) -> DataFrame:
-    """Each author id's mean price, once for each of their names, dearest first."""
+def author_means(totals: DataFrame, authors: DataFrame) -> DataFrame:
+    """``books_author_avg_price`` from ``price_totals``."""
     mean = F.try_divide(F.sum("prices").cast("double"), F.sum("priced"))
     means = totals.groupBy("author_id").agg(mean.alias("avg_price"))
     named = balanced_join(authors.select("author_id", "name").distinct(), means, "author_id")

@@ -27,6 +27,21 @@ def movie_cast(movies: DataFrame, roles: DataFrame, actors: DataFrame) -> DataFr
     return cast.select(*movies.columns, *actors.columns)
 
 
+def movies_busiest_actor(cast: DataFrame, k: int = 1) -> DataFrame:
+    """The name with the most cast rows. Namesakes count as one."""
+    return busiest_names(cast_totals(cast, BY_NAME), k)
+
+
+def movies_genre_avg_budget(cast: DataFrame) -> DataFrame:
+    """The mean budget per genre over cast rows. Pass the movies instead for an unweighted mean."""
+    return genre_budgets(cast_totals(cast, BY_GENRE))
+
+
+def movies_same_country_cast(cast: DataFrame, more_than: int = 1) -> DataFrame:
+    """The titles with several cast rows from one country."""
+    return shared_countries(cast_totals(cast, BY_TITLE), more_than)
+
+
 def cast_totals(cast: DataFrame, *groupings: Sequence[str]) -> DataFrame:
     """``roles`` and ``avg_budget`` under several groupings at once, named in ``grouped_by``."""
     keys = [key for grouping in groupings for key in grouping]
@@ -35,18 +50,18 @@ def cast_totals(cast: DataFrame, *groupings: Sequence[str]) -> DataFrame:
     return cast.groupingSets(groupings, *keys).agg(name.alias("grouped_by"), *measures)
 
 
-def movies_busiest_actor(totals: DataFrame, k: int = 1) -> DataFrame:
+def busiest_names(totals: DataFrame, k: int = 1) -> DataFrame:
     """From totals ``BY_NAME``, the name with the most cast rows. Namesakes count as one."""
     counts = _grouping(totals, BY_NAME, F.col("roles").alias("num_movies"))
     return top(counts, [F.desc("num_movies"), F.asc_nulls_last("name")], k)
 
 
-def movies_genre_avg_budget(totals: DataFrame) -> DataFrame:
+def genre_budgets(totals: DataFrame) -> DataFrame:
     """From totals ``BY_GENRE``, the mean budget, which is weighted by cast size."""
     return _grouping(totals, BY_GENRE, F.col("avg_budget"))
 
 
-def movies_same_country_cast(totals: DataFrame, more_than: int = 1) -> DataFrame:
+def shared_countries(totals: DataFrame, more_than: int = 1) -> DataFrame:
     """From totals ``BY_TITLE``, the titles with several cast rows from one country."""
     return _grouping(totals, BY_TITLE, F.col("roles").alias("cnt")).where(F.col("cnt") > more_than)
 

@@ -46,11 +46,16 @@ def revenue_totals(sales: DataFrame) -> DataFrame:
     return totals.dropna(how="all", subset=keys)
 
 
-def sales_best_product_and_day(totals: DataFrame) -> DataFrame:
-    """From ``revenue_totals``, one row with the best product and, independently, the best day.
+def sales_best_product_and_day(sales: DataFrame) -> DataFrame:
+    """One row with the best product and, independently, the best day.
 
     The smallest key wins ties. Without sales there is no row.
     """
+    return best_of(revenue_totals(sales))
+
+
+def best_of(totals: DataFrame) -> DataFrame:
+    """``sales_best_product_and_day`` from ``revenue_totals``."""
     product, day = (
         F.min(F.when(F.isnotnull(key), F.struct(-F.col("revenue"), key, "revenue")))
         for key in ("product_name", "sale_date")

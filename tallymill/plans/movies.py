@@ -17,8 +17,8 @@ def _tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "movies", "movie_actors", "actors")
 
 
-def _totals(spark: SparkSession, data_dir: str, grouping: list[str]) -> DataFrame:
-    return movies.cast_totals(movies.movie_cast(*_tables(spark, data_dir)), grouping)
+def _cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movies.movie_cast(*_tables(spark, data_dir))
 
 
 def movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ FROM movie_actors JOIN movies USING (movie_id) JOIN actors USING (actor_id)
 
 def movies_busiest_actor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actor name with the most roles."""
-    return movies.movies_busiest_actor(_totals(spark, data_dir, movies.BY_NAME))
+    return movies.movies_busiest_actor(_cast(spark, data_dir))
 
 
 MOVIES_BUSIEST_ACTOR_SQL = f"""
@@ -56,7 +56,7 @@ GROUP BY ALL ORDER BY num_movies DESC, name NULLS LAST LIMIT 1
 
 def movies_genre_avg_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean budget per genre, weighted by cast size."""
-    return movies.movies_genre_avg_budget(_totals(spark, data_dir, movies.BY_GENRE))
+    return movies.movies_genre_avg_budget(_cast(spark, data_dir))
 
 
 MOVIES_GENRE_AVG_BUDGET_SQL = f"""
@@ -66,7 +66,7 @@ SELECT genre, avg(budget) AS avg_budget FROM ({MOVIE_CAST_SQL}) GROUP BY ALL
 
 def movies_same_country_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles with more than one actor from the same country."""
-    return movies.movies_same_country_cast(_totals(spark, data_dir, movies.BY_TITLE))
+    return movies.movies_same_country_cast(_cast(spark, data_dir))
 
 
 MOVIES_SAME_COUNTRY_CAST_SQL = f"""

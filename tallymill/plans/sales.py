@@ -55,7 +55,7 @@ FROM product_sales WHERE sale_date IS NOT NULL GROUP BY ALL ORDER BY sale_date
 
 def sales_best_product_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product and the day with the highest revenue."""
-    return sales.sales_best_product_and_day(sales.revenue_totals(_sales(spark, data_dir)))
+    return sales.sales_best_product_and_day(_sales(spark, data_dir))
 
 
 SALES_BEST_PRODUCT_AND_DAY_SQL = f"""

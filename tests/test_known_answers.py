@@ -303,7 +303,7 @@ def test_a_twice_listed_author_doubles_genre_counts_but_not_decades(table):
         for number, (author, genre, price, year) in enumerate(shelf)
     ]
     tables = table(rows, schemas.BOOKS), table([(1, "A"), (1, "a"), (2, None)], schemas.AUTHORS)
-    assert_rows(books.books_per_genre(books.catalogue_totals(*tables)), [("Crime", 6), (None, 1)])
+    assert_rows(books.books_per_genre(*tables), [("Crime", 6), (None, 1)])
     expected = [("Crime", 1990, 4, 2, 5.0, 2.5), (None, 2000, 1, 1, None, None)]
     assert_rows(books.genre_decade_prices(*tables), expected)
 
