@@ -4,8 +4,7 @@ Reading follows Python's ``csv`` module. A quote opens a quoted cell only at the
 and is plain text anywhere else, so the inch mark in ``5" disk`` pairs with nothing.
 """
 
-import csv
-import io
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,7 +45,8 @@ def split_cells(record: Column) -> Column:
 
 def cells_of(record: str | None) -> list[str]:
     """``split_cells`` for one record at hand, such as a header."""
-    return next(csv.reader(io.StringIO(record, newline="")), [])
+    found = re.findall(f'(?:"({_QUOTED_TEXT})")?([^,]*),', f"{record},") if record else []
+    return [inner.replace('""', '"') + rest for inner, rest in found]
 
 
 def is_well_formed(record: Column) -> Column:

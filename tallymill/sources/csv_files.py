@@ -47,8 +47,9 @@ READ_OPTIONS = {
     # empty field stays the empty string.
     "nullValue": "\ufdd0\ufdd1",
 }
-# A file is worth sharing once it exceeds a core's share of the input by this factor.
-_UNEVENNESS = 1.5
+# Sharing costs several times the work of one task, so a file must exceed so many cores' shares of
+# the input, or half of it.
+_SHARES = 8
 _SAME_HEADER = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 # With noncharacters for all marks, Spark handles headers but passes lines through unchanged.
 _WHOLE_LINES = {
@@ -143,6 +144,9 @@ def _read(spark: SparkSession, path: str, schema: Schema, single_line: bool) ->
         return spark.read.options(**READ_OPTIONS | _SAME_HEADER).csv(path, ddl(schema))
     files = CsvFiles(spark, list(map(unquote, lines.inputFiles()))).readable()
     files.common_header()
+    if all(file.simple for file in files.files) and len(schema) > 1:
+        # Reading by lines skips those of only blanks, which are records if there is one column.
+        return spark.read.options(**READ_OPTIONS | {"multiLine": "false"}).csv(path, ddl(schema))
     return _parse(files.records().where("record_no > 1"), F.col("record"), schema)
 
 
@@ -150,12 +154,15 @@ def _suits_whole_files(lines: DataFrame, path: str) -> bool:
     """Whether Spark's own reader keeps all cores busy and all cells as they are.
 
     In a file with CRLF line ends it turns a cell's CRLF into LF, and it refuses unnamed columns.
+    But it alone can add the columns of folders like ``day=1``.
     """
-    spark, (header,) = lines.sparkSession, lines.select("value").first()
+    spark, (header, *folder_columns) = lines.sparkSession, lines.first()
+    if folder_columns:
+        return True
     if "\r" in header or "" in cells_of(header):
         return False
     total, cores = estimated_bytes(lines), spark.sparkContext.defaultParallelism
-    limit = int(_UNEVENNESS * max(total / cores, split_limits(spark)[0]))
+    limit = max(total // max(cores // _SHARES, 2), split_limits(spark)[0])
     if total <= limit:
         return True
     return spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()

@@ -87,32 +87,32 @@ class CsvFiles:
 def _join_lines(lines: DataFrame, tasks: int) -> DataFrame:
     """Run the automaton over each split, which begins outside quotes once its head has moved.
 
-    A line keeps the state, flips it, or sets it whatever it was. So the state after a line is the
+    A line keeps the state, flips it, or sets it whatever it was. So the state before a line is the
     one that was set last, flipped as often as lines have flipped it since.
     """
-    moved, line = F.expr("row < head"), F.col("line")
+    moved, line, continues = F.expr("row < head"), F.col("line"), F.col("continues")
     opens, stays = (ends_inside_quotes(line, inside).cast("int") for inside in (False, True))
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
     in_split = Window.partitionBy("split").orderBy("line_no", "row")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, 0)
+    before, so_far = in_split.rowsBetween(first, -1), in_split.rowsBetween(first, 0)
+    in_record = in_split.partitionBy("split", "record_no").rowsBetween(first, last)
     set_last = F.last(F.expr("if(opens = stays, opens + flips, NULL)"), ignorenulls=True)
-    text = F.concat(
-        F.expr(r"if(continues AND after_feed, '\n', '')"),
-        F.when(F.col("inside"), line).otherwise(F.substring_index(line, "\r", 1)),
-    )
-    begun = F.count_if(~F.col("continues")).over(so_far)
-    parts = F.sort_array(F.collect_list(F.struct("line_no", "row", text.alias("text"))))
+    begun = F.count_if(~continues).over(so_far)
+    text = F.expr(r"if(if(continues, stays, opens) = 1, line, substring_index(line, '\r', 1))")
+    sequel = F.when(continues, F.concat(F.expr(r"if(after_feed, '\n', '')"), text))
+    record = F.concat(text, F.array_join(F.collect_list(sequel).over(in_record), ""))
     return (
         # A quote that is never closed must not draw the rest of its file into one task.
         lines.where("records_before <= records")
         .withColumn("split", F.when(moved, F.col("owner")).otherwise(F.col("split")))
         .repartitionById(tasks, "split")
         .withColumns({"opens": opens, "stays": stays})
-        .withColumn("flips", F.count_if(F.expr("opens > stays")).over(so_far))
-        .withColumn("inside", (F.zeroifnull(set_last.over(so_far)) + F.col("flips")) % 2 == 1)
-        .withColumn("continues", F.lag("inside", default=False).over(in_split))
-        .where(F.col("continues") | ~line.isin("", "\r"))
+        .withColumn("flips", F.count_if(F.expr("opens > stays")).over(before))
+        .withColumn("continues", (F.zeroifnull(set_last.over(before)) + F.col("flips")) % 2 == 1)
+        .where(continues | ~line.isin("", "\r"))
         .withColumn("record_no", F.first("records_before").over(so_far) + begun)
         .where("record_no <= records")
-        .groupBy("split", "record_no")
-        .agg(F.min("line_no").alias("line_no"), F.array_join(parts["text"], "").alias("record"))
+        .withColumn("record", record)
+        .where(~continues)
+        .select(*_RECORDS)
     )

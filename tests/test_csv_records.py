@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallymill import schemas
-from tallymill.functions.csv_text import split_cells
+from tallymill.functions.csv_text import cells_of, split_cells
 from tallymill.jobs.table_loads import load_csv
 from tallymill.operators import joins
 from tallymill.sources import csv_outline
@@ -73,6 +73,13 @@ def test_random_files_are_read_as_by_python(spark, tmp_path, split_at, monkeypat
     assert_rows(found_records(files), expected)
 
 
+def test_a_header_at_hand_is_split_as_by_python_whatever_its_length():
+    rng = random.Random(1)
+    texts = ("".join(rng.choices('"",a ', k=rng.randint(1, 12))) for _ in range(2_000))
+    assert all(cells_of(t) == python_records(t)[0][2] for t in texts if not is_unclosed(t))
+    assert cells_of(f'"a\n",{"b" * 200_000}') == ["a\n", "b" * 200_000]
+
+
 def test_a_growing_file_is_read_up_to_its_last_finished_record(spark, tmp_path, split_at):
     records = ['\ufeff"a\nb",c\r\n', "\r\n", '5" ёж,"€""\r\n😀"\n', '"",7"\r\n']
     content, expected = "".join(records).encode(), []
@@ -130,6 +137,18 @@ def test_one_file_of_books_is_scanned_alike_by_any_number_of_tasks(
     assert scanned.select(F.spark_partition_id()).distinct().count() == (3 if size < 10**8 else 1)
 
 
+def test_a_large_file_without_line_breaks_in_cells_is_shared_without_a_shuffle(
+    spark, tmp_path, split_at, capsys
+):
+    rows = [(n, ['5" disk', "a,b", '"', " # ", "\\"][n % 5]) for n in range(1_000)]
+    with open(tmp_path / "authors.csv", "w", newline="") as file:
+        csv.writer(file).writerows([schemas.AUTHORS, *rows])
+    split_at(1_000)
+    scanned = csv_scan(spark, str(tmp_path), schemas.AUTHORS)
+    assert_rows(scanned, rows)
+    assert scanned.rdd.getNumPartitions() > 10 and "Exchange" not in plan_of(scanned, capsys)
+
+
 def test_a_scan_takes_an_unnamed_column_but_no_foreign_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text(",name,author_id\n0,Ann,7\n")
     assert_rows(csv_scan(spark, str(tmp_path), schemas.AUTHORS), [(7, "Ann")])
@@ -138,6 +157,12 @@ def test_a_scan_takes_an_unnamed_column_but_no_foreign_header(spark, tmp_path):
         csv_scan(spark, str(tmp_path), schemas.AUTHORS)
 
 
+def test_a_scan_keeps_the_columns_of_folders(spark, tmp_path):
+    (tmp_path / "author_id=7").mkdir()
+    (tmp_path / "author_id=7" / "a.csv").write_bytes(b"name\r\nAnn\r\n")
+    assert_rows(csv_scan(spark, str(tmp_path), schemas.AUTHORS), [(7, "Ann")])
+
+
 def test_a_load_infers_types_and_traces_rows_to_their_lines(spark, tmp_path, split_at):
     path, output = tmp_path / "in 1.csv", str(tmp_path / "out")
     cell = "x\nn,a.b,day\r" * 300
