@@ -1,22 +1,25 @@
-"""Degrees of separation by breadth-first search, with shortcuts along chains.
+"""Degrees of separation by breadth-first search, and by contraction where the network is deep.
 
-Each round passes distances on from the actors whose own just improved. A search that outlasts a
-small world is crawling along chains, so pointer doubling then adds links of 2, 4, 8, ... hops
-within them. Those links are real paths: they save rounds and cannot change a distance.
+Each round stores only the actors whom it reaches first. A search that outlasts a small world is
+crawling through a long, thin part of the network, so ``shortest_paths`` takes over what is left.
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallymill.graph.cast_graph import CastGraph, Relay
+from tallymill.graph.shortest_paths import shortest_paths
 from tallymill.runtime.workspace import Workspace, stored
 from tallymill.schemas import local_rows, no_rows
 
 DISTANCES = {"actor_id": "bigint", "source_id": "bigint", "hops": "int", "via_id": "bigint"}
-ROUNDS_WITHOUT_SHORTCUTS = 12
+# How far the breadth-first search goes. The number changes no result.
+SMALL_WORLD_HOPS = 12
+
+# Actors sort first and so are bypassed first, which merges all who link the same few movies.
+_ACTOR, _MOVIE, _FRONTIER = range(3)
 
 
 def distances(graph: CastGraph, source_id: int | None = None) -> DataFrame:
@@ -45,29 +48,32 @@ def distances(graph: CastGraph, source_id: int | None = None) -> DataFrame:
 
 def _search(graph: CastGraph, relay: Relay, scratch: Workspace, source_id: int) -> DataFrame:
     """The ``hops`` of every actor who can be reached."""
-    columns = "actor_id bigint, hops int, new boolean"
-    reached = local_rows(graph.spark, [(source_id, 0, True)], columns)
-    shortcuts = None
-    for finished in count():
-        if finished == ROUNDS_WITHOUT_SHORTCUTS:
-            shortcuts = _shortcuts(graph, scratch)
-        frontier = reached.where("new").drop("new")
-        offers = _least_in_casts(relay, frontier, F.col("hops") + 1)
-        if shortcuts is not None:
-            jumps = frontier.join(shortcuts, "actor_id").selectExpr("end", "hops + length")
-            offers = offers.union(jumps)
-        improved = Observation()
-        best = (
-            reached.unionByName(offers, allowMissingColumns=True)
-            .groupBy("actor_id")
-            .agg(F.min("hops").alias("known"), F.min("least").alias("offered"))
-            .withColumn("hops", F.least("known", "offered"))
-            .selectExpr("actor_id", "hops", "NOT hops <=> known AS new")
-            .observe(improved, F.count_if("new").alias("actors"))
-        )
-        reached = scratch.store("reached", best)
-        if not improved.get["actors"]:
-            return reached
+    frontiers = [local_rows(graph.spark, [(source_id, 0)], "actor_id bigint, hops int")]
+    for hops in range(1, SMALL_WORLD_HOPS + 1):
+        costars, found = _least_in_casts(relay, frontiers[-1], F.col("hops") + 1), Observation()
+        # A co-star who was reached before can only be in one of the last two frontiers.
+        met = reduce(DataFrame.union, [*frontiers[-2:], costars])
+        nearest = met.groupBy("actor_id").agg(F.min("hops").alias("hops"))
+        new = nearest.where(F.col("hops") == hops).observe(found, F.count("*").alias("actors"))
+        frontiers.append(scratch.store_new(new))
+        if not found.get["actors"]:
+            return reduce(DataFrame.union, frontiers)
+    reached = reduce(DataFrame.union, frontiers)
+    return reached.union(_beyond(graph, reached, scratch))
+
+
+def _beyond(graph: CastGraph, reached: DataFrame, scratch: Workspace) -> DataFrame:
+    """The ``hops`` of all further actors. The last frontier is one node, a role half a hop."""
+
+    def node(kind: int, number: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), number.cast("bigint").alias("id"))
+
+    frontier, movie = node(_FRONTIER, F.lit(0)), node(_MOVIE, F.col("movie_id"))
+    actor = F.when(F.isnull("hops"), node(_ACTOR, F.col("actor_id"))).otherwise(frontier)
+    roles = graph.join_actors(graph.roles, reached, "left")
+    links = roles.where(f"hops IS NULL OR hops = {SMALL_WORLD_HOPS}").select(actor, movie, F.lit(1))
+    actors = shortest_paths(links, frontier, scratch).where(F.col("node.kind") == _ACTOR)
+    return actors.selectExpr("node.id", f"int({SMALL_WORLD_HOPS} + distance DIV 2)")
 
 
 def _least_in_casts(relay: Relay, actors: DataFrame, value: Column) -> DataFrame:
@@ -75,35 +81,3 @@ def _least_in_casts(relay: Relay, actors: DataFrame, value: Column) -> DataFrame
     least = F.min("least").alias("least")
     roles = relay.from_actors(actors.select("actor_id", value.alias("least")))
     return relay.from_movies(roles.groupBy("movie_id").agg(least)).select("actor_id", "least")
-
-
-def _shortcuts(graph: CastGraph, scratch: Workspace) -> DataFrame:
-    """Paths from ``actor_id`` to ``end`` along chains, whose ``length`` is a power of two."""
-    walks = scratch.store_new(_chain_steps(graph))
-    levels, length = [walks], 1
-    # Walks along a chain run out. Those round a ring do not, but it has more walks than hops.
-    while walks.count() > length:
-        onward = walks.select(F.col("actor_id").alias("end"), F.struct("*").alias("onward"))
-        doubled = walks.join(onward, "end").where("onward.second != last_but_one")
-        doubled = doubled.select("actor_id", "second", "onward.last_but_one", "onward.end")
-        length *= 2
-        walks = scratch.store_new(doubled.withColumn("length", F.lit(length)))
-        levels.append(walks)
-    return reduce(DataFrame.union, levels).select("actor_id", "end", "length")
-
-
-def _chain_steps(graph: CastGraph) -> DataFrame:
-    """The two one-hop walks from each actor inside a chain.
-
-    A chain's movies have two actors who play elsewhere too, and such movies link each of its inner
-    actors to two others.
-    """
-    busy = graph.join_actors(graph.roles, graph.movie_counts().where("movies > 1"), "semi")
-    ends = F.min("actor_id").alias("a"), F.max("actor_id").alias("b")
-    links = busy.groupBy("movie_id").agg(F.count("*").alias("n"), *ends).where("n = 2")
-    neighbours = links.selectExpr("stack(2, a, b, b, a) AS (middle, actor_id)").distinct()
-    inner = neighbours.groupBy("middle").agg(F.count("*").alias("n"), *ends).where("n = 2")
-    steps = inner.withColumn("end", F.explode(F.array("a", "b")))
-    return steps.selectExpr(
-        "middle AS actor_id", "end AS second", "middle AS last_but_one", "end", "1 AS length"
-    )

@@ -6,6 +6,7 @@ from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.graph.cast_graph import CastGraph
 from tallymill.graph.communities import circle_labels, communities, take_turn
@@ -14,6 +15,7 @@ from tallymill.graph.distance import distances
 from tallymill.graph.influence import influence
 from tallymill.graph.overlap import repeated_costars, similar_casts, wedges
 from tallymill.graph.recommendations import CIRCLE_WEIGHT, recommend_actors
+from tallymill.graph.shortest_paths import shortest_paths
 from tallymill.runtime.workspace import Workspace
 from tallymill.schemas import ROLES
 from tallymill.sources.tables import read_table
@@ -153,6 +155,38 @@ def test_chains_of_hundreds_of_hops_take_few_rounds(graph, monkeypatch):
     assert found[ids[500]][0] == 500 and len(writes) < 60
 
 
+def test_a_ladder_of_hundreds_of_hops_takes_few_rounds(graph, monkeypatch):
+    """Two rails with rungs, then a series whose casts overlap by half, then a crowd."""
+    ids = random.Random(4).sample(range(10_000), 1_000)
+    rails, series, crowd = (ids[:201], ids[201:402]), ids[401:802], ids[801:]
+    casts = [*pairwise(rails[0]), *pairwise(rails[1]), *zip(*rails, strict=True), crowd]
+    casts += [series[start : start + 8] for start in range(0, len(series), 4)]
+    roles = [(movie, actor) for movie, cast in enumerate(casts) for actor in cast]
+    writes, store = [], Workspace.store
+    monkeypatch.setattr(Workspace, "store", lambda *step: writes.append(1) or store(*step))
+    found = search(roles, ids[0])
+    expected = [(actor, ids[0], *way) for actor, way in found.items()]
+    assert_rows(distances(graph(roles), source_id=ids[0]), expected)
+    assert found[ids[-1]][0] > 300 and len(writes) < 100
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_shortest_paths_around_a_hub_survive_lost_executors(spark, table, losses):
+    rng = random.Random(6)
+    links = [(n, rng.randrange(max(n - 3, 0), n), rng.randint(1, 9)) for n in range(1, 36)]
+    links += [(0, n, 40) for n in range(10, 30)] + [(50, 51, 1), (7, 7, 1), (1, 0, 2)]
+    expected = {3: 0}
+    for a, b, length in links * len(links):
+        for start, end in ((a, b), (b, a)):
+            if start in expected:
+                expected[end] = min(expected.get(end, 10**9), expected[start] + length)
+    rows = table([*links, (None, 3, 1), (3, 35, None)], "a int, b int, length int")
+    with Workspace(spark, "paths") as scratch:
+        assert_rows(shortest_paths(rows, F.lit(3), scratch), list(expected.items()))
+        assert_rows(shortest_paths(rows.where("a < 0"), F.lit(3), scratch), [(3, 0)])
+    assert losses
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_influence_matches_the_solved_walk(graph):
     roles = tangled_roles()
