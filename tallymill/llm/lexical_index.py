@@ -6,7 +6,7 @@ terms with the longest lists, each shard also stores the joint maximum of every
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import factorize, offsets_of, to_lists
@@ -22,8 +22,10 @@ from tallymill.llm.max_score import UNPAIRED, Postings, joint_maxima
 from tallymill.llm.tasks import Batches, Columns, groups, map_batches, slices, text_column
 from tallymill.llm.texts import Parts, Texts
 from tallymill.operators.ranking import top_with_slots
+from tallymill.runtime import filesystem
 from tallymill.runtime.session import task_count
 from tallymill.runtime.workspace import stored
+from tallymill.sources.editions import Edition, current_edition
 
 SHARD_POSTINGS = 1 << 21
 PAIRED_TERMS = 512
@@ -46,6 +48,18 @@ class Index:
     postings: DataFrame
     shards: DataFrame
 
+    def save(self, output: str) -> None:
+        """Keep the index beyond this run, as a new edition that counts only once it is whole."""
+        with Edition(self.shards.sparkSession, output) as edition:
+            edition.write_all(**vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, output: str) -> "Index":
+        """The index that was last saved there. Searching it reads no document."""
+        folder = current_edition(spark, output)
+        paths = (filesystem.join(folder, table.name) for table in fields(cls))
+        return cls(*(spark.read.parquet(filesystem.literal_path(path)) for path in paths))
+
 
 class Shard(NamedTuple):
     """A shard with some of its posting lists, by term."""

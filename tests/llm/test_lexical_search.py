@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tallymill.llm import max_score, queries
-from tallymill.llm.lexical_index import build_index
+from tallymill.llm.lexical_index import Index, build_index
 from tallymill.llm.lexical_search import search
 from tallymill.llm.max_score import UNPAIRED, Postings, best_documents, joint_maxima
 from tests.comparison import assert_matches_sql, assert_rows
@@ -100,6 +100,17 @@ def test_a_shard_of_very_many_documents_numbers_them_all(spark, table):
     assert_rows(found.select("rank", "doc_id"), [(1, -131_070), (2, -65_535), (3, 0)])
 
 
+def test_a_saved_index_replaces_the_one_before_and_answers_alike(spark, table, tmp_path):
+    docs, items = [(n, prose(n, 30)) for n in range(40)], [(1, prose(3, 9)), (2, None)]
+    build_index(table([], DOCS)).save(str(tmp_path))
+    empty = Index.load(spark, str(tmp_path))
+    build_index(table(docs, DOCS)).save(str(tmp_path))
+    loaded = Index.load(spark, str(tmp_path))
+    assert all(str(tmp_path) in uri for rows in vars(loaded).values() for uri in rows.inputFiles())
+    assert_rows(search(loaded, table(items, ITEMS)), brute_force(docs, items))
+    assert search(empty, table(items, ITEMS)).collect() == []
+
+
 def test_documents_without_terms_are_never_found(table):
     index = build_index(table([(1, None), (2, "?!")], DOCS))
     assert search(index, table([(1, "a")], ITEMS)).collect() == []
