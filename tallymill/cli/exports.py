@@ -23,7 +23,7 @@ from tallymill.functions.export_names import protected_name
 from tallymill.functions.fernet import FernetKey
 from tallymill.functions.masking import Codebook
 from tallymill.functions.romanisation import RUSSIAN
-from tallymill.jobs import erasure, merges, recovery, user_export
+from tallymill.jobs import erasure, merges, recovery, rewrite, user_export
 from tallymill.jobs.sweep import IncompleteSweep, Layout, SweptRun, encrypt_exports
 from tallymill.jobs.user_export import Protection
 from tallymill.operators.dictionary import Dictionary
@@ -46,6 +46,11 @@ _HEADERS = option(
     default=[],
 )
 _CODEBOOK = option("--codebook", "JSON file of codes", type=CODEBOOK_FILE)
+_NEW_KEY = option("--new-key-file", "file that holds the new key", type=KEY_FILE, dest="new_key")
+_REQUESTS = (
+    option("--addresses", "Parquet table with a column email", default=None),
+    option("--domains", "domains whose users all go", nargs="+", default=[]),
+)
 _DOMAINS = ["@example.com", "@example.net", "@example.org"]
 
 
@@ -136,27 +141,40 @@ def decrypt_exports(args: Namespace) -> Edition:
     _ARCHIVE,
     _HEADERS,
     _KEY,
-    option("--new-key-file", "file that holds the new key", type=KEY_FILE, dest="new_key"),
+    option("--exports", "names of protected exports (default: all)", nargs="+", default=None),
     OUTPUT,
 )
+def decrypt_archive(args: Namespace) -> Edition:
+    """Write protected exports of any layout as plain CSV files again."""
+    archive, rules = _archive(args)
+    return rewrite.decrypt_archive(archive, args.key, args.output, rules, args.exports)
+
+
+@COMMANDS.add(_ARCHIVE, _HEADERS, _KEY, _NEW_KEY, OUTPUT)
+def rotate_archive(args: Namespace) -> Edition:
+    """Copy protected exports of any layout with their tokens under a new key."""
+    archive, rules = _archive(args)
+    return rewrite.rotate_archive(archive, args.key, args.new_key, args.output, rules)
+
+
+@COMMANDS.add(_ARCHIVE, _HEADERS, _KEY, _NEW_KEY, OUTPUT)
 def rotate_key(args: Namespace) -> Edition:
     """Copy the protected exports with their tokens under a new key."""
     return recovery.rotate_key(_records(args), args.key, args.new_key, args.output)
 
 
-@COMMANDS.add(
-    _ARCHIVE,
-    _HEADERS,
-    _KEY,
-    _CODEBOOK,
-    option("--addresses", "Parquet table with a column email", default=None),
-    option("--domains", "domains whose users all go", nargs="+", default=[]),
-    OUTPUT,
-)
+@COMMANDS.add(_ARCHIVE, _HEADERS, _KEY, _CODEBOOK, *_REQUESTS, OUTPUT)
+def erase_from_archive(args: Namespace) -> Edition:
+    """Write exports of any layout anew without the records that name some users in any cell."""
+    archive, rules = _archive(args)
+    protection = args.key, args.codebook
+    return erasure.erase_from_archive(archive, *_requests(args), *protection, args.output, rules)
+
+
+@COMMANDS.add(_ARCHIVE, _HEADERS, _KEY, _CODEBOOK, *_REQUESTS, OUTPUT)
 def erase_users(args: Namespace) -> Edition:
     """Write the archive anew without some users, however their records are protected."""
-    nobody = no_rows(build_session(), {"email": "string"})
-    requests = read_parquet(args.addresses) if args.addresses else nobody, args.domains
+    requests = _requests(args)
     return erasure.erase_users(_records(args), *requests, args.key, args.codebook, args.output)
 
 
@@ -172,6 +190,11 @@ def merge_users(args: Namespace) -> str:
     return f"The table holds {merges.merge_users(_records(args), args.output).count()} users"
 
 
+def _requests(args: Namespace) -> tuple[DataFrame, list[str]]:
+    nobody = no_rows(build_session(), {"email": "string"})
+    return read_parquet(args.addresses) if args.addresses else nobody, args.domains
+
+
 def _sources(swept: Sequence[SweptRun]) -> str:
     return "\n".join(run.source.path for run in swept)
 

@@ -23,6 +23,11 @@ def protected_name(plain: str) -> str:
     return f"{stem}_{PROTECTED_MARK}{plain.removeprefix(stem)}"
 
 
+def plain_name(protected: str) -> str:
+    """The inverse of ``protected_name``. No result claims that its export is protected."""
+    return protected.replace(f"_{PROTECTED_MARK}", "").replace(PROTECTED_MARK, "plain")
+
+
 def has_protected_name() -> Column:
     """Whether ``file_name`` claims that the export is protected."""
     return F.col("file_name").contains(PROTECTED_MARK)

@@ -5,7 +5,7 @@ join is a digest under a secret of this run, so not even a shuffle file holds a
 """
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +15,14 @@ from tallymill.functions.fernet import FernetKey, looks_like_token, unwrap
 from tallymill.functions.masking import Codebook
 from tallymill.functions.text import lower_case
 from tallymill.jobs.recovery import require_user_cells
+from tallymill.jobs.rewrite import Rewrite, declared_files, has_foreign_token, rewrite
 from tallymill.jobs.verification import UnverifiedCopy
 from tallymill.operators.joins import balanced_join
+from tallymill.runtime.session import fits_broadcast, task_count
 from tallymill.runtime.workspace import Workspace
 from tallymill.sources.archive import Archive
 from tallymill.sources.editions import Edition
+from tallymill.sources.runs import HeaderRules, RunFiles
 
 
 def erase_users(
@@ -41,24 +44,12 @@ def erase_users(
     nobody who was to be erased. The old archive is the caller's to remove.
     """
     require_user_cells(records)
-    spark, secret, cell = records.sparkSession, secrets.token_bytes(32), F.col("email")
-    endings = constant([f"@{name.lower().removeprefix('@')}" for name in domains], "array<string>")
-
-    def digest(address: Column) -> Column:
-        salted = F.concat(F.lit(secret), address.cast("binary"))
-        return F.unhex(F.sha2(salted, 256)).alias("digest")
-
+    spark, cell = records.sparkSession, F.col("email")
     with Workspace(spark, "erasure") as scratch, Edition(spark, output) as edition:
-        requested = scratch.store_new(addresses.select(digest(lower_case(cell))).distinct())
+        requested_ids = _request_matcher(addresses, domains, scratch)
 
         def ids_to_erase(rows: DataFrame) -> DataFrame:
-            reading = F.col("reading")
-            in_domain = F.exists(endings, lambda ending: reading.endswith(ending))
-            read = rows.select("record_id", F.explode(_readings(key, codebook)).alias("reading"))
-            digests = read.select("record_id", digest(reading), in_domain.alias("in_domain"))
-            digests = scratch.store_new(digests)
-            listed = balanced_join(digests, requested, "digest", "semi")
-            return listed.unionByName(digests.where("in_domain")).select("record_id").distinct()
+            return requested_ids(rows.withColumn("reading", F.explode(_readings(key, codebook))))
 
         unreadable = looks_like_token(cell) & key.decrypt(unwrap(cell)).isNull()
         remaining = records.join(scratch.store_new(ids_to_erase(records)), "record_id", "anti")
@@ -72,6 +63,64 @@ def erase_users(
     return edition
 
 
+def erase_from_archive(
+    archive: Archive,
+    addresses: DataFrame,
+    domains: Sequence[str],
+    key: FernetKey,
+    codebook: Codebook,
+    output: str,
+    headers: HeaderRules = None,
+) -> Edition:
+    """Like ``erase_users`` for exports of any layout: a record goes if any cell is requested.
+
+    All other records stay as they were written, under their own headers and in their order. The
+    edition holds the new ``archive`` and the ``report``.
+    """
+    spark, files = archive.spark, declared_files(archive, archive.runs(), headers)
+    with Workspace(spark, "erasure") as scratch, Edition(spark, output) as edition:
+        requested_ids = _request_matcher(addresses, domains, scratch)
+
+        def ids_to_erase(exports: RunFiles) -> DataFrame:
+            cells = exports.records().where("NOT is_header").withColumn("email", F.explode("cells"))
+            read = cells.select("record_id", F.explode(_readings(key, codebook)).alias("reading"))
+            return requested_ids(read.where(F.col("reading").contains("@")))
+
+        ids = scratch.store_new(ids_to_erase(files).withColumn("goes", F.lit(True)))
+        if fits_broadcast(ids):
+            marked = files.records().join(F.broadcast(ids), "record_id", "left")
+        else:
+            marked = files.records().join(ids, "record_id", "left")
+            marked = marked.repartition(task_count(spark), "split")
+        cells = F.col("cells")
+        change = Rewrite(F.col("record"), cells, cells, has_foreign_token(key), F.isnotnull("goes"))
+        if not ids_to_erase(rewrite(files, marked, change, edition)).isEmpty():
+            raise UnverifiedCopy(f"{edition.folder} still holds a user who was to be erased")
+    return edition
+
+
+def _request_matcher(
+    addresses: DataFrame, domains: Sequence[str], scratch: Workspace
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives each ``record_id`` of some rows with a requested ``reading``."""
+    secret, reading = secrets.token_bytes(32), F.col("reading")
+    endings = constant([f"@{name.lower().removeprefix('@')}" for name in domains], "array<string>")
+    in_domain = F.exists(endings, lambda ending: reading.endswith(ending)).alias("in_domain")
+
+    def digest(address: Column) -> Column:
+        salted = F.concat(F.lit(secret), address.cast("binary"))
+        return F.unhex(F.sha2(salted, 256)).alias("digest")
+
+    requested = scratch.store_new(addresses.select(digest(lower_case(F.col("email")))).distinct())
+
+    def requested_ids(rows: DataFrame) -> DataFrame:
+        digests = scratch.store_new(rows.select("record_id", digest(reading), in_domain))
+        listed = balanced_join(digests, requested, "digest", "semi")
+        return listed.unionByName(digests.where("in_domain")).select("record_id").distinct()
+
+    return requested_ids
+
+
 def _readings(key: FernetKey, codebook: Codebook) -> Column:
     """The lower-cased addresses for which the cell ``email`` may stand."""
     cell = F.col("email")
