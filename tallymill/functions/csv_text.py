@@ -60,3 +60,16 @@ def ends_inside_quotes(line: Column, starts_inside: bool = False) -> Column:
     if starts_inside:
         return ~line.contains('"') | matches(line, f'{_QUOTED_TEXT}(?:"[^,]*+,{breaks_off})?')
     return line.contains('"') & matches(line, breaks_off)
+
+
+def seems_to_begin_record(line: Column, width: int) -> Column:
+    """Whether a line looks like a record of ``width`` cells, or like the first line of one.
+
+    This is a guess from the line alone. It takes a quote at the end of an unquoted cell for one
+    that closes a cell of an earlier line.
+    """
+    cell = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,\r]*+(?<!"))'
+    whole = rf"(?:{cell},){{{width - 1}}}+{cell}\r?"
+    opening = rf'(?!"(?:,|\r?\z))(?:{cell},)*+"{_QUOTED_TEXT}'
+    is_wide = (F.substring_index(line, ",", width - 1) != line) & (line != "\r")
+    return F.when(line.contains('"'), matches(line, f"{whole}|{opening}")).otherwise(is_wide)

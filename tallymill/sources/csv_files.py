@@ -85,7 +85,8 @@ def read_traced_cells(spark: SparkSession, path: str) -> DataFrame:
     record that is wider or narrower than the header fails the job with its line number.
     """
     filesystem.require_input(spark, path)
-    files = CsvFiles(spark, list(map(unquote, spark.read.text(path).inputFiles()))).readable()
+    lines = spark.read.text(path)
+    files = _outlined(lines, sum(len(cells_of(first[0])) for first in lines.take(1)))
     names = [name or f"_c{place}" for place, name in enumerate(files.common_header())]
     if len({name.lower() for name in (*ORIGIN, *names)}) < len(ORIGIN) + len(names):
         raise ValueError(f"the header {names} repeats a name, or uses one of {ORIGIN}")
@@ -142,7 +143,7 @@ def _read(spark: SparkSession, path: str, schema: Schema, single_line: bool) ->
     lines = spark.read.text(path, lineSep="\n")
     if _suits_whole_files(lines, path):
         return spark.read.options(**READ_OPTIONS | _SAME_HEADER).csv(path, ddl(schema))
-    files = CsvFiles(spark, list(map(unquote, lines.inputFiles()))).readable()
+    files = _outlined(lines, len(schema))
     files.common_header()
     if all(file.simple for file in files.files) and len(schema) > 1:
         # Reading by lines skips those of only blanks, which are records if there is one column.
@@ -150,6 +151,11 @@ def _read(spark: SparkSession, path: str, schema: Schema, single_line: bool) ->
     return _parse(files.records().where("record_no > 1"), F.col("record"), schema)
 
 
+def _outlined(lines: DataFrame, width: int) -> CsvFiles:
+    paths = list(map(unquote, lines.inputFiles()))
+    return CsvFiles(lines.sparkSession, paths, width=width).readable()
+
+
 def _suits_whole_files(lines: DataFrame, path: str) -> bool:
     """Whether Spark's own reader keeps all cores busy and all cells as they are.
 

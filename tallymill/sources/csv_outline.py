@@ -5,24 +5,27 @@ A task cannot tell whether its split begins inside a quoted cell. So it runs the
 records begin on the way. Those transitions are composed from lines to stretches, from stretches to
 splits, and from splits to the file, whose first byte is outside. No text is shuffled, and one short
 row per task is collected.
+
+Where the width of the records is known, a line alone mostly shows whether it begins one. The
+automaton checks that guess for every line, so that a later pass can rely on it where it holds.
 """
 
 from collections.abc import Sequence
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallymill.functions.csv_text import ends_inside_quotes
+from tallymill.functions.csv_text import ends_inside_quotes, seems_to_begin_record
 from tallymill.sources.splits import CUT, GARBLED
 
 # The lines whose transitions one row holds. The number changes no result.
 STRETCH_LINES = 1 << 16
 
 # A line's mark is its row followed by these bits. Lines that only pass their state on need none.
-_OPENS, _STAYS_INSIDE, _BLANK = 1, 2, 4
-_MARK_BITS = 3
+_OPENS, _STAYS_INSIDE, _BLANK, _SEEMS_FILLER = 1, 2, 4, 8
+_MARK_BITS = 4
 _MARK = f"shiftleft(row, {_MARK_BITS}) + kind"
 _BYTE_ORDER_MARK_BYTES = 3
 _COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
@@ -44,28 +47,40 @@ _TOTALS = {
 _STRETCH_OUTCOMES = f"""
     transform(array(0, 1), state -> aggregate(
         marks,
-        named_struct('inside', state, 'next', first_row, 'records', end_row - first_row),
+        named_struct(
+            'inside', state, 'next', first_row, 'foreseen', true, 'records', end_row - first_row),
         (s, mark) -> named_struct(
             'inside', int(shiftright(mark, s.inside) & 1),
             'next', shiftright(mark, {_MARK_BITS}) + 1,
+            'foreseen', s.foreseen AND CASE
+                WHEN s.inside = 0 THEN (mark & {_SEEMS_FILLER} > 0) = (mark & {_BLANK} > 0)
+                ELSE mark & {_SEEMS_FILLER} > 0 AND shiftright(mark, {_MARK_BITS}) = s.next END,
             'records', s.records - CASE
                 WHEN s.inside = 1 THEN shiftright(mark, {_MARK_BITS}) + 1 - s.next
                 WHEN mark & {_BLANK} > 0 THEN 1 ELSE 0 END),
-        s -> named_struct('inside', s.inside, 'records', s.records - s.inside * (end_row - s.next))
+        s -> named_struct(
+            'inside', s.inside,
+            'records', s.records - s.inside * (end_row - s.next),
+            'foreseen', s.foreseen AND (s.inside = 0 OR s.next = end_row))
     ))
 """
 _SPLIT_OUTCOMES = """
     transform(array(0, 1), state -> aggregate(
         stretches.outcomes,
-        named_struct('inside', state, 'records', 0L),
+        named_struct('inside', state, 'records', 0L, 'foreseen', true),
         (s, next) -> named_struct(
-            'inside', next[s.inside].inside, 'records', s.records + next[s.inside].records)
+            'inside', next[s.inside].inside,
+            'records', s.records + next[s.inside].records,
+            'foreseen', s.foreseen AND next[s.inside].foreseen)
     ))
 """
 
 
 class Split(NamedTuple):
-    """A file from byte ``start`` on. Its first ``head`` lines go on a record of split ``owner``."""
+    """A file from byte ``start`` on. Its first ``head`` lines go on a record of split ``owner``.
+
+    It is ``foreseen`` if ``seems_filler`` is right about every one of its lines.
+    """
 
     number: int
     start: int
@@ -73,6 +88,7 @@ class Split(NamedTuple):
     feeds_before: int
     head: int
     owner: int
+    foreseen: bool
 
 
 class CsvFile(NamedTuple):
@@ -90,23 +106,29 @@ class CsvFile(NamedTuple):
     splits: tuple[Split, ...]
 
 
-def outline(lines: DataFrame, growing: bool) -> list[CsvFile]:
+def seems_filler(width: int | None) -> Column:
+    """The guess that a ``line`` begins no record: that it is blank or goes on an earlier one."""
+    return ~seems_to_begin_record(F.col("line"), width) if width else F.lit(False)
+
+
+def outline(lines: DataFrame, growing: bool, width: int | None = None) -> list[CsvFile]:
     """The files of ``SplitReader.lines``. ``first`` is known only where it is the first line.
 
     In ``growing`` files only a line feed finishes a record. In others the end of the file does so
     too, and it is a fault if that comes inside a quoted cell or a character.
     """
-    summaries = enumerate(sorted(_summarise_splits(lines).collect()))
+    summaries = enumerate(sorted(_summarise_splits(lines, width).collect()))
     files = groupby(summaries, key=lambda numbered: numbered[1].path)
     return [_compose(list(splits), growing) for _, splits in files]
 
 
-def _summarise_splits(lines: DataFrame) -> DataFrame:
+def _summarise_splits(lines: DataFrame, width: int | None) -> DataFrame:
     line, split = F.col("line"), ["path", "start", "size"]
     bits = {
         _OPENS: ends_inside_quotes(line),
         _STAYS_INSIDE: ends_inside_quotes(line, starts_inside=True),
         _BLANK: line.isin("", "\r"),
+        _SEEMS_FILLER: seems_filler(width),
     }
     marks = f"sort_array(collect_list(if(kind = {_STAYS_INSIDE}, NULL, {_MARK}))) AS marks"
     per_stretch = (f"{total}({value}) AS {name}" for name, (total, value) in _TOTALS.items())
@@ -127,8 +149,8 @@ def _compose(summaries: Sequence[tuple[int, Row]], growing: bool) -> CsvFile:
     splits, inside, records, feeds, owner = [], 0, 0, 0, -1
     for number, split in summaries:
         head = (split.head or split.end_row) if inside else 0
-        splits.append(Split(number, split.start, records, feeds, head, owner))
-        inside, begun = split.outcomes[inside]
+        inside, begun, foreseen = split.outcomes[inside]
+        splits.append(Split(number, split.start, records, feeds, head, owner, foreseen))
         records, feeds, owner = records + begun, feeds + split.feeds, number if begun else owner
 
     *earlier, last = every = [split for _, split in summaries]

@@ -4,6 +4,9 @@ Records are those of Python's ``csv`` module, wherever the splits fall: they end
 CR outside quotes, and blank lines are none. A first pass outlines the files. In the second, a file
 whose lines are its records needs only a projection. In any other, each split passes the lines with
 which it begins to the split in which their record began, and then joins its own.
+
+Joining takes a shuffle. If the caller knows the usual width of the records, those that fit on one
+line go around it, in every split where the outline has proved that they can be told by their looks.
 """
 
 from collections.abc import Sequence
@@ -17,25 +20,32 @@ from tallymill.functions.csv_text import cells_of, ends_inside_quotes
 from tallymill.operators.joins import join_listed
 from tallymill.runtime.session import task_count
 from tallymill.schemas import no_rows
-from tallymill.sources.csv_outline import CsvFile, outline
-from tallymill.sources.splits import SplitReader
+from tallymill.sources.csv_outline import CsvFile, outline, seems_filler
+from tallymill.sources.splits import SplitReader, with_running_count
 
 _RECORDS = {"split": "int", "record_no": "bigint", "line_no": "bigint", "record": "string"}
 _SPLIT_COLUMNS = """
-    path string, records bigint,
-    split int, start bigint, records_before bigint, feeds_before bigint, head bigint, owner int
+    path string, records bigint, split int, start bigint,
+    records_before bigint, feeds_before bigint, head bigint, owner int, foreseen boolean
 """
 
 
 class CsvFiles:
     """The ``files`` in or under some paths, and their records. Empty files are not listed.
 
-    Files that may be ``growing`` are read up to their last finished record.
+    Files that may be ``growing`` are read up to their last finished record. ``width`` is the number
+    of cells that records are expected to have. It chooses the plan and changes no record.
     """
 
-    def __init__(self, spark: SparkSession, paths: Sequence[str], growing: bool = False):
-        self._reader = SplitReader(spark, paths)
-        self.files = outline(self._reader.lines(), growing) if paths else []
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: Sequence[str],
+        growing: bool = False,
+        width: int | None = None,
+    ):
+        self._reader, self._width = SplitReader(spark, paths), width
+        self.files = outline(self._reader.lines(), growing, width) if paths else []
         if unknown := [f for f in self.files if f.records and f.first is None and not f.fault]:
             firsts = self.with_paths(self.records(unknown).where("record_no = 1"))
             found = dict(firsts.select("path", "record").collect())
@@ -59,17 +69,21 @@ class CsvFiles:
         """Each ``record`` of some or all files as written, headers included, in no order.
 
         ``record_no`` and ``line_no`` count from 1 in each file; only an LF starts a new line.
-        ``split`` is the number of the split in which the record begins, whose records share a task.
+        ``split`` is the number of the split in which the record begins. Unless a ``width`` was
+        given, the files are scanned once and each split's records share a task.
         """
         files = self.files if files is None else files
         parts = [no_rows(self._reader.spark, _RECORDS)]
         if simple := [file for file in files if file.simple]:
-            numbered = self._lines(simple).withColumn("no", F.expr("records_before + row + 1"))
-            record = F.substring_index("line", "\r", 1)
-            parts.append(numbered.where("no <= records").select("split", "no", "line_no", record))
+            parts.append(_single_lines(self._lines(simple)))
         if others := [file for file in files if not file.simple]:
-            tasks = min(sum(len(file.splits) for file in others), task_count(self._reader.spark))
-            parts.append(_join_lines(self._lines(others), tasks))
+            lines = self._lines(others, self._width)
+            splits = [split for file in others for split in file.splits]
+            if self._width and any(split.foreseen for split in splits):
+                is_whole = F.expr("foreseen AND NOT filler") & ~ends_inside_quotes(F.col("line"))
+                parts.append(_single_lines(lines.where(is_whole)))
+                lines = lines.where(~is_whole)
+            parts.append(_join_lines(lines, min(len(splits), task_count(self._reader.spark))))
         return reduce(DataFrame.union, parts)
 
     def with_paths(self, records: DataFrame) -> DataFrame:
@@ -77,13 +91,26 @@ class CsvFiles:
         paths = [(split.number, file.path) for file in self.files for split in file.splits]
         return join_listed(records, paths, "split int, path string", "split")
 
-    def _lines(self, files: Sequence[CsvFile]) -> DataFrame:
+    def _lines(self, files: Sequence[CsvFile], width: int | None = None) -> DataFrame:
+        """Each line with its split's outline, and how many so far there seem to be ``fillers``."""
         paths = None if len(files) == len(self.files) else [unquote(file.path) for file in files]
         splits = [(file.path, file.records, *split) for file in files for split in file.splits]
-        lines = join_listed(self._reader.lines(paths), splits, _SPLIT_COLUMNS, ["path", "start"])
+        lines = self._reader.lines(paths)
+        if width:
+            guessed = lines.withColumn("filler", seems_filler(width))
+            lines = with_running_count(guessed, "filler", "fillers")
+        else:
+            lines = lines.withColumn("fillers", F.lit(0))
+        lines = join_listed(lines, splits, _SPLIT_COLUMNS, ["path", "start"])
         return lines.withColumn("line_no", F.expr("feeds_before + feeds + 1"))
 
 
+def _single_lines(lines: DataFrame) -> DataFrame:
+    numbered = lines.withColumn("no", F.expr("records_before + row + 1 - fillers"))
+    record = F.substring_index("line", "\r", 1)
+    return numbered.where("no <= records").select("split", "no", "line_no", record)
+
+
 def _join_lines(lines: DataFrame, tasks: int) -> DataFrame:
     """Run the automaton over each split, which begins outside quotes once its head has moved.
 
@@ -97,7 +124,8 @@ def _join_lines(lines: DataFrame, tasks: int) -> DataFrame:
     before, so_far = in_split.rowsBetween(first, -1), in_split.rowsBetween(first, 0)
     in_record = in_split.partitionBy("split", "record_no").rowsBetween(first, last)
     set_last = F.last(F.expr("if(opens = stays, opens + flips, NULL)"), ignorenulls=True)
-    begun = F.count_if(~continues).over(so_far)
+    known = F.when(moved, 0).when(F.col("foreseen"), F.expr("row + 1 - fillers"))
+    begun = known.otherwise(F.count_if(~continues).over(so_far))
     text = F.expr(r"if(if(continues, stays, opens) = 1, line, substring_index(line, '\r', 1))")
     sequel = F.when(continues, F.concat(F.expr(r"if(after_feed, '\n', '')"), text))
     record = F.concat(text, F.array_join(F.collect_list(sequel).over(in_record), ""))
@@ -110,7 +138,7 @@ def _join_lines(lines: DataFrame, tasks: int) -> DataFrame:
         .withColumn("flips", F.count_if(F.expr("opens > stays")).over(before))
         .withColumn("continues", (F.zeroifnull(set_last.over(before)) + F.col("flips")) % 2 == 1)
         .where(continues | ~line.isin("", "\r"))
-        .withColumn("record_no", F.first("records_before").over(so_far) + begun)
+        .withColumn("record_no", F.col("records_before") + begun)
         .where("record_no <= records")
         .withColumn("record", record)
         .where(~continues)

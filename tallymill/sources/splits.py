@@ -77,3 +77,14 @@ class SplitReader:
             return None
         literal = [filesystem.literal_path(path) for path in paths]
         return self._opener.read.text(literal, lineSep="\n", recursiveFileLookup=True)
+
+
+def with_running_count(lines: DataFrame, flag: str, name: str) -> DataFrame:
+    """Add to all ``lines`` of some files how many so far in their split have a boolean ``flag``.
+
+    A window would shuffle them. Instead, a flagged line passes the task's row counter twice, which
+    puts that counter as far ahead of ``row``.
+    """
+    doubled = lines.selectExpr("*", f"explode(if({flag}, array(1, 0), array(0))) AS extra")
+    counted = doubled.selectExpr("*", f"{_ROW_IN_TASK} - row AS {name}")
+    return counted.where("extra = 0").drop("extra")

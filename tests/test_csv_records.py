@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import math
 import random
 import re
 from datetime import date
@@ -15,7 +16,7 @@ from tallymill import schemas
 from tallymill.functions.csv_text import cells_of, split_cells
 from tallymill.jobs.table_loads import load_csv
 from tallymill.operators import joins
-from tallymill.sources import csv_outline
+from tallymill.sources import csv_outline, csv_records
 from tallymill.sources.csv_files import csv_scan
 from tallymill.sources.csv_records import CsvFiles
 from tests.comparison import assert_rows, rows_of, run_sql
@@ -30,6 +31,19 @@ def split_at(spark):
     spark.conf.unset(SPLIT_SETTING)
 
 
+@pytest.fixture
+def shuffled(monkeypatch):
+    """The tables of lines that are shuffled in order to be joined."""
+    tables, join_lines = [], csv_records._join_lines
+
+    def noting(lines, tasks):
+        tables.append(lines)
+        return join_lines(lines, tasks)
+
+    monkeypatch.setattr(csv_records, "_join_lines", noting)
+    return tables
+
+
 def python_records(text):
     """The number, first line and cells of each record that is not blank."""
     lines = io.StringIO(text, newline="").readlines()
@@ -73,6 +87,41 @@ def test_random_files_are_read_as_by_python(spark, tmp_path, split_at, monkeypat
     assert_rows(found_records(files), expected)
 
 
+@pytest.mark.parametrize(("size", "count", "width"), [(3, 8, 1), (12, 40, 2), (10**6, 120, 3)])
+def test_the_width_changes_no_record(spark, tmp_path, split_at, monkeypatch, size, count, width):
+    monkeypatch.setattr(csv_outline, "STRETCH_LINES", 3)
+    monkeypatch.setattr(joins, "BROADCAST_LIST_BYTES", width % 2 * joins.BROADCAST_LIST_BYTES)
+    rng, pieces = random.Random(size), [*PIECES, *["a,b,c\n", 'a,"b\n\nb",c\n'] * 4]
+    drawn = ("".join(rng.choices(pieces, k=rng.randint(1, 20))) for _ in range(count))
+    texts = {f"{n}.csv": text + '"' * is_unclosed(text) for n, text in enumerate(drawn)}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    split_at(size)
+    files = CsvFiles(spark, [str(tmp_path)], width=width).readable()
+    assert {s.foreseen for f in files.files if not f.simple for s in f.splits} == {True, False}
+    expected = [(name, *record) for name, text in texts.items() for record in python_records(text)]
+    assert_rows(found_records(files), expected)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_only_lines_of_longer_records_and_of_misleading_splits_are_shuffled(
+    spark, tmp_path, split_at, shuffled, end
+):
+    single = f'1,a,b{end}2,"a,""b""",{end}3,5" disk,b{end}' * 10
+    longer = f'4,"a{end}{end}b, ""c""{end}d,e",f{end}5,"a{end}","b{end}c"{end}'
+    misleading = f'6,"a{end}7,looks like,a record{end}",b{end}'
+    texts = {"usual": (single + longer) * 6, "odd": single * 3 + misleading + single * 3}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    split_at(250)
+    files = CsvFiles(spark, [str(tmp_path)], width=3)
+    expected = [(name, *record) for name, text in texts.items() for record in python_records(text)]
+    assert_rows(found_records(files), expected)
+    assert [sum(not split.foreseen for split in file.splits) for file in files.files] == [1, 0]
+    counts = dict(shuffled[-1].groupBy(F.substring_index("path", "/", -1)).count().collect())
+    assert counts["usual"] == 6 * longer.count("\n") and counts["odd"] < single.count("\n")
+
+
 def test_a_header_at_hand_is_split_as_by_python_whatever_its_length():
     rng = random.Random(1)
     texts = ("".join(rng.choices('"",a ', k=rng.randint(1, 12))) for _ in range(2_000))
@@ -134,7 +183,10 @@ def test_one_file_of_books_is_scanned_alike_by_any_number_of_tasks(
     split_at(size)
     scanned = csv_scan(spark, str(tmp_path), schemas.BOOKS)
     assert_rows(scanned, books)
-    assert scanned.select(F.spark_partition_id()).distinct().count() == (3 if size < 10**8 else 1)
+    splits = math.ceil((tmp_path / "books.csv").stat().st_size / size)
+    # A task per split for the records of one line, and up to three that join the others.
+    assert scanned.rdd.getNumPartitions() == splits + min(splits, 3)
+    assert scanned.select(F.spark_partition_id()).distinct().count() > splits
 
 
 def test_a_large_file_without_line_breaks_in_cells_is_shared_without_a_shuffle(
