@@ -52,6 +52,14 @@ class Survivors:
         self._margins = margins
         self._levels: deque[set[_Node]] = deque()
 
+    def standing(self) -> tuple[int, tuple]:
+        """The least cost, and each state in order of rank with how far it trails that cost.
+
+        Searches that agree on the latter make the same moves from here on.
+        """
+        least = min(path.cost for path in self.by_state.values())
+        return least, tuple((state, path.cost - least) for state, path in self.by_state.items())
+
     def advance(self, moves: Iterable[Move]) -> list[Move]:
         """Take one step by any of these moves; return those of earlier steps that are now final."""
         best: dict[int, tuple] = {}

@@ -4,11 +4,12 @@ A conversation is legal if it is empty, or if an optional system turn is followe
 pairs of a user and an assistant turn. A role counts by its first letter.
 """
 
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from hashlib import blake2b
+from itertools import product
 from typing import NamedTuple
 
 from tallymill.llm.survivors import Move, Survivors
@@ -95,16 +96,22 @@ def cheapest_edits(
 
 
 def crossings(turns: Iterable[Turn], costs: Costs, is_last: bool) -> Iterator[Move]:
-    """The best way through a segment between any two states, labelled by the rank of its edits."""
-    searches = {source: costs.survivors(source) for source in range(END)}
+    """The best way through a segment between any two states, labelled by the rank of its edits.
+
+    A search starts from every state. Those that come to stand alike go on as one, which knows how
+    much ``extra`` each of its sources has cost, so most of a segment is crossed only once.
+    """
+    searches = {costs.survivors(source): {source: 0} for source in range(END)}
     for turn, fault in with_faults(turns):
-        for search in searches.values():
+        for search in searches:
             search.advance(_moves(initial(turn.role), fault, costs))
-    for source, search in searches.items():
+        if len(searches) > 1:
+            searches = _merged(searches)
+    for search, extras in searches.items():
         if is_last:
             search.advance(_endings(costs))
-        for target, path in search.by_state.items():
-            yield Move(source, target, path.cost, path.rank)
+        for (source, extra), (target, path) in product(extras.items(), search.by_state.items()):
+            yield Move(source, target, path.cost + extra, path.rank)
 
 
 def initial(role: str | None) -> str:
@@ -112,6 +119,15 @@ def initial(role: str | None) -> str:
     return (role or "")[:1]
 
 
+def _merged(searches: dict[Survivors, dict[int, int]]) -> dict[Survivors, dict[int, int]]:
+    leaders, merged = {}, defaultdict(dict)
+    for search, extras in searches.items():
+        cost, standing = search.standing()
+        leader, base = leaders.setdefault(standing, (search, cost))
+        merged[leader] |= {source: extra + cost - base for source, extra in extras.items()}
+    return merged
+
+
 def _due(state: int) -> tuple[str, int]:
     """The role whose turn it is, and the state after that turn."""
     return ("assistant", AFTER_ASSISTANT) if state == AFTER_USER else ("user", AFTER_USER)

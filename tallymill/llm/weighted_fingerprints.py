@@ -4,7 +4,8 @@ A text is a bag of its lower-cased words, each weighted by its count. Every samp
 and a level within its weight, from gamma variates that depend on nothing but the word and the
 sample's number. Two texts pick the same with a chance that equals their generalised Jaccard
 similarity: the sum of the smaller weights over the sum of the larger (Ioffe, "Improved Consistent
-Sampling, Weighted Minhash and L1 Sketching", 2010).
+Sampling, Weighted Minhash and L1 Sketching", 2010). Other terms and weights, such as tf-idf scores,
+can be given as a map.
 """
 
 from collections.abc import Mapping
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tallymill.functions.binding import column_named
+from tallymill.functions.numbers import is_finite
 from tallymill.llm.arrays import factorize
 from tallymill.llm.tasks import SLICE_BYTES, Columns, text_column, with_computed
 from tallymill.llm.texts import Texts
@@ -25,6 +28,8 @@ SAMPLES = 128
 # A sample is stored as a hash of this size, so two different ones agree once in 65,535 times.
 SAMPLE_BYTES = 2
 
+_SAMPLE = np.dtype(f">u{SAMPLE_BYTES}")
+_TERMS_AT_ONCE = 1 << 16
 _PLACE_BITS = 32
 _LEVEL_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,9 +49,7 @@ def with_fingerprints(
 
     def fingerprints(rows: pa.Array) -> Columns:
         codes, distinct = factorize(rows.flatten().fill_null(""))
-        found = signatures(Texts.of(distinct), samples, seed)
-        offsets = samples * SAMPLE_BYTES * np.arange(len(found) + 1)
-        packed = Texts(found.view(np.uint8).ravel(), offsets).to_arrow()
+        packed = _packed(signatures(Texts.of(distinct), samples, seed))
         return [packed.take(column) for column in codes.reshape(-1, len(texts)).T]
 
     source = F.array(*map(text_column, texts.values()))
@@ -54,6 +57,41 @@ def with_fingerprints(
     return with_computed(docs, source, fingerprints, schema, SLICE_BYTES * len(texts))
 
 
+def with_bag_fingerprints(
+    rows: DataFrame,
+    weights: str = "weights",
+    output: str = "fingerprint",
+    samples: int = SAMPLES,
+    seed: int = 0,
+) -> DataFrame:
+    """Add the binary fingerprint of each map from terms to real ``weights``.
+
+    A map of a text's lower-cased words to their counts gets that text's fingerprint. Terms whose
+    weight is null, not finite or not above 0 count as absent; null and maps without other terms get
+    all zeros. Rows are independent, so repeated ones stay and no rows give none. An old column
+    called ``output`` is replaced. A task needs about 200 bytes per term of its largest map. Samples
+    are drawn in single precision, so a map's largest weight should lie between 1e-20 and 1e20.
+    """
+
+    def typed(entry: Column) -> Column:
+        term, weight = entry["key"].cast("string"), entry["value"].cast("double")
+        return F.struct(term.cast("binary").alias("term"), weight.alias("weight"))
+
+    def fingerprints(bags: pa.Array) -> Columns:
+        terms, amounts = (part.to_numpy(zero_copy_only=False) for part in bags.flatten().flatten())
+        owners = bags.value_parent_indices().to_numpy()
+        starts = np.flatnonzero(np.diff(owners, prepend=-1))
+        found = np.zeros((len(bags), samples), _SAMPLE)
+        if len(terms):
+            hashes, members = _hashed(terms, seed), np.arange(len(terms))
+            found[owners[starts]] = sample_bags(hashes, amounts, members, starts, samples)
+        return [_packed(found)]
+
+    entries = F.transform(F.map_entries(column_named(weights)), typed)
+    present = F.filter(entries, lambda entry: is_finite(entry["weight"]) & (entry["weight"] > 0))
+    return with_computed(rows, present, fingerprints, f"{quoted(output)} binary", _TERMS_AT_ONCE)
+
+
 def likeness(first: Column, second: Column) -> Column:
     """The share of samples on which two fingerprints agree: their texts' estimated similarity."""
 
@@ -66,17 +104,17 @@ def likeness(first: Column, second: Column) -> Column:
 
 def signatures(texts: Texts, samples: int = SAMPLES, seed: int = 0) -> np.ndarray:
     """One row of hashed samples per text, none of them 0 unless the text has no words."""
-    words, found = texts.lower_words, np.zeros((len(texts), samples), f">u{SAMPLE_BYTES}")
+    words, found = texts.lower_words, np.zeros((len(texts), samples), _SAMPLE)
     codes, vocabulary = words.factorized
     if len(codes):
-        hashes = map(xxh64_intdigest, vocabulary.to_numpy(zero_copy_only=False), repeat(seed))
+        hashes = _hashed(vocabulary.to_numpy(zero_copy_only=False), seed)
         entries, weights = np.unique(words.owners << _PLACE_BITS | codes, return_counts=True)
         owners, terms = np.divmod(entries, 1 << _PLACE_BITS)
         starts = np.flatnonzero(np.diff(owners, prepend=-1))
         # A word with a given weight fares alike in every text, so it is drawn for only once.
         kinds, weighted = factorize(weights << _PLACE_BITS | terms)
         weights, terms = np.divmod(weighted.to_numpy(), 1 << _PLACE_BITS)
-        bags = np.fromiter(hashes, np.uint64)[terms], weights, kinds.astype(np.intp), starts
+        bags = hashes[terms], weights, kinds.astype(np.intp), starts
         found[owners[starts]] = sample_bags(*bags, samples)
     return found
 
@@ -104,10 +142,21 @@ def sample_bags(
         bids.view("<f4")[1::2] = c * np.exp(r * (beta - level - 1))
         least = np.minimum.reduceat(bids.take(members, mode="clip"), starts)
         winners = by_hash[least % (1 << _PLACE_BITS)]
-        found[:, number] = hashes[winners] + level[winners].astype(np.uint64) * _LEVEL_MULTIPLIER
+        # Weights below 1 have negative levels, which only a signed cast treats alike everywhere.
+        levels = level[winners].astype(np.int64).view(np.uint64)
+        found[:, number] = hashes[winners] + levels * _LEVEL_MULTIPLIER
     return found % (256**SAMPLE_BYTES - 1) + 1
 
 
+def _hashed(terms: np.ndarray, seed: int) -> np.ndarray:
+    return np.fromiter(map(xxh64_intdigest, terms, repeat(seed)), np.uint64)
+
+
+def _packed(found: np.ndarray) -> pa.Array:
+    offsets = found.shape[1] * SAMPLE_BYTES * np.arange(len(found) + 1)
+    return Texts(found.view(np.uint8).ravel(), offsets).to_arrow()
+
+
 def _uniform(low: np.ndarray, high: np.ndarray, stream: int) -> np.ndarray:
     """Numbers strictly between 0 and 1 from the halves of hashes, by multiply-shift hashing."""
     a, b = (np.uint32(half | 1) for half in divmod(xxh64_intdigest(b"", stream), 1 << 32))

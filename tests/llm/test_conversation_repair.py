@@ -8,9 +8,10 @@ from itertools import pairwise, product
 
 import pytest
 
-from tallymill.llm import queries
+from tallymill.llm import queries, turn_edits
 from tallymill.llm.conversation_repair import repair
-from tallymill.llm.turn_edits import Costs, Turn, cheapest_edits
+from tallymill.llm.survivors import Survivors
+from tallymill.llm.turn_edits import Costs, Turn, cheapest_edits, crossings
 from tests.comparison import assert_rows, rows_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -113,6 +114,28 @@ def test_a_tie_that_only_the_last_turn_resolves_reaches_back_to_the_first(length
     assert audit == best_repair(turns)[1] and audit[:2] == ("KI" if length % 2 else "KR")
 
 
+@pytest.mark.parametrize("costs", [Costs(), Costs(1, 1, 1, 0), Costs(2, 7, 1, 5)])
+def test_merged_searches_cross_a_segment_as_separate_ones_do(monkeypatch, costs):
+    rng = random.Random(2)
+    chats = (random_conversation(rng, 1 + n % 40) for n in range(400))
+    segments = [[(role, text or "") for _, role, text in chat] for chat in chats]
+
+    def crossed():
+        return [sorted(crossings(as_turns(s), costs, n % 3 == 0)) for n, s in enumerate(segments)]
+
+    merged = crossed()
+    monkeypatch.setattr(turn_edits, "_merged", lambda searches: searches)
+    assert merged == crossed()
+
+
+def test_most_of_a_segment_is_crossed_only_once(monkeypatch):
+    steps, advance = [], Survivors.advance
+    monkeypatch.setattr(Survivors, "advance", lambda *given: steps.append(1) or advance(*given))
+    chat = random_conversation(random.Random(3), 1_000)
+    assert list(crossings(as_turns((role, text or "") for _, role, text in chat), Costs(), False))
+    assert len(steps) < 1.1 * len(chat)
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("segment_turns", [3, 1_000])
 def test_odd_and_hot_conversations_are_repaired_alike_in_any_segments(table, losses, segment_turns):

@@ -8,11 +8,20 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.llm import weighted_fingerprints
 from tallymill.llm.texts import Texts
-from tallymill.llm.weighted_fingerprints import SAMPLES, likeness, signatures, with_fingerprints
+from tallymill.llm.weighted_fingerprints import (
+    SAMPLES,
+    likeness,
+    signatures,
+    with_bag_fingerprints,
+    with_fingerprints,
+)
 from tests.comparison import assert_rows
 from tests.llm.samples import DOCS, odd_docs, prose, words_of
 
+BAGS = "id long, weights map<string, double>"
+
 
 def jaccard(first, second):
     a, b = (Counter(words_of(text, lower=True)) for text in (first, second))
@@ -56,3 +65,25 @@ def test_likeness_compares_the_fingerprints_of_two_columns(table):
     prints = with_fingerprints(table(pairs, "a string, b string"), {"x": "a", "y": "b"})
     found = [row[0] for row in prints.select(likeness(F.col("x"), F.col("y"))).collect()]
     assert found == [1, 0, 1, np.equal(*sampled(*pairs[3])).mean()]
+
+
+def test_a_map_of_word_counts_gets_its_texts_fingerprint(table, monkeypatch):
+    monkeypatch.setattr(weighted_fingerprints, "_TERMS_AT_ONCE", 50)
+    absent = {"Zero": 0.0, "Negative": -1.0, "Null": None, "Nan": math.nan, "Endless": math.inf}
+    texts = [text for _, text in odd_docs(2_000)]
+    bags = [{**absent, **Counter(words_of(text, lower=True))} for text in texts]
+    rows = [(n, bag, "old") for n, bag in enumerate([*bags, None, {}])]
+    found = with_bag_fingerprints(table(rows, f"{BAGS}, Fingerprint string")).drop("weights")
+    assert_rows(found, [(n, sampled(text).tobytes()) for n, text in enumerate([*texts, "", ""])])
+    assert with_bag_fingerprints(table([], BAGS)).collect() == []
+
+
+def test_small_and_large_real_weights_collide_at_their_jaccard_similarity(table):
+    pair = {"a": 0.2, "b": 0.7, "c": 1.5}, {"a": 0.5, "b": 0.1, "c": 1.5, "d": 0.3}
+    exact, scales = (0.2 + 0.1 + 1.5) / (0.5 + 0.7 + 1.5 + 0.3), [1e-20, 1e-3, 1, 1e6, 1e20]
+    bags = [{term: scale * bag[term] for term in bag} for scale in scales for bag in pair]
+    samples = 4_000
+    prints = with_bag_fingerprints(table(list(enumerate(bags)), BAGS), samples=samples)
+    found = [np.frombuffer(row.fingerprint, "u2") for row in prints.orderBy("id").collect()]
+    rates = np.equal(found[::2], found[1::2]).mean(1)
+    assert rates == pytest.approx(exact, abs=4 * math.sqrt(exact * (1 - exact) / samples))
