@@ -3,6 +3,7 @@
 from argparse import Namespace
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tallymill.cli.options import (
     KEY_FILE,
@@ -13,8 +14,9 @@ from tallymill.cli.options import (
     read_parquet,
     switch,
 )
-from tallymill.jobs import merges, table_loads
+from tallymill.jobs import ingest, merges, table_loads
 from tallymill.runtime.session import build_session
+from tallymill.sources.csv_checks import Expectation
 from tallymill.sources.editions import Edition
 from tallymill.sources.stored_table import Load, StoredTable
 from tallymill.streaming import access_log, exports, sales, traffic, weather
@@ -49,6 +51,24 @@ def load_csv(args: Namespace) -> Edition:
     return table_loads.load_csv(build_session(), args.csv, args.output)
 
 
+@COMMANDS.add(
+    option("--csv", "CSV files, each with a header of its own"),
+    option("--schema", "such as 'id bigint, price decimal(18,2)'"),
+    option("--required", "columns that every record must fill", nargs="+", default=[]),
+    option("--aliases", "other header names, as NAME=COLUMN", nargs="+", default=[]),
+    option("--max-rejected", "share of records", type=float, default=ingest.MAX_REJECTED_SHARE),
+    option("--max-unread-files", "files that may be left out", type=int, default=0),
+    OUTPUT,
+)
+def ingest_csv(args: Namespace) -> Edition:
+    """Store CSV files with differing headers as one typed table, and set bad records aside."""
+    spark, aliases = build_session(), dict(text.rsplit("=", 1) for text in args.aliases)
+    schema = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(args.schema)}
+    expected = Expectation(schema, args.required, aliases)
+    limits = args.max_rejected, args.max_unread_files
+    return ingest.ingest_csv(spark, args.csv, expected, args.output, *limits)
+
+
 @COMMANDS.add(_INSERTS, OUTPUT)
 def check_inserts(args: Namespace) -> DataFrame:
     """Count the pending inserts that break each rule."""

@@ -1,9 +1,24 @@
 """Strict conversions from text. Each gives null where a plain cast would guess or fail."""
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+ISO_MOMENT = rf"{ISO_DATE}[T ][0-9]{{2}}:[0-9]{{2}}(?::[0-9]{{2}}(?:\.[0-9]{{1,9}})?)?"
+_FINITE = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+NUMBER = rf"[+-]?(?:{_FINITE}|(?i:inf|infinity))|(?i:nan)"
+
+_PADDED_INTEGER = " *[+-]?[0-9]+ *"
+_PATTERNS = {
+    **dict.fromkeys(["tinyint", "smallint", "int", "bigint"], _PADDED_INTEGER),
+    "double": f" *(?:{NUMBER}) *",
+    "boolean": "(?i:true|false)",
+    "date": ISO_DATE,
+    "timestamp_ntz": f"{ISO_MOMENT}|{ISO_DATE}",
+}
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -18,9 +33,24 @@ def is_digits(text: Column) -> Column:
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     """An optional sign and ASCII digits, perhaps between spaces, that fit ``data_type``."""
-    return F.when(matches(text, " *[+-]?[0-9]+ *"), text.try_cast(data_type))
+    return F.when(matches(text, _PADDED_INTEGER), text.try_cast(data_type))
 
 
 def parse_date(text: Column) -> Column:
     """A real date written exactly as yyyy-MM-dd."""
     return F.when(matches(text, ISO_DATE), text.try_cast("date"))
+
+
+def parser_for(data_type: str) -> Callable[[Column], Column]:
+    """The strict conversion to a type, or an error if there is none.
+
+    Numbers may stand between spaces. A decimal must fit without rounding. Dates and times are in
+    ISO order and have no zone, and times are kept to the microsecond.
+    """
+    if data_type == "string":
+        return lambda text: text
+    if decimal := re.fullmatch(r"decimal\([0-9]+, ?([0-9]+)\)", data_type):
+        pattern = rf" *[+-]?(?=\.?[0-9])[0-9]*+(?:\.[0-9]{{0,{decimal[1]}}}+0*+)? *"
+    elif not (pattern := _PATTERNS.get(data_type)):
+        raise ValueError(f"text cannot be checked against the type {data_type}")
+    return lambda text: F.when(matches(text, pattern), text.try_cast(data_type))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.parsing import ISO_DATE, matches, parse_date
+from tallymill.functions.parsing import ISO_MOMENT, NUMBER, matches, parse_date
 from tallymill.schemas import quoted
 
 # In order of preference. A column gets the first kind that all its non-empty cells fit.
@@ -19,9 +19,6 @@ KIND_TYPES = {
 _BIT = {kind: 1 << place for place, kind in enumerate(KIND_TYPES)}
 _SAFE_DIGITS = 18
 _INTEGER = "[+-]?[0-9]++"
-_FINITE = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_NUMBER = rf"[+-]?(?:{_FINITE}|(?i:inf|infinity))|(?i:nan)"
-_TIME = rf"{ISO_DATE}[T ][0-9]{{2}}:[0-9]{{2}}(?::[0-9]{{2}}(?:\.[0-9]{{1,9}})?)?"
 
 
 def infer_kinds(cells: DataFrame) -> DataFrame:
@@ -62,15 +59,16 @@ def _fitting_kinds(cell: Column) -> Column:
     Cheap tests on the cell's shape come first, so that most cells meet a single pattern.
     """
     size = F.octet_length(cell)
+    is_moment = matches(cell, ISO_MOMENT) & cell.try_cast("timestamp_ntz").isNotNull()
     on_calendar = F.when(
         (size == len("yyyy-mm-dd")) & parse_date(cell).isNotNull(), _BIT["date"] | _BIT["timestamp"]
-    ).when(matches(cell, _TIME) & cell.try_cast("timestamp_ntz").isNotNull(), _BIT["timestamp"])
+    ).when(is_moment, _BIT["timestamp"])
     fits_64_bits = (size <= _SAFE_DIGITS) | cell.try_cast("bigint").isNotNull()
     is_integer = ~cell.contains(".") & matches(cell, _INTEGER) & fits_64_bits
     kinds = F.coalesce(
         F.when(F.substring(cell, len("yyyy-mm-"), 1) == "-", on_calendar),
         F.when(is_integer, _BIT["integer"] | _BIT["fraction"]),
-        F.when(matches(cell, _NUMBER), _BIT["fraction"]),
+        F.when(matches(cell, NUMBER), _BIT["fraction"]),
         F.lit(_BIT["text"]),
     )
     return F.when(size > 0, kinds)

@@ -43,14 +43,15 @@ class Edition:
         """A path inside the edition."""
         return filesystem.join(self.folder, name)
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add a Parquet table and return it as stored. Part files keep the order of ``rows``."""
-        if partition_by:
-            rows.hint("rebalance", partition_by).write.parquet(
-                self.path(name), partitionBy=partition_by
-            )
-        else:
-            rows.write.parquet(self.path(name))
+    def write(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True
+    ) -> DataFrame:
+        """Add a Parquet table and return it as stored. Part files keep the order of ``rows``.
+
+        A partitioned table is shuffled to ``rebalance`` it, which pays if it has many folders.
+        """
+        dealt = rows.hint("rebalance", partition_by) if partition_by and rebalance else rows
+        dealt.write.parquet(self.path(name), partitionBy=partition_by)
         reader = self.spark.read.schema(rows.schema)
         stored = reader.parquet(filesystem.literal_path(self.path(name)))
         self.tables[name] = stored.select(*map(quoted, rows.columns))
