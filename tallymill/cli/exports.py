@@ -24,7 +24,7 @@ from tallymill.functions.fernet import FernetKey
 from tallymill.functions.masking import Codebook
 from tallymill.functions.romanisation import RUSSIAN
 from tallymill.jobs import erasure, merges, recovery, rewrite, user_export
-from tallymill.jobs.sweep import IncompleteSweep, Layout, SweptRun, encrypt_exports
+from tallymill.jobs.sweep import IncompleteSweep, Layout, SweptRun, encrypt_exports, preview_sweep
 from tallymill.jobs.user_export import Protection
 from tallymill.operators.dictionary import Dictionary
 from tallymill.operators.exports import SWEEP_DAYS, protection_audit
@@ -110,12 +110,17 @@ def export_users(args: Namespace) -> str:
     _HEADERS,
     switch("--complete", "nothing is still being written, so a last record needs no line end"),
     switch("--lenient", "take text after a closing quote for part of the cell"),
+    switch("--dry-run", "write nothing; print as JSON what would become of each plain run"),
 )
 def sweep(args: Namespace) -> str:
     """Encrypt recent plain exports, and print the plain runs that are now safe to delete."""
     archive, rules = _archive(args)
     due = args.date, args.days, not args.every_day
     layout = Layout(rules, args.complete, strict=not args.lenient)
+    if args.dry_run:
+        planned = preview_sweep(archive, args.key, *due, layout=layout)
+        described = (run._asdict() | {"source": run.source.path} for run in planned)
+        return "\n".join(json.dumps(run, ensure_ascii=False) for run in described)
     try:
         return _sources(encrypt_exports(archive, args.key, *due, layout=layout))
     except IncompleteSweep as outcome:
