@@ -36,6 +36,7 @@ _IS_FIRST_RECORD = f"start = 0 AND row = 0 AND kind & {_OPENS | _BLANK} = 0"
 _TOTALS = {
     "bytes": ("sum", "octet_length(line) + int(after_feed)"),
     "feeds": ("max", "feeds + 1"),
+    "start_row": ("min", "row"),
     "end_row": ("max", "row + 1"),
     "head": ("min", f"if(kind & {_STAYS_INSIDE} = 0, row + 1, NULL)"),
     "last_mark": ("max", _MARK),
@@ -148,6 +149,8 @@ def _summarise_splits(lines: DataFrame, width: int | None) -> DataFrame:
 def _compose(summaries: Sequence[tuple[int, Row]], growing: bool) -> CsvFile:
     splits, inside, records, feeds, owner = [], 0, 0, 0, -1
     for number, split in summaries:
+        if split.start_row:
+            raise RuntimeError("pinned spark.sql.files settings make several splits share a task")
         head = (split.head or split.end_row) if inside else 0
         inside, begun, foreseen = split.outcomes[inside]
         splits.append(Split(number, split.start, records, feeds, head, owner, foreseen))

@@ -48,8 +48,10 @@ class SplitReader:
         self._all = self._open(paths)
         least, most = split_limits(spark)
         share = estimated_bytes(self._all) // spark.sparkContext.defaultParallelism if paths else 0
-        for name in ("maxPartitionBytes", "openCostInBytes"):
-            self._opener.conf.set(f"spark.sql.files.{name}", min(max(share + 1, least), most))
+        # Asked for as many tasks as it can make, Spark cuts files at the cost of opening one, and
+        # no two splits fit into a task. That holds even where a platform has pinned the cost.
+        self._opener.conf.set("spark.sql.files.openCostInBytes", min(max(share + 1, least), most))
+        self._opener.conf.set("spark.sql.files.minPartitionNum", 2**31 - 1)
         self._opener.conf.unset("spark.sql.files.maxPartitionNum")
 
     def lines(self, paths: Sequence[str] | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.conf import RuntimeConfig
 
 from tallymill import schemas
 from tallymill.functions.csv_text import cells_of, split_cells
@@ -44,6 +45,22 @@ def shuffled(monkeypatch):
     return tables
 
 
+@pytest.fixture
+def pin(monkeypatch):
+    """Makes sessions ignore changes to some settings, as a managed platform may."""
+
+    def pin_settings(*endings):
+        change = RuntimeConfig.set
+
+        def unless_pinned(settings, name, value):
+            if not name.endswith(endings):
+                change(settings, name, value)
+
+        monkeypatch.setattr(RuntimeConfig, "set", unless_pinned)
+
+    return pin_settings
+
+
 def python_records(text):
     """The number, first line and cells of each record that is not blank."""
     lines = io.StringIO(text, newline="").readlines()
@@ -122,6 +139,24 @@ def test_only_lines_of_longer_records_and_of_misleading_splits_are_shuffled(
     assert counts["usual"] == 6 * longer.count("\n") and counts["odd"] < single.count("\n")
 
 
+def test_pinned_split_sizes_change_no_record(spark, tmp_path, pin):
+    contents = ["a,b\n1,2\n3,4\n", "a,b\n5,6\n", 'a,b\n"7\n8",9\n'] * 3
+    texts = {f"{number}.csv": text for number, text in enumerate(contents)}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    pin("maxPartitionBytes", "openCostInBytes")
+    expected = [(name, *record) for name, text in texts.items() for record in python_records(text)]
+    assert_rows(found_records(CsvFiles(spark, [str(tmp_path)], width=2)), expected)
+
+
+def test_splits_that_share_a_task_are_refused_instead_of_misnumbered(spark, tmp_path, pin):
+    for number in range(9):
+        (tmp_path / f"{number}.csv").write_text("a\n1\n")
+    pin("maxPartitionBytes", "openCostInBytes", "minPartitionNum")
+    with pytest.raises(RuntimeError, match="share a task"):
+        CsvFiles(spark, [str(tmp_path)])
+
+
 def test_a_header_at_hand_is_split_as_by_python_whatever_its_length():
     rng = random.Random(1)
     texts = ("".join(rng.choices('"",a ', k=rng.randint(1, 12))) for _ in range(2_000))
