@@ -46,3 +46,17 @@ def test_many_tasks_write_a_file_whose_rows_share_a_position(spark, table, lines
     assert header == "name"
     assert sorted(lines) == [*map(str, range(1_500, 3_000)), *["ёж"] * 1_500]
     assert sum(lines_per_task) == 3_001 and max(lines_per_task) < 1_500
+
+
+def test_no_task_sorts_the_whole_of_a_large_file_among_others(spark, table, lines_per_task):
+    named = "if(id % 10 = 0, 'a b.csv', 'large.csv')"
+    rows = spark.range(0, 3_000, 1, 4).selectExpr(named, "-id", "concat(id, '\n')")
+    headers = table([(name, None, "id") for name in ("a b.csv", "large.csv", "none.csv")], LINES)
+    with Workspace(spark, "files") as workspace:
+        paths = stage_single_files(workspace, headers.union(rows))
+        assert {name: lines_of(path) for name, path in paths.items()} == {
+            "a b.csv": ["id", *(f"{n}\n" for n in reversed(range(0, 3_000, 10)))],
+            "large.csv": ["id", *(f"{n}\n" for n in reversed(range(3_000)) if n % 10)],
+            "none.csv": ["id"],
+        }
+    assert sum(lines_per_task) == 3_003 and max(lines_per_task) < 1_500
