@@ -47,6 +47,10 @@ class CastGraph:
         """Join rows at the grain of roles on ``actor_id``, spreading stars over tasks."""
         return self._hot_actors.join(roles, per_actor, how)
 
+    def has_huge_casts(self) -> bool:
+        """Whether some cast is too large for one task."""
+        return self._hot_movies.salts is not None
+
     @contextmanager
     def relay(self) -> Iterator[Relay]:
         """Arrange the roles for a loop that passes values over them again and again."""

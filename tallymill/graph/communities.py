@@ -7,13 +7,22 @@ in two, so between votes a whole circle may join a larger one that it is closely
 
 The turns cannot go round in circles. A vote moves an actor either to a label that makes casts more
 united, or between equals to the label with the higher hash, and a merger leaves fewer labels.
+
+Most circles settle in a few turns, but the larger a network is, the longer its last ones take. So
+the tallies are kept. Once few actors move, only their movies are counted again: what those gave
+before is taken off, and what they give now is added. That equals counting all movies anew.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.graph.cast_graph import CastGraph, Relay
 from tallymill.operators.joins import HotKeys, balanced_join
+from tallymill.runtime.session import fits_broadcast
 from tallymill.runtime.workspace import Workspace
 
 # An actor with more movies than this votes with less weight, so stars do not merge all circles.
@@ -21,6 +30,10 @@ FULL_VOTE_MOVIES = 20
 # A circle joins another if their ties exceed chance by this share of its own roles.
 MERGE_SHARE = 0.08
 MAX_TURNS = 500
+# All movies are counted anew if the actors who moved have more than this share of the roles.
+RECOUNT_SHARE = 0.05
+# So many tables of corrections may pile up before they are written as one.
+_MOST_CORRECTIONS = 8
 # Votes are whole numbers, which makes ties and results independent of the order of summation.
 _FULL_VOTE = 10_000
 
@@ -30,9 +43,8 @@ def circle_labels(graph: CastGraph) -> DataFrame:
     scratch = Workspace(graph.spark, "circles")
     alone = graph.movie_counts().withColumn("label", F.col("actor_id"))
     with graph.relay() as relay:
-        labels = scratch.store("labels", _move_actors(relay, alone))
-        for _ in range(MAX_TURNS):
-            labels = take_turn(graph, relay, scratch, labels)
+        first = scratch.store("labels", _move_actors(scratch, alone, _backing(relay, alone)))
+        for labels in islice(_turns(graph, relay, scratch, first), MAX_TURNS):
             if labels.where("label != before").isEmpty():
                 return labels.drop("before")
     raise RuntimeError(f"the circles did not settle in {MAX_TURNS} turns")
@@ -40,9 +52,7 @@ def circle_labels(graph: CastGraph) -> DataFrame:
 
 def take_turn(graph: CastGraph, relay: Relay, scratch: Workspace, labels: DataFrame) -> DataFrame:
     """Merge circles, then vote. Each actor's earlier label is returned in ``before``."""
-    ties = scratch.store("ties", _circle_ties(graph, relay, labels))
-    merged = _merge_circles(labels.withColumn("before", F.col("label")), ties)
-    return scratch.store("labels", _move_actors(relay, scratch.store("labels", merged)))
+    return next(_turns(graph, relay, scratch, labels))
 
 
 def communities(graph: CastGraph) -> DataFrame:
@@ -63,14 +73,108 @@ def communities(graph: CastGraph) -> DataFrame:
     return members.join(shares.agg(inside_share.alias("inside_share")), "actor_id")
 
 
-def _move_actors(relay: Relay, labels: DataFrame) -> DataFrame:
+def _turns(
+    graph: CastGraph, relay: Relay, scratch: Workspace, labels: DataFrame
+) -> Iterator[DataFrame]:
+    """The labels after each further turn.
+
+    The kept ``ties`` are those of the labels in ``before``, and the tables in ``backing`` add up to
+    the backing of the labels in ``voted``.
+    """
+    ties, backing = scratch.store("ties", _circle_ties(graph, relay, labels)), []
+    (total,) = ties.agg(F.sum("votes")).first()
+    while True:
+        merged = _merge_circles(scratch, labels.withColumn("before", F.col("label")), ties, total)
+        ballots = _changed_ballots(graph, relay, scratch, merged, "voted") if backing else None
+        labels = merged.withColumn("voted", F.col("label"))
+        if ballots is None:
+            tally = scratch.store("backing-0", _backing(relay, merged))
+            backing = [tally]
+        else:
+            if len(backing) > _MOST_CORRECTIONS:
+                backing = [scratch.store("backing-0", reduce(DataFrame.union, backing))]
+            backing.append(scratch.store(f"backing-{len(backing)}", _backing_change(ballots)))
+            affected = reduce(DataFrame.union, backing).join(backing[-1], "actor_id", "semi")
+            tally = _net(affected, "actor_id", "label")
+            # Whoever is backed as in the last vote chooses as in the last vote.
+            labels = labels.withColumn("label", F.col("before"))
+        labels = scratch.store("labels", _move_actors(scratch, labels, tally))
+        yield labels.drop("voted")
+
+        ballots = _changed_ballots(graph, relay, scratch, labels, "before")
+        if ballots is None:
+            ties = scratch.store("ties", _circle_ties(graph, relay, labels))
+        else:
+            ties = scratch.store("ties", _net(ties.union(_ties_change(ballots)), "label", "winner"))
+
+
+def _changed_ballots(
+    graph: CastGraph, relay: Relay, scratch: Workspace, labels: DataFrame, earlier: str
+) -> DataFrame | None:
+    """The roles of all movies in which a label is not the ``earlier`` one, or None if too many.
+
+    Each role comes twice with its movie's ``winner`` and ``unity``: with ``sign`` -1 under the
+    earlier labels, and with 1 under the present ones.
+    """
+    moved = F.col("label") != F.col(earlier)
+    few = F.sum(F.col("movies") * moved.cast("int")) <= RECOUNT_SHARE * F.sum("movies")
+    if graph.has_huge_casts() or not labels.agg(few).first()[0]:
+        return None
+    movies = relay.from_actors(labels.where(moved).select("actor_id")).select("movie_id")
+    casts = scratch.store("casts", relay.from_movies(movies.distinct()))
+    small = fits_broadcast(casts)
+    roles = casts.join(labels, "actor_id") if small else graph.join_actors(casts, labels)
+    twice = F.expr(f"stack(2, -1, {earlier}, 1, label) AS (sign, label)")
+    cast = Window.partitionBy("movie_id", "sign")
+    outcome = {
+        "winner": F.max_by("label", _standing()).over(cast),
+        "unity": F.max("votes").over(cast) / F.sum("vote").over(cast),
+        "voters": F.count("*").over(cast),
+    }
+    return (
+        roles.select("movie_id", "actor_id", _vote(), twice)
+        .repartition("movie_id")
+        .withColumn("votes", F.sum("vote").over(Window.partitionBy("movie_id", "sign", "label")))
+        .withColumns(outcome)
+        .where(F.col("voters") > 1)
+    )
+
+
+def _backing_change(ballots: DataFrame) -> DataFrame:
+    votes = F.col("sign") * F.ceil(_FULL_VOTE * F.col("unity"))
+    signed = ballots.select("actor_id", "winner", votes, "sign")
+    return _net(signed.toDF("actor_id", "label", "votes", "voters"), "actor_id", "label")
+
+
+def _ties_change(ballots: DataFrame) -> DataFrame:
+    return (
+        ballots.groupBy("movie_id", "sign", "label", "winner", "votes")
+        .agg(F.count("*").alias("roles"), F.ceil(F.col("votes") * F.max("unity")).alias("ties"))
+        .selectExpr("label", "winner", "sign * votes", "sign * roles", "sign * ties")
+    )
+
+
+def _net(amounts: DataFrame, *keys: str) -> DataFrame:
+    """The sums of all other columns per key, unless they all come to nothing."""
+    names = [name for name in amounts.columns if name not in keys]
+    sums = amounts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in names))
+    return sums.where(" OR ".join(f"{name} != 0" for name in names))
+
+
+def _backing(relay: Relay, labels: DataFrame) -> DataFrame:
+    """The votes that each actor's movies give to each label."""
     movies = _elect(_cast_votes(relay, labels), "movie_id").where(F.col("voters") > 1)
     backing = movies.select(
         "movie_id",
         F.col("winner").alias("label"),
         F.ceil(_FULL_VOTE * F.col("unity")).alias("vote"),
     )
-    chosen = _elect(_tally(relay.from_movies(backing), "actor_id"), "actor_id")
+    return _tally(relay.from_movies(backing), "actor_id")
+
+
+def _move_actors(scratch: Workspace, labels: DataFrame, backing: DataFrame) -> DataFrame:
+    # A stored table has a known size, so that a few choices reach the labels without a shuffle.
+    chosen = scratch.store("chosen", _elect(backing, "actor_id").select("actor_id", "winner"))
     label = F.coalesce("winner", "label")
     moved = labels.join(chosen, "actor_id", "left").withColumn("label", label)
     return moved.select(*labels.columns)
@@ -91,9 +195,10 @@ def _circle_ties(graph: CastGraph, relay: Relay, labels: DataFrame) -> DataFrame
     )
 
 
-def _merge_circles(labels: DataFrame, pairs: DataFrame) -> DataFrame:
+def _merge_circles(
+    scratch: Workspace, labels: DataFrame, pairs: DataFrame, total: int | None
+) -> DataFrame:
     """Let each circle join the larger one to which it is tied most beyond chance, if enough."""
-    (total,) = pairs.agg(F.sum("votes")).first()
     circles = pairs.groupBy("label").agg(
         F.sum("votes").alias("volume"), F.sum("roles").alias("roles")
     )
@@ -113,13 +218,20 @@ def _merge_circles(labels: DataFrame, pairs: DataFrame) -> DataFrame:
         .groupBy(F.col("small.label").alias("label"))
         .agg(F.max(F.struct("excess", "large.label"))["label"].alias("joins"))
     )
+    merges = scratch.store("merges", merges)
+    if merges.isEmpty():
+        return labels
     merged = hot.join(labels, merges, "left").withColumn("label", F.coalesce("joins", "label"))
-    return merged.select(*labels.columns)
+    return scratch.store("labels", merged.select(*labels.columns))
+
+
+def _vote() -> Column:
+    weight = F.least(F.lit(1.0), FULL_VOTE_MOVIES / F.col("movies"))
+    return F.ceil(_FULL_VOTE * weight).alias("vote")
 
 
 def _cast_votes(relay: Relay, labels: DataFrame) -> DataFrame:
-    vote = F.ceil(_FULL_VOTE * F.least(F.lit(1.0), FULL_VOTE_MOVIES / F.col("movies")))
-    ballots = labels.select("actor_id", "label", vote.alias("vote"))
+    ballots = labels.select("actor_id", "label", _vote())
     return _tally(relay.from_actors(ballots), "movie_id")
 
 
@@ -128,12 +240,15 @@ def _tally(ballots: DataFrame, key: str) -> DataFrame:
     return ballots.groupBy(key, "label").agg(*counts)
 
 
+def _standing() -> Column:
+    # The hash is worth less than half a vote. One number, unlike a struct, needs no sorting.
+    return F.col("votes") + F.xxhash64("label") / 2.0**65
+
+
 def _elect(tally: DataFrame, key: str) -> DataFrame:
     """Each key's ``winner`` and its share of the votes. A hash breaks ties impartially."""
-    # The hash is worth less than half a vote. One number, unlike a struct, needs no sorting.
-    standing = F.col("votes") + F.xxhash64("label") / 2.0**65
     return tally.groupBy(key).agg(
-        F.max_by("label", standing).alias("winner"),
+        F.max_by("label", _standing()).alias("winner"),
         (F.max("votes") / F.sum("votes")).alias("unity"),
         F.sum("voters").alias("voters"),
     )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.graph.cast_graph import CastGraph
-from tallymill.graph.communities import circle_labels, communities, take_turn
+from tallymill.graph.communities import _cast_votes, circle_labels, communities, take_turn
 from tallymill.graph.components import components
 from tallymill.graph.distance import distances
 from tallymill.graph.influence import influence
@@ -221,6 +221,25 @@ def test_one_more_turn_moves_no_label(spark, medium_dir, monkeypatch):
         circle_labels(graph)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_late_turns_count_only_changed_movies(spark, graph, monkeypatch, request, broadcast_bytes):
+    """Many troupes that settle at once, beside a tangle and a chain that take several turns."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
+    chain = [(1_000 + movie, 1_000 + movie + step) for movie in range(30) for step in range(3)]
+    troupes = [(10_000 + actor // 3, 10_000 + actor) for actor in range(15_000)]
+    network, full_counts = graph(tangled_roles() + chain + troupes), []
+    monkeypatch.setattr(
+        "tallymill.graph.communities._cast_votes",
+        lambda *ballots: full_counts.append(1) or _cast_votes(*ballots),
+    )
+    labels = rows_of(circle_labels(network))
+    assert len(full_counts) == 3
+    monkeypatch.setattr("tallymill.graph.communities.RECOUNT_SHARE", -1)
+    assert_rows(circle_labels(network), labels)
+    assert len(full_counts) >= 3 + 7
+
+
 def test_recommendations_are_the_exact_best_and_find_held_out_actors(graph, table):
     roles = circle_roles()
     held_out = [role for role in roles[::23] if role[1] != STAR]
