@@ -6,10 +6,11 @@ both cases busy actors are proportionally likelier.
 
 Within one circle, and within the whole trade, the score therefore falls with an actor's number
 of movies. The best k lie among the first k actors of those rosters who are not yet in the cast,
-so the exact answer needs no comparison of every movie with every actor.
+so the exact answer needs no comparison of every movie with every actor. Movies fetch rosters by
+benches of many seats, and drop all actors who cannot beat k others before any are ranked.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import sum_or_zero
@@ -17,9 +18,14 @@ from tallymill.graph.cast_graph import CastGraph
 from tallymill.graph.communities import circle_labels
 from tallymill.operators.joins import balanced_join
 from tallymill.operators.ranking import number_rows, top_per_group
-from tallymill.runtime.workspace import materialize
+from tallymill.runtime.session import task_count
+from tallymill.runtime.workspace import materialize, stored
 
 CIRCLE_WEIGHT = 0.8
+# The seats of a roster that one row holds. The number changes no result.
+BENCH_SEATS = 32
+# Beats every offer, and so marks an actor who is in the cast already.
+_HIRED = float("inf")
 
 
 def recommend_actors(
@@ -41,6 +47,7 @@ def recommend_actors(
     busiest_first = [F.desc("movies"), "actor_id"]
     trade = number_rows(labels, busiest_first, "seat", start=0)
     circles = number_rows(labels, ["label", *busiest_first], "seat", start=actor_count)
+    members = stored(_with_rosters(circles), "rosters")
     from_trade = movie_ids.join(graph.cast_sizes(), "movie_id", "left").select(
         "movie_id",
         F.lit(0).alias("first_seat"),
@@ -48,31 +55,61 @@ def recommend_actors(
         F.coalesce("cast_size", F.lit(0)).alias("hired"),
         F.lit(0.0).alias("pull"),
     )
-    calls = materialize(from_trade.unionByName(_calls_on_circles(graph, circles)))
-    last_seat = F.col("first_seat") + F.least("seats", F.col("hired") + k) - 1
-    offers = calls.select(
-        "movie_id", "pull", F.explode(F.sequence("first_seat", last_seat)).alias("seat")
-    )
+    calls = materialize(from_trade.unionByName(_calls_on_circles(graph, members)))
+    seated = trade.withColumn("first_seat", F.lit(0)).unionByName(members.drop("seats", "roles"))
+    scored = _contenders(graph, _offers(calls, seated, role_count, k))
+    best = top_per_group(scored, ["movie_id"], [F.desc("score"), "actor_id"], k)
+    return best.select("movie_id", "slot", "actor_id", "score")
+
 
+def _offers(calls: DataFrame, seated: DataFrame, role_count: int, k: int) -> DataFrame:
+    """Per call and bench, the scored ``offers``, and any ``floor`` that k free actors reach."""
+    bench = (F.col("seat") - (F.col("seat") - F.col("first_seat")) % BENCH_SEATS).alias("bench")
+    in_order = F.sort_array(F.collect_list(F.struct("seat", "actor_id", "movies")))
+    benches = seated.groupBy(bench).agg(in_order.alias("actors"))
+
+    needed = F.greatest(F.col("hired") + k, F.lit(1))
+    last_seat = F.col("first_seat") + F.least("seats", needed) - 1
+    each_bench = F.explode(F.sequence("first_seat", last_seat, F.lit(BENCH_SEATS)))
+    seats_left = (last_seat - F.col("bench") + 1).cast("int")
     per_movie = CIRCLE_WEIGHT * F.col("pull") + (1 - CIRCLE_WEIGHT) / max(role_count, 1)
-    scored = (
-        balanced_join(offers, trade.union(circles), "seat")
+    offers = F.transform(
+        F.slice("actors", 1, seats_left),
+        lambda a: F.struct(a.actor_id.alias("actor_id"), (a.movies * per_movie).alias("score")),
+    )
+    floor = F.when(F.col("seats") >= needed, F.get("actors", seats_left - 1).movies * per_movie)
+    fetched = balanced_join(calls.withColumn("bench", each_bench), benches, "bench")
+    return fetched.select("movie_id", offers.alias("offers"), floor.alias("floor"))
+
+
+def _contenders(graph: CastGraph, offers: DataFrame) -> DataFrame:
+    """The best ``score`` of each actor outside the cast who reaches the movie's highest floor."""
+    hired = F.array(F.struct("actor_id", F.lit(_HIRED).alias("score")))
+    return (
+        offers.union(graph.roles.select("movie_id", hired, F.lit(None)))
+        # A fixed task count keeps adaptive execution from sizing tasks by the still packed rows.
+        .repartition(task_count(graph.spark), "movie_id")
+        .withColumn("floor", F.max("floor").over(Window.partitionBy("movie_id")))
+        .select("movie_id", "floor", F.inline("offers"))
+        .where("floor IS NULL OR score >= floor")
         .groupBy("movie_id", "actor_id")
-        .agg(F.max(F.col("movies") * per_movie).alias("score"))
-        .join(graph.roles, ["movie_id", "actor_id"], "anti")
+        .agg(F.max("score").alias("score"))
+        .where(F.col("score") < _HIRED)
     )
-    best = top_per_group(scored, ["movie_id"], [F.desc("score"), "actor_id"], k)
-    return best.select("movie_id", "slot", "actor_id", "score")
 
 
-def _calls_on_circles(graph: CastGraph, circles: DataFrame) -> DataFrame:
-    """Per movie and circle in its cast: the roster, how many are hired, and the circle's pull."""
+def _with_rosters(circles: DataFrame) -> DataFrame:
+    """Add the ``first_seat`` of each actor's circle, and its numbers of ``seats`` and ``roles``."""
     rosters = circles.groupBy("label").agg(
         F.min("seat").alias("first_seat"),
         F.count("*").alias("seats"),
         F.sum("movies").alias("roles"),
     )
-    members = balanced_join(circles.select("actor_id", "label"), rosters, "label")
+    return balanced_join(circles, rosters, "label")
+
+
+def _calls_on_circles(graph: CastGraph, members: DataFrame) -> DataFrame:
+    """Per movie and circle in its cast: the roster, how many are hired, and the circle's pull."""
     return (
         graph.join_actors(graph.join_movies(graph.roles, graph.cast_sizes()), members)
         .groupBy("movie_id", "cast_size", "first_seat", "seats", "roles")

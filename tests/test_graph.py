@@ -16,6 +16,7 @@ from tallymill.graph.influence import influence
 from tallymill.graph.overlap import repeated_costars, similar_casts, wedges
 from tallymill.graph.recommendations import CIRCLE_WEIGHT, recommend_actors
 from tallymill.graph.shortest_paths import shortest_paths
+from tallymill.operators.ranking import top_per_group
 from tallymill.runtime.workspace import Workspace
 from tallymill.schemas import ROLES
 from tallymill.sources.tables import read_table
@@ -268,6 +269,34 @@ def test_recommendations_are_the_exact_best_and_find_held_out_actors(graph, tabl
     assert len(suggested.intersection(held_out)) >= 0.8 * len(held_out)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_only_contenders_are_ranked_whatever_the_size_of_a_cast(table, monkeypatch):
+    """Three circles of 70, one of two, and a crowd that has hired most of two circles."""
+    rng, ranked = random.Random(7), []
+    casts = [*(rng.sample(range(212), 6) for _ in range(400)), range(3, 138), []]
+    roles = [(movie, actor) for movie, cast in enumerate(casts) for actor in cast]
+    careers, volume = Counter(a for _, a in roles), Counter(a // 70 for _, a in roles)
+    monkeypatch.setattr(
+        "tallymill.graph.recommendations.circle_labels",
+        lambda graph: graph.movie_counts().withColumn("label", F.expr("actor_id DIV 70")),
+    )
+    monkeypatch.setattr(
+        "tallymill.graph.recommendations.top_per_group",
+        lambda rows, *order: ranked.append(rows.count()) or top_per_group(rows, *order),
+    )
+    expected = []
+    for movie, cast in enumerate(casts):
+        hired, chance = Counter(actor // 70 for actor in cast), (1 - CIRCLE_WEIGHT) / len(roles)
+        pull = {circle: hired[circle] / max(len(cast), 1) / volume[circle] for circle in volume}
+        scores = {a: n * (CIRCLE_WEIGHT * pull[a // 70] + chance) for a, n in careers.items()}
+        best = sorted(scores.keys() - set(cast), key=lambda actor: (-scores[actor], actor))[:10]
+        expected += [(movie, slot, actor, scores[actor]) for slot, actor in enumerate(best, 1)]
+    movies = table([(movie,) for movie in range(len(casts))], "movie_id bigint")
+    actors = table([(actor,) for actor in careers], "actor_id bigint")
+    assert_rows(recommend_actors(table(roles, ROLES), movies, actors), expected)
+    assert ranked[0] < 2 * len(expected)
+
+
 @pytest.mark.parametrize(
     "algorithm", [repeated_costars, similar_casts, components, distances, influence, communities]
 )
