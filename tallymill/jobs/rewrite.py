@@ -33,7 +33,7 @@ class Rewrite(NamedTuple):
 
     ``line`` is its new text, unless it is ``dropped``. ``meant`` is a value of the old record that
     ``found`` must give for the new one. A new record with a token that no key opens is
-    ``unreadable``.
+    ``unreadable``. Both may use the column ``reopened``, which is computed once per new record.
     """
 
     line: Column
@@ -41,6 +41,7 @@ class Rewrite(NamedTuple):
     found: Column
     unreadable: Column
     dropped: Column | bool = False
+    reopened: Column | None = None
 
 
 def rotate_archive(
@@ -53,15 +54,21 @@ def rotate_archive(
     """
     if old == new:
         raise ValueError("the new key must differ from the old one")
-
-    def rotated(cell: Column) -> Column:
-        return F.coalesce(bind(old.decrypt_bytes(unwrap(cell)), lambda c: new.encrypt(c)), cell)
-
     files = declared_files(archive, _protected_runs(archive), headers)
-    line = join_cells(F.transform("cells", rotated))
-    change = Rewrite(line, _as_seen_with(old, new), _as_seen_with(new), has_foreign_token(new))
+    # The new tokens are made before records are sorted, so that no content can spill to disk.
+    records = _computed_once(files.records(), "opened", old.decrypt_cells_bytes(_bare_cells()))
+    records = records.withColumn("rotated", _or_cells(new.encrypt_cells(F.col("opened"))))
+    either = F.zip_with("opened", "cells", lambda o, c: F.coalesce(o, new.decrypt_bytes(unwrap(c))))
+    foreign = F.zip_with("reopened", "cells", lambda o, c: o.isNull() & looks_like_token(c))
+    change = Rewrite(
+        line=join_cells(F.col("rotated")),
+        meant=_as_seen(either),
+        found=_as_seen(F.col("reopened")),
+        unreadable=F.array_contains(foreign, True),
+        reopened=new.decrypt_cells_bytes(_bare_cells()),
+    )
     with Edition(archive.spark, output) as edition:
-        rewrite(files, files.records(), change, edition)
+        rewrite(files, records, change, edition)
     return edition
 
 
@@ -79,9 +86,7 @@ def decrypt_archive(
     """
     runs = _protected_runs(archive) if exports is None else archive.runs(exports)
     files = declared_files(archive, runs, headers)
-    opened = F.transform("cells", lambda cell: F.coalesce(key.decrypt(unwrap(cell)), cell))
-    # A generator keeps the optimiser from copying the decryption into each of its uses.
-    records = files.records().withColumn("opened", F.explode(F.array(opened)))
+    records = _computed_once(files.records(), "opened", _or_cells(key.decrypt_cells(_bare_cells())))
     texts = F.col("opened")
     change = Rewrite(join_cells(texts), texts, F.col("cells"), has_foreign_token(key))
     with Edition(archive.spark, output) as edition:
@@ -130,7 +135,8 @@ def rewrite(
     rules = {new.export: files.rules.get(old, Headers.ID_ROWS) for old, new in runs.items()}
     copy = RunFiles(spark, list(runs.values()), rules).readable()
     counts = F.count("*").alias("remaining"), F.count_if(change.unreadable).alias("unreadable")
-    by_export = copy.records().where(is_data).groupBy("file_name")
+    new_records = _computed_once(copy.records().where(is_data), "reopened", F.lit(change.reopened))
+    by_export = new_records.groupBy("file_name")
     found = by_export.agg(*counts, _checksum(is_data, change.found)).collect()
     expected = meant.get["checksum"] if any(map(files.length, files.runs)) else None
     if int(expected or 0) != sum(int(row.checksum) for row in found):
@@ -173,15 +179,28 @@ def _protected_runs(archive: Archive) -> list[Run]:
     return [run for run in archive.runs() if PROTECTED_MARK in run.export]
 
 
-def _as_seen_with(*keys: FernetKey) -> Column:
-    """The contents of the ``cells`` that one of the keys opens, and the others as they stand."""
+def _computed_once(records: DataFrame, name: str, value: Column) -> DataFrame:
+    """A generator keeps the optimiser from copying a costly value into each of its uses."""
+    return records.withColumn(name, F.explode(F.array(value)))
+
+
+def _bare_cells() -> Column:
+    return F.transform("cells", unwrap)
+
+
+def _or_cells(values: Column) -> Column:
+    """One value per cell, with the cell itself in place of each null."""
+    return F.zip_with(values, "cells", lambda value, cell: F.coalesce(value, cell))
+
+
+def _as_seen(contents: Column) -> Column:
+    """The ``contents`` of the ``cells`` that a key has opened, and the others as they stand."""
 
-    def seen(cell: Column) -> Column:
-        content = F.coalesce(*(key.decrypt_bytes(unwrap(cell)) for key in keys))
+    def seen(content: Column, cell: Column) -> Column:
         closed = F.concat(F.lit("-"), cell).cast("binary")
         return F.coalesce(F.concat(F.lit(b"+"), content), closed)
 
-    return F.transform("cells", seen)
+    return F.zip_with(contents, "cells", seen)
 
 
 def _checksum(counts: Column, cells: Column) -> Column:

@@ -22,6 +22,7 @@ SPEC_TOKEN = (
     "gAAAAAAdwJ6wAAECAwQFBgcICQoLDA0ODy021cpGVWKZ_eEwCGM4BLLF_5CV9dOPmrhuVUPgJobwOz7JcbmrR64jVmpU4I"
     "wqDA=="
 )
+TEXTS = "array<string>"
 
 
 @pytest.fixture
@@ -132,6 +133,33 @@ def test_another_key_or_binary_content_gives_no_text(evaluate):
     assert evaluate(SPEC_KEY.decrypt_bytes, tokens) == [b"\xff\xfe"]
 
 
+def test_a_record_encrypted_at_once_has_ordinary_tokens(evaluate):
+    texts = [*AWKWARD_TEXTS, "same", None, "same", *("x" * n for n in range(150)), "я" * 5_000]
+    first, second, *rest = evaluate(SPEC_KEY.encrypt_cells, [texts, texts, [], None], TEXTS)
+    assert rest == [[], None] and evaluate(SPEC_KEY.decrypt, first) == texts
+    ivs = {base64.urlsafe_b64decode(token)[9:25] for token in first + second if token}
+    assert len(ivs) == 2 * sum(text is not None for text in texts)
+    records = [first, evaluate(SPEC_KEY.encrypt, texts), [], None]
+    assert evaluate(SPEC_KEY.decrypt_cells, records, TEXTS) == [texts, texts, [], None]
+
+
+def test_a_bad_token_spoils_no_other_cell_of_its_record(evaluate):
+    def signed(sealed):
+        body = b"\x80" + bytes(8) + sealed
+        signature = hmac.digest(SPEC_KEY.secret[:16], body, "sha256")
+        return base64.urlsafe_b64encode(body + signature).decode()
+
+    # Made up for the test: rightly signed tokens with any last byte, or with a part of a block.
+    blocks = [bytes([n] * 16) for n in range(256)] + [bytes(15) + bytes([n]) for n in range(256)]
+    cipher = F.lit(SPEC_KEY.secret[16:]), F.lit("CBC")
+    sealed = evaluate(lambda block: F.aes_encrypt(block, *cipher), blocks, "binary")
+    cells = [signed(message[:32]) for message in sealed] + [signed(sealed[0][:40])]
+    cells += [SPEC_TOKEN[:-4], "", "ёж", None, SPEC_TOKEN]
+    expected = evaluate(SPEC_KEY.decrypt_bytes, cells)
+    assert sum(content is not None for content in expected) == 18 and expected[-1] == b"hello"
+    assert evaluate(SPEC_KEY.decrypt_cells_bytes, [cells], TEXTS) == [expected]
+
+
 def test_keys_are_checked_and_never_shown(spark, capsys):
     for malformed in (b"short", bytes(33), "x" * 32):
         with pytest.raises(ValueError, match="32 bytes"):

@@ -6,7 +6,9 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallymill.functions.fernet import FernetKey
 from tallymill.functions.masking import Codebook
@@ -80,6 +82,29 @@ def test_rotation_leaves_all_cells_but_the_old_tokens(spark, tmp_path):
     assert_rows(edition["report"], [("a_safe.csv", 0, 2, 1)])
 
 
+def test_rotation_opens_each_record_once_and_sorts_no_content(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def recorded(action, rows_of_subject):
+        def run(subject, *rest):
+            plans.append(rows_of_subject(subject)._jdf.queryExecution().optimizedPlan())
+            return action(subject, *rest)
+
+        return run
+
+    rows = [["id", "name"], tokens(spark, KEY, "1", "Ann")]
+    archive = archive_of(spark, tmp_path / "in", {"a_safe.csv": rows})
+    monkeypatch.setattr(DataFrame, "collect", recorded(DataFrame.collect, lambda rows: rows))
+    monkeypatch.setattr(DataFrameWriter, "text", recorded(DataFrameWriter.text, lambda w: w._df))
+    rewrite.rotate_archive(archive, KEY, NEW_KEY, str(tmp_path / "out"))
+    writing, verifying = (plan for plan in plans if "aesDecrypt" in str(plan))
+    # While writing, the new key is tried on the cells that the old one leaves closed.
+    assert [str(plan).count("unbase64(") for plan in (writing, verifying)] == [2, 1]
+    while writing.nodeName() != "Sort":
+        writing = writing.child()
+    assert "opened" not in list(writing.schema().fieldNames())
+
+
 @pytest.mark.parametrize("large", [False, True])
 @pytest.mark.usefixtures("small_splits")
 def test_erasure_finds_an_address_in_any_cell(spark, table, tmp_path, request, large):
