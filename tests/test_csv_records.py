@@ -236,6 +236,27 @@ def test_a_large_file_without_line_breaks_in_cells_is_shared_without_a_shuffle(
     assert scanned.rdd.getNumPartitions() > 10 and "Exchange" not in plan_of(scanned, capsys)
 
 
+@pytest.mark.parametrize("last_cell", ["a", '"a\nb"'], ids=["lines", "line breaks in cells"])
+def test_a_task_gets_a_bounded_share_of_a_large_file_however_few_the_cores(
+    spark, tmp_path, last_cell
+):
+    record, count = f"{'x' * 10_000},{last_cell}", 7_000
+    (tmp_path / "large.csv").write_text(f"{record}\n" * count)
+    records = CsvFiles(spark, [str(tmp_path)]).records().withColumn("task", F.spark_partition_id())
+    intact = records.where(F.col("record") == record)
+    shares = dict(intact.groupBy("task").agg(F.collect_list("record_no")).collect()).values()
+    assert sorted(number for share in shares for number in share) == list(range(1, count + 1))
+    assert max(map(len, shares)) * len(record) < 17_000_000
+
+
+def test_files_with_line_breaks_are_dealt_evenly_whatever_lies_between_them(spark, tmp_path):
+    for number in range(9):
+        (tmp_path / f"{number}.csv").write_text("a\n" if number % 3 else '"a\nb"\n')
+    records = CsvFiles(spark, [str(tmp_path)]).records().select("record", F.spark_partition_id())
+    tasks = [task for record, task in records.collect() if record != "a"]
+    assert len(tasks) == len(set(tasks)) == 3
+
+
 def test_a_scan_takes_an_unnamed_column_but_no_foreign_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text(",name,author_id\n0,Ann,7\n")
     assert_rows(csv_scan(spark, str(tmp_path), schemas.AUTHORS), [(7, "Ann")])

@@ -543,3 +543,19 @@ def test_a_whole_archive_round_trips(spark, odd_dir):
     swept = export_sweep(spark, odd_dir)
     assert_rows(swept.drop("email_token"), expected)
     assert swept.select("email_token").distinct().count() == len(expected)
+
+
+def test_a_wide_header_is_not_sorted_along_with_every_row(archive, opened, monkeypatch):
+    sorted_tables, sort = [], DataFrame.sortWithinPartitions
+
+    def noting(rows, *columns):
+        sorted_tables.append(rows)
+        return sort(rows, *columns)
+
+    monkeypatch.setattr(DataFrame, "sortWithinPartitions", noting)
+    names = [f"column_{number}" for number in range(200)]
+    write_export(archive, [names, *([number] for number in range(50))])
+    (swept,) = encrypt_exports(archive, KEY, TODAY, layout=Layout(Headers.FIRST))
+    assert opened(swept.copy) == [names, *([f"<{number}>"] for number in range(50))]
+    (records,) = sorted_tables
+    assert_rows(records.agg(*map(F.count, ["cells", "header", "record"])), [(50, 1, 0)])
