@@ -27,7 +27,7 @@ from tallymill.plans.settings import SAMPLE_KEY
 from tallymill.runtime.workspace import Workspace
 from tallymill.schemas import USER_CELLS, ddl
 from tallymill.sources.archive import Archive
-from tallymill.sources.runs import Headers
+from tallymill.sources.runs import Headers, RunFiles
 from tallymill.sources.splits import SplitReader
 from tallymill.sources.tables import read_table
 from tests.comparison import assert_rows, rows_of, run_sql
@@ -559,3 +559,59 @@ def test_a_wide_header_is_not_sorted_along_with_every_row(archive, opened, monke
     assert opened(swept.copy) == [names, *([f"<{number}>"] for number in range(50))]
     (records,) = sorted_tables
     assert_rows(records.agg(*map(F.count, ["cells", "header", "record"])), [(50, 1, 0)])
+
+
+@pytest.fixture
+def scans(monkeypatch):
+    """Gains an entry for each scan of lines that is planned."""
+    planned, lines = [], SplitReader.lines
+    monkeypatch.setattr(SplitReader, "lines", lambda *given: planned.append(1) or lines(*given))
+    return planned
+
+
+def scans_to_read(scans, archive, swept, headers=None):
+    """How often the copies are scanned with the sweep's counts, which must change no record."""
+    copies = [run for run in archive.runs() if run.name.startswith("swept-")]
+    outlined = RunFiles(archive.spark, copies, headers)
+    expected = rows_of(outlined.records())
+    scans.clear()
+    files = RunFiles(archive.spark, copies, headers, counted=[f for r in swept for f in r.counted])
+    assert files.files == outlined.files
+    assert_rows(files.records(), expected)
+    return len(scans)
+
+
+@pytest.mark.usefixtures("small_splits")
+def test_verified_copies_are_read_back_in_one_pass(archive, scans):
+    rows = [user(1), user(1), [""], ["", ""], ["2"], [*user(3), "more"], ["x" * 4000], ["id"]]
+    header, repeated = ["id", 'a "b", c'], [["4"]] * 60
+    write_export(archive, [header, *rows, header, *repeated], "2024-03-01-50% ё #?[1].csv")
+    write_export(archive, rows, "2024-03-03-dev.csv")
+    write_export(archive, [CELLS], "2024-03-05-dev.csv")
+    rules = dict.fromkeys(archive.export_names(), Headers.ID_ROWS)
+    swept = encrypt_exports(archive, KEY, TODAY, layout=Layout(rules))
+    assert max(len(file.lines) for file in swept[0].counted) > 2
+    assert scans_to_read(scans, archive, swept, rules) == 1
+    assert scans_to_read(scans, archive, swept, Headers.FIRST) == 1
+
+
+def test_counts_of_other_splits_are_not_used(archive, scans, request):
+    write_export(archive, [CELLS, *map(user, range(5))])
+    swept = encrypt_exports(archive, KEY, TODAY)
+    request.getfixturevalue("small_splits")
+    assert scans_to_read(scans, archive, swept) == 2
+
+
+def test_a_copy_whose_header_spans_lines_is_still_outlined(archive, scans):
+    write_export(archive, [["id", "two\nlines"], ["1", ""]])
+    swept = encrypt_exports(archive, KEY, TODAY)
+    assert swept[0].counted == () and scans_to_read(scans, archive, swept) > 1
+
+
+def test_a_copy_that_has_grown_since_it_was_counted_is_read_whole(archive, scans):
+    write_export(archive, [CELLS, user(1)])
+    (swept,) = encrypt_exports(archive, KEY, TODAY)
+    (part,) = local(swept.copy.path).rglob("part-*")
+    part.with_name(f".{part.name}.crc").unlink()
+    part.write_text(part.read_text() + '2,"two\nlines"\n')
+    assert scans_to_read(scans, archive, [swept]) == 2
