@@ -28,7 +28,7 @@ from tallymill.runtime.workspace import Workspace
 from tallymill.schemas import USER_CELLS, ddl
 from tallymill.sources.archive import Archive
 from tallymill.sources.runs import Headers, RunFiles
-from tallymill.sources.splits import SplitReader
+from tallymill.sources.splits import TASK_BYTES, SplitReader
 from tallymill.sources.tables import read_table
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.failures import stopped_before_publishing
@@ -615,3 +615,25 @@ def test_a_copy_that_has_grown_since_it_was_counted_is_read_whole(archive, scans
     part.with_name(f".{part.name}.crc").unlink()
     part.write_text(part.read_text() + '2,"two\nlines"\n')
     assert scans_to_read(scans, archive, [swept]) == 2
+
+
+def test_the_copies_of_two_sweeps_are_read_back_in_one_pass(archive, scans):
+    texts = {"a": ',2024\r\nё,7"\r\n,\r\n"a""\r\n",€\r\nё,7"\r\n', "b": "Ann,\r\n" * 7}
+    rules = {"2024-03-01-a": Headers.FIRST, "2024-03-01-b": Headers.NONE}
+    for label, text in texts.items():
+        write_bytes(archive, label, text.encode()[:20])
+    with pytest.raises(IncompleteSweep):
+        encrypt_exports(archive, KEY, TODAY, layout=Layout(rules))
+    for label, text in texts.items():
+        write_bytes(archive, label, text.encode())
+    swept = encrypt_exports(archive, KEY, TODAY, layout=Layout(rules))
+    assert [len(run.counted) for run in swept] == [2, 2]
+    assert {file.split_bytes for run in swept for file in run.counted} == {TASK_BYTES}
+    assert scans_to_read(scans, archive, swept, rules) == 1
+
+
+def test_counts_are_given_only_for_copies_that_equal_their_source(archive):
+    for content in (b"id\n1\n2\n", b"id\n1\n"):
+        write_bytes(archive, "dev", content)
+        (swept,) = encrypt_exports(archive, KEY, TODAY)
+    assert (swept.rows, swept.counted) == (2, ())
