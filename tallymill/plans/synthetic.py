Read the export back in one pass in user_export_encrypted

Symptom: user_export_encrypted read the export it had just written twice, first only to find where records begin, although no token holds a line break.
Evidence: At ten times sf0.1 that first pass read 301,005 lines and 231 MB, and brought two shuffles and two broadcast joins with it.
Fix: Archive.read takes single_line, as csv_scan does. It then checks header, encoding and quotes while it reads, and fails on a file that needs an outline. Only the encrypted export declares it.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 745 -> 392 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.32 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3950 -> 2176 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.93 -> 13.97 GB, longest task 111 -> 42 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 772 -> 525 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.32 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -142,4 +142,6 @@ def _export(
     count = read_table(spark, data_dir, "user_exports").count()
     vocabulary = lookups.vocabulary(spark, data_dir, from_files)
     run = export_users(archive, vocabulary, count, AS_OF, SEED, **options)
-    return archive.read([run]).select(*CELLS)
+    # No token holds a line break, whatever the text that it protects.
+    is_encrypted = options.get("protection", Protection.ENCRYPT) is Protection.ENCRYPT
+    return archive.read([run], single_line=is_encrypted).select(*CELLS)

@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Collection, Iterable, Sequence
 from datetime import UTC, date, datetime
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,7 +24,15 @@ from tallymill.runtime import filesystem
 from tallymill.runtime.workspace import Workspace, shared_folder
 from tallymill.schemas import USER_CELLS, local_rows
 from tallymill.sources.csv_files import write_csv, write_csv_folders
-from tallymill.sources.runs import CONTINUED, HeaderRules, Run, RunFiles, ensure_header, user_cells
+from tallymill.sources.runs import (
+    CONTINUED,
+    HeaderRules,
+    Run,
+    RunFiles,
+    ensure_header,
+    single_line_records,
+    user_cells,
+)
 
 # Ends the name of the folder that takes further runs of an export that is a single file.
 _FURTHER_RUNS = ".runs"
@@ -71,14 +80,27 @@ class Archive:
         folders = [e.path for e in self._entries() if e.is_folder and _export_of(e.name) in exports]
         return [folder for folder in folders if filesystem.is_empty_folder(self.spark, folder)]
 
-    def read(self, runs: Sequence[Run] | None = None, headers: HeaderRules = None) -> DataFrame:
+    def read(
+        self,
+        runs: Sequence[Run] | None = None,
+        headers: HeaderRules = None,
+        single_line: bool = False,
+    ) -> DataFrame:
         """The data records of some or all runs: ``file_name``, ``run`` and the user's cells.
 
         Cells are found by the names in each file's header; empty and missing ones are null. Unless
         ``headers`` declares otherwise, the headers are the records whose first cell is ``id``.
+
+        Runs that ``append`` wrote with no line break in any cell, such as encrypted ones, may be
+        declared ``single_line``. Unless ``headers`` are given, that saves the pass that outlines
+        them, and a file that turns out to need it fails the job.
         """
-        files = RunFiles(self.spark, self.runs() if runs is None else runs, headers).readable()
-        return files.records().where("NOT is_header").select("file_name", "run", *user_cells())
+        runs = self.runs() if runs is None else runs
+        if single_line and runs and headers is None:
+            records = reduce(DataFrame.union, (single_line_records(self.spark, r) for r in runs))
+        else:
+            records = RunFiles(self.spark, runs, headers).readable().records()
+        return records.where("NOT is_header").select("file_name", "run", *user_cells())
 
     def records(self, headers: HeaderRules = None) -> DataFrame:
         """All records with a ``record_id`` that ascends in the order of their writing.

@@ -11,13 +11,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.csv_text import cells_of, split_cells
+from tallymill.functions.csv_text import cells_of, ends_inside_quotes, split_cells
 from tallymill.functions.export_names import protected_name
 from tallymill.operators.joins import join_listed
 from tallymill.runtime import filesystem
 from tallymill.schemas import USER_CELLS
 from tallymill.sources.csv_outline import CountedFile, CsvFile
 from tallymill.sources.csv_records import CsvFiles
+from tallymill.sources.splits import VALID, SplitReader
 
 STANDARD_HEADER = ",".join(USER_CELLS)
 # Ends the name of a run that goes on from the one before: its first header only labels the file.
@@ -158,6 +159,31 @@ class RunFiles:
         return rows
 
 
+def single_line_records(spark: SparkSession, run: Run) -> DataFrame:
+    """Like ``RunFiles.records`` without the numbers, for a run that needs no outline.
+
+    Its files must start with ``STANDARD_HEADER`` and hold a UTF-8 record per line. That is checked
+    as they are read, and any other file fails the job.
+    """
+    line, is_atop = F.col("line"), F.expr("start = 0 AND row = 0")
+    record = F.substring_index(line, "\r", 1)
+    fault = (
+        F.when(F.col("encoding") != VALID, "it is not UTF-8 text")
+        .when(is_atop & (record != STANDARD_HEADER), "it does not start with the standard header")
+        .when(ends_inside_quotes(line), "a line ends inside a quoted cell")
+    )
+    complaint = F.raise_error(F.format_string("cannot read %s: %s", "path", fault))
+    cells = F.when(fault.isNull(), split_cells(record)).otherwise(complaint)
+    lines = SplitReader(spark, [run.path]).lines().where(is_atop | ~line.isin("", "\r"))
+    return lines.select(
+        F.lit(run.export).alias("file_name"),
+        F.lit(run.name).alias("run"),
+        F.lit(_places(STANDARD_HEADER)).alias("places"),
+        # Filters are not pushed through a generator, so each record is split only once.
+        F.explode(F.array(cells)).alias("cells"),
+    ).withColumn("is_header", F.expr("cells[0] = 'id'"))
+
+
 def run_finder(runs: Iterable[Run]) -> Callable[[str], Run]:
     """A function that gives the run to which a file belongs, from the URI that Spark reports."""
     by_place = {_steps(run.path): run for run in runs}

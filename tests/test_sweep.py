@@ -19,7 +19,7 @@ from tallymill.jobs.recovery import rotate_key
 from tallymill.jobs.sweep import POSTPONED, IncompleteSweep, Layout, Sweep, encrypt_exports
 from tallymill.jobs.verification import UnverifiedCopy
 from tallymill.operators.exports import CELLS, control_row_check, run_quality
-from tallymill.operators.protection import decrypt_columns
+from tallymill.operators.protection import decrypt_columns, encrypt_columns
 from tallymill.plans import archive as archive_queries
 from tallymill.plans import lookups
 from tallymill.plans.archive import FIND_UNPROTECTED_EXPORTS_SQL, export_sweep
@@ -637,3 +637,37 @@ def test_counts_are_given_only_for_copies_that_equal_their_source(archive):
         write_bytes(archive, "dev", content)
         (swept,) = encrypt_exports(archive, KEY, TODAY)
     assert (swept.rows, swept.counted) == (2, ())
+
+
+@pytest.mark.usefixtures("small_splits")
+def test_single_line_runs_give_the_same_rows_without_an_outline(archive, table, scans):
+    odd = [(None,) * 7, ("",) * 7, ("id", *"abcdef"), ("1", 'a "b", c', " ё ", None, "", '"', "\\")]
+    archive.append(table(odd * 40, USER_CELLS), TODAY, protected=False)
+    tokens = encrypt_columns(table([*odd, user(1), user(1)], USER_CELLS), CELLS, KEY)
+    archive.append(tokens, TODAY, protected=True)
+    write_bytes(archive, "50% ё [1]", f"{HEADER}\r\n1\r\n\r\n{HEADER}\n\n2,a\r3,,,,,,,b".encode())
+    write_bytes(archive, "empty", b"")
+    expected = rows_of(archive.read())
+    scans.clear()
+    assert_rows(archive.read(single_line=True), expected)
+    assert (len(expected), len(scans)) == (129, len(archive.runs()))
+    assert_rows(archive.read([], single_line=True), [])
+    as_data = rows_of(archive.read(headers=Headers.NONE))
+    assert_rows(archive.read(headers=Headers.NONE, single_line=True), as_data)
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        (f'{HEADER}\n1,"two\nlines"\n'.encode(), "ends inside a quoted cell"),
+        (f'{HEADER}\n1,"two\rlines"\n'.encode(), "ends inside a quoted cell"),
+        (f"{HEADER}\n1,Юрий\n".encode("cp1251"), "not UTF-8"),
+        (b"id,email,name\n1,a,b\n", "standard header"),
+        (b"\nid,email,name\n1,a,b\n", "standard header"),
+    ],
+)
+def test_a_run_that_is_wrongly_declared_single_line_fails_the_job(archive, content, complaint):
+    # These files break the declaration on purpose.
+    write_bytes(archive, "dev", content)
+    with pytest.raises(PySparkException, match=f"2024-03-01-dev: .*{complaint}"):
+        archive.read(single_line=True).count()

@@ -21,6 +21,7 @@ from tallymill.plans.settings import AS_OF, SAMPLE_KEY
 from tallymill.sources.archive import Archive
 from tallymill.sources.dictionaries import Dictionary
 from tallymill.sources.editions import current_edition
+from tallymill.sources.splits import SplitReader
 from tests.comparison import assert_rows, rows_of, run_sql
 
 CONTROL = tuple(operators.CONTROL_ROW.values())
@@ -104,6 +105,14 @@ def test_the_encrypted_export_decrypts_to_the_users(spark, medium_dir, users):
     assert len({token for row in export.collect() for token in row[2:]}) == 7 * len(expected)
 
 
+def test_the_encrypted_export_is_read_back_in_one_scan(spark, medium_dir, monkeypatch, capsys):
+    scans, read = [], SplitReader.lines
+    monkeypatch.setattr(SplitReader, "lines", lambda *given: scans.append(1) or read(*given))
+    synthetic.user_export_encrypted(spark, medium_dir).explain()
+    plan = capsys.readouterr().out
+    assert len(scans) == plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
