Scan each short dictionary once in user_export_encrypted

Symptom: user_export_encrypted scanned the lookup table twice for each of its three dictionaries.
Evidence: Numbering a list sorted it by ranges, which takes a sampling scan and a shuffle, and the ranges of each list then ended up in one task anyway.
Fix: A list whose source is estimated at 1 MiB or less is sorted in one partition. Larger lists are sorted by ranges as before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 745 -> 392 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.32 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3950 -> 2176 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.93 -> 13.97 GB, longest task 111 -> 42 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 772 -> 525 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.32 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,10 +11,13 @@ from tallymill.functions.numbers import sum_or_zero
 from tallymill.functions.text import strip_whitespace
 from tallymill.operators.joins import balanced_join
 from tallymill.operators.ranking import number_rows
+from tallymill.runtime.session import estimated_bytes
 from tallymill.schemas import one_row
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
+# By default, Spark merges shuffled ranges of less than this into one task anyway.
+_ONE_TASK_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,9 @@ class Dictionary:
     def from_lines(cls, lines: DataFrame) -> "Dictionary":
         """Number the values in ``line`` in the order of ``position``."""
         trimmed = lines.select("position", strip_whitespace(F.col("line")).alias("entry"))
+        if estimated_bytes(lines) <= _ONE_TASK_BYTES:
+            # One partition is sorted without a shuffle, and without a scan to sample its ranges.
+            trimmed = trimmed.coalesce(1)
         entries = number_rows(trimmed, ["position"], "idx", start=0).select("idx", "entry")
         size, text_bytes = entries.agg(F.count("*"), sum_or_zero(F.octet_length("entry"))).first()
         return cls(entries, size, text_bytes)

@@ -8,11 +8,13 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallymill.functions.romanisation import RUSSIAN
 from tallymill.jobs.logs import generate_traffic
 from tallymill.jobs.reports import traffic_report
 from tallymill.jobs.user_export import export_users
+from tallymill.operators import dictionary
 from tallymill.operators import synthetic as operators
 from tallymill.operators.exports import CELLS
 from tallymill.operators.protection import decrypt_columns
@@ -209,6 +211,24 @@ def test_twenty_thousand_domains_can_be_drawn_from(spark, table, tmp_path):
     assert synthetic.dictionary_load(spark, str(tmp_path)).count() == 20_002
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("is_long", [False, True])
+def test_only_a_long_dictionary_is_sampled_and_shuffled(
+    spark, table, tmp_path, monkeypatch, capsys, is_long
+):
+    rows = [("3", " b "), ("1", "ё"), (None, "first"), ("2", None), ("1", "ё"), ("4", "")]
+    table(rows, "position string, line string").write.parquet(str(tmp_path / "lines"))
+    stored, checkpoint = spark.read.parquet(str(tmp_path / "lines")), DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda d: d.explain() or checkpoint(d))
+    if is_long:
+        monkeypatch.setattr(dictionary, "_ONE_TASK_BYTES", 0)
+    loaded = Dictionary.from_lines(stored)
+    assert ("rangepartitioning" in capsys.readouterr().out) == is_long
+    assert_rows(loaded.entries, list(enumerate(["first", "ё", "ё", None, "b", ""])))
+    assert (loaded.size, loaded.text_bytes) == (6, 10)
+    assert Dictionary.from_lines(stored.where("position = 'none'")).size == 0
+
+
 def test_injected_nulls_stay_within_the_limit(spark, medium_dir):
     _, books = run_sql("FROM books ORDER BY book_id", medium_dir)
     result = sorted(rows_of(synthetic.inject_nulls(spark, medium_dir)))
