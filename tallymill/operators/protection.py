Set up the cipher once a row in user_export_encrypted

Symptom: user_export_encrypted set up AES again for each of a row's seven cells, both when writing and when reading back.
Evidence: At ten times sf0.1 those two stages took 20 and 27 JVM CPU seconds, nearly all of the query's CPU.
Fix: encrypt_columns and decrypt_columns pass a row's cells to the key together, as the sweep does. Every cell is still an ordinary Fernet token with its own IV, and every signature is still verified.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 745 -> 392 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.32 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3950 -> 2176 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.93 -> 13.97 GB, longest task 111 -> 42 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 772 -> 525 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.32 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -36,16 +36,21 @@ def encrypt_columns(
     """
     if not isinstance(key, FernetKey):
         raise TypeError("encryption needs a FernetKey")
-    # One expression for all columns keeps the plan of a wide table small.
+    # One expression for all columns keeps a wide table's plan small and sets up AES once a row.
     texts = F.array(*(_text(name, null_as) for name in columns))
-    encrypted = rows.withColumn("_tokens", F.transform(texts, lambda text: key.encrypt(text)))
+    encrypted = rows.withColumn("_tokens", key.encrypt_cells(texts))
     tokens = {name: F.col("_tokens")[place] for place, name in enumerate(columns)}
     return encrypted.withColumns(tokens).drop("_tokens")
 
 
 def decrypt_columns(rows: DataFrame, columns: Sequence[str], key: FernetKey) -> DataFrame:
-    """Replace bare or wrapped tokens by their text, or by null if they do not verify."""
-    return rows.withColumns({name: key.decrypt(unwrap(F.col(name))) for name in columns})
+    """Replace bare or wrapped tokens by their text, or by null if they do not verify.
+
+    A row's columns are decrypted together. To filter on one, decrypt it by itself first.
+    """
+    tokens = F.array(*(unwrap(F.col(name)) for name in columns))
+    texts = {name: F.col("_texts")[place] for place, name in enumerate(columns)}
+    return rows.withColumn("_texts", key.decrypt_cells(tokens)).withColumns(texts).drop("_texts")
 
 
 def rotate_columns(

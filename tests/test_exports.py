@@ -8,6 +8,7 @@ from itertools import zip_longest
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.functions.fernet import FernetKey
 from tallymill.functions.masking import Codebook
@@ -21,6 +22,7 @@ from tallymill.plans.settings import NEXT_SAMPLE_KEY, SAMPLE_KEY
 from tallymill.schemas import EXPORT_RECORDS, USER_CELLS
 from tallymill.sources.archive import Archive
 from tallymill.sources.editions import current_edition
+from tallymill.sources.tables import read_table
 from tests.comparison import assert_rows, rows_of, run_sql
 
 CONTROL = tuple(map(str, CONTROL_ROW.values()))
@@ -176,6 +178,38 @@ def test_encrypted_actor_columns_round_trip(spark, odd_dir):
     assert len(tokens) == 3 * len(expected) and all(is_signed(t, SAMPLE_KEY) for t in tokens)
 
 
+def test_the_cipher_is_not_set_up_again_for_every_column(spark, medium_dir, capsys):
+    records = read_table(spark, medium_dir, "user_exports")
+
+    def aes_calls(operator, columns):
+        operator(records, columns, SAMPLE_KEY).explain()
+        return len(re.findall("aes(?:En|De)crypt", capsys.readouterr().out))
+
+    # One call for all short cells of a row, and one that only a long cell reaches.
+    for operator in (encrypt_columns, decrypt_columns):
+        assert aes_calls(operator, CELLS) == aes_calls(operator, ["id"]) == 2
+
+
+def test_columns_ciphered_together_equal_cells_ciphered_alone(table):
+    texts = [None, "", "a", "a", "ё\r\n", *("x" * size for size in (16, 111, 112, 5_000))]
+    rows = [(a, b, "last") for a in texts for b in texts]
+    plain = table(rows, "a string, b string, c string")
+    tokens = encrypt_columns(plain, plain.columns, SAMPLE_KEY)
+    alone = tokens.select(*(SAMPLE_KEY.decrypt(F.col(name)) for name in plain.columns))
+    assert_rows(alone, [tuple(map(str, row)) for row in rows])
+
+    a, b, c = (SAMPLE_KEY.encrypt(F.col(name)) for name in plain.columns)
+    wrapped = F.concat(F.lit("b'"), b, F.lit("'"))
+    sound = table(rows_of(plain.select(a, wrapped, c)), "a string, b string, c string")
+    assert_rows(decrypt_columns(sound, plain.columns, SAMPLE_KEY), rows)
+    # These tokens are damaged on purpose.
+    for bad in (F.substring("a", 1, 96), F.lit("text"), NEXT_SAMPLE_KEY.encrypt(F.lit("a"))):
+        opened = decrypt_columns(sound.withColumn("a", bad), plain.columns, SAMPLE_KEY)
+        assert_rows(opened, [(None, *row[1:]) for row in rows])
+    assert_rows(decrypt_columns(encrypt_columns(plain, [], SAMPLE_KEY), [], SAMPLE_KEY), rows)
+    assert_rows(decrypt_columns(sound.limit(0), plain.columns, SAMPLE_KEY), [])
+
+
 def test_records_that_do_not_fit_are_quarantined_raw(table, tmp_path):
     misfit = (2, "a.csv", " 2 ", "B", None, None, "old", "much", None)
     records = table([(0, "a.csv", *CELLS), (1, "a.csv", *CONTROL), misfit], EXPORT_RECORDS)
