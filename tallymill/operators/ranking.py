Number a single range without counting it in user_export_encrypted

Symptom: user_export_encrypted read each stored dictionary again to count the rows of its sorted ranges.
Evidence: Each dictionary has one range, whose size shifts no row number, yet the count took a shuffle and two stages per dictionary.
Fix: number_rows counts the ranges only if there are several.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 745 -> 392 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.32 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3950 -> 2176 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.93 -> 13.97 GB, longest task 111 -> 42 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 772 -> 525 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.32 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -38,11 +38,12 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     """Sort the rows and number them without gaps.
 
     The sorted ranges are stored once; a row's number is its place in its range plus the sizes
-    of the ranges before it. Only those sizes, one per task, are collected.
+    of the ranges before it. Only those sizes, one per task, are collected; one range needs none.
     """
     placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
     range_no = F.shiftright("_place", _PARTITION_SHIFT).cast("int")
-    sizes = dict(placed.groupBy(range_no).count().collect())
+    is_one_range = placed.rdd.getNumPartitions() <= 1
+    sizes = {} if is_one_range else dict(placed.groupBy(range_no).count().collect())
     shifts = []
     for index in range(max(sizes, default=0) + 1):
         shifts.append(start - (index << _PARTITION_SHIFT))

@@ -36,6 +36,14 @@ def test_rows_are_numbered_without_gaps_across_ranges(table):
     assert_rows(number_rows(rows.where("value > 99"), ["value"], "slot"), [])
 
 
+def test_a_single_range_is_numbered_without_being_counted(table, monkeypatch):
+    rows = table([(2,), (None,), (1,), (2,)], "value int").coalesce(1)
+    monkeypatch.setattr(type(rows), "groupBy", lambda *_: pytest.fail("the range was counted"))
+    expected = [(None, 5), (1, 6), (2, 7), (2, 8)]
+    assert_rows(number_rows(rows, ["value"], "slot", start=5), expected, ordered=True)
+    assert_rows(number_rows(rows.where("value > 99"), ["value"], "slot"), [])
+
+
 def test_running_sums_continue_across_ranges(table):
     rows = skewed_rows()
     expected = []
